@@ -13,7 +13,7 @@ from ledgerloom.functions.formulas import add_known, array_of, derive, period_en
 from ledgerloom.functions.periods import month_from_number, month_number
 from ledgerloom.operators import statements
 from ledgerloom.plans import drivers
-from ledgerloom.session import task_count
+from ledgerloom.session import spread_evenly
 from ledgerloom.vocabulary import ENTITY, ENTITY_MONTH, FUNCTIONS, GEOS, REVENUE_STREAMS
 
 # Reported series that are forecast. New-market revenue has no reported driver, so it stands in for its own.
@@ -29,7 +29,7 @@ STALE_AFTER_MONTHS = 12
 
 def forecast_drivers(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast every reported driver with the seasonal model; one wide row per entity, ``phase`` and ``step``."""
-    spread = history.repartition(task_count(history.sparkSession), *ENTITY)
+    spread = spread_evenly(history, ENTITY)
     windows = fit_windows(spread, ENTITY, "revenue", horizon, drivers=array_of(ALL_DRIVERS)).where("known IS NOT NULL")
     point = record(month="m.month", value="m.drivers[driver]")
     by_driver = windows.selectExpr("*", f"explode(sequence(0, {len(ALL_DRIVERS) - 1})) AS driver").selectExpr(
@@ -121,18 +121,15 @@ def driver_based_forecast(monthly: DataFrame, terms: DataFrame, horizon: int = H
 
 def _operating_months(predicted: DataFrame) -> DataFrame:
     """Revenue, costs and capital spending from forecast drivers, by the planning model's formulas."""
-    currencies = {f"fx_{geo}": f"coalesce(forecast_fx_{geo}, geos['{geo}'].fx_base, 1)" for geo in GEOS}
-    months = derive(
-        predicted.withColumnsRenamed({column: f"forecast_{column}" for column in currencies}),
-        **currencies,
+    currencies = {f"fx_{geo}": f"coalesce(fx_{geo}, geo_{geo}.fx_base, 1)" for geo in GEOS}
+    return derive(
+        derive(predicted, **currencies),
         plan_month=f"{month_number('month_start')} - 12 * start_year",
         cloud_revenue="cloud_customers * cloud_arpu_annual / 12",
         capex_mult="1",
-    )
-    return (
-        months.transform(drivers.ads_revenue)
-        .transform(drivers.device_sales)
-        .transform(drivers.payroll)
-        .transform(drivers.variable_costs)
-        .transform(drivers.capital_spending)
+        **drivers.ADS_REVENUE,
+        **drivers.DEVICE_SALES,
+        **drivers.PAYROLL,
+        **drivers.VARIABLE_COSTS,
+        **drivers.CAPITAL_SPENDING,
     )

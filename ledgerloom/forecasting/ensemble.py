@@ -8,6 +8,7 @@ from ledgerloom.forecasting.members import MODELS, predict
 from ledgerloom.forecasting.series import FEATURE_DRIVERS, HORIZON
 from ledgerloom.functions.formulas import derive, summarize
 from ledgerloom.functions.timeline import Timeline
+from ledgerloom.session import spread_evenly
 from ledgerloom.vocabulary import ENTITY
 
 # Coverage of each band, in percent, and its normal quantile.
@@ -33,7 +34,7 @@ def backtest(predictions: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
 
     holdout = steps("holdout", "actual", "forecast")
     scored = summarize(
-        predictions,
+        spread_evenly(predictions, keys),
         (*keys, "member", "member_order"),
         training_months="max(fitted_months) FILTER (WHERE phase = 'holdout')",
         actuals=f"{holdout}.actual",

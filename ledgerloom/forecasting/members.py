@@ -14,7 +14,7 @@ from ledgerloom.forecasting.series import FEATURE_DRIVERS, HORIZON, feature_colu
 from ledgerloom.functions.formulas import array_of, derive, quoted, record
 from ledgerloom.functions.periods import month_from_number
 from ledgerloom.functions.timeline import Timeline
-from ledgerloom.session import task_count
+from ledgerloom.session import spread_evenly
 from ledgerloom.vocabulary import ENTITY
 
 # Rule-based members, as the prediction for one wanted month ``w``.
@@ -49,13 +49,12 @@ def predict(
 ) -> DataFrame:
     """Every member's ``forecast`` for each series, ``phase`` and ``step``; null where the member could not give one.
 
-    ``fitted_months`` is the length of the fit window, and null for a series too short to backtest. The result is
-    partitioned by series, so scoring and blending it take no further shuffle.
+    ``fitted_months`` is the length of the fit window, and null for a series too short to backtest.
     """
     unknown = [member for member in members if member not in RULES | MODELS]
     if unknown:
         raise ValueError(f"Unknown forecast members {unknown}; choose from {', '.join(RULES | MODELS)}")
-    history = history.repartition(task_count(history.sparkSession), *keys)
+    history = spread_evenly(history, keys)
     extras = {}
     if "boosted" in members:
         history, extras = _with_training_rows(history, keys, target, drivers), {"sample": "sample", "drivers": "drivers"}

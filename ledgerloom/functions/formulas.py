@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 
 def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
-    """Add one column per formula. A formula may use the ones before it; columns of the same name are replaced."""
-    replaced = formulas.keys() & set(rows.columns)
-    if replaced:
-        rows = rows.drop(*replaced)
-    return rows.selectExpr("*", *(f"{formula} AS `{name}`" for name, formula in formulas.items()))
+    """Add one column per formula. A formula may use the new columns before it."""
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataFrame:
@@ -46,8 +43,8 @@ def add_known(terms: Iterable[str]) -> str:
 
 
 def array_total(values: str) -> str:
-    """The sum of an array of doubles, first to last; 0 for an empty array."""
-    return f"aggregate({values}, 0D, (total, item) -> total + item)"
+    """The sum of an array of doubles, first to last; 0 for an empty or null array."""
+    return f"coalesce(aggregate({values}, 0D, (so_far, item) -> so_far + item), 0)"
 
 
 def total(flow: str) -> str:

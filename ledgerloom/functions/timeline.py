@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from ledgerloom.functions.formulas import array_total
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -43,16 +45,16 @@ class Timeline:
         """The row's place in the series: 1 for the earliest."""
         return f"row_number() {self.over()}"
 
-    def recency(self) -> str:
-        """The row's place from the end: 1 for the latest. It needs no second, descending sort."""
-        return f"int({self.overall('count(*)')} - {self.position()} + 1)"
+    def trailing_total(self, value: str, periods: str) -> str:
+        """The sum of ``value`` over the last ``periods`` rows, where, unlike in a frame, ``periods`` may be a column."""
+        return array_total(f"slice(reverse({self.so_far(f'collect_list({value})')}), 1, {periods})")
 
-    def brought_forward(self, opening: str, inputs: Sequence[str], step: str) -> str:
-        """The balance with which each period opens, for a balance that feeds back into its own flows.
+    def brought_forward(self, opening: str, flows: str, closing: str) -> str:
+        """The balance with which each period opens, for a balance that feeds back into its own movement.
 
-        ``step`` gives a period's closing balance from ``balance`` and the period's ``inputs``, as ``period.<input>``.
-        Every row folds the periods before it, which keeps the recurrence in the JVM and free of shuffles.
+        ``closing`` gives a period's closing balance from its opening ``balance`` and its ``flows``. Every row folds
+        the periods before it, which keeps the recurrence in the JVM at a cost that suits decades of months. The
+        formula is interpreted, not compiled, so work out beforehand whatever does not depend on the balance.
         """
-        frame = self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        earlier = f"collect_list(struct({', '.join(inputs)})) {frame}"
-        return f"aggregate({earlier}, double({opening}), (balance, period) -> {step})"
+        earlier = f"collect_list({flows}) {self.over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+        return f"aggregate({earlier}, double({opening}), (balance, flows) -> {closing})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import summarize
 from ledgerloom.operators import ledger
-from ledgerloom.operators.statements import WORKING_CAPITAL, three_statements
+from ledgerloom.operators.statements import WORKING_CAPITAL
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.vocabulary import (
     BALANCE_MEASURES,
@@ -37,7 +37,7 @@ def close_books(output: OutputFolder, entries: DataFrame, terms: DataFrame) -> D
     """Write the three statements of every entity with usable entries and ``terms``; report each entity's outcome."""
     with output.step("close"):
         totals = load_ledger(output, entries)
-        months = three_statements(ledger.booked_months(totals, terms), ENTITY)
+        months = ledger.booked_statements(totals, terms)
         stored = output.write_all(
             {name: months.selectExpr(*ENTITY_MONTH, *columns) for name, columns in STATEMENT_COLUMNS.items()}
         )

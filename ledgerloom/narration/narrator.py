@@ -18,7 +18,7 @@ from ledgerloom.functions.formatting import render, render_each
 from ledgerloom.functions.formulas import derive, quoted
 from ledgerloom.narration.answers import with_answers
 from ledgerloom.narration.evidence import TOPIC, per_topic
-from ledgerloom.session import task_count
+from ledgerloom.session import spread_evenly
 
 Narrator = Callable[[str], str]
 
@@ -78,7 +78,7 @@ def _with_replies(briefed: DataFrame, narrator: Narrator | None) -> DataFrame:
             return pd.Series(list(pool.map(ask, prompts)), dtype=object)
 
     prompt = F.expr(f"if(status = 'ok', {render(PROMPT)}, NULL)")
-    spread = briefed.repartition(task_count(briefed.sparkSession), *TOPIC)
+    spread = spread_evenly(briefed, TOPIC)
     return spread.withColumn("reply", F.pandas_udf(ask_all, "string").asNondeterministic()(prompt))
 
 

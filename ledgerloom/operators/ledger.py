@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.formulas import derive, one_of, summarize
 from ledgerloom.functions.periods import month_number
 from ledgerloom.functions.timeline import Timeline
+from ledgerloom.operators.statements import ALLOCATED_PAY, STATEMENT_INPUTS, three_statements
 from ledgerloom.vocabulary import ENTITY, ENTITY_MONTH, FUNCTIONS, REVENUE_STREAMS
 
 LEDGER_ACCOUNTS = (
@@ -95,11 +96,17 @@ def ledger_monthly(totals: DataFrame) -> DataFrame:
 
 
 def booked_months(totals: DataFrame, terms: DataFrame) -> DataFrame:
-    """The monthly ledger of the entities that have ``terms``, in the form that the statement operators take."""
+    """The monthly ledger in doubles, beside each entity's ``terms``. Entities without terms are left out."""
     amounts = (f"double({column}) AS {column}" for column in MONTHLY_AMOUNTS)
     return ledger_monthly(totals).selectExpr(*ENTITY_MONTH, *amounts).join(terms, list(ENTITY))
 
 
+def booked_statements(totals: DataFrame, terms: DataFrame) -> DataFrame:
+    """The three monthly statements from account totals and ``entity_terms``."""
+    months = derive(booked_months(totals, terms), **ALLOCATED_PAY)
+    return three_statements(months.selectExpr(*ENTITY_MONTH, *STATEMENT_INPUTS), ENTITY)
+
+
 def billed_customers(entries: DataFrame) -> DataFrame:
     """Subscription billings and estimated distinct customers per entity and year, and customers of the whole group.
 

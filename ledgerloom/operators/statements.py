@@ -1,11 +1,8 @@
 """The three linked statements: income statement, cash flow and balance sheet.
 
 The same accounting serves booked months (one series per entity) and projected months (one per entity and scenario),
-so operators that look across months take the series ``keys``. Input rows are consecutive months holding:
-
-* the four revenue streams, ``infra_cost``, ``content_cost``, ``device_cost``, ``marketing_spend``, ``sbc``, ``capex``
-* cash pay as ``comp_<function>``, and ``comp_unassigned`` for pay without a known function
-* the entity's terms, from ``entity_terms``
+so operators that look across months take the series ``keys``. Input rows are consecutive months that hold the
+``STATEMENT_INPUTS``.
 """
 
 from collections.abc import Sequence
@@ -13,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import add_known, array_of, derive, quoted, record, summarize
-from ledgerloom.functions.periods import month_number
 from ledgerloom.functions.timeline import Timeline
 from ledgerloom.vocabulary import COST_LINES, ENTITY, FUNCTIONS, REVENUE_STREAMS
 
@@ -28,8 +24,27 @@ POLICY_DEFAULTS = {
     "interest_rate": 0.035,
 }
 
-# What each cost line bears of the pools other than cash pay, which follows the entity's own allocation by function.
+# Each cost line's cash pay, from ``comp_<function>`` and ``comp_unassigned``. Pay without an allocation is overhead.
+ALLOCATED_PAY = {
+    **{
+        f"{line}_pay": add_known(f"comp_{code} * function_{code}.{line}" for code in FUNCTIONS)
+        for line in ("cogs", "rnd_expense", "snm_expense")
+    },
+    "gna_expense_pay": add_known(
+        ["comp_unassigned", *(f"comp_{code} * coalesce(function_{code}.gna_expense, 1)" for code in FUNCTIONS)]
+    ),
+}
+
+STATEMENT_INPUTS = (
+    *REVENUE_STREAMS,
+    *("infra_cost", "content_cost", "device_cost", "marketing_spend", "sbc", "capex"),
+    *ALLOCATED_PAY,
+    *("opening_cash", "other_assets", *POLICY_DEFAULTS),
+)
+
+# What each cost line bears of each pool of shared costs.
 POOL_ALLOCATION = {
+    "pay": {line: f"{line}_pay" for line in COST_LINES},
     "depreciation": {
         "cogs": "depreciation * dep_cogs_share",
         "rnd_expense": "depreciation * (1 - dep_cogs_share) / 2",
@@ -38,7 +53,6 @@ POOL_ALLOCATION = {
     "sbc": {"rnd_expense": "0.45 * sbc", "snm_expense": "0.25 * sbc", "gna_expense": "0.30 * sbc"},
     "marketing": {"snm_expense": "marketing_spend"},
 }
-UNALLOCATED_PAY_LINE = "gna_expense"
 
 # The frontier segment's share of the costs that it has in common with the platform segment.
 FRONTIER_SHARED_COST = (
@@ -55,19 +69,15 @@ DAYS_PER_MONTH = 30.4
 OPENING_PAID_IN_SHARE = 0.6
 BALANCE_CHECK = "total_assets - (total_liabilities + total_equity)"
 
-TICKS_PER_LIFE = 2**31
-
 
 def with_functions(entities: DataFrame, function_assumptions: DataFrame) -> DataFrame:
-    """Add ``functions``, a map from function code to its staffing terms and its share of pay per cost line."""
+    """Add a struct ``function_<code>`` for each function: its staffing terms and its share of pay per cost line."""
     terms = record(
         **{term: term for term in ("start_headcount", "headcount_growth", "annual_pay", "sbc_rate")},
         **{line: f"coalesce(map_from_entries(allocation)['{line}'], 0)" for line in COST_LINES},
     )
-    functions = summarize(
-        function_assumptions, ENTITY, functions=f"map_from_entries(collect_list(struct(function_code, {terms})))"
-    )
-    return entities.join(functions, list(ENTITY), "left")
+    functions = {f"function_{code}": f"first({terms}) FILTER (WHERE function_code = '{code}')" for code in FUNCTIONS}
+    return entities.join(summarize(function_assumptions, ENTITY, **functions), list(ENTITY), "left")
 
 
 def entity_terms(entity_assumptions: DataFrame, function_assumptions: DataFrame) -> DataFrame:
@@ -75,16 +85,21 @@ def entity_terms(entity_assumptions: DataFrame, function_assumptions: DataFrame)
     return with_functions(entity_assumptions.fillna(POLICY_DEFAULTS), function_assumptions)
 
 
-def depreciation_schedule(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add straight-line ``depreciation``, which starts in the month of purchase, and net fixed assets ``ppe_net``.
+def depreciate(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add straight-line ``depreciation``, which starts in the month of purchase."""
+    in_service = Timeline(keys).trailing_total("capex", "useful_life_months")
+    return derive(months, depreciation=f"{in_service} / useful_life_months")
 
-    A window frame has one fixed width, but useful lives differ by entity. Time is therefore measured in ticks, of
-    which every life has the same number, so a single frame covers exactly the assets still being written off.
-    """
-    clocked = derive(months, tick=f"{month_number('month_start')} * {TICKS_PER_LIFE} div useful_life_months")
-    one_life = Timeline(keys, "tick").over(f"RANGE BETWEEN {TICKS_PER_LIFE - 1} PRECEDING AND CURRENT ROW")
-    written_off = derive(clocked, depreciation=f"sum(capex) {one_life} / useful_life_months").drop("tick")
-    return derive(written_off, ppe_net=Timeline(keys).so_far("sum(capex - depreciation)"))
+
+def net_fixed_assets(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``ppe_net``: all capital spending so far less all depreciation so far."""
+    timeline = Timeline(keys)
+    return derive(months, ppe_net=f"{timeline.so_far('sum(capex)')} - {timeline.so_far('sum(depreciation)')}")
+
+
+def depreciation_schedule(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``depreciation`` and ``ppe_net``."""
+    return net_fixed_assets(depreciate(months, keys), keys)
 
 
 def allocate_costs(months: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,25 +157,25 @@ def cash_rollforward(months: DataFrame, keys: Sequence[str], opening: str = "ope
     Last month's cash earns interest, which is taxed only in a profitable month and then becomes cash again. That loop
     is not linear, so it is folded month by month instead of summed.
     """
-    non_cash_items = "depreciation + sbc - receivable_change + payable_change + deferred_change"
-    flows = derive(months, non_cash_items=non_cash_items, other_cash_flow="non_cash_items - capex")
-    pretax = "(period.operating_income + balance * interest_rate / 12)"
+    non_cash_items = "(depreciation + sbc - receivable_change + payable_change + deferred_change)"
     prior_cash = Timeline(keys).brought_forward(
         opening=opening,
-        inputs=["operating_income", "other_cash_flow"],
-        step=f"balance + ({pretax} - tax_rate * greatest({pretax}, 0) + period.other_cash_flow)",
+        flows=record(income="operating_income", cash=f"operating_income + {non_cash_items} - capex"),
+        closing="""balance + flows.cash + balance * monthly_interest
+            - tax_rate * greatest(flows.income + balance * monthly_interest, 0)""",
     )
     return derive(
-        derive(flows, prior_cash=prior_cash),
-        interest_income="prior_cash * interest_rate / 12",
+        derive(months, monthly_interest="interest_rate / 12"),
+        prior_cash=prior_cash,
+        interest_income="prior_cash * monthly_interest",
         tax="tax_rate * greatest(operating_income + interest_income, 0)",
         net_income="operating_income + interest_income - tax",
-        cfo="net_income + non_cash_items",
+        cfo=f"net_income + {non_cash_items}",
         cfi="0 - capex",
         cff="0D",
         net_change_in_cash="cfo + cfi + cff",
         cash="prior_cash + net_change_in_cash",
-    ).drop("non_cash_items", "other_cash_flow", "prior_cash")
+    )
 
 
 def balance_sheet(months: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -180,30 +195,28 @@ def balance_sheet(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     def since_opening(flow: str) -> str:
         return f"({timeline.so_far(f'sum({flow})')} - {timeline.so_far(f'first({flow})')})"
 
-    equity = derive(
+    return derive(
         totals,
         paid_in_capital=f"{OPENING_PAID_IN_SHARE} * {opening_equity} + {since_opening('sbc')}",
         retained_earnings=f"(1 - {OPENING_PAID_IN_SHARE}) * {opening_equity} + {since_opening('net_income')}",
+        total_equity="paid_in_capital + retained_earnings",
+        balance_check=BALANCE_CHECK,
     )
-    return derive(equity, total_equity="paid_in_capital + retained_earnings", balance_check=BALANCE_CHECK)
 
 
 def three_statements(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add all three statements and the segment split. Steps whose columns go unused drop out of the plan."""
     return (
-        months.transform(depreciation_schedule, keys)
+        months.transform(depreciate, keys)
         .transform(income_statement)
-        .transform(segment_income)
         .transform(working_capital, keys)
+        .transform(net_fixed_assets, keys)
         .transform(cash_rollforward, keys)
         .transform(balance_sheet, keys)
+        .transform(segment_income)
     )
 
 
 def _allocated(line: str) -> dict[str, str]:
     """The formula of each pool's amount on one cost line."""
-    unallocated_share = int(line == UNALLOCATED_PAY_LINE)
-    pay = [f"comp_{function} * coalesce(functions['{function}'].{line}, {unallocated_share})" for function in FUNCTIONS]
-    if unallocated_share:
-        pay.append("comp_unassigned")
-    return {"pay": add_known(pay), **{pool: shares.get(line, "0D") for pool, shares in POOL_ALLOCATION.items()}}
+    return {pool: shares.get(line, "0D") for pool, shares in POOL_ALLOCATION.items()}

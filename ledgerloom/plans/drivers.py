@@ -1,6 +1,7 @@
-"""Projection of the operating drivers. Each operator adds columns to planning months that carry their assumptions.
+"""The operating model: formulas that project each driver, for planning months that carry their assumptions.
 
-Geos and functions travel as small maps on the entity's row, and come out as the wide table's per-member columns.
+Apply one group with ``derive(months, **MARKET_RAMP)``, or all of them with ``project_drivers``. Each geo and function
+has its own columns, null where an entity lacks it, so members need no join or regrouping and the arithmetic compiles.
 Growth is written in closed form, so apart from the customer balance a month needs nothing from other months.
 """
 
@@ -8,28 +9,96 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import add_known, derive, summarize
 from ledgerloom.functions.timeline import Timeline
+from ledgerloom.operators.statements import ALLOCATED_PAY
 from ledgerloom.plans.adjustments import factor_of
 from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEOS, PLAN_MONTHS, REVENUE_STREAMS, TRACK
 
-# A launch lifts subscription revenue by this much once it has ramped up.
-LAUNCH_UPLIFT = 0.18
-LAUNCH_RAMP_MONTHS = 12
-
-# Users, in millions, and yearly revenue per user of a fully entered new market.
-NEW_MARKET_MAU = 95
-NEW_MARKET_ARPU = 2.4
-
 
 def compound_growth(opening: str, rate: str, months_per_period: int = 1) -> str:
-    """``opening`` grown at ``rate`` per period until the end of the row's month; month 0 already holds a month of it."""
+    """``opening`` grown at ``rate`` per period to the end of the row's month; month 0 already holds a month of it."""
     return f"{opening} * pow(1 + {rate}, (plan_month + 1) / {months_per_period})"
 
 
+def _usage(geo: str) -> dict[str, str]:
+    """Users, price and currency of one geo. The price includes season and demand; a shock adds to its yearly growth."""
+    list_price = compound_growth(f"geo_{geo}.start_arpu", f"geo_{geo}.arpu_growth + arpu_shock", 12)
+    return {
+        f"mau_{geo}": compound_growth(f"geo_{geo}.start_mau", f"geo_{geo}.mau_growth", 12),
+        f"arpu_{geo}": f"{list_price} * {factor_of('demand_miss', geo)} * season * macro_index",
+        f"fx_{geo}": f"geo_{geo}.fx_base * {factor_of('fx_shock', geo)}",
+    }
+
+
+def _headcount(code: str) -> str:
+    """Heads of one function. A freeze zeroes, and a multiplier scales, the rate of growth, never the heads."""
+    rate = f"if(headcount_freeze, 0, function_{code}.headcount_growth * mult_{code})"
+    return f"{compound_growth(f'function_{code}.start_headcount', rate, 12)} * {factor_of('hiring_overrun', code)}"
+
+
+ADS_REVENUE = {
+    **{f"adsrev_{geo}": f"mau_{geo} * 1e6 * arpu_{geo} * fx_{geo} / 12" for geo in GEOS},
+    "total_mau_m": add_known(f"mau_{geo}" for geo in GEOS),
+    "ads_revenue": add_known(f"adsrev_{geo}" for geo in GEOS),
+}
+USAGE_REVENUE = {name: formula for geo in GEOS for name, formula in _usage(geo).items()} | ADS_REVENUE
+
+PAYROLL = {
+    **{f"comp_{code}": f"hc_{code} * function_{code}.annual_pay / 12" for code in FUNCTIONS},
+    **{f"sbc_{code}": f"comp_{code} * function_{code}.sbc_rate" for code in FUNCTIONS},
+    "comp_unassigned": "0D",
+    "headcount_total": add_known(f"hc_{code}" for code in FUNCTIONS),
+    "sbc": add_known(f"sbc_{code}" for code in FUNCTIONS),
+    **ALLOCATED_PAY,
+}
+HEADCOUNT_PLAN = {f"hc_{code}": _headcount(code) for code in FUNCTIONS} | PAYROLL
+
+# Unlike the other drivers, spend has not yet grown in month 0. It wins customers at diminishing returns.
+MARKETING_RESPONSE = {
+    "marketing_spend": "start_marketing * pow(1 + marketing_growth, plan_month) * marketing_spend_mult",
+    "response": "1 + response_alpha * ln(1 + marketing_spend / reference_spend)",
+    "gross_logo_adds": "base_adds * response * macro_index",
+}
+
+# A launch adds up to 18% over its first year. Demand acts here, and before that on the customers won.
+SUBSCRIPTION_REVENUE = {
+    "cloud_arpu_annual": compound_growth("start_cloud_arpu", "net_expansion"),
+    "launch_factor": "if(product_launch, 1 + 0.18 * least(plan_month / 12, 1), 1)",
+    "cloud_revenue": (
+        f"cloud_customers * cloud_arpu_annual / 12 * macro_index * {factor_of('cloud_upside')} * launch_factor"
+    ),
+}
+
+# A new market ramps up to 95 million users who bring $2.40 a year each, whatever the entity's size.
+MARKET_RAMP = {
+    "ramp": "if(new_geo, least(plan_month / new_geo_ramp_months, 1), 0)",
+    "new_geo_mau": "95 * ramp",
+    "new_geo_revenue": "new_geo_mau * 1e6 * 2.4 * season / 12",
+}
+
+# Devices sell at a fixed price and get cheaper to make. No knob affects them.
+DEVICE_SALES = {
+    "unit_cost": compound_growth("start_unit_cost", "-unit_cost_decline"),
+    "device_revenue": "device_units * unit_price",
+    "device_cost": "device_units * unit_cost",
+    "device_margin": "try_divide(device_revenue - device_cost, device_revenue)",
+}
+UNIT_ECONOMICS = {"device_units": compound_growth("start_units", "unit_growth"), **DEVICE_SALES}
+
+# Compute is priced per million units. New markets and devices cause none of these costs.
+VARIABLE_COSTS = {
+    "compute_units": "1e6 * (total_mau_m * compute_per_user + cloud_revenue * compute_per_dollar)",
+    "infra_unit_cost": compound_growth("start_infra_cost", "-infra_cost_decline"),
+    "infra_cost": "compute_units * infra_unit_cost / 1e6",
+    "content_cost": "(ads_revenue + cloud_revenue) * content_pct",
+}
+CAPITAL_SPENDING = {"capex": f"({' + '.join(REVENUE_STREAMS)}) * capex_pct * capex_mult"}
+
+
 def with_geos(entities: DataFrame, geo_assumptions: DataFrame) -> DataFrame:
-    """Add ``geos``, a map from geo to its opening users and price, their growth and its currency index."""
-    terms = "struct(start_mau, start_arpu, mau_growth, arpu_growth, fx_base)"
-    geos = summarize(geo_assumptions, ENTITY, geos=f"map_from_entries(collect_list(struct(geo, {terms})))")
-    return entities.join(geos, list(ENTITY), "left")
+    """Add a struct ``geo_<geo>`` for each geo: its opening users and price, their growth and its currency index."""
+    terms = "first(struct(start_mau, start_arpu, mau_growth, arpu_growth, fx_base))"
+    geos = {f"geo_{geo}": f"{terms} FILTER (WHERE geo = '{geo}')" for geo in GEOS}
+    return entities.join(summarize(geo_assumptions, ENTITY, **geos), list(ENTITY), "left")
 
 
 def month_spine(rows: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
@@ -43,124 +112,21 @@ def month_spine(rows: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
     )
 
 
-def usage_revenue(months: DataFrame) -> DataFrame:
-    """Add users, price, currency and ads revenue per geo, null for geos the entity lacks, and their totals."""
-    formulas = {}
-    for geo in GEOS:
-        terms = f"geos['{geo}']"
-        list_price = compound_growth(f"{terms}.start_arpu", f"{terms}.arpu_growth + arpu_shock", 12)
-        formulas[f"mau_{geo}"] = compound_growth(f"{terms}.start_mau", f"{terms}.mau_growth", 12)
-        formulas[f"arpu_{geo}"] = f"{list_price} * {factor_of('demand_miss', geo)} * season * macro_index"
-        formulas[f"fx_{geo}"] = f"{terms}.fx_base * {factor_of('fx_shock', geo)}"
-    return ads_revenue(derive(months, **formulas))
-
-
-def ads_revenue(months: DataFrame) -> DataFrame:
-    """Add each geo's ads revenue from its users, yearly price and currency, and the totals over geos."""
-    return derive(
-        months,
-        **{f"adsrev_{geo}": f"mau_{geo} * 1e6 * arpu_{geo} * fx_{geo} / 12" for geo in GEOS},
-        total_mau_m=add_known(f"mau_{geo}" for geo in GEOS),
-        ads_revenue=add_known(f"adsrev_{geo}" for geo in GEOS),
-    )
-
-
-def marketing_response(months: DataFrame) -> DataFrame:
-    """Add marketing spend, which has not yet grown in month 0, and the customers it wins at diminishing returns."""
-    return derive(
-        months,
-        marketing_spend="start_marketing * pow(1 + marketing_growth, plan_month) * marketing_spend_mult",
-        response="1 + response_alpha * log1p(marketing_spend / reference_spend)",
-        gross_logo_adds="base_adds * response * macro_index",
-    )
-
-
 def customer_rollforward(months: DataFrame) -> DataFrame:
     """Add the customer balance: the opening customers churn, then the month's ``gross_logo_adds`` join."""
     opening = Timeline(TRACK).brought_forward(
-        opening="start_customers",
-        inputs=["churn_rate", "gross_logo_adds"],
-        step="balance - balance * period.churn_rate + period.gross_logo_adds",
+        opening="start_customers", flows="gross_logo_adds", closing="balance * retention + flows"
     )
     return derive(
-        derive(derive(months, churn_rate="base_churn + churn_add"), opening_customers=opening),
+        derive(months, churn_rate="base_churn + churn_add", retention="1 - (base_churn + churn_add)"),
+        opening_customers=opening,
         churned="opening_customers * churn_rate",
-        cloud_customers="opening_customers - churned + gross_logo_adds",
-    )
-
-
-def subscription_revenue(months: DataFrame) -> DataFrame:
-    """Add subscription revenue from ``cloud_customers``. Demand acts on it here and through the customers won."""
-    return derive(
-        months,
-        cloud_arpu_annual=compound_growth("start_cloud_arpu", "net_expansion"),
-        launch_factor=f"if(product_launch, 1 + {LAUNCH_UPLIFT} * least(plan_month / {LAUNCH_RAMP_MONTHS}, 1), 1)",
-        cloud_revenue=(
-            f"cloud_customers * cloud_arpu_annual / 12 * macro_index * {factor_of('cloud_upside')} * launch_factor"
-        ),
-    )
-
-
-def market_ramp(months: DataFrame) -> DataFrame:
-    """Add the users and revenue of a new market, for scenarios that enter one."""
-    return derive(
-        months,
-        ramp="if(new_geo, least(plan_month / new_geo_ramp_months, 1), 0)",
-        new_geo_mau=f"{NEW_MARKET_MAU} * ramp",
-        new_geo_revenue=f"new_geo_mau * 1e6 * {NEW_MARKET_ARPU} * season / 12",
-    )
-
-
-def unit_economics(months: DataFrame) -> DataFrame:
-    """Add growing device units, and what they earn and cost. No knob affects them."""
-    return device_sales(derive(months, device_units=compound_growth("start_units", "unit_growth")))
-
-
-def device_sales(months: DataFrame) -> DataFrame:
-    """Add the revenue of ``device_units`` at a fixed price, and their cost at a falling unit cost."""
-    return derive(
-        months,
-        unit_cost=compound_growth("start_unit_cost", "-unit_cost_decline"),
-        device_revenue="device_units * unit_price",
-        device_cost="device_units * unit_cost",
-        device_margin="try_divide(device_revenue - device_cost, device_revenue)",
-    )
-
-
-def headcount_plan(months: DataFrame) -> DataFrame:
-    """Add heads and pay per function. A freeze zeroes, and a multiplier scales, the rate of growth."""
-    heads = {}
-    for function in FUNCTIONS:
-        terms = f"functions['{function}']"
-        rate = f"if(headcount_freeze, 0, {terms}.headcount_growth * mult_{function})"
-        planned = compound_growth(f"{terms}.start_headcount", rate, 12)
-        heads[f"hc_{function}"] = f"{planned} * {factor_of('hiring_overrun', function)}"
-    return payroll(derive(months, **heads))
-
-
-def payroll(months: DataFrame) -> DataFrame:
-    """Add each function's cash and stock pay from its heads, and the totals of heads and stock pay."""
-    return derive(
-        months,
-        **{f"comp_{function}": f"hc_{function} * functions['{function}'].annual_pay / 12" for function in FUNCTIONS},
-        **{f"sbc_{function}": f"comp_{function} * functions['{function}'].sbc_rate" for function in FUNCTIONS},
-        comp_unassigned="0D",
-        headcount_total=add_known(f"hc_{function}" for function in FUNCTIONS),
-        sbc=add_known(f"sbc_{function}" for function in FUNCTIONS),
-    )
-
-
-def variable_costs(months: DataFrame) -> DataFrame:
-    """Add compute use, its cost per million units, and content cost. New markets and devices cause none of them."""
-    return derive(
-        months,
-        compute_units="1e6 * (total_mau_m * compute_per_user + cloud_revenue * compute_per_dollar)",
-        infra_unit_cost=compound_growth("start_infra_cost", "-infra_cost_decline"),
-        infra_cost="compute_units * infra_unit_cost / 1e6",
-        content_cost="(ads_revenue + cloud_revenue) * content_pct",
+        cloud_customers="opening_customers * retention + gross_logo_adds",
     )
 
 
-def capital_spending(months: DataFrame) -> DataFrame:
-    """Add ``capex`` as the entity's share of revenue, times the scenario's multiplier."""
-    return derive(months, capex=f"({' + '.join(REVENUE_STREAMS)}) * capex_pct * capex_mult")
+def project_drivers(months: DataFrame) -> DataFrame:
+    """Add every driver, and all the revenue, cost and capital spending that the statements start from."""
+    local = derive(months, **USAGE_REVENUE, **HEADCOUNT_PLAN, **MARKETING_RESPONSE)
+    rest = MARKET_RAMP | UNIT_ECONOMICS | SUBSCRIPTION_REVENUE | VARIABLE_COSTS | CAPITAL_SPENDING
+    return derive(customer_rollforward(local), **rest)

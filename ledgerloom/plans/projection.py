@@ -9,13 +9,28 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.formulas import derive
-from ledgerloom.operators.statements import entity_terms, three_statements
+from ledgerloom.operators.statements import STATEMENT_INPUTS, entity_terms, three_statements
 from ledgerloom.plans import drivers
 from ledgerloom.plans.adjustments import apply_adjustments
 from ledgerloom.plans.scenarios import expand_scenarios
-from ledgerloom.session import task_count
+from ledgerloom.session import spread_evenly
 from ledgerloom.sources.tables import read_tables
-from ledgerloom.vocabulary import MEASURES, PLAN_MONTHS, TRACK, TRACK_MONTH
+from ledgerloom.vocabulary import (
+    DRIVER_MEASURES,
+    FUNCTION_MEASURES,
+    GEO_MEASURES,
+    MEASURES,
+    PLAN_MONTHS,
+    TRACK,
+    TRACK_MONTH,
+)
+
+# Measures that the statements do not use. As one struct, each window copies them in one piece instead of one by one.
+DETAIL_MEASURES = tuple(
+    measure
+    for measure in (*DRIVER_MEASURES, "headcount_total", *FUNCTION_MEASURES, *GEO_MEASURES)
+    if measure not in STATEMENT_INPUTS
+)
 
 
 @dataclass(frozen=True)
@@ -35,8 +50,7 @@ class Assumptions:
 
 def planning_months(entities: DataFrame, scenarios: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
     """One row per entity, scenario and month, with the entity's columns and the knobs, partitioned by track."""
-    tracks = expand_scenarios(entities, scenarios).repartition(task_count(entities.sparkSession), *TRACK)
-    return drivers.month_spine(tracks, months)
+    return drivers.month_spine(spread_evenly(expand_scenarios(entities, scenarios), TRACK), months)
 
 
 def three_statement_plan(assumptions: Assumptions, scenarios: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
@@ -46,18 +60,8 @@ def three_statement_plan(assumptions: Assumptions, scenarios: DataFrame, months:
         .transform(drivers.with_geos, assumptions.geo_assumptions)
         .transform(apply_adjustments, assumptions.plan_adjustments, months)
     )
-    statements = (
-        planning_months(entities, scenarios, months)
-        .transform(drivers.usage_revenue)
-        .transform(drivers.market_ramp)
-        .transform(drivers.unit_economics)
-        .transform(drivers.headcount_plan)
-        .transform(drivers.marketing_response)
-        .transform(drivers.customer_rollforward)
-        .transform(drivers.subscription_revenue)
-        .transform(drivers.variable_costs)
-        .transform(drivers.capital_spending)
-        .transform(three_statements, TRACK)
-    )
-    described = derive(statements, run_mode="'plan'", event_notes="coalesce(notes[plan_month], '')")
-    return described.selectExpr(*TRACK_MONTH, "run_mode", *MEASURES, "balance_check", "event_notes")
+    noted = derive(planning_months(entities, scenarios, months), event_notes="coalesce(notes[plan_month], '')")
+    projected = derive(drivers.project_drivers(noted), detail=f"struct({', '.join(DETAIL_MEASURES)})")
+    statements = three_statements(projected.selectExpr(*TRACK_MONTH, *STATEMENT_INPUTS, "detail", "event_notes"), TRACK)
+    measures = (f"detail.{measure}" if measure in DETAIL_MEASURES else measure for measure in MEASURES)
+    return statements.selectExpr(*TRACK_MONTH, "'plan' AS run_mode", *measures, "balance_check", "event_notes")

@@ -73,4 +73,4 @@ def _entries_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
     entries, terms = _entries_and_terms(spark, data_dir)
-    return statements.three_statements(ledger.booked_months(ledger.account_totals(entries), terms), ENTITY)
+    return ledger.booked_statements(ledger.account_totals(entries), terms)

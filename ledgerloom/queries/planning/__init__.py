@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.formulas import derive
 from ledgerloom.functions.periods import period_columns
 from ledgerloom.operators.monthly import unpivot_members
 from ledgerloom.operators.scenarios import scenario_compare
@@ -42,15 +43,15 @@ def adjustment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected users, price, currency and ads revenue by geo."""
-    months = drivers.usage_revenue(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"))
+    months = derive(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"), **drivers.USAGE_REVENUE)
     figures = {prefix: f"{prefix}_{{}}" for prefix in GEO_PREFIXES}
     return unpivot_members(months, TRACK_PLAN_MONTH, "geo", GEOS, **figures).where("mau IS NOT NULL")
 
 
 def marketing_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected marketing spend and the new customers it wins."""
-    months = drivers.marketing_response(_planning_months(spark, data_dir))
-    return months.select(*TRACK_PLAN_MONTH, "marketing_spend", "response", "gross_logo_adds")
+    months = derive(_planning_months(spark, data_dir), **drivers.MARKETING_RESPONSE)
+    return months.select(*TRACK_PLAN_MONTH, *drivers.MARKETING_RESPONSE)
 
 
 def customer_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,37 +62,37 @@ def customer_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected subscription revenue from customers, their growing value, demand, a launch and dated events."""
-    months = drivers.subscription_revenue(_with_customers(_planning_months(spark, data_dir, "plan_adjustments")))
-    return months.select(*TRACK_PLAN_MONTH, "cloud_customers", "cloud_arpu_annual", "launch_factor", "cloud_revenue")
+    customers = _with_customers(_planning_months(spark, data_dir, "plan_adjustments"))
+    months = derive(customers, **drivers.SUBSCRIPTION_REVENUE)
+    return months.select(*TRACK_PLAN_MONTH, "cloud_customers", *drivers.SUBSCRIPTION_REVENUE)
 
 
 def market_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected users and revenue from entering a new market."""
-    months = drivers.market_ramp(_planning_months(spark, data_dir))
-    return months.select(*TRACK_PLAN_MONTH, "ramp", "new_geo_mau", "new_geo_revenue")
+    months = derive(_planning_months(spark, data_dir), **drivers.MARKET_RAMP)
+    return months.select(*TRACK_PLAN_MONTH, *drivers.MARKET_RAMP)
 
 
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected device units, revenue, cost and margin, which are the same under every scenario."""
-    months = drivers.unit_economics(drivers.month_spine(read_table(spark, data_dir, "entity_assumptions")))
-    figures = ("device_units", "unit_cost", "device_revenue", "device_cost", "device_margin")
-    return months.select(*ENTITY, "plan_month", *figures)
+    months = derive(drivers.month_spine(read_table(spark, data_dir, "entity_assumptions")), **drivers.UNIT_ECONOMICS)
+    return months.select(*ENTITY, "plan_month", *drivers.UNIT_ECONOMICS)
 
 
 def headcount_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected heads, cash pay and stock pay by function."""
-    months = drivers.headcount_plan(_planning_months(spark, data_dir, "function_assumptions", "plan_adjustments"))
+    months = _planning_months(spark, data_dir, "function_assumptions", "plan_adjustments")
+    staffed = derive(months, **drivers.HEADCOUNT_PLAN)
     figures = {"headcount": "hc_{}", "cash_comp": "comp_{}", "sbc": "sbc_{}"}
-    functions = unpivot_members(months, TRACK_PLAN_MONTH, "function_code", FUNCTIONS, **figures)
+    functions = unpivot_members(staffed, TRACK_PLAN_MONTH, "function_code", FUNCTIONS, **figures)
     return functions.where("headcount IS NOT NULL")
 
 
 def variable_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected compute use, infrastructure cost and content cost."""
-    months = drivers.usage_revenue(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"))
-    costs = drivers.variable_costs(drivers.subscription_revenue(_with_customers(months)))
-    figures = ("total_mau_m", "ads_revenue", "compute_units", "infra_unit_cost", "infra_cost", "content_cost")
-    return costs.select(*TRACK_PLAN_MONTH, *figures)
+    usage = derive(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"), **drivers.USAGE_REVENUE)
+    months = derive(_with_customers(usage), **drivers.SUBSCRIPTION_REVENUE, **drivers.VARIABLE_COSTS)
+    return months.select(*TRACK_PLAN_MONTH, "total_mau_m", "ads_revenue", *drivers.VARIABLE_COSTS)
 
 
 def three_statement_plan(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -> DataFrame:
@@ -144,4 +145,4 @@ def _planning_months(spark: SparkSession, data_dir: str, *attached: str) -> Data
 
 
 def _with_customers(months: DataFrame) -> DataFrame:
-    return drivers.customer_rollforward(drivers.marketing_response(months))
+    return drivers.customer_rollforward(derive(months, **drivers.MARKETING_RESPONSE))

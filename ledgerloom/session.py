@@ -2,12 +2,12 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,12 +40,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a stage whose cost is far above its input size.
+    """The configured number of shuffle partitions, but at least one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+
+
+def spread_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition ``rows`` over ``task_count`` tasks, ahead of work that costs far more than the rows' size suggests.
 
     Adaptive execution sizes stages by shuffled bytes, so it would run model fits and projections in too few tasks.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
