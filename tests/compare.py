@@ -56,10 +56,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
     for row, wanted in zip(in_order(actual), in_order(expected)):
         for name, value in row.items():
-            assert _same(name, value, wanted[name]), f"{name} is {value!r}, not {wanted[name]!r}, in {row}"
+            assert same_value(name, value, wanted[name]), f"{name} is {value!r}, not {wanted[name]!r}, in {row}"
 
 
-def _same(name: str, value, wanted) -> bool:
+def same_value(name: str, value, wanted) -> bool:
+    """Whether two values of the named column agree."""
     if isinstance(value, float) and isinstance(wanted, float):
         slack = 1e-3 if name.endswith(DIFFERENCE_SUFFIXES) else 1e-9
         return math.isclose(value, wanted, rel_tol=RELATIVE_TOLERANCE, abs_tol=slack)
