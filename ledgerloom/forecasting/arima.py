@@ -30,8 +30,8 @@ def forecast(values: Sequence[np.ndarray], wanted_months: Sequence[np.ndarray])
     for _ in range(max(map(len, wanted_months))):
         path.append(ar1 * path[-1] + ar2 * path[-2] + ma1 * shocks[-1] + ma2 * shocks[-2])
         shocks.append(0.0)
-    rise = np.cumsum(path[2:], axis=0) * scale
-    return [series[-1] + rise[: len(wanted), column] for column, (series, wanted) in enumerate(zip(values, wanted_months))]
+    rises = (np.cumsum(path[2:], axis=0) * scale).T
+    return [series[-1] + rise[: len(wanted)] for series, rise, wanted in zip(values, rises, wanted_months)]
 
 
 def _fit(changes: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ step, each from its own rows. Padding rows carry no weight and sums run in row o
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ LAGS = (1, 2, 3, 12)
 MIN_SAMPLES = 18
 TREES = 300
 DEPTH = 3
+LEAVES = 2**DEPTH
+SPLITS = LEAVES - 1
 LEARNING_RATE = 0.05
 ROW_SHARE = 0.9
 COLUMN_SHARE = 0.9
@@ -21,12 +24,18 @@ SEED = 42
 
 
 class Forest(NamedTuple):
-    """Complete trees in heap order, indexed by tree, series and node. A node that does not split sends all rows left."""
+    """Complete trees in heap order, indexed by tree, series and node. A node without a split sends all rows left."""
 
     columns: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    @classmethod
+    def empty(cls, count: int) -> "Forest":
+        """Room for the trees of ``count`` series."""
+        splits = (TREES, count, SPLITS)
+        return cls(np.zeros(splits, dtype=int), np.zeros(splits), np.zeros((TREES, count, LEAVES)))
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum over all trees for one row of features per series."""
         tree, series = np.indices(self.leaves.shape[:2], sparse=True)
@@ -34,7 +43,7 @@ class Forest(NamedTuple):
         for _ in range(DEPTH):
             goes_right = features[series, self.columns[tree, series, node]] > self.thresholds[tree, series, node]
             node = 2 * node + 1 + goes_right
-        return np.cumsum(self.leaves[tree, series, node - (2**DEPTH - 1)], axis=0)[-1]
+        return np.cumsum(self.leaves[tree, series, node - SPLITS], axis=0)[-1]
 
 
 def forecast(
@@ -78,51 +87,70 @@ def forecast(
 def _train(features: np.ndarray, targets: np.ndarray) -> Forest:
     """Grow the trees. ``features`` is indexed by series, column and row, and is infinite in padding rows."""
     count, width, length = features.shape
-    series = np.arange(count)[:, None]
+    series, is_real = np.arange(count)[:, None], np.isfinite(features[:, 0])
+
+    # Each column is ranked once. A cut lies halfway to the next larger value; rows are addressed by flat position.
     order = np.argsort(features, axis=2, kind="stable")
     ranked = np.take_along_axis(features, order, axis=2)
     following = np.concatenate([ranked[:, :, 1:], np.full((count, width, 1), np.inf)], axis=2)
     cuts = (ranked + following) / 2
-    can_cut = (ranked < following).T
-    by_rank = (order + length * series[:, :, None]).T
+    can_cut = np.ascontiguousarray((ranked < following).T, dtype=np.float32)
+    rows_by_rank = np.ascontiguousarray((order + length * series[:, :, None]).T)
+    first_column = series * width * length + np.arange(length)
 
     row_draws = np.random.default_rng([SEED, 0]).random((length, TREES)).T < ROW_SHARE
     column_draws = np.random.default_rng([SEED, 1]).random((TREES, width)).argsort(axis=1)
-    splits = (TREES, count, 2**DEPTH - 1)
-    forest = Forest(np.zeros(splits, dtype=int), np.zeros(splits), np.zeros((TREES, count, 2**DEPTH)))
+    forest = Forest.empty(count)
     residuals = targets.copy()
-    for tree in range(TREES):
-        drawn = np.isfinite(features[:, 0]) & row_draws[tree]
+    for tree, (columns, thresholds, leaves) in enumerate(zip(*forest)):
+        drawn = is_real & row_draws[tree]
         offered = np.sort(column_draws[tree, : int(COLUMN_SHARE * width)])
-        rows, cuttable = np.ascontiguousarray(by_rank[:, offered]), np.ascontiguousarray(can_cut[:, offered])
+        rows, cuttable = rows_by_rank.take(offered, axis=1), can_cut.take(offered, axis=1)
         ranked_residuals = residuals.astype(np.float32).take(rows)
         node = np.zeros((count, length), dtype=np.int8)
         for depth in range(DEPTH):
             level = np.arange(2**depth - 1, 2 ** (depth + 1) - 1, dtype=np.int8)
-            in_node = np.where(drawn, node, -1).take(rows)[:, :, None] == level[:, None]
+            in_node = np.where(drawn, node, -1).take(rows)[:, None] == level[:, None, None]
             rank, column, improves = _best_splits(in_node, ranked_residuals, cuttable)
-            forest.columns[tree][:, level] = offered[column]
-            forest.thresholds[tree][:, level] = np.where(improves, cuts[series, offered[column], rank], np.inf)
-            tested = features[series, forest.columns[tree][series, node], np.arange(length)]
-            node = 2 * node + 1 + (tested > forest.thresholds[tree][series, node])
-        leaf = series * 2**DEPTH + node - (2**DEPTH - 1)
-        sums, sizes = (np.bincount(leaf[drawn], weights, count * 2**DEPTH) for weights in (residuals[drawn], None))
-        forest.leaves[tree] = (LEARNING_RATE * sums / (sizes + LEAF_PENALTY)).reshape(count, -1)
-        residuals -= forest.leaves[tree].take(leaf)
+            columns[:, level] = offered[column]
+            thresholds[:, level] = np.where(improves, cuts[series, offered[column], rank], np.inf)
+            split = series * SPLITS + node
+            node = 2 * node + 1 + (features.take(first_column + length * columns.take(split)) > thresholds.take(split))
+        leaf = series * LEAVES + node - SPLITS
+        sums = np.bincount(leaf.ravel(), (residuals * drawn).ravel(), leaves.size)
+        sizes = np.bincount(leaf.ravel(), drawn.ravel(), leaves.size)
+        leaves.flat = LEARNING_RATE * sums / (sizes + LEAF_PENALTY)
+        residuals -= leaves.take(leaf)
     return forest
 
 
 def _best_splits(in_node: np.ndarray, residuals: np.ndarray, can_cut: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each series and node, the rank and column of the best cut, and whether it beats not cutting.
 
-    ``in_node`` is indexed by rank, column, node and series; the other two lack the node.
+    ``in_node`` is indexed by rank, node, column and series; the other two lack the node. Nearly all of a fit's time
+    goes here, so arrays are updated in place.
     """
-    left = np.stack([in_node * residuals[:, :, None], in_node], axis=1, dtype=np.float32)
-    # Adding whole slices is several times faster than np.cumsum, which walks the first axis one element at a time.
-    for before, after in zip(left, left[1:]):
+    left = np.empty((len(in_node), 2, *in_node.shape[1:]), dtype=np.float32)
+    sums, sizes = left[:, 0], left[:, 1]
+    sizes[...] = in_node
+    np.multiply(sizes, residuals[:, None], out=sums)
+    # A running sum over ranks. Adding whole slices is several times faster than np.cumsum along the first axis.
+    for before, after in pairwise(left):
         after += before
-    right = left[-1] - left
-    scores = left[:, 0] ** 2 / (left[:, 1] + LEAF_PENALTY) + right[:, 0] ** 2 / (right[:, 1] + LEAF_PENALTY)
-    gains = ((scores - scores[-1]) * can_cut[:, :, None]).reshape(-1, *in_node.shape[2:])
-    rank, column = np.divmod(gains.argmax(axis=0).T, in_node.shape[1])
-    return rank, column, gains.max(axis=0).T > 0
+
+    scores = _leaf_scores(sums[-1] - sums, sizes[-1] - sizes)
+    scores += _leaf_scores(sums, sizes)
+    uncut = scores[-1].max(axis=1)
+    scores *= can_cut[:, None]
+    by_column = scores.max(axis=0)
+    column = by_column.argmax(axis=1)
+    node, series = np.indices(column.shape, sparse=True)
+    return scores[:, node, column, series].argmax(axis=0).T, column.T, (by_column.max(axis=1) > uncut).T
+
+
+def _leaf_scores(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How much error each candidate leaf would remove. Overwrites its arguments."""
+    sizes += LEAF_PENALTY
+    sums *= sums
+    sums /= sizes
+    return sums

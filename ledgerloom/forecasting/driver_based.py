@@ -68,7 +68,7 @@ def driver_statements(history: DataFrame, terms: DataFrame, horizon: int = HORIZ
         _operating_months(predicted),
         driver_wape=wape("actual", f"({' + '.join(REVENUE_STREAMS)})", over="OVER (PARTITION BY entity_id)"),
     )
-    past_capex = history.select(*ENTITY_MONTH, "capex").fillna(0).join(terms.select(*ENTITY, "useful_life_months"), "entity_id")
+    past_capex = history.join(terms, list(ENTITY)).select(*ENTITY_MONTH, "capex", "useful_life_months").fillna(0)
     all_capex = scored.where("phase = 'future'").unionByName(past_capex, allowMissingColumns=True)
     coming = statements.depreciation_schedule(all_capex, ENTITY).where("phase = 'future'")
 

@@ -60,7 +60,7 @@ def ensemble_weights(scores: DataFrame, keys: Sequence[str] = ENTITY) -> DataFra
 def blend_forecasts(scored: DataFrame, members: Sequence[str], keys: Sequence[str] = ENTITY) -> DataFrame:
     """One row per series and step: the weighted mean of the members that survived both fits, and their ``spread``.
 
-    Each member's own value, weight and error are in the columns ``<member>``, ``weight_<member>`` and ``wape_<member>``.
+    Each member's own value, weight and error are in ``<member>``, ``weight_<member>`` and ``wape_<member>``.
     """
     steps = derive(scored.selectExpr("*", "inline_outer(outlook)"), value="if(weight IS NULL, NULL, forecast)")
     by_member = {

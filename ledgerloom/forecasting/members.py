@@ -1,7 +1,8 @@
 """The members of an ensemble. Each turns the ``known`` and ``wanted`` months of a fit window into predictions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from types import ModuleType
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,17 +27,26 @@ RULES = {
         * (w.month - element_at(known, -1).month)""",
 }
 
-# Fitted members: the model, when a window has enough to fit it, and the arguments of its ``forecast``.
+
+class Model(NamedTuple):
+    """A fitted member: its code, when a window holds enough to fit it, and the arguments of its ``forecast``."""
+
+    code: ModuleType
+    fittable: str
+    arguments: Sequence[str]
+
+
+_SERIES = ("known.month", "known.value", "wanted.month")
 MODELS = {
-    "arima": (arima, f"size(known) >= {arima.MIN_MONTHS}", ["known.value", "wanted.month"]),
-    "seasonal": (seasonal, f"size(known) >= {seasonal.MIN_MONTHS}", ["known.month", "known.value", "wanted.month"]),
-    "boosted": (
+    "arima": Model(arima, f"size(known) >= {arima.MIN_MONTHS}", ("known.value", "wanted.month")),
+    "seasonal": Model(seasonal, f"size(known) >= {seasonal.MIN_MONTHS}", _SERIES),
+    "boosted": Model(
         boosted,
         f"size(array_compact(known.sample)) >= {boosted.MIN_SAMPLES}",
-        ["flatten(array_compact(known.sample))", "element_at(known, -1).drivers", "known.month", "known.value", "wanted.month"],
+        ("flatten(array_compact(known.sample))", "element_at(known, -1).drivers", *_SERIES),
     ),
 }
-SERIES_PER_BATCH = 64
+SERIES_PER_BATCH = 128
 
 
 def predict(
@@ -57,7 +67,8 @@ def predict(
     history = spread_evenly(history, keys)
     extras = {}
     if "boosted" in members:
-        history, extras = _with_training_rows(history, keys, target, drivers), {"sample": "sample", "drivers": "drivers"}
+        history = _with_training_rows(history, keys, target, drivers)
+        extras = {"sample": "sample", "drivers": "drivers"}
     windows = fit_windows(history, keys, target, horizon, **extras)
     predicted = windows.withColumns({f"by_{member}": predictions_of(member) for member in members})
     by_member = array_of(
@@ -83,8 +94,8 @@ def predictions_of(member: str) -> Column:
     if member in RULES:
         predicted = f"transform(wanted, w -> {RULES[member]})"
         return F.expr(f"get(filter(array({predicted}), path -> forall(path, value -> value IS NOT NULL)), 0)")
-    model, fittable, arguments = MODELS[member]
-    return _fit_function(model)(*(F.expr(argument) for argument in (f"coalesce({fittable}, false)", *arguments)))
+    model = MODELS[member]
+    return _fit_function(model.code)(F.expr(f"coalesce({model.fittable}, false)"), *map(F.expr, model.arguments))
 
 
 def _with_training_rows(history: DataFrame, keys: Sequence[str], target: str, drivers: Sequence[str]) -> DataFrame:
@@ -98,7 +109,7 @@ def _with_training_rows(history: DataFrame, keys: Sequence[str], target: str, dr
     )
 
 
-def _fit_function(model: ModuleType):
+def _fit_function(model: ModuleType) -> Callable[..., Column]:
     """Wrap a model as a vectorised function in which a failed or non-finite fit costs only its own series."""
     # The model's code travels with the task, so executors need NumPy but not this package.
     cloudpickle.register_pickle_by_value(model)

@@ -47,13 +47,17 @@ def lag_features(
     return with_lags(history, keys, target).select(*keys, "month_start", *feature_columns(target, drivers)).dropna()
 
 
-def fit_windows(history: DataFrame, keys: Sequence[str], target: str, horizon: int | str, /, **extras: str) -> DataFrame:
+def fit_windows(
+    history: DataFrame, keys: Sequence[str], target: str, horizon: int | str, /, **extras: str
+) -> DataFrame:
     """Pack each series into two rows, one per ``phase``, with the months ``known`` to a fit and those ``wanted``.
 
     Phase ``holdout`` hides the last ``horizon`` months and wants them back; ``future`` knows all months and wants the
     ones after. ``known`` is null for a series too short to backtest. ``horizon`` is a number or one of the ``keys``,
     and ``extras`` are further formulas to keep with each known month. A row grows only with the calendar.
     """
+    if isinstance(horizon, int) and horizon < 1:
+        raise ValueError(f"The horizon must be at least one month, got {horizon}")
     month = record(month=month_number("month_start"), value=f"double({target})", **extras)
     packed = summarize(history, keys, months=f"sort_array(collect_list({month}))")
     long_enough = f"size(months) >= {horizon} + {MIN_TRAINING_MONTHS}"

@@ -17,30 +17,29 @@ RATIO_DUST = "1e-12"
 
 def format_billions(amount: str) -> str:
     """Dollars in billions to two places, like ``$3.42B``."""
-    return _or_missing(_dollars(amount, "1e9", "0.00", "B"))
+    return _or_missing(_dollars(f"{_without_dust(amount, MONEY_DUST)} / 1e9", "0.00B"))
 
 
 def format_money(amount: str) -> str:
     """Report money: billions from 1e9 in size, else whole millions, like ``$3.42B`` and ``$-58M``."""
-    billions = _dollars(amount, "1e9", "0.00", "B")
-    millions = _dollars(amount, "1e6", "#,##0", "M")
+    billions = _dollars(f"({amount}) / 1e9", "0.00B")
+    millions = _dollars(f"{_without_dust(amount, MONEY_DUST)} / 1e6", "#,##0M")
     return _or_missing(f"if(abs({amount}) >= 1e9, {billions}, {millions})")
 
 
 def format_card_money(amount: str) -> str:
     """Card money: as report money, but whole dollars below a million, like ``$712,400``."""
-    billions = _dollars(amount, "1e9", "0.00", "B")
-    millions = _dollars(amount, "1e6", "0", "M")
-    dollars = _dollars(amount, "1", "#,##0", "")
+    billions = _dollars(f"({amount}) / 1e9", "0.00B")
+    millions = _dollars(f"({amount}) / 1e6", "0M")
+    dollars = _dollars(_without_dust(amount, MONEY_DUST), "#,##0")
     return _or_missing(f"if(abs({amount}) >= 1e9, {billions}, if(abs({amount}) >= 1e6, {millions}, {dollars}))")
 
 
 def format_percent(ratio: str, digits: int = 1, signed: bool = False) -> str:
     """A ratio as a percentage, like ``12.4%``; ``signed`` puts a plus before non-negatives."""
-    pattern = f"{0:.{digits}f}"
-    if signed:
-        pattern = f"+{pattern};-{pattern}"
-    return _or_missing(f"concat(format_number(100 * {_without_dust(ratio, RATIO_DUST)}, '{pattern}'), '%')")
+    number = f"{0:.{digits}f}'%'"
+    pattern = f"+{number};-{number}" if signed else number
+    return _or_missing(f"format_number(100 * {_without_dust(ratio, RATIO_DUST)}, {quoted(pattern)})")
 
 
 def format_whole(number: str) -> str:
@@ -86,8 +85,8 @@ def render_each(items: str, template: str, separator: str) -> str:
     return f"array_join(transform({items}, item -> {render(template)}), {quoted(separator)})"
 
 
-def _dollars(amount: str, unit: str, pattern: str, suffix: str) -> str:
-    return f"concat('$', format_number({_without_dust(amount, MONEY_DUST)} / {unit}, '{pattern}'), '{suffix}')"
+def _dollars(scaled: str, pattern: str) -> str:
+    return f"format_number({scaled}, '${pattern};$-{pattern}')"
 
 
 def _without_dust(value: str, limit: str) -> str:

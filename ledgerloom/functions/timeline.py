@@ -46,7 +46,7 @@ class Timeline:
         return f"row_number() {self.over()}"
 
     def trailing_total(self, value: str, periods: str) -> str:
-        """The sum of ``value`` over the last ``periods`` rows, where, unlike in a frame, ``periods`` may be a column."""
+        """The sum of ``value`` over the last ``periods`` rows. Unlike in a frame, ``periods`` may be a column."""
         return array_total(f"slice(reverse({self.so_far(f'collect_list({value})')}), 1, {periods})")
 
     def brought_forward(self, opening: str, flows: str, closing: str) -> str:

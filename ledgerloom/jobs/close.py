@@ -41,7 +41,10 @@ def close_books(output: OutputFolder, entries: DataFrame, terms: DataFrame) -> D
         stored = output.write_all(
             {name: months.selectExpr(*ENTITY_MONTH, *columns) for name, columns in STATEMENT_COLUMNS.items()}
         )
+    return _outcomes(totals, stored["income_statement"], stored["balance_sheet"])
 
+
+def _outcomes(totals: DataFrame, income: DataFrame, balance_sheets: DataFrame) -> DataFrame:
     intake = summarize(
         totals,
         ENTITY,
@@ -50,21 +53,15 @@ def close_books(output: OutputFolder, entries: DataFrame, terms: DataFrame) -> D
         repeated="sum(repeats)",
     )
     flows = {flow: f"sum({flow})" for flow in ("revenue", "operating_income", "net_income")}
-    results = summarize(stored["income_statement"], ENTITY, months="int(count(*))", **flows)
+    results = summarize(income, ENTITY, months="int(count(*))", **flows)
     balances = summarize(
-        stored["balance_sheet"],
+        balance_sheets,
         ENTITY,
         closing_cash="max_by(cash, month_start)",
         closing_assets="max_by(total_assets, month_start)",
         closing_equity="max_by(total_equity, month_start)",
         ties="max(abs(balance_check)) < 1",
     )
-    return (
-        intake.join(results, list(ENTITY), "left")
-        .join(balances, list(ENTITY), "left")
-        .selectExpr(
-            *ENTITY,
-            "CASE WHEN accepted = 0 THEN 'no_entries' WHEN months IS NULL THEN 'no_assumptions' ELSE 'closed' END AS status",
-            "* EXCEPT (entity_id)",
-        )
-    )
+    outcomes = intake.join(results, list(ENTITY), "left").join(balances, list(ENTITY), "left")
+    status = "CASE WHEN accepted = 0 THEN 'no_entries' WHEN months IS NULL THEN 'no_assumptions' ELSE 'closed' END"
+    return outcomes.selectExpr(*ENTITY, f"{status} AS status", "* EXCEPT (entity_id)")

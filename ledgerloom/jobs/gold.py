@@ -26,8 +26,8 @@ def export_csv(output: OutputFolder, gold: DataFrame) -> DataFrame:
     return output.write(GOLD_CSV, gold, file_format="csv")
 
 
-def merge_submissions(output: OutputFolder, submissions: DataFrame) -> list[str]:
-    """Upsert submissions into the gold table, creating it if need be, and return the quarters that changed.
+def merge_submissions(output: OutputFolder, submissions: DataFrame) -> None:
+    """Upsert submissions into the gold table, creating it if need be.
 
     A submission replaces a stored row only if it is newer, or if that row was projected. Only quarters with such a
     submission are rewritten, so merging a batch for the second time writes nothing.
@@ -35,9 +35,10 @@ def merge_submissions(output: OutputFolder, submissions: DataFrame) -> list[str]
     table = QuarterlyTable(output, GOLD)
     arrived = with_quarter(current_rows(submissions))
     if not table.exists():
-        return quarters_in(table.write(arrived))
+        table.write(arrived)
+        return
 
     stored = table.read(quarters_in(with_quarter(submissions)), arrived.schema)
     compared = arrived.join(stored.selectExpr(*TRACK_MONTH, "submission_id AS stored_id"), list(TRACK_MONTH), "left")
     newer = compared.where("stored_id IS NULL OR submission_id > stored_id").selectExpr(*arrived.columns)
-    return table.upsert(newer, TRACK_MONTH)
+    table.upsert(newer, TRACK_MONTH)

@@ -5,13 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.formatting import render
+from ledgerloom.functions.formulas import derive
 from ledgerloom.narration.reports import REPORT_KINDS, render_reports
 from ledgerloom.operators.dashboards import json_records
+from ledgerloom.operators.kpis import KPIS
+from ledgerloom.operators.rollups import FLOWS, STOCKS
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.schemas import ddl, doubles
 
 REPORTS = "reports"
-REPORT_SCHEMA = "entity_id bigint, quarter string, kind string, report_name string, markdown string"
+# A stored report is its Markdown under a one-line comment that says whose it is.
+PAGE = "<!-- {report_name} entity {entity_id} -->\n{markdown}"
+
 KPI_FEED = "kpi_records"
+FEED_COLUMNS = {"entity_id": "bigint", "scenario": "string", "quarter": "string", **doubles(*FLOWS, *STOCKS, *KPIS)}
 
 
 def write_reports(
@@ -19,18 +27,35 @@ def write_reports(
 ) -> DataFrame:
     """Replace the stored reports, and return them as read back.
 
-    They lie in ``reports/kind=<kind>/quarter=<quarter>`` as UTF-8 text, one JSON line per entity's report. A file per
-    report would mean millions of tiny files.
+    They lie in ``reports/kind=<kind>/quarter=<quarter>`` as UTF-8 Markdown, with a page break after each entity's
+    report. A file per report would mean millions of tiny files.
     """
-    return output.write(REPORTS, render_reports(monthly, entity_assumptions, kinds), ["kind", "quarter"], "json")
+    pages = render_reports(monthly, entity_assumptions, kinds).selectExpr(f"{render(PAGE)} AS page", "kind", "quarter")
+    output.write(REPORTS, pages, partition_by=["kind", "quarter"], file_format="pages")
+    return read_reports(output)
+
+
+def read_reports(output: OutputFolder) -> DataFrame:
+    """The stored reports, one per row. A filter on ``kind`` or ``quarter`` reads only the matching folders."""
+    pages = output.read(REPORTS, "page string", "pages")
+    if "kind" not in pages.columns:
+        # An empty pack has no folders from which the two columns could be discovered.
+        pages = derive(pages, kind="string(NULL)", quarter="string(NULL)")
+    return pages.selectExpr(
+        "bigint(substring_index(substring_index(page, ' ', 4), ' ', -1)) AS entity_id",
+        "quarter",
+        "kind",
+        "substring_index(substring_index(page, ' ', 2), ' ', -1) AS report_name",
+        r"substring(page, instr(page, '\n') + 1) AS markdown",
+    )
 
 
 def find_report(output: OutputFolder, kind: str, quarter: str, entity_id: int) -> str:
-    """The Markdown of one stored report. Only the folder of its kind and quarter is read."""
+    """The Markdown of one stored report."""
     if kind not in REPORT_KINDS:
         raise ValueError(f"Unknown report kind {kind!r}; choose from {', '.join(REPORT_KINDS)}")
     wanted = (F.col("kind") == kind) & (F.col("quarter") == quarter) & (F.col("entity_id") == entity_id)
-    report = output.read(REPORTS, REPORT_SCHEMA, "json").where(wanted).first()
+    report = read_reports(output).where(wanted).first()
     if report is None:
         raise LookupError(f"Entity {entity_id} has no {kind} report for {quarter}")
     return report.markdown
@@ -38,5 +63,5 @@ def find_report(output: OutputFolder, kind: str, quarter: str, entity_id: int) -
 
 def write_kpi_feed(output: OutputFolder, kpis: DataFrame) -> DataFrame:
     """Replace the feed of one JSON ``record`` per line; return the lines as read back, with their ``parsed`` values."""
-    lines = output.write(KPI_FEED, json_records(kpis), file_format="text")
-    return lines.withColumn("parsed", F.from_json("record", kpis.schema, {"mode": "FAILFAST"}))
+    lines = output.write(KPI_FEED, json_records(kpis.selectExpr(*FEED_COLUMNS)), file_format="lines")
+    return lines.withColumn("parsed", F.from_json("record", ddl(FEED_COLUMNS), {"mode": "FAILFAST"}))

@@ -71,12 +71,13 @@ def build_warehouse(output: OutputFolder, data_dir: str) -> dict[str, DataFrame]
     """
     spark = output.spark
     assumptions = Assumptions.read(spark, data_dir)
-    submissions, library, code_lists = read_tables(spark, data_dir, "monthly_financials", "scenario_library", "code_lists")
-    monthly = fill_with_projection(current_rows(submissions), three_statement_plan(assumptions, with_base_plan(library)))
+    submissions, library, codes = read_tables(spark, data_dir, "monthly_financials", "scenario_library", "code_lists")
+    projected = three_statement_plan(assumptions, with_base_plan(library))
+    monthly = fill_with_projection(current_rows(submissions), projected)
 
     with output.step(WAREHOUSE):
         gold, dimensions = run_together(
-            spark, lambda: write_gold(output, monthly), lambda: load_dimensions(output, code_lists, library)
+            spark, lambda: write_gold(output, monthly), lambda: load_dimensions(output, codes, library)
         )
         copy, dates, facts = run_together(
             spark,

@@ -42,7 +42,7 @@ PARAGRAPHS = (
 
 
 def with_answers(evidence: DataFrame) -> DataFrame:
-    """Add each topic's ``heading``, its ``answer``, and ``figures``, the quarter's figures as the answer quotes them."""
+    """Add each topic's ``heading`` and ``answer``, and the quarter's ``figures`` as the answer quotes them."""
     texts = derive(
         evidence,
         intent_title="initcap(replace(intent, '_', ' '))",

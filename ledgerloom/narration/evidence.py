@@ -14,7 +14,13 @@ from ledgerloom.narration.outlook import revenue_outlook
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.kpis import quarterly_kpis
 from ledgerloom.operators.monthly import event_notes, track_slice
-from ledgerloom.operators.variance import COMP_BRIDGE, HEADLINE_LINES, REVENUE_BRIDGE, variance_review, with_contributors
+from ledgerloom.operators.variance import (
+    COMP_BRIDGE,
+    HEADLINE_LINES,
+    REVENUE_BRIDGE,
+    variance_review,
+    with_contributors,
+)
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER
 
 TOPIC = (*ENTITY_QUARTER, "intent")

@@ -12,7 +12,7 @@ from ledgerloom.vocabulary import ENTITY
 
 
 def revenue_outlook(monthly: DataFrame) -> DataFrame:
-    """One row per entity that has a forecast. Struct ``outlook`` holds its ``start``, ``months`` and scored ``members``."""
+    """One row per entity with a forecast. Struct ``outlook`` holds its ``start``, ``months`` and scored ``members``."""
     month = record(month=month_label("month_start"), forecast="forecast")
     members = array_of(
         record(member=quoted(member), weight=f"max(weight_{member})", wape=f"max(wape_{member})") for member in MODELS

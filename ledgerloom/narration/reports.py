@@ -10,6 +10,7 @@ from ledgerloom.narration.outlook import months_text, revenue_outlook, weights_t
 from ledgerloom.operators.kpis import quarterly_kpis
 from ledgerloom.operators.monthly import track_slice
 from ledgerloom.operators.variance import variance_review
+from ledgerloom.sources.formats import PAGE_BREAK
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER
 
 # The kinds of report, and how their names begin.
@@ -19,7 +20,7 @@ REVIEW_HEADLINE = """\
 - Revenue: {revenue:money}, a change of {revenue_yoy:percent} on the year
 - Margins: {operating_margin:percent} operating, {fcf_margin:percent} free cash flow
 - Rule of 40 score: {rule_of_40:whole}, {verdict_text}
-- Frontier segment: operating result of {frontier_operating_income:money}, a margin drag of {frontier_drag_bps:whole} bps"""
+- Frontier operating result: {frontier_operating_income:money}, a margin drag of {frontier_drag_bps:whole} bps"""
 REVIEW_BRIDGE = """\
 Ads brought in {ads_actual:money} where {ads_plan:money} was planned. The difference of {ads_variance:money} came from:
 
@@ -79,7 +80,7 @@ EARNINGS = (
 EARNINGS_FIGURES = {
     "revenue_text": format_money("revenue"),
     "growth_text": format_percent("revenue_yoy", digits=0),
-    "direction": "CASE WHEN revenue_yoy > 0 THEN 'up' WHEN revenue_yoy < 0 THEN 'down' WHEN revenue_yoy = 0 THEN 'flat' END",
+    "direction": "CASE sign(revenue_yoy) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'flat' END",
     "operating_margin_text": format_percent("operating_margin", digits=0),
     "fcf_margin_text": format_percent("fcf_margin", digits=0),
     "frontier_text": format_money("frontier_operating_income"),
@@ -136,7 +137,8 @@ def render_reports(
 def _reported_quarters(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
     names = entity_assumptions.select(*ENTITY, "entity_name")
     named = quarterly_kpis(track_slice(monthly, [ACTUAL])).join(names, list(ENTITY), "left")
-    return derive(named, entity_label="coalesce(entity_name, concat('Entity ', entity_id))")
+    name = f"replace(entity_name, {quoted(PAGE_BREAK)}, ' ')"
+    return derive(named, entity_label=f"coalesce({name}, concat('Entity ', entity_id))")
 
 
 def _with_review(quarters: DataFrame, monthly: DataFrame, how: str) -> DataFrame:
@@ -152,8 +154,12 @@ def _with_review(quarters: DataFrame, monthly: DataFrame, how: str) -> DataFrame
 
 
 def _with_board(reviews: DataFrame, monthly: DataFrame) -> DataFrame:
-    texts = derive(revenue_outlook(monthly), months_text=months_text("outlook", "\n- "), weights_text=weights_text("outlook"))
-    outlooks = derive(texts, outlook_text=render(BOARD_OUTLOOK))
+    outlooks = derive(
+        revenue_outlook(monthly),
+        months_text=months_text("outlook", "\n- "),
+        weights_text=weights_text("outlook"),
+        outlook_text=render(BOARD_OUTLOOK),
+    )
     with_outlook = reviews.join(outlooks, list(ENTITY), "left").fillna({"outlook_text": BOARD_NO_OUTLOOK})
     return derive(with_outlook, board=render(BOARD))
 

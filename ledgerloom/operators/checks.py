@@ -76,7 +76,8 @@ def kpi_range_checks(kpis: DataFrame, ranges: Mapping[str, tuple[float, float]]
         record(kpi=quoted(kpi), value=kpi, low=f"{low}D", high=f"{high}D") for kpi, (low, high) in ranges.items()
     )
     outside = kpis.selectExpr(*TRACK_QUARTER, f"inline({values})").where("value < low OR value > high")
-    return derive(outside, side="if(value < low, 'low', 'high')", bound="if(value < low, low, high)").drop("low", "high")
+    flagged = derive(outside, side="if(value < low, 'low', 'high')", bound="if(value < low, low, high)")
+    return flagged.drop("low", "high")
 
 
 def scenario_direction_checks(comparison: DataFrame, scenario_library: DataFrame) -> DataFrame:

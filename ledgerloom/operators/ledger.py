@@ -7,7 +7,7 @@ account. Nothing is partitioned by entity until it has been reduced to a few row
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.formulas import derive, one_of, summarize
+from ledgerloom.functions.formulas import array_of, derive, one_of, quoted, summarize
 from ledgerloom.functions.periods import month_number
 from ledgerloom.functions.timeline import Timeline
 from ledgerloom.operators.statements import ALLOCATED_PAY, STATEMENT_INPUTS, three_statements
@@ -62,20 +62,32 @@ def account_totals(entries: DataFrame) -> DataFrame:
     ``entries`` counts the entries and ``repeats`` their surplus copies. An entity's unusable entries are counted in
     one row with a null month, account and amount, so every line of the ledger is accounted for.
     """
-    lines = classify_entries(entries).selectExpr(
-        "entry_id",
-        "entity_id",
-        *(f"if(reason IS NULL, {column}, NULL) AS {column}" for column in ("month_start", "account", "amount")),
-        f"""if(reason IS NULL AND account = 'cash_comp' AND {one_of("function_code", FUNCTIONS)}, function_code, NULL)
-            AS paid_function""",
+    accounts, functions = array_of(map(quoted, LEDGER_ACCOUNTS)), array_of(map(quoted, FUNCTIONS))
+    # Codes cross the two large shuffles as their places in these lists, which keeps rows short and of fixed width.
+    booked = {
+        "month_start": "month_start",
+        "amount": "amount",
+        "account_place": f"array_position({accounts}, account)",
+        "function_place": f"if(account = 'cash_comp', array_position({functions}, coalesce(function_code, '')), 0)",
+    }
+    coded = classify_entries(entries).selectExpr(
+        "entry_id", *ENTITY, *(f"if(reason IS NULL, {value}, NULL) AS {name}" for name, value in booked.items())
     )
-    return summarize(
-        summarize(lines, lines.columns, copies="count(*)"),
-        (*ENTITY_MONTH, "account", "paid_function"),
+    totals = summarize(
+        summarize(coded, coded.columns, copies="count(*)"),
+        (*ENTITY_MONTH, "account_place", "function_place"),
         amount="sum(amount)",
         entries="count(*)",
         repeats="sum(copies - 1)",
     )
+    return totals.selectExpr(
+        *ENTITY_MONTH,
+        f"get({accounts}, int(account_place) - 1) AS account",
+        f"get({functions}, int(function_place) - 1) AS paid_function",
+        "amount",
+        "entries",
+        "repeats",
+    )
 
 
 def ledger_monthly(totals: DataFrame) -> DataFrame:

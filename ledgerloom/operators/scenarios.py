@@ -56,7 +56,8 @@ def plan_wape(monthly: DataFrame, measures: Sequence[str] = SCORED_MEASURES) ->
 
 
 def _yearly_metrics(monthly: DataFrame, suffix: str) -> DataFrame:
-    metrics = {flow: total(flow) for flow in COMPARED_FLOWS} | {"headcount_total": "max_by(headcount_total, month_start)"}
+    metrics = {flow: total(flow) for flow in COMPARED_FLOWS}
+    metrics["headcount_total"] = "max_by(headcount_total, month_start)"
     return summarize(
         derive(monthly, year="year(month_start)"),
         (*TRACK, "year"),

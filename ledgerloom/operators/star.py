@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.formulas import derive, quoted, summarize
+from ledgerloom.functions.formulas import array_of, derive, quoted, record, summarize
 from ledgerloom.functions.periods import date_key, period_columns
 from ledgerloom.operators.monthly import unpivot_members
 from ledgerloom.operators.statements import BALANCE_CHECK
@@ -63,6 +63,13 @@ FACT_SCHEMAS = {
 }
 STATEMENT_FACTS = ("fact_balance_sheet", "fact_cash_flow", "fact_drivers")
 
+# The periods of a year: type, label after the year, first month and last month.
+PERIODS = (
+    *(("month", f"-{month:02d}", month, month) for month in range(1, 13)),
+    *(("quarter", f"-Q{quarter}", 3 * quarter - 2, 3 * quarter) for quarter in range(1, 5)),
+    ("year", "", 1, 12),
+)
+
 Dimensions = Mapping[str, DataFrame]
 
 
@@ -153,7 +160,7 @@ def rejected_months(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def rejected_amounts(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The amounts that ``fact_pl`` leaves out, with the ``reason``. The two together hold every account of every row."""
+    """The amounts that ``fact_pl`` leaves out, with the ``reason``. Together the two hold every cell."""
     keyed = monthly.join(_scenario_keys(dimensions), "scenario", "left")
     amounts = keyed.unpivot([*TRACK_MONTH, "scenario_key"], list(ACCOUNTS), "account_code", "amount")
     left_out = amounts.where("scenario_key IS NULL OR amount IS NULL")
@@ -163,32 +170,25 @@ def rejected_amounts(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
 def pl_slices(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Sum ``fact_pl`` over all entities by scenario and account, for every month, quarter and year.
 
-    Each grain is summed per entity from the one below it, so counting a period's entities is a plain count. Labels
-    are joined last, when only one row per period is left.
+    An entity's year is first reduced to one row with a sum per period. Counting a period's entities is then a plain
+    count, where grouping sets would triple the facts and need a distinct count. Labels are joined last.
     """
-    series = (*ENTITY, "scenario_key", "account_key", "segment_key")
-    by_month = derive(facts, year="int(date_key div 10000)", month="int(date_key div 100 % 100)")
-    by_year = summarize(
-        by_month,
-        (*series, "year"),
-        **{f"month_{month}": f"sum(amount) FILTER (WHERE month = {month})" for month in range(1, 13)},
-        **{f"quarter_{part}": f"sum(amount) FILTER (WHERE (month + 2) div 3 = {part})" for part in range(1, 5)},
-        whole_year="sum(amount)",
-    )
-    periods = {
-        **{f"month_{month}": ("month", f"-{month:02d}") for month in range(1, 13)},
-        **{f"quarter_{part}": ("quarter", f"-Q{part}") for part in range(1, 5)},
-        "whole_year": ("year", ""),
-    }
-    group = summarize(
-        by_year,
-        ("scenario_key", "account_key", "segment_key", "year"),
-        **{column: f"named_struct('amount', sum({column}), 'entities', count({column}))" for column in periods},
+    line = ("scenario_key", "account_key", "segment_key", "year")
+    dated = derive(facts, year="date_key div 10000", month="date_key div 100 % 100")
+    sums = array_of(f"sum(amount) FILTER (WHERE month BETWEEN {first} AND {last})" for _, _, first, last in PERIODS)
+    periods = array_of(
+        record(
+            period=f"concat(year, '{suffix}')",
+            period_type=quoted(period_type),
+            amount=f"sum(sums[{place}])",
+            entities=f"count(sums[{place}])",
+        )
+        for place, (period_type, suffix, _, _) in enumerate(PERIODS)
     )
-    rows = ", ".join(f"'{kind}', concat(year, {quoted(suffix)}), {column}" for column, (kind, suffix) in periods.items())
-    slices = group.selectExpr("*", f"stack({len(periods)}, {rows}) AS (period_type, period, total)")
     return (
-        slices.where("total.entities > 0")
+        summarize(summarize(dated, (*ENTITY, *line), sums=sums), line, periods=periods)
+        .selectExpr(*line, "inline_outer(periods)")
+        .where("entities > 0")
         .join(dimensions["dim_scenario"], "scenario_key")
         .join(dimensions["dim_account"], "account_key")
         .join(dimensions["dim_segment"], "segment_key", "left")
@@ -200,7 +200,8 @@ def pl_slices(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
             "scenario_type",
             "line_group",
             "segment_code AS segment",
-            "total.*",
+            "amount",
+            "entities",
         )
     )
 

@@ -35,12 +35,9 @@ ALLOCATED_PAY = {
     ),
 }
 
-STATEMENT_INPUTS = (
-    *REVENUE_STREAMS,
-    *("infra_cost", "content_cost", "device_cost", "marketing_spend", "sbc", "capex"),
-    *ALLOCATED_PAY,
-    *("opening_cash", "other_assets", *POLICY_DEFAULTS),
-)
+# All costs except depreciation and stock pay.
+CASH_COSTS = ("infra_cost", "content_cost", "device_cost", *ALLOCATED_PAY, "marketing_spend")
+STATEMENT_INPUTS = (*REVENUE_STREAMS, *CASH_COSTS, "sbc", "capex", "opening_cash", "other_assets", *POLICY_DEFAULTS)
 
 # What each cost line bears of each pool of shared costs.
 POOL_ALLOCATION = {
@@ -73,7 +70,8 @@ BALANCE_CHECK = "total_assets - (total_liabilities + total_equity)"
 def with_functions(entities: DataFrame, function_assumptions: DataFrame) -> DataFrame:
     """Add a struct ``function_<code>`` for each function: its staffing terms and its share of pay per cost line."""
     terms = record(
-        **{term: term for term in ("start_headcount", "headcount_growth", "annual_pay", "sbc_rate")},
+        **{term: term for term in ("start_headcount", "headcount_growth", "sbc_rate")},
+        monthly_pay="annual_pay / 12",
         **{line: f"coalesce(map_from_entries(allocation)['{line}'], 0)" for line in COST_LINES},
     )
     functions = {f"function_{code}": f"first({terms}) FILTER (WHERE function_code = '{code}')" for code in FUNCTIONS}
@@ -144,10 +142,11 @@ def working_capital(months: DataFrame, keys: Sequence[str], opening: str = "0")
     balances = derive(
         months,
         accounts_receivable=f"revenue * dso_days / {DAYS_PER_MONTH}",
-        accounts_payable=f"(cogs + opex - depreciation - sbc) * dpo_days / {DAYS_PER_MONTH}",
+        accounts_payable=f"({' + '.join(CASH_COSTS)}) * dpo_days / {DAYS_PER_MONTH}",
         deferred_revenue="cloud_revenue * deferred_pct * 3",
     )
-    changes = {name: Timeline(keys).change(balance, opening.format(balance)) for balance, name in WORKING_CAPITAL.items()}
+    timeline = Timeline(keys)
+    changes = {name: timeline.change(balance, opening.format(balance)) for balance, name in WORKING_CAPITAL.items()}
     return derive(balances, **changes)
 
 

@@ -45,6 +45,9 @@ class Bridge:
 
     The factors move from plan to actual one at a time, in order, and each move is that factor's effect. Factors are
     quarterly means, so the effects are then scaled to add up to the variance of the summed amount.
+
+    ``amount`` and ``averaged`` are column prefixes in the monthly table. ``factors`` maps each effect's name to its
+    factor's formula for a ``{track}`` and a ``{member}``.
     """
 
     member_column: str
@@ -164,9 +167,9 @@ def variance_review(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_P
     """
     aggregates = REVENUE_BRIDGE.aggregates() | COMP_BRIDGE.aggregates() | _line_sums(PL_LINES)
     quarters = _paired_quarters(monthly, aggregates, actual, plan).where(BOTH_TRACKS)
-    detail = derive(quarters, by_geo=REVENUE_BRIDGE.rows(), by_function=COMP_BRIDGE.rows(), by_line=_line_rows(PL_LINES))
+    detail = {"by_geo": REVENUE_BRIDGE.rows(), "by_function": COMP_BRIDGE.rows(), "by_line": _line_rows(PL_LINES)}
     return derive(
-        detail.drop("actual", "plan"),
+        derive(quarters, **detail).drop("actual", "plan"),
         ads_plan=array_total("by_geo.plan"),
         ads_actual=array_total("by_geo.actual"),
         ads_variance=array_total("by_geo.variance"),
@@ -194,8 +197,8 @@ def top_contributors(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_
     """The geos that helped and hurt ads revenue most against plan, for quarters with any ads revenue."""
     quarters = _paired_quarters(monthly, REVENUE_BRIDGE.aggregates(), actual, plan).where(BOTH_TRACKS)
     any_ads = ", ".join(f"{side}.adsrev_{geo}" for side in ("actual", "plan") for geo in GEOS)
-    bridged = derive(quarters.where(f"coalesce({any_ads}) IS NOT NULL"), by_geo=REVENUE_BRIDGE.rows())
-    return with_contributors(bridged).select(*ENTITY_QUARTER, "best_geo", "best_variance", "worst_geo", "worst_variance")
+    ranked = with_contributors(derive(quarters.where(f"coalesce({any_ads}) IS NOT NULL"), by_geo=REVENUE_BRIDGE.rows()))
+    return ranked.select(*ENTITY_QUARTER, "best_geo", "best_variance", "worst_geo", "worst_variance")
 
 
 def _paired_quarters(monthly: DataFrame, aggregates: Mapping[str, str], actual: str, plan: str) -> DataFrame:
@@ -213,19 +216,19 @@ def _line_sums(lines: Sequence[str]) -> dict[str, str]:
 
 
 def _line_rows(lines: Sequence[str]) -> str:
-    return array_of(_line_row(line, order) for order, line in enumerate(lines, start=1))
-
-
-def _line_row(line: str, order: int) -> str:
-    plan, actual = f"coalesce(plan.{line}, 0)", f"coalesce(actual.{line}, 0)"
-    return record(
-        line=quoted(line),
-        line_order=str(order),
-        plan=_rounded(plan),
-        actual=_rounded(actual),
-        variance=_rounded(f"{actual} - {plan}"),
-        variance_pct=_rounded(f"try_divide({actual} - {plan}, {plan})"),
+    sums = array_of(
+        record(line=quoted(line), plan=f"coalesce(plan.{line}, 0)", actual=f"coalesce(actual.{line}, 0)")
+        for line in lines
+    )
+    row = record(
+        line="item.line",
+        line_order="place + 1",
+        plan=_rounded("item.plan"),
+        actual=_rounded("item.actual"),
+        variance=_rounded("item.actual - item.plan"),
+        variance_pct=_rounded("try_divide(item.actual - item.plan, item.plan)"),
     )
+    return f"transform({sums}, (item, place) -> {row})"
 
 
 def _rounded(value: str, places: int = 2) -> str:

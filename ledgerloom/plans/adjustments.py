@@ -21,17 +21,13 @@ def adjustment_factors(adjustments: DataFrame, months: int = PLAN_MONTHS) -> Dat
 
 
 def apply_adjustments(entities: DataFrame, adjustments: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
-    """Give each entity's row its monthly factors, for ``factor_of``, and ``notes``, a map from month to event notes."""
+    """Give each entity's row an array of monthly factors per adjusted driver, for ``factor_of`` to read."""
     factors = {
         f"{kind}_{member}": f"first(schedule.factor) FILTER (WHERE kind = '{kind}' AND member_code = '{member}')"
         for kind, members in KIND_MEMBERS.items()
         for member in members
     }
-    noted = _usable(adjustments, months).where("note != ''")
-    month_notes = summarize(noted, (*ENTITY, "plan_month"), note="array_join(sort_array(collect_set(note)), '; ')")
-    notes = summarize(month_notes, ENTITY, notes="map_from_entries(collect_list(struct(plan_month, note)))")
-    with_factors = entities.join(summarize(_schedules(adjustments, months), ENTITY, **factors), list(ENTITY), "left")
-    return with_factors.join(notes, list(ENTITY), "left")
+    return entities.join(summarize(_schedules(adjustments, months), ENTITY, **factors), list(ENTITY), "left")
 
 
 def factor_of(kind: str, member: str = "all") -> str:
@@ -47,8 +43,8 @@ def _usable(adjustments: DataFrame, months: int) -> DataFrame:
 
 def _schedules(adjustments: DataFrame, months: int) -> DataFrame:
     """One row per adjusted driver. Events are multiplied per month first, so a row holds at most ``months`` of them."""
-    events = _usable(adjustments, months).select("adjustment_id", *ADJUSTED_DRIVER, "plan_month", "magnitude").distinct()
-    by_month = events.groupBy(*ADJUSTED_DRIVER, "plan_month").agg(
+    events = _usable(adjustments, months).select("adjustment_id", *ADJUSTED_DRIVER, "plan_month", "magnitude")
+    by_month = events.distinct().groupBy(*ADJUSTED_DRIVER, "plan_month").agg(
         F.product(F.expr("1 + magnitude")).alias("factor"), F.expr("int(count(*)) AS events")
     )
     drivers = summarize(

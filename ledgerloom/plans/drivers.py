@@ -36,14 +36,14 @@ def _headcount(code: str) -> str:
 
 
 ADS_REVENUE = {
-    **{f"adsrev_{geo}": f"mau_{geo} * 1e6 * arpu_{geo} * fx_{geo} / 12" for geo in GEOS},
+    **{f"adsrev_{geo}": f"mau_{geo} * arpu_{geo} * fx_{geo} * (1e6 / 12)" for geo in GEOS},
     "total_mau_m": add_known(f"mau_{geo}" for geo in GEOS),
     "ads_revenue": add_known(f"adsrev_{geo}" for geo in GEOS),
 }
 USAGE_REVENUE = {name: formula for geo in GEOS for name, formula in _usage(geo).items()} | ADS_REVENUE
 
 PAYROLL = {
-    **{f"comp_{code}": f"hc_{code} * function_{code}.annual_pay / 12" for code in FUNCTIONS},
+    **{f"comp_{code}": f"hc_{code} * function_{code}.monthly_pay" for code in FUNCTIONS},
     **{f"sbc_{code}": f"comp_{code} * function_{code}.sbc_rate" for code in FUNCTIONS},
     "comp_unassigned": "0D",
     "headcount_total": add_known(f"hc_{code}" for code in FUNCTIONS),

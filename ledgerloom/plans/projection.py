@@ -8,7 +8,6 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.formulas import derive
 from ledgerloom.operators.statements import STATEMENT_INPUTS, entity_terms, three_statements
 from ledgerloom.plans import drivers
 from ledgerloom.plans.adjustments import apply_adjustments
@@ -60,8 +59,11 @@ def three_statement_plan(assumptions: Assumptions, scenarios: DataFrame, months:
         .transform(drivers.with_geos, assumptions.geo_assumptions)
         .transform(apply_adjustments, assumptions.plan_adjustments, months)
     )
-    noted = derive(planning_months(entities, scenarios, months), event_notes="coalesce(notes[plan_month], '')")
-    projected = derive(drivers.project_drivers(noted), detail=f"struct({', '.join(DETAIL_MEASURES)})")
-    statements = three_statements(projected.selectExpr(*TRACK_MONTH, *STATEMENT_INPUTS, "detail", "event_notes"), TRACK)
-    measures = (f"detail.{measure}" if measure in DETAIL_MEASURES else measure for measure in MEASURES)
-    return statements.selectExpr(*TRACK_MONTH, "'plan' AS run_mode", *measures, "balance_check", "event_notes")
+    projected = drivers.project_drivers(planning_months(entities, scenarios, months))
+    packed = projected.selectExpr(*TRACK_MONTH, *STATEMENT_INPUTS, f"struct({', '.join(DETAIL_MEASURES)}) AS detail")
+    return three_statements(packed, TRACK).selectExpr(
+        *TRACK_MONTH,
+        "'plan' AS run_mode",
+        *(f"detail.{measure}" if measure in DETAIL_MEASURES else measure for measure in MEASURES),
+        "balance_check",
+    )

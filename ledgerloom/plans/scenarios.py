@@ -26,28 +26,24 @@ NEUTRAL_KNOBS = {
     "new_geo_ramp_months": 18,
 }
 
-# A starter library for groups that have not written their own: each what-if's label and the knobs it sets.
+# A starter library for groups that have not written their own: the knobs that each what-if sets.
 STANDARD_WHAT_IFS = {
-    "bull": (
-        "Strong demand and a launch",
-        {"macro_index": 1.05, "marketing_spend_mult": 1.10, "arpu_shock": 0.02, "product_launch": True},
-    ),
-    "bear": (
-        "Weak demand and more churn",
-        {"macro_index": 0.90, "marketing_spend_mult": 0.80, "capex_mult": 0.85, "arpu_shock": -0.03, "churn_add": 0.008},
-    ),
-    "hiring_freeze": ("Hiring freeze", {"headcount_freeze": True}),
-    "eng_surge": (
-        "Faster technical hiring",
-        {"headcount_growth_mult": [{"function_code": code, "factor": 1.20} for code in ("engineering", "research")]},
-    ),
-    "intl_expansion": ("Entry into a new market", {"marketing_spend_mult": 1.15, "capex_mult": 1.10, "new_geo": True}),
-    "marketing_cut": ("Marketing cut", {"marketing_spend_mult": 0.70}),
-    "recession": (
-        "Recession",
-        {"macro_index": 0.92, "marketing_spend_mult": 0.85, "arpu_shock": -0.03, "churn_add": 0.006},
-    ),
-    "product_launch": ("Product launch", {"marketing_spend_mult": 1.25, "capex_mult": 1.20, "product_launch": True}),
+    "bull": {"macro_index": 1.05, "marketing_spend_mult": 1.10, "arpu_shock": 0.02, "product_launch": True},
+    "bear": {
+        "macro_index": 0.90,
+        "marketing_spend_mult": 0.80,
+        "capex_mult": 0.85,
+        "arpu_shock": -0.03,
+        "churn_add": 0.008,
+    },
+    "hiring_freeze": {"headcount_freeze": True},
+    "eng_surge": {
+        "headcount_growth_mult": [{"function_code": code, "factor": 1.20} for code in ("engineering", "research")]
+    },
+    "intl_expansion": {"marketing_spend_mult": 1.15, "capex_mult": 1.10, "new_geo": True},
+    "marketing_cut": {"marketing_spend_mult": 0.70},
+    "recession": {"macro_index": 0.92, "marketing_spend_mult": 0.85, "arpu_shock": -0.03, "churn_add": 0.006},
+    "product_launch": {"marketing_spend_mult": 1.25, "capex_mult": 1.20, "product_launch": True},
 }
 
 MAX_INLINED_SCENARIOS = 1000
@@ -65,8 +61,8 @@ def what_ifs(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
 def standard_library(spark: SparkSession) -> DataFrame:
     """``STANDARD_WHAT_IFS`` as a scenario library."""
     rows = [
-        {"scenario": code, "sort_order": order, "scenario_label": label, **knobs}
-        for order, (code, (label, knobs)) in enumerate(STANDARD_WHAT_IFS.items(), start=1)
+        {"scenario": code, "sort_order": order, "scenario_label": code.replace("_", " ").capitalize(), **knobs}
+        for order, (code, knobs) in enumerate(STANDARD_WHAT_IFS.items(), start=1)
     ]
     return what_ifs(spark, rows)
 

@@ -49,7 +49,7 @@ def cash_runway(plan: DataFrame) -> DataFrame:
 def scenario_sweep(
     assumptions: Assumptions, macro_pcts: Sequence[int] = MACRO_GRID, marketing_pcts: Sequence[int] = MARKETING_GRID
 ) -> DataFrame:
-    """Each entity's final projected year at every point of a grid of demand and marketing levels, in percent of plan."""
+    """Each entity's final projected year over a grid of demand and marketing levels, in percent of plan."""
     if 100 not in macro_pcts or 100 not in marketing_pcts:
         raise ValueError("Both axes of the grid must include 100, the level that the others are compared with")
     grid = [

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.monthly import current_rows
 from ledgerloom.plans.projection import Assumptions, three_statement_plan
 from ledgerloom.plans.scenarios import with_base_plan
+from ledgerloom.session import run_together
 from ledgerloom.sources.tables import read_table
 from ledgerloom.vocabulary import PLAN_MONTHS
 
@@ -16,5 +17,7 @@ def current_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected_months(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -> DataFrame:
     """Every entity projected under the base plan and each what-if of the scenario library."""
-    scenarios = with_base_plan(read_table(spark, data_dir, "scenario_library"))
-    return three_statement_plan(Assumptions.read(spark, data_dir), scenarios, months)
+    assumptions, library = run_together(
+        spark, lambda: Assumptions.read(spark, data_dir), lambda: read_table(spark, data_dir, "scenario_library")
+    )
+    return three_statement_plan(assumptions, with_base_plan(library), months)

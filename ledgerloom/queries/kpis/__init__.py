@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs.publishing import write_kpi_feed
+from ledgerloom.jobs.publishing import FEED_COLUMNS, write_kpi_feed
 from ledgerloom.operators import dashboards, rollups
 from ledgerloom.operators.kpis import GROWTH, KPIS, MARGINS, compute_kpis, quarterly_kpis
 from ledgerloom.operators.monthly import track_slice
-from ledgerloom.queries.inputs import current_months
+from ledgerloom.queries.inputs import current_months, projected_months
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, TRACK_QUARTER
 
@@ -23,6 +23,11 @@ def kpi_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly_kpis(current_months(spark, data_dir)).select(*TRACK_QUARTER, *KPIS)
 
 
+def projected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same 18 KPIs for the projected base plan and what-ifs."""
+    return quarterly_kpis(projected_months(spark, data_dir)).select(*TRACK_QUARTER, *KPIS)
+
+
 def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track by year, with the share of platform profit that the frontier segment consumes."""
     return rollups.annual_summary(current_months(spark, data_dir))
@@ -76,9 +81,8 @@ def formatted_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every quarter's figures and KPIs as one JSON record per line, and return the records as read back."""
-    figures = (*rollups.FLOWS, *rollups.STOCKS, *KPIS)
-    kpis = quarterly_kpis(current_months(spark, data_dir)).selectExpr(*TRACK_QUARTER, *figures)
-    null_fields = " + ".join(f"int(parsed.{figure} IS NULL)" for figure in figures)
+    kpis = quarterly_kpis(current_months(spark, data_dir))
+    null_fields = " + ".join(f"int(parsed.{name} IS NULL)" for name in FEED_COLUMNS)
     return write_kpi_feed(OutputFolder(spark, output_dir), kpis).selectExpr(
         *(f"parsed.{key}" for key in TRACK_QUARTER),
         f"{null_fields} AS null_fields",

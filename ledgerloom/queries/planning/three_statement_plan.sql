@@ -1,4 +1,4 @@
--- uses: projected_income, usage_revenue, headcount_plan, usable_adjustments
+-- uses: projected_income, usage_revenue, headcount_plan
 WITH RECURSIVE months AS MATERIALIZED (
     SELECT *, depreciation + sbc - (tied_up - lag(tied_up, 1, 0) OVER track) AS non_cash,
            sum(capex) OVER track - sum(depreciation) OVER track AS ppe_net
@@ -71,12 +71,6 @@ people AS (
            max(cash_comp) FILTER (function_code = 'operations') AS comp_operations
     FROM headcount_plan
     GROUP BY ALL
-),
-notes AS (
-    SELECT entity_id, plan_month, string_agg(DISTINCT note, '; ' ORDER BY note) AS noted
-    FROM usable_adjustments
-    WHERE note != ''
-    GROUP BY ALL
 )
 SELECT entity_id, scenario, month_start, 'plan' AS run_mode,
        ads_revenue, cloud_revenue, new_geo_revenue, device_revenue, revenue, platform_revenue, frontier_revenue,
@@ -90,8 +84,7 @@ SELECT entity_id, scenario, month_start, 'plan' AS run_mode,
        cff, net_change_in_cash, mau_na, arpu_na, fx_na, adsrev_na, mau_eu, arpu_eu, fx_eu, adsrev_eu, mau_apac,
        arpu_apac, fx_apac, adsrev_apac, mau_latam, arpu_latam, fx_latam, adsrev_latam, mau_row, arpu_row, fx_row,
        adsrev_row,
-       total_assets - (total_liabilities + total_equity) AS balance_check, coalesce(noted, '') AS event_notes
+       total_assets - (total_liabilities + total_equity) AS balance_check
 FROM equity
 LEFT JOIN geos USING (entity_id, scenario, plan_month)
 LEFT JOIN people USING (entity_id, scenario, plan_month)
-LEFT JOIN notes USING (entity_id, plan_month)

@@ -8,8 +8,8 @@ WITH bookings AS (
 ),
 plans AS (
     SELECT entity_id, quarter, account, sum(amount) AS plan
-    FROM gold_publish UNPIVOT (
-        amount FOR account IN (ads_revenue, cloud_revenue, new_geo_revenue, device_revenue, marketing_spend, sbc, capex))
+    FROM gold_publish UNPIVOT (amount FOR account IN (
+        ads_revenue, cloud_revenue, new_geo_revenue, device_revenue, marketing_spend, sbc, capex))
     WHERE scenario = 'base_plan'
     GROUP BY ALL
 )

@@ -10,7 +10,7 @@ from ledgerloom.operators import audit, monthly, star
 from ledgerloom.queries.inputs import current_months, projected_months
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
-from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, TRACK_MONTH
+from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, TRACK, TRACK_MONTH
 
 HEADLINE_MEASURES = ("revenue", "operating_income", "net_income", "cash")
 
@@ -120,7 +120,8 @@ def fact_statements(spark: SparkSession, data_dir: str, output_dir: str | None =
 def star_pl_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole group's profit and loss by scenario and account, for every month, quarter and year."""
     dimensions = _dimensions(spark, data_dir)
-    return star.pl_slices(star.fact_pl(current_months(spark, data_dir), dimensions), dimensions)
+    months = monthly.in_month_order(current_months(spark, data_dir), TRACK)
+    return star.pl_slices(star.fact_pl(months, dimensions), dimensions)
 
 
 def _dimensions(spark: SparkSession, data_dir: str) -> star.Dimensions:

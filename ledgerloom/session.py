@@ -9,11 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile larger methods, so a stage that needs one runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
         folder = context.getCheckpointDir()
@@ -40,9 +43,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, but at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    """The number of shuffle partitions, but at least one per core. A single machine defaults to one per core."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def spread_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,3 +66,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None

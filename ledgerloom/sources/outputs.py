@@ -1,4 +1,4 @@
-"""The folder a job writes to. Outputs are plain Parquet, CSV or JSON-lines folders that any tool can read."""
+"""The folder a job writes to. Outputs are plain Parquet, CSV or text folders that any tool can read."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,20 +10,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.session import run_together, shared_folder
 from ledgerloom.sources import files
-
-# Quoting as in RFC 4180, so that commas, quotes, line breaks and outer spaces in text survive.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-WRITE_OPTIONS = {"parquet": {}, "text": {}, "json": {"ignoreNullFields": "false"}, "csv": CSV_OPTIONS}
-# Unless null has a spelling of its own, the CSV reader takes a quoted empty text for null too.
-READ_OPTIONS = {**WRITE_OPTIONS, "csv": {**CSV_OPTIONS, "nullValue": "\0"}}
+from ledgerloom.sources.formats import FORMATS
 
 COMPLETE, WRITING, SWAPPING = "", "writing", "swapping"
 
@@ -73,7 +60,8 @@ class OutputFolder:
     def read(self, name: str, schema: StructType | str | None = None, file_format: str = "parquet") -> DataFrame:
         """Read a complete output."""
         self.require(name)
-        return self.spark.read.load(self.path(name), file_format, schema, **READ_OPTIONS[file_format])
+        stored_as = FORMATS[file_format]
+        return self.spark.read.load(self.path(name), stored_as.source, schema, **stored_as.read_options())
 
     def write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -119,9 +107,10 @@ class OutputFolder:
             raise FileExistsError(f"{self.path(name)} was not written by this library, so it is left alone")
         # Rebalancing splits a large partition value over many tasks and packs small ones into few files.
         arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        options = {**WRITE_OPTIONS[file_format], "partitionOverwriteMode": "static" if whole else "dynamic"}
+        stored_as = FORMATS[file_format]
+        options = {**stored_as.write_options(rows), "partitionOverwriteMode": "STATIC" if whole else "DYNAMIC"}
         with self.step(name, state):
-            arranged.write.save(self.path(name), file_format, "overwrite", list(partition_by), **options)
+            arranged.write.save(self.path(name), stored_as.source, "overwrite", list(partition_by), **options)
 
     def _state(self, name: str) -> str | None:
         return files.read_word(self.spark, self._state_path(name))

@@ -1,7 +1,6 @@
 """Stored tables that are kept up to date a few quarters at a time."""
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,15 +15,6 @@ def quarters_in(rows: DataFrame) -> list[str]:
     return sorted(row.quarter for row in rows.select("quarter").distinct().collect())
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the block. Their lineage stays, so lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class QuarterlyTable:
     """A Parquet table partitioned by ``quarter``. An update costs as much as the quarters it touches, not the table."""
@@ -44,13 +34,12 @@ class QuarterlyTable:
         """The stored rows of the given quarters."""
         return self.output.read(self.name, schema).where(F.col("quarter").isin(list(quarters)))
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Store ``changes`` in place of the rows with the same ``keys``, and return the quarters they fall in."""
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``changes`` in place of the rows with the same ``keys``, creating the table if need be."""
         if not self.exists():
-            return quarters_in(self.write(changes))
-        with cached(changes):
-            quarters = quarters_in(changes)
-            if quarters:
-                kept = self.read(quarters, changes.schema).join(changes, list(keys), "left_anti")
-                self.output.replace_partitions(self.name, changes.unionByName(kept), "quarter")
-        return quarters
+            self.write(changes)
+            return
+        changes = self.output.write(f"_changes/{self.name}", changes)
+        if quarters := quarters_in(changes):
+            kept = self.read(quarters, changes.schema).join(changes, list(keys), "left_anti")
+            self.output.replace_partitions(self.name, changes.unionByName(kept), "quarter")

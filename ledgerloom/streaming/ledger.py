@@ -1,10 +1,7 @@
-"""Running totals of the ledger, by month and against the quarter's plan.
-
-Each batch adds its new entries to the stored totals. A stored row remembers the last batch that changed it, which is
-how a replayed batch knows that it has been added already.
-"""
+"""Running totals of the ledger, by month and against the quarter's plan."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,99 +9,118 @@ from ledgerloom.functions.formulas import derive, one_of, summarize
 from ledgerloom.operators.ledger import MONEY, classify_entries
 from ledgerloom.operators.monthly import track_slice, with_quarter
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.quarterly import QuarterlyTable, cached, quarters_in
+from ledgerloom.sources.quarterly import QuarterlyTable, quarters_in
 from ledgerloom.sources.schemas import ddl, doubles
 from ledgerloom.streaming.runner import first_arrivals, run_stream, stored_result
 from ledgerloom.vocabulary import BASE_PLAN, ENTITY_MONTH, ENTITY_QUARTER, REVENUE_STREAMS
 
-LEDGER_TOTALS = "ledger_totals"
 REJECTED_STREAM_ENTRIES = "quarantine/streamed_entries"
-PLAN_TRACKING = "plan_tracking"
 PLANNED_QUARTERS = "planned_quarters"
-
 ENTRY_COLUMNS = ("entry_id", "entity_id", "posting_date", "account_code", "amount")
 TRACKED_ACCOUNTS = (*REVENUE_STREAMS, "marketing_spend", "sbc", "capex")
-TOTALS_COLUMNS = {
-    "entity_id": "bigint",
-    "month_start": "date",
-    "account": "string",
-    "amount": MONEY,
-    "entries": "bigint",
-    "last_posting_date": "date",
-}
-TRACKING_COLUMNS = {
-    "entity_id": "bigint",
-    "quarter": "string",
-    "account": "string",
-    "booked": MONEY,
-    **doubles("plan", "variance", "attainment"),
-}
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """A stored table to which each batch's new entries are added.
+
+    Every figure has two formulas: its aggregate over a batch, and how that combines with the ``stored`` row. A stored
+    row remembers the last batch that changed it, which is how a replayed batch knows that it has been added already.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    keys: Sequence[str]
+    figures: Mapping[str, tuple[str, str]]
+
+    def changed_rows(self, output: OutputFolder, entries: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that the batch changes, with their new figures."""
+        table, dated = QuarterlyTable(output, self.name), with_quarter(entries)
+        totals = summarize(dated, self.keys, **{name: in_batch for name, (in_batch, _) in self.figures.items()})
+        if table.exists():
+            stored = table.read(quarters_in(dated), self._schema()).selectExpr(*self.keys, "struct(*) AS stored")
+            pending = totals.join(stored, list(self.keys), "left").where(f"coalesce(stored.batch_id, -1) < {batch_id}")
+            combined = (f"cast({new} AS {self.columns[name]}) AS {name}" for name, (_, new) in self.figures.items())
+            totals = pending.selectExpr(*self.keys, *combined)
+        return derive(totals, batch_id=f"{batch_id}L")
+
+    def store(self, output: OutputFolder, changed_rows: DataFrame) -> None:
+        """Upsert the changed rows."""
+        QuarterlyTable(output, self.name).upsert(changed_rows, self.keys)
+
+    def read(self, output: OutputFolder) -> DataFrame:
+        """The table as it stands."""
+        return stored_result(output, self.name, self._schema()).select(*self.columns)
+
+    def _schema(self) -> str:
+        return ddl({**self.columns, "quarter": "string", "batch_id": "bigint"})
+
+
+LEDGER_TOTALS = RunningTotals(
+    name="ledger_totals",
+    columns={
+        "entity_id": "bigint",
+        "month_start": "date",
+        "account": "string",
+        "amount": MONEY,
+        "entries": "bigint",
+        "last_posting_date": "date",
+    },
+    keys=(*ENTITY_MONTH, "quarter", "account"),
+    figures={
+        "amount": ("sum(amount)", "amount + coalesce(stored.amount, 0)"),
+        "entries": ("count(*)", "entries + coalesce(stored.entries, 0)"),
+        "last_posting_date": ("max(posting_date)", "greatest(last_posting_date, stored.last_posting_date)"),
+    },
+)
+PLAN_TRACKING = RunningTotals(
+    name="plan_tracking",
+    columns={
+        "entity_id": "bigint",
+        "quarter": "string",
+        "account": "string",
+        "booked": MONEY,
+        **doubles("plan", "variance", "attainment"),
+    },
+    keys=(*ENTITY_QUARTER, "account"),
+    figures={"booked": ("sum(amount)", "booked + coalesce(stored.booked, 0)")},
+)
 
 
 def maintain_ledger_totals(output: OutputFolder, entries: DataFrame, every: str | None = None) -> DataFrame:
     """Keep exact totals per entity, month and account from a stream of ledger lines, quarantining unusable ones."""
-    table = QuarterlyTable(output, LEDGER_TOTALS)
-    keys = (*ENTITY_MONTH, "quarter", "account")
-    added = {
-        "amount": f"cast(amount + coalesce(stored.amount, 0) AS {MONEY})",
-        "entries": "entries + coalesce(stored.entries, 0)",
-        "last_posting_date": "greatest(last_posting_date, stored.last_posting_date)",
-    }
 
     def handle_batch(new_entries: DataFrame, batch_id: int) -> None:
-        with cached(classify_entries(new_entries)) as lines:
-            rejected = lines.where("reason IS NOT NULL").select(*ENTRY_COLUMNS, "reason")
-            output.append_batch(REJECTED_STREAM_ENTRIES, rejected, batch_id)
-            usable = with_quarter(lines.where("reason IS NULL"))
-            totals = summarize(usable, keys, amount="sum(amount)", entries="count(*)", last_posting_date="max(posting_date)")
-            table.upsert(_added_to_stored(table, TOTALS_COLUMNS, totals, keys, added, batch_id), keys)
+        lines = classify_entries(new_entries)
+        rejected = lines.where("reason IS NOT NULL").select(*ENTRY_COLUMNS, "reason")
+        output.append_batch(REJECTED_STREAM_ENTRIES, rejected, batch_id)
+        LEDGER_TOTALS.store(output, LEDGER_TOTALS.changed_rows(output, lines.where("reason IS NULL"), batch_id))
 
-    run_stream(output, LEDGER_TOTALS, first_arrivals(entries.select(*ENTRY_COLUMNS)), handle_batch, every)
-    return stored_result(output, LEDGER_TOTALS, _stored_schema(TOTALS_COLUMNS)).select(*TOTALS_COLUMNS)
+    run_stream(output, LEDGER_TOTALS.name, first_arrivals(entries.select(*ENTRY_COLUMNS)), handle_batch, every)
+    return LEDGER_TOTALS.read(output)
 
 
 def maintain_plan_tracking(
     output: OutputFolder, entries: DataFrame, monthly: DataFrame, every: str | None = None
 ) -> DataFrame:
-    """Keep each quarter's booked amounts beside the base plan of the static ``monthly`` table."""
-    table = QuarterlyTable(output, PLAN_TRACKING)
-    keys = (*ENTITY_QUARTER, "account")
-    added = {"booked": f"cast(booked + coalesce(stored.booked, 0) AS {MONEY})"}
+    """Keep each quarter's booked amounts beside the base plan of the static ``monthly`` table.
+
+    The plan is summed and stored once per start, not once per batch.
+    """
     sums = {account: f"sum({account})" for account in TRACKED_ACCOUNTS}
     quarters = summarize(with_quarter(track_slice(monthly, [BASE_PLAN])), ENTITY_QUARTER, **sums)
     planned = output.write(PLANNED_QUARTERS, quarters.unpivot(list(ENTITY_QUARTER), list(sums), "account", "plan"))
 
     def handle_batch(new_entries: DataFrame, batch_id: int) -> None:
-        with cached(summarize(with_quarter(new_entries), keys, booked="sum(amount)")) as totals:
-            booked = _added_to_stored(table, TRACKING_COLUMNS, totals, keys, added, batch_id)
-            tracked = derive(
-                booked.join(planned, list(keys), "left"),
-                variance="double(booked) - plan",
-                attainment="try_divide(double(booked), plan)",
-            )
-            table.upsert(tracked, keys)
+        booked = PLAN_TRACKING.changed_rows(output, new_entries, batch_id)
+        tracked = derive(
+            booked.join(planned, list(PLAN_TRACKING.keys), "left"),
+            variance="double(booked) - plan",
+            attainment="try_divide(double(booked), plan)",
+        )
+        PLAN_TRACKING.store(output, tracked)
 
     lines = classify_entries(entries).where(f"reason IS NULL AND {one_of('account', TRACKED_ACCOUNTS)}")
     new_lines = first_arrivals(lines.select("entry_id", *ENTITY_MONTH, "account", "amount"))
-    run_stream(output, PLAN_TRACKING, new_lines, handle_batch, every)
-    return stored_result(output, PLAN_TRACKING, _stored_schema(TRACKING_COLUMNS)).select(*TRACKING_COLUMNS)
-
-
-def _stored_schema(columns: Mapping[str, str]) -> str:
-    return ddl({**columns, "quarter": "string", "batch_id": "bigint"})
-
-
-def _added_to_stored(
-    table: QuarterlyTable,
-    columns: Mapping[str, str],
-    totals: DataFrame,
-    keys: Sequence[str],
-    added: Mapping[str, str],
-    batch_id: int,
-) -> DataFrame:
-    """The batch's totals combined with the stored ones by the ``added`` formulas, for rows that lack this batch."""
-    if table.exists():
-        stored = table.read(quarters_in(totals), _stored_schema(columns)).selectExpr(*keys, "struct(*) AS stored")
-        pending = totals.join(stored, list(keys), "left").where(f"stored IS NULL OR stored.batch_id < {batch_id}")
-        totals = pending.selectExpr(*keys, *(f"{formula} AS {name}" for name, formula in added.items()))
-    return derive(totals, batch_id=f"{batch_id}L")
+    run_stream(output, PLAN_TRACKING.name, new_lines, handle_batch, every)
+    return PLAN_TRACKING.read(output)

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.formulas import derive, summarize
+from ledgerloom.session import SHUFFLE_PARTITIONS, task_count
 from ledgerloom.sources.outputs import OutputFolder
 
 # Seen rows are remembered for good, so by default they are kept on disk, not on the executors' heaps.
@@ -16,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Queries start one at a time, because each borrows the session's settings while it does.
+_STARTING = Lock()
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -39,10 +43,18 @@ def run_stream(
 
     By default this returns once all data that has arrived is processed. With an interval like ``"5 minutes"`` in
     ``every`` it runs until the query is stopped.
+
+    Each batch is stored before it is handled. The handler can then read it several times without touching the
+    stream's state again, and works in the caller's session: Spark turns adaptive execution, which is what splits hot
+    partitions, off in the session of a stateful stream.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
+
+    def store_and_handle(batch: DataFrame, batch_id: int) -> None:
+        handle_batch(output.write(f"_batch/{table}", batch), batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(output.spark):
+    with _STARTING, _state_defaults(output.spark):
         query = writer.start(checkpointLocation=output.path(f"_checkpoints/{table}"))
     try:
         query.awaitTermination()
@@ -57,10 +69,11 @@ def stored_result(output: OutputFolder, table: str, schema: str) -> DataFrame:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the ``STATE_SETTINGS`` that the session leaves unset while a query starts and copies them."""
-    unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
+    """Apply the state settings that the session leaves unset while a query starts and copies them."""
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: task_count(spark)}
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
-        spark.conf.set(setting, STATE_SETTINGS[setting])
+        spark.conf.set(setting, defaults[setting])
     try:
         yield
     finally:

@@ -11,7 +11,7 @@ from tests import rows
 
 ENTITIES = (1, 2, 3, 4, -5)
 SCENARIOS = ("actual", "base_plan", "slump", "freeze", "Base_Plan ", "it's ${odd}", "")
-NOTES = (None, "", "", " padded ", 'a "quote", a comma', "two\nlines", "crlf\r\nend", "back\\slash\\", "価格 📉", "ｚ", "x" * 5000)
+NOTES = (None, "", "", " pad ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "slash\\", "価格", "📉", "ｚ", "x" * 5000)
 QUESTIONS = (
     None,
     "",
@@ -124,7 +124,8 @@ def _assumptions() -> dict[str, list[dict]]:
         **{"opening_cash": 1e6, "other_assets": 5e6},
     }
     zero_policies = dict.fromkeys(("dep_cogs_share", "dso_days", "dpo_days", "tax_rate", "interest_rate"), 0.0)
-    hiring = [{"function_code": code, "factor": factor} for code, factor in zip(("Research", *FUNCTIONS), (3, 0, None, 2))]
+    factors = {"Research": 3, "engineering": 0, "research": None, "sales_marketing": 2}
+    hiring = [{"function_code": code, "factor": factor} for code, factor in factors.items()]
     return {
         "entity_assumptions": [
             rows.entity(1, **business, entity_name="Ünit {One} 商事", start_year=2025, seasonality=[0.9, None, 1.2]),

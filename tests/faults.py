@@ -1,5 +1,6 @@
 """Made-up failures that stop a job at its most awkward moments."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
@@ -15,7 +16,7 @@ def stop_during_swap(name: str):
     save = DataFrameWriter.save
 
     def failing(writer, path, *arguments, **options):
-        if not path.endswith(f"/{name}") or "/_staged/" in path:
+        if Path(path).name != name or Path(path).parent.name.startswith("_"):
             return save(writer, path, *arguments, **options)
         save(writer._df.repartition(1).limit(1).write, path, *arguments, **options)
         raise Stopped(name)

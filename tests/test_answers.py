@@ -139,7 +139,7 @@ def pay_questions(spark, overruns: range):
 
 def test_a_narration_is_used_only_if_it_is_short_and_invents_nothing(spark, tmp_path):
     # The replies are made up for the test; no model is called.
-    replies = {"$1M": "Pay ran $1M over plan in 2024-Q1.", "$2M": "Pay ran $2B over.", "$3M": "$-3M", "$4M": "so " * 180}
+    replies = {"$1M": "Pay ran $1M over plan in 2024-Q1.", "$2M": "Over by $2B.", "$3M": "$-3M", "$4M": "so " * 180}
     calls = tmp_path / "calls.txt"
 
     def scripted(prompt: str) -> str:
@@ -158,7 +158,8 @@ def test_a_narration_is_used_only_if_it_is_short_and_invents_nothing(spark, tmp_
         (5, "template", "narrator_failed"),
         (99, "template", "no_data"),
     }
-    assert all(row["answer"] == replies["$1M"] if row["entity_id"] == 1 else row["answer"][:2] == "**" for row in answers)
+    for row in answers:
+        assert row["answer"].startswith(replies["$1M"] if row["entity_id"] == 1 else "**2024-Q1 — Budget Performance**")
     assert sorted(calls.read_text().split()) == ["$1M", "$2M", "$3M", "$4M", "$5M"]
 
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.queries.catalog import all_queries, defining_sql
@@ -9,10 +11,27 @@ QUERIES = all_queries()
 SQL = defining_sql()
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The selected queries, started ahead of their tests. On data this small each keeps only one core busy."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folders[folder]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, SQL[name])
+def test_query_matches_its_sql(results, folders, name, folder):
+    expected = run_sql(folders[folder], SQL[name])
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)

@@ -43,8 +43,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def single_models(spark, data_dir) -> dict[str, dict]:
-    queries = all_queries()
-    return {model: keyed(queries[f"forecast_{model}"](spark, data_dir), "entity_id", "phase", "step") for model in MODELS}
+    queries = {model: all_queries()[f"forecast_{model}"] for model in MODELS}
+    return {model: keyed(query(spark, data_dir), "entity_id", "phase", "step") for model, query in queries.items()}
 
 
 @pytest.fixture(scope="module")
@@ -183,12 +183,13 @@ def test_requests_are_validated_and_served(spark, awkward_dir):
 
 
 def test_a_request_gets_the_numbers_of_the_ensemble_for_its_series(spark, tmp_path):
-    months = [{**month, "scenario": "base_plan", "opex": month["revenue"] ** 2} for month in rows.revenue_series(wavy(40))]
+    months = [{**month, "opex": month["revenue"] ** 2} for month in rows.revenue_series(wavy(40), scenario="base_plan")]
     requests = [rows.request("base_plan", "opex", 3), rows.request("base_plan", "opex", 3)]
     data_dir = rows.data_folder(tmp_path, monthly_financials=months, forecast_requests=requests)
     direct = records(forecasts.ensemble_forecast(spark, data_dir, "opex", 3, "base_plan"), "step")
     served = records(forecasts.forecast_on_request(spark, data_dir), "request_id", "step")
-    assert [(row["forecast"], row["upper_95"]) for row in served] == [(r["forecast"], r["upper_95"]) for r in direct] * 2
+    for figure in ("forecast", "upper_95"):
+        assert [row[figure] for row in served] == [row[figure] for row in direct] * 2
 
 
 def test_the_driver_based_forecast_is_accurate_linked_and_reconciled(spark, sample_dir):

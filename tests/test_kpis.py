@@ -37,7 +37,8 @@ def test_acquisition_cost_needs_an_earlier_quarter_and_floors_its_divisor(spark)
 
 
 def test_growth_goes_by_the_calendar_not_by_rows(spark):
-    kpis = quarterly_kpis(monthly(spark, submission(0, revenue=100), submission(6, revenue=0), submission(12, revenue=150)))
+    months = monthly(spark, submission(0, revenue=100), submission(6, revenue=0), submission(12, revenue=150))
+    kpis = quarterly_kpis(months)
     assert column(kpis, "revenue_yoy", "quarter") == [None, None, 0.5]
     assert column(kpis, "revenue_qoq", "quarter") == [None, None, None]
     assert column(kpis, "gross_margin", "quarter") == [0, None, 0]
@@ -63,7 +64,8 @@ def test_json_records_never_hold_nan_or_infinity(spark):
 
 
 def test_the_kpi_feed_holds_every_figure_and_is_replaced_by_a_rerun(spark, awkward_dir, tmp_path):
-    queries.kpi_json_records(spark, data_folder(tmp_path / "old", monthly_financials=[submission(99)]), tmp_path / "out")
+    older_dir = data_folder(tmp_path / "old", monthly_financials=[submission(99)])
+    queries.kpi_json_records(spark, older_dir, tmp_path / "out")
     feed = records(queries.kpi_json_records(spark, awkward_dir, tmp_path / "out"))
     parsed = [json.loads(row["record"]) for row in feed]
     for row, record in zip(feed, parsed):

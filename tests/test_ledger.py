@@ -97,4 +97,5 @@ def test_only_complete_subscription_lines_count_as_billings(spark):
         entry(0, "cloud_revenue", 1, customer_id=3, posting_date=None),
         entry(0, "ads_revenue", 1, customer_id=4),
     ]
-    assert ledger.billed_customers(frame(spark, "ledger_entries", counted + ignored)).collect() == [(1, 2024, 2, 6, 1, 1, 6)]
+    years = ledger.billed_customers(frame(spark, "ledger_entries", counted + ignored))
+    assert years.collect() == [(1, 2024, 2, 6, 1, 1, 6)]

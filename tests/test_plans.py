@@ -4,10 +4,11 @@ from itertools import product
 
 import pytest
 
+from ledgerloom.operators.checks import kpi_range_checks
 from ledgerloom.operators.kpis import quarterly_kpis
 from ledgerloom.plans import scenarios, sensitivity
 from ledgerloom.plans.adjustments import adjustment_factors
-from ledgerloom.queries import checks, planning
+from ledgerloom.queries import checks, kpis, planning
 from ledgerloom.queries.catalog import defining_sql
 from ledgerloom.sources.tables import read_tables
 from tests import awkward, rows, styles
@@ -90,6 +91,12 @@ def test_the_plan_reproduces_the_known_quarter(spark, company_dir):
     assert (styles.percent(quarter.capex_pct_revenue), styles.percent(quarter.nrr, ".0f")) == ("28.0%", "118%")
 
 
+def test_projected_kpis_are_in_sane_ranges(spark, company_dir):
+    projected = kpis.projected_kpis(spark, company_dir).toArrow()
+    assert (projected.num_rows, projected["revenue_yoy"].null_count) == (12, 4)
+    assert kpi_range_checks(spark.createDataFrame(projected)).isEmpty()
+
+
 def test_standard_what_ifs_move_the_right_way(spark, company_dir):
     compared = keyed(planning.standard_scenario_compare(spark, company_dir), "scenario")
     assert compared.keys() == scenarios.STANDARD_WHAT_IFS.keys()
@@ -159,7 +166,8 @@ def test_projecting_at_the_breakeven_demand_gives_no_income(spark, awkward_dir,
     results = records(planning.breakeven_demand(spark, awkward_dir))
     found = [row for row in results if row["status"] == "found"]
     assert 0 < len(found) < len(results)
-    levels = {"low": 0.25, "base": 1.0, "high": 2.0} | {f"root {row['entity_id']}": row["breakeven_macro"] for row in found}
+    levels = {"low": 0.25, "base": 1.0, "high": 2.0}
+    levels |= {f"root {row['entity_id']}": row["breakeven_macro"] for row in found}
     years = final_years(tmp_path, [rows.what_if(name, macro_index=level) for name, level in levels.items()])
     for row in results:
         low, base, high = (years[row["entity_id"], name]["operating_income"] for name in ("low", "base", "high"))

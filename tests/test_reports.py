@@ -35,8 +35,11 @@ def kpis(data_dir) -> dict:
 
 @pytest.fixture(scope="module")
 def reports(spark, data_dir) -> dict[str, dict]:
-    queries = {"qbr": commentary.business_review, "board": commentary.board_report, "earnings": commentary.earnings_summary}
-    return {kind: by_quarter(query(spark, data_dir)) for kind, query in queries.items()}
+    return {
+        "qbr": by_quarter(commentary.business_review(spark, data_dir)),
+        "board": by_quarter(commentary.board_report(spark, data_dir)),
+        "earnings": by_quarter(commentary.earnings_summary(spark, data_dir)),
+    }
 
 
 def test_every_title_names_the_entity_and_the_quarter(reports, kpis):

@@ -50,7 +50,7 @@ def test_scans_and_shuffles_stay_few(plan_of, name, scans, shuffles):
     "name", ["three_statement_plan", "consolidated_kpis", "answer_questions", "forecast_on_request", "star_pl_slices"]
 )
 def test_nothing_is_paired_with_everything_or_sent_through_one_task(plan_of, name):
-    assert not places(plan_of(name), "CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|BatchEvalPython")
+    assert not places(plan_of(name), "CartesianProduct|BroadcastNestedLoop|Exchange SinglePartition|BatchEvalPython")
 
 
 def test_filters_and_columns_reach_the_scan_and_repeats_are_dropped_before_the_shuffle(plan_of):
@@ -91,5 +91,5 @@ def test_a_salted_lookup_equals_a_left_join_and_spreads_the_hot_key(spark):
 
     joined = salted_lookup(rows, lookup, ["key"], "id", rows_per_task=100)
     assert_same_rows(joined, rows.join(lookup, "key", "left"))
-    hot_rows_per_task = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0").groupBy("task").count()
-    assert max(row["count"] for row in hot_rows_per_task.collect()) < 6000 / 3
+    hot_rows = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0")
+    assert max(row["count"] for row in hot_rows.groupBy("task").count().collect()) < 6000 / 3

@@ -44,7 +44,8 @@ def test_an_entry_repeated_in_every_batch_is_counted_and_quarantined_once(spark,
     for extra in ([], [rows.entry(0, "SBC", "0.05"), rows.entry(0, "sbc", None)], []):
         data_dir = rows.add_files(tmp_path / "in", ledger_entries=repeated * 2 + extra)
     output = OutputFolder(spark, tmp_path / "out")
-    (total,) = maintain_ledger_totals(output, stream_table(spark, data_dir, "ledger_entries", files_per_batch=1)).collect()
+    file_by_file = stream_table(spark, data_dir, "ledger_entries", files_per_batch=1)
+    (total,) = maintain_ledger_totals(output, file_by_file).collect()
     assert (str(total.amount), total.entries) == ("1.15", 2)
     reasons = Counter(row["reason"] for row in records(output.read(REJECTED_STREAM_ENTRIES)))
     assert reasons == {"unknown_account": 1, "null_amount": 1}
@@ -55,7 +56,8 @@ def test_a_restatement_also_changes_next_years_growth(spark, tmp_path):
     months = [rows.submission(0, revenue=100), rows.submission(12, revenue=150), rows.submission(24, revenue=300)]
     streams.stream_quarter_kpis(spark, rows.add_files(tmp_path / "in", monthly_financials=months), tmp_path / "out")
     data_dir = rows.add_files(tmp_path / "in", monthly_financials=[rows.submission(12, revenue=200)])
-    assert column(streams.stream_quarter_kpis(spark, data_dir, tmp_path / "out"), "revenue_yoy", "quarter") == [None, 1, 0.5]
+    kpis = streams.stream_quarter_kpis(spark, data_dir, tmp_path / "out")
+    assert column(kpis, "revenue_yoy", "quarter") == [None, 1, 0.5]
 
 
 @pytest.mark.parametrize("name", [name for name, _, _ in STREAMS])

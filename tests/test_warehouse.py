@@ -77,7 +77,8 @@ def test_a_merge_takes_only_newer_rows_and_a_second_one_writes_nothing(spark, tm
     stored = [rows.submission(0, revenue=1), rows.submission(3, revenue=2), rows.submission(4, revenue=3), projected]
     gold.write_gold(output, submissions(spark, *stored))
     restated = rows.submission(3)
-    batch = submissions(spark, late_old_version, restated, restated, rows.submission(7, revenue=40), rows.submission(9, revenue=5))
+    first_submissions = [rows.submission(7, revenue=40), rows.submission(9, revenue=5)]
+    batch = submissions(spark, late_old_version, restated, restated, *first_submissions)
 
     gold.merge_submissions(output, batch)
     assert column(gold.read_gold(output), "revenue") == [1, None, 3, 40, 5]
