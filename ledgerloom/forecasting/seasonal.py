@@ -9,7 +9,8 @@ MIN_MONTHS = 2
 MAX_BENDS = 25
 BENDING_SHARE = 0.8
 BEND_PENALTY = 20.0
-PATTERN_PENALTY = 0.05
+# Just enough to tell twelve month effects from the level. More would flatten a sharp seasonal peak.
+PATTERN_PENALTY = 0.003
 
 
 def forecast(

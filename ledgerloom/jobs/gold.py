@@ -33,12 +33,9 @@ def merge_submissions(output: OutputFolder, submissions: DataFrame) -> None:
     submission are rewritten, so merging a batch for the second time writes nothing.
     """
     table = QuarterlyTable(output, GOLD)
-    arrived = with_quarter(current_rows(submissions))
-    if not table.exists():
-        table.write(arrived)
-        return
-
-    stored = table.read(quarters_in(with_quarter(submissions)), arrived.schema)
-    compared = arrived.join(stored.selectExpr(*TRACK_MONTH, "submission_id AS stored_id"), list(TRACK_MONTH), "left")
-    newer = compared.where("stored_id IS NULL OR submission_id > stored_id").selectExpr(*arrived.columns)
+    newer = with_quarter(current_rows(submissions))
+    if table.exists():
+        stored = table.read(quarters_in(with_quarter(submissions)), newer.schema)
+        compared = newer.join(stored.selectExpr(*TRACK_MONTH, "submission_id AS stored_id"), list(TRACK_MONTH), "left")
+        newer = compared.where("stored_id IS NULL OR submission_id > stored_id").selectExpr(*newer.columns)
     table.upsert(newer, TRACK_MONTH)

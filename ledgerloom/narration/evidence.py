@@ -8,12 +8,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.formulas import derive, one_of, record
+from ledgerloom.functions.formulas import derive, one_of, period_end, record, summarize, total
 from ledgerloom.narration.intents import BUDGET, COST, FORECAST, REVENUE, VARIANCE
 from ledgerloom.narration.outlook import revenue_outlook
 from ledgerloom.operators.joins import salted_lookup
-from ledgerloom.operators.kpis import quarterly_kpis
-from ledgerloom.operators.monthly import event_notes, track_slice
+from ledgerloom.operators.kpis import KPIS
+from ledgerloom.operators.monthly import DISTINCT_NOTES, in_month_order, track_slice, with_quarter
 from ledgerloom.operators.variance import (
     COMP_BRIDGE,
     HEADLINE_LINES,
@@ -58,12 +58,7 @@ def gather_evidence(topics: DataFrame, monthly: DataFrame) -> DataFrame:
 
     Models are fitted only for entities that ask about the forecast.
     """
-    efficiency = quarterly_kpis(track_slice(monthly, [ACTUAL])).select(*ENTITY_QUARTER, *SECTION_FIGURES["efficiency"])
-    quarters = (
-        with_contributors(variance_review(monthly))
-        .join(efficiency, list(ENTITY_QUARTER))
-        .join(event_notes(monthly).withColumnRenamed("notes", "event_notes"), list(ENTITY_QUARTER))
-    )
+    quarters = with_contributors(variance_review(monthly)).join(_reported_quarters(monthly), list(ENTITY_QUARTER))
     outlooks = revenue_outlook(monthly.join(topics.where(f"intent = '{FORECAST}'"), list(ENTITY), "left_semi"))
     found = topics.join(quarters, list(ENTITY_QUARTER), "left").join(outlooks, list(ENTITY), "left")
 
@@ -85,11 +80,13 @@ def evidence_json() -> str:
 
 
 def per_topic(asked: DataFrame, monthly: DataFrame, present: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Give each classified question, once, the columns that ``present`` makes of its topic's evidence."""
-    once = asked.distinct()
-    presented = present(gather_evidence(once.select(*TOPIC).distinct(), monthly))
+    """Give each question the columns that ``present`` makes of its topic's evidence.
+
+    ``asked`` has one row per classified question. It is read several times, so pass a stored table if it is large.
+    """
+    presented = present(gather_evidence(asked.select(*TOPIC).distinct(), monthly))
     added = [column for column in presented.columns if column not in TOPIC]
-    return salted_lookup(once, presented, TOPIC, "question_id").select("question_id", *TOPIC, *added)
+    return salted_lookup(asked, presented, TOPIC, "question_id").select("question_id", *TOPIC, *added)
 
 
 def evidence_pack(asked: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -102,3 +99,16 @@ def evidence_pack(asked: DataFrame, monthly: DataFrame) -> DataFrame:
         )
 
     return per_topic(asked, monthly, flatten)
+
+
+def _reported_quarters(monthly: DataFrame) -> DataFrame:
+    """The efficiency ratios and event notes of every quarter of actuals, in a single aggregation."""
+    flows = ("revenue", "operating_income", "rnd_expense", "snm_expense", "capex", "sbc")
+    quarters = summarize(
+        with_quarter(in_month_order(track_slice(monthly, [ACTUAL]), ENTITY)),
+        ENTITY_QUARTER,
+        **{flow: total(flow) for flow in flows},
+        headcount_total=period_end("headcount_total"),
+        event_notes=DISTINCT_NOTES,
+    )
+    return derive(quarters, **{kpi: KPIS[kpi] for kpi in SECTION_FIGURES["efficiency"]}).drop(*flows)

@@ -122,7 +122,7 @@ def booked_statements(totals: DataFrame, terms: DataFrame) -> DataFrame:
 def billed_customers(entries: DataFrame) -> DataFrame:
     """Subscription billings and estimated distinct customers per entity and year, and customers of the whole group.
 
-    The group's count merges the entities' sketches, since one customer may be billed by several entities.
+    The group has a sketch of its own, since one customer may be billed by several entities.
     """
     billings = (
         classify_entries(entries)
@@ -131,16 +131,9 @@ def billed_customers(entries: DataFrame) -> DataFrame:
         .selectExpr("entry_id", *ENTITY, "year(posting_date) AS year", "customer_id", "amount")
         .distinct()
     )
-    years = summarize(
-        billings,
-        (*ENTITY, "year"),
-        entries="count(*)",
-        billed="sum(amount)",
-        sketch=f"hll_sketch_agg(customer_id, {SKETCH_PRECISION})",
+    customers = f"hll_sketch_estimate(hll_sketch_agg(customer_id, {SKETCH_PRECISION}))"
+    years = summarize(billings, (*ENTITY, "year"), entries="count(*)", billed="sum(amount)", customers=customers)
+    with_group = years.join(summarize(billings, ["year"], group_customers=customers), "year")
+    return with_group.selectExpr(
+        *years.columns, "group_customers", "double(billed) / customers AS revenue_per_customer"
     )
-    group = summarize(years, ["year"], group_customers="hll_sketch_estimate(hll_union_agg(sketch))")
-    return derive(
-        years.join(group, "year"),
-        customers="hll_sketch_estimate(sketch)",
-        revenue_per_customer="double(billed) / customers",
-    ).select(*ENTITY, "year", "entries", "billed", "customers", "group_customers", "revenue_per_customer")

@@ -10,6 +10,8 @@ from ledgerloom.functions.formulas import array_of, derive, quoted, record, summ
 from ledgerloom.functions.periods import quarter_label, quarter_start, shift_quarter
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER, TRACK, TRACK_LABELS, TRACK_MONTH
 
+DISTINCT_NOTES = "sort_array(collect_set(nullif(event_notes, '')))"
+
 
 def current_rows(submissions: DataFrame) -> DataFrame:
     """Keep, once, the highest submission of each entity, scenario and month; it replaces the others whole.
@@ -92,5 +94,5 @@ def gold_catalog(monthly: DataFrame) -> DataFrame:
 def event_notes(monthly: DataFrame, scenario: str = ACTUAL) -> DataFrame:
     """The distinct non-empty notes on one track's months, sorted, for each entity and quarter."""
     months = with_quarter(track_slice(monthly, [scenario]))
-    noted = summarize(months, ENTITY_QUARTER, notes="sort_array(collect_set(nullif(event_notes, '')))")
+    noted = summarize(months, ENTITY_QUARTER, notes=DISTINCT_NOTES)
     return derive(noted, note_count="size(notes)")

@@ -59,8 +59,10 @@ def report_pack(
 
 
 def _questions_and_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The classified questions are stored in the shared folder, so that their texts are scanned only once."""
     questions, submissions = read_tables(spark, data_dir, "finance_questions", "monthly_financials")
-    return intents.classify_intent(questions), current_rows(submissions)
+    asked = OutputFolder(spark).write("classified_questions", intents.classify_intent(questions).distinct())
+    return asked, current_rows(submissions)
 
 
 def _months_and_entities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

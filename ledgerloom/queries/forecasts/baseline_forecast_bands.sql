@@ -12,9 +12,11 @@ predictions AS (
     FROM steps
 ),
 blended AS (
-    SELECT entity_id, step, month_start, count(*)::INTEGER AS members, sum(weight * prediction) AS forecast,
+    SELECT entity_id, step, month_start, count(*)::INTEGER AS members,
+           sum(weight * prediction) / sum(weight) AS forecast,
            stddev_pop(prediction) AS spread, max(residual_sd) FILTER (is_best) * sqrt(step) + spread AS width
-    FROM predictions JOIN baseline_weights USING (entity_id, member)
+    FROM (FROM predictions QUALIFY count(prediction) OVER (PARTITION BY entity_id, member) = 6)
+    JOIN baseline_weights USING (entity_id, member)
     GROUP BY entity_id, step, month_start
 )
 SELECT * EXCLUDE (width),

@@ -12,7 +12,8 @@ from ledgerloom.session import run_together, shared_folder
 from ledgerloom.sources import files
 from ledgerloom.sources.formats import FORMATS
 
-COMPLETE, WRITING, SWAPPING = "", "writing", "swapping"
+# What an output may be in the middle of: nothing, a full write, its very first update, or a later update.
+COMPLETE, WRITING, CREATING, SWAPPING = "", "writing", "creating", "swapping"
 
 
 class IncompleteOutputError(RuntimeError):
@@ -85,14 +86,23 @@ class OutputFolder:
         ``rows`` may be computed from the table itself. They are staged in full before the table changes, so
         ``resume`` can finish a swap that was stopped halfway.
         """
-        self.require(name)
-        self._save(name, self.write(f"_staged/{name}", rows), [column], state=SWAPPING)
+        if self.resume(name, column):
+            self._save(name, self.write(f"_staged/{name}", rows), [column], state=SWAPPING)
+        else:
+            self._save(name, rows, [column], whole=True, state=CREATING)
 
     def resume(self, name: str, column: str) -> bool:
-        """Finish an interrupted ``replace_partitions``, and tell whether a complete table is now there."""
-        if self._state(name) == SWAPPING:
+        """Finish an interrupted ``replace_partitions``, and tell whether there is a table to update.
+
+        A table whose full write was stopped is an error: an update cannot bring back the rows that it lacks.
+        """
+        state = self._state(name)
+        if state in (None, CREATING):
+            return False
+        if state == SWAPPING:
             self._save(name, self.read(f"_staged/{name}"), [column], state=SWAPPING)
-        return self.is_complete(name)
+        self.require(name)
+        return True
 
     def _save(
         self,

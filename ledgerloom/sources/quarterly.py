@@ -23,7 +23,7 @@ class QuarterlyTable:
     name: str
 
     def exists(self) -> bool:
-        """Whether a complete table is there, after finishing any update that was stopped halfway."""
+        """Whether there is a table to update, after finishing any update that was stopped halfway."""
         return self.output.resume(self.name, "quarter")
 
     def write(self, rows: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ class QuarterlyTable:
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with the same ``keys``, creating the table if need be."""
         if not self.exists():
-            self.write(changes)
+            self.output.replace_partitions(self.name, changes, "quarter")
             return
         changes = self.output.write(f"_changes/{self.name}", changes)
         if quarters := quarters_in(changes):

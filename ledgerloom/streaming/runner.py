@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.formulas import derive, summarize
 from ledgerloom.session import SHUFFLE_PARTITIONS, task_count
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources import files
+from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
 
 # Seen rows are remembered for good, so by default they are kept on disk, not on the executors' heaps.
 STATE_SETTINGS = {
@@ -48,6 +49,9 @@ def run_stream(
     stream's state again, and works in the caller's session: Spark turns adaptive execution, which is what splits hot
     partitions, off in the session of a stateful stream.
     """
+    checkpoint = output.path(f"_checkpoints/{table}")
+    if output.was_started(table) and not files.exists(output.spark, checkpoint):
+        raise IncompleteOutputError(f"{table} has lost its checkpoint {checkpoint}; start again in a new folder")
 
     def store_and_handle(batch: DataFrame, batch_id: int) -> None:
         handle_batch(output.write(f"_batch/{table}", batch), batch_id)
@@ -55,7 +59,7 @@ def run_stream(
     writer = rows.writeStream.outputMode("update").foreachBatch(store_and_handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _STARTING, _state_defaults(output.spark):
-        query = writer.start(checkpointLocation=output.path(f"_checkpoints/{table}"))
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -39,7 +39,7 @@ def keyed(table: DataFrame | pa.Table, *keys: str) -> dict:
     return by_key
 
 
-def column(table: DataFrame, name: str, order: str = "month_start") -> list:
+def column(table: DataFrame | pa.Table, name: str, order: str = "month_start") -> list:
     """One column's values, sorted by another."""
     return [row[name] for row in records(table, order)]
 

@@ -9,10 +9,10 @@ from ledgerloom.forecasting.members import MODELS
 from ledgerloom.narration import narrator
 from ledgerloom.narration.evidence import SECTION_FIGURES
 from ledgerloom.narration.intents import classify_intent
-from ledgerloom.queries import commentary, forecasts
 from ledgerloom.queries.catalog import defining_sql
 from tests import rows, styles
 from tests.compare import column, keyed, records, run_sql, same_value
+from tests.results import results_of
 
 SECTIONS = {
     "revenue_change": {"revenue", "lines"},
@@ -29,14 +29,20 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def expected(spark, data_dir) -> dict[int, dict]:
+def results(spark, data_dir) -> dict:
+    names = ("ensemble_forecast", "evidence_pack", "answer_questions", "llm_narrated_answers")
+    return results_of(spark, data_dir, *names)
+
+
+@pytest.fixture(scope="module")
+def expected(data_dir, results) -> dict[int, dict]:
     """For each question: its quarter, intent and sections, and everything known about that quarter."""
     sql = defining_sql()
     sql["kpi_suite"] = f"FROM ({sql['kpi_suite']}) WHERE scenario = 'actual'"
     names = ("variance_review", "top_contributors", "event_notes", "kpi_suite")
     tables = [keyed(run_sql(data_dir, sql[name]), "entity_id", "quarter") for name in names]
     intents = keyed(run_sql(data_dir, sql["classify_intent"]), "question_id")
-    outlooks = records(forecasts.ensemble_forecast(spark, data_dir).where("status = 'ok'"), "step")
+    outlooks = [month for month in records(results["ensemble_forecast"], "step") if month["status"] == "ok"]
     questions = {}
     for question in run_sql(data_dir, "FROM finance_questions").to_pylist():
         entity_id, quarter = question["entity_id"], question["fiscal_quarter"]
@@ -82,8 +88,8 @@ def test_the_first_matching_rule_decides_the_intent(spark):
     assert column(asked, "intent", "question_id") == list(intents.values())
 
 
-def test_evidence_has_the_sections_that_the_intent_needs(spark, data_dir, expected):
-    packs = keyed(commentary.evidence_pack(spark, data_dir), "question_id")
+def test_evidence_has_the_sections_that_the_intent_needs(results, expected):
+    packs = keyed(results["evidence_pack"], "question_id")
     assert packs.keys() == expected.keys()
     for question_id, known in expected.items():
         pack, sections = packs[question_id], known["sections"]
@@ -103,8 +109,8 @@ def test_evidence_has_the_sections_that_the_intent_needs(spark, data_dir, expect
             assert [m["forecast"] for m in detail["forecast"]["months"]] == [m["forecast"] for m in known["outlook"]]
 
 
-def test_answers_quote_their_figures_in_order_and_no_others(spark, data_dir, expected):
-    answers = keyed(commentary.answer_questions(spark, data_dir), "question_id")
+def test_answers_quote_their_figures_in_order_and_no_others(results, expected):
+    answers = keyed(results["answer_questions"], "question_id")
     assert answers.keys() == expected.keys()
     for question_id, known in expected.items():
         row, figures = answers[question_id], quoted_figures(known)
@@ -163,11 +169,10 @@ def test_a_narration_is_used_only_if_it_is_short_and_invents_nothing(spark, tmp_
     assert sorted(calls.read_text().split()) == ["$1M", "$2M", "$3M", "$4M", "$5M"]
 
 
-def test_without_a_narrator_every_answer_is_the_template(spark, awkward_dir):
-    narrated = records(commentary.llm_narrated_answers(spark, awkward_dir), "question_id")
+def test_without_a_narrator_every_answer_is_the_template(results):
+    narrated = records(results["llm_narrated_answers"], "question_id")
     assert {row["fallback_reason"] for row in narrated} == {"no_narrator", "no_data"}
-    templated = commentary.answer_questions(spark, awkward_dir)
-    assert [row["answer"] for row in narrated] == column(templated, "answer", "question_id")
+    assert [row["answer"] for row in narrated] == column(results["answer_questions"], "answer", "question_id")
 
 
 def test_the_session_can_name_the_narrator(spark):

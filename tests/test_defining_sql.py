@@ -1,13 +1,11 @@
 """Every query that SQL can state returns what its SQL says."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from ledgerloom.queries.catalog import all_queries, defining_sql
+from ledgerloom.queries.catalog import defining_sql
 from tests.compare import assert_same_rows, run_sql
+from tests.results import start
 
-QUERIES = all_queries()
 SQL = defining_sql()
 
 
@@ -18,15 +16,12 @@ def folders(sample_dir, awkward_dir) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
-    """The selected queries, started ahead of their tests. On data this small each keeps only one core busy."""
-
-    def run(name: str, folder: str):
-        return QUERIES[name](spark, folders[folder]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    """The selected queries, all started ahead of their tests."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    started = {(case["name"], case["folder"]): start(spark, folders[case["folder"]], case["name"]) for case in cases}
+    yield started
+    for result in started.values():
+        result.cancel()
 
 
 @pytest.mark.parametrize("folder", ["sample", "awkward"])

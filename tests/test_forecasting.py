@@ -11,10 +11,11 @@ from ledgerloom.forecasting import seasonal
 from ledgerloom.forecasting.ensemble import ensemble_forecast
 from ledgerloom.forecasting.members import MODELS, predict
 from ledgerloom.queries import forecasts
-from ledgerloom.queries.catalog import all_queries, defining_sql
+from ledgerloom.queries.catalog import defining_sql
 from ledgerloom.vocabulary import MEASURES, REVENUE_STREAMS
 from tests import awkward, rows
 from tests.compare import keyed, records, run_sql
+from tests.results import results_of
 
 
 def histories(data_dir: str) -> dict[int, list[dict]]:
@@ -42,14 +43,19 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def single_models(spark, data_dir) -> dict[str, dict]:
-    queries = {model: all_queries()[f"forecast_{model}"] for model in MODELS}
-    return {model: keyed(query(spark, data_dir), "entity_id", "phase", "step") for model, query in queries.items()}
+def results(spark, data_dir) -> dict:
+    names = ("ensemble_forecast", "model_backtest", "forecast_arima", "forecast_seasonal", "forecast_boosted")
+    return results_of(spark, data_dir, *names)
 
 
 @pytest.fixture(scope="module")
-def backtests(spark, data_dir) -> dict:
-    return keyed(forecasts.model_backtest(spark, data_dir), "entity_id", "member")
+def single_models(results) -> dict[str, dict]:
+    return {model: keyed(results[f"forecast_{model}"], "entity_id", "phase", "step") for model in MODELS}
+
+
+@pytest.fixture(scope="module")
+def backtests(results) -> dict:
+    return keyed(results["model_backtest"], "entity_id", "member")
 
 
 def test_each_model_covers_the_holdout_and_the_next_six_months(data_dir, single_models):
@@ -87,8 +93,8 @@ def test_backtests_score_and_weight_the_holdout_predictions(single_models, backt
         assert row["is_best"] == (member == min(scores, key=scores.get))
 
 
-def test_the_ensemble_blends_the_members_by_their_backtest(spark, data_dir, single_models, backtests):
-    history, blended = histories(data_dir), keyed(forecasts.ensemble_forecast(spark, data_dir), "entity_id", "step")
+def test_the_ensemble_blends_the_members_by_their_backtest(data_dir, results, single_models, backtests):
+    history, blended = histories(data_dir), keyed(results["ensemble_forecast"], "entity_id", "step")
     assert len(blended) == 6 * len(history)
     for (entity_id, step), row in blended.items():
         months = history[entity_id]
@@ -111,8 +117,8 @@ def test_the_ensemble_blends_the_members_by_their_backtest(spark, data_dir, sing
 def test_held_out_accuracy_against_repeating_the_last_value(spark, sample_dir):
     long = {entity_id for entity_id, history in histories(sample_dir).items() if len(history) >= 36}
     errors = defaultdict(list)
-    for query in (forecasts.model_backtest, forecasts.baseline_weights):
-        for row in records(query(spark, sample_dir)):
+    for scores in results_of(spark, sample_dir, "model_backtest", "baseline_weights").values():
+        for row in records(scores):
             if row["entity_id"] in long and row["wape"] is not None:
                 errors[row["member"]].append(row["wape"])
     for model, limit in {"arima": 1.5, "seasonal": 0.5, "boosted": 1.0}.items():
@@ -193,8 +199,9 @@ def test_a_request_gets_the_numbers_of_the_ensemble_for_its_series(spark, tmp_pa
 
 
 def test_the_driver_based_forecast_is_accurate_linked_and_reconciled(spark, sample_dir):
-    months = keyed(forecasts.driver_based_forecast(spark, sample_dir), "entity_id", "step")
-    naive = [row["wape"] for row in records(forecasts.baseline_weights(spark, sample_dir)) if row["member"] == "last"]
+    forecast, baselines = results_of(spark, sample_dir, "driver_based_forecast", "baseline_weights").values()
+    months = keyed(forecast, "entity_id", "step")
+    naive = [row["wape"] for row in records(baselines) if row["member"] == "last"]
     assert median(row["driver_wape"] for row in months.values() if row["driver_wape"] is not None) < 0.5 * median(naive)
     assert median(abs(row["gap"] / row["direct_revenue"]) for row in months.values() if row["direct_revenue"]) < 0.05
     for (entity_id, step), row in months.items():

@@ -34,6 +34,14 @@ def test_seasonal_continues_a_line_with_a_yearly_pattern_across_gaps():
     assert predicted == pytest.approx(seasonal_line(wanted), rel=0.01)
 
 
+def test_seasonal_continues_even_an_extreme_pattern():
+    months = np.arange(42)
+    for peak_month in range(12):
+        values = 100.0 + months + 1000 * (months % 12 == peak_month)
+        (predicted,) = seasonal.forecast([months[:36]], [values[:36]], [months[36:]])
+        assert predicted == pytest.approx(values[36:], abs=0.05 * values[:36].mean())
+
+
 def test_seasonal_follows_a_bend_in_the_trend():
     months = np.arange(66)
     values = seasonal_line(months) - 5 * np.maximum(months - 30, 0)

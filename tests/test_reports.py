@@ -6,10 +6,11 @@ import pytest
 
 from ledgerloom.forecasting.members import MODELS
 from ledgerloom.jobs.publishing import find_report
-from ledgerloom.queries import commentary, forecasts
+from ledgerloom.queries import commentary
 from ledgerloom.queries.catalog import defining_sql
 from ledgerloom.sources.outputs import OutputFolder
 from tests.compare import keyed, records, run_sql
+from tests.results import results_of
 from tests.styles import billions, holds_in_order, money, percent, whole
 
 
@@ -34,11 +35,17 @@ def kpis(data_dir) -> dict:
 
 
 @pytest.fixture(scope="module")
-def reports(spark, data_dir) -> dict[str, dict]:
+def results(spark, data_dir) -> dict:
+    names = ("ensemble_forecast", "business_review", "board_report", "earnings_summary")
+    return results_of(spark, data_dir, *names)
+
+
+@pytest.fixture(scope="module")
+def reports(results) -> dict[str, dict]:
     return {
-        "qbr": by_quarter(commentary.business_review(spark, data_dir)),
-        "board": by_quarter(commentary.board_report(spark, data_dir)),
-        "earnings": by_quarter(commentary.earnings_summary(spark, data_dir)),
+        "qbr": by_quarter(results["business_review"]),
+        "board": by_quarter(results["board_report"]),
+        "earnings": by_quarter(results["earnings_summary"]),
     }
 
 
@@ -80,8 +87,8 @@ def test_business_review(data_dir, reports, kpis):
         assert re.findall("above|below", review["markdown"]) == [verdict] * bool(verdict)
 
 
-def test_board_report(spark, data_dir, reports):
-    outlooks = records(forecasts.ensemble_forecast(spark, data_dir).where("status = 'ok'"), "step")
+def test_board_report(results, reports):
+    outlooks = [month for month in records(results["ensemble_forecast"], "step") if month["status"] == "ok"]
     assert reports["board"].keys() == reports["qbr"].keys()
     for key, board in reports["board"].items():
         review, outlook = reports["qbr"][key], [month for month in outlooks if month["entity_id"] == key[0]]

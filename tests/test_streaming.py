@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.queries import streams
 from ledgerloom.queries.catalog import all_queries, defining_sql
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
 from ledgerloom.sources.tables import stream_table
 from ledgerloom.streaming.ledger import REJECTED_STREAM_ENTRIES, maintain_ledger_totals
 from ledgerloom.streaming.runner import STATE_SETTINGS
@@ -68,3 +68,9 @@ def test_a_file_without_rows_gives_an_empty_table(spark, tmp_path, name):
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "ledger_entries.parquet").mkdir()
     assert streams.stream_ledger_totals(spark, str(tmp_path), tmp_path / "out").count() == 0
+
+
+def test_a_stream_refuses_a_table_without_its_checkpoint(spark, tmp_path):
+    OutputFolder(spark, tmp_path / "out").write("ledger_totals", spark.range(1))
+    with pytest.raises(IncompleteOutputError, match="lost its checkpoint"):
+        streams.stream_ledger_totals(spark, rows.data_folder(tmp_path / "in"), tmp_path / "out")

@@ -95,3 +95,19 @@ def test_a_stopped_merge_can_be_run_again(spark, tmp_path):
         gold.merge_submissions(output, batch)
     gold.merge_submissions(output, batch)
     assert column(gold.read_gold(output), "revenue") == [1, 20, 3, 4]
+
+
+def test_a_merge_refuses_a_gold_table_whose_rebuild_was_stopped(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    with stop_during_swap(gold.GOLD), pytest.raises(Stopped):
+        gold.write_gold(output, submissions(spark, *rows.revenue_series([1, 2, 3, 4])))
+    with pytest.raises(IncompleteOutputError):
+        gold.merge_submissions(output, submissions(spark, rows.submission(1, revenue=20)))
+
+
+def test_a_stopped_first_merge_can_be_run_again(spark, tmp_path):
+    output, batch = OutputFolder(spark, tmp_path), submissions(spark, *rows.revenue_series([1, 2, 3, 4]))
+    with stop_during_swap(gold.GOLD), pytest.raises(Stopped):
+        gold.merge_submissions(output, batch)
+    gold.merge_submissions(output, batch)
+    assert column(gold.read_gold(output), "revenue") == [1, 2, 3, 4]
