@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from itertools import groupby
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from ledgerloom.jobs.publishing import find_report
 from ledgerloom.narration.answers import answer_questions
 from ledgerloom.narration.intents import classify_intent
 from ledgerloom.narration.reports import REPORT_KINDS
 from ledgerloom.queries.catalog import all_queries
-from ledgerloom.queries.inputs import current_months
+from ledgerloom.queries.inputs import WAREHOUSE_SETTING, current_months
 from ledgerloom.session import build_session
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.schemas import INPUT_SCHEMAS
@@ -25,19 +27,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a query")
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--data", required=True, help="folder of input tables")
+    inputs.add_argument("--warehouse", help="analyse this built warehouse's gold table instead of the submissions")
+
+    run = commands.add_parser("run", parents=[inputs], help="run a query")
     run.set_defaults(command=_run)
     run.add_argument("query", choices=all_queries(), metavar="query")
-    run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--output", help="folder for the query's outputs; its result goes to results/<query>")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format of that result")
     run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--show", type=int, default=20, help="rows to print")
 
-    ask = commands.add_parser("ask", help="answer one finance question")
+    ask = commands.add_parser("ask", parents=[inputs], help="answer one finance question")
     ask.set_defaults(command=_ask)
     ask.add_argument("question")
-    ask.add_argument("--data", required=True, help="folder of input tables")
     ask.add_argument("--entity", type=int, required=True)
     ask.add_argument("--quarter")
 
@@ -61,6 +65,10 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _session(purpose: str, warehouse: str | None = None) -> SparkSession:
+    return build_session(f"ledgerloom {purpose}", {WAREHOUSE_SETTING: warehouse} if warehouse else None)
+
+
 def _list(_: argparse.Namespace) -> None:
     for subject, queries in groupby(all_queries().values(), key=lambda query: query.__module__.rpartition(".")[2]):
         print(subject)
@@ -76,7 +84,7 @@ def _run(arguments: argparse.Namespace) -> None:
     if "output_dir" in accepted:
         parameters.setdefault("output_dir", arguments.output)
 
-    spark = build_session(f"ledgerloom {arguments.query}")
+    spark = _session(arguments.query, arguments.warehouse)
     result = query(spark, arguments.data, **parameters)
     if arguments.output:
         output = OutputFolder(spark, arguments.output)
@@ -85,7 +93,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _ask(arguments: argparse.Namespace) -> None:
-    spark = build_session("ledgerloom ask")
+    spark = _session("ask", arguments.warehouse)
     question = {"entity_id": arguments.entity, "fiscal_quarter": arguments.quarter, "question": arguments.question}
     asked = classify_intent(literal_table(spark, INPUT_SCHEMAS["finance_questions"], [{"question_id": 1, **question}]))
     months = current_months(spark, arguments.data).where(f"entity_id = {arguments.entity}")
@@ -93,7 +101,7 @@ def _ask(arguments: argparse.Namespace) -> None:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    output = OutputFolder(build_session("ledgerloom report"), arguments.output)
+    output = OutputFolder(_session("report"), arguments.output)
     try:
         print(find_report(output, arguments.kind, arguments.quarter, arguments.entity))
     except LookupError as error:

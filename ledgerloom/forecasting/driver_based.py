@@ -62,6 +62,7 @@ def driver_statements(history: DataFrame, terms: DataFrame, horizon: int = HORIZ
     """The three statements of the coming months from forecast drivers, with the holdout error ``driver_wape``.
 
     Reported capital spending keeps depreciating, and cash and working capital open at their last reported values.
+    Prices and pay come from ``terms``, so heads of a function that has no assumptions cost nothing.
     """
     predicted = forecast_drivers(history, horizon).join(terms, list(ENTITY))
     scored = derive(

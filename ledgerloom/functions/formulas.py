@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
-    """Add one column per formula. A formula may use the new columns before it."""
+    """Add one column per formula. A formula may use the new columns before it.
+
+    A column that exists already is replaced, but the other formulas of the same call still see its old value.
+    """
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 

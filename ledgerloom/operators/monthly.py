@@ -39,11 +39,13 @@ def with_quarter(monthly: DataFrame) -> DataFrame:
 
 
 def track_slice(monthly: DataFrame, scenarios: Sequence[str], quarter: str | None = None) -> DataFrame:
-    """Keep the given scenarios and, if given, one quarter. Both conditions are pushed into the scan."""
+    """Keep the given scenarios and, if given, one quarter. Both conditions reach the scan or its partitions."""
     chosen = monthly.where(F.col("scenario").isin(*scenarios))
     if quarter is None:
         return chosen
     first, following = quarter_start(quarter), quarter_start(shift_quarter(quarter, 1))
+    if "quarter" in chosen.columns:
+        return chosen.where(F.col("quarter") == quarter)
     return chosen.where(f"month_start >= DATE '{first}' AND month_start < DATE '{following}'")
 
 

@@ -35,12 +35,13 @@ def _headcount(code: str) -> str:
     return f"{compound_growth(f'function_{code}.start_headcount', rate, 12)} * {factor_of('hiring_overrun', code)}"
 
 
+USAGE = {name: formula for geo in GEOS for name, formula in _usage(geo).items()}
 ADS_REVENUE = {
     **{f"adsrev_{geo}": f"mau_{geo} * arpu_{geo} * fx_{geo} * (1e6 / 12)" for geo in GEOS},
     "total_mau_m": add_known(f"mau_{geo}" for geo in GEOS),
     "ads_revenue": add_known(f"adsrev_{geo}" for geo in GEOS),
 }
-USAGE_REVENUE = {name: formula for geo in GEOS for name, formula in _usage(geo).items()} | ADS_REVENUE
+USAGE_REVENUE = USAGE | ADS_REVENUE
 
 PAYROLL = {
     **{f"comp_{code}": f"hc_{code} * function_{code}.monthly_pay" for code in FUNCTIONS},
@@ -126,7 +127,11 @@ def customer_rollforward(months: DataFrame) -> DataFrame:
 
 
 def project_drivers(months: DataFrame) -> DataFrame:
-    """Add every driver, and all the revenue, cost and capital spending that the statements start from."""
-    local = derive(months, **USAGE_REVENUE, **HEADCOUNT_PLAN, **MARKETING_RESPONSE)
-    rest = MARKET_RAMP | UNIT_ECONOMICS | SUBSCRIPTION_REVENUE | VARIABLE_COSTS | CAPITAL_SPENDING
-    return derive(customer_rollforward(local), **rest)
+    """Add every driver, and all the revenue, cost and capital spending that the statements start from.
+
+    The formulas are shared out between the two sides of the customer window so that the code Spark generates for each
+    side stays small enough for the JVM to compile.
+    """
+    before = USAGE | HEADCOUNT_PLAN | MARKETING_RESPONSE
+    after = ADS_REVENUE | MARKET_RAMP | UNIT_ECONOMICS | SUBSCRIPTION_REVENUE | VARIABLE_COSTS | CAPITAL_SPENDING
+    return derive(customer_rollforward(derive(months, **before)), **after)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.publishing import write_reports
 from ledgerloom.narration import answers, evidence, intents, narrator, reports
-from ledgerloom.operators.monthly import current_rows
+from ledgerloom.queries.inputs import current_months
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.tables import read_table, read_tables
+from ledgerloom.sources.tables import read_table
 
 
 def classify_intent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +60,9 @@ def report_pack(
 
 def _questions_and_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The classified questions are stored in the shared folder, so that their texts are scanned only once."""
-    questions, submissions = read_tables(spark, data_dir, "finance_questions", "monthly_financials")
-    asked = OutputFolder(spark).write("classified_questions", intents.classify_intent(questions).distinct())
-    return asked, current_rows(submissions)
+    asked = intents.classify_intent(read_table(spark, data_dir, "finance_questions")).distinct()
+    return OutputFolder(spark).write("classified_questions", asked), current_months(spark, data_dir)
 
 
 def _months_and_entities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    submissions, entities = read_tables(spark, data_dir, "monthly_financials", "entity_assumptions")
-    return current_rows(submissions), entities
+    return current_months(spark, data_dir), read_table(spark, data_dir, "entity_assumptions")

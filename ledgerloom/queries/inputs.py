@@ -2,19 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs.gold import read_gold
 from ledgerloom.operators.monthly import current_rows
 from ledgerloom.plans.projection import Assumptions, three_statement_plan
 from ledgerloom.plans.scenarios import with_base_plan
 from ledgerloom.session import run_together
+from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table
 from ledgerloom.vocabulary import PLAN_MONTHS
 
+WAREHOUSE_SETTING = "spark.ledgerloom.warehouse"
 
-def current_months(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def submitted_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current submission of every entity, scenario and month."""
     return current_rows(read_table(spark, data_dir, "monthly_financials"))
 
 
+def current_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months to analyse: the current submissions, or the gold table of the warehouse that the session names.
+
+    Gold is already free of repeats, which saves a shuffle, and it holds the projected months as well.
+    """
+    warehouse = spark.conf.get(WAREHOUSE_SETTING, None)
+    return read_gold(OutputFolder(spark, warehouse)) if warehouse else submitted_months(spark, data_dir)
+
+
 def projected_months(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -> DataFrame:
     """Every entity projected under the base plan and each what-if of the scenario library."""
     assumptions, library = run_together(

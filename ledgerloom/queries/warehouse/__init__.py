@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import gold, refresh, warehouse
 from ledgerloom.operators import audit, monthly, star
-from ledgerloom.queries.inputs import current_months, projected_months
+from ledgerloom.queries.inputs import current_months, projected_months, submitted_months
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, TRACK, TRACK_MONTH
@@ -28,12 +28,12 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def gold_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current submitted months as the gold table, without any projection, and return it as read back."""
-    return gold.write_gold(OutputFolder(spark, output_dir), current_months(spark, data_dir))
+    return gold.write_gold(OutputFolder(spark, output_dir), submitted_months(spark, data_dir))
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the current submitted months as CSV for spreadsheets, and return them as read back."""
-    return gold.export_csv(OutputFolder(spark, output_dir), current_months(spark, data_dir))
+    return gold.export_csv(OutputFolder(spark, output_dir), submitted_months(spark, data_dir))
 
 
 def gold_restatement_merge(
@@ -55,7 +55,7 @@ def gold_restatement_merge(
 
 def stack_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted and projected months in one table, with display labels. A month that is both appears twice."""
-    origins = {"submitted": current_months(spark, data_dir), "projected": projected_months(spark, data_dir)}
+    origins = {"submitted": submitted_months(spark, data_dir), "projected": projected_months(spark, data_dir)}
     stacked = monthly.stack_tracks(origins, read_table(spark, data_dir, "scenario_library"))
     return stacked.select(*TRACK_MONTH, "origin", "track_label", "run_mode", *HEADLINE_MEASURES)
 
@@ -132,4 +132,4 @@ def _load_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None, facts: Sequence[str], rates: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     output = OutputFolder(spark, output_dir)
-    return warehouse.load_facts(output, facts, current_months(spark, data_dir), _dimensions(spark, data_dir), rates)
+    return warehouse.load_facts(output, facts, submitted_months(spark, data_dir), _dimensions(spark, data_dir), rates)

@@ -132,7 +132,9 @@ def add_files(folder: Path, **tables: list[dict]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / f"part-{next(_ids)}.parquet")
+        # A running stream must never see a half-written file, so it gets its visible name last.
+        pq.write_table(arrow_table(name, rows), table / "_arriving")
+        (table / "_arriving").rename(table / f"part-{next(_ids)}.parquet")
     return str(folder)
 
 

@@ -1,6 +1,8 @@
 """Batch boundaries, arrival order, stops and restarts do not change a stream's final table."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,3 +76,20 @@ def test_a_stream_refuses_a_table_without_its_checkpoint(spark, tmp_path):
     OutputFolder(spark, tmp_path / "out").write("ledger_totals", spark.range(1))
     with pytest.raises(IncompleteOutputError, match="lost its checkpoint"):
         streams.stream_ledger_totals(spark, rows.data_folder(tmp_path / "in"), tmp_path / "out")
+
+
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    data_dir = rows.add_files(tmp_path / "in", ledger_entries=[rows.entry(0, "sbc", 1)])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(streams.stream_ledger_totals, session, data_dir, tmp_path / "out", every="1 second")
+        while not session.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            rows.add_files(tmp_path / "in", ledger_entries=[rows.entry(0, "sbc", 2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert column(running.result(), "amount") == [3]

@@ -12,6 +12,8 @@ from ledgerloom.operators import star
 from ledgerloom.operators.monthly import current_rows
 from ledgerloom.queries import warehouse as queries
 from ledgerloom.queries.catalog import defining_sql
+from ledgerloom.queries.inputs import WAREHOUSE_SETTING
+from ledgerloom.queries.kpis import quarterly_rollup
 from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
 from tests import rows
 from tests.compare import assert_same_rows, column, keyed, records, run_sql
@@ -70,6 +72,14 @@ def test_a_member_missing_from_its_code_list_stops_the_load(spark, tmp_path):
         queries.fact_revenue(spark, data_dir, tmp_path / "out")
 
 
+def test_analyses_read_the_gold_table_of_the_warehouse_that_the_session_names(spark, tmp_path):
+    gold.write_gold(OutputFolder(spark, tmp_path), submissions(spark, *rows.revenue_series([1, 2, 3, 4])))
+    session = spark.newSession()
+    session.conf.set(WAREHOUSE_SETTING, str(tmp_path))
+    assert column(quarterly_rollup(session, "unused"), "revenue", "quarter") == [6, 4]
+    assert column(queries.track_slice(session, "unused", quarter="2024-Q2"), "revenue") == [4]
+
+
 def test_a_merge_takes_only_newer_rows_and_a_second_one_writes_nothing(spark, tmp_path):
     output = OutputFolder(spark, tmp_path)
     late_old_version = rows.submission(0, revenue=-1)
