@@ -36,6 +36,14 @@ def test_the_shared_folder_is_the_one_the_session_names():
     assert OutputFolder(session).root.startswith("hdfs://cluster/shared/ledgerloom-")
 
 
+def test_a_single_machine_without_the_setting_gets_one_temporary_folder():
+    folders = [None]
+    context = Mock(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = Mock(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session)).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
