@@ -13,6 +13,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -114,11 +115,11 @@ def flag_contaminated(
 
 
 def heaviest_common_subsequence(terms: np.ndarray, weights: np.ndarray, others: np.ndarray) -> float:
-    """The longest common subsequence of two arrays, where each of ``terms`` is as long as its weight."""
-    best = np.zeros(len(others) + 1)
+    """The longest common subsequence of ``terms`` with any row of ``others``, where a term is as long as its weight."""
+    best = np.zeros((len(others), others.shape[1] + 1))
     for term, weight in zip(terms.tolist(), weights.tolist()):
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weight * (others == term)))
-    return float(best[-1])
+        best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], best[:, :-1] + weight * (others == term)), axis=1)
+    return float(best.max())
 
 
 def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFrame:
@@ -164,10 +165,16 @@ class Matcher:
         self.items, self.space, self.search = items, space, search
         self.query_item, self.query_word = queries.text, queries.first_word
         self.query_vectors, query_lengths = space.embed(queries)
-        # One rare word can turn a passage towards an item, so it must also reach some way along it.
-        self.min_reach = query_lengths * search.paraphrase_overlap / 2
         lengths = np.array([len(item.terms) for item in items])[queries.text]
         self.min_cosines = (search.min_cosine * np.sqrt((lengths / PASSAGE_WORDS).clip(max=1))).astype(np.float32)
+        # A single rare word can turn a passage towards a query, so the passage must also reach some way along it:
+        # first in the latent space, then by the terms that the two really share.
+        self.min_reach = search.paraphrase_overlap / 2
+        self.min_latent_reach = query_lengths * self.min_reach
+        terms = queries.distinct_terms()
+        energies = space.idf[terms] ** 2
+        self.query_cells = pd.Index(self._cells(np.arange(len(terms)), terms)[terms > 0])
+        self.cell_shares = np.append((energies / energies.sum(axis=1, keepdims=True))[terms > 0], 0)
 
     def match_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best match of each document and item."""
@@ -177,8 +184,11 @@ class Matcher:
             for rows, passages in passage_slices(batch["terms"]):
                 for text, word, item, start, cosine in self._candidates(passages):
                     key = rows.start + text, item
+                    so_far = best[key]["overlap"] if key in best else 0
+                    if so_far == 1:
+                        continue
                     overlap, answered = self._overlaps(self.items[item], passages.texts[text], start, present)
-                    if self._is_match(overlap, answered) and overlap > best.get(key, {}).get("overlap", -1):
+                    if self._is_match(overlap, answered) and overlap > so_far:
                         ids = batch["doc_id"][key[0]].as_py(), self.items[item].item_id
                         best[key] = dict(zip(MATCHES.names, (*ids, word, cosine, overlap, answered)))
             yield pa.RecordBatch.from_pylist(list(best.values()), MATCHES)
@@ -186,21 +196,29 @@ class Matcher:
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
         """Per hit: the text, its passage's first word, the item, the word where that would start, and the cosine."""
         vectors, lengths = self.space.embed(passages)
+        terms = passages.distinct_terms()
         step = max(1, COSINES_AT_ONCE // len(self.query_vectors))
         for first in range(0, len(vectors), step):
             cosines = vectors[first : first + step] @ self.query_vectors.T
             hit, query = np.divmod(np.flatnonzero(cosines >= self.min_cosines), cosines.shape[1])
-            strong = cosines[hit, query] * lengths[first + hit] >= self.min_reach[query]
+            strong = cosines[hit, query] * lengths[first + hit] >= self.min_latent_reach[query]
+            hit, query = hit[strong], query[strong]
+            shared = self.query_cells.get_indexer(self._cells(query, terms[first + hit]).ravel())
+            strong = self.cell_shares[shared].reshape(-1, PASSAGE_WORDS).sum(axis=1) >= self.min_reach
             hit, query = hit[strong], query[strong]
             text, word = passages.text[first + hit], passages.first_word[first + hit]
             columns = text, word, self.query_item[query], word - self.query_word[query], cosines[hit, query]
             yield from zip(*(column.tolist() for column in columns))
 
+    def _cells(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return queries[:, None] * len(self.space.idf) + terms
+
     def _overlaps(self, item: Item, text: np.ndarray, start: int, present: np.ndarray) -> tuple[float, float]:
         """The shares of the item in order, and of its answer in any order, that the text holds around ``start``.
 
-        Both are given as 0 if too little of the item is there in any order, which spares most candidates the
-        subsequence. ``present`` is scratch space, all false between calls.
+        The subsequence must lie in a stretch of twice the item's length, so scattered words do not add up. Both shares
+        are given as 0 if too little of the item is there in any order, which spares most candidates that search.
+        ``present`` is scratch space, all false between calls.
         """
         slack = PASSAGE_WORDS + len(item.terms) // 4
         region = text[max(start - slack, 0) : start + len(item.terms) + len(item.answer) + slack]
@@ -210,7 +228,8 @@ class Matcher:
         weights, answer_weights = self.space.idf[item.terms], self.space.idf[item.answer]
         if weights @ found < min(self.search.paraphrase_overlap, self.search.copy_overlap) * weights.sum() - 1e-9:
             return 0.0, 0.0
-        overlap = heaviest_common_subsequence(item.terms[found], weights[found], region) / weights.sum()
+        stretches = sliding_window_view(np.pad(region, len(item.terms)), 2 * len(item.terms))[:: len(item.terms) // 2 + 1]
+        overlap = heaviest_common_subsequence(item.terms[found], weights[found], stretches) / weights.sum()
         return round(overlap, 9), round(answer_weights @ answer_found / answer_weights.sum(), 9)
 
     def _is_match(self, overlap: float, answered: float) -> bool:

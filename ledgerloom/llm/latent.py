@@ -43,11 +43,14 @@ class Passages:
         self.text = owners[self._opening]
         self.first_word = (self._opening - firsts[self.text]) * STRIDE
 
+    def distinct_terms(self) -> np.ndarray:
+        """A row per passage with each of its terms once, filled up with zeros."""
+        return _distinct_in_rows(np.hstack([self._strides[self._opening], self._strides[self._opening + 1]]))
+
     def frequencies(self, terms: int) -> np.ndarray:
         """How many passages hold each term. In place of term 0 stands the number of passages."""
-        passages = np.hstack([self._strides[self._opening], self._strides[self._opening + 1]])
-        counts = np.bincount(_distinct_in_rows(passages).ravel(), minlength=terms)
-        counts[0] = len(passages)
+        counts = np.bincount(self.distinct_terms().ravel(), minlength=terms)
+        counts[0] = len(self.text)
         return counts
 
     def times(self, by_term: np.ndarray) -> np.ndarray:
@@ -67,7 +70,7 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's inverse passage frequency, and what it adds to a passage's row of left singular vectors."""
+    """Each term's inverse passage frequency, and its weighted coordinates on the leading singular vectors."""
 
     idf: np.ndarray
     term_vectors: np.ndarray
@@ -132,7 +135,7 @@ def fit_latent_space(
         probe = weighted(np.linalg.qr(over_both(probe.shape, add_image) * idf[:, None]).Q)
     energies, rotation = np.linalg.eigh(over_both((width, width), add_gram))
     leading = np.flatnonzero(energies > 1e-6 * energies[-1])[-rank:]
-    return LatentSpace(idf, np.ascontiguousarray(probe @ rotation[:, leading] / np.sqrt(energies[leading]), np.float32))
+    return LatentSpace(idf, np.ascontiguousarray(probe @ rotation[:, leading], np.float32))
 
 
 def _distinct_in_rows(rows: np.ndarray) -> np.ndarray:
