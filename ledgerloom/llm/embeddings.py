@@ -98,8 +98,8 @@ def _principal_axes(distinct: DataFrame, dimensions: int) -> np.ndarray:
     """The directions in which the unit vectors spread most, from their moments over all rows."""
     width = min(distinct.agg(F.max(F.size("vector"))).first()[0] or 1, AXIS_COMPONENTS)
 
-    def add_moments(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, units in _units_by_length(batch["vector"]):
+    def add_moments(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        for units in (units for batch in batches for _, units in _units_by_length(batch["vector"])):
             lifted = np.column_stack([np.ones(len(units)), units[:, :width]])
             total[: lifted.shape[1], : lifted.shape[1]] += lifted.T @ lifted
 

@@ -64,35 +64,26 @@ def with_offsets(rows: DataFrame, key: str, order: Sequence[str], step: Column,
 
 
 def array_total(
-    rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
+    rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None]
 ) -> np.ndarray:
-    """An array of fixed ``shape``, summed over all rows; ``add(total, batch)`` adds a batch's share in place.
+    """An array of fixed ``shape``, summed over all rows; ``add(total, batches)`` adds one task's share in place.
 
-    Each task sums its own rows. The tasks' arrays are then summed stripe by stripe across the cluster, so only one
-    array is ever fetched, however many tasks there are.
+    The tasks' arrays are summed stripe by stripe across the cluster, so only one array is ever fetched, however many
+    tasks there are.
     """
 
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            add(total, batch)
-        cells = total.ravel()
-        yield from _stripe_batches({at: cells[at : at + STRIPE_CELLS] for at in range(0, cells.size, STRIPE_CELLS)})
+    def task_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        add(total := np.zeros(shape), batches)
+        stripes = {at: total.ravel()[at : at + STRIPE_CELLS] for at in range(0, total.size, STRIPE_CELLS)}
+        if filled := {at: cells.tobytes() for at, cells in stripes.items() if cells.any()}:
+            yield pa.record_batch({"stripe": list(filled), "cells": list(filled.values())})
 
     cells = np.zeros(math.prod(shape))
-    for row in rows.mapInArrow(task_totals, STRIPES).repartition("stripe").mapInArrow(_add_stripes, STRIPES).collect():
+    for row in rows.mapInArrow(task_stripes, STRIPES).groupBy("stripe").applyInArrow(_add_stripe, STRIPES).collect():
         cells[row.stripe : row.stripe + STRIPE_CELLS] = np.frombuffer(row.cells)
     return cells.reshape(shape)
 
 
-def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for stripe, cells in zip(batch["stripe"].to_pylist(), batch["cells"]):
-            totals[stripe] = totals.get(stripe, 0.0) + np.frombuffer(cells.as_buffer())
-    yield from _stripe_batches(totals)
-
-
-def _stripe_batches(stripes: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if filled := {stripe: cells.tobytes() for stripe, cells in stripes.items() if cells.any()}:
-        yield pa.record_batch({"stripe": list(filled), "cells": list(filled.values())})
+def _add_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(np.frombuffer(cells.as_buffer()) for batch in batches for cells in batch["cells"])
+    yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [total.tobytes()]})

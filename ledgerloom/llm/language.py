@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerloom.llm.grouping import array_total
-from ledgerloom.llm.text import TextBlock, folded_word_character, hash_bucket, runs, text_blocks
+from ledgerloom.llm.text import (
+    TextBlock,
+    document_blocks,
+    folded_word_character,
+    hash_bucket,
+    limit_batch_bytes,
+    runs,
+    text_blocks,
+)
 
 UNDETERMINED = "und"
 # The first code point of each range of Unicode blocks, with the script of its letters.
@@ -112,16 +120,17 @@ def train_language_model(docs: DataFrame, min_script_share: float = 0.01, max_la
     A language is a candidate for the scripts that make up ``min_script_share`` of its words. The model takes 256 KB a
     language, so more than ``max_languages`` distinct labels are refused as a mistake.
     """
+    limit_batch_bytes(docs.sparkSession)
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang IS NOT NULL")
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"Column lang holds more than {max_languages} languages")
 
-    def add_counts(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        labels = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
+    def add_counts(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         cells = total.reshape(-1)
-        for rows, block in text_blocks(batch["text"]):
-            words, of_text = Words(block), labels[rows].astype(np.int64) * total.shape[1]
+        for rows, block in document_blocks(batches):
+            labels = pc.index_in(rows["lang"], pa.array(languages, rows["lang"].type)).to_numpy()
+            words, of_text = Words(block), labels.astype(np.int64) * total.shape[1]
             of_word = np.repeat(of_text, np.diff(words.per_text))
             of_letter = np.repeat(of_word, words.lengths)
             for buckets in words.ngrams:
@@ -162,6 +171,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     language and score 0. Rows are judged one by one, so repeated rows stay and no rows give no rows. Columns with the
     three new names are replaced.
     """
+    limit_batch_bytes(docs.sparkSession)
     identified = docs.withColumn("lang_pred", language_of(F.col("text"), model, switch_penalty))
     return identified.withColumns({field.name: F.col("lang_pred")[field.name] for field in IDENTITY})
 

@@ -100,11 +100,12 @@ def fit_latent_space(
     corpus = corpus.select("terms")
 
     def over_corpus(shape: tuple[int, ...], add: Callable[[np.ndarray, Passages], None]) -> np.ndarray:
-        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for _, passages in passage_slices(batch["terms"]):
-                add(total, passages)
+        def add_task(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+            for batch in batches:
+                for _, passages in passage_slices(batch["terms"]):
+                    add(total, passages)
 
-        return array_total(corpus, shape, add_batch)
+        return array_total(corpus, shape, add_task)
 
     def add_frequencies(total: np.ndarray, passages: Passages) -> None:
         total += passages.frequencies(terms)

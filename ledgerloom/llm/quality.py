@@ -7,7 +7,7 @@ the heuristics pass over.
 
 import math
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.grouping import array_total
 from ledgerloom.llm.storage import checkpointed
-from ledgerloom.llm.text import HASH_BASE, TextBlock, hash_bucket, runs, span_hashes, span_sums, text_blocks
+from ledgerloom.llm.text import (
+    HASH_BASE,
+    TextBlock,
+    document_blocks,
+    hash_bucket,
+    limit_batch_bytes,
+    runs,
+    span_hashes,
+    span_sums,
+    text_blocks,
+)
 from ledgerloom.llm.weak_labels import fit_label_model
 
 # Each labeller is SQL over the columns of ``text_signals``: 1 votes good, -1 votes bad, and 0 or null abstains.
@@ -120,6 +130,7 @@ def train_quality_model(
     Each task fits a random share of those, and the tasks' weights are averaged.
     Null and blank texts teach nothing. With no other text, the scorer gives every text with words 0.5.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"), F.xxhash64(F.lit(seed), "text").alias("lot"))
     votes = F.array(*(F.coalesce(F.signum(F.expr(vote)).cast("byte"), F.lit(0)) for vote in labellers.values()))
     measured = texts.select("lot", text_signals(F.col("text")).alias("signals")).select("lot", "signals.*")
@@ -129,8 +140,10 @@ def train_quality_model(
     labels = chosen.select("lot", label_model.posterior(F.col("votes")).alias("posterior"))
     sample, rows = texts.join(F.broadcast(labels), "lot").dropDuplicates(["lot"]), max(chosen.count(), 1)
 
-    def add_weights(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        total += len(batch) / rows * _fit_scorer(batch["text"], batch["posterior"].to_numpy(), regularisation)
+    def add_weights(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        if examples := list(_examples(batches)):
+            posteriors, *features = map(np.concatenate, zip(*examples))
+            total += len(posteriors) / rows * _fit_scorer(posteriors, *features, regularisation)
 
     shares = sample.repartition(math.ceil(rows / TRAINING_ROWS_PER_TASK))
     weights = array_total(shares, ((1 << BUCKET_BITS) + 1,), add_weights)
@@ -152,6 +165,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
             found[rows] = _sigmoid(margins) * (tokens.counts > 0)
         return pa.array(found)
 
+    limit_batch_bytes(docs.sparkSession)
     # Marked so that the optimiser does not run it once for a filter and again for the column.
     score = F.arrow_udf(scores, "double").asNondeterministic()(F.col("text").cast("string"))
     return docs.withColumn("score", score).withColumn("kept", F.col("score") >= threshold)
@@ -185,26 +199,29 @@ def _signals(tokens: Tokens) -> np.ndarray:
     return np.array([tokens.counts, *of_characters, *of_words], float)
 
 
-def _fit_scorer(texts: pa.Array, posteriors: np.ndarray, regularisation: float) -> np.ndarray:
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few texts at a time: their posteriors, how many features each has, and those features' buckets and values."""
+    for rows, block in document_blocks(batches):
+        tokens = Tokens(block)
+        cells, counts = np.unique(tokens.text << BUCKET_BITS | tokens.features(), return_counts=True)
+        text, bucket = np.divmod(cells, 1 << BUCKET_BITS)
+        yield rows["posterior"].to_numpy().copy(), np.bincount(text), bucket, counts / tokens.counts[text]
+
+
+def _fit_scorer(
+    posteriors: np.ndarray, lengths: np.ndarray, bucket: np.ndarray, share: np.ndarray, regularisation: float
+) -> np.ndarray:
     """The bucket weights, and lastly the intercept, of a logistic regression on soft labels, by Nesterov's method.
 
     A text's features are shares of its words, so their squares and the intercept's sum to four at most. That bounds
     the curvature of the loss by one, and a fixed step is safe.
     """
-    pieces = []
-    for rows, block in text_blocks(texts):
-        tokens = Tokens(block)
-        cells, counts = np.unique(tokens.text << BUCKET_BITS | tokens.features(), return_counts=True)
-        text, bucket = np.divmod(cells, 1 << BUCKET_BITS)
-        pieces.append((rows.start + text, bucket, counts / tokens.counts[text]))
-    text, bucket, share = map(np.concatenate, zip(*pieces))
-    firsts = np.searchsorted(text, np.arange(len(texts)))
-
+    firsts = np.cumsum(lengths) - lengths
     weights = ahead = np.zeros((1 << BUCKET_BITS) + 1)
     for step in range(GRADIENT_STEPS):
         margins = np.add.reduceat(ahead.take(bucket) * share, firsts) + ahead[-1]
-        errors = (_sigmoid(margins) - posteriors) / len(texts)
-        slopes = np.bincount(bucket, errors.take(text) * share, 1 << BUCKET_BITS) + regularisation * ahead[:-1]
+        errors = (_sigmoid(margins) - posteriors) / len(posteriors)
+        slopes = np.bincount(bucket, errors.repeat(lengths) * share, 1 << BUCKET_BITS) + regularisation * ahead[:-1]
         previous, weights = weights, ahead - np.append(slopes, errors.sum()) / (1 + regularisation)
         ahead = weights + step / (step + 3) * (weights - previous)
     return weights

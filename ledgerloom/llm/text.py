@@ -1,19 +1,30 @@
 """Vectorised access to the characters and words of the texts in an Arrow batch."""
 
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 BLOCK_BYTES = 1 << 18
 ROW_OVERHEAD = 16
 HASH_BASE = 0x9E3779B97F4A7C15
 HASH_BASE_INVERSE = pow(HASH_BASE, -1, 1 << 64)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send Python small Arrow batches, unless it sets their size itself.
+
+    Spark's default suits narrow rows. With documents it makes every task allocate and copy buffers of 64 MB and more.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def row_slices(values: pa.Array, budget: int = BLOCK_BYTES) -> list[slice]:
     """Cut an array of texts or bytes into runs of rows of about ``budget`` bytes. No value is split."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD
@@ -51,6 +62,11 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[slice, TextBlock]]:
         yield rows, TextBlock(decoded(texts[rows]))
 
 
+def document_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+    """The rows of a task a few at a time, each time with the block of their column ``text``."""
+    return ((batch[rows], block) for batch in batches for rows, block in text_blocks(batch["text"]))
+
+
 def folded_word_character(character: str) -> int:
     """The lower-case code point of a letter, mark or digit; 0 for any other character."""
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else 0

@@ -39,8 +39,9 @@ def test_offsets_are_running_totals_in_hash_order_also_for_a_null_key(cluster):
 
 
 def test_arrays_are_summed_over_all_tasks(cluster):
-    def add(total, batch):
-        np.add.at(total, (batch["id"].to_numpy() % 2, batch["id"].to_numpy() % 3001), 1)
+    def add(total, batches):
+        for batch in batches:
+            np.add.at(total, (batch["id"].to_numpy() % 2, batch["id"].to_numpy() % 3001), 1)
 
     expected = np.zeros((2, 3001))
     np.add.at(expected, (np.arange(9000) % 2, np.arange(9000) % 3001), 1)
