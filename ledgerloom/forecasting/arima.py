@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 import numpy as np
 
-MIN_MONTHS = 7
 ITERATIONS = 25
 # Parameters are partial autocorrelations. Inside (-1, 1) they always give a stationary and invertible model.
 MAX_CORRELATION = 0.98
@@ -17,9 +16,9 @@ NUDGE = 1e-6
 
 def forecast(values: Sequence[np.ndarray], wanted_months: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Continue each series, taken as consecutive months, by as many steps as it has wanted months."""
-    changes = np.zeros((max(map(len, values)) - 1, len(values)))
+    changes = np.zeros((max(3, *map(len, values)) - 1, len(values)))
     for column, series in enumerate(values):
-        changes[1 - len(series) :, column] = np.diff(series)
+        changes[len(changes) + 1 - len(series) :, column] = np.diff(series)
     scale = np.abs(changes).max(axis=0)
     scale[scale == 0] = 1
     changes /= scale

@@ -1,5 +1,6 @@
 """The members of an ensemble. Each turns the ``known`` and ``wanted`` months of a fit window into predictions."""
 
+import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
 from typing import NamedTuple
@@ -38,7 +39,7 @@ class Model(NamedTuple):
 
 _SERIES = ("known.month", "known.value", "wanted.month")
 MODELS = {
-    "arima": Model(arima, f"size(known) >= {arima.MIN_MONTHS}", ("known.value", "wanted.month")),
+    "arima": Model(arima, "known IS NOT NULL", ("known.value", "wanted.month")),
     "seasonal": Model(seasonal, f"size(known) >= {seasonal.MIN_MONTHS}", _SERIES),
     "boosted": Model(
         boosted,
@@ -118,8 +119,11 @@ def _fit_function(model: ModuleType) -> Callable[..., Column]:
         try:
             with np.errstate(all="ignore"):
                 paths = model.forecast(*(batch[argument].tolist() for argument in batch))
-        except np.linalg.LinAlgError:
-            return [attempt(batch.iloc[[row]])[0] for row in range(len(batch))] if len(batch) > 1 else [None]
+        except Exception as error:
+            if len(batch) > 1:
+                return [attempt(batch.iloc[[row]])[0] for row in range(len(batch))]
+            logging.getLogger("ledgerloom").warning("A fit of %s failed: %r", model.__name__, error)
+            return [None]
         return [path if np.isfinite(path).all() else None for path in paths]
 
     def fit(fittable: pd.Series, *arguments: pd.Series) -> pd.Series:

@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import derive, summarize
 
 ROWS_PER_TASK = 250_000
-MAX_SALTED_KEYS = 10_000
 
 
 def salted_lookup(
@@ -16,13 +14,13 @@ def salted_lookup(
 ) -> DataFrame:
     """Left-join ``rows`` to ``lookup`` on ``keys``, spreading each hot key over as many tasks as it needs.
 
-    Rows of a hot key are salted by ``row_id``, and only that key's lookup rows are repeated per salt. What is
-    broadcast is two numbers for each of the ``MAX_SALTED_KEYS`` hottest keys; all other keys join unsalted.
+    Rows of a hot key are salted by ``row_id``, and only that key's lookup rows are repeated per salt. There is at
+    most one hot key per ``rows_per_task`` rows, so adaptive execution finds their list small enough to broadcast.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     rows, lookup = derive(rows, key_hash=key_hash), derive(lookup, key_hash=key_hash)
     sizes = summarize(rows, ["key_hash"], salts=f"ceil(count(*) / {rows_per_task})")
-    hot = F.broadcast(sizes.where("salts > 1").orderBy(F.desc("salts"), "key_hash").limit(MAX_SALTED_KEYS))
+    hot = sizes.where("salts > 1")
     rows = derive(rows.join(hot, "key_hash", "left"), salt=f"pmod(xxhash64({row_id}), coalesce(salts, 1))")
     lookup = derive(lookup.join(hot, "key_hash", "left"), salt="explode(sequence(0, coalesce(salts, 1) - 1))")
     return rows.drop("key_hash", "salts").join(lookup.drop("key_hash", "salts"), [*keys, "salt"], "left").drop("salt")
