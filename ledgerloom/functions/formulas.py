@@ -1,6 +1,6 @@
 """Named SQL formulas, so that finance logic reads the way an analyst would write it down."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,12 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataF
     return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()))
 
 
+def with_defaults(rows: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
+    """Give each named column its default where it is null, or throughout if ``rows`` lack the column."""
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items() if name in rows.columns}
+    return rows.withColumns({name: F.lit(value) for name, value in defaults.items()} | filled)
+
+
 def record(**fields: str) -> str:
     """A struct with one field per formula."""
     return "named_struct(" + ", ".join(f"'{name}', {formula}" for name, formula in fields.items()) + ")"

@@ -6,6 +6,7 @@ account. Nothing is partitioned by entity until it has been reduced to a few row
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import array_of, derive, one_of, quoted, summarize
 from ledgerloom.functions.periods import month_number
@@ -113,10 +114,25 @@ def booked_months(totals: DataFrame, terms: DataFrame) -> DataFrame:
     return ledger_monthly(totals).selectExpr(*ENTITY_MONTH, *amounts).join(terms, list(ENTITY))
 
 
+def statement_inputs(totals: DataFrame, terms: DataFrame) -> DataFrame:
+    """What the statements start from in each month, from account totals and ``entity_terms``."""
+    return derive(booked_months(totals, terms), **ALLOCATED_PAY).selectExpr(*ENTITY_MONTH, *STATEMENT_INPUTS)
+
+
 def booked_statements(totals: DataFrame, terms: DataFrame) -> DataFrame:
     """The three monthly statements from account totals and ``entity_terms``."""
-    months = derive(booked_months(totals, terms), **ALLOCATED_PAY)
-    return three_statements(months.selectExpr(*ENTITY_MONTH, *STATEMENT_INPUTS), ENTITY)
+    return three_statements(statement_inputs(totals, terms), ENTITY)
+
+
+def subscription_billings(entries: DataFrame) -> DataFrame:
+    """The subscription revenue entries that have a date, an amount and a customer, each once."""
+    return (
+        classify_entries(entries)
+        .where("account = 'cloud_revenue'")
+        .select("entry_id", *ENTITY, "posting_date", "customer_id", "amount")
+        .dropna()
+        .distinct()
+    )
 
 
 def billed_customers(entries: DataFrame) -> DataFrame:
@@ -124,16 +140,11 @@ def billed_customers(entries: DataFrame) -> DataFrame:
 
     The group has a sketch of its own, since one customer may be billed by several entities.
     """
-    billings = (
-        classify_entries(entries)
-        .where("account = 'cloud_revenue'")
-        .dropna(subset=["posting_date", "amount", "customer_id"])
-        .selectExpr("entry_id", *ENTITY, "year(posting_date) AS year", "customer_id", "amount")
-        .distinct()
-    )
+    billings = derive(subscription_billings(entries), year="year(posting_date)")
     customers = f"hll_sketch_estimate(hll_sketch_agg(customer_id, {SKETCH_PRECISION}))"
     years = summarize(billings, (*ENTITY, "year"), entries="count(*)", billed="sum(amount)", customers=customers)
-    with_group = years.join(summarize(billings, ["year"], group_customers=customers), "year")
+    # The group has one row per calendar year.
+    with_group = years.join(F.broadcast(summarize(billings, ["year"], group_customers=customers)), "year")
     return with_group.selectExpr(
         *years.columns, "group_customers", "double(billed) / customers AS revenue_per_customer"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import array_of, derive, one_of, quoted, record, summarize, total
 from ledgerloom.operators.monthly import track_slice
-from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, ENTITY, ENTITY_MONTH, TRACK
+from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, ENTITY_MONTH, TRACK
 
 COMPARED_FLOWS = ("revenue", "operating_income", "net_income", "frontier_operating_income", "capex")
 COMPARED_METRICS = (*COMPARED_FLOWS, "headcount_total")
@@ -16,12 +16,22 @@ SCORED_MEASURES = ("revenue", "opex", "operating_income")
 def scenario_compare(monthly: DataFrame, base: str = BASE_PLAN) -> DataFrame:
     """Every what-if against the base over the entity's latest year, on the executive metrics and operating margin.
 
-    Partial years are compared as they stand. Headcount is that of the track's last month, even if null.
+    Partial years are compared as they stand. Headcount is that of the track's last month, even if null. The base
+    reaches the what-ifs through a window over the entity's yearly rows, so the months are read only once.
     """
-    latest_year = summarize(monthly, ENTITY, year="year(max(month_start))")
-    what_ifs = _yearly_metrics(monthly.where(f"NOT {one_of('scenario', [ACTUAL, base])}"), "scn")
-    bases = _yearly_metrics(track_slice(monthly, [base]), "base").drop("scenario")
-    paired = what_ifs.join(bases.join(latest_year, [*ENTITY, "year"]), [*ENTITY, "year"])
+    metrics = {f"{flow}_scn": total(flow) for flow in COMPARED_FLOWS}
+    metrics["headcount_total_scn"] = "max_by(headcount_total, month_start)"
+    years = summarize(derive(monthly, year="year(month_start)"), (*TRACK, "year"), **metrics)
+    as_base = record(year="year", **{f"{metric}_base": f"{metric}_scn" for metric in COMPARED_METRICS})
+    paired = (
+        derive(
+            years,
+            latest_year="max(year) OVER (PARTITION BY entity_id)",
+            base=f"max(if(scenario = {quoted(base)}, {as_base}, NULL)) OVER (PARTITION BY entity_id)",
+        )
+        .where(f"year = latest_year AND base.year = latest_year AND NOT {one_of('scenario', [ACTUAL, base])}")
+        .select(*years.columns, *(f"base.{metric}_base" for metric in COMPARED_METRICS))
+    )
 
     columns = []
     for metric in COMPARED_METRICS:
@@ -53,13 +63,3 @@ def plan_wape(monthly: DataFrame, measures: Sequence[str] = SCORED_MEASURES) ->
         absolute_actual="sum(size)",
         wape="try_divide(sum(error), sum(size))",
     )
-
-
-def _yearly_metrics(monthly: DataFrame, suffix: str) -> DataFrame:
-    metrics = {flow: total(flow) for flow in COMPARED_FLOWS}
-    metrics["headcount_total"] = "max_by(headcount_total, month_start)"
-    return summarize(
-        derive(monthly, year="year(month_start)"),
-        (*TRACK, "year"),
-        **{f"{metric}_{suffix}": formula for metric, formula in metrics.items()},
-    )

@@ -3,13 +3,18 @@
 The same accounting serves booked months (one series per entity) and projected months (one per entity and scenario),
 so operators that look across months take the series ``keys``. Input rows are consecutive months that hold the
 ``STATEMENT_INPUTS``.
+
+A projection has a great many series of a set, short horizon, so each month looks back over its series in place. A
+ledger is ``open_ended``: one mistyped year makes a series of any length, so there every step is linear in the months.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.formulas import add_known, array_of, derive, quoted, record, summarize
+from ledgerloom.functions.formulas import add_known, array_of, derive, quoted, record, summarize, with_defaults
+from ledgerloom.functions.periods import month_number
 from ledgerloom.functions.timeline import Timeline
 from ledgerloom.vocabulary import COST_LINES, ENTITY, FUNCTIONS, REVENUE_STREAMS
 
@@ -24,6 +29,17 @@ POLICY_DEFAULTS = {
     "interest_rate": 0.035,
 }
 
+# How stock pay is shared out over the cost lines, and common costs to the frontier segment. A column of the same name
+# in the entities' assumptions overrides each.
+SHARE_DEFAULTS = {
+    "sbc_rnd_share": 0.45,
+    "sbc_snm_share": 0.25,
+    "frontier_depreciation_share": 0.15,
+    "frontier_rnd_share": 0.45,
+    "frontier_snm_share": 0.10,
+    "frontier_gna_share": 0.12,
+}
+
 # Each cost line's cash pay, from ``comp_<function>`` and ``comp_unassigned``. Pay without an allocation is overhead.
 ALLOCATED_PAY = {
     **{
@@ -37,7 +53,8 @@ ALLOCATED_PAY = {
 
 # All costs except depreciation and stock pay.
 CASH_COSTS = ("infra_cost", "content_cost", "device_cost", *ALLOCATED_PAY, "marketing_spend")
-STATEMENT_INPUTS = (*REVENUE_STREAMS, *CASH_COSTS, "sbc", "capex", "opening_cash", "other_assets", *POLICY_DEFAULTS)
+STATEMENT_TERMS = ("opening_cash", "other_assets", *POLICY_DEFAULTS, *SHARE_DEFAULTS)
+STATEMENT_INPUTS = (*REVENUE_STREAMS, *CASH_COSTS, "sbc", "capex", *STATEMENT_TERMS)
 
 # What each cost line bears of each pool of shared costs.
 POOL_ALLOCATION = {
@@ -47,14 +64,17 @@ POOL_ALLOCATION = {
         "rnd_expense": "depreciation * (1 - dep_cogs_share) / 2",
         "gna_expense": "depreciation * (1 - dep_cogs_share) / 2",
     },
-    "sbc": {"rnd_expense": "0.45 * sbc", "snm_expense": "0.25 * sbc", "gna_expense": "0.30 * sbc"},
+    "sbc": {
+        "rnd_expense": "sbc_rnd_share * sbc",
+        "snm_expense": "sbc_snm_share * sbc",
+        "gna_expense": "(1 - sbc_snm_share - sbc_rnd_share) * sbc",
+    },
     "marketing": {"snm_expense": "marketing_spend"},
 }
 
 # The frontier segment's share of the costs that it has in common with the platform segment.
-FRONTIER_SHARED_COST = (
-    "0.15 * depreciation * dep_cogs_share + 0.45 * rnd_expense + 0.10 * snm_expense + 0.12 * gna_expense"
-)
+FRONTIER_SHARED_COST = """frontier_depreciation_share * depreciation * dep_cogs_share + frontier_rnd_share * rnd_expense
+    + frontier_snm_share * snm_expense + frontier_gna_share * gna_expense"""
 
 # The working-capital balances, and what their monthly changes are called.
 WORKING_CAPITAL = {
@@ -64,6 +84,10 @@ WORKING_CAPITAL = {
 }
 DAYS_PER_MONTH = 30.4
 OPENING_PAID_IN_SHARE = 0.6
+BALANCE_TOTALS = {
+    "total_assets": "cash + accounts_receivable + ppe_net + other_assets",
+    "total_liabilities": "accounts_payable + deferred_revenue",
+}
 BALANCE_CHECK = "total_assets - (total_liabilities + total_equity)"
 
 
@@ -80,19 +104,30 @@ def with_functions(entities: DataFrame, function_assumptions: DataFrame) -> Data
 
 def entity_terms(entity_assumptions: DataFrame, function_assumptions: DataFrame) -> DataFrame:
     """Each entity's assumptions in one row, with its functions and with default policies where it has none."""
-    return with_functions(entity_assumptions.fillna(POLICY_DEFAULTS), function_assumptions)
+    return with_functions(with_defaults(entity_assumptions, POLICY_DEFAULTS | SHARE_DEFAULTS), function_assumptions)
 
 
-def depreciate(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add straight-line ``depreciation``, which starts in the month of purchase."""
-    in_service = Timeline(keys).trailing_total("capex", "useful_life_months")
-    return derive(months, depreciation=f"{in_service} / useful_life_months")
+def depreciate(months: DataFrame, keys: Sequence[str], open_ended: bool = True) -> DataFrame:
+    """Add straight-line ``depreciation``, which starts in the month of purchase.
 
+    What is in service is all spending so far less all spending up to one asset life ago. Lives differ by entity, so
+    that earlier month is found as the previous one in the same place of the life's cycle.
+    """
+    timeline = Timeline(keys)
+    if not open_ended:
+        in_service = timeline.trailing_total("capex", "useful_life_months")
+        return derive(months, depreciation=f"{in_service} / useful_life_months")
+    cycle = f"pmod({month_number('month_start')}, useful_life_months)"
+    spent = derive(months, capex_so_far=timeline.so_far("sum(capex)"), place_in_cycle=cycle)
+    in_service = Timeline((*keys, "place_in_cycle")).change("capex_so_far")
+    return derive(spent, depreciation=f"{in_service} / useful_life_months").drop("capex_so_far", "place_in_cycle")
 
-def net_fixed_assets(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``ppe_net``: all capital spending so far less all depreciation so far."""
+
+def net_fixed_assets(months: DataFrame, keys: Sequence[str], opening: str = "0") -> DataFrame:
+    """Add ``ppe_net``: the ``opening`` balance and all capital spending so far, less all depreciation so far."""
     timeline = Timeline(keys)
-    return derive(months, ppe_net=f"{timeline.so_far('sum(capex)')} - {timeline.so_far('sum(depreciation)')}")
+    spent, written_off = timeline.so_far("sum(capex)"), timeline.so_far("sum(depreciation)")
+    return derive(months, ppe_net=f"{opening} + {spent} - {written_off}")
 
 
 def depreciation_schedule(months: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -150,22 +185,25 @@ def working_capital(months: DataFrame, keys: Sequence[str], opening: str = "0")
     return derive(balances, **changes)
 
 
-def cash_rollforward(months: DataFrame, keys: Sequence[str], opening: str = "opening_cash") -> DataFrame:
+def cash_rollforward(
+    months: DataFrame, keys: Sequence[str], opening: str = "opening_cash", open_ended: bool = True
+) -> DataFrame:
     """Add interest, tax, net income, the cash-flow statement and closing ``cash``.
 
     Last month's cash earns interest, which is taxed only in a profitable month and then becomes cash again. That loop
     is not linear, so it is folded month by month instead of summed.
     """
     non_cash_items = "(depreciation + sbc - receivable_change + payable_change + deferred_change)"
-    prior_cash = Timeline(keys).brought_forward(
-        opening=opening,
-        flows=record(income="operating_income", cash=f"operating_income + {non_cash_items} - capex"),
-        closing="""balance + flows.cash + balance * monthly_interest
-            - tax_rate * greatest(flows.income + balance * monthly_interest, 0)""",
-    )
+    flows = {"income": "operating_income", "cash": f"operating_income + {non_cash_items} - capex"}
+    months, timeline = derive(months, monthly_interest="interest_rate / 12"), Timeline(keys)
+    if open_ended:
+        months = _carry_cash(months, timeline, opening, flows)
+    else:
+        closing = """balance + flows.cash + balance * monthly_interest
+            - tax_rate * greatest(flows.income + balance * monthly_interest, 0)"""
+        months = derive(months, prior_cash=timeline.brought_forward(opening, record(**flows), closing))
     return derive(
-        derive(months, monthly_interest="interest_rate / 12"),
-        prior_cash=prior_cash,
+        months,
         interest_income="prior_cash * monthly_interest",
         tax="tax_rate * greatest(operating_income + interest_income, 0)",
         net_income="operating_income + interest_income - tax",
@@ -184,11 +222,7 @@ def balance_sheet(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     so a ``balance_check`` near 0 shows that the three statements really link.
     """
     timeline = Timeline(keys)
-    totals = derive(
-        months,
-        total_assets="cash + accounts_receivable + ppe_net + other_assets",
-        total_liabilities="accounts_payable + deferred_revenue",
-    )
+    totals = derive(months, **BALANCE_TOTALS)
     opening_equity = timeline.so_far("first(total_assets - total_liabilities)")
 
     def since_opening(flow: str) -> str:
@@ -203,19 +237,46 @@ def balance_sheet(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def three_statements(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add all three statements and the segment split. Steps whose columns go unused drop out of the plan."""
+def operating_statements(months: DataFrame, keys: Sequence[str], open_ended: bool = True) -> DataFrame:
+    """Add everything that does not depend on cash. Steps whose columns go unused drop out of the plan."""
     return (
-        months.transform(depreciate, keys)
+        months.transform(depreciate, keys, open_ended)
         .transform(income_statement)
         .transform(working_capital, keys)
         .transform(net_fixed_assets, keys)
-        .transform(cash_rollforward, keys)
+    )
+
+
+def three_statements(months: DataFrame, keys: Sequence[str], open_ended: bool = True) -> DataFrame:
+    """Add all three statements and the segment split."""
+    return (
+        operating_statements(months, keys, open_ended)
+        .transform(cash_rollforward, keys, open_ended=open_ended)
         .transform(balance_sheet, keys)
         .transform(segment_income)
     )
 
 
+def _carry_cash(months: DataFrame, timeline: Timeline, opening: str, flows: dict[str, str]) -> DataFrame:
+    """Add ``prior_cash`` in one pass over the sorted months, carrying a single balance from batch to batch."""
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        balance = 0.0
+        for batch in batches:
+            balances = []
+            movements = zip(*(field.to_pylist() for field in batch["movement"].flatten()))
+            for start, interest, tax, income, cash in movements:
+                balance = balance if start is None else start
+                balances.append(balance)
+                balance = balance + cash + balance * interest - tax * max(income + balance * interest, 0)
+            yield batch.drop_columns("movement").append_column("prior_cash", pa.array(balances, pa.float64()))
+
+    start = f"if({timeline.position()} = 1, double(coalesce({opening}, 0)), NULL)"
+    moving = derive(months, movement=record(start=start, interest="monthly_interest", tax="tax_rate", **flows))
+    schema = derive(months, prior_cash="double(NULL)").schema
+    return moving.sortWithinPartitions(*timeline.keys, timeline.period).mapInArrow(carry, schema)
+
+
 def _allocated(line: str) -> dict[str, str]:
     """The formula of each pool's amount on one cost line."""
     return {pool: shares.get(line, "0D") for pool, shares in POOL_ALLOCATION.items()}

@@ -10,6 +10,7 @@ from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEOS, PLAN_MONTHS
 KIND_MEMBERS = {"demand_miss": GEOS, "fx_shock": GEOS, "hiring_overrun": FUNCTIONS, "cloud_upside": ("all",)}
 LASTING_KINDS = ("demand_miss", "hiring_overrun")
 ADJUSTED_DRIVER = (*ENTITY, "kind", "member_code")
+PLANNED_MONTH = "add_months(make_date(start_year, 1, 1), plan_month)"
 
 
 def adjustment_factors(adjustments: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
@@ -20,6 +21,26 @@ def adjustment_factors(adjustments: DataFrame, months: int = PLAN_MONTHS) -> Dat
     return _schedules(adjustments, months).selectExpr(*ADJUSTED_DRIVER, "inline_outer(schedule)")
 
 
+def adjustment_notes(adjustments: DataFrame, entities: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
+    """Why each planning month was bent: the notes of its events, joined in the order of their ids.
+
+    An event counts in its own month only, and whether or not it can be applied; ``applied_count`` tells how many can.
+    ``month_start`` is null for an entity without assumptions.
+    """
+    noted = adjustments.where(f"plan_month BETWEEN 0 AND {months - 1} AND note != ''")
+    events = noted.selectExpr("adjustment_id", *ENTITY, "plan_month", "note", f"{_applicable()} AS applied").distinct()
+    by_month = summarize(
+        events,
+        (*ENTITY, "plan_month"),
+        event_notes="array_join(sort_array(collect_list(struct(adjustment_id, note))).note, '; ')",
+        note_count="int(count(*))",
+        applied_count="int(count_if(applied))",
+    )
+    return by_month.join(entities.select(*ENTITY, "start_year"), list(ENTITY), "left").selectExpr(
+        *ENTITY, "plan_month", f"{PLANNED_MONTH} AS month_start", "event_notes", "note_count", "applied_count"
+    )
+
+
 def apply_adjustments(entities: DataFrame, adjustments: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
     """Give each entity's row an array of monthly factors per adjusted driver, for ``factor_of`` to read."""
     factors = {
@@ -35,10 +56,15 @@ def factor_of(kind: str, member: str = "all") -> str:
     return f"coalesce({kind}_{member}[plan_month], 1)"
 
 
-def _usable(adjustments: DataFrame, months: int) -> DataFrame:
-    named = adjustments.withColumn("member_code", F.expr("if(kind = 'cloud_upside', 'all', member_code)"))
+def _applicable() -> str:
+    """Whether an event has a magnitude and names a driver that exists."""
     fits = " OR ".join(f"kind = '{kind}' AND {one_of('member_code', codes)}" for kind, codes in KIND_MEMBERS.items())
-    return named.where(f"plan_month BETWEEN 0 AND {months - 1} AND magnitude IS NOT NULL AND ({fits})")
+    return f"(magnitude IS NOT NULL AND (kind = 'cloud_upside' OR {fits}))"
+
+
+def _usable(adjustments: DataFrame, months: int) -> DataFrame:
+    usable = adjustments.where(f"plan_month BETWEEN 0 AND {months - 1} AND {_applicable()}")
+    return derive(usable, member_code="if(kind = 'cloud_upside', 'all', member_code)")
 
 
 def _schedules(adjustments: DataFrame, months: int) -> DataFrame:

@@ -5,14 +5,19 @@ has its own columns, null where an entity lacks it, so members need no join or r
 Growth is written in closed form, so apart from the customer balance a month needs nothing from other months.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import add_known, derive, summarize
 from ledgerloom.functions.timeline import Timeline
 from ledgerloom.operators.statements import ALLOCATED_PAY
-from ledgerloom.plans.adjustments import factor_of
+from ledgerloom.plans.adjustments import PLANNED_MONTH, factor_of
 from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEOS, PLAN_MONTHS, REVENUE_STREAMS, TRACK
 
+# The size of a launch and of a new market. A column of the same name in the entities' assumptions overrides each.
+VENTURE_DEFAULTS = {"launch_uplift": 0.18, "launch_ramp_months": 12, "new_geo_full_mau": 95.0, "new_geo_arpu": 2.4}
+
 
 def compound_growth(opening: str, rate: str, months_per_period: int = 1) -> str:
     """``opening`` grown at ``rate`` per period to the end of the row's month; month 0 already holds a month of it."""
@@ -60,20 +65,20 @@ MARKETING_RESPONSE = {
     "gross_logo_adds": "base_adds * response * macro_index",
 }
 
-# A launch adds up to 18% over its first year. Demand acts here, and before that on the customers won.
+# A launch ramps up to its full uplift. Demand acts here, and before that on the customers won.
 SUBSCRIPTION_REVENUE = {
     "cloud_arpu_annual": compound_growth("start_cloud_arpu", "net_expansion"),
-    "launch_factor": "if(product_launch, 1 + 0.18 * least(plan_month / 12, 1), 1)",
+    "launch_factor": "if(product_launch, 1 + launch_uplift * least(plan_month / launch_ramp_months, 1), 1)",
     "cloud_revenue": (
         f"cloud_customers * cloud_arpu_annual / 12 * macro_index * {factor_of('cloud_upside')} * launch_factor"
     ),
 }
 
-# A new market ramps up to 95 million users who bring $2.40 a year each, whatever the entity's size.
+# A new market ramps up to its full millions of users, who each bring a fixed revenue a year.
 MARKET_RAMP = {
     "ramp": "if(new_geo, least(plan_month / new_geo_ramp_months, 1), 0)",
-    "new_geo_mau": "95 * ramp",
-    "new_geo_revenue": "new_geo_mau * 1e6 * 2.4 * season / 12",
+    "new_geo_mau": "new_geo_full_mau * ramp",
+    "new_geo_revenue": "new_geo_mau * 1e6 * new_geo_arpu * season / 12",
 }
 
 # Devices sell at a fixed price and get cheaper to make. No knob affects them.
@@ -108,7 +113,7 @@ def month_spine(rows: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
         raise ValueError(f"A plan needs at least one month, got {months}")
     return derive(
         derive(rows, plan_month=f"explode(sequence(0, {months - 1}))"),
-        month_start="add_months(make_date(start_year, 1, 1), plan_month)",
+        month_start=PLANNED_MONTH,
         season="coalesce(get(seasonality, plan_month % 12), 1)",
     )
 
@@ -126,12 +131,18 @@ def customer_rollforward(months: DataFrame) -> DataFrame:
     )
 
 
-def project_drivers(months: DataFrame) -> DataFrame:
+def project_drivers(months: DataFrame, shocks: Mapping[str, str] | None = None) -> DataFrame:
     """Add every driver, and all the revenue, cost and capital spending that the statements start from.
 
+    ``shocks`` gives, for any of those columns, the formula of a factor on it; whatever derives from it follows.
     The formulas are shared out between the two sides of the customer window so that the code Spark generates for each
     side stays small enough for the JVM to compile.
     """
     before = USAGE | HEADCOUNT_PLAN | MARKETING_RESPONSE
     after = ADS_REVENUE | MARKET_RAMP | UNIT_ECONOMICS | SUBSCRIPTION_REVENUE | VARIABLE_COSTS | CAPITAL_SPENDING
+    if shocks:
+        months = derive(months, **{f"{name}_factor": factor for name, factor in shocks.items()})
+        for name in shocks:
+            formulas = before if name in before else after
+            formulas[name] = f"({formulas[name]}) * {name}_factor"
     return derive(customer_rollforward(derive(months, **before)), **after)

@@ -4,10 +4,12 @@ All joins happen while there is one row per entity, and the last shuffle while t
 Months, by far the most rows, are made inside the final stage and never cross the network.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.formulas import with_defaults
 from ledgerloom.operators.statements import STATEMENT_INPUTS, entity_terms, three_statements
 from ledgerloom.plans import drivers
 from ledgerloom.plans.adjustments import apply_adjustments
@@ -49,19 +51,25 @@ class Assumptions:
 
 def planning_months(entities: DataFrame, scenarios: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
     """One row per entity, scenario and month, with the entity's columns and the knobs, partitioned by track."""
-    return drivers.month_spine(spread_evenly(expand_scenarios(entities, scenarios), TRACK), months)
+    tracks = spread_evenly(expand_scenarios(entities, scenarios), TRACK)
+    return drivers.month_spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), months)
 
 
-def three_statement_plan(assumptions: Assumptions, scenarios: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
-    """Project every entity under each of ``scenarios``, as rows of the wide monthly table plus ``balance_check``."""
+def three_statement_plan(
+    assumptions: Assumptions, scenarios: DataFrame, months: int = PLAN_MONTHS, shocks: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Project every entity under each of ``scenarios``, as rows of the wide monthly table plus ``balance_check``.
+
+    ``shocks`` are factors on drivers, as described at ``project_drivers``.
+    """
     entities = (
         entity_terms(assumptions.entity_assumptions, assumptions.function_assumptions)
         .transform(drivers.with_geos, assumptions.geo_assumptions)
         .transform(apply_adjustments, assumptions.plan_adjustments, months)
     )
-    projected = drivers.project_drivers(planning_months(entities, scenarios, months))
+    projected = drivers.project_drivers(planning_months(entities, scenarios, months), shocks)
     packed = projected.selectExpr(*TRACK_MONTH, *STATEMENT_INPUTS, f"struct({', '.join(DETAIL_MEASURES)}) AS detail")
-    return three_statements(packed, TRACK).selectExpr(
+    return three_statements(packed, TRACK, open_ended=False).selectExpr(
         *TRACK_MONTH,
         "'plan' AS run_mode",
         *(f"detail.{measure}" if measure in DETAIL_MEASURES else measure for measure in MEASURES),

@@ -1,14 +1,9 @@
 """What-ifs as rows of knobs, and their pairing with entities."""
 
 from collections.abc import Mapping, Sequence
-from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ledgerloom.functions.formulas import derive
-from ledgerloom.session import task_count
 from ledgerloom.sources.schemas import INPUT_SCHEMAS
 from ledgerloom.sources.tables import literal_table
 from ledgerloom.vocabulary import BASE_PLAN, FUNCTIONS, TRACK_LABELS
@@ -46,8 +41,6 @@ STANDARD_WHAT_IFS = {
     "product_launch": {"marketing_spend_mult": 1.25, "capex_mult": 1.20, "product_launch": True},
 }
 
-MAX_INLINED_SCENARIOS = 1000
-
 
 def what_ifs(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
     """A scenario library from dictionaries that name a ``scenario`` and any knobs."""
@@ -80,20 +73,6 @@ def resolve_knobs(scenarios: DataFrame) -> DataFrame:
     return scenarios.fillna(NEUTRAL_KNOBS).selectExpr("scenario", "scenario_label", *NEUTRAL_KNOBS, *multipliers)
 
 
-def expand_scenarios(entities: DataFrame, scenarios: DataFrame, max_inlined: int = MAX_INLINED_SCENARIOS) -> DataFrame:
-    """Repeat every entity's row for each scenario, with that scenario's resolved knobs.
-
-    A library of up to ``max_inlined`` scenarios becomes a constant of the plan, so no join is needed. A larger one
-    stays distributed, and meets the entities in a grid of evenly sized blocks.
-    """
-    knobs = resolve_knobs(scenarios)
-    listed = knobs.selectExpr("to_json(struct(*)) AS knobs").take(max_inlined + 1)
-    if len(listed) <= max_inlined:
-        library = F.lit(f"[{', '.join(row.knobs for row in listed)}]")
-        return entities.select("*", F.inline(F.from_json(library, ArrayType(knobs.schema))))
-
-    side = isqrt(task_count(entities.sparkSession)) + 1
-    every_block = f"explode(sequence(0, {side - 1}))"
-    by_entity = derive(entities, entity_block=f"pmod(hash(entity_id), {side})", scenario_block=every_block)
-    by_scenario = derive(knobs, scenario_block=f"pmod(hash(scenario), {side})", entity_block=every_block)
-    return by_entity.join(by_scenario, ["entity_block", "scenario_block"]).drop("entity_block", "scenario_block")
+def expand_scenarios(entities: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Repeat every entity's row for each scenario, with its resolved knobs. Spark broadcasts a small library."""
+    return entities.crossJoin(resolve_knobs(scenarios))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import close
-from ledgerloom.operators import ledger, statements
+from ledgerloom.operators import ledger, retention, statements
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.vocabulary import BALANCE_MEASURES, CASH_FLOW_MEASURES, ENTITY, ENTITY_MONTH
@@ -24,25 +24,25 @@ def depreciation_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked pay, depreciation, stock pay and marketing, spread over the four cost lines."""
-    return statements.allocate_costs(_statements(spark, data_dir), ENTITY)
+    return statements.allocate_costs(_operating_statements(spark, data_dir), ENTITY)
 
 
 def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's monthly income statement, down to operating income."""
     lines = ("revenue", "cogs", "gross_profit", "rnd_expense", "snm_expense", "gna_expense", "opex", "operating_income")
-    return _statements(spark, data_dir).select(*ENTITY_MONTH, *lines)
+    return _operating_statements(spark, data_dir).select(*ENTITY_MONTH, *lines)
 
 
 def segment_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and operating income of the platform and frontier segments."""
     lines = ("platform_revenue", "frontier_revenue", "platform_operating_income", "frontier_operating_income")
-    return _statements(spark, data_dir).select(*ENTITY_MONTH, *lines)
+    return statements.segment_income(_operating_statements(spark, data_dir)).select(*ENTITY_MONTH, *lines)
 
 
 def working_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receivables, payables and deferred revenue implied by payment terms, with their monthly changes."""
     balances = statements.WORKING_CAPITAL
-    return _statements(spark, data_dir).select(*ENTITY_MONTH, *balances, *balances.values())
+    return _operating_statements(spark, data_dir).select(*ENTITY_MONTH, *balances, *balances.values())
 
 
 def cash_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +66,21 @@ def billed_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.billed_customers(read_table(spark, data_dir, "ledger_entries"))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's subscription billings bridged from a year earlier by won, grown, shrunk and lost customers."""
+    return retention.customer_retention(read_table(spark, data_dir, "ledger_entries"))
+
+
 def _entries_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     entries, *assumptions = read_tables(spark, data_dir, "ledger_entries", "entity_assumptions", "function_assumptions")
     return entries, statements.entity_terms(*assumptions)
 
 
+def _operating_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries, terms = _entries_and_terms(spark, data_dir)
+    return statements.operating_statements(ledger.statement_inputs(ledger.account_totals(entries), terms), ENTITY)
+
+
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
     entries, terms = _entries_and_terms(spark, data_dir)
     return ledger.booked_statements(ledger.account_totals(entries), terms)

@@ -1,6 +1,6 @@
 """The driver-based plan, step by step and whole, and what can be learnt by varying it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from ledgerloom.functions.periods import period_columns
 from ledgerloom.operators.monthly import unpivot_members
 from ledgerloom.operators.scenarios import scenario_compare
 from ledgerloom.operators.statements import with_functions
-from ledgerloom.plans import adjustments, calibration, drivers, projection, scenarios, sensitivity
+from ledgerloom.plans import adjustments, calibration, drivers, projection, risk, scenarios, sensitivity
 from ledgerloom.queries.inputs import current_months, projected_months
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEO_PREFIXES, GEOS, PLAN_MONTHS, TRACK
@@ -41,6 +41,11 @@ def adjustment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjustments.adjustment_factors(read_table(spark, data_dir, "plan_adjustments"))
 
 
+def adjustment_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each projected month was bent: the notes of the entity's dated events in that month."""
+    return adjustments.adjustment_notes(*read_tables(spark, data_dir, "plan_adjustments", "entity_assumptions"))
+
+
 def usage_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected users, price, currency and ads revenue by geo."""
     months = derive(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"), **drivers.USAGE_REVENUE)
@@ -131,6 +136,17 @@ def breakeven_demand(spark: SparkSession, data_dir: str, low: float = 0.25, high
     return sensitivity.breakeven_demand(projection.Assumptions.read(spark, data_dir), low, high)
 
 
+def plan_risk_bands(
+    spark: SparkSession,
+    data_dir: str,
+    paths: int = risk.PATHS,
+    noise: Mapping[str, float] | None = None,
+    seed: int = risk.SEED,
+) -> DataFrame:
+    """How far yearly revenue, profit and cash may stray from the base plan when its drivers vary at random."""
+    return risk.plan_risk_bands(projection.Assumptions.read(spark, data_dir), paths, risk.Noise(**noise or {}), seed)
+
+
 def marketing_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's marketing response curve, calibrated on its reported spend and customer wins."""
     entities = read_table(spark, data_dir, "entity_assumptions")

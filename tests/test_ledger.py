@@ -1,6 +1,7 @@
 """From ledger lines to statements."""
 
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -8,9 +9,10 @@ import pytest
 from ledgerloom.jobs import close
 from ledgerloom.operators import ledger
 from ledgerloom.operators.statements import entity_terms
+from ledgerloom.queries import ledger as queries
 from ledgerloom.sources.outputs import OutputFolder
 from tests.compare import column, keyed, records
-from tests.rows import entity, entry, frame, function
+from tests.rows import data_folder, entity, entry, frame, function
 
 
 def terms(spark, *functions, **policies):
@@ -99,3 +101,17 @@ def test_only_complete_subscription_lines_count_as_billings(spark):
     ]
     years = ledger.billed_customers(frame(spark, "ledger_entries", counted + ignored))
     assert years.collect() == [(1, 2024, 2, 6, 1, 1, 6)]
+
+
+def test_a_line_dated_9999_gives_every_month_until_then(spark, tmp_path):
+    mistyped = entry(0, "ads_revenue", 7, posting_date=date(9999, 12, 31))
+    entries = [entry(0, "ads_revenue", 100), entry(1, "capex", 48), mistyped]
+    entities = [entity(interest_rate=0, tax_rate=0, dso_days=0)]
+    data_dir = data_folder(tmp_path / "in", ledger_entries=entries, entity_assumptions=entities)
+    months = (9999 - 2023) * 12
+
+    sheets = queries.balance_sheet(spark, data_dir).toArrow().sort_by("month_start")
+    assert sheets["cash"].to_pylist() == [100, *[52] * (months - 2), 59]
+    assert sheets["ppe_net"].to_pylist() == [0, *range(47, 0, -1), *[0] * (months - 48)]
+    (closed,) = records(queries.ledger_close(spark, data_dir, tmp_path / "out"))
+    assert (closed["months"], closed["closing_cash"], closed["ties"]) == (months, 59, True)

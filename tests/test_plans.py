@@ -1,5 +1,6 @@
 """The projection and the analyses built on it."""
 
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -8,6 +9,7 @@ from ledgerloom.operators.checks import kpi_range_checks
 from ledgerloom.operators.kpis import quarterly_kpis
 from ledgerloom.plans import scenarios, sensitivity
 from ledgerloom.plans.adjustments import adjustment_factors
+from ledgerloom.plans.projection import Assumptions, three_statement_plan
 from ledgerloom.queries import checks, kpis, planning
 from ledgerloom.queries.catalog import defining_sql
 from ledgerloom.sources.tables import read_tables
@@ -134,10 +136,18 @@ def test_customers_do_not_churn_in_the_month_they_are_won(spark, tmp_path):
     assert column(months, "cloud_customers", "plan_month")[:2] == pytest.approx([110, 119])
 
 
-def test_a_library_too_large_to_inline_gives_the_same_pairs(spark, awkward_dir):
+def test_scenarios_are_paired_with_entities_without_running_a_job(spark, awkward_dir):
     entities, library = read_tables(spark, awkward_dir, "entity_assumptions", "scenario_library")
-    inlined, joined = (scenarios.expand_scenarios(entities, library, max_inlined=limit) for limit in (5, 4))
-    assert_same_rows(joined, inlined)
+    scenarios.expand_scenarios(entities, library.where("raise_error('made-up failure') IS NULL"))
+    assert scenarios.expand_scenarios(entities, library).count() == entities.count() * library.count()
+
+
+def test_an_entity_can_override_the_size_of_a_new_market_and_the_frontier_shares(spark, tmp_path):
+    given = Assumptions.read(spark, rows.data_folder(tmp_path, entity_assumptions=[rows.entity(start_marketing=10)]))
+    entities = given.entity_assumptions.selectExpr("*", "6D AS new_geo_full_mau", "0.5D AS frontier_snm_share")
+    abroad = scenarios.what_ifs(spark, [{"scenario": "abroad", "new_geo": True}])
+    last = records(three_statement_plan(replace(given, entity_assumptions=entities), abroad), "month_start")[-1]
+    assert (last["new_geo_revenue"], last["frontier_operating_income"]) == pytest.approx((1.2e6, -5))
 
 
 def test_an_unknown_knob_is_an_error(spark):
