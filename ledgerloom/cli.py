@@ -1,4 +1,4 @@
-"""The command line: list and run queries, ask a question, or print a stored report."""
+"""The command line: list and run queries, ask a question, print a stored report, or compact updated tables."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from ledgerloom.jobs.compaction import compact_tables
 from ledgerloom.jobs.publishing import find_report
 from ledgerloom.narration.answers import answer_questions
 from ledgerloom.narration.intents import classify_intent
@@ -52,6 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     report.add_argument("--entity", type=int, required=True)
     report.add_argument("--quarter", required=True)
 
+    compact = commands.add_parser("compact", help="fold the batches of merges and streams into their tables")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--output", required=True, help="folder that the merges or streams wrote to")
+
     arguments = parser.parse_args(argv)
     arguments.command(arguments)
 
@@ -106,3 +111,8 @@ def _report(arguments: argparse.Namespace) -> None:
         print(find_report(output, arguments.kind, arguments.quarter, arguments.entity))
     except LookupError as error:
         raise SystemExit(str(error)) from error
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    for table, quarters in compact_tables(OutputFolder(_session("compact"), arguments.output)).items():
+        print(f"{table}: {', '.join(quarters) or 'nothing to do'}")

@@ -1,24 +1,33 @@
 """The stored gold table: one row per entity, scenario and month, as Parquet partitioned by quarter."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.monthly import current_rows, with_quarter
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.quarterly import QuarterlyTable, quarters_in
+from ledgerloom.sources.quarterly import QuarterlyTable
+from ledgerloom.sources.schemas import INPUT_SCHEMAS
 from ledgerloom.vocabulary import TRACK_MONTH
 
 GOLD = "gold_monthly"
 GOLD_CSV = "staging_csv"
+# The quarter is among the keys so that a filter on it still prunes the table's folders.
+GOLD_TABLE = QuarterlyTable(
+    GOLD,
+    {**INPUT_SCHEMAS["monthly_financials"], "quarter": "string"},
+    partial(current_rows, keys=(*TRACK_MONTH, "quarter")),
+)
 
 
 def write_gold(output: OutputFolder, monthly: DataFrame) -> DataFrame:
     """Replace the gold table, and return it as read back."""
-    return QuarterlyTable(output, GOLD).write(with_quarter(monthly))
+    return GOLD_TABLE.write(output, with_quarter(monthly))
 
 
 def read_gold(output: OutputFolder) -> DataFrame:
-    """The stored gold table; an absent or half-written one is an error."""
-    return output.read(GOLD)
+    """The stored gold table with all merges applied; an absent or half-written one is an error."""
+    return GOLD_TABLE.read(output)
 
 
 def export_csv(output: OutputFolder, gold: DataFrame) -> DataFrame:
@@ -27,15 +36,11 @@ def export_csv(output: OutputFolder, gold: DataFrame) -> DataFrame:
 
 
 def merge_submissions(output: OutputFolder, submissions: DataFrame) -> None:
-    """Upsert submissions into the gold table, creating it if need be.
+    """Upsert submissions into the gold table, creating it if need be. No stored row is read or written again.
 
-    A submission replaces a stored row only if it is newer, or if that row was projected. Only quarters with such a
-    submission are rewritten, so merging a batch for the second time writes nothing.
+    A submission replaces a stored row only if it is newer, or if that row was projected. A batch is named by a hash
+    of its submission ids, so merging it for the second time adds nothing.
     """
-    table = QuarterlyTable(output, GOLD)
-    newer = with_quarter(current_rows(submissions))
-    if table.exists():
-        stored = table.read(quarters_in(with_quarter(submissions)), newer.schema)
-        compared = newer.join(stored.selectExpr(*TRACK_MONTH, "submission_id AS stored_id"), list(TRACK_MONTH), "left")
-        newer = compared.where("stored_id IS NULL OR submission_id > stored_id").selectExpr(*newer.columns)
-    table.upsert(newer, TRACK_MONTH)
+    ids = submissions.select("submission_id").distinct()
+    batch_id = ids.selectExpr("coalesce(bit_xor(shiftrightunsigned(xxhash64(submission_id), 1)), 0)").first()[0]
+    GOLD_TABLE.append(output, with_quarter(current_rows(submissions)), batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.formulas import quoted, summarize
 from ledgerloom.jobs.gold import GOLD, GOLD_CSV, export_csv, write_gold
 from ledgerloom.operators import star
-from ledgerloom.operators.monthly import current_rows, fill_with_projection
+from ledgerloom.operators.monthly import fill_with_projection
 from ledgerloom.plans.projection import Assumptions, three_statement_plan
 from ledgerloom.plans.scenarios import with_base_plan
 from ledgerloom.session import run_together
@@ -73,7 +73,7 @@ def build_warehouse(output: OutputFolder, data_dir: str) -> dict[str, DataFrame]
     assumptions = Assumptions.read(spark, data_dir)
     submissions, library, codes = read_tables(spark, data_dir, "monthly_financials", "scenario_library", "code_lists")
     projected = three_statement_plan(assumptions, with_base_plan(library))
-    monthly = fill_with_projection(current_rows(submissions), projected)
+    monthly = fill_with_projection(submissions, projected)
 
     with output.step(WAREHOUSE):
         gold, dimensions = run_together(

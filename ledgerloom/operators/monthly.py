@@ -13,14 +13,14 @@ from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER, TRACK, TRACK_L
 DISTINCT_NOTES = "sort_array(collect_set(nullif(event_notes, '')))"
 
 
-def current_rows(submissions: DataFrame) -> DataFrame:
+def current_rows(submissions: DataFrame, keys: Sequence[str] = TRACK_MONTH) -> DataFrame:
     """Keep, once, the highest submission of each entity, scenario and month; it replaces the others whole.
 
     Spark applies a ``row_number() = 1`` filter before the shuffle as well as after it, so a month that was submitted
     a great many times sends one row per input task. Unlike ``max_by`` of a struct, this form also lets later column
     choices and filters on the keys reach the scan.
     """
-    newest_first = f"row_number() OVER (PARTITION BY {', '.join(TRACK_MONTH)} ORDER BY submission_id DESC)"
+    newest_first = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY submission_id DESC)"
     return derive(submissions, version=newest_first).where("version = 1").drop("version")
 
 
@@ -69,16 +69,16 @@ def stack_tracks(tracks_by_origin: Mapping[str, DataFrame], scenario_library: Da
     return derive(labelled, track_label=f"CASE scenario {built_in} ELSE coalesce(listed, scenario) END").drop("listed")
 
 
-def fill_with_projection(submitted: DataFrame, projected: DataFrame) -> DataFrame:
-    """The submitted months, plus the projected months that nobody has submitted, with the submitted table's columns.
+def fill_with_projection(submissions: DataFrame, projected: DataFrame) -> DataFrame:
+    """The current submissions, plus the projected months that nobody has submitted, with the submissions' columns.
 
     Submitted months meet the projection as one short list per track, so its wide rows stay where they were made.
     """
-    covered = summarize(submitted, TRACK, submitted_months="collect_set(month_start)")
+    covered = summarize(submissions, TRACK, submitted_months="collect_set(month_start)")
     open_months = projected.join(covered, list(TRACK), "left").where(
         "submitted_months IS NULL OR NOT array_contains(submitted_months, month_start)"
     )
-    return submitted.unionByName(open_months, allowMissingColumns=True).selectExpr(*submitted.columns)
+    return current_rows(submissions).unionByName(open_months, allowMissingColumns=True).selectExpr(*submissions.columns)
 
 
 def gold_catalog(monthly: DataFrame) -> DataFrame:

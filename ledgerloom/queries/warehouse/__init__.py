@@ -44,12 +44,12 @@ def gold_restatement_merge(
     submissions = read_table(spark, data_dir, "monthly_financials")
     arrived_before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp")
     starting = monthly.current_rows(submissions.where(arrived_before))
-    schema = gold.write_gold(output, starting).schema
+    gold.write_gold(output, starting)
     gold.merge_submissions(output, submissions.where(~arrived_before))
 
     before = starting.selectExpr(*TRACK_MONTH, "submission_id AS starting_id")
     outcome = "if(starting_id IS NULL, 'inserted', if(starting_id = submission_id, 'unchanged', 'updated'))"
-    merged = output.read(gold.GOLD, schema).join(before, list(TRACK_MONTH), "left")
+    merged = gold.read_gold(output).join(before, list(TRACK_MONTH), "left")
     return merged.selectExpr(*TRACK_MONTH, "submission_id", f"{outcome} AS outcome", *HEADLINE_MEASURES)
 
 
@@ -113,7 +113,10 @@ def fact_headcount(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fact_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the balance-sheet, cash-flow and driver facts, and return the three side by side as read back."""
-    balances, cash_flows, drivers = _load_facts(spark, data_dir, output_dir, star.STATEMENT_FACTS).values()
+    output = OutputFolder(spark, output_dir)
+    months = output.write("current_months", submitted_months(spark, data_dir))
+    facts = warehouse.load_facts(output, star.STATEMENT_FACTS, months, _dimensions(spark, data_dir))
+    balances, cash_flows, drivers = facts.values()
     return balances.join(cash_flows, list(star.FACT_KEYS)).join(drivers, list(star.FACT_KEYS))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -49,7 +50,7 @@ FORMATS = {
             "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         },
-        # Unless null has a spelling of its own, the reader takes a quoted empty text for null too.
-        read_only_options={"nullValue": "\0"},
+        # Unless null has a spelling that no text has, the reader takes a quoted empty text for null too.
+        read_only_options={"nullValue": uuid4().hex},
     ),
 }

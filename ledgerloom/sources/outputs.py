@@ -37,24 +37,32 @@ class OutputFolder:
         """Where the named output lies."""
         return f"{self.root}/{name}"
 
+    def state(self, name: str) -> str | None:
+        """What the named output or step is in the middle of; None if it was never begun."""
+        return files.read_word(self.spark, self._state_path(name))
+
     def was_started(self, name: str) -> bool:
         """Whether any run has begun the named output or step."""
-        return self._state(name) is not None
+        return self.state(name) is not None
 
     def is_complete(self, name: str) -> bool:
         """Whether the named output or step was finished."""
-        return self._state(name) == COMPLETE
+        return self.state(name) == COMPLETE
 
     def require(self, name: str) -> None:
         """Raise unless the named output or step was finished."""
         if not self.is_complete(name):
             raise IncompleteOutputError(f"{name} in {self.root} is absent or half-written; run its job again")
 
+    def record(self, name: str, state: str) -> None:
+        """Record what the named output or step is in the middle of."""
+        if self.state(name) != state:
+            files.write_word(self.spark, self._state_path(name), state)
+
     @contextmanager
     def step(self, name: str, state: str = WRITING) -> Iterator[None]:
         """Record ``name`` as unfinished until the block ends without an error."""
-        if self._state(name) != state:
-            files.write_word(self.spark, self._state_path(name), state)
+        self.record(name, state)
         yield
         files.write_word(self.spark, self._state_path(name), COMPLETE)
 
@@ -80,6 +88,10 @@ class OutputFolder:
         """Add a stream's batch as partition ``batch_id``. A replayed batch takes the place of its first attempt."""
         self._save(name, rows.selectExpr("*", f"{batch_id}L AS batch_id"), ["batch_id"])
 
+    def write_over(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str, state: str) -> None:
+        """Write ``rows`` over the partitions they fall in, recording ``state`` until that is done."""
+        self._save(name, rows, partition_by, file_format, state=state)
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Make ``rows`` the whole content of the partitions they fall in; other partitions are not touched.
 
@@ -96,7 +108,7 @@ class OutputFolder:
 
         A table whose full write was stopped is an error: an update cannot bring back the rows that it lacks.
         """
-        state = self._state(name)
+        state = self.state(name)
         if state in (None, CREATING):
             return False
         if state == SWAPPING:
@@ -122,8 +134,5 @@ class OutputFolder:
         with self.step(name, state):
             arranged.write.save(self.path(name), stored_as.source, "overwrite", list(partition_by), **options)
 
-    def _state(self, name: str) -> str | None:
-        return files.read_word(self.spark, self._state_path(name))
-
     def _state_path(self, name: str) -> str:
         return f"{self.root}/_state/{name}"

@@ -1,13 +1,15 @@
-"""Stored tables that are kept up to date a few quarters at a time."""
+"""Stored tables that take updates at the cost of the update alone."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.functions.formulas import derive
+from ledgerloom.sources.outputs import COMPLETE, WRITING, OutputFolder
+from ledgerloom.sources.schemas import ddl
 
 
 def quarters_in(rows: DataFrame) -> list[str]:
@@ -17,29 +19,65 @@ def quarters_in(rows: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class QuarterlyTable:
-    """A Parquet table partitioned by ``quarter``. An update costs as much as the quarters it touches, not the table."""
+    """A Parquet table partitioned by ``quarter``, and beside it the batches of changes since it was last compacted.
+
+    An update only appends its batch. ``resolve`` reduces the table's rows and the batches' to one row per key when
+    they are read. It sees each row's ``batch_id`` and whether it is ``compacted``, and must give the same result if a
+    batch that is already part of the table is seen again.
+    """
 
-    output: OutputFolder
     name: str
+    columns: Mapping[str, str]
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def write(self, output: OutputFolder, rows: DataFrame) -> DataFrame:
+        """Replace the whole table, setting any changes aside, and return it as read back."""
+        if output.was_started(self._changes(output)):
+            # The table is marked as half-written first, so that it is never read without its changes.
+            output.record(self.name, WRITING)
+            self._close_changes(output)
+        return output.write(self.name, rows, ["quarter"])
+
+    def append(self, output: OutputFolder, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch, in place of any earlier attempt with that id. The very first batch becomes the table itself."""
+        changes = changes.selectExpr(*(f"cast({name} AS {kind})" for name, kind in self.columns.items()))
+        if output.resume(self.name, "quarter"):
+            output.append_batch(self._changes(output), changes, batch_id)
+        else:
+            output.replace_partitions(self.name, derive(changes, batch_id=f"{batch_id}L"), "quarter")
+
+    def read(self, output: OutputFolder) -> DataFrame:
+        """The table with all its changes applied."""
+        changes = self._read_changes(output)
+        rows = output.read(self.name, self._schema()) if changes is None else self._resolved(output, changes)
+        return rows.select(*self.columns)
+
+    def compact(self, output: OutputFolder) -> list[str]:
+        """Fold the changes into the quarters they touch, which are returned. A stopped run can simply be repeated."""
+        changes = self._read_changes(output) if output.resume(self.name, "quarter") else None
+        quarters = [] if changes is None else quarters_in(changes)
+        if quarters:
+            touched = self._resolved(output, changes).where(F.col("quarter").isin(quarters))
+            output.replace_partitions(self.name, touched, "quarter")
+            self._close_changes(output)
+        return quarters
+
+    def _resolved(self, output: OutputFolder, changes: DataFrame) -> DataFrame:
+        table = derive(output.read(self.name, self._schema()), compacted="true")
+        resolved = self.resolve(table.unionByName(derive(changes, compacted="false")))
+        return resolved.selectExpr(*(f"cast({name} AS {kind})" for name, kind in self.columns.items()), "batch_id")
+
+    def _read_changes(self, output: OutputFolder) -> DataFrame | None:
+        changes = self._changes(output)
+        return output.read(changes, self._schema()) if output.was_started(changes) else None
+
+    def _changes(self, output: OutputFolder) -> str:
+        """Where changes go now. Each compaction closes a folder, which is never read again and may be expired."""
+        folders = (f"changes-{generation}/{self.name}" for generation in count())
+        return next(folder for folder in folders if not output.is_complete(f"{folder}.closed"))
+
+    def _close_changes(self, output: OutputFolder) -> None:
+        output.record(f"{self._changes(output)}.closed", COMPLETE)
 
-    def exists(self) -> bool:
-        """Whether there is a table to update, after finishing any update that was stopped halfway."""
-        return self.output.resume(self.name, "quarter")
-
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it as read back."""
-        return self.output.write(self.name, rows, ["quarter"])
-
-    def read(self, quarters: Collection[str], schema: StructType | str) -> DataFrame:
-        """The stored rows of the given quarters."""
-        return self.output.read(self.name, schema).where(F.col("quarter").isin(list(quarters)))
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``changes`` in place of the rows with the same ``keys``, creating the table if need be."""
-        if not self.exists():
-            self.output.replace_partitions(self.name, changes, "quarter")
-            return
-        changes = self.output.write(f"_changes/{self.name}", changes)
-        if quarters := quarters_in(changes):
-            kept = self.read(quarters, changes.schema).join(changes, list(keys), "left_anti")
-            self.output.replace_partitions(self.name, changes.unionByName(kept), "quarter")
+    def _schema(self) -> str:
+        return ddl({**self.columns, "batch_id": "bigint"})

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.formulas import derive
 from ledgerloom.functions.periods import shift_quarter
-from ledgerloom.jobs.gold import GOLD, merge_submissions
+from ledgerloom.jobs.gold import GOLD_TABLE, merge_submissions
 from ledgerloom.operators.kpis import quarterly_kpis
 from ledgerloom.operators.monthly import with_quarter
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.quarterly import QuarterlyTable, quarters_in
-from ledgerloom.sources.schemas import ddl, doubles
-from ledgerloom.streaming.runner import run_stream, stored_result
+from ledgerloom.sources.schemas import doubles
+from ledgerloom.streaming.runner import maintained_table, run_stream
 from ledgerloom.vocabulary import TRACK, TRACK_QUARTER
 
-QUARTER_KPIS = "quarter_kpis"
 KPI_COLUMNS = {
     "entity_id": "bigint",
     "scenario": "string",
@@ -23,22 +23,29 @@ KPI_COLUMNS = {
 }
 
 
+def _latest(layers: DataFrame) -> DataFrame:
+    age = f"row_number() OVER (PARTITION BY {', '.join(TRACK_QUARTER)} ORDER BY batch_id DESC, compacted)"
+    return derive(layers, age=age).where("age = 1")
+
+
+QUARTER_KPIS = QuarterlyTable("quarter_kpis", KPI_COLUMNS, _latest)
+
+
 def maintain_quarter_kpis(output: OutputFolder, submissions: DataFrame, every: str | None = None) -> DataFrame:
     """Merge a stream of submissions into the stored gold table, and recompute the KPIs that each batch can change.
 
     Those are the KPIs of the batch's tracks, in its quarters and in the quarters a year later, which compare with
     them. They are taken from the batch, not from what the merge changed, so a replay also repairs the KPI table.
     """
-    gold, kpis = QuarterlyTable(output, GOLD), QuarterlyTable(output, QUARTER_KPIS)
 
-    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
         merge_submissions(output, batch)
         arrived = with_quarter(batch)
         affected = {shift_quarter(quarter, ahead) for quarter in quarters_in(arrived) for ahead in (0, 4)}
         needed = affected | {shift_quarter(quarter, -4) for quarter in affected}
-        months = gold.read(needed, arrived.schema).join(batch.select(*TRACK).distinct(), list(TRACK), "left_semi")
-        refreshed = quarterly_kpis(months).where(F.col("quarter").isin(list(affected)))
-        kpis.upsert(refreshed.select(*KPI_COLUMNS), TRACK_QUARTER)
+        months = GOLD_TABLE.read(output).where(F.col("quarter").isin(list(needed)))
+        kpis = quarterly_kpis(months.join(batch.select(*TRACK).distinct(), list(TRACK), "left_semi"))
+        QUARTER_KPIS.append(output, kpis.where(F.col("quarter").isin(list(affected))), batch_id)
 
-    run_stream(output, QUARTER_KPIS, submissions, handle_batch, every)
-    return stored_result(output, QUARTER_KPIS, ddl(KPI_COLUMNS)).select(*KPI_COLUMNS)
+    run_stream(output, QUARTER_KPIS.name, submissions, handle_batch, every)
+    return maintained_table(output, QUARTER_KPIS)

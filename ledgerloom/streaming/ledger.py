@@ -1,62 +1,44 @@
-"""Running totals of the ledger, by month and against the quarter's plan."""
+"""Running totals of the ledger, by month and against the quarter's plan.
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+A stream remembers only the ids of the entries it has seen. Each batch stores the totals of its new entries alone.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import derive, one_of, summarize
 from ledgerloom.operators.ledger import MONEY, classify_entries
 from ledgerloom.operators.monthly import track_slice, with_quarter
+from ledgerloom.session import run_together
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.quarterly import QuarterlyTable, quarters_in
-from ledgerloom.sources.schemas import ddl, doubles
-from ledgerloom.streaming.runner import first_arrivals, run_stream, stored_result
+from ledgerloom.sources.quarterly import QuarterlyTable
+from ledgerloom.sources.schemas import doubles
+from ledgerloom.streaming.runner import maintained_table, run_stream
 from ledgerloom.vocabulary import BASE_PLAN, ENTITY_MONTH, ENTITY_QUARTER, REVENUE_STREAMS
 
 REJECTED_STREAM_ENTRIES = "quarantine/streamed_entries"
 PLANNED_QUARTERS = "planned_quarters"
 ENTRY_COLUMNS = ("entry_id", "entity_id", "posting_date", "account_code", "amount")
 TRACKED_ACCOUNTS = (*REVENUE_STREAMS, "marketing_spend", "sbc", "capex")
+MONTH_ACCOUNT = (*ENTITY_MONTH, "quarter", "account")
+QUARTER_ACCOUNT = (*ENTITY_QUARTER, "account")
+AGAINST_PLAN = {"variance": "double(booked) - plan", "attainment": "try_divide(double(booked), plan)"}
 
 
-@dataclass(frozen=True)
-class RunningTotals:
-    """A stored table to which each batch's new entries are added.
-
-    Every figure has two formulas: its aggregate over a batch, and how that combines with the ``stored`` row. A stored
-    row remembers the last batch that changed it, which is how a replayed batch knows that it has been added already.
-    """
-
-    name: str
-    columns: Mapping[str, str]
-    keys: Sequence[str]
-    figures: Mapping[str, tuple[str, str]]
-
-    def changed_rows(self, output: OutputFolder, entries: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that the batch changes, with their new figures."""
-        table, dated = QuarterlyTable(output, self.name), with_quarter(entries)
-        totals = summarize(dated, self.keys, **{name: in_batch for name, (in_batch, _) in self.figures.items()})
-        if table.exists():
-            stored = table.read(quarters_in(dated), self._schema()).selectExpr(*self.keys, "struct(*) AS stored")
-            pending = totals.join(stored, list(self.keys), "left").where(f"coalesce(stored.batch_id, -1) < {batch_id}")
-            combined = (f"cast({new} AS {self.columns[name]}) AS {name}" for name, (_, new) in self.figures.items())
-            totals = pending.selectExpr(*self.keys, *combined)
-        return derive(totals, batch_id=f"{batch_id}L")
-
-    def store(self, output: OutputFolder, changed_rows: DataFrame) -> None:
-        """Upsert the changed rows."""
-        QuarterlyTable(output, self.name).upsert(changed_rows, self.keys)
+def _add_up(layers: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
+    """Add batches to the compacted rows. Each of those names the last batch it holds, so none is added twice."""
+    last_held = f"max(if(compacted, batch_id, -1)) OVER (PARTITION BY {', '.join(keys)})"
+    counted = derive(layers, last_held=last_held).where("compacted OR batch_id > last_held")
+    return summarize(counted, keys, **figures, batch_id="max(batch_id)")
 
-    def read(self, output: OutputFolder) -> DataFrame:
-        """The table as it stands."""
-        return stored_result(output, self.name, self._schema()).select(*self.columns)
 
-    def _schema(self) -> str:
-        return ddl({**self.columns, "quarter": "string", "batch_id": "bigint"})
+def _add_up_against_plan(layers: DataFrame) -> DataFrame:
+    return derive(_add_up(layers, QUARTER_ACCOUNT, booked="sum(booked)", plan="max_by(plan, batch_id)"), **AGAINST_PLAN)
 
 
-LEDGER_TOTALS = RunningTotals(
+LEDGER_TOTALS = QuarterlyTable(
     name="ledger_totals",
     columns={
         "entity_id": "bigint",
@@ -65,25 +47,26 @@ LEDGER_TOTALS = RunningTotals(
         "amount": MONEY,
         "entries": "bigint",
         "last_posting_date": "date",
+        "quarter": "string",
     },
-    keys=(*ENTITY_MONTH, "quarter", "account"),
-    figures={
-        "amount": ("sum(amount)", "amount + coalesce(stored.amount, 0)"),
-        "entries": ("count(*)", "entries + coalesce(stored.entries, 0)"),
-        "last_posting_date": ("max(posting_date)", "greatest(last_posting_date, stored.last_posting_date)"),
-    },
+    resolve=partial(
+        _add_up,
+        keys=MONTH_ACCOUNT,
+        amount="sum(amount)",
+        entries="sum(entries)",
+        last_posting_date="max(last_posting_date)",
+    ),
 )
-PLAN_TRACKING = RunningTotals(
+PLAN_TRACKING = QuarterlyTable(
     name="plan_tracking",
     columns={
         "entity_id": "bigint",
         "quarter": "string",
         "account": "string",
         "booked": MONEY,
-        **doubles("plan", "variance", "attainment"),
+        **doubles("plan", *AGAINST_PLAN),
     },
-    keys=(*ENTITY_QUARTER, "account"),
-    figures={"booked": ("sum(amount)", "booked + coalesce(stored.booked, 0)")},
+    resolve=_add_up_against_plan,
 )
 
 
@@ -93,11 +76,19 @@ def maintain_ledger_totals(output: OutputFolder, entries: DataFrame, every: str
     def handle_batch(new_entries: DataFrame, batch_id: int) -> None:
         lines = classify_entries(new_entries)
         rejected = lines.where("reason IS NOT NULL").select(*ENTRY_COLUMNS, "reason")
-        output.append_batch(REJECTED_STREAM_ENTRIES, rejected, batch_id)
-        LEDGER_TOTALS.store(output, LEDGER_TOTALS.changed_rows(output, lines.where("reason IS NULL"), batch_id))
+        booked = with_quarter(lines.where("reason IS NULL"))
+        totals = summarize(
+            booked, MONTH_ACCOUNT, amount="sum(amount)", entries="count(*)", last_posting_date="max(posting_date)"
+        )
+        run_together(
+            output.spark,
+            lambda: output.append_batch(REJECTED_STREAM_ENTRIES, rejected, batch_id),
+            lambda: LEDGER_TOTALS.append(output, totals, batch_id),
+        )
 
-    run_stream(output, LEDGER_TOTALS.name, first_arrivals(entries.select(*ENTRY_COLUMNS)), handle_batch, every)
-    return LEDGER_TOTALS.read(output)
+    new_lines = entries.select(*ENTRY_COLUMNS).dropDuplicates(["entry_id"])
+    run_stream(output, LEDGER_TOTALS.name, new_lines, handle_batch, every)
+    return maintained_table(output, LEDGER_TOTALS).drop("quarter")
 
 
 def maintain_plan_tracking(
@@ -112,15 +103,11 @@ def maintain_plan_tracking(
     planned = output.write(PLANNED_QUARTERS, quarters.unpivot(list(ENTITY_QUARTER), list(sums), "account", "plan"))
 
     def handle_batch(new_entries: DataFrame, batch_id: int) -> None:
-        booked = PLAN_TRACKING.changed_rows(output, new_entries, batch_id)
-        tracked = derive(
-            booked.join(planned, list(PLAN_TRACKING.keys), "left"),
-            variance="double(booked) - plan",
-            attainment="try_divide(double(booked), plan)",
-        )
-        PLAN_TRACKING.store(output, tracked)
+        booked = summarize(with_quarter(new_entries), QUARTER_ACCOUNT, booked="sum(amount)")
+        tracked = derive(booked.join(planned, list(QUARTER_ACCOUNT), "left"), **AGAINST_PLAN)
+        PLAN_TRACKING.append(output, tracked, batch_id)
 
     lines = classify_entries(entries).where(f"reason IS NULL AND {one_of('account', TRACKED_ACCOUNTS)}")
-    new_lines = first_arrivals(lines.select("entry_id", *ENTITY_MONTH, "account", "amount"))
+    new_lines = lines.select("entry_id", *ENTITY_MONTH, "account", "amount").dropDuplicates(["entry_id"])
     run_stream(output, PLAN_TRACKING.name, new_lines, handle_batch, every)
-    return PLAN_TRACKING.read(output)
+    return maintained_table(output, PLAN_TRACKING)

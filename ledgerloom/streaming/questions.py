@@ -9,7 +9,7 @@ from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.variance import variance_review
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.schemas import ddl, doubles
-from ledgerloom.streaming.runner import first_arrivals, run_stream, stored_result
+from ledgerloom.streaming.runner import run_stream, stored_result
 from ledgerloom.vocabulary import ENTITY_QUARTER
 
 QUESTION_EVIDENCE = "question_evidence"
@@ -47,5 +47,6 @@ def maintain_question_evidence(
         )
         output.append_batch(QUESTION_EVIDENCE, evidence, batch_id)
 
-    run_stream(output, QUESTION_EVIDENCE, first_arrivals(classify_intent(questions)), handle_batch, every)
+    asked_once = classify_intent(questions).dropDuplicates(["question_id"])
+    run_stream(output, QUESTION_EVIDENCE, asked_once, handle_batch, every)
     return stored_result(output, QUESTION_EVIDENCE, ddl(EVIDENCE_COLUMNS)).select(*EVIDENCE_COLUMNS)

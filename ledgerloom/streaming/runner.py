@@ -1,4 +1,4 @@
-"""What the streaming jobs share: dropping repeats across batches, and running a query from its checkpoint."""
+"""What the streaming jobs share: running a query from its checkpoint, and reading the table that it maintains."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -6,12 +6,13 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.formulas import derive, summarize
 from ledgerloom.session import SHUFFLE_PARTITIONS, task_count
 from ledgerloom.sources import files
 from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
+from ledgerloom.sources.quarterly import QuarterlyTable
+from ledgerloom.sources.schemas import ddl
 
-# Seen rows are remembered for good, so by default they are kept on disk, not on the executors' heaps.
+# Seen ids are remembered for good, so by default they are kept on disk, not on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,16 +24,6 @@ STATE_SETTINGS = {
 _STARTING = Lock()
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Pass each distinct row of a stream once, in the batch in which it first arrives, however late it is repeated.
-
-    ``dropDuplicates`` would send every copy of a row to the one task that owns it. An aggregation merges copies
-    before the shuffle; a row is new while the first and the latest batch that held it are the same.
-    """
-    stamped = derive(rows, batch_time="current_timestamp()")
-    return summarize(stamped, rows.columns, is_new="min(batch_time) = max(batch_time)").where("is_new").drop("is_new")
-
-
 def run_stream(
     output: OutputFolder,
     table: str,
@@ -66,8 +57,15 @@ def run_stream(
         query.stop()
 
 
+def maintained_table(output: OutputFolder, table: QuarterlyTable) -> DataFrame:
+    """The table that a stream updates; empty if no data has arrived yet."""
+    if not output.was_started(table.name):
+        return output.spark.createDataFrame([], ddl(table.columns))
+    return table.read(output)
+
+
 def stored_result(output: OutputFolder, table: str, schema: str) -> DataFrame:
-    """The table that a stream maintains; empty if no data has arrived yet."""
+    """The table that a stream adds rows to; empty if no data has arrived yet."""
     return output.read(table, schema) if output.was_started(table) else output.spark.createDataFrame([], schema)
 
 

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.functions.formulas import summarize
 from ledgerloom.session import shared_folder
 from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
 from ledgerloom.sources.quarterly import QuarterlyTable
@@ -14,6 +15,12 @@ from tests import rows
 from tests.compare import column
 from tests.faults import Stopped, stop_during_swap
 
+TABLE = QuarterlyTable(
+    "table",
+    {"id": "int", "amount": "int", "quarter": "string"},
+    lambda layers: summarize(layers, ["id", "quarter"], amount="max_by(amount, batch_id)", batch_id="max(batch_id)"),
+)
+
 
 def quarters(spark, *values):
     return spark.sql(f"FROM VALUES {', '.join(map(str, values))} AS t(id, amount, quarter)")
@@ -75,27 +82,45 @@ def test_a_failed_write_is_never_read_as_complete(spark, tmp_path):
     assert output.write("table", spark.range(2)).count() == 2
 
 
-def test_an_upsert_rewrites_only_its_own_quarters(spark, tmp_path):
+def test_a_note_of_one_control_character_survives_csv(spark, tmp_path):
+    notes = spark.createDataFrame(list(enumerate(["\0", "", None, "\f"])), "id int, note string")
+    stored = OutputFolder(spark, tmp_path).write("notes", notes, file_format="csv")
+    assert column(stored, "note", "id") == ["\0", "", None, "\f"]
+
+
+@pytest.fixture
+def updated(spark, tmp_path) -> OutputFolder:
+    """A folder whose table of three rows has one batch of changes beside it."""
     output = OutputFolder(spark, tmp_path)
-    table = QuarterlyTable(output, "table")
-    table.write(quarters(spark, (1, 10, "2024-Q1"), (2, 20, "2024-Q2"), (3, 30, "2024-Q2")))
-    untouched = Path(output.path("table")) / "quarter=2024-Q1"
-    files = sorted(untouched.iterdir())
+    TABLE.append(output, quarters(spark, (1, 10, "2024-Q1"), (2, 20, "2024-Q2"), (3, 30, "2024-Q2")), batch_id=0)
+    TABLE.append(output, quarters(spark, (2, 21, "2024-Q2"), (4, 40, "2024-Q3")), batch_id=1)
+    return output
+
+
+def test_an_update_stores_only_its_own_rows(spark, updated):
+    assert column(TABLE.read(updated), "amount", "id") == [10, 21, 30, 40]
+    assert column(updated.read("table"), "amount", "id") == [10, 20, 30]
 
-    table.upsert(quarters(spark, (2, 21, "2024-Q2"), (4, 40, "2024-Q3")), ["id"])
-    assert column(output.read("table"), "amount", "id") == [10, 21, 30, 40]
+
+def test_compaction_rewrites_only_the_quarters_that_changed(spark, updated):
+    untouched = Path(updated.path("table")) / "quarter=2024-Q1"
+    files = sorted(untouched.iterdir())
+    assert TABLE.compact(updated) == ["2024-Q2", "2024-Q3"]
+    assert column(updated.read("table"), "amount", "id") == [10, 21, 30, 40]
     assert sorted(untouched.iterdir()) == files
+    assert TABLE.compact(updated) == []
 
 
-def test_an_upsert_that_stops_halfway_is_finished_by_the_next_run(spark, tmp_path):
-    output = OutputFolder(spark, tmp_path)
-    table = QuarterlyTable(output, "table")
-    table.write(quarters(spark, (1, 10, "2024-Q1"), (2, 20, "2024-Q2"), (3, 30, "2024-Q2")))
+def test_a_compaction_that_stops_halfway_is_finished_by_the_next_run(spark, updated):
     with stop_during_swap("table"), pytest.raises(Stopped):
-        table.upsert(quarters(spark, (2, 21, "2024-Q2")), ["id"])
-    assert spark.read.parquet(output.path("table")).count() == 2
+        TABLE.compact(updated)
     with pytest.raises(IncompleteOutputError):
-        output.read("table")
+        TABLE.read(updated)
+
+    TABLE.append(updated, quarters(spark, (5, 50, "2024-Q1")), batch_id=2)
+    assert column(TABLE.read(updated), "amount", "id") == [10, 21, 30, 40, 50]
+
 
-    table.upsert(quarters(spark, (4, 40, "2024-Q1")), ["id"])
-    assert column(output.read("table"), "amount", "id") == [10, 21, 30, 40]
+def test_a_rebuilt_table_forgets_earlier_changes(spark, updated):
+    TABLE.write(updated, quarters(spark, (2, 22, "2024-Q2")))
+    assert column(TABLE.read(updated), "amount", "id") == [22]

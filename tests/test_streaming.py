@@ -3,10 +3,13 @@
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom.jobs.compaction import compact_tables
 from ledgerloom.queries import streams
 from ledgerloom.queries.catalog import all_queries, defining_sql
 from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
@@ -54,6 +57,41 @@ def test_an_entry_repeated_in_every_batch_is_counted_and_quarantined_once(spark,
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(("name", "source", "table"), STREAMS[:3])
+def test_a_late_row_writes_nothing_of_other_entities_and_compaction_changes_no_result(
+    spark, tmp_path, name, source, table
+):
+    def arrival(entity_id: int) -> dict:
+        if source == "ledger_entries":
+            return rows.entry(0, "sbc", entity_id, entity_id)
+        return rows.submission(next(offsets), entity_id=entity_id, revenue=entity_id)
+
+    offsets, query, out = cycle(range(3)), all_queries()[name], tmp_path / "out"
+    data_dir = rows.data_folder(tmp_path / "in", **{source: [arrival(entity_id) for entity_id in range(50)]})
+    query(spark, data_dir, out)
+    before = set(out.rglob("*.parquet"))
+
+    rows.add_files(tmp_path / "in", **{source: [arrival(7)]})
+    expected = run_sql(data_dir, defining_sql()[name])
+    assert_same_rows(query(spark, data_dir, out), expected)
+    written = (pq.ParquetFile(file).read(["entity_id"]) for file in set(out.rglob("*.parquet")) - before)
+    assert {entity_id for part in written for entity_id in part["entity_id"].to_pylist()} == {7}
+
+    assert compact_tables(OutputFolder(spark, out))[table] == ["2024-Q1"]
+    assert_same_rows(spark.read.parquet(str(out / table)).select(*expected.column_names), expected)
+
+
+def test_a_batch_replayed_after_compaction_is_not_added_again(spark, tmp_path):
+    data_dir, out = rows.add_files(tmp_path / "in", ledger_entries=[rows.entry(0, "sbc", 1)]), tmp_path / "out"
+    streams.stream_ledger_totals(spark, data_dir, out)
+    rows.add_files(tmp_path / "in", ledger_entries=[rows.entry(0, "sbc", 2)])
+    with stop_before_commit(), pytest.raises(StreamingQueryException, match="Stopped"):
+        streams.stream_ledger_totals(spark, data_dir, out)
+    compact_tables(OutputFolder(spark, out))
+    rows.add_files(tmp_path / "in", ledger_entries=[rows.entry(0, "sbc", 4)])
+    assert column(streams.stream_ledger_totals(spark, data_dir, out), "amount") == [7]
+
+
 def test_a_restatement_also_changes_next_years_growth(spark, tmp_path):
     months = [rows.submission(0, revenue=100), rows.submission(12, revenue=150), rows.submission(24, revenue=300)]
     streams.stream_quarter_kpis(spark, rows.add_files(tmp_path / "in", monthly_financials=months), tmp_path / "out")

@@ -80,7 +80,7 @@ def test_analyses_read_the_gold_table_of_the_warehouse_that_the_session_names(sp
     assert column(queries.track_slice(session, "unused", quarter="2024-Q2"), "revenue") == [4]
 
 
-def test_a_merge_takes_only_newer_rows_and_a_second_one_writes_nothing(spark, tmp_path):
+def test_a_merge_takes_only_newer_rows_and_a_second_one_adds_nothing(spark, tmp_path):
     output = OutputFolder(spark, tmp_path)
     late_old_version = rows.submission(0, revenue=-1)
     projected = rows.submission(7, revenue=4, submission_id=None)
@@ -95,6 +95,8 @@ def test_a_merge_takes_only_newer_rows_and_a_second_one_writes_nothing(spark, tm
     files = sorted(Path(output.path(gold.GOLD)).rglob("*"))
     gold.merge_submissions(output, batch)
     assert sorted(Path(output.path(gold.GOLD)).rglob("*")) == files
+    assert len(list(tmp_path.glob(f"changes-*/{gold.GOLD}/batch_id=*"))) == 1
+    assert column(gold.read_gold(output), "revenue") == [1, None, 3, 40, 5]
 
 
 def test_a_stopped_merge_can_be_run_again(spark, tmp_path):
