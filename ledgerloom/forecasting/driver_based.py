@@ -6,109 +6,75 @@ profit and cash. The two are scored on the same holdout and reconciled by invers
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.forecasting.driver_series import forecast_drivers
 from ledgerloom.forecasting.ensemble import ensemble_forecast, inverse_error, wape
-from ledgerloom.forecasting.members import MODELS, predictions_of
-from ledgerloom.forecasting.series import HORIZON, fit_windows, history_of
-from ledgerloom.functions.formulas import add_known, array_of, derive, period_end, record, summarize
-from ledgerloom.functions.periods import month_from_number, month_number
+from ledgerloom.forecasting.members import MODELS
+from ledgerloom.forecasting.series import HORIZON, history_of
+from ledgerloom.functions.formulas import add_known, array_total, derive, period_end, record, summarize
+from ledgerloom.functions.periods import month_number
+from ledgerloom.functions.timeline import Timeline
 from ledgerloom.operators import statements
+from ledgerloom.operators.monthly import track_slice
 from ledgerloom.plans import drivers
-from ledgerloom.session import spread_evenly
-from ledgerloom.vocabulary import ENTITY, ENTITY_MONTH, FUNCTIONS, GEOS, REVENUE_STREAMS
-
-# Reported series that are forecast. New-market revenue has no reported driver, so it stands in for its own.
-MEMBER_DRIVERS = (
-    *(f"{prefix}_{geo}" for geo in GEOS for prefix in ("mau", "arpu", "fx")),
-    *(f"hc_{function}" for function in FUNCTIONS),
-)
-ENTITY_DRIVERS = ("cloud_customers", "cloud_arpu_annual", "device_units", "marketing_spend", "new_geo_revenue")
-ALL_DRIVERS = (*MEMBER_DRIVERS, *ENTITY_DRIVERS)
-# A driver that has not been reported for this many months is taken to have ended.
-STALE_AFTER_MONTHS = 12
-
-
-def forecast_drivers(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Forecast every reported driver with the seasonal model; one wide row per entity, ``phase`` and ``step``."""
-    spread = spread_evenly(history, ENTITY)
-    windows = fit_windows(spread, ENTITY, "revenue", horizon, drivers=array_of(ALL_DRIVERS)).where("known IS NOT NULL")
-    point = record(month="m.month", value="m.drivers[driver]")
-    by_driver = windows.selectExpr("*", f"explode(sequence(0, {len(ALL_DRIVERS) - 1})) AS driver").selectExpr(
-        *ENTITY,
-        "phase",
-        "driver",
-        "wanted",
-        "element_at(known, -1).month AS origin",
-        f"filter(transform(known, m -> {point}), m -> m.value IS NOT NULL) AS known",
-    )
-    predicted = by_driver.withColumn("path", predictions_of("seasonal")).selectExpr(
-        *ENTITY,
-        "phase",
-        "driver",
-        f"if(origin - try_element_at(known, -1).month < {STALE_AFTER_MONTHS}, path, NULL) AS path",
-        "posexplode_outer(wanted) AS (place, w)",
-    )
-    steps = derive(
-        predicted,
-        step="place + 1",
-        month_start=month_from_number("w.month"),
-        actual="w.actual",
-        value="if(path[place] < 0, 0, path[place])",
-    )
-    wide = {name: f"max(value) FILTER (WHERE driver = {driver})" for driver, name in enumerate(ALL_DRIVERS)}
-    return summarize(steps, (*ENTITY_MONTH, "phase", "step"), actual="max(actual)", **wide).fillna(0, ENTITY_DRIVERS)
+from ledgerloom.vocabulary import ACTUAL, BALANCE_MEASURES, ENTITY, ENTITY_MONTH, FUNCTIONS, GEOS, REVENUE_STREAMS
 
 
-def driver_statements(history: DataFrame, terms: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The three statements of the coming months from forecast drivers, with the holdout error ``driver_wape``.
+def driver_statements(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The three statements of the months after each entity's last revenue, with the holdout error ``driver_wape``.
 
-    Reported capital spending keeps depreciating, and cash and working capital open at their last reported values.
-    Prices and pay come from ``terms``, so heads of a function that has no assumptions cost nothing.
+    They continue the reported books. Capital spending of any reported month keeps depreciating by the calendar, and
+    where a coming month has already reported some, that replaces the modelled amount. Every balance opens at its last
+    reported value, so ``balance_check`` stays at the ``opening_imbalance`` of those values.
     """
-    predicted = forecast_drivers(history, horizon).join(terms, list(ENTITY))
+    predicted = forecast_drivers(history_of(monthly), horizon).join(terms, list(ENTITY))
     scored = derive(
         _operating_months(predicted),
         driver_wape=wape("actual", f"({' + '.join(REVENUE_STREAMS)})", over="OVER (PARTITION BY entity_id)"),
     )
-    past_capex = history.join(terms, list(ENTITY)).select(*ENTITY_MONTH, "capex", "useful_life_months").fillna(0)
-    all_capex = scored.where("phase = 'future'").unionByName(past_capex, allowMissingColumns=True)
-    coming = statements.depreciation_schedule(all_capex, ENTITY).where("phase = 'future'")
-
-    balances = {balance: period_end(balance) for balance in ("cash", *statements.WORKING_CAPITAL)}
-    opened = coming.join(summarize(history, ENTITY, reported=record(**balances)), list(ENTITY))
+    coming = scored.where("phase = 'future'").join(_reported_books(monthly), list(ENTITY))
     return (
-        opened.transform(statements.income_statement)
+        _with_fixed_assets(coming)
+        .transform(statements.income_statement)
         .transform(statements.working_capital, ENTITY, opening="coalesce(reported.{0}, {0})")
-        .transform(statements.cash_rollforward, ENTITY, opening="coalesce(reported.cash, opening_cash)")
-        .transform(statements.balance_sheet, ENTITY)
+        .transform(statements.cash_rollforward, ENTITY, "coalesce(reported.cash, opening_cash)", open_ended=False)
+        .transform(_with_equity)
     )
 
 
 def driver_based_forecast(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The driver-based statements beside the direct revenue forecast, their gap, and the blend of the two.
 
-    ``terms`` has one row per entity, from ``entity_terms`` and ``with_geos``. Entities without terms, or with too
-    little history to backtest, have no rows.
+    ``terms`` has one row per entity, from ``entity_terms`` and ``with_geos``. Every entity with revenue history has
+    rows. Their ``status`` is "ok", "no_assumptions", which leaves only the direct forecast, or "short_history" if
+    there are too few months to backtest either.
     """
-    history = history_of(monthly)
-    direct = ensemble_forecast(history, horizon=horizon).selectExpr(
+    direct = ensemble_forecast(history_of(monthly), horizon=horizon).selectExpr(
         *ENTITY_MONTH,
+        "step",
         "forecast AS direct_revenue",
         "lower_80",
         "upper_80",
         f"if(status = 'ok', {add_known(f'weight_{member} * wape_{member}' for member in MODELS)}, NULL) AS direct_wape",
     )
+    both = direct.join(terms.selectExpr(*ENTITY, "true AS has_terms"), list(ENTITY), "left").join(
+        driver_statements(monthly, terms, horizon).drop("step"), list(ENTITY_MONTH), "left"
+    )
     by_drivers, directly = inverse_error("driver_wape"), inverse_error("direct_wape")
-    both = driver_statements(history, terms, horizon).join(direct, list(ENTITY_MONTH))
-    return derive(both, driver_weight=f"coalesce({by_drivers} / ({by_drivers} + {directly}), 1)").selectExpr(
+    driver_weight = f"if(revenue IS NULL, 0, coalesce({by_drivers} / ({by_drivers} + {directly}), 1))"
+    return derive(both, driver_weight=driver_weight).selectExpr(
         *ENTITY,
         "step",
         "month_start",
+        "if(revenue IS NOT NULL, 'ok', if(has_terms, 'short_history', 'no_assumptions')) AS status",
         *REVENUE_STREAMS,
         "revenue AS driver_revenue",
         "operating_income",
         "net_income",
         "cfo + cfi AS fcf",
         "cash",
+        "ppe_net",
+        "total_equity",
+        "opening_imbalance",
         "balance_check",
         "direct_revenue",
         "revenue - direct_revenue AS gap",
@@ -116,21 +82,83 @@ def driver_based_forecast(monthly: DataFrame, terms: DataFrame, horizon: int = H
         "driver_wape",
         "direct_wape",
         "driver_weight",
-        "driver_weight * revenue + (1 - driver_weight) * coalesce(direct_revenue, 0) AS reconciled_revenue",
+        "coalesce(direct_revenue + driver_weight * gap, revenue, direct_revenue) AS reconciled_revenue",
     )
 
 
 def _operating_months(predicted: DataFrame) -> DataFrame:
-    """Revenue, costs and capital spending from forecast drivers, by the planning model's formulas."""
-    currencies = {f"fx_{geo}": f"coalesce(fx_{geo}, geo_{geo}.fx_base, 1)" for geo in GEOS}
-    return derive(
-        derive(predicted, **currencies),
+    """Revenue, costs and capital spending from forecast drivers, by the planning model's formulas.
+
+    A line that has closed counts nothing, and one without drivers stays at its last reported amount. A function
+    without assumptions is paid as it last reported.
+    """
+    modelled = {
+        **{f"adsrev_{geo}": drivers.ADS_REVENUE[f"adsrev_{geo}"] for geo in GEOS},
+        "cloud_revenue": "cloud_customers * cloud_arpu_annual / 12",
+        "device_revenue": drivers.DEVICE_SALES["device_revenue"],
+        **{f"comp_{code}": f"hc_{code} * coalesce(function_{code}.monthly_pay, held.pay_{code})" for code in FUNCTIONS},
+    }
+    lines = {name: f"if(ended.{name}, 0, coalesce({formula}, held.{name}, 0))" for name, formula in modelled.items()}
+    lines |= {f"sbc_{code}": f"comp_{code} * coalesce(function_{code}.sbc_rate, held.sbc_rate)" for code in FUNCTIONS}
+    lines["device_cost"] = f"if(ended.device_revenue, 0, coalesce({drivers.DEVICE_SALES['device_cost']}, 0))"
+    inputs = derive(
+        predicted,
+        **{f"fx_{geo}": f"coalesce(fx_{geo}, geo_{geo}.fx_base, 1)" for geo in GEOS},
+        new_geo_revenue="if(ended.new_geo_revenue, 0, coalesce(new_geo_revenue, 0))",
+        marketing_spend="coalesce(marketing_spend, 0)",
         plan_month=f"{month_number('month_start')} - 12 * start_year",
-        cloud_revenue="cloud_customers * cloud_arpu_annual / 12",
         capex_mult="1",
-        **drivers.ADS_REVENUE,
-        **drivers.DEVICE_SALES,
-        **drivers.PAYROLL,
-        **drivers.VARIABLE_COSTS,
-        **drivers.CAPITAL_SPENDING,
+    )
+    formulas = drivers.ADS_REVENUE | drivers.DEVICE_SALES | drivers.PAYROLL | lines
+    return derive(inputs, **formulas, **drivers.VARIABLE_COSTS, **drivers.CAPITAL_SPENDING)
+
+
+def _reported_books(monthly: DataFrame) -> DataFrame:
+    """Per entity, all its capital ``spending`` by month, and the balances last ``reported`` up to its last revenue."""
+    last_revenue = "max(if(revenue IS NULL, NULL, month_start)) OVER (PARTITION BY entity_id)"
+    balances = {balance: f"{period_end(balance)} FILTER (WHERE month_start <= origin)" for balance in BALANCE_MEASURES}
+    purchase = record(month=month_number("month_start"), amount="capex")
+    return summarize(
+        derive(track_slice(monthly, [ACTUAL]), origin=last_revenue),
+        ENTITY,
+        reported=record(**balances),
+        spending=f"sort_array(collect_list({purchase}) FILTER (WHERE capex IS NOT NULL))",
+    )
+
+
+def _with_fixed_assets(coming: DataFrame) -> DataFrame:
+    """Add ``depreciation``, of past and coming purchases together, and ``ppe_net``."""
+    dated = derive(
+        derive(coming, this_month=month_number("month_start")),
+        owned="filter(spending, bought -> bought.month <= this_month - step)",
+        capex="coalesce(get(filter(spending, bought -> bought.month = this_month), 0).amount, capex)",
+    )
+    in_service = array_total("filter(owned, bought -> bought.month > this_month - useful_life_months).amount")
+    depreciated = derive(
+        statements.depreciate(dated, ENTITY, open_ended=False),
+        depreciation=f"depreciation + {in_service} / useful_life_months",
+    )
+    life_left = "greatest(1 - (this_month - step + 1 - bought.month) / useful_life_months, 0)"
+    book_value = array_total(f"transform(owned, bought -> bought.amount * {life_left})")
+    return statements.net_fixed_assets(depreciated, ENTITY, opening=f"coalesce(reported.ppe_net, {book_value})")
+
+
+def _with_equity(months: DataFrame) -> DataFrame:
+    """Add the balance sheet's totals. Equity opens as reported, or at the opening net assets if it never was."""
+    timeline = Timeline(ENTITY)
+    net_assets = """prior_cash + accounts_receivable - receivable_change + ppe_net - capex + depreciation + other_assets
+        - (accounts_payable - payable_change) - (deferred_revenue - deferred_change)"""
+    opened = derive(
+        derive(months, other_assets="coalesce(reported.other_assets, other_assets)"),
+        opening_net_assets=timeline.so_far(f"first({net_assets})"),
+        earned=timeline.so_far("sum(net_income + sbc)"),
+    )
+    reported_equity = "reported.total_equity, reported.paid_in_capital + reported.retained_earnings"
+    return derive(
+        opened,
+        **statements.BALANCE_TOTALS,
+        opening_equity=f"coalesce({reported_equity}, opening_net_assets)",
+        opening_imbalance="opening_net_assets - opening_equity",
+        total_equity="opening_equity + earned",
+        balance_check=statements.BALANCE_CHECK,
     )

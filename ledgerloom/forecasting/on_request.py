@@ -1,16 +1,19 @@
 """Serving a table of forecast requests, each for any track, measure and horizon."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.forecasting.ensemble import BOUNDS, ensemble_forecast
-from ledgerloom.forecasting.series import HORIZON
-from ledgerloom.functions.formulas import array_of, derive, one_of, quoted
+from ledgerloom.forecasting.series import FEATURE_DRIVERS, HORIZON
+from ledgerloom.functions.formulas import array_of, derive, one_of, quoted, summarize
 from ledgerloom.operators.joins import salted_lookup
-from ledgerloom.vocabulary import ACTUAL, MEASURES, TRACK
+from ledgerloom.operators.monthly import current_rows
+from ledgerloom.vocabulary import ACTUAL, MEASURES, TRACK, TRACK_MONTH
 
 REQUEST_DEFAULTS = {"scenario": ACTUAL, "measure_name": "revenue", "horizon": HORIZON}
 MAX_HORIZON = 18
 SERIES = (*TRACK, "measure_name", "horizon")
+TRACK_BUCKETS = 1 << 16
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -24,16 +27,35 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def forecast_on_request(requests: DataFrame, monthly: DataFrame) -> DataFrame:
+def requested_histories(asked: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The current ``value`` and the drivers of every month of each series in ``asked``, where that value is known.
+
+    Only measures that some request names are read, and wide rows are cut down before they are shuffled. For that,
+    tracks are hashed into a fixed number of buckets, and the measures asked of each bucket are broadcast.
+    """
+    measures = sorted(row.measure_name for row in asked.select("measure_name").distinct().collect()) or MEASURES[:1]
+    names, bucket = array_of(map(quoted, measures)), f"pmod(hash({', '.join(TRACK)}), {TRACK_BUCKETS})"
+    places = f"collect_set(tinyint(array_position({names}, measure_name)))"
+    wanted = F.broadcast(summarize(derive(asked, bucket=bucket), ["bucket"], places=places))
+    cells = derive(derive(submissions, bucket=bucket).join(wanted, "bucket"), place="explode(places)").selectExpr(
+        *TRACK_MONTH,
+        "submission_id",
+        f"element_at({names}, place) AS measure_name",
+        f"element_at({array_of(measures)}, place) AS value",
+        *FEATURE_DRIVERS,
+    )
+    versions = cells.join(asked, [*TRACK, "measure_name"])
+    return current_rows(versions, (*SERIES, "month_start")).where("value IS NOT NULL")
+
+
+def forecast_on_request(requests: DataFrame, submissions: DataFrame) -> DataFrame:
     """One row per step of each request that can be served, and a single row with step 0 and the reason otherwise.
 
-    A series is fitted once, however many requests ask for it.
+    ``submissions`` may hold several versions of a month. A series is fitted once, however many requests ask for it.
     """
     checked = validate_requests(requests)
-    asked = checked.where("fault IS NULL").select(*SERIES).distinct()
-    asked = derive(asked, place=f"int(array_position({array_of(map(quoted, MEASURES))}, measure_name))")
-    history = derive(monthly.join(asked, list(TRACK)), value=f"element_at({array_of(MEASURES)}, place)")
-    forecasts = ensemble_forecast(history.where("value IS NOT NULL"), keys=SERIES, target="value", horizon="horizon")
+    history = requested_histories(checked.where("fault IS NULL").select(*SERIES).distinct(), submissions)
+    forecasts = ensemble_forecast(history, keys=SERIES, target="value", horizon="horizon")
     served = salted_lookup(checked, forecasts.where("status = 'ok'"), SERIES, "request_id")
     return served.selectExpr(
         "request_id",

@@ -4,11 +4,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.forecasting import driver_based, ensemble, on_request, series, walk_forward
+from ledgerloom.forecasting import driver_based, ensemble, on_request, reforecast, series, walk_forward
 from ledgerloom.forecasting.members import MODELS, RULES, predict
 from ledgerloom.operators.statements import entity_terms
 from ledgerloom.plans.drivers import with_geos
-from ledgerloom.queries.inputs import current_months
+from ledgerloom.queries.inputs import current_months, month_versions
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_MONTH
 
@@ -71,7 +71,12 @@ def ensemble_forecast(
 def forecast_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ensemble forecast for every valid request, and the reason for every request that cannot be served."""
     requests = read_table(spark, data_dir, "forecast_requests")
-    return on_request.forecast_on_request(requests, current_months(spark, data_dir))
+    return on_request.forecast_on_request(requests, month_versions(spark, data_dir))
+
+
+def midyear_reforecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget, mid-year forecast and actual revenue side by side, for every entity and budget year."""
+    return reforecast.midyear_reforecast(current_months(spark, data_dir))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ def current_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(OutputFolder(spark, warehouse)) if warehouse else submitted_months(spark, data_dir)
 
 
+def month_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``current_months`` chooses from, for analyses that narrow the rows before they pick the current ones."""
+    warehouse = spark.conf.get(WAREHOUSE_SETTING, None)
+    return current_months(spark, data_dir) if warehouse else read_table(spark, data_dir, "monthly_financials")
+
+
 def projected_months(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -> DataFrame:
     """Every entity projected under the base plan and each what-if of the scenario library."""
     assumptions, library = run_together(

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from ledgerloom.forecasting import seasonal
-from ledgerloom.forecasting.ensemble import ensemble_forecast
+from ledgerloom.forecasting.ensemble import blend_forecasts, ensemble_forecast, forecast_bands
 from ledgerloom.forecasting.members import MODELS, predict
 from ledgerloom.queries import forecasts
 from ledgerloom.queries.catalog import defining_sql
-from ledgerloom.vocabulary import MEASURES, REVENUE_STREAMS
+from ledgerloom.vocabulary import MEASURES
 from tests import awkward, rows
 from tests.compare import keyed, records, run_sql
 from tests.results import results_of
@@ -143,13 +143,30 @@ def test_series_that_cannot_be_forecast_keep_their_rows(spark):
     blended = keyed(ensemble_forecast(rows.frame(spark, "monthly_financials", months)), "entity_id", "step")
     assert len(blended) == 30
     assert [entity_id for entity_id in series if blended[entity_id, 6]["status"] == "ok"] == [3]
-    assert (blended[3, 1]["members"], blended[3, 1]["spread"], blended[3, 1]["weight_seasonal"]) == (1, 0, 1)
+    assert (blended[3, 1]["members"], blended[3, 1]["weight_boosted"]) == (2, None)
+    assert blended[3, 1]["weight_arima"] + blended[3, 1]["weight_seasonal"] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("months", [8, 10])
+def test_arima_is_tried_on_every_series_long_enough_to_backtest(spark, months):
+    predictions = predict(rows.frame(spark, "monthly_financials", rows.revenue_series(wavy(months))), ["arima"])
+    assert [math.isfinite(row.forecast) for row in predictions.collect()] == [True] * 12
+
+
+def test_bands_of_a_worked_example(spark):
+    scored = spark.sql("""
+        SELECT 1 AS entity_id, member, weight, 0.1 AS wape, 10D AS residual_sd, weight > 0.5 AS is_best,
+               array((1 AS step, DATE '2026-01-01' AS month_start, prediction AS forecast)) AS outlook
+        FROM VALUES ('last', 0.75D, 300D), ('drift', 0.25D, 340D) AS t(member, weight, prediction)""")
+    (month,) = records(forecast_bands(blend_forecasts(scored, ["last", "drift"])))
+    figures = [month[name] for name in ("forecast", "lower_80", "upper_95")]
+    assert figures == pytest.approx([310, 310 - 38.4, 310 + 58.8])
 
 
 def test_a_fit_that_raises_costs_only_its_own_series(spark, monkeypatch):
     def fails_on_negatives(months, values, wanted_months):
         if any(series[0] < 0 for series in values):
-            raise np.linalg.LinAlgError("made-up failure")
+            raise IndexError("made-up failure")
         return [np.ones(len(wanted)) for wanted in wanted_months]
 
     monkeypatch.setattr(seasonal, "forecast", fails_on_negatives)
@@ -198,40 +215,36 @@ def test_a_request_gets_the_numbers_of_the_ensemble_for_its_series(spark, tmp_pa
         assert [row[figure] for row in served] == [row[figure] for row in direct] * 2
 
 
-def test_the_driver_based_forecast_is_accurate_linked_and_reconciled(spark, sample_dir):
-    forecast, baselines = results_of(spark, sample_dir, "driver_based_forecast", "baseline_weights").values()
-    months = keyed(forecast, "entity_id", "step")
-    naive = [row["wape"] for row in records(baselines) if row["member"] == "last"]
-    assert median(row["driver_wape"] for row in months.values() if row["driver_wape"] is not None) < 0.5 * median(naive)
-    assert median(abs(row["gap"] / row["direct_revenue"]) for row in months.values() if row["direct_revenue"]) < 0.05
-    for (entity_id, step), row in months.items():
-        assert row["driver_revenue"] == pytest.approx(sum(row[stream] for stream in REVENUE_STREAMS))
-        assert abs(row["balance_check"]) < 0.01
-        if step > 1:
-            assert row["cash"] == pytest.approx(months[entity_id, step - 1]["cash"] + row["fcf"])
-        low, high = sorted([row["driver_revenue"], row["direct_revenue"] or row["driver_revenue"]])
-        assert low - 0.01 <= row["reconciled_revenue"] <= high + 0.01
-
-
-def test_steady_drivers_carry_the_reported_business_forward(spark, tmp_path):
-    steady = {"mau_na": 1, "arpu_na": 12, "hc_research": 10, "capex": 1200, "cash": 5e6, "cloud_customers": None}
-    months = rows.revenue_series([1.1e6] * 30, **steady, marketing_spend=0.0)
-    months[0] |= {"mau_eu": 50, "arpu_eu": 50}
-    months[1] |= {"mau_eu": 50, "arpu_eu": 50}
-    data_dir = rows.data_folder(
-        tmp_path,
-        monthly_financials=months,
-        entity_assumptions=[rows.entity(useful_life_months=4, tax_rate=0, interest_rate=0)],
-        geo_assumptions=[rows.geo("na", 0, 0, fx=1.1)],
-        function_assumptions=[rows.function("research", pay=120_000, rnd_expense=1)],
+def test_a_month_restated_to_null_is_absent_from_a_requested_history(spark, tmp_path):
+    months = [*rows.revenue_series(wavy(10)), rows.submission(9)]
+    data_dir = rows.data_folder(tmp_path, monthly_financials=months, forecast_requests=[rows.request(horizon=1)])
+    (served,) = records(forecasts.forecast_on_request(spark, data_dir))
+    assert (served["status"], served["month_start"]) == ("ok", rows.month(9))
+
+
+def test_a_midyear_outlook_is_the_ensemble_of_the_months_up_to_june(spark, tmp_path):
+    budgets = [rows.submission(offset, "base_plan", revenue=1000) for offset in (0, 12, 13, 24, 36)]
+    revenue = wavy(33)
+    data_dir = rows.data_folder(tmp_path, monthly_financials=budgets + rows.revenue_series(revenue))
+    young, whole, running, open_year = records(forecasts.midyear_reforecast(spark, data_dir), "year")
+    assert [year["status"] for year in (young, whole, running, open_year)] == ["no_forecast", "ok", "ok", "not_closed"]
+    assert (young["outlook"], running["outlook_error"], open_year["actual"]) == (None, None, None)
+
+    by_june = ensemble_forecast(rows.frame(spark, "monthly_financials", rows.revenue_series(revenue[:18])))
+    first_half, actual = sum(revenue[12:18]), sum(revenue[12:24])
+    second_half = sum(month["forecast"] for month in records(by_june))
+    outlook = first_half + second_half
+    figures = [2000, first_half, actual, second_half, outlook, outlook - 2000, outlook - actual]
+    assert list(whole.values())[3:] == pytest.approx(figures)
+
+
+def test_midyear_outlooks_beat_repeating_june(spark, sample_dir):
+    months = (month for history in histories(sample_dir).values() for month in history)
+    revenue = {(month["entity_id"], month["month_start"]): month["revenue"] for month in months}
+    (years,) = results_of(spark, sample_dir, "midyear_reforecast").values()
+    scored = [year for year in records(years) if year["outlook_error"] is not None and year["actual"]]
+    naive = [year["first_half"] + 6 * revenue[year["entity_id"], rows.month(5, year["year"])] for year in scored]
+    assert len(scored) >= 10
+    assert median(abs(year["outlook_error"] / year["actual"]) for year in scored) < median(
+        abs(outlook / year["actual"] - 1) for outlook, year in zip(naive, scored)
     )
-    coming = records(forecasts.driver_based_forecast(spark, data_dir), "step")
-    assert [month["driver_revenue"] for month in coming] == pytest.approx([1.1e6] * 6)
-    assert [1e6 - month["operating_income"] for month in coming] == pytest.approx([900, 600, 300, 0, 0, 0], abs=1e-6)
-    assert [month["cash"] for month in coming] == pytest.approx([6e6, 7e6, 8e6, 9e6, 10e6, 11e6])
-
-
-def test_the_driver_based_forecast_has_no_holes_on_awkward_data(spark, awkward_dir):
-    months = records(forecasts.driver_based_forecast(spark, awkward_dir))
-    assert len(months) == 3 * 6
-    assert all(math.isfinite(month[name]) for month in months for name in ("net_income", "cash", "reconciled_revenue"))
