@@ -1,22 +1,31 @@
-"""Outputs for people and dashboards: the report pack and the KPI feed."""
+"""Outputs for people and dashboards: the report pack, the KPI feed and one KPI table per audience."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.formatting import render
-from ledgerloom.functions.formulas import derive
+from ledgerloom.functions.formulas import array_of, derive, quoted, total
+from ledgerloom.functions.periods import quarter_start
 from ledgerloom.narration.reports import REPORT_KINDS, render_reports
-from ledgerloom.operators.dashboards import json_records
+from ledgerloom.operators.dashboards import AUDIENCES, audience_columns, json_records
 from ledgerloom.operators.kpis import KPIS
 from ledgerloom.operators.rollups import FLOWS, STOCKS
+from ledgerloom.sources.formats import PAGE_BREAK
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.schemas import ddl, doubles
+from ledgerloom.vocabulary import ENTITY_QUARTER, TRACK_QUARTER
 
 REPORTS = "reports"
-# A stored report is its Markdown under a one-line comment that says whose it is.
-PAGE = "<!-- {report_name} entity {entity_id} -->\n{markdown}"
+REPLACED_REPORTS = "replaced_reports"
+REPORT_KEY = (*ENTITY_QUARTER, "kind")
+REPORT_FOLDERS = ("kind", "quarter")
+# A stored report is its Markdown under a one-line comment that says whose it is and which figures it was made from.
+PAGE = "<!-- {report_name} entity {entity_id} revenue {revenue_text} growth {growth_text} -->\n{escaped}"
+# A page break inside a report is stored as a character reference, which Markdown shows as the character itself.
+ESCAPES = {"&#": "&#38;#", PAGE_BREAK: "&#12;"}
 
 KPI_FEED = "kpi_records"
 FEED_COLUMNS = {"entity_id": "bigint", "scenario": "string", "quarter": "string", **doubles(*FLOWS, *STOCKS, *KPIS)}
@@ -30,23 +39,48 @@ def write_reports(
     They lie in ``reports/kind=<kind>/quarter=<quarter>`` as UTF-8 Markdown, with a page break after each entity's
     report. A file per report would mean millions of tiny files.
     """
-    pages = render_reports(monthly, entity_assumptions, kinds).selectExpr(f"{render(PAGE)} AS page", "kind", "quarter")
-    output.write(REPORTS, pages, partition_by=["kind", "quarter"], file_format="pages")
+    output.write(REPORTS, _pages(render_reports(monthly, entity_assumptions, kinds)), REPORT_FOLDERS, "pages")
     return read_reports(output)
 
 
+def refresh_reports(
+    output: OutputFolder, monthly: DataFrame, entity_assumptions: DataFrame, quarters: Sequence[str]
+) -> DataFrame:
+    """Render and store the reports of the given quarters only, and return all stored reports as read back.
+
+    Each report's ``outcome`` is "added", "replaced" or, in other quarters, whose files are not touched, "kept". After
+    a stop, the same refresh must be run again before the reports can be read.
+    """
+    quarters = sorted(set(quarters), key=quarter_start)
+    refreshing, chosen = f"refreshing {' '.join(quarters)}", F.col("quarter").isin(quarters)
+    if output.state(REPORTS) != refreshing:
+        output.write(REPLACED_REPORTS, read_reports(output).where(chosen).select(*REPORT_KEY))
+    pages = _pages(render_reports(monthly, entity_assumptions, only_quarters=quarters))
+    output.write_over(REPORTS, pages, REPORT_FOLDERS, "pages", refreshing)
+
+    replaced = derive(output.read(REPLACED_REPORTS), outcome="'replaced'")
+    outcome = F.when(chosen, F.coalesce("outcome", F.lit("added"))).otherwise("kept").alias("outcome")
+    reports = read_reports(output).join(replaced, list(REPORT_KEY), "left")
+    return reports.select(*REPORT_KEY, "report_name", outcome, "revenue", "revenue_yoy", "markdown")
+
+
 def read_reports(output: OutputFolder) -> DataFrame:
     """The stored reports, one per row. A filter on ``kind`` or ``quarter`` reads only the matching folders."""
     pages = output.read(REPORTS, "page string", "pages")
     if "kind" not in pages.columns:
         # An empty pack has no folders from which the two columns could be discovered.
         pages = derive(pages, kind="string(NULL)", quarter="string(NULL)")
-    return pages.selectExpr(
-        "bigint(substring_index(substring_index(page, ' ', 4), ' ', -1)) AS entity_id",
+    markdown = r"substring(page, instr(page, '\n') + 1)"
+    for text, escape in reversed(ESCAPES.items()):
+        markdown = f"replace({markdown}, {quoted(escape)}, {quoted(text)})"
+    return derive(pages, header=r"split(substring_index(page, '\n', 1), ' ')").selectExpr(
+        "bigint(header[3]) AS entity_id",
         "quarter",
         "kind",
-        "substring_index(substring_index(page, ' ', 2), ' ', -1) AS report_name",
-        r"substring(page, instr(page, '\n') + 1) AS markdown",
+        "header[1] AS report_name",
+        "try_cast(header[5] AS double) AS revenue",
+        "try_cast(header[7] AS double) AS revenue_yoy",
+        f"{markdown} AS markdown",
     )
 
 
@@ -65,3 +99,35 @@ def write_kpi_feed(output: OutputFolder, kpis: DataFrame) -> DataFrame:
     """Replace the feed of one JSON ``record`` per line; return the lines as read back, with their ``parsed`` values."""
     lines = output.write(KPI_FEED, json_records(kpis.selectExpr(*FEED_COLUMNS)), file_format="lines")
     return lines.withColumn("parsed", F.from_json("record", ddl(FEED_COLUMNS), {"mode": "FAILFAST"}))
+
+
+def write_audience_extracts(output: OutputFolder, kpis: DataFrame) -> DataFrame:
+    """Replace ``audiences/<audience>``, a wide table of the figures on each audience's list that ``kpis`` has.
+
+    Returns one row per audience, describing its table as read back and naming the listed figures that were skipped.
+    """
+    shown = {audience: audience_columns(kpis, audience) for audience in AUDIENCES}
+    # The source is computed once, however many audiences read it.
+    source = output.write("audience_source", kpis.select(*TRACK_QUARTER, *sorted(set().union(*shown.values()))))
+    tables = {f"audiences/{audience}": source.select(*TRACK_QUARTER, *columns) for audience, columns in shown.items()}
+    return reduce(DataFrame.union, map(_describe_extract, shown, output.write_all(tables).values()))
+
+
+def _describe_extract(audience: str, table: DataFrame) -> DataFrame:
+    present = audience_columns(table, audience)
+    lists = {"kpis": present, "skipped": [kpi for kpi in AUDIENCES[audience] if kpi not in present]}
+    return table.selectExpr(
+        f"{quoted(audience)} AS audience",
+        *(f"cast({array_of(map(quoted, kpis))} AS array<string>) AS {name}" for name, kpis in lists.items()),
+        "count(*) AS row_count",
+        f"{' + '.join(['0L', *(f'count({kpi})' for kpi in present)])} AS values_filled",
+        f"{' + '.join(['0D', *(total(f'abs({kpi})') for kpi in present)])} AS control_total",
+    )
+
+
+def _pages(reports: DataFrame) -> DataFrame:
+    escaped = "markdown"
+    for text, escape in ESCAPES.items():
+        escaped = f"replace({escaped}, {quoted(text)}, {quoted(escape)})"
+    figures = {"revenue_text": "nvl(string(revenue), 'none')", "growth_text": "nvl(string(revenue_yoy), 'none')"}
+    return derive(reports, escaped=escaped, **figures).selectExpr(f"{render(PAGE)} AS page", *REPORT_FOLDERS)

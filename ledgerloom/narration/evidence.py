@@ -8,20 +8,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.formulas import derive, one_of, period_end, record, summarize, total
+from ledgerloom.functions.formulas import derive, one_of, period_end, record, total
 from ledgerloom.narration.intents import BUDGET, COST, FORECAST, REVENUE, VARIANCE
 from ledgerloom.narration.outlook import revenue_outlook
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.kpis import KPIS
-from ledgerloom.operators.monthly import DISTINCT_NOTES, in_month_order, track_slice, with_quarter
+from ledgerloom.operators.monthly import DISTINCT_NOTES
 from ledgerloom.operators.variance import (
     COMP_BRIDGE,
     HEADLINE_LINES,
     REVENUE_BRIDGE,
-    variance_review,
+    reviewed_actuals,
     with_contributors,
 )
-from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER
+from ledgerloom.vocabulary import ENTITY, ENTITY_QUARTER
 
 TOPIC = (*ENTITY_QUARTER, "intent")
 
@@ -58,7 +58,7 @@ def gather_evidence(topics: DataFrame, monthly: DataFrame) -> DataFrame:
 
     Models are fitted only for entities that ask about the forecast.
     """
-    quarters = with_contributors(variance_review(monthly)).join(_reported_quarters(monthly), list(ENTITY_QUARTER))
+    quarters = with_contributors(_reviewed_quarters(monthly))
     outlooks = revenue_outlook(monthly.join(topics.where(f"intent = '{FORECAST}'"), list(ENTITY), "left_semi"))
     found = topics.join(quarters, list(ENTITY_QUARTER), "left").join(outlooks, list(ENTITY), "left")
 
@@ -101,14 +101,10 @@ def evidence_pack(asked: DataFrame, monthly: DataFrame) -> DataFrame:
     return per_topic(asked, monthly, flatten)
 
 
-def _reported_quarters(monthly: DataFrame) -> DataFrame:
-    """The efficiency ratios and event notes of every quarter of actuals, in a single aggregation."""
-    flows = ("revenue", "operating_income", "rnd_expense", "snm_expense", "capex", "sbc")
-    quarters = summarize(
-        with_quarter(in_month_order(track_slice(monthly, [ACTUAL]), ENTITY)),
-        ENTITY_QUARTER,
-        **{flow: total(flow) for flow in flows},
-        headcount_total=period_end("headcount_total"),
-        event_notes=DISTINCT_NOTES,
-    )
+def _reviewed_quarters(monthly: DataFrame) -> DataFrame:
+    """The review of every quarter with actuals and a plan, with the actuals' efficiency ratios and event notes."""
+    names = ("revenue", "operating_income", "rnd_expense", "snm_expense", "capex", "sbc")
+    flows = {flow: total(flow) for flow in names}
+    figures = {**flows, "headcount_total": period_end("headcount_total"), "event_notes": DISTINCT_NOTES}
+    quarters = reviewed_actuals(monthly, figures).where("has_plan")
     return derive(quarters, **{kpi: KPIS[kpi] for kpi in SECTION_FIGURES["efficiency"]}).drop(*flows)

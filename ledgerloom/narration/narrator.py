@@ -1,8 +1,8 @@
 """Answers worded by a language model, checked against their evidence.
 
 The library ships no model and calls no service. A *narrator* is any function from a prompt to a reply, supplied by
-the caller and run on the executors. Its reply is used only if it is short and quotes nothing but the computed figures;
-in every other case the template answer stands.
+the caller and run on the executors. It never writes a figure itself: it cites computed facts by name. Its reply is
+used only if it passes the checks of ``grounding``; in every other case the template answer stands.
 """
 
 import logging
@@ -11,11 +11,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.formatting import render, render_each
-from ledgerloom.functions.formulas import derive, quoted
+from ledgerloom.functions.formatting import render
+from ledgerloom.functions.formulas import derive, quoted, record
+from ledgerloom.narration import grounding
 from ledgerloom.narration.answers import with_answers
 from ledgerloom.narration.evidence import TOPIC, per_topic
 from ledgerloom.session import spread_evenly
@@ -23,16 +25,52 @@ from ledgerloom.session import spread_evenly
 Narrator = Callable[[str], str]
 
 NARRATOR_SETTING = "spark.ledgerloom.narrator"
-WORD_LIMIT = 180
 CALLS_PER_TASK = 4
 PROMPT = (
-    f"Answer a finance executive's question about {{intent_title}} in fewer than {WORD_LIMIT} words. Start with the "
-    "conclusion. Quote figures exactly as the briefing writes them, and do not work out any of your own.\n\n"
-    "Briefing:\n{briefing}"
+    "Answer a finance executive's question about {subject} in fewer than {limit} words, facts included. Start with "
+    "what matters most. State a fact only by writing its name in braces, which will be replaced by the whole clause. "
+    "Use your own words just to link facts: no amounts, no account lines, and nothing about what rose or fell.\n\n"
+    "Facts:\n{facts}"
 )
-LINE_BRIEFING = "{item.line}: {item.actual:money} against {item.plan:money}, a difference of {item.variance:money}"
-# A number with whatever sign, currency and unit are attached to it.
-FIGURE = r"[-+]?\$?-?\d+(?:[.,]\d+)*(?:[%BMK]| ?(?:thousand|million|billion|trillion))?"
+# The facts that a topic offers if the part of its evidence named first is there, each as a clause.
+FACTS = {
+    "revenue": {
+        "ads_revenue": "ads revenue was {revenue.ads_actual:money} against a plan of {revenue.ads_plan:money}",
+        "ads_variance": "ads revenue differed from plan by {revenue.ads_variance:money}",
+        "volume_effect": "user volume moved ads revenue by {revenue.volume_effect:money}",
+        "price_effect": "price moved ads revenue by {revenue.price_effect:money}",
+        "fx_effect": "currency moved ads revenue by {revenue.fx_effect:money}",
+    },
+    "revenue.best_geo": {
+        "best_geo": "{revenue.best_geo:code} did best against plan ({revenue.best_variance:money})",
+        "worst_geo": "{revenue.worst_geo:code} did worst against plan ({revenue.worst_variance:money})",
+    },
+    "pay": {
+        "pay_variance": "cash pay differed from plan by {pay.comp_variance:money}",
+        "headcount_effect": "headcount moved cash pay by {pay.headcount_effect:money}",
+        "rate_effect": "pay per head moved cash pay by {pay.rate_effect:money}",
+    },
+    "lines": {
+        "period": "the quarter {quarter}",
+        "revenue_variance": "revenue differed from plan by {lines.revenue_variance:money}",
+        "operating_income_variance": "operating income differed from plan by {lines.operating_income_variance:money}",
+        "net_income_variance": "net income differed from plan by {lines.net_income_variance:money}",
+    },
+    "efficiency": {
+        "operating_margin": "the operating margin was {efficiency.operating_margin:percent}",
+        "rnd_share": "R&D took {efficiency.rnd_pct_revenue:percent} of revenue",
+        "snm_share": "sales and marketing took {efficiency.snm_pct_revenue:percent} of revenue",
+        "capex_share": "capital spending took {efficiency.capex_pct_revenue:percent} of revenue",
+        "revenue_per_head": "yearly revenue per head was {efficiency.revenue_per_head:money}",
+    },
+    "forecast": {
+        "outlook": "the revenue forecast by month is {months_text}",
+        "model_weights": "the forecast weighs its models as {weights_text}",
+    },
+}
+
+# The checks travel with the task, so executors need only the narrator itself.
+cloudpickle.register_pickle_by_value(grounding)
 
 
 def configured_narrator(spark: SparkSession) -> Narrator | None:
@@ -48,49 +86,42 @@ def narrated_answers(asked: DataFrame, monthly: DataFrame, narrator: Narrator |
     """
 
     def narrate(evidence: DataFrame) -> DataFrame:
-        lines = render_each("lines.by_line", LINE_BRIEFING, "\n")
-        briefed = derive(with_answers(evidence), briefing=f"concat_ws('\\n\\n', answer, {lines})")
-        checked = derive(_with_replies(briefed, narrator), fallback_reason=_fallback_reason(narrator))
-        return checked.selectExpr(
+        narrated = _with_narration(with_answers(evidence), narrator)
+        return derive(narrated, fallback_reason="if(status = 'ok', narration.fault, 'no_data')").selectExpr(
             *TOPIC,
             "status",
             "if(fallback_reason IS NULL, 'model', 'template') AS backend",
             "fallback_reason",
-            "if(fallback_reason IS NULL, reply, answer) AS answer",
+            "if(fallback_reason IS NULL, narration.text, answer) AS answer",
         )
 
     return per_topic(asked, monthly, narrate)
 
 
-def _with_replies(briefed: DataFrame, narrator: Narrator | None) -> DataFrame:
+def _with_narration(answered: DataFrame, narrator: Narrator | None) -> DataFrame:
+    """Add the struct ``narration``, which holds either a checked ``text`` or its ``fault``."""
     if narrator is None:
-        return derive(briefed, reply="string(NULL)")
+        return derive(answered, narration=record(text="string(NULL)", fault="'no_narrator'"))
 
-    def ask(prompt: str | None) -> str | None:
+    def ask(subject: str, facts: dict[str, str]) -> tuple[str | None, str | None]:
+        listed = "\n".join(f"{{{name}}}: {clause}" for name, clause in facts.items())
+        prompt = PROMPT.format(subject=subject, limit=grounding.WORD_LIMIT, facts=listed)
         try:
-            return prompt and narrator(prompt).strip()
+            reply = narrator(prompt).strip() if facts else None
         except Exception:
             logging.getLogger("ledgerloom").exception("The narrator failed, so the template answer is used")
-            return None
+            reply = None
+        return grounding.ground(reply, facts)
 
-    def ask_all(prompts: pd.Series) -> pd.Series:
+    def ask_all(subjects: pd.Series, facts: pd.Series) -> pd.DataFrame:
         with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
-            return pd.Series(list(pool.map(ask, prompts)), dtype=object)
-
-    prompt = F.expr(f"if(status = 'ok', {render(PROMPT)}, NULL)")
-    spread = spread_evenly(briefed, TOPIC)
-    return spread.withColumn("reply", F.pandas_udf(ask_all, "string").asNondeterministic()(prompt))
-
-
-def _fallback_reason(narrator: Narrator | None) -> str:
-    def matches(text: str, pattern: str) -> str:
-        return f"regexp_extract_all({text}, {quoted(pattern)}, 0)"
-
-    words = matches("reply", r"\S+")
-    return f"""CASE
-        WHEN status != 'ok' THEN 'no_data'
-        WHEN {narrator is None} THEN 'no_narrator'
-        WHEN coalesce(reply, '') = '' THEN 'narrator_failed'
-        WHEN size({words}) >= {WORD_LIMIT} THEN 'too_long'
-        WHEN size(array_except({matches("reply", FIGURE)}, {matches("briefing", FIGURE)})) > 0 THEN 'unsupported_figure'
-    END"""
+            return pd.DataFrame(pool.map(ask, subjects, facts), columns=["text", "fault"], dtype=object)
+
+    clauses = (
+        f"{quoted(name)}, if({evidence} IS NULL, NULL, {render(clause)})"
+        for evidence, facts in FACTS.items()
+        for name, clause in facts.items()
+    )
+    facts = F.expr(f"map_filter(map({', '.join(clauses)}), (name, clause) -> clause IS NOT NULL)")
+    narrate = F.pandas_udf(ask_all, "text string, fault string").asNondeterministic()
+    return spread_evenly(answered, TOPIC).withColumn("narration", narrate("intent_title", facts))

@@ -3,19 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.formatting import figures_of, format_money, format_percent, render, render_each
-from ledgerloom.functions.formulas import array_of, derive, quoted, record
+from ledgerloom.functions.formulas import array_of, derive, period_end, quoted, record, total
 from ledgerloom.narration.outlook import months_text, revenue_outlook, weights_text
-from ledgerloom.operators.kpis import quarterly_kpis
+from ledgerloom.operators.kpis import EFFICIENCY, SEGMENT_DRAG, compute_kpis, quarterly_kpis
 from ledgerloom.operators.monthly import track_slice
-from ledgerloom.operators.variance import variance_review
-from ledgerloom.sources.formats import PAGE_BREAK
+from ledgerloom.operators.variance import reviewed_actuals
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER
 
 # The kinds of report, and how their names begin.
 REPORT_KINDS = {"qbr": "QBR", "board": "Board", "earnings": "Earnings"}
 
+# The KPIs that reports quote, and the quarterly figures behind them.
+QUOTED_KPIS = ("operating_margin", "fcf", "fcf_margin", "revenue_yoy", "rule_of_40", "nrr", *EFFICIENCY, *SEGMENT_DRAG)
+QUOTED_FIGURES = {
+    **{flow: total(flow) for flow in ("revenue", "operating_income", "frontier_operating_income", "cfo", "cfi")},
+    **{cost: total(cost) for cost in ("rnd_expense", "snm_expense", "capex", "sbc")},
+    **{stock: period_end(stock) for stock in ("headcount_total", "cloud_arpu_annual")},
+}
+
 REVIEW_HEADLINE = """\
 - Revenue: {revenue:money}, a change of {revenue_yoy:percent} on the year
 - Margins: {operating_margin:percent} operating, {fcf_margin:percent} free cash flow
@@ -90,14 +98,14 @@ EARNINGS_FIGURES = {
 
 def business_review(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
     """The review of every quarter with actuals and a plan, beside the figures of each of its four sections."""
-    reviews = _with_review(_reported_quarters(monthly, entity_assumptions), monthly, "inner")
+    reviews = _with_review(_reported_quarters(monthly, entity_assumptions).where("has_plan"))
     sections = ("headline", "verdict", "bridge", "pl_table", "efficiency")
     return reviews.selectExpr(*ENTITY_QUARTER, *sections, "qbr AS markdown")
 
 
 def board_report(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
     """Every business review followed by the entity's revenue outlook, which is made from its whole history."""
-    boards = _with_board(_with_review(_reported_quarters(monthly, entity_assumptions), monthly, "inner"), monthly)
+    boards = _with_board(_with_review(_reported_quarters(monthly, entity_assumptions).where("has_plan")), monthly)
     return boards.selectExpr(
         *ENTITY_QUARTER,
         "headline",
@@ -110,20 +118,29 @@ def board_report(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFrame
 
 def earnings_summary(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
     """A one-paragraph summary of every quarter with actuals, beside its figures. No plan is needed."""
-    summaries = _with_earnings(_reported_quarters(monthly, entity_assumptions))
+    summaries = _with_earnings(_with_label(quarterly_kpis(track_slice(monthly, [ACTUAL])), entity_assumptions))
     return summaries.selectExpr(*ENTITY_QUARTER, *EARNINGS_FIGURES, "earnings AS markdown")
 
 
 def render_reports(
-    monthly: DataFrame, entity_assumptions: DataFrame, kinds: Sequence[str] = tuple(REPORT_KINDS)
+    monthly: DataFrame,
+    entity_assumptions: DataFrame,
+    kinds: Sequence[str] = tuple(REPORT_KINDS),
+    only_quarters: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per report of the given kinds. KPIs, bridges and forecasts are computed once, and only if needed."""
+    """One row per report of the given kinds, with the ``revenue`` and ``revenue_yoy`` that it was made from.
+
+    KPIs, bridges and forecasts are computed once, and only if needed. With ``only_quarters``, growth and the outlook
+    still come from all history, but no other quarter is rendered.
+    """
     unknown = [kind for kind in kinds if kind not in REPORT_KINDS]
     if unknown or not kinds:
         raise ValueError(f"Unknown report kind {unknown}; choose from {', '.join(REPORT_KINDS)}")
     quarters = _with_earnings(_reported_quarters(monthly, entity_assumptions))
+    if only_quarters is not None:
+        quarters = quarters.where(F.col("quarter").isin(list(only_quarters)))
     if "qbr" in kinds or "board" in kinds:
-        quarters = _with_review(quarters, monthly, "left")
+        quarters = _with_review(quarters)
     if "board" in kinds:
         quarters = _with_board(quarters, monthly)
     reports = array_of(
@@ -131,25 +148,29 @@ def render_reports(
         for kind, name in REPORT_KINDS.items()
         if kind in kinds
     )
-    return quarters.selectExpr(*ENTITY_QUARTER, f"inline({reports})").where("markdown IS NOT NULL")
+    rendered = quarters.selectExpr(*ENTITY_QUARTER, "revenue", "revenue_yoy", f"inline({reports})")
+    return rendered.where("markdown IS NOT NULL")
 
 
 def _reported_quarters(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
-    names = entity_assumptions.select(*ENTITY, "entity_name")
-    named = quarterly_kpis(track_slice(monthly, [ACTUAL])).join(names, list(ENTITY), "left")
-    name = f"replace(entity_name, {quoted(PAGE_BREAK)}, ' ')"
-    return derive(named, entity_label=f"coalesce({name}, concat('Entity ', entity_id))")
+    quarters = compute_kpis(reviewed_actuals(monthly, QUOTED_FIGURES), ENTITY, QUOTED_KPIS)
+    return _with_label(quarters, entity_assumptions)
 
 
-def _with_review(quarters: DataFrame, monthly: DataFrame, how: str) -> DataFrame:
+def _with_label(quarters: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
+    named = quarters.join(entity_assumptions.select(*ENTITY, "entity_name"), list(ENTITY), "left")
+    return derive(named, entity_label="coalesce(entity_name, concat('Entity ', entity_id))")
+
+
+def _with_review(quarters: DataFrame) -> DataFrame:
     sections = {"headline": REVIEW_HEADLINE, "bridge": REVIEW_BRIDGE, "efficiency": REVIEW_EFFICIENCY}
     return derive(
-        quarters.join(variance_review(monthly), list(ENTITY_QUARTER), how),
+        quarters,
         verdict="CASE WHEN rule_of_40 >= 40 THEN 'above' WHEN rule_of_40 < 40 THEN 'below' END",
         verdict_text="coalesce(concat(verdict, ' the bar'), 'not rated')",
         **{name: f"concat_ws(' | ', {', '.join(figures_of(template))})" for name, template in sections.items()},
         pl_table=render_each("by_line", REVIEW_LINE, "\n"),
-        qbr=f"if(by_line IS NULL, NULL, {render(REVIEW)})",
+        qbr=f"if(has_plan, {render(REVIEW)}, NULL)",
     )
 
 

@@ -49,18 +49,27 @@ PEER_KPIS = ("operating_margin", *EFFICIENCY)
 PEER_PERCENTILES = (10, 25, 50, 75, 90)
 
 
+def audience_columns(kpis: DataFrame, audience: str) -> list[str]:
+    """The figures on an audience's list that are columns of ``kpis``, in list order."""
+    return [kpi for kpi in AUDIENCES[audience] if kpi in kpis.columns]
+
+
 def audience_kpis(kpis: DataFrame, audiences: Sequence[str] = tuple(AUDIENCES)) -> DataFrame:
-    """One row per track, quarter, audience and figure on that audience's list. Names may be in any case."""
+    """One row per track, quarter, audience and figure on that audience's list. Names may be in any case.
+
+    Listed figures that ``kpis`` lacks are skipped, and the others keep their positions.
+    """
     spellings = {name.lower(): name for name in AUDIENCES}
     unknown = [name for name in audiences if name.lower() not in spellings]
     if unknown or not audiences:
         raise ValueError(f"Unknown audience {unknown}; choose from {', '.join(AUDIENCES)}")
     rows = (
-        record(audience=quoted(audience), kpi=quoted(kpi), position=str(position), value=kpi)
+        record(audience=quoted(audience), kpi=quoted(kpi), position=str(AUDIENCES[audience].index(kpi) + 1), value=kpi)
         for audience in dict.fromkeys(spellings[name.lower()] for name in audiences)
-        for position, kpi in enumerate(AUDIENCES[audience], start=1)
+        for kpi in audience_columns(kpis, audience)
     )
-    return kpis.selectExpr(*TRACK_QUARTER, f"inline({array_of(rows)})")
+    row_type = "struct<audience: string, kpi: string, position: int, value: double>"
+    return kpis.selectExpr(*TRACK_QUARTER, f"inline(cast({array_of(rows)} AS array<{row_type}>))")
 
 
 def trailing_periods(kpis: DataFrame, quarters: int) -> DataFrame:

@@ -50,12 +50,14 @@ SEGMENT_DRAG = {"frontier_drag_bps": "try_divide(-10000 * frontier_operating_inc
 KPIS = MARGINS | GROWTH | EFFICIENCY | SUBSCRIPTIONS | SEGMENT_DRAG
 
 
-def compute_kpis(quarters: DataFrame, keys: Sequence[str] = TRACK) -> DataFrame:
-    """Add every KPI to quarterly sums and stocks that have one row per ``keys`` and ``quarter``."""
+def compute_kpis(quarters: DataFrame, keys: Sequence[str] = TRACK, kpis: Sequence[str] = tuple(KPIS)) -> DataFrame:
+    """Add ``kpis``, by default all, to quarterly sums and stocks that have one row per ``keys`` and ``quarter``."""
+    formulas = {kpi: formula for kpi, formula in KPIS.items() if kpi in kpis}
+    lookbacks = {name: lookback for name, lookback in LOOKBACKS.items() if name in " ".join(formulas.values())}
     timeline = Timeline(keys, "quarter_number")
     numbered = derive(quarters, quarter_number=quarter_number("quarter"))
-    with_history = derive(numbered, **{name: timeline.prior(*lookback) for name, lookback in LOOKBACKS.items()})
-    return derive(with_history, **KPIS).drop("quarter_number", *LOOKBACKS)
+    with_history = derive(numbered, **{name: timeline.prior(*lookback) for name, lookback in lookbacks.items()})
+    return derive(with_history, **formulas).drop("quarter_number", *lookbacks)
 
 
 def quarterly_kpis(monthly: DataFrame) -> DataFrame:

@@ -165,21 +165,18 @@ def variance_review(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_P
     The arrays ``by_geo``, ``by_function`` and ``by_line`` carry the detail behind the totals. ``ads_foots`` and
     ``comp_foots`` tell whether the effects explain the whole variance to within a dollar.
     """
-    aggregates = REVENUE_BRIDGE.aggregates() | COMP_BRIDGE.aggregates() | _line_sums(PL_LINES)
-    quarters = _paired_quarters(monthly, aggregates, actual, plan).where(BOTH_TRACKS)
-    detail = {"by_geo": REVENUE_BRIDGE.rows(), "by_function": COMP_BRIDGE.rows(), "by_line": _line_rows(PL_LINES)}
-    return derive(
-        derive(quarters, **detail).drop("actual", "plan"),
-        ads_plan=array_total("by_geo.plan"),
-        ads_actual=array_total("by_geo.actual"),
-        ads_variance=array_total("by_geo.variance"),
-        **{effect: array_total(f"by_geo.{effect}") for effect in REVENUE_BRIDGE.factors},
-        ads_foots="abs(volume_effect + price_effect + fx_effect - ads_variance) < 1",
-        **{effect: array_total(f"by_function.{effect}") for effect in COMP_BRIDGE.factors},
-        comp_variance="headcount_effect + rate_effect",
-        comp_foots=f"abs(comp_variance - {array_total('by_function.variance')}) < 1",
-        **{f"{line}_variance": f"by_line[{PL_LINES.index(line)}].variance" for line in HEADLINE_LINES},
-    )
+    return _reviewed(_paired_quarters(monthly, _review_aggregates(), actual, plan).where(BOTH_TRACKS))
+
+
+def reviewed_actuals(monthly: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """Every quarter of actuals with the aggregate ``figures`` of its months, and its review, in one aggregation.
+
+    The columns of ``variance_review`` mean something only where the quarter ``has_plan``.
+    """
+    aggregates = _review_aggregates() | {f"figure_{name}": formula for name, formula in figures.items()}
+    quarters = _paired_quarters(monthly, aggregates, ACTUAL, BASE_PLAN).where("actual IS NOT NULL")
+    actuals = {name: f"actual.figure_{name}" for name in figures}
+    return _reviewed(derive(quarters, has_plan="plan IS NOT NULL", **actuals))
 
 
 def with_contributors(quarters: DataFrame) -> DataFrame:
@@ -201,6 +198,26 @@ def top_contributors(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_
     return ranked.select(*ENTITY_QUARTER, "best_geo", "best_variance", "worst_geo", "worst_variance")
 
 
+def _review_aggregates() -> dict[str, str]:
+    return REVENUE_BRIDGE.aggregates() | COMP_BRIDGE.aggregates() | _line_sums(PL_LINES)
+
+
+def _reviewed(quarters: DataFrame) -> DataFrame:
+    detail = {"by_geo": REVENUE_BRIDGE.rows(), "by_function": COMP_BRIDGE.rows(), "by_line": _line_rows(PL_LINES)}
+    return derive(
+        derive(quarters, **detail).drop("actual", "plan"),
+        ads_plan=array_total("by_geo.plan"),
+        ads_actual=array_total("by_geo.actual"),
+        ads_variance=array_total("by_geo.variance"),
+        **{effect: array_total(f"by_geo.{effect}") for effect in REVENUE_BRIDGE.factors},
+        ads_foots="abs(volume_effect + price_effect + fx_effect - ads_variance) < 1",
+        **{effect: array_total(f"by_function.{effect}") for effect in COMP_BRIDGE.factors},
+        comp_variance="headcount_effect + rate_effect",
+        comp_foots=f"abs(comp_variance - {array_total('by_function.variance')}) < 1",
+        **{f"{line}_variance": f"by_line[{PL_LINES.index(line)}].variance" for line in HEADLINE_LINES},
+    )
+
+
 def _paired_quarters(monthly: DataFrame, aggregates: Mapping[str, str], actual: str, plan: str) -> DataFrame:
     months = with_quarter(in_month_order(track_slice(monthly, [actual, plan]), ENTITY))
     return side_by_side(summarize(months, TRACK_QUARTER, **aggregates), ENTITY_QUARTER, list(aggregates), actual, plan)

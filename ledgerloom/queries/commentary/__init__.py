@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.jobs.publishing import write_reports
+from ledgerloom.jobs.publishing import REPORT_KEY, REPORTS, refresh_reports, write_reports
 from ledgerloom.narration import answers, evidence, intents, narrator, reports
+from ledgerloom.operators.monthly import current_rows
 from ledgerloom.queries.inputs import current_months
-from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.outputs import WRITING, OutputFolder
+from ledgerloom.sources.tables import read_table, read_tables
 
 
 def classify_intent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,20 +19,21 @@ def classify_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     return asked.select("question_id", "entity_id", "intent").distinct()
 
 
-def evidence_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every question with the computed figures that its intent needs."""
-    return evidence.evidence_pack(*_questions_and_months(spark, data_dir))
+    return evidence.evidence_pack(*_questions_and_months(spark, data_dir, output_dir))
 
 
-def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every question answered in prose that holds only computed figures."""
-    answered = answers.answer_questions(*_questions_and_months(spark, data_dir))
+    answered = answers.answer_questions(*_questions_and_months(spark, data_dir, output_dir))
     return answered.select("question_id", "intent", "status", "heading", "figures", "answer")
 
 
-def llm_narrated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def llm_narrated_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every question answered by the language model that the session names, or by the template where that fails."""
-    return narrator.narrated_answers(*_questions_and_months(spark, data_dir), narrator.configured_narrator(spark))
+    asked, monthly = _questions_and_months(spark, data_dir, output_dir)
+    return narrator.narrated_answers(asked, monthly, narrator.configured_narrator(spark))
 
 
 def business_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +58,33 @@ def report_pack(
     kinds: Sequence[str] = tuple(reports.REPORT_KINDS),
 ) -> DataFrame:
     """Store every entity's reports by kind and quarter, and return them as read back."""
-    return write_reports(OutputFolder(spark, output_dir), *_months_and_entities(spark, data_dir), kinds)
+    stored = write_reports(OutputFolder(spark, output_dir), *_months_and_entities(spark, data_dir), kinds)
+    return stored.select(*REPORT_KEY, "report_name", "markdown")
 
 
-def _questions_and_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The classified questions are stored in the shared folder, so that their texts are scanned only once."""
+def quarter_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    quarters: Sequence[str] = ("2025-Q3",),
+    cutoff: str = "2025-10-01 00:00:00Z",
+) -> DataFrame:
+    """Close the given quarters: store their reports anew, leave all others, and tell what became of each report.
+
+    A folder without reports first gets the whole pack as it stood at ``cutoff``.
+    """
+    output = OutputFolder(spark, output_dir)
+    submissions, entities = read_tables(spark, data_dir, "monthly_financials", "entity_assumptions")
+    if output.state(REPORTS) in (None, WRITING):
+        arrived = submissions.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
+        write_reports(output, current_rows(arrived), entities)
+    return refresh_reports(output, current_rows(submissions), entities, quarters)
+
+
+def _questions_and_months(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The classified questions are stored, so that their texts are scanned only once."""
     asked = intents.classify_intent(read_table(spark, data_dir, "finance_questions")).distinct()
-    return OutputFolder(spark).write("classified_questions", asked), current_months(spark, data_dir)
+    return OutputFolder(spark, output_dir).write("classified_questions", asked), current_months(spark, data_dir)
 
 
 def _months_and_entities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

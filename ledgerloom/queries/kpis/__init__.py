@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs.publishing import FEED_COLUMNS, write_kpi_feed
+from ledgerloom.jobs.publishing import FEED_COLUMNS, write_audience_extracts, write_kpi_feed
 from ledgerloom.operators import dashboards, rollups
 from ledgerloom.operators.kpis import GROWTH, KPIS, MARGINS, compute_kpis, quarterly_kpis
 from ledgerloom.operators.monthly import track_slice
@@ -40,6 +40,11 @@ def audience_kpis(
     return dashboards.audience_kpis(quarterly_kpis(current_months(spark, data_dir)), audiences)
 
 
+def audience_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one wide table of the KPI suite per audience, and tell which of its listed figures the suite lacks."""
+    return write_audience_extracts(OutputFolder(spark, output_dir), kpi_suite(spark, data_dir))
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every track's most recent quarter."""
     levels = ("revenue", "cash", "headcount_total", "platform_operating_income", "frontier_operating_income")

@@ -9,6 +9,7 @@ from ledgerloom.forecasting.members import MODELS
 from ledgerloom.narration import narrator
 from ledgerloom.narration.evidence import SECTION_FIGURES
 from ledgerloom.narration.intents import classify_intent
+from ledgerloom.queries import commentary
 from ledgerloom.queries.catalog import defining_sql
 from tests import rows, styles
 from tests.compare import column, keyed, records, run_sql, same_value
@@ -131,42 +132,55 @@ def test_answers_quote_their_figures_in_order_and_no_others(results, expected):
         assert re.findall(r"\d+", prose) == re.findall(r"\d+", " ".join(figures))
 
 
-def pay_questions(spark, overruns: range):
-    """Each entity overspends its pay plan by as many millions as its number, and asks about it twice."""
-    months = [
-        rows.submission(0, scenario, entity_id, hc_research=1, comp_research=pay)
-        for entity_id in overruns
-        for scenario, pay in (("base_plan", 1e6), ("actual", 1e6 + entity_id * 1e6))
-    ]
-    questions = [rows.question("budget?", entity_id=entity_id) for entity_id in (*overruns, *overruns, 99)]
-    asked = classify_intent(rows.frame(spark, "finance_questions", questions))
-    return asked, rows.frame(spark, "monthly_financials", months)
+# Replies by the overrun they are asked about. They are made up for the test; no model is called.
+REPLIES = {
+    "$1M": ("In {period}, {pay_variance}. That is all pay per head: {rate_effect}.", None),
+    "$2M": ("Pay was nine billion dollars under plan, and revenue fell by $2M.", "unsupported_figure"),
+    "$3M": ("{pay_variance}, which is Three Millions.", "unsupported_figure"),
+    "$4M": ("Revenue differed from plan by $4M.", "unsupported_figure"),
+    "$5M": ("Revenue: {pay_variance}.", "unsupported_claim"),
+    "$6M": ("Pay was under plan, as {pay_variance}.", "unsupported_claim"),
+    "$7M": ("{ads_revenue}.", "unsupported_figure"),
+    "$8M": ("All is well.", "unsupported_claim"),
+    "$9M": ("{pay_variance}. " * 26, "too_long"),
+    "$10M": (None, "narrator_failed"),
+}
 
 
-def test_a_narration_is_used_only_if_it_is_short_and_invents_nothing(spark, tmp_path):
-    # The replies are made up for the test; no model is called.
-    replies = {"$1M": "Pay ran $1M over plan in 2024-Q1.", "$2M": "Over by $2B.", "$3M": "$-3M", "$4M": "so " * 180}
-    calls = tmp_path / "calls.txt"
+def test_a_narration_is_used_only_if_it_is_short_and_claims_nothing_of_its_own(spark, tmp_path, monkeypatch):
+    calls, replies = tmp_path / "calls.txt", REPLIES
 
     def scripted(prompt: str) -> str:
-        overrun = re.search(r"from plan by (\S+):", prompt)[1]
+        overrun = re.search(r"cash pay differed from plan by (\S+)", prompt)[1]
         with calls.open("a") as log:
             log.write(f"{overrun}\n")
-        return replies[overrun]
-
-    answers = records(narrator.narrated_answers(*pay_questions(spark, range(1, 6)), scripted))
-    assert len(answers) == 11
-    assert {(row["entity_id"], row["backend"], row["fallback_reason"]) for row in answers} == {
-        (1, "model", None),
-        (2, "template", "unsupported_figure"),
-        (3, "template", "unsupported_figure"),
-        (4, "template", "too_long"),
-        (5, "template", "narrator_failed"),
-        (99, "template", "no_data"),
-    }
+        return replies[overrun][0]
+
+    # Each entity overspends its pay plan by as many millions as its number, and asks about it twice.
+    overruns = range(1, len(REPLIES) + 1)
+    months = [
+        rows.submission(0, scenario, entity_id, hc_research=1, comp_research=pay)
+        for entity_id in overruns
+        for scenario, pay in (("base_plan", 1e6), ("actual", 1e6 + entity_id * 1e6))
+    ]
+    questions = [rows.question("budget?", entity_id=entity_id) for entity_id in (*overruns, *overruns, 99)]
+    data_dir = rows.data_folder(tmp_path, monthly_financials=months, finance_questions=questions)
+    monkeypatch.setattr(rows, "scripted", scripted, raising=False)
+    session = spark.newSession()
+    session.conf.set(narrator.NARRATOR_SETTING, "tests.rows:scripted")
+
+    answers = records(commentary.llm_narrated_answers(session, data_dir))
+    assert len(answers) == len(questions)
+    reasons = {**dict(zip(overruns, (reason for _, reason in REPLIES.values()))), 99: "no_data"}
+    assert {(row["entity_id"], row["fallback_reason"]) for row in answers} == set(reasons.items())
+    faithful = (
+        "In the quarter 2024-Q1, cash pay differed from plan by $1M. "
+        "That is all pay per head: pay per head moved cash pay by $1M."
+    )
     for row in answers:
-        assert row["answer"].startswith(replies["$1M"] if row["entity_id"] == 1 else "**2024-Q1 — Budget Performance**")
-    assert sorted(calls.read_text().split()) == ["$1M", "$2M", "$3M", "$4M", "$5M"]
+        assert row["backend"] == ("model" if row["entity_id"] == 1 else "template")
+        assert row["answer"].startswith(faithful if row["entity_id"] == 1 else "**2024-Q1 — Budget Performance**")
+    assert sorted(calls.read_text().split()) == sorted(REPLIES)
 
 
 def test_without_a_narrator_every_answer_is_the_template(results):

@@ -46,6 +46,6 @@ def test_report_prints_a_stored_report(data_dir, tmp_path, capsys):
     output = ["--output", str(tmp_path / "out")]
     main(["run", "report_pack", "--data", data_dir, *output, "--set", 'kinds=["earnings"]', "--show", "0"])
     main(["report", "earnings", *output, "--entity", "1", "--quarter", "2024-Q1"])
-    assert "# Zoë & Co: earnings summary, 2024-Q1\n\nRevenue for the quarter was $2.00B" in capsys.readouterr().out
+    assert "# Zoë\f& Co: earnings summary, 2024-Q1\n\nRevenue for the quarter was $2.00B" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no earnings report"):
         main(["report", "earnings", *output, "--entity", "2", "--quarter", "2024-Q1"])

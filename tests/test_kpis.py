@@ -6,11 +6,13 @@ import math
 import pyarrow as pa
 import pytest
 
+from ledgerloom.jobs.publishing import write_audience_extracts
 from ledgerloom.operators import dashboards
 from ledgerloom.operators.kpis import quarterly_kpis
 from ledgerloom.operators.monthly import current_rows, track_slice
 from ledgerloom.queries import kpis as queries
 from ledgerloom.queries.catalog import defining_sql
+from ledgerloom.sources.outputs import OutputFolder
 from tests.compare import assert_same_rows, column, keyed, records, run_sql
 from tests.rows import data_folder, frame, submission
 
@@ -94,3 +96,24 @@ def test_peer_percentiles_of_few_entities_are_exact(spark, sample_dir):
         values = sorted(row[kpi] for row in kpis if row["quarter"] == quarter and row[kpi] is not None)
         assert spread["entities"] == len(values)
         assert spread["p50"] == pytest.approx(values[math.ceil(len(values) / 2) - 1])
+
+
+def test_audiences_skip_the_figures_that_a_narrow_table_lacks(spark, tmp_path):
+    narrow = spark.sql("""
+        SELECT id AS entity_id, 'actual' AS scenario, '2024-Q1' AS quarter, double(NULL) AS nrr, id - 1.5D AS fcf
+        FROM range(3)""")
+    shown = dashboards.audience_kpis(narrow.limit(1), ["cfo", "ceo", "department"])
+    assert shown.select("audience", "kpi", "position").collect() == [("CFO", "fcf", 3), ("CEO", "nrr", 6)]
+    assert dashboards.audience_kpis(narrow, ["department"]).count() == 0
+
+    output = OutputFolder(spark, tmp_path)
+    assert {row["row_count"] for row in records(write_audience_extracts(output, narrow.limit(0)))} == {0}
+    extracts = keyed(write_audience_extracts(output, narrow), "audience")
+    described = {name: (row["kpis"], row["values_filled"], row["control_total"]) for name, row in extracts.items()}
+    assert described == {
+        **dict.fromkeys(("CFO", "Board"), (["fcf"], 3, 2.5)),
+        **dict.fromkeys(("CEO", "Investor"), (["nrr"], 0, 0)),
+        "Department": ([], 0, 0),
+    }
+    assert extracts["Department"]["skipped"] == list(dashboards.AUDIENCES["Department"])
+    assert output.read("audiences/CFO").columns == ["entity_id", "scenario", "quarter", "fcf"]

@@ -1,6 +1,7 @@
 """Reports hold exactly the figures that the SQL definitions give, and survive storage."""
 
 import re
+from datetime import datetime, timezone
 
 import pytest
 
@@ -8,8 +9,10 @@ from ledgerloom.forecasting.members import MODELS
 from ledgerloom.jobs.publishing import find_report
 from ledgerloom.queries import commentary
 from ledgerloom.queries.catalog import defining_sql
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
+from tests import rows
 from tests.compare import keyed, records, run_sql
+from tests.faults import Stopped, stop_during_swap
 from tests.results import results_of
 from tests.styles import billions, holds_in_order, money, percent, whole
 
@@ -141,3 +144,34 @@ def test_the_pack_stores_each_report_once_and_unchanged(spark, data_dir, reports
 def test_an_unknown_kind_of_report_is_rejected(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="memo"):
         commentary.report_pack(spark, awkward_dir, tmp_path, ["qbr", "memo"])
+
+
+def test_a_refresh_touches_only_its_quarters_and_survives_a_stop(spark, tmp_path):
+    late = datetime(2025, 10, 1, tzinfo=timezone.utc)
+    months = [rows.submission(offset, revenue=revenue) for offset, revenue in ((6, 100), (15, 1), (18, 110))]
+    arrivals = ((6, 50), (19, 15), (21, 9))
+    months += [rows.submission(offset, revenue=revenue, loaded_at=late) for offset, revenue in arrivals]
+    months.append(rows.submission(20, entity_id=2, revenue=0.1, loaded_at=late))
+    entities = [rows.entity(entity_name="A\f&#12; Zoë")]
+    data_dir = rows.data_folder(tmp_path / "in", monthly_financials=months, entity_assumptions=entities)
+    out = tmp_path / "out"
+
+    untouched = records(commentary.quarter_report_refresh(spark, data_dir, out, quarters=["2030-Q1"]))
+    assert [report["outcome"] for report in untouched] == ["kept"] * 3
+    files = sorted(out.glob("reports/*/quarter=2024-Q3/*"))
+    with stop_during_swap("reports"), pytest.raises(Stopped):
+        commentary.quarter_report_refresh(spark, data_dir, out)
+    with pytest.raises(IncompleteOutputError):
+        commentary.quarter_report_refresh(spark, data_dir, out, quarters=["2025-Q2"])
+
+    refreshed = keyed(commentary.quarter_report_refresh(spark, data_dir, out), "entity_id", "quarter")
+    assert {key: (row["outcome"], row["revenue"], row["revenue_yoy"]) for key, row in refreshed.items()} == {
+        (1, "2024-Q3"): ("kept", 100, None),
+        (1, "2025-Q2"): ("kept", 1, None),
+        (1, "2025-Q3"): ("replaced", 125, 1.5),
+        (2, "2025-Q3"): ("added", 0.1, None),
+    }
+    assert sorted(out.glob("reports/*/quarter=2024-Q3/*")) == files
+    pack = keyed(commentary.report_pack(spark, data_dir), "entity_id", "quarter")
+    assert refreshed[1, "2025-Q3"]["markdown"] == pack[1, "2025-Q3"]["markdown"]
+    assert pack[1, "2025-Q3"]["markdown"].startswith("# A\f&#12; Zoë: earnings")

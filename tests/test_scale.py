@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.queries.catalog import all_queries
+from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.vocabulary import MEASURES
 from tests.compare import assert_same_rows
 
 
@@ -37,7 +39,11 @@ def places(plan: list[str], pattern: str) -> list[int]:
         ("baseline_forecast_bands", 1, 2),
         ("ensemble_forecast", 1, 3),
         ("walk_forward_backtest", 1, 2),
-        ("balance_sheet", 3, 5),
+        ("income_statement", 3, 5),
+        ("balance_sheet", 3, 6),
+        ("scenario_compare", 1, 3),
+        ("standard_scenario_compare", 4, 8),
+        ("customer_retention", 1, 5),
         ("scenario_sweep", 4, 8),
     ],
 )
@@ -47,12 +53,39 @@ def test_scans_and_shuffles_stay_few(plan_of, name, scans, shuffles):
 
 
 @pytest.mark.parametrize(
-    "name", ["three_statement_plan", "consolidated_kpis", "answer_questions", "forecast_on_request", "star_pl_slices"]
+    "name", ["consolidated_kpis", "answer_questions", "forecast_on_request", "star_pl_slices", "midyear_reforecast"]
 )
 def test_nothing_is_paired_with_everything_or_sent_through_one_task(plan_of, name):
     assert not places(plan_of(name), "CartesianProduct|BroadcastNestedLoop|Exchange SinglePartition|BatchEvalPython")
 
 
+@pytest.mark.parametrize("name", ["three_statement_plan", "standard_scenario_compare", "plan_risk_bands"])
+def test_entities_are_paired_with_scenarios_once_and_projected_in_the_jvm(plan_of, name):
+    plan = plan_of(name)
+    assert len(places(plan, "CartesianProduct|BroadcastNestedLoop")) == 1
+    assert not places(plan, "Exchange SinglePartition|.*(Python|Arrow)")
+
+
+@pytest.mark.parametrize(("name", "scans"), [("business_review", 1), ("board_report", 2), ("answer_questions", 2)])
+def test_commentary_reads_the_months_once_and_once_more_for_a_forecast(plan_of, name, scans):
+    assert len(places(plan_of(name), "FileScan.*monthly_financials")) == scans
+
+
+def test_requested_measures_are_picked_before_the_months_are_shuffled(plan_of):
+    plan = plan_of("forecast_on_request")
+    (scan,) = places(plan, "FileScan.*monthly_financials")
+    first_shuffle = places(plan[:scan], "Exchange")[-1]
+    assert places(plan[first_shuffle:scan], r"Project \[.*element_at\(array\(.* AS value")
+    assert not all(f"{measure}:double" in plan[scan] for measure in MEASURES)
+
+
+def test_the_statement_facts_pick_current_rows_once(spark, awkward_dir, monkeypatch, capsys):
+    write = OutputFolder.write
+    monkeypatch.setattr(OutputFolder, "write", lambda self, name, rows: rows.explain() or write(self, name, rows))
+    all_queries()["fact_statements"](spark, awkward_dir)
+    assert len(re.findall("WindowGroupLimit.*submission_id.*Final", capsys.readouterr().out)) == 1
+
+
 def test_filters_and_columns_reach_the_scan_and_repeats_are_dropped_before_the_shuffle(plan_of):
     plan = plan_of("track_slice")
     (scan,), (shuffle,) = places(plan, "FileScan"), places(plan, "Exchange")
