@@ -76,7 +76,7 @@ class LatentSpace:
     term_vectors: np.ndarray
 
     def embed(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-        """The passages' directions, as rows of unit length or of zeros if they hold no known term, and their lengths."""
+        """The passages' directions, as unit rows or zeros if they hold no known term, and their lengths."""
         vectors = passages.times(self.term_vectors)
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         vectors /= lengths.clip(min=1e-12)[:, None]
@@ -156,7 +156,9 @@ def _sums_of_rows(matrix: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _sums_by_key(matrix: np.ndarray, keys: np.ndarray, picks: np.ndarray, fan_in: int = 8) -> tuple[np.ndarray, np.ndarray]:
+def _sums_by_key(
+    matrix: np.ndarray, keys: np.ndarray, picks: np.ndarray, fan_in: int = 8
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys``, which come sorted, each with the sum of its picked rows. The last row must be zero.
 
     Rows are summed ``fan_in`` at a time, again and again for the frequent keys, as NumPy has no fast ragged sum.

@@ -65,7 +65,8 @@ def mix_sources(
     size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
     # Inside a struct, the null source joins like any other.
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    sized = checkpointed(docs.select("doc_id", origin, size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("lot")))
+    lot = F.xxhash64(F.lit(seed), "doc_id").alias("lot")
+    sized = checkpointed(docs.select("doc_id", origin, size.alias("size"), lot))
     weights = weights.groupBy(origin).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = SaltedGroups(sized, ["origin"], "lot").agg(F.sum("size").alias("source_size"))
     sources = checkpointed(_with_targets(sources.join(weights, "origin", "left"), scale, max_epochs))
@@ -107,7 +108,8 @@ def _with_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFr
     )
     everyone = Window.partitionBy()
     by_fullness = everyone.orderBy(F.col("cap") / F.col("weight"), "origin")
-    capped = F.sum(F.when(F.col("weight") > 0, F.col("cap"))).over(by_fullness.rowsBetween(Window.unboundedPreceding, -1))
+    fuller = by_fullness.rowsBetween(Window.unboundedPreceding, -1)
+    capped = F.sum(F.when(F.col("weight") > 0, F.col("cap"))).over(fuller)
     open_weight = F.sum("weight").over(by_fullness.orderBy(F.desc(F.col("cap") / F.col("weight")), F.desc("origin")))
     guess = (F.sum("source_size").over(everyone) * float(scale) - F.coalesce(capped, F.lit(0))) / open_weight
     target = F.least(F.coalesce(F.max("guess").over(everyone) * F.col("weight"), F.lit(0)), "cap")
@@ -146,7 +148,8 @@ def _apportion(sources: DataFrame, max_epochs: float, block_tokens: int, shards:
         .agg((F.max("sure") + F.count_if("won")).alias("so_far"))
     )
     first_block = F.lag("so_far", 1, 0).over(Window.partitionBy("origin").orderBy("shard"))
-    return so_far.select("origin", "shard", first_block.alias("first_block"), (F.col("so_far") - first_block).alias("blocks"))
+    drawn = so_far.withColumn("first_block", first_block)
+    return drawn.selectExpr("origin", "shard", "first_block", "so_far - first_block AS blocks")
 
 
 def _pieces(placed: DataFrame, quotas: DataFrame, block_tokens: int, shards: int) -> DataFrame:

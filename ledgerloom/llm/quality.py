@@ -151,7 +151,7 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is good, and whether it is ``kept``: at least ``threshold``.
+    """Add ``score``, the probability that the whole ``text`` is good, and ``kept``, from a score of ``threshold`` up.
 
     Null and blank texts score 0. The score is an average over words, so length alone neither helps nor harms. Rows are
     judged one by one, so repeated rows stay and no rows give no rows. Columns with the two new names are replaced.
@@ -200,7 +200,7 @@ def _signals(tokens: Tokens) -> np.ndarray:
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few texts at a time: their posteriors, how many features each has, and those features' buckets and values."""
+    """For a few texts at a time: their posteriors, their numbers of features, and the features' buckets and values."""
     for rows, block in document_blocks(batches):
         tokens = Tokens(block)
         cells, counts = np.unique(tokens.text << BUCKET_BITS | tokens.features(), return_counts=True)

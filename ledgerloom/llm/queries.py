@@ -9,7 +9,18 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, embeddings, language, mixing, quality, repeats, sharding, simhash, url_rules, warc
+from ledgerloom.llm import (
+    decontamination,
+    embeddings,
+    language,
+    mixing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    url_rules,
+    warc,
+)
 from ledgerloom.sources.tables import literal_table
 
 URL_RULES = (

@@ -114,7 +114,7 @@ def _balance(groups: DataFrame, shards: int, batch_size: int) -> DataFrame:
         items = bundles.selectExpr(f"{len(bundlings)} AS level", "bundle AS item", "bytes")
         count = (batches - CHANGE_BATCHES) * shards
 
-    top = _split_batches(reduce(DataFrame.unionByName, change, items).withColumn("batch", F.lit(0).cast("long")), shards)
+    top = _split_batches(reduce(DataFrame.unionByName, change, items).selectExpr("*", "0L AS batch"), shards)
     placed = top.where(F.col("level") == len(bundlings)).selectExpr("item", "part AS shard")
     for level, bundled in reversed(list(enumerate(bundlings))):
         inherited = bundled.join(placed.withColumnRenamed("item", "bundle"), "bundle").select("item", "shard")

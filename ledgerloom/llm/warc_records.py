@@ -9,7 +9,14 @@ from typing import BinaryIO
 HTTP_RESPONSE = "application/http; msgtype=response"
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Fields of a response that its revisit keeps.
-CAPTURE_FIELDS = ("WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "WARC-IP-Address", "WARC-Warcinfo-ID", "Content-Type")
+CAPTURE_FIELDS = (
+    "WARC-Record-ID",
+    "WARC-Date",
+    "WARC-Target-URI",
+    "WARC-IP-Address",
+    "WARC-Warcinfo-ID",
+    "Content-Type",
+)
 FIELD = re.compile(r"^([\w-]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
 HEAD_END = re.compile(rb"\r?\n\r?\n")
 READ_BYTES = 1 << 24

@@ -59,7 +59,8 @@ def test_the_subsequence_matches_its_recursive_definition():
         def best(i: int, j: int) -> float:
             if not (i and j):
                 return 0
-            return max(best(i - 1, j), best(i, j - 1), best(i - 1, j - 1) + weights[one[i - 1]] * (one[i - 1] == other[j - 1]))
+            gain = weights[one[i - 1]] * (one[i - 1] == other[j - 1])
+            return max(best(i - 1, j), best(i, j - 1), best(i - 1, j - 1) + gain)
 
         assert heaviest_common_subsequence(one, weights[one], other[None]) == pytest.approx(best(12, 12))
 

@@ -23,7 +23,9 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.embedding_duplicates(spark, sample_dir), by_sql(sample_dir, "embedding_duplicates"))
 
 
-@pytest.mark.parametrize(("dimensions", "min_cosine", "block_size"), [(3, 0.998, 16), (3, 0.998, 4096), (40, 0.98, 300)])
+@pytest.mark.parametrize(
+    ("dimensions", "min_cosine", "block_size"), [(3, 0.998, 16), (3, 0.998, 4096), (40, 0.98, 300)]
+)
 def test_links_and_components_match_brute_force(spark, dimensions, min_cosine, block_size):
     rng = np.random.default_rng(dimensions)
     scattered = rng.normal(size=(1200, dimensions))
@@ -49,7 +51,8 @@ def test_odd_rows(spark):
     rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(unusable, start=100)]
     rows += [(1, [1.0, 0.0], None), (2, [1.0, 0.0], None), (None, [1.0, 0.0], 0), (3, [1.0, 0.0, 0.0], 0)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(4, [1e300, 0.0], 0), (5, [1e-300, 0.0], 0), (5, [1e-300, 0.0], 0), (6, [1.0] * 5000, 0), (7, [2.0] * 5000, 0)]
+    rows += [(4, [1e300, 0.0], 0), (5, [1e-300, 0.0], 0), (5, [1e-300, 0.0], 0)]
+    rows += [(6, [1.0] * 5000, 0), (7, [2.0] * 5000, 0)]
     linked = [(4, 2, 4, True), (5, 2, 4, False), (5, 2, 4, False), (6, 1, 6, True), (7, 1, 6, False)]
     found = near_duplicate_vectors(frame(spark, VECTORS, rows)).collect()
     assert sorted(map(tuple, found), key=str) == sorted(alone + linked, key=str)

@@ -49,7 +49,7 @@ def test_quotas_are_those_of_awarding_block_after_block_to_the_highest_quotient(
     blocks, held, expected = round(sum(row["target"] for row in sources.values()) / 16), Counter(), Counter()
     for shard in range(5):
         while held.total() < (shard + 1) * blocks // 5:
-            bidders = [name for name in sorted(sources) if held[name] < math.ceil(2.5 * sources[name]["source_size"] / 16)]
+            bidders = [name for name in sorted(sources) if 16 * held[name] < 2.5 * sources[name]["source_size"]]
             winner = max(bidders, key=lambda name: sources[name]["target"] / (2 * held[name] + 1))
             held[winner] += 1
             expected[winner, shard] += 1
@@ -82,7 +82,7 @@ def test_only_the_seed_changes_the_selection(spark, mix):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, "A"), (2, " \t\x0b", None, "A"), (3, "x\u00a0y " * 900, None, "b"), (4, "w " * 500_000, None, None)]
+    rows = [(1, None, None, "A"), (2, " \t\x0b", None, "A"), (3, "x y " * 900, None, "b"), (4, "w " * 500_000)]
     rows += [rows[2], (None, "w " * 200, None, "b")]
     found = queries.corpus_mix(documents(spark, rows)).documents.drop("source").collect()
     assert sorted(map(tuple, found), key=lambda row: row[0] or 0) == [

@@ -49,7 +49,7 @@ def test_each_stage_removes_just_what_it_should(spark, data_dir):
     # The two small sources are weighted up to their caps, and the one long document makes up the rest.
     assert ids(mixed) == ids(CLEAN + CLEAN[:-1])
     assert all(row in clean for row in mixed)
-    assert Counter((row["doc_id"], row["text"]) for row in placed) == Counter((row["doc_id"], row["text"]) for row in mixed)
+    assert ids(placed) == ids(mixed) and all(row["text"] == CLEAN[row["doc_id"]][1] for row in placed)
     assert len({(row["shard"], row["slot"]) for row in placed}) == len(placed)
 
 

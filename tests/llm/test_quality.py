@@ -31,7 +31,8 @@ def test_accuracies_are_recovered_from_agreement_alone(spark):
     label_model = fit_label_model(spark.createDataFrame(pa.table({"votes": votes.tolist()})), 5)
     assert label_model.accuracies == pytest.approx(accuracies, abs=0.02)
     assert label_model.prior == pytest.approx(0.7, abs=0.02)
-    silent, outvoted = spark.range(1).select(*map(label_model.posterior, map(F.lit, ([0] * 5, [-1, 0, 0, 1, 1])))).first()
+    posteriors = (label_model.posterior(F.lit(cast)) for cast in ([0] * 5, [-1, 0, 0, 1, 1]))
+    silent, outvoted = spark.range(1).select(*posteriors).first()
     assert silent == pytest.approx(label_model.prior) and outvoted < 0.5
 
 
@@ -44,7 +45,7 @@ def test_signals_of_a_worked_example(spark):
 def test_scores_agree_with_hand_made_labels_that_were_never_seen(spark, sample_dir):
     scores = keyed(queries.quality_scores(spark, sample_dir), "doc_id")
     labels = sample_rows(sample_dir, "labels")
-    kept = {quality: [scores[row["doc_id"]]["kept"] for row in labels if row["quality"] == quality] for quality in (0, 1)}
+    kept = [[scores[row["doc_id"]]["kept"] for row in labels if row["quality"] == quality] for quality in (0, 1)]
     assert np.mean(kept[1]) > 0.98 and np.mean(kept[0]) < 0.1
 
 

@@ -48,7 +48,8 @@ def test_offsets_cut_the_original_into_the_result(spark, sample_dir):
 
 def test_a_passage_inside_a_line_is_found_by_its_sentences(spark):
     passage = prose(0, 60)
-    docs = documents(spark, {n: f"{prose(n)} Café {n} {passage} {prose(-n - 9)} Read our terms of use." for n in (1, 2)})
+    texts = {n: f"{prose(n)} Café {n} {passage} {prose(-n - 9)} Read our terms of use." for n in (1, 2)}
+    docs = documents(spark, texts)
     cleaned = keyed(remove_repeats(docs, "sentence", min_words=20), "doc_id")
     first_sentence = passage[: passage.index(".") + 1]
     assert cleaned[1]["removed"] == []

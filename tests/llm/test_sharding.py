@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -81,5 +81,5 @@ def test_odd_rows_are_placed_and_written_in_slot_order(spark, tmp_path):
     write_shards(with_placement(docs, manifest), tmp_path / "shards")
     written = [pq.read_table(shard).to_pylist() for shard in (tmp_path / "shards").glob("shard=*")]
     assert all([row["slot"] for row in shard] == list(range(len(shard))) for shard in written)
-    assert sorted(((row["doc_id"], row["text"]) for shard in written for row in shard), key=str) == sorted(rows, key=str)
+    assert Counter((row["doc_id"], row["text"]) for shard in written for row in shard) == Counter(rows)
     assert assign_shards(documents(spark, [])).count() == 0

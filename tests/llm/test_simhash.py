@@ -56,7 +56,9 @@ def test_every_way_to_differ_has_a_key_and_a_chain_from_the_same_start(max_dista
         )
 
 
-@pytest.mark.parametrize(("max_distance", "block_size", "key_length"), [(4, 1024, None), (4, 20, 3), (7, 50, 1), (0, 9, 1)])
+@pytest.mark.parametrize(
+    ("max_distance", "block_size", "key_length"), [(4, 1024, None), (4, 20, 3), (7, 50, 1), (0, 9, 1)]
+)
 def test_crowded_buckets_and_chains_lose_no_link(spark, max_distance, block_size, key_length):
     rng = random.Random(0)
     centre, prints = rng.getrandbits(64), [rng.getrandbits(64) for _ in range(200)]

@@ -1,7 +1,6 @@
 """URL rules in sorted digest arrays."""
 
 import random
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,7 @@ def test_many_rules_in_many_segments_match_brute_force(spark, tmp_path):
     assert len(index_of(spark, rules, folder=tmp_path, segment_keys=40).segments) > 8
     addresses, expected = [address() for _ in range(1000)], []
     for host, path in addresses:
-        fitting = [rule for rule in verdicts if re.search(rf"(^|\.){re.escape(rule[0])}$", host) and path.startswith(rule[1])]
+        fitting = [rule for rule in verdicts if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected.append((host, path, best and "".join(best), verdicts.get(best, "allow")))
     assert rulings(spark, RuleIndex.open(tmp_path), [f"https://{host}{path}?q" for host, path in addresses]) == expected

@@ -66,7 +66,8 @@ def test_a_written_archive_is_one_gzip_member(spark):
 def test_each_foreign_record_becomes_an_unchanged_member_at_its_indexed_offset(spark, tmp_path):
     folder, report = normalised(spark, tmp_path, gzip.compress(b"".join(FOREIGN)), folder=tmp_path / "out")
     (outcome,) = records(report)
-    content, index = (tmp_path / "out" / outcome["file"]).read_bytes(), records(warc.read_index(spark, folder), "offset")
+    content = (tmp_path / "out" / outcome["file"]).read_bytes()
+    index = records(warc.read_index(spark, folder), "offset")
     assert [gzip.decompress(content[row["offset"] :][: row["length"]]) for row in index] == FOREIGN
     assert sum(row["length"] for row in index) == len(content)
     (resource,) = records(warc.read_archives(spark, folder, where="record_type = 'resource'"))
