@@ -18,6 +18,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and folder that Spark would assume for it, so other libraries find the same file."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_word(spark: SparkSession, path: str) -> str | None:
     """The ASCII word stored at ``path``, or None if there is no such file."""
     file_system, location = _locate(spark, path)
