@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import shared_folder
+from ledgerloom.sources.files import full_uri
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, folder: str | None = None) -> str:
-    """Create ``folder``, or one inside the shared folder. A folder that already holds anything is refused."""
-    folder = str(folder).rstrip("/") if folder else _fresh_path(spark)
+    """Create ``folder``, or one inside the shared folder, and return its URI. One that holds anything is refused."""
+    folder = full_uri(spark, str(folder) if folder else _fresh_path(spark))
     file_system, path = locate(folder)
     if file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty, so it is left alone")

@@ -44,7 +44,7 @@ class RuleIndex:
 
     @classmethod
     def open(cls, folder: str) -> "RuleIndex":
-        """The index that ``build_rule_index`` left in ``folder``."""
+        """The index that ``build_rule_index`` left in ``folder``, a URI or a path that every machine has mounted."""
         with open_file(f"{folder}/{MANIFEST}") as manifest:
             return cls(**{**json.loads(manifest.read()), "folder": str(folder)})
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import queries, url_rules
 from ledgerloom.llm.url_rules import DigestArray, RuleIndex, build_rule_index, judge_urls
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import PAGES, by_sql, frame
@@ -45,6 +45,12 @@ def test_many_rules_in_many_segments_match_brute_force(spark, tmp_path):
     assert rulings(spark, RuleIndex.open(tmp_path), [f"https://{host}{path}?q" for host, path in addresses]) == expected
 
 
+def test_segments_in_a_remote_store_are_mapped_from_the_copies_that_spark_fetches(spark, monkeypatch):
+    index = index_of(spark, queries.URL_RULES)
+    monkeypatch.setattr(url_rules, "mounted_path", {}.get)
+    assert rulings(spark, index, ["http://a.com/de/"]) == [("a.com", "/de/", "com/de/", "block")]
+
+
 def test_keys_with_the_same_digest_are_told_apart():
     # The digests are made up, to force collisions.
     segment = DigestArray(pa.record_batch({"digest": [-5, 7, 7, 7], "key": ["low", "a", "b", "c"]}))
