@@ -1,15 +1,16 @@
 """The star schema: six dimensions with surrogate keys, and six facts reshaped from the wide monthly table.
 
-Joins to dimensions carry no hints. Spark broadcasts a dimension when its measured size allows, and otherwise
-shuffles, splitting skewed partitions.
+Geos, functions, accounts and segments are broadcast, since the wide table's columns bound the members that a fact can
+name. Spark broadcasts the scenarios when their measured size allows, and otherwise splits skewed partitions.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.formulas import array_of, derive, quoted, record, summarize
+from ledgerloom.functions.formulas import array_of, derive, one_of, quoted, record, summarize
 from ledgerloom.functions.periods import date_key, period_columns
 from ledgerloom.operators.monthly import unpivot_members
 from ledgerloom.operators.statements import BALANCE_CHECK
@@ -217,7 +218,9 @@ def _scenario_keys(dimensions: Dimensions) -> DataFrame:
 def _with_key(rows: DataFrame, dimensions: Dimensions, dimension: str) -> DataFrame:
     """Add a member's key. These codes come from column names, so one that is not listed is a setup error."""
     code, key = f"{dimension}_code", f"{dimension}_key"
-    joined = rows.join(dimensions[f"dim_{dimension}"].selectExpr(code, f"{key} AS listed_key"), code, "left")
+    members = {"geo": GEOS, "function": FUNCTIONS, "account": ACCOUNTS, "segment": SEGMENT_ACCOUNTS.values()}[dimension]
+    listed = dimensions[f"dim_{dimension}"].where(one_of(code, members)).selectExpr(code, f"{key} AS listed_key")
+    joined = rows.join(F.broadcast(listed), code, "left")
     unlisted = f"raise_error(concat('The {dimension} code list lacks ', {code}))"
     return derive(joined, **{key: f"if({code} IS NULL, NULL, coalesce(listed_key, {unlisted}))"}).drop("listed_key")
 
