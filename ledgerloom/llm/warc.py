@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.grouping import SaltedGroups
 from ledgerloom.llm.storage import checkpointed, new_folder, open_file, publishing
+from ledgerloom.llm.text import limit_batch_bytes
 from ledgerloom.llm.warc_records import Record, html_response, read_records
 from ledgerloom.session import spread_evenly
 
@@ -82,6 +83,7 @@ def write_archives(
     characters that a header cannot hold are percent-encoded. Every row is a record, also a repeated row or one with a
     null id. No rows give no archives.
     """
+    limit_batch_bytes(pages.sparkSession)
     folder = new_folder(pages.sparkSession, folder)
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), F.col("html").cast("binary"))
     write = partial(_write_partition, folder, date, archive_bytes)
