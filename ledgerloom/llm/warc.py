@@ -77,7 +77,8 @@ def write_archives(
 
     Each task streams its rows into archives of about ``archive_bytes`` before compression, in a new ``folder``.
     Returns a catalogue with one row per record: ``archive``, ``record_id``, ``page_id``, ``payload_bytes`` and a
-    ``payload_key`` that is equal for equal payloads. Other columns are ignored.
+    ``payload_key`` that is equal for equal payloads. Other columns are ignored. Only the archives that it names count,
+    as a lost task may leave others behind.
 
     Null html is an empty payload, and html of any length is stored whole. A null or empty URL is ``about:blank``;
     characters that a header cannot hold are percent-encoded. Every row is a record, also a repeated row or one with a
@@ -87,7 +88,8 @@ def write_archives(
     folder = new_folder(pages.sparkSession, folder)
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), F.col("html").cast("binary"))
     write = partial(_write_partition, folder, date, archive_bytes)
-    return checkpointed(pages.mapInArrow(lambda batches: _batched(write(batches), CATALOGUE), from_arrow_schema(CATALOGUE)))
+    catalogue = pages.mapInArrow(lambda batches: _batched(write(batches), CATALOGUE), from_arrow_schema(CATALOGUE))
+    return checkpointed(catalogue)
 
 
 def find_revisits(catalogue: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
@@ -150,7 +152,9 @@ def read_archives(
 
 
 def _write_partition(folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    prefix = f"{folder}/part-{TaskContext.get().partitionId():05d}"
+    # A repeated task may get its rows in another order, so it must not write over the archives of its other attempt.
+    task = TaskContext.get()
+    prefix = f"{folder}/part-{task.partitionId():05d}-{task.taskAttemptId()}"
 
     def placed_pages() -> Iterator[tuple[str, dict]]:
         written = 0
