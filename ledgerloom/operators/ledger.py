@@ -53,8 +53,9 @@ def classify_entries(entries: DataFrame) -> DataFrame:
 
 
 def unusable_entries(entries: DataFrame) -> DataFrame:
-    """The entries that cannot be booked, each once and whole, with the ``reason``."""
-    return classify_entries(entries).where("reason IS NOT NULL").select(*entries.columns, "reason").distinct()
+    """The entries that cannot be booked, each once, with the ``reason``. Their bulky memos are not read."""
+    lines = entries.drop("memo")
+    return classify_entries(lines).where("reason IS NOT NULL").select(*lines.columns, "reason").distinct()
 
 
 def account_totals(entries: DataFrame) -> DataFrame:
