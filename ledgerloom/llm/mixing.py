@@ -46,15 +46,16 @@ def mix_sources(
     scale: float = 1.0,
     max_epochs: float = 1.0,
     size: Column | None = None,
-    block_tokens: int = 128,
+    block_tokens: int = 16,
     shards: int = 24,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``scale`` times all tokens, shared by the ``weight`` of each ``source`` in ``weights``.
 
     No target exceeds ``max_epochs`` times its source's size; the excess is shared by weight among the others. Each
-    source gives its target to within about a block, and every document once before any twice. ``size`` counts a
-    document's tokens, by default the words of its whole ``text``. Other columns are ignored.
+    source gives its target to within about a block, and every document once before any twice. Small blocks cost
+    nothing extra. ``size`` counts a document's tokens, by default the words of its whole ``text``. Other columns are
+    ignored.
 
     The result depends on the rows and the seed alone: equal quotients go to the first source in order. Null is a
     source like any other. A source without a positive weight gives nothing; repeated weights add up. Null and empty

@@ -37,7 +37,7 @@ def test_the_query_has_the_targets_of_its_sql_and_comes_within_a_block_of_each(s
     for row in records(found):
         assert 0 <= row["taken"] <= 2 * row["size"]
         taken[sources[row["doc_id"]], row["target"]] += row["taken"]
-    assert all(abs(words - target) <= 128 for (_, target), words in taken.items())
+    assert all(abs(words - target) <= 16 for (_, target), words in taken.items())
 
 
 def test_quotas_are_those_of_awarding_block_after_block_to_the_highest_quotient(mix):
@@ -86,11 +86,11 @@ def test_odd_rows(spark):
     rows += [rows[2], (None, "w " * 200, None, "b")]
     found = queries.corpus_mix(documents(spark, rows)).documents.drop("source").collect()
     assert sorted(map(tuple, found), key=lambda row: row[0] or 0) == [
-        (None, 200, 2000, 4000, pytest.approx(400, abs=32)),
+        (None, 200, 2000, 4000, 400),
         (1, 0, 0, 0, 0),
         (2, 0, 0, 0, 0),
-        *[(3, 900, 2000, 4000, pytest.approx(1800, abs=32))] * 2,
-        (4, 500_000, 500_000, 749_000, pytest.approx(749_000, abs=64)),
+        *[(3, 900, 2000, 4000, 1800)] * 2,
+        (4, 500_000, 500_000, 749_000, pytest.approx(749_000, abs=8)),
     ]
     empty = queries.corpus_mix(documents(spark, []))
     assert [part.count() for part in empty] == [0, 0, 0]
