@@ -42,26 +42,30 @@ class Search:
     """The settings of a search.
 
     A passage is a candidate for an item from a latent cosine of ``min_cosine``, or less if the item is shorter than a
-    passage. It is a copy if it holds ``copy_overlap`` of the item in order. It is a paraphrase if it holds
-    ``paraphrase_overlap`` in order, and ``answer_overlap`` of the answer in any order. Items of fewer than
-    ``min_item_words`` words cannot be told from chance and match nothing. A benchmark of more than ``part_bytes`` is
-    searched in parts of about that size, since each task holds one part.
+    passage. It is a copy if it holds ``copy_overlap`` of the item in order, or ``quote_words`` of it unbroken. It is a
+    paraphrase if it holds ``paraphrase_overlap`` in order, and ``answer_overlap`` of the answer in any order.
+
+    Items of fewer than ``min_item_words`` words cannot be told from chance and match nothing. One of more than
+    ``section_words`` is cut into even sections, any of which is enough to match. A benchmark of more than
+    ``part_bytes`` is searched in parts of about that size, since each task holds one part.
     """
 
     rank: int = 128
     power_iterations: int = 0
     min_cosine: float = 0.5
     copy_overlap: float = 0.7
+    quote_words: int = 20
     paraphrase_overlap: float = 0.5
     answer_overlap: float = 0.5
     min_item_words: int = 8
+    section_words: int = 256
     part_bytes: int = 4 << 20
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Item:
-    """A benchmark item, with its text and its answer as term numbers."""
+    """A benchmark item or a section of one, with its text and its answer as term numbers."""
 
     item_id: int | None
     terms: np.ndarray
@@ -94,7 +98,7 @@ def benchmark_matches(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, answer: Column | None = None, search: Search = Search()
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, whether it is ``contaminated``, by which ``item_ids``, and the best ``overlap``.
+    """For each input row: ``doc_id``, whether it is ``contaminated``, by which ``item_ids``, and the top ``overlap``.
 
     See ``benchmark_matches`` for what matches. A document without a match has no items and overlap 0.
     """
@@ -126,11 +130,13 @@ def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFr
     """Search for one part of the benchmark. Its words are the vocabulary, since no other word can add to a match."""
     texts, answers = (benchmark[name].combine_chunks() for name in ("text", "answer"))
     hashes = [words for column in (texts, answers) for words, _ in _word_hashes(column)]
-    encode = partial(_term_numbers, pd.Index(np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]))))
+    vocabulary = pd.Index(np.unique(np.concatenate([np.empty(0, np.uint64), *hashes])))
+    encode = partial(_term_numbers, vocabulary)
     items = [
-        Item(item_id, terms, answer if len(answer) else terms[-math.ceil(len(terms) * CLOSING_SHARE) :])
+        Item(item_id, section, answer if len(answer) else section[-math.ceil(len(section) * CLOSING_SHARE) :])
         for item_id, terms, answer in zip(benchmark["item_id"].to_pylist(), encode(texts), encode(answers))
         if len(terms) >= max(search.min_item_words, 1)
+        for section in np.array_split(terms, math.ceil(len(terms) / search.section_words))
     ]
     schema = from_arrow_schema(MATCHES)
     if not items:
@@ -140,7 +146,7 @@ def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFr
         return pa.array([terms.tobytes() for terms in encode(column)], pa.binary())
 
     corpus = checkpointed(docs.select("doc_id", F.arrow_udf(term_bytes, "binary")("text").alias("terms")))
-    queries, terms = Passages([item.terms for item in items]), len(encode.args[0]) + 1
+    queries, terms = Passages([item.terms for item in items]), len(vocabulary) + 1
     space = fit_latent_space(corpus, queries, terms, search.rank, search.power_iterations, search.seed)
     return stored(corpus.mapInArrow(Matcher(items, queries, space, search).match_batches, schema))
 
@@ -178,21 +184,25 @@ class Matcher:
 
     def match_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best match of each document and item."""
-        present = np.zeros(len(self.space.idf), bool)
         for batch in batches:
             best = {}
             for rows, passages in passage_slices(batch["terms"]):
-                for text, word, item, start, cosine in self._candidates(passages):
-                    key = rows.start + text, item
-                    so_far = best[key]["overlap"] if key in best else 0
-                    if so_far == 1:
-                        continue
-                    overlap, answered = self._overlaps(self.items[item], passages.texts[text], start, present)
-                    if self._is_match(overlap, answered) and overlap > so_far:
-                        ids = batch["doc_id"][key[0]].as_py(), self.items[item].item_id
-                        best[key] = dict(zip(MATCHES.names, (*ids, word, cosine, overlap, answered)))
+                for text, match in self._matches(passages):
+                    key = rows.start + text, match["item_id"]
+                    if key not in best or match["overlap"] > best[key]["overlap"]:
+                        best[key] = {"doc_id": batch["doc_id"][key[0]].as_py(), **match}
             yield pa.RecordBatch.from_pylist(list(best.values()), MATCHES)
 
+    def _matches(self, passages: Passages) -> Iterator[tuple[int, dict]]:
+        """The candidates that pass the checks, each with its text. Hits that align an item alike are checked once."""
+        present, checked = np.zeros(len(self.space.idf), bool), set()
+        for text, word, number, start, cosine in self._candidates(passages):
+            if (text, number, start) not in checked:
+                checked.add((text, number, start))
+                item = self.items[number]
+                if overlaps := self._check(item, passages.texts[text], start, present):
+                    yield text, dict(zip(MATCHES.names[1:], (item.item_id, word, cosine, *overlaps)))
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
         """Per hit: the text, its passage's first word, the item, the word where that would start, and the cosine."""
         vectors, lengths = self.space.embed(passages)
@@ -213,12 +223,11 @@ class Matcher:
     def _cells(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
         return queries[:, None] * len(self.space.idf) + terms
 
-    def _overlaps(self, item: Item, text: np.ndarray, start: int, present: np.ndarray) -> tuple[float, float]:
-        """The shares of the item in order, and of its answer in any order, that the text holds around ``start``.
+    def _check(self, item: Item, text: np.ndarray, start: int, present: np.ndarray) -> tuple[float, float] | None:
+        """If the text matches around ``start``, its shares of the item in order and of the answer in any order.
 
-        The subsequence must lie in a stretch of twice the item's length, so scattered words do not add up. Both shares
-        are given as 0 if too little of the item is there in any order, which spares most candidates that search.
-        ``present`` is scratch space, all false between calls.
+        The subsequence must lie in a stretch of twice the item's length, so scattered words do not add up. It is not
+        sought if too little of the item is there in any order. ``present`` is scratch space, all false between calls.
         """
         slack = PASSAGE_WORDS + len(item.terms) // 4
         region = text[max(start - slack, 0) : start + len(item.terms) + len(item.answer) + slack]
@@ -226,12 +235,18 @@ class Matcher:
         found, answer_found = present[item.terms], present[item.answer]
         present[region] = False
         weights, answer_weights = self.space.idf[item.terms], self.space.idf[item.answer]
-        if weights @ found < min(self.search.paraphrase_overlap, self.search.copy_overlap) * weights.sum() - 1e-9:
-            return 0.0, 0.0
-        stretches = sliding_window_view(np.pad(region, len(item.terms)), 2 * len(item.terms))[:: len(item.terms) // 2 + 1]
-        overlap = heaviest_common_subsequence(item.terms[found], weights[found], stretches) / weights.sum()
-        return round(overlap, 9), round(answer_weights @ answer_found / answer_weights.sum(), 9)
-
-    def _is_match(self, overlap: float, answered: float) -> bool:
-        reworded = overlap >= self.search.paraphrase_overlap and answered >= self.search.answer_overlap
-        return reworded or overlap >= self.search.copy_overlap
+        answered = round(answer_weights @ answer_found / answer_weights.sum(), 9)
+        needed = self.search.paraphrase_overlap if answered >= self.search.answer_overlap else self.search.copy_overlap
+        if found.sum() >= self.search.quote_words and _share_a_run(item.terms, region, self.search.quote_words):
+            needed = 0
+        if round(weights @ found / weights.sum(), 9) < needed:
+            return None
+        length = len(item.terms)
+        stretches = sliding_window_view(np.pad(region, length), 2 * length)[:: length // 2 + 1]
+        overlap = round(heaviest_common_subsequence(item.terms[found], weights[found], stretches) / weights.sum(), 9)
+        return (overlap, answered) if overlap >= needed else None
+
+
+def _share_a_run(one: np.ndarray, other: np.ndarray, length: int) -> bool:
+    in_one = {one[at : at + length].tobytes() for at in range(len(one) - length + 1)}
+    return any(other[at : at + length].tobytes() in in_one for at in range(len(other) - length + 1))

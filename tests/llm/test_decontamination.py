@@ -100,6 +100,27 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert (match["doc_id"], match["answer_overlap"], 0.5 <= match["overlap"] < 0.7) == (1, 1, True)
 
 
+def test_a_long_quotation_counts_without_the_rest_of_its_item(spark):
+    item = prose(1, 100)
+    texts = {words: f"{prose(2)} {' '.join(item.split()[10 : 10 + words])} {prose(3)}" for words in (8, 30)}
+    (match,) = records(benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, [(7, item)])))
+    assert match["doc_id"] == 30 and match["overlap"] < 0.5
+
+
+def test_a_very_long_item_is_found_whole_and_by_any_large_part(spark):
+    item = prose(1, 30_000)
+    texts = {1: item, 2: f"{prose(2)} {item[-5000:]}", 3: prose(3, 3000)}
+    matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, [(7, item)]))
+    assert sorted(matches.select("doc_id", "item_id", "overlap").collect()) == [(1, 7, 1), (2, 7, 1)]
+
+
+def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
+    items = {number: prose(1000 + number, 20) for number in range(150)}
+    texts = {n: f"{prose(n, 5 + n % 16)} {items[0] if n % 3 == 0 else ''} {prose(2000 + n, 20)}" for n in range(600)}
+    matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, items.items()))
+    assert keyed(matches, "doc_id", "item_id").keys() == {(doc_id, 0) for doc_id in range(0, 600, 3)}
+
+
 def test_odd_rows(spark):
     item = prose(1, 30)
     benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "ka"), (None, "?")])
