@@ -156,15 +156,16 @@ def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
 
 
 def _link_tiles(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One forest for the whole task, which makes a retry give the same links in whatever order its rows arrive."""
+    forest = Forest()
     for batch in batches:
-        forest = Forest()
         for start in range(ring.size):
             tiles = batch["members"].filter(pc.equal(batch["start"], start))
             fingerprints, nodes = (field.to_numpy() for field in tiles.flatten().flatten())
             sizes = tiles.value_lengths().to_numpy()
             for left, right in _close_pairs(fingerprints.view(np.uint64), sizes, ring.chains(start)):
                 forest.link(nodes[left], nodes[right])
-        yield forest.to_batch()
+    yield forest.to_batch()
 
 
 def _close_pairs(
