@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.latent import PASSAGE_WORDS, TERM, LatentSpace, Passages, fit_latent_space, passage_slices
 from ledgerloom.llm.storage import checkpointed, stored
-from ledgerloom.llm.text import folded_word_character, runs, span_hashes, text_blocks
+from ledgerloom.llm.text import folded_word_character, limit_batch_bytes, runs, span_hashes, text_blocks
 
 MATCHES = pa.schema(
     {
@@ -85,6 +85,7 @@ def benchmark_matches(
     Null and empty texts match nothing, and so do documents with a null id. Texts of any length are searched whole.
     Repeated items count once, and repeated documents match once each. If either table is empty, so is the result.
     """
+    limit_batch_bytes(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     answer = (F.lit(None) if answer is None else answer).cast("string").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer).distinct()
