@@ -1,6 +1,6 @@
 """Connected components of a graph of links, for grouping near duplicates.
 
-Rounds alternate two steps until every component is a star around its smallest node: merging the links that share a
+Two steps alternate until every component is a star around its smallest node: merging the links that share a
 task, and the "large star" step of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 """
 
@@ -32,6 +32,18 @@ class Forest:
         if self._pending > max(PENDING_LINKS, self._links[0].shape[1]):
             self._links, self._pending = [np.stack(self.roots())], 0
 
+    def link_matrix(self, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+        """Link ``left[i]`` with ``right[j]`` wherever ``linked[i, j]``, without listing all the pairs.
+
+        Rows with the same first partner are joined through it, so they and all their partners need one link each.
+        """
+        rows = np.flatnonzero(linked.any(axis=1))
+        hubs = linked[rows].argmax(axis=1)
+        for hub in np.unique(hubs):
+            spokes = rows[hubs == hub]
+            members = np.concatenate([left[spokes], right[linked[spokes].any(axis=0)]])
+            self.link(members, np.full(len(members), right[hub]))
+
     def roots(self) -> tuple[np.ndarray, np.ndarray]:
         """The linked nodes in order, and for each the smallest node that it can reach."""
         nodes, ends = np.unique(np.concatenate(self._links, axis=1), return_inverse=True)
@@ -54,7 +66,7 @@ class Forest:
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between the long columns ``node`` and ``root``, each node with the smallest node that it can reach.
 
-    Nodes that are the smallest of their component have no row. No round has more links than the one before.
+    Nodes that are the smallest of their component have no row. No step adds to the number of links.
     """
     links = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     while True:

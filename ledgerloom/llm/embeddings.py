@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import LINKS, Forest, connected_components
 from ledgerloom.llm.grouping import SaltedGroups, array_total
-from ledgerloom.llm.storage import checkpointed
+from ledgerloom.llm.storage import checkpointed, stored
+from ledgerloom.llm.text import limit_batch_bytes
 
 # Principal axes are sought among this many components. Fewer can only loosen the boxes, never lose a link.
 AXIS_COMPONENTS = 1024
 PARTS_PER_INTERVAL = 32
+BOXES_PER_TASK = 100_000
 LEAF_VECTORS = 256
 ROUNDING_SLACK = 1e-6
 USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
@@ -53,7 +55,7 @@ class Grid:
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.98, grid_dimensions: int = 16, block_size: int = 4096
 ) -> DataFrame:
-    """Link every two rows of equal ``label`` whose ``embedding`` has a double-precision cosine of ``min_cosine`` or more.
+    """Link every two rows of equal ``label`` whose ``embedding`` has a cosine, in doubles, of at least ``min_cosine``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id reachable, which settles all ties) and whether the row is that one, and so ``kept``. Other columns are ignored.
@@ -65,20 +67,27 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
+    limit_batch_bytes(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
     # Only vectors of one family are compared. An unusable row is its own content, which keeps those rows spread out.
     rows = rows.selectExpr(
         "vec_id", "vector", f"CASE WHEN {USABLE} THEN concat(size(vector), ':', string(label)) END AS family"
     ).selectExpr("*", "if(family IS NULL, array(vec_id), array(xxhash64(vector), xxhash64(1, vector))) AS content")
     copies = SaltedGroups(rows, ["family", "content"], "vec_id")
-    summaries = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    summaries = copies.agg(*map(F.expr, ("min(vec_id) AS node", "count(*) AS copies", "first(vector) AS vector")))
     distinct = checkpointed(summaries.where("family IS NOT NULL"))
 
-    grid = Grid(_principal_axes(distinct, grid_dimensions), min_cosine)
-    blocks = _grid_ordered_blocks(distinct, grid, block_size)
-    pairs = _near_blocks(blocks.drop("members"), grid)
+    count, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    # Every task that gathers moments sends a whole matrix, so each should have at least a block of vectors.
+    packed = distinct.coalesce(count // block_size + 1)
+    grid = Grid(_principal_axes(packed, min(longest or 1, AXIS_COMPONENTS), grid_dimensions), min_cosine)
+    blocks = _grid_ordered_blocks(packed, grid, block_size)
+    boxes = stored(blocks.drop("members").repartition(count // block_size // BOXES_PER_TASK + 1))
+    tasks, per_task = boxes.selectExpr("max(task) + 1", "max(number) + 1").fillna(1).first()
+    position = f"task * {per_task} + number"
+    pairs = _near_blocks(boxes.withColumn("position", F.expr(position)), tasks * per_task - 1, grid)
     for side in ("left", "right"):
-        pairs = pairs.join(blocks.selectExpr(f"position AS {side}", f"members AS {side}_members"), side)
+        pairs = pairs.join(blocks.selectExpr(f"{position} AS {side}", f"members AS {side}_members"), side)
     links = checkpointed(pairs.mapInArrow(partial(_join_blocks, grid), f"{LINKS}, n_links long"))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -94,9 +103,8 @@ def near_duplicate_vectors(
     )
 
 
-def _principal_axes(distinct: DataFrame, dimensions: int) -> np.ndarray:
-    """The directions in which the unit vectors spread most, from their moments over all rows."""
-    width = min(distinct.agg(F.max(F.size("vector"))).first()[0] or 1, AXIS_COMPONENTS)
+def _principal_axes(distinct: DataFrame, width: int, dimensions: int) -> np.ndarray:
+    """The directions in which the first ``width`` components of the unit vectors spread most, over all rows."""
 
     def add_moments(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for units in (units for batch in batches for _, units in _units_by_length(batch["vector"])):
@@ -109,7 +117,7 @@ def _principal_axes(distinct: DataFrame, dimensions: int) -> np.ndarray:
 
 
 def _grid_ordered_blocks(distinct: DataFrame, grid: Grid, block_size: int) -> DataFrame:
-    """The sequence in grid order, cut into blocks: ``family``, a rising ``position``, a box and the ``members``."""
+    """The sequence in grid order, cut into blocks: ``family``, ``task``, ``number`` in it, box and ``members``."""
 
     def cells(vectors: pa.Array) -> pa.Array:
         found = np.zeros((len(vectors), grid.axes.shape[1]), np.int32)
@@ -126,16 +134,14 @@ def _grid_ordered_blocks(distinct: DataFrame, grid: Grid, block_size: int) -> Da
     )
     member = f"struct<node long, copies long, vector {sequence.schema['vector'].dataType.simpleString()}>"
     schema = f"family string, task long, number long, low array<double>, high array<double>, members array<{member}>"
-    blocks = checkpointed(sequence.mapInArrow(partial(_cut_blocks, grid, block_size), schema))
-    per_task = (blocks.agg(F.max("number")).first()[0] or 0) + 1
-    return blocks.selectExpr("family", f"task * {per_task} + number AS position", "low", "high", "members")
+    return checkpointed(sequence.mapInArrow(partial(_cut_blocks, grid, block_size), schema))
 
 
-def _near_blocks(boxes: DataFrame, grid: Grid) -> DataFrame:
-    """The positions, ``left`` up to ``right``, of blocks that may hold a link, by descending from whole families."""
+def _near_blocks(boxes: DataFrame, last: int, grid: Grid) -> DataFrame:
+    """The positions ``left <= right <= last`` of blocks that may hold a link, by descending from whole families."""
     dimensions = range(grid.axes.shape[1])
     parent = f"position DIV {PARTS_PER_INTERVAL}"
-    levels, last = [boxes], boxes.agg(F.max("position")).first()[0] or 0
+    levels = [boxes]
     while last >= PARTS_PER_INTERVAL:
         low = F.array(*(F.min(F.col("low")[axis]) for axis in dimensions)).alias("low")
         high = F.array(*(F.max(F.col("high")[axis]) for axis in dimensions)).alias("high")
@@ -202,11 +208,10 @@ def _join_blocks(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for first, second in _near_leaves(grid.project(units), grid.epsilon, *whole):
             cosines = units[first] @ units[second].T
             if cosines.max() >= grid.min_cosine:
-                one, other = np.nonzero(np.triu(cosines >= grid.min_cosine, first.start - second.start + 1))
-                one, other = one + first.start, other + second.start
-                np.add.at(n_links, one, copies[other])
-                np.add.at(n_links, other, copies[one])
-                forest.link(nodes[one], nodes[other])
+                close = np.triu(cosines >= grid.min_cosine, first.start - second.start + 1)
+                n_links[first] += close @ copies[second]
+                n_links[second] += copies[first] @ close
+                forest.link_matrix(nodes[first], nodes[second], close)
         linked, roots = forest.roots()
         n_links = n_links[np.argsort(nodes)]
         yield pa.record_batch({"node": linked, "root": roots, "n_links": n_links[n_links > 0]})
