@@ -4,14 +4,14 @@ Unit vectors with cosine at least ``c`` lie within ``epsilon = sqrt(2 - 2c)`` of
 orthonormal axes never moves them further apart. Sorted by their grid cells on the leading principal axes, the vectors
 form a sequence whose intervals have tight bounding boxes. Two intervals are joined by joining their parts, unless
 their boxes are more than epsilon apart. Spark runs that recursion down to blocks, and tasks carry it on inside them.
-No link is missed. The cost nears all pairs only where the vectors spread less than epsilon along every axis.
+No link is missed. Where vectors spread less than epsilon along every axis, nearly all blocks of a label must meet.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -204,11 +204,11 @@ def _join_blocks(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
         units = _units(members.field("vector"))
         forest, n_links = Forest(), np.zeros(len(members), np.int64)
-        whole = slice(0, len(left)), slice(len(members) - len(right), len(members))
+        whole = np.arange(len(left)), np.arange(len(members) - len(right), len(members))
         for first, second in _near_leaves(grid.project(units), grid.epsilon, *whole):
             cosines = units[first] @ units[second].T
             if cosines.max() >= grid.min_cosine:
-                close = np.triu(cosines >= grid.min_cosine, first.start - second.start + 1)
+                close = (cosines >= grid.min_cosine) & (first[:, None] < second)
                 n_links[first] += close @ copies[second]
                 n_links[second] += copies[first] @ close
                 forest.link_matrix(nodes[first], nodes[second], close)
@@ -217,22 +217,23 @@ def _join_blocks(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"node": linked, "root": roots, "n_links": n_links[n_links > 0]})
 
 
-def _near_leaves(points: np.ndarray, epsilon: float, first: slice, second: slice) -> Iterator[tuple[slice, slice]]:
+def _near_leaves(
+    points: np.ndarray, epsilon: float, first: np.ndarray, second: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Halve two intervals of ``points`` until they are short, skipping those that are distant or in reverse order."""
-    one, other = points[first], points[second]
-    gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0)).clip(min=0)
-    if first.start >= second.stop - 1 or gaps @ gaps > epsilon**2:
+    first = _near_box(points, epsilon, first, second)
+    second = _near_box(points, epsilon, second, first) if len(first) else first
+    if not len(second) or first[0] >= second[-1]:
         return
-    if max(len(one), len(other)) <= LEAF_VECTORS:
+    if max(len(first), len(second)) <= LEAF_VECTORS:
         yield first, second
         return
-    for first_part in _halves(first):
-        for second_part in _halves(second):
-            yield from _near_leaves(points, epsilon, first_part, second_part)
+    for parts in product(*(np.array_split(rows, 1 + (len(rows) > LEAF_VECTORS)) for rows in (first, second))):
+        yield from _near_leaves(points, epsilon, *parts)
 
 
-def _halves(interval: slice) -> list[slice]:
-    if interval.stop - interval.start <= LEAF_VECTORS:
-        return [interval]
-    middle = (interval.start + interval.stop) // 2
-    return [slice(interval.start, middle), slice(middle, interval.stop)]
+def _near_box(points: np.ndarray, epsilon: float, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The ``rows`` within epsilon of the bounding box of ``others``. This thins even intervals whose boxes touch."""
+    own, boxed = points[rows], points[others]
+    gaps = own - own.clip(boxed.min(axis=0), boxed.max(axis=0))
+    return rows[np.einsum("ij,ij->i", gaps, gaps) <= epsilon**2]
