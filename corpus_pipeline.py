@@ -60,7 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Null and wordless texts add nothing to a mix, so they go. Null is a source like any other. Rows that share an id,
     or have none, are taken equally often. A seed settles ties, so reruns agree.
     """
-    taken = stored(mixing.whole_copies(queries.corpus_mix(docs)))
+    # There is a row here for nearly every document, so it is never broadcast. A hash join spares sorting the texts.
+    taken = mixing.whole_copies(queries.corpus_mix(docs)).hint("shuffle_hash")
     matched = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id").eqNullSafe(taken["doc_id"]))
     return matched.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
