@@ -38,12 +38,11 @@ def assign_shards(
     if shards < 1:
         raise ValueError("shards must be positive")
     group = F.col("text") if group is None else group
-    content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     # Groups whose hashes collide merely stay together.
     rows = docs.select(
         "doc_id",
-        (F.octet_length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(content).alias("text_crc32"),
+        (F.octet_length(_content()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(_content()).alias("text_crc32"),
         F.xxhash64(group).alias("item"),
         F.xxhash64(F.lit(seed), "doc_id").alias("lot"),
     )
@@ -60,10 +59,11 @@ def with_placement(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     Rows are matched on id and checksum, so null and repeated ids keep their own texts.
     """
     carried = [name for name in docs.columns if name.lower() not in manifest.columns]
-    checksum = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")).alias("text_crc32")
-    document = F.first(F.struct(*(F.col(f"`{name}`") for name in carried))).alias("document")
-    documents = docs.groupBy(F.struct("doc_id", checksum).alias("identity")).agg(document)
-    placed = manifest.withColumn("identity", F.struct("doc_id", "text_crc32")).join(documents, "identity")
+    identity = F.concat_ws(":", "doc_id", F.crc32(_content())).alias("identity")
+    document = F.struct(*(F.col(f"`{name}`") for name in carried)).alias("document")
+    # Dropping repeats and joining share one shuffle of the texts.
+    documents = docs.select(identity, document).dropDuplicates(["identity"])
+    placed = manifest.withColumn("identity", F.concat_ws(":", "doc_id", "text_crc32")).join(documents, "identity")
     return placed.select(*manifest.columns, "document.*")
 
 
@@ -101,6 +101,10 @@ def karmarkar_karp(sizes: Sequence[int], parts: int) -> list[int]:
     return [part_of[member] for member in range(len(sizes))]
 
 
+def _content() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
 def _balance(groups: DataFrame, shards: int, batch_size: int) -> DataFrame:
     """The ``shard`` of each ``item``, given its ``bytes``."""
     items, count = groups.selectExpr("0 AS level", "item", "bytes"), groups.count()
