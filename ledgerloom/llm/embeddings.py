@@ -23,6 +23,7 @@ from ledgerloom.llm.components import LINKS, Forest, connected_components
 from ledgerloom.llm.grouping import SaltedGroups, array_total
 from ledgerloom.llm.storage import checkpointed, stored
 from ledgerloom.llm.text import limit_batch_bytes
+from ledgerloom.session import spread_evenly
 
 # Principal axes are sought among this many components. Fewer can only loosen the boxes, never lose a link.
 AXIS_COMPONENTS = 1024
@@ -87,7 +88,9 @@ def near_duplicate_vectors(
     position = f"task * {per_task} + number"
     pairs = _near_blocks(boxes.withColumn("position", F.expr(position)), tasks * per_task - 1, grid)
     for side in ("left", "right"):
-        pairs = pairs.join(blocks.selectExpr(f"{position} AS {side}", f"members AS {side}_members"), side)
+        members = blocks.selectExpr(f"{position} AS {side}", f"members AS {side}_members")
+        # Blocks are even by construction. Left to itself, Spark would take their wide rows for skew and shred the join.
+        pairs = spread_evenly(pairs, [side]).join(spread_evenly(members, [side]).hint("shuffle_hash"), side)
     links = checkpointed(pairs.mapInArrow(partial(_join_blocks, grid), f"{LINKS}, n_links long"))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
