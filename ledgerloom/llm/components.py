@@ -63,14 +63,15 @@ class Forest:
         return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_files: int) -> DataFrame:
     """From links between the long columns ``node`` and ``root``, each node with the smallest node that it can reach.
 
-    Nodes that are the smallest of their component have no row. No step adds to the number of links.
+    Nodes that are the smallest of their component have no row. No step adds to the number of links, which are
+    stored after each in at most ``max_files`` files.
     """
     links = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     while True:
-        links = stored(links.repartition("node").mapInArrow(_merge_links, LINKS))
+        links = stored(links.repartition("node").coalesce(max_files).mapInArrow(_merge_links, LINKS))
         both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
         neighbourhoods = SaltedGroups(both_ways, ["node"], "neighbour")
         summaries = neighbourhoods.agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))

@@ -80,10 +80,11 @@ def near_duplicate_vectors(
 
     count, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     # Every task that gathers moments sends a whole matrix, so each should have at least a block of vectors.
-    packed = distinct.coalesce(count // block_size + 1)
+    block_count = count // block_size + 1
+    packed = distinct.coalesce(block_count)
     grid = Grid(_principal_axes(packed, min(longest or 1, AXIS_COMPONENTS), grid_dimensions), min_cosine)
     blocks = _grid_ordered_blocks(packed, grid, block_size)
-    boxes = stored(blocks.drop("members").repartition(count // block_size // BOXES_PER_TASK + 1))
+    boxes = stored(blocks.drop("members").repartition(block_count // BOXES_PER_TASK + 1))
     tasks, per_task = boxes.selectExpr("max(task) + 1", "max(number) + 1").fillna(1).first()
     position = f"task * {per_task} + number"
     pairs = _near_blocks(boxes.withColumn("position", F.expr(position)), tasks * per_task - 1, grid)
@@ -94,7 +95,8 @@ def near_duplicate_vectors(
     links = checkpointed(pairs.mapInArrow(partial(_join_blocks, grid), f"{LINKS}, n_links long"))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = distinct.drop("vector").join(degrees, "node", "left").join(connected_components(links), "node", "left")
+    roots = connected_components(links, block_count)
+    linked = distinct.drop("vector").join(degrees, "node", "left").join(roots, "node", "left")
     return (
         copies.attach(linked)
         .selectExpr(

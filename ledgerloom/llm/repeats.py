@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.grouping import salt
-from ledgerloom.llm.text import decoded, row_slices
+from ledgerloom.llm.text import decoded, limit_batch_bytes, row_slices
 
 # What ends a unit. A sentence of under 20 characters, such as an abbreviation, stays with the one after it.
 UNIT_ENDS = {
@@ -46,6 +46,7 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, rank
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}, not {unit!r}")
+    limit_batch_bytes(docs.sparkSession)
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), rank.alias("rank"))
     units = docs.where("doc_id IS NOT NULL").mapInArrow(partial(_hash_units, UNIT_ENDS[unit]), UNITS)

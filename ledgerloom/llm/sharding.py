@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.grouping import SaltedGroups, with_offsets
-from ledgerloom.llm.storage import checkpointed
+from ledgerloom.llm.storage import checkpointed, file_count
 
 ROW_OVERHEAD_BYTES = 8
 CHANGE_BATCHES = 2
@@ -46,10 +46,11 @@ def assign_shards(
         F.xxhash64(group).alias("item"),
         F.xxhash64(F.lit(seed), "doc_id").alias("lot"),
     )
-    members = SaltedGroups(checkpointed(rows), ["item"], "lot")
-    groups = checkpointed(members.agg(F.sum("size").alias("bytes")))
+    rows = checkpointed(rows)
+    members, files = SaltedGroups(rows, ["item"], "lot"), file_count(rows)
+    groups = checkpointed(members.agg(F.sum("size").alias("bytes")).coalesce(files))
     placed = members.attach(groups.join(_balance(groups, shards, max(batch_size, 8 * shards)), "item"))
-    slotted = with_offsets(checkpointed(placed), "shard", ["lot", "doc_id", "item"], F.lit(1), "slot")
+    slotted = with_offsets(checkpointed(placed.coalesce(files)), "shard", ["lot", "doc_id", "item"], F.lit(1), "slot")
     return slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
@@ -112,13 +113,13 @@ def _balance(groups: DataFrame, shards: int, batch_size: int) -> DataFrame:
     while (batches := math.ceil(count / batch_size)) > CHANGE_BATCHES + 1:
         dealt = items.withColumn("batch", F.pmod(F.xxhash64("item"), F.lit(batches)))
         change.append(dealt.where(F.col("batch") < CHANGE_BATCHES).drop("batch"))
-        bundled = _split_batches(dealt.where(F.col("batch") >= CHANGE_BATCHES), shards)
+        bundled = _split_batches(dealt.where(F.col("batch") >= CHANGE_BATCHES), batches, shards)
         bundlings.append(bundled.selectExpr("item", "bytes", f"batch * {shards} + part AS bundle"))
         bundles = bundlings[-1].groupBy("bundle").agg(F.sum("bytes").alias("bytes"))
         items = bundles.selectExpr(f"{len(bundlings)} AS level", "bundle AS item", "bytes")
         count = (batches - CHANGE_BATCHES) * shards
 
-    top = _split_batches(reduce(DataFrame.unionByName, change, items).selectExpr("*", "0L AS batch"), shards)
+    top = _split_batches(reduce(DataFrame.unionByName, change, items).selectExpr("*", "0L AS batch"), 1, shards)
     placed = top.where(F.col("level") == len(bundlings)).selectExpr("item", "part AS shard")
     for level, bundled in reversed(list(enumerate(bundlings))):
         inherited = bundled.join(placed.withColumnRenamed("item", "bundle"), "bundle").select("item", "shard")
@@ -126,12 +127,12 @@ def _balance(groups: DataFrame, shards: int, batch_size: int) -> DataFrame:
     return placed
 
 
-def _split_batches(items: DataFrame, parts: int) -> DataFrame:
-    """Add the ``part`` of each item within its ``batch``."""
+def _split_batches(items: DataFrame, batches: int, parts: int) -> DataFrame:
+    """Add the ``part`` of each item within its ``batch``, of which there are at most ``batches``."""
 
     def split(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("level", "ascending"), ("item", "ascending")])
         return batch.append_column("part", pa.array(karmarkar_karp(batch["bytes"].to_pylist(), parts), pa.int32()))
 
     schema = "level int, item long, bytes long, batch long, part int"
-    return checkpointed(items.groupBy("batch").applyInArrow(split, schema))
+    return checkpointed(items.groupBy("batch").applyInArrow(split, schema).coalesce(batches))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import LINKS, Forest, connected_components
 from ledgerloom.llm.grouping import SaltedGroups
-from ledgerloom.llm.storage import checkpointed
+from ledgerloom.llm.storage import checkpointed, file_count
 from ledgerloom.llm.text import limit_batch_bytes
 from ledgerloom.session import spread_evenly
 
@@ -113,11 +113,11 @@ def group_fingerprints(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    ring = Ring(max_distance)
+    ring, files = Ring(max_distance), file_count(prints)
     copies = SaltedGroups(prints.select("doc_id", "fingerprint"), ["fingerprint"], "doc_id")
-    distinct = checkpointed(copies.agg(F.min("doc_id").alias("node")).dropna())
+    distinct = checkpointed(copies.agg(F.min("doc_id").alias("node")).dropna().coalesce(files))
     entries = _bucket_entries(distinct, ring, key_length or ring.key_length(distinct.count()))
-    roots = connected_components(_tiles(entries, block_size).mapInArrow(partial(_link_tiles, ring), LINKS))
+    roots = connected_components(_tiles(entries, block_size).mapInArrow(partial(_link_tiles, ring), LINKS), files)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
     grouped = copies.attach(distinct.join(roots, "node", "left"))
     return grouped.select("doc_id", "fingerprint", component.alias("component_id"))

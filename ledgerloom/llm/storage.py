@@ -29,6 +29,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def file_count(rows: DataFrame) -> int:
+    """The partitions of stored ``rows``. Whatever is boiled down from them needs no more files than that."""
+    return max(rows.rdd.getNumPartitions(), 1)
+
+
 def new_folder(spark: SparkSession, folder: str | None = None) -> str:
     """Create ``folder``, or one inside the shared folder, and return its URI. One that holds anything is refused."""
     folder = full_uri(spark, str(folder) if folder else _fresh_path(spark))

@@ -54,7 +54,7 @@ def test_components_of_long_chains_and_stars_spread_over_tasks(cluster):
     shuffled = rng.sample(range(300), 300)
     links = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(-400, -100))]
     links += [(2000, node) for node in range(1000, 1300)] + [(5000, 5000), (7, 8), (8, 7)]
-    found = dict(components.connected_components(cluster.createDataFrame(links, components.LINKS)).collect())
+    found = dict(components.connected_components(cluster.createDataFrame(links, components.LINKS), 8).collect())
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert found == {node: root for node, root in expected.items() if node != root}
 
