@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, language, mixing, queries, sharding, simhash
-from ledgerloom.llm.storage import stored
+from ledgerloom.llm.storage import file_count, stored
 from ledgerloom.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     groups = simhash.simhash_groups(docs, shingle_words=4, max_distance=4)
     verdicts = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
-    exceptions = stored(verdicts.where("NOT stays OR rows > 1").select("doc_id", "stays"))
+    exceptions = stored(verdicts.where("NOT stays OR rows > 1").select("doc_id", "stays").coalesce(file_count(docs)))
     same_id = docs["doc_id"] == exceptions["doc_id"]
     single = docs.where("doc_id IS NOT NULL").join(exceptions, same_id, "left_anti")
     if exceptions.where("stays").isEmpty():
