@@ -4,7 +4,11 @@ Unit vectors with cosine at least ``c`` lie within ``epsilon = sqrt(2 - 2c)`` of
 orthonormal axes never moves them further apart. Sorted by their grid cells on the leading principal axes, the vectors
 form a sequence whose intervals have tight bounding boxes. Two intervals are joined by joining their parts, unless
 their boxes are more than epsilon apart. Spark runs that recursion down to blocks, and tasks carry it on inside them.
-No link is missed. Where vectors spread less than epsilon along every axis, nearly all blocks of a label must meet.
+No link is missed.
+
+Where vectors spread less than epsilon along every axis, nearly all blocks of a label must meet. So a task takes all
+pairs of two stretches of blocks, which spares it a copy of each block per pair, and it computes cosines only for the
+vectors that are near each other on the axes.
 """
 
 import math
@@ -16,7 +20,7 @@ from itertools import groupby, product
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import LINKS, Forest, connected_components
@@ -29,7 +33,10 @@ from ledgerloom.session import spread_evenly
 AXIS_COMPONENTS = 1024
 PARTS_PER_INTERVAL = 32
 BOXES_PER_TASK = 100_000
-LEAF_VECTORS = 256
+# Together these bound what a task holds, two stretches, whatever the length of the vectors.
+BLOCK_COMPONENTS = 1 << 18
+BLOCKS_PER_STRETCH = 8
+LEAF_VECTORS = 1024
 ROUNDING_SLACK = 1e-6
 USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -88,11 +95,8 @@ def near_duplicate_vectors(
     tasks, per_task = boxes.selectExpr("max(task) + 1", "max(number) + 1").fillna(1).first()
     position = f"task * {per_task} + number"
     pairs = _near_blocks(boxes.withColumn("position", F.expr(position)), tasks * per_task - 1, grid)
-    for side in ("left", "right"):
-        members = blocks.selectExpr(f"{position} AS {side}", f"members AS {side}_members")
-        # Blocks are even by construction. Left to itself, Spark would take their wide rows for skew and shred the join.
-        pairs = spread_evenly(pairs, [side]).join(spread_evenly(members, [side]).hint("shuffle_hash"), side)
-    links = checkpointed(pairs.mapInArrow(partial(_join_blocks, grid), f"{LINKS}, n_links long"))
+    tiles = _tiles(pairs, blocks.selectExpr(f"{position} AS position", "family", "members"))
+    links = checkpointed(tiles.applyInArrow(lambda tile: _join_tile(grid, tile), f"{LINKS}, n_links long"))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(links, block_count)
@@ -165,6 +169,19 @@ def _near_blocks(boxes: DataFrame, last: int, grid: Grid) -> DataFrame:
     return pairs.drop("family")
 
 
+def _tiles(pairs: DataFrame, blocks: DataFrame) -> GroupedData:
+    """The blocks grouped by two stretches, ``first`` and ``second``, with each block that their ``pairs`` need once."""
+    needed = pairs.selectExpr(
+        f"left DIV {BLOCKS_PER_STRETCH} AS first",
+        f"right DIV {BLOCKS_PER_STRETCH} AS second",
+        "explode(array(left, right)) AS position",
+    ).distinct()
+    # Blocks are even by construction. Left to itself, Spark would take their wide rows for skew and shred the join.
+    needed, blocks = (spread_evenly(rows, ["position"]) for rows in (needed, blocks))
+    tile = ["family", "first", "second"]
+    return spread_evenly(blocks.join(needed.hint("shuffle_hash"), "position"), tile).groupBy(*tile)
+
+
 def _units(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of unit length. Scaling them first keeps the squares from overflowing."""
     matrix = vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
@@ -187,9 +204,10 @@ def _cut_blocks(grid: Grid, block_size: int, batches: Iterator[pa.RecordBatch])
             start = 0
             for family, rows in groupby(batch["family"].to_pylist()):
                 current, seen, stop = family, seen if family == current else 0, start + len(list(rows))
+                full = min(block_size, math.ceil(BLOCK_COMPONENTS / len(batch["vector"][start])))
                 while start < stop:
-                    size = min(stop - start, block_size - seen % block_size)
-                    yield (family, seen // block_size), batch.slice(start, size).drop_columns("family")
+                    size = min(stop - start, full - seen % full)
+                    yield (family, seen // full), batch.slice(start, size).drop_columns("family")
                     start, seen = start + size, seen + size
 
     task = TaskContext.get().partitionId()
@@ -201,25 +219,26 @@ def _cut_blocks(grid: Grid, block_size: int, batches: Iterator[pa.RecordBatch])
         yield pa.record_batch({**place, **box, "members": pa.ListArray.from_arrays([0, len(members)], members)})
 
 
-def _join_blocks(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of blocks, every linked vector with its number of links and the smallest vector it reaches."""
-    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-        left, right = pair["left_members"].values, pair["right_members"].values
-        members = left if pair["left"] == pair["right"] else pa.concat_arrays([left, right])
-        nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-        units = _units(members.field("vector"))
-        forest, n_links = Forest(), np.zeros(len(members), np.int64)
-        whole = np.arange(len(left)), np.arange(len(members) - len(right), len(members))
-        for first, second in _near_leaves(grid.project(units), grid.epsilon, *whole):
-            cosines = units[first] @ units[second].T
-            if cosines.max() >= grid.min_cosine:
-                close = (cosines >= grid.min_cosine) & (first[:, None] < second)
-                n_links[first] += close @ copies[second]
-                n_links[second] += copies[first] @ close
-                forest.link_matrix(nodes[first], nodes[second], close)
-        linked, roots = forest.roots()
-        n_links = n_links[np.argsort(nodes)]
-        yield pa.record_batch({"node": linked, "root": roots, "n_links": n_links[n_links > 0]})
+def _join_tile(grid: Grid, tile: pa.Table) -> pa.Table:
+    """Every vector that two stretches link, with its number of links and the smallest vector that it reaches."""
+    tile = tile.sort_by("position")
+    blocks = tile["members"].combine_chunks()
+    nodes, copies, vectors = blocks.flatten().flatten()
+    nodes, copies, units = nodes.to_numpy(), copies.to_numpy().astype(float), _units(vectors)
+    stretches = np.repeat(tile["position"].to_numpy() // BLOCKS_PER_STRETCH, blocks.value_lengths().to_numpy())
+    sides = (np.flatnonzero(stretches == tile[side][0].as_py()) for side in ("first", "second"))
+    forest, n_links, points = Forest(), np.zeros(len(nodes)), grid.project(units)
+    for leaves in _near_leaves(points, grid.epsilon, *sides):
+        first, second = _near_points(points, grid.epsilon, *leaves)
+        close = (units[first] @ units[second].T >= grid.min_cosine) & (first[:, None] < second)
+        if close.any():
+            forest.link_matrix(nodes[first], nodes[second], close)
+            counts = close.astype(float)
+            n_links[first] += counts @ copies[second]
+            n_links[second] += copies[first] @ counts
+    linked, roots = forest.roots()
+    n_links = n_links[np.argsort(nodes)].astype(np.int64)
+    return pa.table({"node": linked, "root": roots, "n_links": n_links[n_links > 0]})
 
 
 def _near_leaves(
@@ -242,3 +261,20 @@ def _near_box(points: np.ndarray, epsilon: float, rows: np.ndarray, others: np.n
     own, boxed = points[rows], points[others]
     gaps = own - own.clip(boxed.min(axis=0), boxed.max(axis=0))
     return rows[np.einsum("ij,ij->i", gaps, gaps) <= epsilon**2]
+
+
+def _near_points(
+    points: np.ndarray, epsilon: float, first: np.ndarray, second: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of two intervals that have a point of the other within epsilon.
+
+    One product in single precision gives all squared distances. The limit is widened by the most that rounding can add.
+    """
+    left, right = points[first].astype(np.float32), points[second].astype(np.float32)
+    left_squares, right_squares = (np.einsum("ij,ij->i", side, side) for side in (left, right))
+    left = np.column_stack([-2 * left, left_squares, np.ones_like(left_squares)])
+    right = np.column_stack([right, np.ones_like(right_squares), right_squares])
+    limit = epsilon**2 + 8 * left.shape[1] * float(np.finfo(np.float32).eps)
+    distances = left @ right.T
+    near = distances.min(axis=1) <= limit
+    return first[near], second[distances[near].min(axis=0, initial=np.inf) <= limit]

@@ -46,6 +46,22 @@ def test_distant_blocks_are_skipped(spark, monkeypatch):
     assert pairs[0].count() < 100 * 101 / 2 / 10
 
 
+def test_screening_in_single_precision_keeps_pairs_right_at_the_threshold(spark):
+    angle, starts = np.arccos(0.99999), np.arange(200) / 40
+    steps = np.where(np.arange(200) % 2, angle * (1 + 1e-8), angle * (1 - 1e-8))
+    turns = np.column_stack([starts, starts + steps]).ravel().tolist()
+    rows = frame(spark, VECTORS, [(n, [np.cos(turn), np.sin(turn)], 0) for n, turn in enumerate(turns)])
+    linked = near_duplicate_vectors(rows, 0.99999).where("n_links > 0").collect()
+    assert sorted(row.vec_id for row in linked) == [n for n in range(400) if n % 4 < 2]
+
+
+def test_a_block_is_shuffled_once_per_stretch_and_not_once_per_partner(spark):
+    count = 3 * embeddings.BLOCKS_PER_STRETCH
+    pairs = spark.range(count).selectExpr("id AS left", f"explode(sequence(id, {count - 1})) AS right")
+    tiles = embeddings._tiles(pairs, spark.range(count).selectExpr("id AS position", "'' AS family"))
+    assert tiles.count().selectExpr("sum(count)", "max(count)").first() == (3 * count, count * 2 // 3)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(unusable, start=100)]
