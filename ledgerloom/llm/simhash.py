@@ -3,6 +3,10 @@
 Cut a fingerprint into a ring of ``d + 1`` segments. If two fingerprints differ in at most ``d`` bits, there is a
 segment from which every chain of ``n`` consecutive segments holds at most ``n * d / (d + 1)`` of those bits (Qin and
 Xiao, "Pigeonring", 2018). The first links of the chain make the shuffle key, and the others prune inside a bucket.
+
+A large group of near copies crowds its buckets, and comparing all their pairs would mostly link what is linked already.
+So a crowded bucket is first sorted and only neighbours in it are compared, which connects the bulk of the group. Just
+the strays that this leaves outside the bucket's largest component then meet the whole bucket. No link is missed.
 """
 
 from collections.abc import Iterator
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import LINKS, Forest, connected_components
 from ledgerloom.llm.grouping import SaltedGroups
-from ledgerloom.llm.storage import checkpointed, file_count
+from ledgerloom.llm.storage import checkpointed, file_count, stored
 from ledgerloom.llm.text import limit_batch_bytes
 from ledgerloom.session import spread_evenly
 
@@ -27,6 +31,11 @@ BITS = 64
 HASH_SEED = 42
 # Keys are made long enough that a bucket holds about this many unrelated fingerprints at most.
 CHANCE_BUCKET_SIZE = 64
+BUCKET = ["start", "bucket"]
+# In a crowded bucket, each fingerprint first meets this many of those sorted after it.
+SORTED_NEIGHBOURS = 64
+# Strays meet a crowded bucket in shares of this many blocks. Larger shares mean fewer copies of it to shuffle.
+BLOCKS_PER_SHARE = 16
 
 
 @dataclass(frozen=True)
@@ -90,7 +99,8 @@ def simhash_groups(
     """Group documents whose fingerprints are linked, directly or not, by at most ``max_distance`` differing bits.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` (see ``simhash``) and ``component_id``, the smallest id
-    in the group, which settles all ties. Other columns are ignored. ``block_size`` affects only the size of tasks.
+    in the group, which settles all ties. Other columns are ignored. A bucket of more than ``block_size`` fingerprints
+    counts as crowded, which affects only the cost.
 
     Null and wordless texts share fingerprint zero, and so one group. Texts of any length are read whole. Repeated
     rows get the same result. A row with a null id is in no group and has a null component. No rows give no rows.
@@ -117,7 +127,7 @@ def group_fingerprints(
     copies = SaltedGroups(prints.select("doc_id", "fingerprint"), ["fingerprint"], "doc_id")
     distinct = checkpointed(copies.agg(F.min("doc_id").alias("node")).dropna().coalesce(files))
     entries = _bucket_entries(distinct, ring, key_length or ring.key_length(distinct.count()))
-    roots = connected_components(_tiles(entries, block_size).mapInArrow(partial(_link_tiles, ring), LINKS), files)
+    roots = _linked_roots(entries, ring, block_size, files)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
     grouped = copies.attach(distinct.join(roots, "node", "left"))
     return grouped.select("doc_id", "fingerprint", component.alias("component_id"))
@@ -141,46 +151,91 @@ def _bucket_entries(distinct: DataFrame, ring: Ring, key_length: int) -> DataFra
     return distinct.selectExpr("fingerprint", "node", f"inline(array({', '.join(keys)}))")
 
 
-def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
-    """The buckets as bounded lists. A crowded bucket is dealt into blocks, and each two blocks share one list."""
-    buckets = SaltedGroups(entries, ["start", "bucket"], "fingerprint")
-    crowded = buckets.agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 2")
-    partners = "coalesce(array_remove(sequence(0L, blocks - 1), block), array(0L))"
+def _linked_roots(entries: DataFrame, ring: Ring, block_size: int, files: int) -> DataFrame:
+    """Each ``node`` that reaches a smaller one through close fingerprints, with the smallest as its ``root``."""
+    buckets = SaltedGroups(entries, BUCKET, "fingerprint")
+    crowded = stored(buckets.agg((F.count("*") > block_size).alias("crowded")).where("crowded").coalesce(files))
+    entries = buckets.attach(crowded)
+    # Only a crowded bucket is spread over tasks. Each turns its fingerprints differently, so their neighbours vary.
+    turned = "shiftleft(fingerprint, int(bucket & 63)) | shiftrightunsigned(fingerprint, 64 - int(bucket & 63))"
+    sequence = (
+        entries.withColumn("order", F.expr(f"if(crowded, {turned}, 0)"))
+        .repartitionByRange(*BUCKET, "order")
+        .sortWithinPartitions(*BUCKET, "order")
+        .selectExpr(*BUCKET, "fingerprint", "node", f"if(crowded, {SORTED_NEIGHBOURS}, {block_size}) AS reach")
+    )
+    roots = connected_components(sequence.mapInArrow(partial(_link_neighbours, ring), LINKS), files)
+    if crowded.isEmpty():
+        return roots
+    crowds = entries.where("crowded").join(roots, "node", "left")
+    crowds = stored(crowds.selectExpr(*BUCKET, "fingerprint", "coalesce(root, node) AS node").coalesce(files))
+    strays = _stray_tiles(crowds, block_size * BLOCKS_PER_SHARE).mapInArrow(partial(_link_tiles, ring), LINKS)
+    return connected_components(roots.union(strays), files)
+
+
+def _stray_tiles(crowds: DataFrame, share_size: int) -> DataFrame:
+    """Pairs of bounded lists, in which the ``strays`` outside each bucket's core meet all ``others`` of the bucket.
+
+    Fingerprints that are known to be connected have the same ``node``, and the core is the most common one.
+    """
+    cores = crowds.groupBy(*BUCKET, "node").count().groupBy(*BUCKET).agg(F.expr("max((count, node)) AS core"))
+    buckets = SaltedGroups(crowds, BUCKET, "fingerprint")
+    stray_shares, core_shares = f"ceil((size - core.count) / {share_size})", f"ceil(core.count / {share_size})"
+    dealt = "if(stray, pmod(hash(fingerprint), stray_shares), stray_shares + pmod(hash(fingerprint), core_shares))"
     tiled = (
-        buckets.attach(crowded)
-        .withColumn("block", F.expr("pmod(hash(fingerprint), blocks)"))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        buckets.attach(buckets.agg(F.count("*").alias("size")).join(cores, BUCKET))
+        .where("size > core.count")
+        .selectExpr("*", f"{stray_shares} AS stray_shares", f"{core_shares} AS core_shares")
+        .selectExpr("*", "node != core.node AS stray", f"{dealt} AS share")
+        .selectExpr("*", "explode(sequence(0L, stray_shares + if(stray, core_shares, 0) - 1)) AS partner")
+        .withColumns({"low": F.least("share", "partner"), "high": F.greatest("share", "partner")})
     )
-    tile = ["start", "bucket", "low", "high"]
-    members = F.collect_list(F.struct("fingerprint", "node")).alias("members")
-    return spread_evenly(tiled, tile).groupBy(*tile).agg(members).where("size(members) > 1").select("start", "members")
+    tile = [*BUCKET, "low", "high"]
+    sides = (
+        F.expr(f"collect_list((fingerprint, node)) FILTER (WHERE share = {share}) AS {side}")
+        for side, share in (("strays", "low"), ("others", "high"))
+    )
+    return spread_evenly(tiled, tile).groupBy(*tile).agg(*sides).select("start", "strays", "others")
+
+
+def _link_neighbours(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare every entry with the next ``reach`` of its bucket, also across the end of a batch."""
+    forest, carried = Forest(), []
+    for batch in batches:
+        batch = pa.concat_batches([*carried, batch])
+        for start in pc.unique(batch["start"]).to_pylist():
+            entries = batch.filter(pc.equal(batch["start"], start)).drop_columns("start")
+            buckets, fingerprints, nodes, reach = (column.to_numpy() for column in entries)
+            fingerprints, chains = fingerprints.view(np.uint64), ring.chains(start)
+            leaders = np.arange(len(buckets))
+            followers = np.minimum(np.searchsorted(buckets, buckets, "right") - leaders - 1, reach)
+            for gap in range(1, followers.max() + 1):
+                leaders = leaders[followers[leaders] >= gap]
+                close = leaders[_within_budgets(fingerprints[leaders] ^ fingerprints[leaders + gap], chains)]
+                if len(close):
+                    forest.link(nodes[close], nodes[close + gap])
+        tail = batch[-batch["reach"][-1].as_py() :]
+        carried = [tail.filter(pc.equal(tail["bucket"], tail["bucket"][-1]))]
+    yield forest.to_batch()
 
 
 def _link_tiles(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One forest for the whole task, which makes a retry give the same links in whatever order its rows arrive."""
     forest = Forest()
-    for batch in batches:
-        for start in range(ring.size):
-            tiles = batch["members"].filter(pc.equal(batch["start"], start))
-            fingerprints, nodes = (field.to_numpy() for field in tiles.flatten().flatten())
-            sizes = tiles.value_lengths().to_numpy()
-            for left, right in _close_pairs(fingerprints.view(np.uint64), sizes, ring.chains(start)):
-                forest.link(nodes[left], nodes[right])
+    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+        chains = ring.chains(tile["start"].as_py())
+        fingerprints, nodes = (field.to_numpy() for field in tile["others"].values.flatten())
+        for stray in tile["strays"].as_py():
+            reached = nodes[_within_budgets((fingerprints ^ stray["fingerprint"]).view(np.uint64), chains)]
+            if len(reached := np.unique(reached[reached != stray["node"]])):
+                forest.link(reached, np.full(len(reached), stray["node"]))
     yield forest.to_batch()
 
 
-def _close_pairs(
-    fingerprints: np.ndarray, sizes: np.ndarray, chains: list[tuple[int, int]]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions within the same tile whose differences pass every chain. The key has already settled the first."""
-    followers = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(fingerprints)) - 1
-    leaders = np.arange(len(fingerprints))
-    for gap in range(1, sizes.max(initial=0)):
-        leaders = leaders[followers[leaders] >= gap]
-        survivors, differences = leaders, fingerprints[leaders] ^ fingerprints[leaders + gap]
-        for mask, budget in chains[1:] or chains:
-            within = np.flatnonzero(np.bitwise_count(differences & np.uint64(mask)) <= budget)
-            survivors, differences = survivors[within], differences[within]
-        if len(survivors):
-            yield survivors, survivors + gap
+def _within_budgets(differences: np.ndarray, chains: list[tuple[int, int]]) -> np.ndarray:
+    """The positions of the ``differences`` that pass every chain. The key has already settled the first."""
+    survivors = np.arange(len(differences))
+    for mask, budget in chains[1:] or chains:
+        within = np.flatnonzero(np.bitwise_count(differences & np.uint64(mask)) <= budget)
+        survivors, differences = survivors[within], differences[within]
+    return survivors

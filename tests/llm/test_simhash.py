@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.simhash import Ring, group_fingerprints, simhash, simhash_groups
+from ledgerloom.llm.simhash import Ring, _link_neighbours, _stray_tiles, group_fingerprints, simhash, simhash_groups
 from tests.compare import records
 from tests.llm.corpus import documents, prose, smallest_reachable
 
@@ -71,6 +71,40 @@ def test_crowded_buckets_and_chains_lose_no_link(spark, max_distance, block_size
     assert dict(found.collect()) == all_pairs_components(ids, prints, max_distance)
 
 
+def near_copies(rng: np.random.Generator, count: int, noise: float) -> np.ndarray:
+    """The fingerprints of edited copies of one text, whose closest votes flip most often."""
+    bits = rng.normal(size=64) + rng.normal(scale=noise, size=(count, 64)) > 0
+    return np.packbits(bits, axis=1).view(np.uint64).ravel()
+
+
+def test_two_floods_of_near_copies_in_one_bucket_match_comparing_all_pairs(spark):
+    rng, segment = np.random.default_rng(0), np.uint64(Ring(4).chains(0)[0][0])
+    prints = np.concatenate([near_copies(rng, 3500, 0.4), near_copies(rng, 2500, 0.3)]) & ~segment
+    ids = rng.permutation(len(prints)).tolist()
+    rows = spark.createDataFrame(pa.table({"doc_id": ids, "fingerprint": prints.view(np.int64)}))
+    found = group_fingerprints(rows, block_size=30).select("doc_id", "component_id")
+    assert dict(found.collect()) == all_pairs_components(ids, prints.tolist(), 4)
+
+
+def test_strays_meet_their_whole_bucket_and_its_core_never_meets_itself(spark):
+    crowd = spark.range(100).selectExpr("0 AS start", "0L AS bucket", "id AS fingerprint", "least(id, 15) AS node")
+    compared = {
+        tuple(sorted((stray.fingerprint, other.fingerprint)))
+        for tile in _stray_tiles(crowd, share_size=10).collect()
+        for stray in tile.strays
+        for other in tile.others
+    }
+    assert compared == {(stray, other) for stray in range(15) for other in range(stray, 100)}
+
+
+def test_a_bucket_that_spans_arrow_batches_loses_no_link():
+    ends = {0: 0, 8: 1 << 63}
+    prints = np.array([ends.get(node, 0x3F << 6 * node + 6) for node in range(9)], np.uint64).view(np.int64)
+    bucket = pa.table({"start": [0] * 9, "bucket": [7] * 9, "fingerprint": prints, "node": range(9), "reach": [9] * 9})
+    (links,) = _link_neighbours(Ring(4), bucket.to_batches(max_chunksize=2))
+    assert links.to_pylist() == [{"node": 8, "root": 0}]
+
+
 def test_odd_rows(spark):
     start = prose(1, 100_000)
     rows = [(3, None), (2, ""), (4, " \n"), (5, start), (5, start), (None, start), (6, f"{start} end")]
