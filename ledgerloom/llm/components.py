@@ -18,6 +18,16 @@ LINKS = "node long, root long"
 PENDING_LINKS = 1 << 19
 
 
+def merged_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``root``, the first position of each position's component, after linking positions ``left`` and ``right``."""
+    while (apart := root[left] != root[right]).any():
+        left, right, root = root[left[apart]], root[right[apart]], root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
+
+
 class Forest:
     """The links seen by one task, kept as one link per node, so a dense cluster never leaves a task as all pairs."""
 
@@ -47,15 +57,7 @@ class Forest:
     def roots(self) -> tuple[np.ndarray, np.ndarray]:
         """The linked nodes in order, and for each the smallest node that it can reach."""
         nodes, ends = np.unique(np.concatenate(self._links, axis=1), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        return nodes, nodes[root]
+        return nodes, nodes[merged_roots(np.arange(len(nodes)), *ends.reshape(2, -1))]
 
     def to_batch(self) -> pa.RecordBatch:
         """A ``node, root`` link for every node that is not its own root."""

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.components import LINKS, Forest, connected_components
+from ledgerloom.llm.components import LINKS, Forest, connected_components, merged_roots
 from ledgerloom.llm.grouping import SaltedGroups
 from ledgerloom.llm.storage import checkpointed, file_count, stored
 from ledgerloom.llm.text import limit_batch_bytes
@@ -206,19 +206,24 @@ def _link_neighbours(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for start in pc.unique(batch["start"]).to_pylist():
             entries = batch.filter(pc.equal(batch["start"], start)).drop_columns("start")
             buckets, fingerprints, nodes, reach = (column.to_numpy() for column in entries)
-            fingerprints, chains = fingerprints.view(np.uint64), ring.chains(start)
-            leaders = np.arange(len(buckets))
-            followers = np.minimum(np.searchsorted(buckets, buckets, "right") - leaders - 1, reach)
-            for gap in range(1, followers.max() + 1):
-                leaders = leaders[followers[leaders] >= gap]
-                close = leaders[_within_budgets(fingerprints[leaders] ^ fingerprints[leaders + gap], chains)]
-                if len(close):
-                    forest.link(nodes[close], nodes[close + gap])
+            followers = np.minimum(np.searchsorted(buckets, buckets, "right") - np.arange(len(buckets)) - 1, reach)
+            firsts = nodes[_first_connected(fingerprints.view(np.uint64), followers, ring.chains(start))]
+            forest.link(nodes[nodes != firsts], firsts[nodes != firsts])
         tail = batch[-batch["reach"][-1].as_py() :]
         carried = [tail.filter(pc.equal(tail["bucket"], tail["bucket"][-1]))]
     yield forest.to_batch()
 
 
+def _first_connected(fingerprints: np.ndarray, followers: np.ndarray, chains: list[tuple[int, int]]) -> np.ndarray:
+    """For each position the first that it can reach, when each is compared with that many ``followers``."""
+    leaders = root = np.arange(len(fingerprints))
+    for gap in range(1, followers.max() + 1):
+        leaders = leaders[followers[leaders] >= gap]
+        close = leaders[_within_budgets(fingerprints[leaders] ^ fingerprints[leaders + gap], chains)]
+        root = merged_roots(root, close, close + gap)
+    return root
+
+
 def _link_tiles(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One forest for the whole task, which makes a retry give the same links in whatever order its rows arrive."""
     forest = Forest()
