@@ -14,8 +14,8 @@ from ledgerloom.llm import (
     embeddings,
     language,
     mixing,
+    passages,
     quality,
-    repeats,
     sharding,
     simhash,
     url_rules,
@@ -67,8 +67,8 @@ def corpus_shards(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its passages of 20 words or more that occurred earlier, and where they stood."""
-    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), unit="sentence", min_words=20)
+    """Every document without its repeats (passages of 20 words, lines of 4, whole texts), and where they stood."""
+    return passages.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=20)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

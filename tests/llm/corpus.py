@@ -1,7 +1,9 @@
 """Builders of small corpora. Every text in them is made up for the tests."""
 
 import random
+import re
 from collections.abc import Iterable, Mapping
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.queries import defining_sql
+from ledgerloom.llm.repeats import UNIT_ENDS
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -70,3 +73,30 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text, without case."""
+    return re.findall(r"\w+", text.casefold())
+
+
+def surviving_words(texts: Mapping[int, str], min_words: int, min_line_words: int = 4) -> dict[int, list[str]]:
+    """The words that each text keeps when repeated passages are removed, by brute force."""
+    seen, surviving = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words, repeated, gone = words_of(text), set(), set()
+        spans = [("text", 0, len(words)), *(("window", at, at + min_words) for at in range(len(words) - min_words + 1))]
+        for unit in ("line", "sentence"):
+            edges = accumulate((len(words_of(part)) for part in UNIT_ENDS[unit].split(text)), initial=0)
+            spans += [(unit, *span) for span in pairwise(edges)]
+        for unit, start, stop in spans:
+            if (key := (unit, " ".join(words[start:stop]))) in seen:
+                repeated.update(range(start, stop))
+                if unit == "text" or unit == "line" and stop - start >= min_line_words:
+                    gone.update(range(start, stop))
+            seen.add(key)
+        for is_repeat, run in groupby(range(len(words)), key=repeated.__contains__):
+            if is_repeat and len(run := list(run)) >= min_words:
+                gone.update(run)
+        surviving[doc_id] = [word for at, word in enumerate(words) if at not in gone]
+    return surviving

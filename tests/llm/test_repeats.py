@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import queries
 from ledgerloom.llm.repeats import remove_repeats
 from tests.compare import keyed, records
-from tests.llm.corpus import documents, prose, sample_rows
+from tests.llm.corpus import documents, prose, sample_rows, surviving_words, words_of
 
 
 def texts_of(cleaned) -> dict:
@@ -43,7 +43,17 @@ def test_offsets_cut_the_original_into_the_result(spark, sample_dir):
         assert text == result["text"]
         if first_with_text.setdefault(doc["text"], doc) is not doc and len(doc["text"].split()) > 50:
             assert text == ""
-    assert sum(not row["removed"] for row in cleaned.values()) > 0.8 * len(docs)
+    texts = {doc["doc_id"]: doc["text"] for doc in docs}
+    expected = surviving_words(texts, min_words=20)
+    assert {doc_id: words_of(row["text"]) for doc_id, row in cleaned.items()} == expected
+    for doc_id, row in cleaned.items():
+        assert row["removed_words"] == len(words_of(texts[doc_id])) - len(expected[doc_id])
+        assert bool(row["removed"]) == bool(row["removed_words"])
+
+
+def test_the_floor_spares_most_documents_from_chance_sentences(spark, sample_dir):
+    cleaned = records(remove_repeats(queries.read_corpus_table(spark, sample_dir, "documents"), "sentence", 20))
+    assert sum(not row["removed"] for row in cleaned) > 0.8 * len(cleaned)
 
 
 def test_a_passage_inside_a_line_is_found_by_its_sentences(spark):
