@@ -3,12 +3,16 @@
 Every passage of every document is compared with the passages of all items by cosine in a latent semantic space.
 Around each hit, the longest common subsequence with the item, and the presence of its answer, decide. Words count by
 their inverse frequency in both checks, so sharing only common words with an item is no evidence.
+
+A space of fixed rank blurs as the benchmark grows, so verbatim copies and quotations are also looked up by hash. They
+are found whatever their cosine.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -20,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.latent import PASSAGE_WORDS, TERM, LatentSpace, Passages, fit_latent_space, passage_slices
 from ledgerloom.llm.storage import checkpointed, stored
-from ledgerloom.llm.text import folded_word_character, limit_batch_bytes, runs, span_hashes, text_blocks
+from ledgerloom.llm.text import folded_word_character, hash_bucket, limit_batch_bytes, runs, span_hashes, text_blocks
 
 MATCHES = pa.schema(
     {
@@ -33,6 +37,7 @@ MATCHES = pa.schema(
     }
 )
 COSINES_AT_ONCE = 1 << 20
+OPENING_BITS = 23
 # The share of an item's words that stand in for a missing answer.
 CLOSING_SHARE = 0.25
 
@@ -43,7 +48,8 @@ class Search:
 
     A passage is a candidate for an item from a latent cosine of ``min_cosine``, or less if the item is shorter than a
     passage. It is a copy if it holds ``copy_overlap`` of the item in order, or ``quote_words`` of it unbroken. It is a
-    paraphrase if it holds ``paraphrase_overlap`` in order, and ``answer_overlap`` of the answer in any order.
+    paraphrase if it holds ``paraphrase_overlap`` in order, and ``answer_overlap`` of the answer in any order. A
+    whole item or ``quote_words`` of it, unbroken, need not be a candidate to match.
 
     Items of fewer than ``min_item_words`` words cannot be told from chance and match nothing. One of more than
     ``section_words`` is cut into even sections, any of which is enough to match. A benchmark of more than
@@ -65,11 +71,15 @@ class Search:
 
 @dataclass(frozen=True)
 class Item:
-    """A benchmark item or a section of one, with its text and its answer as term numbers."""
+    """A benchmark item or a section of one, with its text and its answer as term numbers.
+
+    ``onward`` is the text from the section's start to the item's end, since a quotation may run into the next section.
+    """
 
     item_id: int | None
     terms: np.ndarray
     answer: np.ndarray
+    onward: np.ndarray
 
 
 def benchmark_matches(
@@ -134,10 +144,10 @@ def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFr
     vocabulary = pd.Index(np.unique(np.concatenate([np.empty(0, np.uint64), *hashes])))
     encode = partial(_term_numbers, vocabulary)
     items = [
-        Item(item_id, section, answer if len(answer) else section[-math.ceil(len(section) * CLOSING_SHARE) :])
+        section
         for item_id, terms, answer in zip(benchmark["item_id"].to_pylist(), encode(texts), encode(answers))
         if len(terms) >= max(search.min_item_words, 1)
-        for section in np.array_split(terms, math.ceil(len(terms) / search.section_words))
+        for section in _sections(item_id, terms, answer, search.section_words)
     ]
     schema = from_arrow_schema(MATCHES)
     if not items:
@@ -152,6 +162,13 @@ def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFr
     return stored(corpus.mapInArrow(Matcher(items, queries, space, search).match_batches, schema))
 
 
+def _sections(item_id: int | None, terms: np.ndarray, answer: np.ndarray, section_words: int) -> Iterator[Item]:
+    sections = np.array_split(terms, math.ceil(len(terms) / section_words))
+    for section, start in zip(sections, accumulate(map(len, sections), initial=0)):
+        closing = section[-math.ceil(len(section) * CLOSING_SHARE) :]
+        yield Item(item_id, section, answer if len(answer) else closing, terms[start:])
+
+
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each block of the texts, the hashes of its words and the index at which those of each text begin."""
     for _, block in text_blocks(texts):
@@ -165,6 +182,46 @@ def _term_numbers(vocabulary: pd.Index, texts: pa.Array) -> Iterator[np.ndarray]
         yield from np.split((vocabulary.get_indexer(hashes) + 1).astype(TERM), per_text[1:-1])
 
 
+class Quotations:
+    """The hashes of every run of ``quote_words`` words in the items, and of each shorter item as a whole."""
+
+    def __init__(self, items: Sequence[Item], quote_words: int):
+        texts = [item.onward[: len(item.terms) + quote_words - 1] for item in items]
+        sizes = np.array([len(text) for text in texts])
+        lengths = sizes.clip(max=quote_words)
+        item, word = _ragged_range(sizes - lengths + 1)
+        starts, values = (np.cumsum(sizes) - sizes)[item] + word, np.concatenate(texts).astype(np.uint64)
+        hashes = span_hashes(values, starts, starts + lengths[item])
+        order = np.argsort(hashes, kind="stable")
+        # A run that recurs within an item is kept once, or periodic texts would meet at every pair of places.
+        order = order[np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(item[order]) != 0))]
+        self.hashes, self.item, self.word = hashes[order], item[order].astype(np.int32), word[order].astype(np.int32)
+        self.lengths = np.unique(lengths)
+        opens = np.zeros(1 << OPENING_BITS, bool)
+        opens[self._openings(values, starts)] = True
+        self.opens = np.packbits(opens, bitorder="little")
+
+    def find(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+        """Once per alignment: the text, its first quoted word, the item, and the word where that would start."""
+        # Term 0 is in no item, so no quotation runs over the end of a text.
+        values = np.concatenate([part for text in texts for part in (text, np.zeros(1, TERM))]).astype(np.uint64)
+        firsts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        openings = self._openings(values, np.arange(len(values) - self.lengths[0]))
+        likely = np.flatnonzero(self.opens[openings >> 3] >> (openings & 7).astype(np.uint8) & 1)
+        starts, stops = np.repeat(likely, len(self.lengths)), np.add.outer(likely, self.lengths).ravel()
+        starts, stops = starts[stops < len(values)], stops[stops < len(values)]
+        hashes = span_hashes(values, starts, stops)
+        low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        hit, offset = _ragged_range((high - low) * (values[stops - 1] > 0))
+        entry, text = low[hit] + offset, np.searchsorted(firsts, starts[hit], "right") - 1
+        word = starts[hit] - firsts[text]
+        found = np.column_stack([text, word, self.item[entry], word - self.word[entry]])
+        return map(tuple, found[np.unique(found[:, [0, 2, 3]], axis=0, return_index=True)[1]].tolist())
+
+    def _openings(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return hash_bucket(span_hashes(values, starts, starts + self.lengths[0]), OPENING_BITS)
+
+
 class Matcher:
     """Holds the passages of a partition against those of the benchmark."""
 
@@ -174,6 +231,7 @@ class Matcher:
         self.query_vectors, query_lengths = space.embed(queries)
         lengths = np.array([len(item.terms) for item in items])[queries.text]
         self.min_cosines = (search.min_cosine * np.sqrt((lengths / PASSAGE_WORDS).clip(max=1))).astype(np.float32)
+        self.quotations = Quotations(items, search.quote_words)
         # A single rare word can turn a passage towards a query, so the passage must also reach some way along it:
         # first in the latent space, then by the terms that the two really share.
         self.min_reach = search.paraphrase_overlap / 2
@@ -195,13 +253,27 @@ class Matcher:
             yield pa.RecordBatch.from_pylist(list(best.values()), MATCHES)
 
     def _matches(self, passages: Passages) -> Iterator[tuple[int, dict]]:
-        """The candidates that pass the checks, each with its text. Hits that align an item alike are checked once."""
-        present, checked = np.zeros(len(self.space.idf), bool), set()
+        """Each candidate that passes and each quotation, with its text. Hits that align alike are checked once."""
+        present, checked, whole = np.zeros(len(self.space.idf), bool), set(), set()
         for text, word, number, start, cosine in self._candidates(passages):
             if (text, number, start) not in checked:
                 checked.add((text, number, start))
                 item = self.items[number]
                 if overlaps := self._check(item, passages.texts[text], start, present):
+                    if overlaps[0] == 1:
+                        whole.add((text, number))
+                    yield text, dict(zip(MATCHES.names[1:], (item.item_id, word, cosine, *overlaps)))
+        for text, word, number, start in self.quotations.find(passages.texts):
+            if (text, number) not in whole:
+                item, terms = self.items[number], passages.texts[text]
+                quotation = item.onward[word - start :][: self.search.quote_words]
+                if np.array_equal(terms[word : word + len(quotation)], quotation):
+                    overlaps = self._check(item, terms, start, present, quoted=True)
+                    if overlaps[0] == 1:
+                        whole.add((text, number))
+                    vectors, _ = self.space.embed(Passages([terms[word : word + PASSAGE_WORDS]]))
+                    own = slice(*np.searchsorted(self.query_item, [number, number + 1]))
+                    cosine = float((self.query_vectors[own] @ vectors[0]).max())
                     yield text, dict(zip(MATCHES.names[1:], (item.item_id, word, cosine, *overlaps)))
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
@@ -224,11 +296,14 @@ class Matcher:
     def _cells(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
         return queries[:, None] * len(self.space.idf) + terms
 
-    def _check(self, item: Item, text: np.ndarray, start: int, present: np.ndarray) -> tuple[float, float] | None:
+    def _check(
+        self, item: Item, text: np.ndarray, start: int, present: np.ndarray, quoted: bool = False
+    ) -> tuple[float, float] | None:
         """If the text matches around ``start``, its shares of the item in order and of the answer in any order.
 
         The subsequence must lie in a stretch of twice the item's length, so scattered words do not add up. It is not
         sought if too little of the item is there in any order. ``present`` is scratch space, all false between calls.
+        A text that has ``quoted`` the item matches whatever its shares are.
         """
         slack = PASSAGE_WORDS + len(item.terms) // 4
         region = text[max(start - slack, 0) : start + len(item.terms) + len(item.answer) + slack]
@@ -238,7 +313,7 @@ class Matcher:
         weights, answer_weights = self.space.idf[item.terms], self.space.idf[item.answer]
         answered = round(answer_weights @ answer_found / answer_weights.sum(), 9)
         needed = self.search.paraphrase_overlap if answered >= self.search.answer_overlap else self.search.copy_overlap
-        if found.sum() >= self.search.quote_words and _share_a_run(item.terms, region, self.search.quote_words):
+        if quoted:
             needed = 0
         if round(weights @ found / weights.sum(), 9) < needed:
             return None
@@ -248,6 +323,7 @@ class Matcher:
         return (overlap, answered) if overlap >= needed else None
 
 
-def _share_a_run(one: np.ndarray, other: np.ndarray, length: int) -> bool:
-    in_one = {one[at : at + length].tobytes() for at in range(len(one) - length + 1)}
-    return any(other[at : at + length].tobytes() in in_one for at in range(len(other) - length + 1))
+def _ragged_range(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every index into ``counts``, paired with every number below its count."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]

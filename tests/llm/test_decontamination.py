@@ -107,6 +107,15 @@ def test_a_long_quotation_counts_without_the_rest_of_its_item(spark):
     assert match["doc_id"] == 30 and match["overlap"] < 0.5
 
 
+def test_verbatim_text_is_found_however_blurred_the_space_is(spark):
+    items = {number: prose(1000 + number, 8 + number % 12 if number % 2 else 300) for number in range(200)}
+    # Of a long item, twenty words from around the border of its two sections.
+    quotes = {n: item if n % 2 else " ".join(item.split()[120 + n // 5 :][:20]) for n, item in items.items()}
+    texts = {n: f"{prose(n, 10 + n % 16)} open {quote} close {prose(500 + n, 30)}" for n, quote in quotes.items()}
+    matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, items.items()), search=Search(rank=16))
+    assert keyed(matches, "doc_id", "item_id").keys() == {(number, number) for number in items}
+
+
 def test_a_very_long_item_is_found_whole_and_by_any_large_part(spark):
     item = prose(1, 30_000)
     texts = {1: item, 2: f"{prose(2)} {item[-5000:]}", 3: prose(3, 3000)}
