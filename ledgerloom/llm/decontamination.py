@@ -9,6 +9,7 @@ are found whatever their cosine.
 """
 
 import math
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,7 +25,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.latent import PASSAGE_WORDS, TERM, LatentSpace, Passages, fit_latent_space, passage_slices
 from ledgerloom.llm.storage import checkpointed, stored
-from ledgerloom.llm.text import folded_word_character, hash_bucket, limit_batch_bytes, runs, span_hashes, text_blocks
+from ledgerloom.llm.text import (
+    TextBlock,
+    folded_word_character,
+    hash_bucket,
+    limit_batch_bytes,
+    runs,
+    span_hashes,
+    text_blocks,
+)
 
 MATCHES = pa.schema(
     {
@@ -40,6 +49,8 @@ COSINES_AT_ONCE = 1 << 20
 OPENING_BITS = 23
 # The share of an item's words that stand in for a missing answer.
 CLOSING_SHARE = 0.25
+# How the Unicode names begin in scripts that put no spaces between words.
+UNSPACED_SCRIPTS = ("CJK ", "IDEOGRAPHIC ", "HIRAGANA", "KATAKANA", "THAI ", "LAO ", "KHMER ", "MYANMAR ", "YI ")
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,8 @@ class Search:
     paraphrase if it holds ``paraphrase_overlap`` in order, and ``answer_overlap`` of the answer in any order. A
     whole item or ``quote_words`` of it, unbroken, need not be a candidate to match.
 
-    Items of fewer than ``min_item_words`` words cannot be told from chance and match nothing. One of more than
+    An item of fewer than ``min_item_words`` words matches only whole and unbroken, and only if that is no chance: its
+    words' inverse frequencies must add up to more than that of a word that occurs nowhere. An item of more than
     ``section_words`` is cut into even sections, any of which is enough to match. A benchmark of more than
     ``part_bytes`` is searched in parts of about that size, since each task holds one part.
     """
@@ -74,12 +86,14 @@ class Item:
     """A benchmark item or a section of one, with its text and its answer as term numbers.
 
     ``onward`` is the text from the section's start to the item's end, since a quotation may run into the next section.
+    A ``short`` item can be recognised only verbatim.
     """
 
     item_id: int | None
     terms: np.ndarray
     answer: np.ndarray
     onward: np.ndarray
+    short: bool
 
 
 def benchmark_matches(
@@ -87,7 +101,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """The items (``item_id``, ``text``) of ``benchmark`` that each document (``doc_id``, ``text``) holds.
 
-    Words are runs of letters and digits, in any case. ``answer`` is a column of the benchmark; an item without one is
+    Words are runs of letters and digits, in any case, or single characters in scripts that are written without spaces,
+    such as Chinese, Japanese and Thai. ``answer`` is a column of the benchmark; an item without one is
     read as a completion task whose closing quarter is the answer. Returns the best match of each document and item:
     ``doc_id``, ``item_id``, the ``near_word`` where it was found, its ``cosine``, ``overlap`` and ``answer_overlap``.
     Of equally good matches the first counts. Other columns are ignored.
@@ -146,12 +161,13 @@ def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFr
     items = [
         section
         for item_id, terms, answer in zip(benchmark["item_id"].to_pylist(), encode(texts), encode(answers))
-        if len(terms) >= max(search.min_item_words, 1)
-        for section in _sections(item_id, terms, answer, search.section_words)
+        if len(terms)
+        for section in _sections(item_id, terms, answer, search)
     ]
     schema = from_arrow_schema(MATCHES)
+    nothing = docs.sparkSession.createDataFrame(MATCHES.empty_table(), schema)
     if not items:
-        return docs.sparkSession.createDataFrame(MATCHES.empty_table(), schema)
+        return nothing
 
     def term_bytes(column: pa.Array) -> pa.Array:
         return pa.array([terms.tobytes() for terms in encode(column)], pa.binary())
@@ -159,24 +175,44 @@ def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFr
     corpus = checkpointed(docs.select("doc_id", F.arrow_udf(term_bytes, "binary")("text").alias("terms")))
     queries, terms = Passages([item.terms for item in items]), len(vocabulary) + 1
     space = fit_latent_space(corpus, queries, terms, search.rank, search.power_iterations, search.seed)
-    return stored(corpus.mapInArrow(Matcher(items, queries, space, search).match_batches, schema))
+    items = [item for item in items if not item.short or space.idf[item.terms].sum() > space.unseen_idf]
+    if not items:
+        return nothing
+    matcher = Matcher(items, Passages([item.terms for item in items]), space, search)
+    return stored(corpus.mapInArrow(matcher.match_batches, schema))
 
 
-def _sections(item_id: int | None, terms: np.ndarray, answer: np.ndarray, section_words: int) -> Iterator[Item]:
-    sections = np.array_split(terms, math.ceil(len(terms) / section_words))
+def _sections(item_id: int | None, terms: np.ndarray, answer: np.ndarray, search: Search) -> Iterator[Item]:
+    sections = np.array_split(terms, math.ceil(len(terms) / search.section_words))
+    short = len(terms) < search.min_item_words
     for section, start in zip(sections, accumulate(map(len, sections), initial=0)):
         closing = section[-math.ceil(len(section) * CLOSING_SHARE) :]
-        yield Item(item_id, section, answer if len(answer) else closing, terms[start:])
+        yield Item(item_id, section, answer if len(answer) else closing, terms[start:], short)
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each block of the texts, the hashes of its words and the index at which those of each text begin."""
     for _, block in text_blocks(texts):
         characters = block.map(folded_word_character, np.uint32)
-        starts, stops = runs(characters > 0)
+        starts, stops = _word_spans(block, characters)
         yield span_hashes(characters, starts, stops), block.split(starts)
 
 
+def _word_spans(block: TextBlock, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the words. In a script without spaces, each character with its marks is one."""
+    inside, unspaced = characters > 0, block.map(_is_unspaced, bool)
+    if not unspaced.any():
+        return runs(inside)
+    bases = np.flatnonzero(block.map(lambda character: unicodedata.category(character)[0] != "M", bool))
+    breaks = np.zeros(len(inside), bool)
+    breaks[bases[1:]] = unspaced[bases[1:]] | unspaced[bases[:-1]]
+    return runs((np.cumsum(breaks) + 1) * inside)
+
+
+def _is_unspaced(character: str) -> bool:
+    return unicodedata.name(character, "").removeprefix("HALFWIDTH ").startswith(UNSPACED_SCRIPTS)
+
+
 def _term_numbers(vocabulary: pd.Index, texts: pa.Array) -> Iterator[np.ndarray]:
     for hashes, per_text in _word_hashes(texts):
         yield from np.split((vocabulary.get_indexer(hashes) + 1).astype(TERM), per_text[1:-1])
@@ -231,6 +267,7 @@ class Matcher:
         self.query_vectors, query_lengths = space.embed(queries)
         lengths = np.array([len(item.terms) for item in items])[queries.text]
         self.min_cosines = (search.min_cosine * np.sqrt((lengths / PASSAGE_WORDS).clip(max=1))).astype(np.float32)
+        self.min_cosines[np.array([item.short for item in items])[queries.text]] = np.inf
         self.quotations = Quotations(items, search.quote_words)
         # A single rare word can turn a passage towards a query, so the passage must also reach some way along it:
         # first in the latent space, then by the terms that the two really share.

@@ -70,10 +70,14 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's inverse passage frequency, and its weighted coordinates on the leading singular vectors."""
+    """Each term's inverse passage frequency, and its weighted coordinates on the leading singular vectors.
+
+    ``unseen_idf`` is the inverse frequency that a term in no passage would have.
+    """
 
     idf: np.ndarray
     term_vectors: np.ndarray
+    unseen_idf: float
 
     def embed(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """The passages' directions, as unit rows or zeros if they hold no known term, and their lengths."""
@@ -136,7 +140,8 @@ def fit_latent_space(
         probe = weighted(np.linalg.qr(over_both(probe.shape, add_image) * idf[:, None]).Q)
     energies, rotation = np.linalg.eigh(over_both((width, width), add_gram))
     leading = np.flatnonzero(energies > 1e-6 * energies[-1])[-rank:]
-    return LatentSpace(idf, np.ascontiguousarray(probe @ rotation[:, leading], np.float32))
+    term_vectors = np.ascontiguousarray(probe @ rotation[:, leading], np.float32)
+    return LatentSpace(idf, term_vectors, float(np.log(1 + frequencies[0]) + 1))
 
 
 def _distinct_in_rows(rows: np.ndarray) -> np.ndarray:

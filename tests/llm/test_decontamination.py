@@ -130,6 +130,17 @@ def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
     assert keyed(matches, "doc_id", "item_id").keys() == {(doc_id, 0) for doc_id in range(0, 600, 3)}
 
 
+def test_short_items_and_unspaced_scripts_are_found_but_not_by_chance(spark):
+    # The questions and the texts around them are made up for the test.
+    items = {1: "Who painted Zorvath's violet harbour?", 2: "of the", 3: "小明有三个苹果又买了五个梨，他现在一共有多少水果？"}
+    items[4] = "東京タワーの高さは何メートルですか"
+    texts = {n: f"{prose(n, 20)} of the {prose(500 + n, 20)}" for n in range(10, 200)}
+    texts |= {1: f"{prose(1)} {items[1].upper()} {prose(2)}", 2: "Who painted Zorvath's other violet harbour?"}
+    texts |= {3: f"老师问{items[3]}请回答", 4: f"問題{items[4]}と聞いた", 5: "今天天气很好，他在公园散步。"}
+    matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, items.items()))
+    assert sorted(matches.select("doc_id", "item_id", "overlap").collect()) == [(1, 1, 1), (3, 3, 1), (4, 4, 1)]
+
+
 def test_odd_rows(spark):
     item = prose(1, 30)
     benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "ka"), (None, "?")])
