@@ -18,6 +18,7 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 # The syllables of three invented languages, the last in Cyrillic letters.
 SYLLABLES = {
     "aa": "ka ki ku ta to mi mo na ne ra ri sa shi wa yo ko ma no".split(),
@@ -26,7 +27,7 @@ SYLLABLES = {
 }
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = """score kept rank size lot item salt _salt node root rule host shard slot offset fingerprint terms
-    copies row spans votes weight origin vector family""".split()
+    copies row spans votes weight origin vector family code error alignment links floor cell place""".split()
 
 
 def prose(seed: int, words: int = 120, lang: str = "aa") -> str:

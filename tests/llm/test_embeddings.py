@@ -1,15 +1,12 @@
 """The epsilon grid order join, against comparing all pairs."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import embeddings, queries
 from ledgerloom.llm.embeddings import near_duplicate_vectors
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_sql, frame, smallest_reachable
-
-VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+from tests.llm.corpus import VECTORS, by_sql, frame, smallest_reachable
 
 
 def brute_force(vectors: np.ndarray, labels: np.ndarray, min_cosine: float) -> list[tuple]:
