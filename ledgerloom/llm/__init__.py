@@ -7,5 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need only NumPy, pandas, PyArrow and xxhash installed.
+# Task code travels with the job, so executors need the libraries that it imports but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
