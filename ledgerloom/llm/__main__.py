@@ -17,6 +17,9 @@ QUERIES = (
     queries.balanced_shards,
     queries.quality_scores,
     queries.document_languages,
+    queries.compressed_vectors,
+    queries.token_alignments,
+    queries.nearest_vectors,
 )
 
 

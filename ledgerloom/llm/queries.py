@@ -4,23 +4,32 @@ Every query is a function ``(spark, data_dir) -> DataFrame``. Where SQL can stat
 the same name lies beside this module, in DuckDB's dialect, and the tests hold the query to it.
 """
 
+import hashlib
+import os
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
+    alignment,
     decontamination,
     embeddings,
     language,
     mixing,
+    neighbours,
     passages,
     quality,
+    quantisation,
     sharding,
     simhash,
+    tokenising,
     url_rules,
     warc,
 )
+from ledgerloom.llm.grouping import SaltedGroups
+from ledgerloom.llm.storage import stored
+from ledgerloom.llm.vectors import is_finite
 from ledgerloom.sources.tables import literal_table
 
 URL_RULES = (
@@ -129,3 +138,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     texts = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "text")
     return language.identify_languages(texts, corpus_language_model(docs)).drop("text")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector as 16 codebook entries, with its error, that of its label, and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    codebooks = quantisation.train_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    coded = quantisation.encode_vectors(vectors, codebooks)
+    # Inside a struct, the null label joins like any other.
+    coded = stored(coded.selectExpr("vec_id", "struct(label) AS label", "code", "error"))
+    labels = SaltedGroups(coded, ["label"], "vec_id")
+    return labels.attach(labels.agg(F.try_sum("error").alias("label_error"))).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its word pieces, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a = tokenising.byte_level_tokenizer(spark, f"{folder}/byte_bpe_50k.json")
+    b = tokenising.piece_tokenizer(spark, f"{folder}/piece_bpe_32k.model")
+    docs = read_corpus_table(spark, data_dir, "documents").selectExpr("bigint(doc_id) AS doc_id", "text")
+    return alignment.summarise_alignments(alignment.align_tokens(docs, a, b))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors, by cosine, for each vector whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
