@@ -4,6 +4,8 @@ Where the direct forecast only says how much revenue to expect, this one says fr
 profit and cash. The two are scored on the same holdout and reconciled by inverse error.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.forecasting.driver_series import forecast_drivers
@@ -32,13 +34,21 @@ def driver_statements(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZ
         driver_wape=wape("actual", f"({' + '.join(REVENUE_STREAMS)})", over="OVER (PARTITION BY entity_id)"),
     )
     coming = scored.where("phase = 'future'").join(_reported_books(monthly), list(ENTITY))
-    return (
-        _with_fixed_assets(coming)
-        .transform(statements.income_statement)
-        .transform(statements.working_capital, ENTITY, opening="coalesce(reported.{0}, {0})")
-        .transform(statements.cash_rollforward, ENTITY, "coalesce(reported.cash, opening_cash)", open_ended=False)
-        .transform(_with_equity)
+    # Working capital that was never reported opens at its first month's level, and so causes no cash flow then.
+    working_capital = {
+        name: replace(balance, opening=f"coalesce(reported.{name}, {balance.closing})")
+        for name, balance in statements.WORKING_CAPITAL.items()
+        if name in BALANCE_MEASURES
+    }
+    rolled = statements.cash_rollforward(
+        _with_past_assets(coming),
+        ENTITY,
+        **working_capital,
+        depreciation=f"{statements.FIXED_ASSETS['depreciation']} + past_depreciation",
+        ppe_net=replace(statements.FIXED_ASSETS["ppe_net"], opening="coalesce(reported.ppe_net, past_book_value)"),
+        cash=replace(statements.CASH_FLOW["cash"], opening="coalesce(reported.cash, opening_cash)"),
     )
+    return _with_equity(statements.income_statement(rolled))
 
 
 def driver_based_forecast(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -126,21 +136,18 @@ def _reported_books(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _with_fixed_assets(coming: DataFrame) -> DataFrame:
-    """Add ``depreciation``, of past and coming purchases together, and ``ppe_net``."""
+def _with_past_assets(coming: DataFrame) -> DataFrame:
+    """Add the ``past_depreciation`` of purchases before the forecast, and their ``past_book_value`` when it opens."""
     dated = derive(
         derive(coming, this_month=month_number("month_start")),
         owned="filter(spending, bought -> bought.month <= this_month - step)",
         capex="coalesce(get(filter(spending, bought -> bought.month = this_month), 0).amount, capex)",
     )
     in_service = array_total("filter(owned, bought -> bought.month > this_month - useful_life_months).amount")
-    depreciated = derive(
-        statements.depreciate(dated, ENTITY, open_ended=False),
-        depreciation=f"depreciation + {in_service} / useful_life_months",
-    )
     life_left = "greatest(1 - (this_month - step + 1 - bought.month) / useful_life_months, 0)"
     book_value = array_total(f"transform(owned, bought -> bought.amount * {life_left})")
-    return statements.net_fixed_assets(depreciated, ENTITY, opening=f"coalesce(reported.ppe_net, {book_value})")
+    valued = derive(dated, past_depreciation=f"{in_service} / useful_life_months", past_book_value=book_value)
+    return valued.drop("spending", "owned")
 
 
 def _with_equity(months: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def identifier(name: str) -> str:
+    """A column's ``name``, whatever characters it holds, as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether ``value`` equals one of the given strings."""
     return f"{value} IN ({', '.join(map(quoted, choices))})"

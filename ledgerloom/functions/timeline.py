@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from ledgerloom.functions.formulas import array_total
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -44,20 +42,3 @@ class Timeline:
     def position(self) -> str:
         """The row's place in the series: 1 for the earliest."""
         return f"row_number() {self.over()}"
-
-    def trailing_total(self, value: str, periods: str) -> str:
-        """The sum of ``value`` over the last ``periods`` rows. Unlike in a frame, ``periods`` may be a column.
-
-        Like ``brought_forward``, this is for series of a set horizon, since every row reads all rows before it.
-        """
-        return array_total(f"slice(reverse({self.so_far(f'collect_list({value})')}), 1, {periods})")
-
-    def brought_forward(self, opening: str, flows: str, closing: str) -> str:
-        """The balance with which each period opens, for a balance that feeds back into its own movement.
-
-        ``closing`` gives a period's closing balance from its opening ``balance`` and its ``flows``. Every row folds
-        the periods before it, which keeps the recurrence in the JVM at a cost that suits a planning horizon. The
-        formula is interpreted, not compiled, so work out beforehand whatever does not depend on the balance.
-        """
-        earlier = f"collect_list({flows}) {self.over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
-        return f"aggregate({earlier}, double({opening}), (balance, flows) -> {closing})"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import summarize
 from ledgerloom.operators import ledger
-from ledgerloom.operators.statements import WORKING_CAPITAL
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.vocabulary import (
     BALANCE_MEASURES,
@@ -17,10 +16,11 @@ from ledgerloom.vocabulary import (
 
 ACCOUNT_TOTALS = "account_totals"
 REJECTED_ENTRIES = "quarantine/entries"
+NON_CASH_ITEMS = ("depreciation", "sbc", "receivable_change", "payable_change", "deferred_change")
 STATEMENT_COLUMNS = {
     "income_statement": (*REVENUE_MEASURES, *(measure for measure in PL_MEASURES if measure != "capex")),
     "balance_sheet": (*BALANCE_MEASURES, "balance_check"),
-    "cash_flow": ("net_income", "depreciation", "sbc", *WORKING_CAPITAL.values(), "capex", *CASH_FLOW_MEASURES),
+    "cash_flow": ("net_income", *NON_CASH_ITEMS, "capex", *CASH_FLOW_MEASURES),
 }
 
 

@@ -4,17 +4,16 @@ The same accounting serves booked months (one series per entity) and projected m
 so operators that look across months take the series ``keys``. Input rows are consecutive months that hold the
 ``STATEMENT_INPUTS``.
 
-A projection has a great many series of a set, short horizon, so each month looks back over its series in place. A
-ledger is ``open_ended``: one mistyped year makes a series of any length, so there every step is linear in the months.
+Working capital, fixed assets, cash and equity each open where the month before closed. They are declared as figures for
+``scan``, which rolls them all forward together, whether a series has 36 months or, through a mistyped year, 90,000.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import add_known, array_of, derive, quoted, record, summarize, with_defaults
-from ledgerloom.functions.periods import month_number
+from ledgerloom.functions.scan import Balance, earlier, scan
 from ledgerloom.functions.timeline import Timeline
 from ledgerloom.vocabulary import COST_LINES, ENTITY, FUNCTIONS, REVENUE_STREAMS
 
@@ -56,32 +55,28 @@ CASH_COSTS = ("infra_cost", "content_cost", "device_cost", *ALLOCATED_PAY, "mark
 STATEMENT_TERMS = ("opening_cash", "other_assets", *POLICY_DEFAULTS, *SHARE_DEFAULTS)
 STATEMENT_INPUTS = (*REVENUE_STREAMS, *CASH_COSTS, "sbc", "capex", *STATEMENT_TERMS)
 
-# What each cost line bears of each pool of shared costs.
-POOL_ALLOCATION = {
-    "pay": {line: f"{line}_pay" for line in COST_LINES},
+# The share of each pool of costs that each cost line bears. Pay is shared out by its function's own allocation.
+POOL_SHARES = {
+    "infra_cost": {"cogs": "1"},
+    "content_cost": {"cogs": "1"},
+    "device_cost": {"cogs": "1"},
     "depreciation": {
-        "cogs": "depreciation * dep_cogs_share",
-        "rnd_expense": "depreciation * (1 - dep_cogs_share) / 2",
-        "gna_expense": "depreciation * (1 - dep_cogs_share) / 2",
+        "cogs": "dep_cogs_share",
+        "rnd_expense": "(1 - dep_cogs_share) / 2",
+        "gna_expense": "(1 - dep_cogs_share) / 2",
     },
     "sbc": {
-        "rnd_expense": "sbc_rnd_share * sbc",
-        "snm_expense": "sbc_snm_share * sbc",
-        "gna_expense": "(1 - sbc_snm_share - sbc_rnd_share) * sbc",
+        "rnd_expense": "sbc_rnd_share",
+        "snm_expense": "sbc_snm_share",
+        "gna_expense": "(1 - sbc_snm_share - sbc_rnd_share)",
     },
-    "marketing": {"snm_expense": "marketing_spend"},
+    "marketing_spend": {"snm_expense": "1"},
 }
 
 # The frontier segment's share of the costs that it has in common with the platform segment.
 FRONTIER_SHARED_COST = """frontier_depreciation_share * depreciation * dep_cogs_share + frontier_rnd_share * rnd_expense
     + frontier_snm_share * snm_expense + frontier_gna_share * gna_expense"""
 
-# The working-capital balances, and what their monthly changes are called.
-WORKING_CAPITAL = {
-    "accounts_receivable": "receivable_change",
-    "accounts_payable": "payable_change",
-    "deferred_revenue": "deferred_change",
-}
 DAYS_PER_MONTH = 30.4
 OPENING_PAID_IN_SHARE = 0.6
 BALANCE_TOTALS = {
@@ -90,6 +85,57 @@ BALANCE_TOTALS = {
 }
 BALANCE_CHECK = "total_assets - (total_liabilities + total_equity)"
 
+# What the figures below start from in each month. Their formulas are interpreted, while these are compiled.
+MONTHLY_TOTALS = {
+    "revenue": " + ".join(REVENUE_STREAMS),
+    "cash_costs": " + ".join(CASH_COSTS),
+    "income_before_depreciation": f"{' + '.join(REVENUE_STREAMS)} - ({' + '.join(CASH_COSTS)} + sbc)",
+    "monthly_interest": "interest_rate / 12",
+}
+
+# The balances that the payment terms imply, and their monthly changes.
+WORKING_CAPITAL = {
+    "accounts_receivable": Balance("0", f"revenue * dso_days / {DAYS_PER_MONTH}"),
+    "accounts_payable": Balance("0", f"cash_costs * dpo_days / {DAYS_PER_MONTH}"),
+    "deferred_revenue": Balance("0", "cloud_revenue * deferred_pct * 3"),
+    "receivable_change": "accounts_receivable - prior_accounts_receivable",
+    "payable_change": "accounts_payable - prior_accounts_payable",
+    "deferred_change": "deferred_revenue - prior_deferred_revenue",
+}
+
+# Spending depreciates straight-line from the month of purchase, until it is retired one asset life later.
+FIXED_ASSETS = {
+    "capex_so_far": Balance("0", "prior_capex_so_far + capex"),
+    "capex_retired": Balance("0", f"prior_capex_retired + coalesce({earlier('capex', 'useful_life_months')}, 0)"),
+    "depreciation": "(capex_so_far - capex_retired) / useful_life_months",
+    "ppe_net": Balance("0", "prior_ppe_net + capex - depreciation"),
+}
+
+# Last month's cash earns interest, which is taxed only in a profitable month and then becomes cash again.
+CASH_FLOW = {
+    "interest_income": "prior_cash * monthly_interest",
+    "pretax_income": "income_before_depreciation - depreciation + interest_income",
+    "tax": "tax_rate * greatest(pretax_income, 0)",
+    "net_income": "pretax_income - tax",
+    "cfo": "net_income + (depreciation + sbc - receivable_change + payable_change + deferred_change)",
+    "cfi": "0 - capex",
+    "cff": "0D",
+    "net_change_in_cash": "cfo + cfi + cff",
+    "cash": Balance("opening_cash", "prior_cash + net_change_in_cash"),
+}
+
+# Equity has no opening, so the first month's is its net assets. After that, only stock pay and net income move it.
+EQUITY = {
+    **BALANCE_TOTALS,
+    "net_assets": "total_assets - total_liabilities",
+    "paid_in_capital": Balance("NULL", f"coalesce(prior_paid_in_capital + sbc, {OPENING_PAID_IN_SHARE} * net_assets)"),
+    "retained_earnings": Balance(
+        "NULL", f"coalesce(prior_retained_earnings + net_income, (1 - {OPENING_PAID_IN_SHARE}) * net_assets)"
+    ),
+    "total_equity": "paid_in_capital + retained_earnings",
+    "balance_check": BALANCE_CHECK,
+}
+
 
 def with_functions(entities: DataFrame, function_assumptions: DataFrame) -> DataFrame:
     """Add a struct ``function_<code>`` for each function: its staffing terms and its share of pay per cost line."""
@@ -102,53 +148,39 @@ def with_functions(entities: DataFrame, function_assumptions: DataFrame) -> Data
     return entities.join(summarize(function_assumptions, ENTITY, **functions), list(ENTITY), "left")
 
 
-def entity_terms(entity_assumptions: DataFrame, function_assumptions: DataFrame) -> DataFrame:
-    """Each entity's assumptions in one row, with its functions and with default policies where it has none."""
-    return with_functions(with_defaults(entity_assumptions, POLICY_DEFAULTS | SHARE_DEFAULTS), function_assumptions)
-
-
-def depreciate(months: DataFrame, keys: Sequence[str], open_ended: bool = True) -> DataFrame:
-    """Add straight-line ``depreciation``, which starts in the month of purchase.
+def with_policies(entity_assumptions: DataFrame) -> DataFrame:
+    """Give each entity the default policies and shares where it states none."""
+    return with_defaults(entity_assumptions, POLICY_DEFAULTS | SHARE_DEFAULTS)
 
-    What is in service is all spending so far less all spending up to one asset life ago. Lives differ by entity, so
-    that earlier month is found as the previous one in the same place of the life's cycle.
-    """
-    timeline = Timeline(keys)
-    if not open_ended:
-        in_service = timeline.trailing_total("capex", "useful_life_months")
-        return derive(months, depreciation=f"{in_service} / useful_life_months")
-    cycle = f"pmod({month_number('month_start')}, useful_life_months)"
-    spent = derive(months, capex_so_far=timeline.so_far("sum(capex)"), place_in_cycle=cycle)
-    in_service = Timeline((*keys, "place_in_cycle")).change("capex_so_far")
-    return derive(spent, depreciation=f"{in_service} / useful_life_months").drop("capex_so_far", "place_in_cycle")
 
-
-def net_fixed_assets(months: DataFrame, keys: Sequence[str], opening: str = "0") -> DataFrame:
-    """Add ``ppe_net``: the ``opening`` balance and all capital spending so far, less all depreciation so far."""
-    timeline = Timeline(keys)
-    spent, written_off = timeline.so_far("sum(capex)"), timeline.so_far("sum(depreciation)")
-    return derive(months, ppe_net=f"{opening} + {spent} - {written_off}")
+def entity_terms(entity_assumptions: DataFrame, function_assumptions: DataFrame) -> DataFrame:
+    """Each entity's assumptions in one row, with its functions and with default policies where it has none."""
+    return with_functions(with_policies(entity_assumptions), function_assumptions)
 
 
 def depreciation_schedule(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``depreciation`` and ``ppe_net``."""
-    return net_fixed_assets(depreciate(months, keys), keys)
+    return scan(months, Timeline(keys), **FIXED_ASSETS)
 
 
 def allocate_costs(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per month and cost line with the pay, depreciation, stock pay and marketing that the line bears."""
-    lines = array_of(record(pl_line=quoted(line), **_allocated(line)) for line in COST_LINES)
+    pools = {"depreciation": "depreciation", "sbc": "sbc", "marketing": "marketing_spend"}
+    lines = array_of(
+        record(pl_line=quoted(line), pay=f"{line}_pay", **{name: _borne(line, [pool]) for name, pool in pools.items()})
+        for line in COST_LINES
+    )
     allocated = months.selectExpr(*keys, "month_start", f"inline({lines})")
     return derive(allocated, total="pay + depreciation + sbc + marketing")
 
 
 def income_statement(months: DataFrame) -> DataFrame:
     """Add the lines from ``revenue`` down to ``operating_income``. Needs ``depreciation``."""
-    borne = {line: " + ".join(_allocated(line).values()) for line in COST_LINES}
+    borne = {line: f"{line}_pay + {_borne(line, POOL_SHARES)}" for line in COST_LINES}
     return derive(
         months,
         revenue=" + ".join(REVENUE_STREAMS),
-        cogs=f"infra_cost + content_cost + device_cost + ({borne['cogs']})",
+        cogs=borne["cogs"],
         gross_profit="revenue - cogs",
         rnd_expense=borne["rnd_expense"],
         snm_expense=borne["snm_expense"],
@@ -169,114 +201,34 @@ def segment_income(months: DataFrame) -> DataFrame:
     )
 
 
-def working_capital(months: DataFrame, keys: Sequence[str], opening: str = "0") -> DataFrame:
-    """Add receivables, payables and deferred revenue from the payment terms, and their monthly changes.
-
-    ``opening`` is the formula of each balance before the first month, with ``{0}`` for the balance's name.
-    """
-    balances = derive(
-        months,
-        accounts_receivable=f"revenue * dso_days / {DAYS_PER_MONTH}",
-        accounts_payable=f"({' + '.join(CASH_COSTS)}) * dpo_days / {DAYS_PER_MONTH}",
-        deferred_revenue="cloud_revenue * deferred_pct * 3",
-    )
-    timeline = Timeline(keys)
-    changes = {name: timeline.change(balance, opening.format(balance)) for balance, name in WORKING_CAPITAL.items()}
-    return derive(balances, **changes)
+def working_capital(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add receivables, payables and deferred revenue from the payment terms, and their monthly changes."""
+    return scan(derive(months, **MONTHLY_TOTALS), Timeline(keys), **WORKING_CAPITAL)
 
 
-def cash_rollforward(
-    months: DataFrame, keys: Sequence[str], opening: str = "opening_cash", open_ended: bool = True
-) -> DataFrame:
-    """Add interest, tax, net income, the cash-flow statement and closing ``cash``.
+def cash_rollforward(months: DataFrame, keys: Sequence[str], /, **figures: Balance | str) -> DataFrame:
+    """Add working capital, fixed assets, interest, tax, net income, the cash-flow statement and closing ``cash``.
 
-    Last month's cash earns interest, which is taxed only in a profitable month and then becomes cash again. That loop
-    is not linear, so it is folded month by month instead of summed.
+    Further ``figures`` are rolled forward in the same pass. One that is named like a standard figure replaces it.
     """
-    non_cash_items = "(depreciation + sbc - receivable_change + payable_change + deferred_change)"
-    flows = {"income": "operating_income", "cash": f"operating_income + {non_cash_items} - capex"}
-    months, timeline = derive(months, monthly_interest="interest_rate / 12"), Timeline(keys)
-    if open_ended:
-        months = _carry_cash(months, timeline, opening, flows)
-    else:
-        closing = """balance + flows.cash + balance * monthly_interest
-            - tax_rate * greatest(flows.income + balance * monthly_interest, 0)"""
-        months = derive(months, prior_cash=timeline.brought_forward(opening, record(**flows), closing))
-    return derive(
-        months,
-        interest_income="prior_cash * monthly_interest",
-        tax="tax_rate * greatest(operating_income + interest_income, 0)",
-        net_income="operating_income + interest_income - tax",
-        cfo=f"net_income + {non_cash_items}",
-        cfi="0 - capex",
-        cff="0D",
-        net_change_in_cash="cfo + cfi + cff",
-        cash="prior_cash + net_change_in_cash",
-    )
+    standard = WORKING_CAPITAL | FIXED_ASSETS | CASH_FLOW
+    return scan(derive(months, **MONTHLY_TOTALS), Timeline(keys), **standard | figures)
 
 
 def balance_sheet(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add total assets, liabilities and equity, and ``balance_check``, the amount by which they fail to balance.
+    """Add what ``cash_rollforward`` does, the balance sheet's totals, and ``balance_check``, by which they differ.
 
-    Only the first month's equity is taken from net assets. After it, equity moves by stock pay and net income alone,
-    so a ``balance_check`` near 0 shows that the three statements really link.
+    Equity is rolled forward apart from the assets, so a ``balance_check`` near 0 shows that the statements link.
     """
-    timeline = Timeline(keys)
-    totals = derive(months, **BALANCE_TOTALS)
-    opening_equity = timeline.so_far("first(total_assets - total_liabilities)")
-
-    def since_opening(flow: str) -> str:
-        return f"({timeline.so_far(f'sum({flow})')} - {timeline.so_far(f'first({flow})')})"
-
-    return derive(
-        totals,
-        paid_in_capital=f"{OPENING_PAID_IN_SHARE} * {opening_equity} + {since_opening('sbc')}",
-        retained_earnings=f"(1 - {OPENING_PAID_IN_SHARE}) * {opening_equity} + {since_opening('net_income')}",
-        total_equity="paid_in_capital + retained_earnings",
-        balance_check=BALANCE_CHECK,
-    )
-
-
-def operating_statements(months: DataFrame, keys: Sequence[str], open_ended: bool = True) -> DataFrame:
-    """Add everything that does not depend on cash. Steps whose columns go unused drop out of the plan."""
-    return (
-        months.transform(depreciate, keys, open_ended)
-        .transform(income_statement)
-        .transform(working_capital, keys)
-        .transform(net_fixed_assets, keys)
-    )
-
-
-def three_statements(months: DataFrame, keys: Sequence[str], open_ended: bool = True) -> DataFrame:
-    """Add all three statements and the segment split."""
-    return (
-        operating_statements(months, keys, open_ended)
-        .transform(cash_rollforward, keys, open_ended=open_ended)
-        .transform(balance_sheet, keys)
-        .transform(segment_income)
-    )
-
-
-def _carry_cash(months: DataFrame, timeline: Timeline, opening: str, flows: dict[str, str]) -> DataFrame:
-    """Add ``prior_cash`` in one pass over the sorted months, carrying a single balance from batch to batch."""
+    return cash_rollforward(months, keys, **EQUITY)
 
-    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balance = 0.0
-        for batch in batches:
-            balances = []
-            movements = zip(*(field.to_pylist() for field in batch["movement"].flatten()))
-            for start, interest, tax, income, cash in movements:
-                balance = balance if start is None else start
-                balances.append(balance)
-                balance = balance + cash + balance * interest - tax * max(income + balance * interest, 0)
-            yield batch.drop_columns("movement").append_column("prior_cash", pa.array(balances, pa.float64()))
 
-    start = f"if({timeline.position()} = 1, double(coalesce({opening}, 0)), NULL)"
-    moving = derive(months, movement=record(start=start, interest="monthly_interest", tax="tax_rate", **flows))
-    schema = derive(months, prior_cash="double(NULL)").schema
-    return moving.sortWithinPartitions(*timeline.keys, timeline.period).mapInArrow(carry, schema)
+def three_statements(months: DataFrame, keys: Sequence[str], with_equity: bool = True) -> DataFrame:
+    """Add all three statements and the segment split, or all but the figures of ``EQUITY``."""
+    rolled = balance_sheet(months, keys) if with_equity else cash_rollforward(months, keys)
+    return segment_income(income_statement(rolled))
 
 
-def _allocated(line: str) -> dict[str, str]:
-    """The formula of each pool's amount on one cost line."""
-    return {pool: shares.get(line, "0D") for pool, shares in POOL_ALLOCATION.items()}
+def _borne(line: str, pools: Iterable[str]) -> str:
+    """What one cost line bears of the given pools."""
+    return " + ".join(f"{pool} * {POOL_SHARES[pool][line]}" for pool in pools if line in POOL_SHARES[pool]) or "0D"

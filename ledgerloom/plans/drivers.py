@@ -2,51 +2,75 @@
 
 Apply one group with ``derive(months, **MARKET_RAMP)``, or all of them with ``project_drivers``. Each geo and function
 has its own columns, null where an entity lacks it, so members need no join or regrouping and the arithmetic compiles.
-Growth is written in closed form, so apart from the customer balance a month needs nothing from other months.
+Steady growth is written in closed form, and customers are rolled forward while the months are made, so a month then
+needs nothing from other months.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.formulas import add_known, derive, summarize
-from ledgerloom.functions.timeline import Timeline
+from ledgerloom.functions.formulas import add_known, derive, record, summarize
+from ledgerloom.functions.scan import Balance, scan_packed
 from ledgerloom.operators.statements import ALLOCATED_PAY
 from ledgerloom.plans.adjustments import PLANNED_MONTH, factor_of
-from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEOS, PLAN_MONTHS, REVENUE_STREAMS, TRACK
+from ledgerloom.plans.growth import steady_growth
+from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEOS, PLAN_MONTHS, REVENUE_STREAMS
+
+# The month in which a launch and a new market start, and the knob that switches each on.
+STARTS = {"launch_month": "product_launch", "new_geo_month": "new_geo"}
+# Their start and size. A column of the same name in the entities' assumptions overrides each size.
+VENTURE_DEFAULTS = {
+    **dict.fromkeys(STARTS, 0),
+    "launch_uplift": 0.18,
+    "launch_ramp_months": 12,
+    "new_geo_full_mau": 95.0,
+    "new_geo_arpu": 2.4,
+}
+
 
-# The size of a launch and of a new market. A column of the same name in the entities' assumptions overrides each.
-VENTURE_DEFAULTS = {"launch_uplift": 0.18, "launch_ramp_months": 12, "new_geo_full_mau": 95.0, "new_geo_arpu": 2.4}
+def price_rate(own_rate: str) -> str:
+    """The yearly growth of a price under the knobs: a shock adds to it."""
+    return f"{own_rate} + arpu_shock"
 
 
-def compound_growth(opening: str, rate: str, months_per_period: int = 1) -> str:
-    """``opening`` grown at ``rate`` per period to the end of the row's month; month 0 already holds a month of it."""
-    return f"{opening} * pow(1 + {rate}, (plan_month + 1) / {months_per_period})"
+def hiring_rate(own_rate: str, multiplier: str) -> str:
+    """The yearly growth of heads under the knobs. A freeze zeroes, and a multiplier scales, the rate, not the heads."""
+    return f"if(headcount_freeze, 0, {own_rate} * {multiplier})"
 
 
 def _usage(geo: str) -> dict[str, str]:
-    """Users, price and currency of one geo. The price includes season and demand; a shock adds to its yearly growth."""
-    list_price = compound_growth(f"geo_{geo}.start_arpu", f"geo_{geo}.arpu_growth + arpu_shock", 12)
+    """Users, price and currency of one geo. The price includes season and demand."""
+    list_price = f"geo_{geo}.start_arpu * price_index_{geo}"
     return {
-        f"mau_{geo}": compound_growth(f"geo_{geo}.start_mau", f"geo_{geo}.mau_growth", 12),
+        f"mau_{geo}": steady_growth(f"geo_{geo}.start_mau", f"geo_{geo}.mau_growth", 12),
         f"arpu_{geo}": f"{list_price} * {factor_of('demand_miss', geo)} * season * macro_index",
         f"fx_{geo}": f"geo_{geo}.fx_base * {factor_of('fx_shock', geo)}",
     }
 
 
 def _headcount(code: str) -> str:
-    """Heads of one function. A freeze zeroes, and a multiplier scales, the rate of growth, never the heads."""
-    rate = f"if(headcount_freeze, 0, function_{code}.headcount_growth * mult_{code})"
-    return f"{compound_growth(f'function_{code}.start_headcount', rate, 12)} * {factor_of('hiring_overrun', code)}"
+    return f"function_{code}.start_headcount * staff_index_{code} * {factor_of('hiring_overrun', code)}"
+
+
+def _steady_indexes(yearly_rates: Mapping[str, str]) -> dict[str, str]:
+    return {index: steady_growth("1", rate, 12) for index, rate in yearly_rates.items()}
 
 
+# The growth that knobs steer, as the yearly rate of each index.
+PRICE_RATES = {f"price_index_{geo}": price_rate(f"geo_{geo}.arpu_growth") for geo in GEOS}
+STAFF_RATES = {
+    f"staff_index_{code}": hiring_rate(f"function_{code}.headcount_growth", f"mult_{code}") for code in FUNCTIONS
+}
+STEERED_RATES = PRICE_RATES | STAFF_RATES
+
 USAGE = {name: formula for geo in GEOS for name, formula in _usage(geo).items()}
 ADS_REVENUE = {
     **{f"adsrev_{geo}": f"mau_{geo} * arpu_{geo} * fx_{geo} * (1e6 / 12)" for geo in GEOS},
     "total_mau_m": add_known(f"mau_{geo}" for geo in GEOS),
     "ads_revenue": add_known(f"adsrev_{geo}" for geo in GEOS),
 }
-USAGE_REVENUE = USAGE | ADS_REVENUE
+USAGE_REVENUE = _steady_indexes(PRICE_RATES) | USAGE | ADS_REVENUE
 
 PAYROLL = {
     **{f"comp_{code}": f"hc_{code} * function_{code}.monthly_pay" for code in FUNCTIONS},
@@ -56,7 +80,7 @@ PAYROLL = {
     "sbc": add_known(f"sbc_{code}" for code in FUNCTIONS),
     **ALLOCATED_PAY,
 }
-HEADCOUNT_PLAN = {f"hc_{code}": _headcount(code) for code in FUNCTIONS} | PAYROLL
+HEADCOUNT_PLAN = _steady_indexes(STAFF_RATES) | {f"hc_{code}": _headcount(code) for code in FUNCTIONS} | PAYROLL
 
 # Unlike the other drivers, spend has not yet grown in month 0. It wins customers at diminishing returns.
 MARKETING_RESPONSE = {
@@ -65,10 +89,21 @@ MARKETING_RESPONSE = {
     "gross_logo_adds": "base_adds * response * macro_index",
 }
 
+# Figures for ``month_spine``: the opening customers churn, and then those won in the month join.
+CUSTOMER_ROLLFORWARD = {
+    **MARKETING_RESPONSE,
+    "churn_rate": "base_churn + churn_add",
+    "opening_customers": "prior_cloud_customers",
+    "churned": "opening_customers * churn_rate",
+    "cloud_customers": Balance("start_customers", "opening_customers * (1 - churn_rate) + gross_logo_adds"),
+}
+
 # A launch ramps up to its full uplift. Demand acts here, and before that on the customers won.
 SUBSCRIPTION_REVENUE = {
-    "cloud_arpu_annual": compound_growth("start_cloud_arpu", "net_expansion"),
-    "launch_factor": "if(product_launch, 1 + launch_uplift * least(plan_month / launch_ramp_months, 1), 1)",
+    "cloud_arpu_annual": steady_growth("start_cloud_arpu", "net_expansion"),
+    "launch_factor": (
+        "if(product_launch, 1 + launch_uplift * least((plan_month - launch_month) / launch_ramp_months, 1), 1)"
+    ),
     "cloud_revenue": (
         f"cloud_customers * cloud_arpu_annual / 12 * macro_index * {factor_of('cloud_upside')} * launch_factor"
     ),
@@ -76,24 +111,24 @@ SUBSCRIPTION_REVENUE = {
 
 # A new market ramps up to its full millions of users, who each bring a fixed revenue a year.
 MARKET_RAMP = {
-    "ramp": "if(new_geo, least(plan_month / new_geo_ramp_months, 1), 0)",
+    "ramp": "if(new_geo, least((plan_month - new_geo_month) / new_geo_ramp_months, 1), 0)",
     "new_geo_mau": "new_geo_full_mau * ramp",
     "new_geo_revenue": "new_geo_mau * 1e6 * new_geo_arpu * season / 12",
 }
 
 # Devices sell at a fixed price and get cheaper to make. No knob affects them.
 DEVICE_SALES = {
-    "unit_cost": compound_growth("start_unit_cost", "-unit_cost_decline"),
+    "unit_cost": steady_growth("start_unit_cost", "-unit_cost_decline"),
     "device_revenue": "device_units * unit_price",
     "device_cost": "device_units * unit_cost",
     "device_margin": "try_divide(device_revenue - device_cost, device_revenue)",
 }
-UNIT_ECONOMICS = {"device_units": compound_growth("start_units", "unit_growth"), **DEVICE_SALES}
+UNIT_ECONOMICS = {"device_units": steady_growth("start_units", "unit_growth"), **DEVICE_SALES}
 
 # Compute is priced per million units. New markets and devices cause none of these costs.
 VARIABLE_COSTS = {
     "compute_units": "1e6 * (total_mau_m * compute_per_user + cloud_revenue * compute_per_dollar)",
-    "infra_unit_cost": compound_growth("start_infra_cost", "-infra_cost_decline"),
+    "infra_unit_cost": steady_growth("start_infra_cost", "-infra_cost_decline"),
     "infra_cost": "compute_units * infra_unit_cost / 1e6",
     "content_cost": "(ads_revenue + cloud_revenue) * content_pct",
 }
@@ -107,42 +142,35 @@ def with_geos(entities: DataFrame, geo_assumptions: DataFrame) -> DataFrame:
     return entities.join(summarize(geo_assumptions, ENTITY, **geos), list(ENTITY), "left")
 
 
-def month_spine(rows: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
-    """Repeat each row for every ``plan_month`` from January of its start year, with ``month_start`` and ``season``."""
+def month_spine(rows: DataFrame, months: int = PLAN_MONTHS, /, **figures: Balance | str) -> DataFrame:
+    """Repeat each row for every ``plan_month`` from January of its start year, with ``month_start`` and ``season``.
+
+    Any ``figures`` are added as by ``scan``, while the months of a row are still together.
+    """
     if months < 1:
         raise ValueError(f"A plan needs at least one month, got {months}")
-    return derive(
-        derive(rows, plan_month=f"explode(sequence(0, {months - 1}))"),
-        month_start=PLANNED_MONTH,
-        season="coalesce(get(seasonality, plan_month % 12), 1)",
-    )
-
-
-def customer_rollforward(months: DataFrame) -> DataFrame:
-    """Add the customer balance: the opening customers churn, then the month's ``gross_logo_adds`` join."""
-    opening = Timeline(TRACK).brought_forward(
-        opening="start_customers", flows="gross_logo_adds", closing="balance * retention + flows"
-    )
-    return derive(
-        derive(months, churn_rate="base_churn + churn_add", retention="1 - (base_churn + churn_add)"),
-        opening_customers=opening,
-        churned="opening_customers * churn_rate",
-        cloud_customers="opening_customers * retention + gross_logo_adds",
-    )
+    packed = derive(rows, spine=f"transform(sequence(0, {months - 1}), t -> {record(plan_month='t')})")
+    return with_calendar(scan_packed(packed, "spine", **figures))
+
+
+def with_calendar(months: DataFrame) -> DataFrame:
+    """Add the ``month_start`` and the ``season`` factor of each ``plan_month``."""
+    return derive(months, month_start=PLANNED_MONTH, season="coalesce(get(seasonality, plan_month % 12), 1)")
+
+
+def shocked(formulas: Mapping[str, Balance | str], factors: Mapping[str, str]) -> dict[str, Balance | str]:
+    """The ``formulas``, each times its factor if it has one. Whatever derives from it follows."""
+    return {name: f"({old}) * ({factors[name]})" if name in factors else old for name, old in formulas.items()}
 
 
 def project_drivers(months: DataFrame, shocks: Mapping[str, str] | None = None) -> DataFrame:
-    """Add every driver, and all the revenue, cost and capital spending that the statements start from.
+    """To months with their customers, add every other driver and all the amounts that the statements start from.
 
-    ``shocks`` gives, for any of those columns, the formula of a factor on it; whatever derives from it follows.
-    The formulas are shared out between the two sides of the customer window so that the code Spark generates for each
-    side stays small enough for the JVM to compile.
+    ``shocks`` gives, for any of those columns, the formula of a factor on it. Months that bring the indexes of
+    ``STEERED_RATES`` keep them.
     """
-    before = USAGE | HEADCOUNT_PLAN | MARKETING_RESPONSE
-    after = ADS_REVENUE | MARKET_RAMP | UNIT_ECONOMICS | SUBSCRIPTION_REVENUE | VARIABLE_COSTS | CAPITAL_SPENDING
-    if shocks:
-        months = derive(months, **{f"{name}_factor": factor for name, factor in shocks.items()})
-        for name in shocks:
-            formulas = before if name in before else after
-            formulas[name] = f"({formulas[name]}) * {name}_factor"
-    return derive(customer_rollforward(derive(months, **before)), **after)
+    revenue = USAGE_REVENUE | MARKET_RAMP | UNIT_ECONOMICS | SUBSCRIPTION_REVENUE
+    formulas = revenue | HEADCOUNT_PLAN | VARIABLE_COSTS | CAPITAL_SPENDING
+    formulas = {name: formula for name, formula in formulas.items() if name not in months.columns}
+    factors = {name: f"{name}_factor" for name in shocks or () if name in formulas}
+    return derive(derive(months, **{factors[name]: shocks[name] for name in factors}), **shocked(formulas, factors))

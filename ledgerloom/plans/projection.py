@@ -4,13 +4,14 @@ All joins happen while there is one row per entity, and the last shuffle while t
 Months, by far the most rows, are made inside the final stage and never cross the network.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.formulas import with_defaults
-from ledgerloom.operators.statements import STATEMENT_INPUTS, entity_terms, three_statements
+from ledgerloom.functions.scan import Balance
+from ledgerloom.operators.statements import EQUITY, STATEMENT_INPUTS, entity_terms, three_statements
 from ledgerloom.plans import drivers
 from ledgerloom.plans.adjustments import apply_adjustments
 from ledgerloom.plans.scenarios import expand_scenarios
@@ -26,7 +27,8 @@ from ledgerloom.vocabulary import (
     TRACK_MONTH,
 )
 
-# Measures that the statements do not use. As one struct, each window copies them in one piece instead of one by one.
+PLAN_MEASURES = (*MEASURES, "balance_check")
+# Measures that the statements do not use. As one struct, each step copies them in one piece instead of one by one.
 DETAIL_MEASURES = tuple(
     measure
     for measure in (*DRIVER_MEASURES, "headcount_total", *FUNCTION_MEASURES, *GEO_MEASURES)
@@ -48,30 +50,48 @@ class Assumptions:
         """Read the four tables from a data folder."""
         return cls(*read_tables(spark, data_dir, *(field.name for field in fields(cls))))
 
+    def entities(self, months: int = PLAN_MONTHS) -> DataFrame:
+        """One row per entity with all that it assumes, including the factors of its events for that many months."""
+        return (
+            entity_terms(self.entity_assumptions, self.function_assumptions)
+            .transform(drivers.with_geos, self.geo_assumptions)
+            .transform(apply_adjustments, self.plan_adjustments, months)
+        )
 
-def planning_months(entities: DataFrame, scenarios: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
-    """One row per entity, scenario and month, with the entity's columns and the knobs, partitioned by track."""
+
+def planning_months(
+    entities: DataFrame, scenarios: DataFrame, months: int = PLAN_MONTHS, /, **figures: Balance | str
+) -> DataFrame:
+    """The ``month_spine`` of every entity and scenario, with the entity's columns and knobs, partitioned by track."""
     tracks = spread_evenly(expand_scenarios(entities, scenarios), TRACK)
-    return drivers.month_spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), months)
+    return drivers.month_spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), months, **figures)
 
 
 def three_statement_plan(
-    assumptions: Assumptions, scenarios: DataFrame, months: int = PLAN_MONTHS, shocks: Mapping[str, str] | None = None
+    assumptions: Assumptions,
+    scenarios: DataFrame,
+    months: int = PLAN_MONTHS,
+    shocks: Mapping[str, str] | None = None,
+    measures: Sequence[str] = PLAN_MEASURES,
 ) -> DataFrame:
     """Project every entity under each of ``scenarios``, as rows of the wide monthly table plus ``balance_check``.
 
-    ``shocks`` are factors on drivers, as described at ``project_drivers``.
+    ``shocks`` gives, for any driver, the formula of a factor on it. Spark cannot prune what a scan carries along, so
+    name the ``measures`` if only a few are needed.
     """
-    entities = (
-        entity_terms(assumptions.entity_assumptions, assumptions.function_assumptions)
-        .transform(drivers.with_geos, assumptions.geo_assumptions)
-        .transform(apply_adjustments, assumptions.plan_adjustments, months)
-    )
-    projected = drivers.project_drivers(planning_months(entities, scenarios, months), shocks)
-    packed = projected.selectExpr(*TRACK_MONTH, *STATEMENT_INPUTS, f"struct({', '.join(DETAIL_MEASURES)}) AS detail")
-    return three_statements(packed, TRACK, open_ended=False).selectExpr(
+    customers = drivers.shocked(drivers.CUSTOMER_ROLLFORWARD, shocks or {})
+    planned = planning_months(assumptions.entities(months), scenarios, months, **customers)
+    return project_statements(drivers.project_drivers(planned, shocks), measures).drop("plan_month")
+
+
+def project_statements(months: DataFrame, measures: Sequence[str] = PLAN_MEASURES) -> DataFrame:
+    """From the months of ``project_drivers`` to rows of the wide monthly table with the given ``measures``."""
+    wanted = [measure for measure in DETAIL_MEASURES if measure in measures]
+    detail = f"struct({', '.join(['plan_month', *wanted])}) AS detail"
+    inputs = months.selectExpr(*TRACK_MONTH, *STATEMENT_INPUTS, detail)
+    return three_statements(inputs, TRACK, with_equity=any(measure in EQUITY for measure in measures)).selectExpr(
         *TRACK_MONTH,
+        "detail.plan_month",
         "'plan' AS run_mode",
-        *(f"detail.{measure}" if measure in DETAIL_MEASURES else measure for measure in MEASURES),
-        "balance_check",
+        *(f"detail.{measure}" if measure in wanted else measure for measure in measures),
     )

@@ -66,13 +66,18 @@ def with_base_plan(scenario_library: DataFrame) -> DataFrame:
     return scenario_library.unionByName(what_ifs(scenario_library.sparkSession, [base]))
 
 
-def resolve_knobs(scenarios: DataFrame) -> DataFrame:
+def resolve_knobs(scenarios: DataFrame, *kept: str) -> DataFrame:
     """Fill unset knobs with neutral values, and give each function's hiring multiplier a ``mult_`` column."""
     factor_of = "get(filter(headcount_growth_mult, listed -> listed.function_code = '{}'), 0).factor"
     multipliers = (f"coalesce({factor_of.format(function)}, 1) AS mult_{function}" for function in FUNCTIONS)
-    return scenarios.fillna(NEUTRAL_KNOBS).selectExpr("scenario", "scenario_label", *NEUTRAL_KNOBS, *multipliers)
+    return scenarios.fillna(NEUTRAL_KNOBS).selectExpr("scenario", "scenario_label", *NEUTRAL_KNOBS, *multipliers, *kept)
+
+
+def pair_with_entities(entities: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Repeat every entity's row for each row about a scenario. Spark broadcasts a small library."""
+    return entities.crossJoin(scenarios)
 
 
 def expand_scenarios(entities: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Repeat every entity's row for each scenario, with its resolved knobs. Spark broadcasts a small library."""
-    return entities.crossJoin(resolve_knobs(scenarios))
+    """Repeat every entity's row for each scenario, with its resolved knobs."""
+    return pair_with_entities(entities, resolve_knobs(scenarios))

@@ -95,7 +95,8 @@ def breakeven_demand(assumptions: Assumptions, low: float = 0.25, high: float =
 
 
 def _final_year(assumptions: Assumptions, scenarios: Sequence[dict]) -> DataFrame:
-    plan = three_statement_plan(assumptions, what_ifs(assumptions.entity_assumptions.sparkSession, scenarios))
     flows = ("revenue", "operating_income", "net_income")
+    library = what_ifs(assumptions.entity_assumptions.sparkSession, scenarios)
+    plan = three_statement_plan(assumptions, library, measures=(*flows, "cash"))
     latest = {metric: f"max_by({metric}, year)" for metric in (*flows, "cash")}
     return summarize(yearly_rollup(plan, flows, ["cash"]), TRACK, **latest)

@@ -67,14 +67,6 @@ def test_quarter_arithmetic():
 def test_timeline_windows(spark):
     rows = spark.sql("FROM VALUES ('a', 1, 10D), ('a', 2, 20D), ('a', 4, 40D), ('b', 5, 1D) AS t(key, period, x)")
     timeline = Timeline(["key"], "period")
-    result = derive(
-        rows,
-        prior=timeline.prior("x", 1),
-        change=timeline.change("x", opening="4"),
-        last_two=timeline.trailing_total("x", "2"),
-        doubling=timeline.brought_forward("1", "x", "2 * balance + flows"),
-    )
+    result = derive(rows, prior=timeline.prior("x", 1), change=timeline.change("x", opening="4"))
     assert column(result, "prior", "period") == [None, 10, None, None]
     assert column(result, "change", "period") == [6, 10, 20, -3]
-    assert column(result, "last_two", "period") == [10, 30, 60, 1]
-    assert column(result, "doubling", "period") == [1, 12, 44, 1]
