@@ -1,7 +1,8 @@
 """Finding the ready-made queries, and the SQL that states what they return.
 
 The SQL is in DuckDB's dialect, over views named like the input tables. It is written apart from the Spark code, in the
-plainest form, and the tests hold each query to it. Lines like ``-- uses: a, b`` name the other statements it reads.
+plainest form, and the tests hold each query to it. Lines like ``-- uses: a, b`` name the other statements it reads,
+and ``-- swaps: a for b`` has all of those read ``b`` wherever they name ``a``.
 """
 
 import inspect
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from ledgerloom import queries
 
 USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+SWAPS = re.compile(r"^-- swaps: (\w+) for (\w+)$", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -46,6 +48,7 @@ def _subjects() -> list[ModuleType]:
 
 
 def _with_dependencies(name: str, statements: dict[str, str]) -> str:
+    statements = statements | {old: statements[new] for old, new in SWAPS.findall(statements[name])}
     uses, pending = {}, [name]
     while pending:
         current = pending.pop()

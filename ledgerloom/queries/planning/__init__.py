@@ -9,12 +9,14 @@ from ledgerloom.functions.periods import period_columns
 from ledgerloom.operators.monthly import unpivot_members
 from ledgerloom.operators.scenarios import scenario_compare
 from ledgerloom.operators.statements import with_functions
-from ledgerloom.plans import adjustments, calibration, drivers, projection, risk, scenarios, sensitivity
+from ledgerloom.plans import adjustments, calibration, drivers, phases, projection, risk, scenarios, sensitivity
 from ledgerloom.queries.inputs import current_months, projected_months
-from ledgerloom.sources.tables import read_table, read_tables
+from ledgerloom.sources.tables import literal_table, read_table, read_tables
 from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEO_PREFIXES, GEOS, PLAN_MONTHS, TRACK
 
 TRACK_PLAN_MONTH = (*TRACK, "plan_month")
+# The first and last month in which a what-if holds if no phases are given: for a year, from half a year in.
+DEFAULT_PHASE = (6, 17)
 
 # How each optional input table is attached to the entities' rows.
 ATTACHMENTS = {
@@ -55,20 +57,18 @@ def usage_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected marketing spend and the new customers it wins."""
-    months = derive(_planning_months(spark, data_dir), **drivers.MARKETING_RESPONSE)
-    return months.select(*TRACK_PLAN_MONTH, *drivers.MARKETING_RESPONSE)
+    return _planning_months(spark, data_dir).select(*TRACK_PLAN_MONTH, *drivers.MARKETING_RESPONSE)
 
 
 def customer_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected subscription customers, rolled forward through churn and new wins."""
     movements = ("churn_rate", "opening_customers", "churned", "gross_logo_adds", "cloud_customers")
-    return _with_customers(_planning_months(spark, data_dir)).select(*TRACK_PLAN_MONTH, *movements)
+    return _planning_months(spark, data_dir).select(*TRACK_PLAN_MONTH, *movements)
 
 
 def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected subscription revenue from customers, their growing value, demand, a launch and dated events."""
-    customers = _with_customers(_planning_months(spark, data_dir, "plan_adjustments"))
-    months = derive(customers, **drivers.SUBSCRIPTION_REVENUE)
+    months = derive(_planning_months(spark, data_dir, "plan_adjustments"), **drivers.SUBSCRIPTION_REVENUE)
     return months.select(*TRACK_PLAN_MONTH, "cloud_customers", *drivers.SUBSCRIPTION_REVENUE)
 
 
@@ -96,7 +96,7 @@ def headcount_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected compute use, infrastructure cost and content cost."""
     usage = derive(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"), **drivers.USAGE_REVENUE)
-    months = derive(_with_customers(usage), **drivers.SUBSCRIPTION_REVENUE, **drivers.VARIABLE_COSTS)
+    months = derive(usage, **drivers.SUBSCRIPTION_REVENUE, **drivers.VARIABLE_COSTS)
     return months.select(*TRACK_PLAN_MONTH, "total_mau_m", "ads_revenue", *drivers.VARIABLE_COSTS)
 
 
@@ -105,6 +105,26 @@ def three_statement_plan(spark: SparkSession, data_dir: str, months: int = PLAN_
     return projected_months(spark, data_dir, months)
 
 
+def phased_scenario_plan(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None = None) -> DataFrame:
+    """What-ifs that start and end, through all three statements, and what is left of them against the base plan.
+
+    ``holds`` lists phases as ``scenario``, ``first_month`` and ``last_month``.
+    """
+    levels = ("cloud_customers", "headcount_total", "marketing_spend")
+    income = ("ads_revenue", "cloud_revenue", "new_geo_revenue", "revenue", "operating_income", "net_income")
+    measures = (*levels, *income, "capex", "cfo", "cash", "total_assets", "total_liabilities", "total_equity")
+    assumptions = projection.Assumptions.read(spark, data_dir)
+    plans = phases.phased_plan(assumptions, *_phased_library(spark, data_dir, holds), measures=measures)
+    deltas = (f"{measure}_delta" for measure in phases.DELTA_MEASURES)
+    return plans.select(*TRACK_PLAN_MONTH, "month_start", *measures, *deltas)
+
+
+def compound_growth(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None = None) -> DataFrame:
+    """The growth rate in force and the level reached by every price and headcount, as what-ifs start and end."""
+    changes = phases.knob_changes(*_phased_library(spark, data_dir, holds))
+    return phases.steered_drivers(projection.Assumptions.read(spark, data_dir), changes)
+
+
 def standard_scenario_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight standard what-ifs, from a recession to a launch, against the base plan in the last projected year."""
     library = scenarios.with_base_plan(scenarios.standard_library(spark))
@@ -157,8 +177,11 @@ def _planning_months(spark: SparkSession, data_dir: str, *attached: str) -> Data
     entities, library, *tables = read_tables(spark, data_dir, "entity_assumptions", "scenario_library", *attached)
     for name, table in zip(attached, tables):
         entities = ATTACHMENTS[name](entities, table)
-    return projection.planning_months(entities, scenarios.with_base_plan(library))
+    return projection.planning_months(entities, scenarios.with_base_plan(library), **drivers.CUSTOMER_ROLLFORWARD)
 
 
-def _with_customers(months: DataFrame) -> DataFrame:
-    return drivers.customer_rollforward(derive(months, **drivers.MARKETING_RESPONSE))
+def _phased_library(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None) -> tuple[DataFrame, DataFrame]:
+    library = read_table(spark, data_dir, "scenario_library")
+    if holds is None:
+        return library, library.selectExpr("scenario", *map(str, DEFAULT_PHASE)).toDF(*phases.PHASE_COLUMNS)
+    return library, literal_table(spark, phases.PHASE_COLUMNS, holds)

@@ -14,7 +14,8 @@ overruns AS (
     WHERE kind = 'hiring_overrun'
 )
 SELECT entity_id, scenario, plan_month, function_code,
-       start_headcount * pow(1 + rate, (plan_month + 1) / 12) * coalesce(factor, 1) AS headcount,
+       start_headcount * product(pow(1 + rate, 1 / 12)) OVER so_far * coalesce(factor, 1) AS headcount,
        headcount * annual_pay / 12 AS cash_comp,
        cash_comp * sbc_rate AS sbc
 FROM rates LEFT JOIN overruns USING (entity_id, plan_month, function_code)
+WINDOW so_far AS (PARTITION BY entity_id, scenario, function_code ORDER BY plan_month)
