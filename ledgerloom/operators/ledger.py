@@ -92,6 +92,14 @@ def account_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def function_totals(entries: DataFrame) -> DataFrame:
+    """The usable part of ``account_totals``, with pay under its function as written, known or not, or else under ""."""
+    paid_function = "if(account = 'cash_comp', coalesce(function_code, ''), NULL) AS paid_function"
+    usable = classify_entries(entries).where("reason IS NULL")
+    booked = usable.selectExpr("entry_id", *ENTITY_MONTH, "account", paid_function, "amount").distinct()
+    return summarize(booked, (*ENTITY_MONTH, "account", "paid_function"), amount="sum(amount)", entries="count(*)")
+
+
 def ledger_monthly(totals: DataFrame) -> DataFrame:
     """Turn account totals into one row per entity and month, from its first to its last, empty months included."""
     usable = totals.where("account IS NOT NULL").repartition(*ENTITY)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import close
-from ledgerloom.operators import ledger, retention, statements
+from ledgerloom.jobs.allocation import JOURNAL, booked_pools, write_allocation
+from ledgerloom.operators import allocation, ledger, retention, statements
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.vocabulary import BALANCE_MEASURES, CASH_FLOW_MEASURES, ENTITY, ENTITY_MONTH
@@ -19,7 +20,8 @@ def depreciation_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked capital spending, its straight-line depreciation, and net fixed assets."""
     entries, entities = read_tables(spark, data_dir, "ledger_entries", "entity_assumptions")
     months = ledger.booked_months(ledger.account_totals(entries), entities.fillna(statements.POLICY_DEFAULTS))
-    return statements.depreciation_schedule(months, ENTITY).select(*ENTITY_MONTH, "capex", "depreciation", "ppe_net")
+    schedule = statements.depreciation_schedule(months.select(*ENTITY_MONTH, "capex", "useful_life_months"), ENTITY)
+    return schedule.select(*ENTITY_MONTH, "capex", "depreciation", "ppe_net")
 
 
 def allocate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,28 @@ def allocate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.allocate_costs(_operating_statements(spark, data_dir), ENTITY)
 
 
+def allocation_journal(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pools_path: str | None = None,
+    weights_path: str | None = None,
+) -> DataFrame:
+    """Trace every pool of cost to its cost lines; store that with the line totals and the pools left unbalanced.
+
+    The two paths may name Parquet tables of further pools, and of weights that take the place of the policies'.
+    """
+    tables = ("ledger_entries", "entity_assumptions", "function_assumptions")
+    entries, entities, functions = read_tables(spark, data_dir, *tables)
+    output = OutputFolder(spark, output_dir)
+    pools, weights = booked_pools(output, entries, entities), allocation.policy_weights(entities, functions)
+    if pools_path:
+        pools = pools.union(spark.read.parquet(pools_path).select(*allocation.POOL_COLUMNS))
+    if weights_path:
+        weights = allocation.override_weights(weights, spark.read.parquet(weights_path))
+    return write_allocation(output, pools, weights)[JOURNAL]
+
+
 def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's monthly income statement, down to operating income."""
     lines = ("revenue", "cogs", "gross_profit", "rnd_expense", "snm_expense", "gna_expense", "opex", "operating_income")
@@ -41,8 +65,8 @@ def segment_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def working_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receivables, payables and deferred revenue implied by payment terms, with their monthly changes."""
-    balances = statements.WORKING_CAPITAL
-    return _operating_statements(spark, data_dir).select(*ENTITY_MONTH, *balances, *balances.values())
+    months = statements.working_capital(_statement_inputs(spark, data_dir), ENTITY)
+    return months.select(*ENTITY_MONTH, *statements.WORKING_CAPITAL)
 
 
 def cash_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +100,13 @@ def _entries_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return entries, statements.entity_terms(*assumptions)
 
 
-def _operating_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def _statement_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     entries, terms = _entries_and_terms(spark, data_dir)
-    return statements.operating_statements(ledger.statement_inputs(ledger.account_totals(entries), terms), ENTITY)
+    return ledger.statement_inputs(ledger.account_totals(entries), terms)
+
+
+def _operating_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.income_statement(statements.depreciation_schedule(_statement_inputs(spark, data_dir), ENTITY))
 
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.formulas import identifier
 from ledgerloom.session import run_together, shared_folder
 from ledgerloom.sources import files
 from ledgerloom.sources.formats import FORMATS
@@ -37,6 +38,10 @@ class OutputFolder:
         """Where the named output lies."""
         return f"{self.root}/{name}"
 
+    def has_partition(self, name: str, column: str, label: str) -> bool:
+        """Whether the named output has a folder for that plain ``label`` of its partition ``column``."""
+        return files.exists(self.spark, f"{self.path(name)}/{column}={label}")
+
     def state(self, name: str) -> str | None:
         """What the named output or step is in the middle of; None if it was never begun."""
         return files.read_word(self.spark, self._state_path(name))
@@ -77,7 +82,7 @@ class OutputFolder:
     ) -> DataFrame:
         """Write ``rows`` in place of an earlier run's output of that name, and return them as read back."""
         self._save(name, rows, partition_by, file_format, whole=True)
-        return self.read(name, rows.schema, file_format).selectExpr(*rows.columns)
+        return self.read(name, rows.schema, file_format).selectExpr(*map(identifier, rows.columns))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several Parquet tables at the same time, and return them as read back."""
