@@ -1,7 +1,8 @@
 """Actuals against plan: aligned months, bridges that explain a variance, and profit-and-loss variances.
 
-The two tracks are reduced to one row per entity and quarter in a single shuffle. Bridges, their totals and the line
-variances are then expressions on that row, so a full review needs one scan and no join.
+Bridges take their members as rows, so their plan is the same for any number of geos or functions. A review instead
+keeps all of an entity's quarter in one row, where bridges, their totals and the line variances are expressions. Either
+way there is one scan, one shuffle and no join, and the members are those that the monthly table has columns for.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,10 +18,11 @@ from ledgerloom.vocabulary import (
     ENTITY,
     ENTITY_MONTH,
     ENTITY_QUARTER,
-    FUNCTIONS,
     GEO_MEASURES,
     GEO_PREFIXES,
     GEOS,
+    MEMBER_COLUMN,
+    TRACK_MONTH,
     TRACK_QUARTER,
 )
 
@@ -46,45 +48,38 @@ class Bridge:
     The factors move from plan to actual one at a time, in order, and each move is that factor's effect. Factors are
     quarterly means, so the effects are then scaled to add up to the variance of the summed amount.
 
-    ``amount`` and ``averaged`` are column prefixes in the monthly table. ``factors`` maps each effect's name to its
-    factor's formula for a ``{track}`` and a ``{member}``.
+    ``amount`` and ``averaged`` are columns of a member's rows, and prefixes of the wide table's. ``factors`` maps each
+    effect's name to its factor's formula for a ``{track}``, with the member's ``{suffix}`` after every column.
     """
 
+    name: str
+    code_list: str
     member_column: str
-    members: Sequence[str]
     amount: str
     averaged: Sequence[str]
     factors: Mapping[str, str]
 
-    def aggregates(self) -> dict[str, str]:
-        """What the bridge needs from a track's months: sums of the amount and means of the other columns."""
-        sums = {f"{self.amount}_{member}": f"sum({self.amount}_{member})" for member in self.members}
-        columns = (f"{prefix}_{member}" for prefix in self.averaged for member in self.members)
-        return sums | {column: f"avg({column})" for column in columns}
-
-    def rows(self) -> str:
-        """The bridge of one quarter, as an array with a struct for each member that has an amount on either track."""
-        moves = f"filter({array_of(map(self._raw_effects, self.members))}, item -> item.present)"
-        variance = "(item.actual - item.plan)"
-        scale = f"try_divide({variance}, {' + '.join(f'item.{effect}' for effect in self.factors)} + 1e-9)"
-        effects = {effect: f"coalesce(item.{effect} * {scale}, 0)" for effect in self.factors}
-        row = record(
-            **{self.member_column: "item.member"},
-            plan="item.plan",
-            actual="item.actual",
-            variance=variance,
-            **effects,
-            residual=_rounded(f"{variance} - ({' + '.join(effects.values())})", places=0),
-        )
-        return f"transform({moves}, item -> {row})"
-
-    def _raw_effects(self, member: str) -> str:
-        actual = [factor.format(track="actual", member=member) for factor in self.factors.values()]
-        plan = [factor.format(track="plan", member=member) for factor in self.factors.values()]
-        amount = f"{self.amount}_{member}"
-        return record(
-            member=quoted(member),
-            present=f"coalesce(actual.{amount}, plan.{amount}) IS NOT NULL",
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The amount and the averaged columns."""
+        return (self.amount, *self.averaged)
+
+    def members(self, monthly: DataFrame) -> list[str]:
+        """The members that a wide table has an amount for, in the order of its columns."""
+        found = map(MEMBER_COLUMN.fullmatch, monthly.columns)
+        return [column["member"] for column in found if column and column["prefix"] == self.amount]
+
+    def aggregates(self, suffix: str = "") -> dict[str, str]:
+        """What the bridge needs from a member's months: the sum of the amount and means of the other columns."""
+        return {name + suffix: f"{'sum' if name == self.amount else 'avg'}({name}{suffix})" for name in self.inputs}
+
+    def moves(self, suffix: str = "", **labels: str) -> str:
+        """A struct of the ``labels`` and a member's amounts and unscaled effects; null without any amount."""
+        actual = [factor.format(track="actual", suffix=suffix) for factor in self.factors.values()]
+        plan = [factor.format(track="plan", suffix=suffix) for factor in self.factors.values()]
+        amount = self.amount + suffix
+        moves = record(
+            **labels,
             plan=f"coalesce(plan.{amount}, 0)",
             actual=f"coalesce(actual.{amount}, 0)",
             **{
@@ -92,29 +87,48 @@ class Bridge:
                 for moved, effect in enumerate(self.factors)
             },
         )
+        return f"if(coalesce(actual.{amount}, plan.{amount}) IS NULL, NULL, {moves})"
+
+    def explained(self, moves: str) -> dict[str, str]:
+        """The figures of a bridge row, from the named struct of ``moves``."""
+        variance = f"({moves}.actual - {moves}.plan)"
+        scale = f"try_divide({variance}, {' + '.join(f'{moves}.{effect}' for effect in self.factors)} + 1e-9)"
+        effects = {effect: f"coalesce({moves}.{effect} * {scale}, nvl2({moves}, 0, NULL))" for effect in self.factors}
+        residual = _rounded(f"{variance} - ({' + '.join(effects.values())})", places=0)
+        amounts = {"plan": f"{moves}.plan", "actual": f"{moves}.actual", "variance": variance}
+        return {**amounts, **effects, "residual": residual}
+
+    def rows(self, members: Sequence[str]) -> str:
+        """The bridge of a wide quarter, as an array with a struct for each member with an amount on either track."""
+        moves = array_of(self.moves(f"_{member}", member=quoted(member)) for member in members)
+        row = record(**{self.member_column: "item.member"}, **self.explained("item"))
+        return f"transform(filter({moves}, item -> item IS NOT NULL), item -> {row})"
 
 
 REVENUE_BRIDGE = Bridge(
+    name="revenue",
+    code_list="geo",
     member_column="geo",
-    members=GEOS,
     amount="adsrev",
     averaged=("mau", "arpu", "fx"),
     factors={
-        "volume_effect": "{track}.mau_{member}",
-        "price_effect": "{track}.arpu_{member}",
-        "fx_effect": "{track}.fx_{member}",
+        "volume_effect": "{track}.mau{suffix}",
+        "price_effect": "{track}.arpu{suffix}",
+        "fx_effect": "{track}.fx{suffix}",
     },
 )
 COMP_BRIDGE = Bridge(
+    name="pay",
+    code_list="function",
     member_column="function_code",
-    members=FUNCTIONS,
     amount="comp",
     averaged=("hc",),
     factors={
-        "headcount_effect": "{track}.hc_{member}",
-        "rate_effect": "(coalesce({track}.comp_{member}, 0) / greatest({track}.hc_{member}, 1))",
+        "headcount_effect": "{track}.hc{suffix}",
+        "rate_effect": "(coalesce({track}.comp{suffix}, 0) / greatest({track}.hc{suffix}, 1))",
     },
 )
+BRIDGES = (REVENUE_BRIDGE, COMP_BRIDGE)
 
 
 def side_by_side(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], actual: str, plan: str) -> DataFrame:
@@ -141,6 +155,47 @@ def align_tracks(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_PLAN
     return aligned.where("in_actual OR in_plan").select(*ENTITY_MONTH, "geo", "presence", *figures)
 
 
+def member_months(monthly: DataFrame, bridges: Sequence[Bridge]) -> DataFrame:
+    """The wide table with a row per month, ``bridge`` and ``member``, each entity's rows together and in order."""
+    inputs = list(dict.fromkeys(name for bridge in bridges for name in bridge.inputs))
+    monthly = _with_all_inputs(monthly, bridges)
+    members = (
+        record(
+            bridge=quoted(bridge.name),
+            member=quoted(member),
+            **{name: f"{name}_{member}" if name in bridge.inputs else "double(NULL)" for name in inputs},
+        )
+        for bridge in bridges
+        for member in bridge.members(monthly)
+    )
+    return in_month_order(monthly, ENTITY).selectExpr(*TRACK_MONTH, f"inline({array_of(members)})")
+
+
+def bridge_members(
+    rows: DataFrame, bridges: Sequence[Bridge], member: Sequence[str], actual: str = ACTUAL, plan: str = BASE_PLAN
+) -> DataFrame:
+    """Bridge each member that has an amount on either track, in the quarters in which its entity has both tracks.
+
+    ``rows`` has a row per track, month and value of the ``member`` columns, with the inputs of one of the ``bridges``.
+    The effects of the others are null for it.
+    """
+    aggregates = {name: formula for bridge in bridges for name, formula in bridge.aggregates().items()}
+    tracks = summarize(with_quarter(track_slice(rows, [actual, plan])), (*TRACK_QUARTER, *member), **aggregates)
+    paired = side_by_side(tracks, (*ENTITY_QUARTER, *member), list(aggregates), actual, plan)
+    in_quarter = f"OVER (PARTITION BY {', '.join(ENTITY_QUARTER)})"
+    compared = derive(paired, both_tracks=f"count(actual) {in_quarter} > 0 AND count(plan) {in_quarter} > 0")
+    moves = {f"{bridge.name}_moves": bridge.moves() for bridge in bridges}
+    moved = derive(compared.where("both_tracks"), **moves).dropna("all", subset=list(moves))
+
+    explained = [bridge.explained(name) for bridge, name in zip(bridges, moves)]
+    effects = dict.fromkeys(effect for bridge in bridges for effect in bridge.factors)
+    figures = (
+        f"coalesce({', '.join(own[name] for own in explained if name in own)}) AS {name}"
+        for name in ("plan", "actual", "variance", *effects, "residual")
+    )
+    return moved.selectExpr(*ENTITY_QUARTER, *member, *figures)
+
+
 def revenue_bridge(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_PLAN) -> DataFrame:
     """Ads-revenue variance by geo, split into volume, price and currency, for quarters that both tracks have."""
     return _bridge_rows(monthly, REVENUE_BRIDGE, actual, plan)
@@ -165,7 +220,7 @@ def variance_review(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_P
     The arrays ``by_geo``, ``by_function`` and ``by_line`` carry the detail behind the totals. ``ads_foots`` and
     ``comp_foots`` tell whether the effects explain the whole variance to within a dollar.
     """
-    return _reviewed(_paired_quarters(monthly, _review_aggregates(), actual, plan).where(BOTH_TRACKS))
+    return _reviewed(_paired_quarters(monthly, _line_sums(PL_LINES), actual, plan, BRIDGES).where(BOTH_TRACKS), monthly)
 
 
 def reviewed_actuals(monthly: DataFrame, figures: Mapping[str, str]) -> DataFrame:
@@ -173,10 +228,10 @@ def reviewed_actuals(monthly: DataFrame, figures: Mapping[str, str]) -> DataFram
 
     The columns of ``variance_review`` mean something only where the quarter ``has_plan``.
     """
-    aggregates = _review_aggregates() | {f"figure_{name}": formula for name, formula in figures.items()}
-    quarters = _paired_quarters(monthly, aggregates, ACTUAL, BASE_PLAN).where("actual IS NOT NULL")
+    aggregates = _line_sums(PL_LINES) | {f"figure_{name}": formula for name, formula in figures.items()}
+    quarters = _paired_quarters(monthly, aggregates, ACTUAL, BASE_PLAN, BRIDGES).where("actual IS NOT NULL")
     actuals = {name: f"actual.figure_{name}" for name in figures}
-    return _reviewed(derive(quarters, has_plan="plan IS NOT NULL", **actuals))
+    return _reviewed(derive(quarters, has_plan="plan IS NOT NULL", **actuals), monthly)
 
 
 def with_contributors(quarters: DataFrame) -> DataFrame:
@@ -192,18 +247,16 @@ def with_contributors(quarters: DataFrame) -> DataFrame:
 
 def top_contributors(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_PLAN) -> DataFrame:
     """The geos that helped and hurt ads revenue most against plan, for quarters with any ads revenue."""
-    quarters = _paired_quarters(monthly, REVENUE_BRIDGE.aggregates(), actual, plan).where(BOTH_TRACKS)
-    any_ads = ", ".join(f"{side}.adsrev_{geo}" for side in ("actual", "plan") for geo in GEOS)
-    ranked = with_contributors(derive(quarters.where(f"coalesce({any_ads}) IS NOT NULL"), by_geo=REVENUE_BRIDGE.rows()))
+    geos, quarters = REVENUE_BRIDGE.members(monthly), _paired_quarters(monthly, {}, actual, plan, [REVENUE_BRIDGE])
+    any_ads = ", ".join(f"{side}.adsrev_{geo}" for side in ("actual", "plan") for geo in geos)
+    compared = quarters.where(f"{BOTH_TRACKS} AND coalesce({any_ads}) IS NOT NULL")
+    ranked = with_contributors(derive(compared, by_geo=REVENUE_BRIDGE.rows(geos)))
     return ranked.select(*ENTITY_QUARTER, "best_geo", "best_variance", "worst_geo", "worst_variance")
 
 
-def _review_aggregates() -> dict[str, str]:
-    return REVENUE_BRIDGE.aggregates() | COMP_BRIDGE.aggregates() | _line_sums(PL_LINES)
-
-
-def _reviewed(quarters: DataFrame) -> DataFrame:
-    detail = {"by_geo": REVENUE_BRIDGE.rows(), "by_function": COMP_BRIDGE.rows(), "by_line": _line_rows(PL_LINES)}
+def _reviewed(quarters: DataFrame, monthly: DataFrame) -> DataFrame:
+    by_geo, by_function = (bridge.rows(bridge.members(monthly)) for bridge in BRIDGES)
+    detail = {"by_geo": by_geo, "by_function": by_function, "by_line": _line_rows(PL_LINES)}
     return derive(
         derive(quarters, **detail).drop("actual", "plan"),
         ads_plan=array_total("by_geo.plan"),
@@ -218,14 +271,28 @@ def _reviewed(quarters: DataFrame) -> DataFrame:
     )
 
 
-def _paired_quarters(monthly: DataFrame, aggregates: Mapping[str, str], actual: str, plan: str) -> DataFrame:
-    months = with_quarter(in_month_order(track_slice(monthly, [actual, plan]), ENTITY))
+def _paired_quarters(
+    monthly: DataFrame, aggregates: Mapping[str, str], actual: str, plan: str, bridges: Sequence[Bridge] = ()
+) -> DataFrame:
+    """Both tracks of each quarter, with the ``aggregates`` and what the ``bridges`` need for all their members."""
+    for bridge in bridges:
+        for member in bridge.members(monthly):
+            aggregates = {**aggregates, **bridge.aggregates(f"_{member}")}
+    months = with_quarter(in_month_order(track_slice(_with_all_inputs(monthly, bridges), [actual, plan]), ENTITY))
     return side_by_side(summarize(months, TRACK_QUARTER, **aggregates), ENTITY_QUARTER, list(aggregates), actual, plan)
 
 
+def _with_all_inputs(monthly: DataFrame, bridges: Sequence[Bridge]) -> DataFrame:
+    """A member that has an amount column but lacks another has nulls there, which leaves its variance unexplained."""
+    needed = (f"{name}_{member}" for bridge in bridges for member in bridge.members(monthly) for name in bridge.inputs)
+    present = {column.lower() for column in monthly.columns}
+    absent = [column for column in needed if column.lower() not in present]
+    return derive(monthly, **dict.fromkeys(absent, "double(NULL)")) if absent else monthly
+
+
 def _bridge_rows(monthly: DataFrame, bridge: Bridge, actual: str, plan: str) -> DataFrame:
-    quarters = _paired_quarters(monthly, bridge.aggregates(), actual, plan).where(BOTH_TRACKS)
-    return quarters.selectExpr(*ENTITY_QUARTER, f"inline({bridge.rows()})")
+    rows = member_months(monthly, [bridge]).withColumnRenamed("member", bridge.member_column)
+    return bridge_members(rows, [bridge], [bridge.member_column], actual, plan)
 
 
 def _line_sums(lines: Sequence[str]) -> dict[str, str]:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import monthly, scenarios, variance
+from ledgerloom.operators import drilldown, monthly, scenarios, variance
 from ledgerloom.queries.inputs import current_months
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.tables import read_table
 from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, ENTITY_QUARTER
 
 
@@ -39,6 +40,14 @@ def variance_review(
     return OutputFolder(spark, output_dir).write("variance_review", review).select(*ENTITY_QUARTER, *ads, *pay, *lines)
 
 
+def group_variance_drilldown(
+    spark: SparkSession, data_dir: str, actual: str = ACTUAL, plan: str = BASE_PLAN
+) -> DataFrame:
+    """The whole group's revenue and pay bridges by quarter: in total, by region or cost centre, and by member."""
+    months, members = current_months(spark, data_dir), read_table(spark, data_dir, "code_lists")
+    return drilldown.group_variance_drilldown(months, members, actual=actual, plan=plan)
+
+
 def top_contributors(spark: SparkSession, data_dir: str, actual: str = ACTUAL, plan: str = BASE_PLAN) -> DataFrame:
     """The geos that helped and hurt each quarter's ads revenue most against plan."""
     return variance.top_contributors(current_months(spark, data_dir), actual, plan)

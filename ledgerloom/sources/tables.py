@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import run_together
 from ledgerloom.sources import files
-from ledgerloom.sources.schemas import INPUT_SCHEMAS, ddl
+from ledgerloom.sources.schemas import INPUT_SCHEMAS, ddl, doubles
+from ledgerloom.vocabulary import MEMBER_COLUMN
 
 
 class InputError(ValueError):
@@ -18,8 +19,10 @@ class InputError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(_checked_path(spark, data_dir, name))
+    """Read an input table with its declared schema. Monthly submissions may also have further geos and functions."""
+    path, undeclared = _checked_path(spark, data_dir, name)
+    further = filter(MEMBER_COLUMN.fullmatch, undeclared) if name == "monthly_financials" else ()
+    return spark.read.schema(ddl(INPUT_SCHEMAS[name] | doubles(*further))).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -29,7 +32,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read an input table as a stream of arriving files, with its declared schema."""
-    path = _checked_path(spark, data_dir, name, may_be_empty=True)
+    path, _ = _checked_path(spark, data_dir, name, may_be_empty=True)
     if not files.is_folder(spark, path):
         # A file stream starts from a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -42,16 +45,16 @@ def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequenc
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def _checked_path(spark: SparkSession, data_dir: str, name: str, may_be_empty: bool = False) -> str:
-    """The table's path, once it is known to hold every declared column: Spark reads an absent one as all nulls."""
+def _checked_path(spark: SparkSession, data_dir: str, name: str, may_be_empty: bool = False) -> tuple[str, list[str]]:
+    """The table's path and its undeclared columns. It must hold the declared ones, which Spark would read as nulls."""
     path = f"{data_dir}/{name}.parquet"
     try:
-        stored = {column.lower() for column in spark.read.parquet(path).columns}
+        stored = {column.lower(): column for column in spark.read.parquet(path).columns}
     except AnalysisException as error:
         if may_be_empty and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return path
+            return path, []
         raise InputError(f"Table {name} cannot be read from {path}") from error
     missing = [column for column in INPUT_SCHEMAS[name] if column not in stored]
     if missing:
         raise InputError(f"Table {name} at {path} lacks the columns {', '.join(missing)}")
-    return path
+    return path, [column for folded, column in stored.items() if folded not in INPUT_SCHEMAS[name]]

@@ -3,6 +3,8 @@
 An *entity* is a company. A *track* is one scenario of one entity: its actuals, its base plan or a what-if.
 """
 
+import re
+
 ACTUAL = "actual"
 BASE_PLAN = "base_plan"
 TRACK_LABELS = {BASE_PLAN: "Base Plan", ACTUAL: "Reported actuals"}
@@ -23,6 +25,8 @@ GEOS = ("na", "eu", "apac", "latam", "row")
 GEO_PREFIXES = ("mau", "arpu", "fx", "adsrev")
 FUNCTIONS = ("engineering", "research", "sales_marketing", "g_and_a", "operations")
 FUNCTION_PREFIXES = ("hc", "comp")
+# Any column of that form, also for a member that is not declared above.
+MEMBER_COLUMN = re.compile(rf"(?P<prefix>{'|'.join(GEO_PREFIXES + FUNCTION_PREFIXES)})_(?P<member>\w+)", re.ASCII)
 
 # Measures of the wide monthly table, by statement.
 REVENUE_STREAMS = ("ads_revenue", "cloud_revenue", "new_geo_revenue", "device_revenue")

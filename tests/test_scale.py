@@ -36,11 +36,12 @@ def places(plan: list[str], pattern: str) -> list[int]:
         ("kpi_suite", 1, 2),
         ("revenue_bridge", 1, 2),
         ("bridge_tie_out", 1, 2),
+        ("group_variance_drilldown", 2, 3),
         ("baseline_forecast_bands", 1, 2),
         ("ensemble_forecast", 1, 3),
         ("walk_forward_backtest", 1, 2),
         ("income_statement", 3, 5),
-        ("balance_sheet", 3, 6),
+        ("balance_sheet", 3, 5),
         ("scenario_compare", 1, 3),
         ("standard_scenario_compare", 4, 8),
         ("customer_retention", 1, 5),
@@ -59,13 +60,20 @@ def test_nothing_is_paired_with_everything_or_sent_through_one_task(plan_of, nam
     assert not places(plan_of(name), "CartesianProduct|BroadcastNestedLoop|Exchange SinglePartition|BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", ["three_statement_plan", "standard_scenario_compare", "plan_risk_bands"])
+@pytest.mark.parametrize(
+    "name", ["three_statement_plan", "standard_scenario_compare", "plan_risk_bands", "phased_scenario_plan"]
+)
 def test_entities_are_paired_with_scenarios_once_and_projected_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert len(places(plan, "CartesianProduct|BroadcastNestedLoop")) == 1
     assert not places(plan, "Exchange SinglePartition|.*(Python|Arrow)")
 
 
+@pytest.mark.parametrize("name", ["balance_sheet", "cash_rollforward", "three_statement_plan"])
+def test_balances_are_rolled_forward_in_the_jvm_without_gathering_earlier_months_in_each_row(plan_of, name):
+    assert not places(plan_of(name), r"Window .*collect_list|\w*(Python|Arrow|Pandas)")
+
+
 @pytest.mark.parametrize(("name", "scans"), [("business_review", 1), ("board_report", 2), ("answer_questions", 2)])
 def test_commentary_reads_the_months_once_and_once_more_for_a_forecast(plan_of, name, scans):
     assert len(places(plan_of(name), "FileScan.*monthly_financials")) == scans
@@ -103,11 +111,11 @@ def test_ledger_lines_are_combined_before_each_shuffle_and_memos_are_not_read(pl
     assert "memo" not in plan[scan]
 
 
-def test_projected_months_are_sorted_once_and_never_shuffled(plan_of):
+def test_projected_months_are_gathered_once_and_never_shuffled(plan_of):
     plan = plan_of("three_statement_plan")
-    months = places(plan, "Generate explode")[0]
-    assert not places(plan[:months], "Exchange")
-    assert len(places(plan[:months], "Sort ")) == 1
+    months = places(plan, r"Generate inline\(arrays_zip")[-1]
+    assert not places(plan[:months], "Exchange|Sort |Window")
+    assert len(places(plan[:months], "ObjectHashAggregate.*partial_collect_list")) == 1
 
 
 @pytest.mark.parametrize("name", ["ensemble_forecast", "board_report", "evidence_pack", "forecast_on_request"])
