@@ -4,7 +4,7 @@ Geos, functions, accounts and segments are broadcast, since the wide table's col
 name. Spark broadcasts the scenarios when their measured size allows, and otherwise splits skewed partitions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import array_of, derive, one_of, quoted, record, summarize
 from ledgerloom.functions.periods import date_key, period_columns
+from ledgerloom.operators.constraints import ForeignKey, NotNull, Rule, Unique
 from ledgerloom.operators.monthly import unpivot_members
 from ledgerloom.operators.statements import BALANCE_CHECK
 from ledgerloom.sources.schemas import doubles
@@ -62,6 +63,8 @@ FACT_SCHEMAS = {
     "fact_cash_flow": {**FACT_KEYS, **doubles(*CASH_FLOW_MEASURES, "depreciation", "sbc", "capex")},
     "fact_drivers": {**FACT_KEYS, **doubles(*DRIVER_MEASURES)},
 }
+# The key that, beside ``FACT_KEYS``, tells the rows of a fact apart if it has several for a month.
+FACT_MEMBERS = {"fact_pl": "account_key", "fact_revenue": "geo_key", "fact_headcount": "function_key"}
 STATEMENT_FACTS = ("fact_balance_sheet", "fact_cash_flow", "fact_drivers")
 
 # The periods of a year: type, label after the year, first month and last month.
@@ -74,6 +77,26 @@ PERIODS = (
 Dimensions = Mapping[str, DataFrame]
 
 
+def _star_rules() -> Iterator[Rule]:
+    codes = {"date": "month_start", **{dimension: f"{dimension}_code" for dimension in DIMENSION_ATTRIBUTES}}
+    for dimension, code in codes.items():
+        for role, column in (("key", f"{dimension}_key"), ("code", code)):
+            yield NotNull(f"dim_{dimension}", f"null_{role}", (column,))
+            yield Unique(f"dim_{dimension}", f"repeated_{role}", (column,))
+    for fact, columns in FACT_SCHEMAS.items():
+        yield Unique(fact, "repeated_key", (*FACT_KEYS, FACT_MEMBERS[fact]) if fact in FACT_MEMBERS else (*FACT_KEYS,))
+        for key in (column for column in columns if column.endswith("_key")):
+            yield ForeignKey(fact, f"orphan_{key}", (key,), f"dim_{key.removesuffix('_key')}", (key,))
+            # Only the two segment accounts have a segment.
+            if key != "segment_key":
+                yield NotNull(fact, f"null_{key}", (key,))
+    yield NotNull("fact_pl", "null_amount", ("amount",))
+
+
+# What a database would enforce: keys and codes are there and unique, and every key of a fact is in its dimension.
+STAR_RULES = tuple(_star_rules())
+
+
 def dim_date(monthly: DataFrame) -> DataFrame:
     """One row per month that occurs in the table, with its key and period labels."""
     months = period_columns(monthly.select("month_start").distinct())
@@ -129,23 +152,28 @@ def attach_keys(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def fact_pl(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One non-null amount per month and account. Totals are accounts too, so never sum across accounts."""
+    return account_cells(monthly, dimensions).where("amount IS NOT NULL")
+
+
+def account_cells(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of ``fact_pl`` for every month and account, null amounts included."""
     segment_of = " ".join(f"WHEN '{account}' THEN '{segment}'" for account, segment in SEGMENT_ACCOUNTS.items())
-    amounts = attach_keys(monthly, dimensions).unpivot(list(FACT_KEYS), list(ACCOUNTS), "account_code", "amount")
-    amounts = derive(amounts.where("amount IS NOT NULL"), segment_code=f"CASE account_code {segment_of} END")
+    amounts = attach_keys(monthly, dimensions).unpivot(_kept(monthly), list(ACCOUNTS), "account_code", "amount")
+    amounts = derive(amounts, segment_code=f"CASE account_code {segment_of} END")
     return _declared(_with_key(_with_key(amounts, dimensions, "account"), dimensions, "segment"), "fact_pl")
 
 
 def fact_revenue(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Users, price, currency and ads revenue for each month and geo that has any of them."""
     values = {"mau_millions": "mau_{}", "arpu": "arpu_{}", "fx_rate": "fx_{}", "ads_revenue": "adsrev_{}"}
-    geos = unpivot_members(attach_keys(monthly, dimensions), FACT_KEYS, "geo_code", GEOS, **values)
+    geos = unpivot_members(attach_keys(monthly, dimensions), _kept(monthly), "geo_code", GEOS, **values)
     return _declared(_with_key(geos.dropna("all", subset=list(values)), dimensions, "geo"), "fact_revenue")
 
 
 def fact_headcount(monthly: DataFrame, dimensions: Dimensions, function_assumptions: DataFrame) -> DataFrame:
     """Heads and cash pay for each month and function that has either, with stock pay where the entity has a rate."""
     values = {"headcount": "hc_{}", "cash_comp": "comp_{}"}
-    functions = unpivot_members(attach_keys(monthly, dimensions), FACT_KEYS, "function_code", FUNCTIONS, **values)
+    functions = unpivot_members(attach_keys(monthly, dimensions), _kept(monthly), "function_code", FUNCTIONS, **values)
     rated = functions.dropna("all", subset=list(values)).join(function_assumptions, [*ENTITY, "function_code"], "left")
     return _declared(_with_key(derive(rated, sbc="cash_comp * sbc_rate"), dimensions, "function"), "fact_headcount")
 
@@ -163,7 +191,7 @@ def rejected_months(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
 def rejected_amounts(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The amounts that ``fact_pl`` leaves out, with the ``reason``. Together the two hold every cell."""
     keyed = monthly.join(_scenario_keys(dimensions), "scenario", "left")
-    amounts = keyed.unpivot([*TRACK_MONTH, "scenario_key"], list(ACCOUNTS), "account_code", "amount")
+    amounts = keyed.unpivot(_kept(monthly, (*TRACK_MONTH, "scenario_key")), list(ACCOUNTS), "account_code", "amount")
     left_out = amounts.where("scenario_key IS NULL OR amount IS NULL")
     return derive(left_out, reason="if(scenario_key IS NULL, 'unknown_scenario', 'null_amount')").drop("scenario_key")
 
@@ -225,5 +253,11 @@ def _with_key(rows: DataFrame, dimensions: Dimensions, dimension: str) -> DataFr
     return derive(joined, **{key: f"if({code} IS NULL, NULL, coalesce(listed_key, {unlisted}))"}).drop("listed_key")
 
 
+def _kept(rows: DataFrame, keys: Iterable[str] = FACT_KEYS) -> list[str]:
+    """``keys``, and the ``quarter`` of months that are stored by it, so that a filter on it still prunes them."""
+    return [*keys, "quarter"] if "quarter" in rows.columns else [*keys]
+
+
 def _declared(rows: DataFrame, fact: str) -> DataFrame:
-    return rows.selectExpr(*(f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in FACT_SCHEMAS[fact].items()))
+    declared = (f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in FACT_SCHEMAS[fact].items())
+    return rows.selectExpr(*_kept(rows, declared))
