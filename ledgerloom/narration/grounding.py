@@ -1,7 +1,7 @@
 """Holding a narrator's reply to the facts that it was given.
 
-A reply cites a fact as ``{name}``, which is filled with the fact's label and value together. The narrator's own words
-may only link facts: they may not state an amount, and may name a line or a direction only as a cited fact does.
+A reply cites a fact as ``{name}``, which is filled with the fact's label and value together. The narrator chooses and
+orders the facts, and may join them only with punctuation and the ``LINKS``, none of which denies, judges or explains.
 """
 
 import re
@@ -9,47 +9,24 @@ from collections.abc import Mapping
 
 WORD_LIMIT = 180
 PLACEHOLDER = re.compile(r"\{(\w+)}")
-SENTENCE_END = re.compile(r"[.!?\n]")
-WORD = re.compile(r"[^\W\d_]+(?:&[^\W\d_]+)?")
 AMOUNT_SIGNS = "$€£¥%{}"
-
-# Words that state a quantity.
-NUMBER_WORDS = frozenset(
-    """zero nil one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-    trillion dozen half halved third fourth fifth tenth twice double doubled triple tripled
-    percent cent dollar""".split()
-)
-# Words that name a line of the accounts or a geo, or say which way one moved.
-CLAIM_WORDS = frozenset(
-    """revenue sale ad subscription device income profit loss margin cost expense spending pay salary headcount cash
-    price volume currency marketing r&d forecast na eu apac latam row
-    over under above below ahead behind beat missed exceeded short up down higher lower more less rose rise grew growth
-    increase increased fell fall dropped drop decline declined decrease decreased shrank
-    better worse best worst""".split()
+PUNCTUATION = ".,;: \n"
+# Where one link begins like another, the longer comes first.
+LINKS = (
+    *("at the same time", "in addition", "in detail", "in", "for"),
+    *("and", "also", "while", "meanwhile", "separately", "overall", "first", "next", "finally"),
 )
+LINK = re.compile(rf"\b(?:{'|'.join(LINKS)})\b", re.IGNORECASE)
 
 
 def ground(reply: str | None, facts: Mapping[str, str]) -> tuple[str | None, str | None]:
     """The reply with its facts filled in and None, or else None and the reason why it cannot be used."""
     if not reply:
         return None, "narrator_failed"
-    cited, own = PLACEHOLDER.findall(reply), PLACEHOLDER.sub(" ", reply)
-    if _words(own) & NUMBER_WORDS or any(character.isnumeric() or character in AMOUNT_SIGNS for character in own):
-        return None, "unsupported_figure"
-    if not set(cited) <= facts.keys():
+    cited, own = PLACEHOLDER.findall(reply), LINK.sub("", PLACEHOLDER.sub(" ", reply)).strip(PUNCTUATION)
+    if not set(cited) <= facts.keys() or any(character.isnumeric() or character in AMOUNT_SIGNS for character in own):
         return None, "unsupported_figure"
+    if own or not cited:
+        return None, "unsupported_claim"
     answer = PLACEHOLDER.sub(lambda placeholder: facts[placeholder[1]], reply)
-    if len(answer.split()) >= WORD_LIMIT:
-        return None, "too_long"
-    for sentence in SENTENCE_END.split(reply):
-        backed = _words(" ".join(facts[name] for name in PLACEHOLDER.findall(sentence)))
-        if _words(PLACEHOLDER.sub(" ", sentence)) & CLAIM_WORDS - backed:
-            return None, "unsupported_claim"
-    return (answer, None) if cited else (None, "unsupported_claim")
-
-
-def _words(text: str) -> set[str]:
-    """The words in lower case, each also without a plural s."""
-    words = set(WORD.findall(text.casefold()))
-    return words | {word.removesuffix("s") for word in words}
+    return (answer, None) if len(answer.split()) < WORD_LIMIT else (None, "too_long")

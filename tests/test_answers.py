@@ -134,9 +134,9 @@ def test_answers_quote_their_figures_in_order_and_no_others(results, expected):
 
 # Replies by the overrun they are asked about. They are made up for the test; no model is called.
 REPLIES = {
-    "$1M": ("In {period}, {pay_variance}. That is all pay per head: {rate_effect}.", None),
+    "$1M": ("In {period}, {pay_variance}. In detail: {rate_effect}.", None),
     "$2M": ("Pay was nine billion dollars under plan, and revenue fell by $2M.", "unsupported_figure"),
-    "$3M": ("{pay_variance}, which is Three Millions.", "unsupported_figure"),
+    "$3M": ("{pay_variance}, which is Three Millions.", "unsupported_claim"),
     "$4M": ("Revenue differed from plan by $4M.", "unsupported_figure"),
     "$5M": ("Revenue: {pay_variance}.", "unsupported_claim"),
     "$6M": ("Pay was under plan, as {pay_variance}.", "unsupported_claim"),
@@ -144,6 +144,8 @@ REPLIES = {
     "$8M": ("All is well.", "unsupported_claim"),
     "$9M": ("{pay_variance}. " * 26, "too_long"),
     "$10M": (None, "narrator_failed"),
+    "$11M": ("It is not true that {pay_variance}.", "unsupported_claim"),
+    "$12M": ("{pay_variance}. Turnover collapsed and the company is insolvent.", "unsupported_claim"),
 }
 
 
@@ -175,7 +177,7 @@ def test_a_narration_is_used_only_if_it_is_short_and_claims_nothing_of_its_own(s
     assert {(row["entity_id"], row["fallback_reason"]) for row in answers} == set(reasons.items())
     faithful = (
         "In the quarter 2024-Q1, cash pay differed from plan by $1M. "
-        "That is all pay per head: pay per head moved cash pay by $1M."
+        "In detail: pay per head moved cash pay by $1M."
     )
     for row in answers:
         assert row["backend"] == ("model" if row["entity_id"] == 1 else "template")
