@@ -32,19 +32,28 @@ FEED_COLUMNS = {"entity_id": "bigint", "scenario": "string", "quarter": "string"
 
 
 def write_reports(
-    output: OutputFolder, monthly: DataFrame, entity_assumptions: DataFrame, kinds: Sequence[str] = tuple(REPORT_KINDS)
+    output: OutputFolder,
+    monthly: DataFrame,
+    entity_assumptions: DataFrame,
+    kinds: Sequence[str] = tuple(REPORT_KINDS),
+    forecasts: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the stored reports, and return them as read back.
 
     They lie in ``reports/kind=<kind>/quarter=<quarter>`` as UTF-8 Markdown, with a page break after each entity's
     report. A file per report would mean millions of tiny files.
     """
-    output.write(REPORTS, _pages(render_reports(monthly, entity_assumptions, kinds)), REPORT_FOLDERS, "pages")
+    pages = _pages(render_reports(monthly, entity_assumptions, kinds, forecasts=forecasts))
+    output.write(REPORTS, pages, REPORT_FOLDERS, "pages")
     return read_reports(output)
 
 
 def refresh_reports(
-    output: OutputFolder, monthly: DataFrame, entity_assumptions: DataFrame, quarters: Sequence[str]
+    output: OutputFolder,
+    monthly: DataFrame,
+    entity_assumptions: DataFrame,
+    quarters: Sequence[str],
+    forecasts: DataFrame | None = None,
 ) -> DataFrame:
     """Render and store the reports of the given quarters only, and return all stored reports as read back.
 
@@ -55,7 +64,7 @@ def refresh_reports(
     refreshing, chosen = f"refreshing {' '.join(quarters)}", F.col("quarter").isin(quarters)
     if output.state(REPORTS) != refreshing:
         output.write(REPLACED_REPORTS, read_reports(output).where(chosen).select(*REPORT_KEY))
-    pages = _pages(render_reports(monthly, entity_assumptions, only_quarters=quarters))
+    pages = _pages(render_reports(monthly, entity_assumptions, only_quarters=quarters, forecasts=forecasts))
     output.write_over(REPORTS, pages, REPORT_FOLDERS, "pages", refreshing)
 
     replaced = derive(output.read(REPLACED_REPORTS), outcome="'replaced'")

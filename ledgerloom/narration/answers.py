@@ -61,10 +61,10 @@ def with_answers(evidence: DataFrame) -> DataFrame:
     )
 
 
-def answer_questions(asked: DataFrame, monthly: DataFrame) -> DataFrame:
+def answer_questions(asked: DataFrame, monthly: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
     """One row per classified question, answered in prose. A question without data gets an answer that says so."""
 
     def answer(evidence: DataFrame) -> DataFrame:
         return with_answers(evidence).select(*TOPIC, "status", "heading", "figures", "answer")
 
-    return per_topic(asked, monthly, answer)
+    return per_topic(asked, monthly, answer, forecasts)

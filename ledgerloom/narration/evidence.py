@@ -53,13 +53,14 @@ SECTION_DETAIL = {
 }
 
 
-def gather_evidence(topics: DataFrame, monthly: DataFrame) -> DataFrame:
+def gather_evidence(topics: DataFrame, monthly: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
     """Add ``status`` and one struct per section, null where the topic's intent does not need it or there is no data.
 
-    Models are fitted only for entities that ask about the forecast.
+    Models are fitted only for entities that ask about the forecast, and not at all if stored ``forecasts`` are given.
     """
     quarters = with_contributors(_reviewed_quarters(monthly))
-    outlooks = revenue_outlook(monthly.join(topics.where(f"intent = '{FORECAST}'"), list(ENTITY), "left_semi"))
+    asked_about = monthly.join(topics.where(f"intent = '{FORECAST}'"), list(ENTITY), "left_semi")
+    outlooks = revenue_outlook(asked_about, forecasts)
     found = topics.join(quarters, list(ENTITY_QUARTER), "left").join(outlooks, list(ENTITY), "left")
 
     contents = {
@@ -79,17 +80,19 @@ def evidence_json() -> str:
     return f"to_json({record(**{section: section for section in SECTION_INTENTS})}, map('ignoreNullFields', 'true'))"
 
 
-def per_topic(asked: DataFrame, monthly: DataFrame, present: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_topic(
+    asked: DataFrame, monthly: DataFrame, present: Callable[[DataFrame], DataFrame], forecasts: DataFrame | None = None
+) -> DataFrame:
     """Give each question the columns that ``present`` makes of its topic's evidence.
 
     ``asked`` has one row per classified question. It is read several times, so pass a stored table if it is large.
     """
-    presented = present(gather_evidence(asked.select(*TOPIC).distinct(), monthly))
+    presented = present(gather_evidence(asked.select(*TOPIC).distinct(), monthly, forecasts))
     added = [column for column in presented.columns if column not in TOPIC]
     return salted_lookup(asked, presented, TOPIC, "question_id").select("question_id", *TOPIC, *added)
 
 
-def evidence_pack(asked: DataFrame, monthly: DataFrame) -> DataFrame:
+def evidence_pack(asked: DataFrame, monthly: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
     """One row per classified question with the headline figures its intent needs, and all detail as JSON."""
 
     def flatten(evidence: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def evidence_pack(asked: DataFrame, monthly: DataFrame) -> DataFrame:
             *TOPIC, "status", *figures, "forecast.start AS outlook_start", f"{evidence_json()} AS detail"
         )
 
-    return per_topic(asked, monthly, flatten)
+    return per_topic(asked, monthly, flatten, forecasts)
 
 
 def _reviewed_quarters(monthly: DataFrame) -> DataFrame:

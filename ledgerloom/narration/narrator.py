@@ -29,7 +29,7 @@ CALLS_PER_TASK = 4
 PROMPT = (
     "Answer a finance executive's question about {subject} in fewer than {limit} words, facts included. Start with "
     "what matters most. State a fact only by writing its name in braces, which will be replaced by the whole clause. "
-    "Use your own words just to link facts: no amounts, no account lines, and nothing about what rose or fell.\n\n"
+    "Between facts, write nothing but full stops, commas, colons, semicolons and these links: {links}.\n\n"
     "Facts:\n{facts}"
 )
 # The facts that a topic offers if the part of its evidence named first is there, each as a clause.
@@ -79,7 +79,9 @@ def configured_narrator(spark: SparkSession) -> Narrator | None:
     return pkgutil.resolve_name(name) if name else None
 
 
-def narrated_answers(asked: DataFrame, monthly: DataFrame, narrator: Narrator | None) -> DataFrame:
+def narrated_answers(
+    asked: DataFrame, monthly: DataFrame, narrator: Narrator | None, forecasts: DataFrame | None = None
+) -> DataFrame:
     """One row per classified question with its ``answer``, the ``backend`` that wrote it and any ``fallback_reason``.
 
     The narrator is called once per topic with data, never per question, and never sees the question's own text.
@@ -95,7 +97,7 @@ def narrated_answers(asked: DataFrame, monthly: DataFrame, narrator: Narrator |
             "if(fallback_reason IS NULL, narration.text, answer) AS answer",
         )
 
-    return per_topic(asked, monthly, narrate)
+    return per_topic(asked, monthly, narrate, forecasts)
 
 
 def _with_narration(answered: DataFrame, narrator: Narrator | None) -> DataFrame:
@@ -105,7 +107,8 @@ def _with_narration(answered: DataFrame, narrator: Narrator | None) -> DataFrame
 
     def ask(subject: str, facts: dict[str, str]) -> tuple[str | None, str | None]:
         listed = "\n".join(f"{{{name}}}: {clause}" for name, clause in facts.items())
-        prompt = PROMPT.format(subject=subject, limit=grounding.WORD_LIMIT, facts=listed)
+        links = ", ".join(grounding.LINKS)
+        prompt = PROMPT.format(subject=subject, limit=grounding.WORD_LIMIT, links=links, facts=listed)
         try:
             reply = narrator(prompt).strip() if facts else None
         except Exception:

@@ -11,8 +11,12 @@ from ledgerloom.functions.periods import month_label
 from ledgerloom.vocabulary import ENTITY
 
 
-def revenue_outlook(monthly: DataFrame) -> DataFrame:
-    """One row per entity with a forecast. Struct ``outlook`` holds its ``start``, ``months`` and scored ``members``."""
+def revenue_outlook(monthly: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
+    """One row per entity with a forecast. Struct ``outlook`` holds its ``start``, ``months`` and scored ``members``.
+
+    Models are fitted on ``monthly`` only if no stored ``forecasts`` are given.
+    """
+    forecasts = ensemble_forecast(history_of(monthly)) if forecasts is None else forecasts
     month = record(month=month_label("month_start"), forecast="forecast")
     members = array_of(
         record(member=quoted(member), weight=f"max(weight_{member})", wape=f"max(wape_{member})") for member in MODELS
@@ -22,7 +26,7 @@ def revenue_outlook(monthly: DataFrame) -> DataFrame:
         months=f"sort_array(collect_list({month}))",
         members=f"filter({members}, item -> item.weight IS NOT NULL)",
     )
-    return summarize(ensemble_forecast(history_of(monthly)).where("status = 'ok'"), ENTITY, outlook=outlook)
+    return summarize(forecasts.where("status = 'ok'"), ENTITY, outlook=outlook)
 
 
 def months_text(outlook: str, separator: str) -> str:

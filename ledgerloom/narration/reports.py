@@ -103,9 +103,13 @@ def business_review(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFr
     return reviews.selectExpr(*ENTITY_QUARTER, *sections, "qbr AS markdown")
 
 
-def board_report(monthly: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
-    """Every business review followed by the entity's revenue outlook, which is made from its whole history."""
-    boards = _with_board(_with_review(_reported_quarters(monthly, entity_assumptions).where("has_plan")), monthly)
+def board_report(monthly: DataFrame, entity_assumptions: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
+    """Every business review followed by the entity's revenue outlook, which is made from its whole history.
+
+    With stored ``forecasts``, no model is fitted.
+    """
+    reviews = _with_review(_reported_quarters(monthly, entity_assumptions).where("has_plan"))
+    boards = _with_board(reviews, revenue_outlook(monthly, forecasts))
     return boards.selectExpr(
         *ENTITY_QUARTER,
         "headline",
@@ -127,6 +131,7 @@ def render_reports(
     entity_assumptions: DataFrame,
     kinds: Sequence[str] = tuple(REPORT_KINDS),
     only_quarters: Sequence[str] | None = None,
+    forecasts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per report of the given kinds, with the ``revenue`` and ``revenue_yoy`` that it was made from.
 
@@ -142,7 +147,7 @@ def render_reports(
     if "qbr" in kinds or "board" in kinds:
         quarters = _with_review(quarters)
     if "board" in kinds:
-        quarters = _with_board(quarters, monthly)
+        quarters = _with_board(quarters, revenue_outlook(monthly, forecasts))
     reports = array_of(
         record(kind=quoted(kind), report_name=f"concat('{name}_', replace(quarter, '-'))", markdown=kind)
         for kind, name in REPORT_KINDS.items()
@@ -174,9 +179,9 @@ def _with_review(quarters: DataFrame) -> DataFrame:
     )
 
 
-def _with_board(reviews: DataFrame, monthly: DataFrame) -> DataFrame:
+def _with_board(reviews: DataFrame, outlooks: DataFrame) -> DataFrame:
     outlooks = derive(
-        revenue_outlook(monthly),
+        outlooks,
         months_text=months_text("outlook", "\n- "),
         weights_text=weights_text("outlook"),
         outlook_text=render(BOARD_OUTLOOK),

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.jobs.publishing import REPORT_KEY, REPORTS, refresh_reports, write_reports
 from ledgerloom.narration import answers, evidence, intents, narrator, reports
 from ledgerloom.operators.monthly import current_rows
-from ledgerloom.queries.inputs import current_months
+from ledgerloom.queries.inputs import arrived_before, current_months, stored_forecasts
 from ledgerloom.sources.outputs import WRITING, OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
 
@@ -21,19 +20,19 @@ def classify_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every question with the computed figures that its intent needs."""
-    return evidence.evidence_pack(*_questions_and_months(spark, data_dir, output_dir))
+    return evidence.evidence_pack(*_answer_inputs(spark, data_dir, output_dir))
 
 
 def answer_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every question answered in prose that holds only computed figures."""
-    answered = answers.answer_questions(*_questions_and_months(spark, data_dir, output_dir))
+    answered = answers.answer_questions(*_answer_inputs(spark, data_dir, output_dir))
     return answered.select("question_id", "intent", "status", "heading", "figures", "answer")
 
 
 def llm_narrated_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every question answered by the language model that the session names, or by the template where that fails."""
-    asked, monthly = _questions_and_months(spark, data_dir, output_dir)
-    return narrator.narrated_answers(asked, monthly, narrator.configured_narrator(spark))
+    asked, monthly, forecasts = _answer_inputs(spark, data_dir, output_dir)
+    return narrator.narrated_answers(asked, monthly, narrator.configured_narrator(spark), forecasts)
 
 
 def business_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,8 @@ def business_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A board report per entity and quarter: the business review and a six-month revenue outlook."""
-    return reports.board_report(*_months_and_entities(spark, data_dir))
+    monthly, entities = _months_and_entities(spark, data_dir)
+    return reports.board_report(monthly, entities, stored_forecasts(monthly))
 
 
 def earnings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def report_pack(
     kinds: Sequence[str] = tuple(reports.REPORT_KINDS),
 ) -> DataFrame:
     """Store every entity's reports by kind and quarter, and return them as read back."""
-    stored = write_reports(OutputFolder(spark, output_dir), *_months_and_entities(spark, data_dir), kinds)
+    monthly, entities = _months_and_entities(spark, data_dir)
+    stored = write_reports(OutputFolder(spark, output_dir), monthly, entities, kinds, stored_forecasts(monthly))
     return stored.select(*REPORT_KEY, "report_name", "markdown")
 
 
@@ -76,15 +77,18 @@ def quarter_report_refresh(
     output = OutputFolder(spark, output_dir)
     submissions, entities = read_tables(spark, data_dir, "monthly_financials", "entity_assumptions")
     if output.state(REPORTS) in (None, WRITING):
-        arrived = submissions.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
-        write_reports(output, current_rows(arrived), entities)
-    return refresh_reports(output, current_rows(submissions), entities, quarters)
+        write_reports(output, current_rows(submissions.where(arrived_before(cutoff))), entities)
+    monthly = current_rows(submissions)
+    return refresh_reports(output, monthly, entities, quarters, stored_forecasts(monthly))
 
 
-def _questions_and_months(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    """The classified questions are stored, so that their texts are scanned only once."""
+def _answer_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The questions, months and any stored forecasts. Classified questions are stored, to scan their texts once."""
     asked = intents.classify_intent(read_table(spark, data_dir, "finance_questions")).distinct()
-    return OutputFolder(spark, output_dir).write("classified_questions", asked), current_months(spark, data_dir)
+    monthly = current_months(spark, data_dir)
+    return OutputFolder(spark, output_dir).write("classified_questions", asked), monthly, stored_forecasts(monthly)
 
 
 def _months_and_entities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

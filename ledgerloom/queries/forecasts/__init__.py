@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.forecasting import driver_based, ensemble, on_request, reforecast, series, walk_forward
 from ledgerloom.forecasting.members import MODELS, RULES, predict
+from ledgerloom.jobs.forecasts import refresh_forecasts, store_versions
+from ledgerloom.operators.monthly import current_rows
 from ledgerloom.operators.statements import entity_terms
 from ledgerloom.plans.drivers import with_geos
-from ledgerloom.queries.inputs import current_months, month_versions
+from ledgerloom.queries.inputs import arrived_before, current_months, month_versions
+from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_MONTH
 
@@ -68,6 +71,22 @@ def ensemble_forecast(
     )
 
 
+def forecast_store_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str | None = "2026-02-01 00:00:00Z"
+) -> DataFrame:
+    """Bring the stored revenue forecasts up to date, refitting only the entities whose history has changed.
+
+    A folder without a store first gets the forecasts as they stood at ``cutoff``, unless that is None.
+    """
+    output = OutputFolder(spark, output_dir)
+    if cutoff and not store_versions(output):
+        arrived = read_table(spark, data_dir, "monthly_financials").where(arrived_before(cutoff))
+        refresh_forecasts(output, current_rows(arrived))
+    stored = refresh_forecasts(output, current_months(spark, data_dir))
+    figures = ("outcome", "history_months", "status", "forecast", *ensemble.BOUNDS, "previous_forecast")
+    return stored.select(*ENTITY, "step", "month_start", *figures)
+
+
 def forecast_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ensemble forecast for every valid request, and the reason for every request that cannot be served."""
     requests = read_table(spark, data_dir, "forecast_requests")

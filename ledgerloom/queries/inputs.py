@@ -1,7 +1,9 @@
 """Inputs that queries of several subjects start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.jobs.forecasts import current_forecasts
 from ledgerloom.jobs.gold import read_gold
 from ledgerloom.operators.monthly import current_rows
 from ledgerloom.plans.projection import Assumptions, three_statement_plan
@@ -12,6 +14,12 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.vocabulary import PLAN_MONTHS
 
 WAREHOUSE_SETTING = "spark.ledgerloom.warehouse"
+FORECASTS_SETTING = "spark.ledgerloom.forecasts"
+
+
+def arrived_before(cutoff: str) -> Column:
+    """Whether a submission was loaded before a time like ``2025-01-01 00:00:00Z``."""
+    return F.col("loaded_at") < F.lit(cutoff).cast("timestamp")
 
 
 def submitted_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +42,12 @@ def month_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_months(spark, data_dir) if warehouse else read_table(spark, data_dir, "monthly_financials")
 
 
+def stored_forecasts(monthly: DataFrame) -> DataFrame | None:
+    """The forecasts of ``monthly`` from the store that the session names, or None if it names none."""
+    folder = monthly.sparkSession.conf.get(FORECASTS_SETTING, None)
+    return current_forecasts(OutputFolder(monthly.sparkSession, folder), monthly) if folder else None
+
+
 def projected_months(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -> DataFrame:
     """Every entity projected under the base plan and each what-if of the scenario library."""
     assumptions, library = run_together(
