@@ -1,4 +1,4 @@
-"""The command line: list and run queries, ask a question, print a stored report, or compact updated tables."""
+"""The command line: list and run queries, ask a question, print a stored report, or query and maintain a warehouse."""
 
 import argparse
 import inspect
@@ -10,12 +10,16 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from ledgerloom.jobs.compaction import compact_tables
+from ledgerloom.jobs.gold import cluster_gold
 from ledgerloom.jobs.publishing import find_report
+from ledgerloom.jobs.warehouse import read_warehouse, register_views
 from ledgerloom.narration.answers import answer_questions
 from ledgerloom.narration.intents import classify_intent
 from ledgerloom.narration.reports import REPORT_KINDS
+from ledgerloom.operators.constraints import constraint_audit, offending_values
+from ledgerloom.operators.star import STAR_RULES
 from ledgerloom.queries.catalog import all_queries
-from ledgerloom.queries.inputs import WAREHOUSE_SETTING, current_months
+from ledgerloom.queries.inputs import FORECASTS_SETTING, WAREHOUSE_SETTING, current_months, stored_forecasts
 from ledgerloom.session import build_session
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.schemas import INPUT_SCHEMAS
@@ -31,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", required=True, help="folder of input tables")
     inputs.add_argument("--warehouse", help="analyse this built warehouse's gold table instead of the submissions")
+    inputs.add_argument("--forecasts", help="take outlooks from the forecast store in this folder")
 
     run = commands.add_parser("run", parents=[inputs], help="run a query")
     run.set_defaults(command=_run)
@@ -57,6 +62,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     compact.set_defaults(command=_compact)
     compact.add_argument("--output", required=True, help="folder that the merges or streams wrote to")
 
+    built = argparse.ArgumentParser(add_help=False)
+    built.add_argument("--output", required=True, help="folder of a built warehouse")
+
+    sql = commands.add_parser("sql", parents=[built], help="run SQL on the gold table and the star")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--show", type=int, default=20, help="rows to print")
+
+    audit = commands.add_parser("audit", parents=[built], help="fail if the star breaks a rule, and show where")
+    audit.set_defaults(command=_audit)
+
+    cluster = commands.add_parser("cluster", parents=[built], help="store gold by scenario and entity, for analyses")
+    cluster.set_defaults(command=_cluster)
+    cluster.add_argument("--buckets", type=int, help="buckets of entities; by default the shuffle partitions")
+
     arguments = parser.parse_args(argv)
     arguments.command(arguments)
 
@@ -70,8 +90,9 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _session(purpose: str, warehouse: str | None = None) -> SparkSession:
-    return build_session(f"ledgerloom {purpose}", {WAREHOUSE_SETTING: warehouse} if warehouse else None)
+def _session(purpose: str, warehouse: str | None = None, forecasts: str | None = None) -> SparkSession:
+    folders = {WAREHOUSE_SETTING: warehouse, FORECASTS_SETTING: forecasts}
+    return build_session(f"ledgerloom {purpose}", {setting: folder for setting, folder in folders.items() if folder})
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -89,7 +110,7 @@ def _run(arguments: argparse.Namespace) -> None:
     if "output_dir" in accepted:
         parameters.setdefault("output_dir", arguments.output)
 
-    spark = _session(arguments.query, arguments.warehouse)
+    spark = _session(arguments.query, arguments.warehouse, arguments.forecasts)
     result = query(spark, arguments.data, **parameters)
     if arguments.output:
         output = OutputFolder(spark, arguments.output)
@@ -98,11 +119,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _ask(arguments: argparse.Namespace) -> None:
-    spark = _session("ask", arguments.warehouse)
+    spark = _session("ask", arguments.warehouse, arguments.forecasts)
     question = {"entity_id": arguments.entity, "fiscal_quarter": arguments.quarter, "question": arguments.question}
     asked = classify_intent(literal_table(spark, INPUT_SCHEMAS["finance_questions"], [{"question_id": 1, **question}]))
     months = current_months(spark, arguments.data).where(f"entity_id = {arguments.entity}")
-    print(answer_questions(asked, months).first().answer)
+    print(answer_questions(asked, months, stored_forecasts(months)).first().answer)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -116,3 +137,25 @@ def _report(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     for table, quarters in compact_tables(OutputFolder(_session("compact"), arguments.output)).items():
         print(f"{table}: {', '.join(quarters) or 'nothing to do'}")
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = _session("sql")
+    register_views(OutputFolder(spark, arguments.output))
+    spark.sql(arguments.statement).show(arguments.show, truncate=40)
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    tables = read_warehouse(OutputFolder(_session("audit"), arguments.output))
+    broken = constraint_audit(tables, STAR_RULES).where("violations > 0").select("table_name", "rule").collect()
+    for rule in STAR_RULES:
+        if (rule.table, rule.name) in broken:
+            print(f"{rule.table} breaks {rule.name}:")
+            offending_values(tables, rule).orderBy("violations", ascending=False).show(5)
+    if broken:
+        raise SystemExit(f"{len(broken)} of {len(STAR_RULES)} rules are broken")
+    print(f"All {len(STAR_RULES)} rules hold")
+
+
+def _cluster(arguments: argparse.Namespace) -> None:
+    cluster_gold(OutputFolder(_session("cluster"), arguments.output), arguments.buckets)

@@ -1,14 +1,22 @@
-"""The stored gold table: one row per entity, scenario and month, as Parquet partitioned by quarter."""
+"""The stored gold table: one row per entity, scenario and month.
+
+It is kept by quarter, which suits loads, since they touch few quarters of all entities. Analyses instead read few
+scenarios of all quarters and group them by entity. For them gold can also be *clustered*: stored a second time by
+scenario, in buckets of entities. Readers get that copy for as long as it is current.
+"""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.monthly import current_rows, with_quarter
-from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.quarterly import QuarterlyTable
+from ledgerloom.session import task_count
+from ledgerloom.sources.bucketed import BucketedLayout
+from ledgerloom.sources.outputs import WRITING, OutputFolder
+from ledgerloom.sources.quarterly import QuarterlyTable, quarters_in
 from ledgerloom.sources.schemas import INPUT_SCHEMAS
-from ledgerloom.vocabulary import TRACK_MONTH
+from ledgerloom.vocabulary import ENTITY_MONTH, TRACK_MONTH
 
 GOLD = "gold_monthly"
 GOLD_CSV = "staging_csv"
@@ -18,16 +26,48 @@ GOLD_TABLE = QuarterlyTable(
     {**INPUT_SCHEMAS["monthly_financials"], "quarter": "string"},
     partial(current_rows, keys=(*TRACK_MONTH, "quarter")),
 )
+CLUSTERED = "gold_clustered"
+CLUSTERED_LAYOUT = BucketedLayout(GOLD_TABLE.columns, "scenario", ENTITY_MONTH)
+
+# The step that is complete while gold and all that is made from it agree, and how its state begins after a merge.
+WAREHOUSE = "warehouse"
+BEHIND = "behind"
 
 
 def write_gold(output: OutputFolder, monthly: DataFrame) -> DataFrame:
-    """Replace the gold table, and return it as read back."""
-    return GOLD_TABLE.write(output, with_quarter(monthly))
+    """Replace the gold table, and return it as read back. Whatever was made from the old one must be made again."""
+    if output.was_started(WAREHOUSE):
+        output.record(WAREHOUSE, WRITING)
+    _outdate_clustered(output)
+    return GOLD_TABLE.write(output, with_quarter(monthly).select(*GOLD_TABLE.columns))
 
 
 def read_gold(output: OutputFolder) -> DataFrame:
     """The stored gold table with all merges applied; an absent or half-written one is an error."""
-    return GOLD_TABLE.read(output)
+    buckets, version = _clustering(output)
+    if not version:
+        return GOLD_TABLE.read(output)
+    # The folder of an empty code reads back as null.
+    return CLUSTERED_LAYOUT.read(output.spark, output.path(f"{CLUSTERED}/{version}"), buckets).fillna({"scenario": ""})
+
+
+def cluster_gold(output: OutputFolder, buckets: int | None = None) -> DataFrame:
+    """Store the clustered copy of gold, and return it as read back.
+
+    A scan has one task per bucket, so there are by default as many as shuffle partitions. Each copy goes to a folder of
+    its own and counts only once it is whole; earlier ones may then be expired.
+    """
+    buckets, version = buckets or task_count(output.spark), uuid4().hex
+    CLUSTERED_LAYOUT.write(GOLD_TABLE.read(output), output.path(f"{CLUSTERED}/{version}"), buckets)
+    output.record(CLUSTERED, f"{buckets} {version}")
+    return read_gold(output)
+
+
+def recluster_gold(output: OutputFolder) -> None:
+    """Cluster gold again, as before, if it has changed since it was clustered."""
+    buckets, version = _clustering(output)
+    if buckets and not version:
+        cluster_gold(output, buckets)
 
 
 def export_csv(output: OutputFolder, gold: DataFrame) -> DataFrame:
@@ -39,8 +79,35 @@ def merge_submissions(output: OutputFolder, submissions: DataFrame) -> None:
     """Upsert submissions into the gold table, creating it if need be. No stored row is read or written again.
 
     A submission replaces a stored row only if it is newer, or if that row was projected. A batch is named by a hash
-    of its submission ids, so merging it for the second time adds nothing.
+    of its submission ids, so merging it for the second time adds nothing. In a warehouse, the other outputs are then
+    behind in the batch's quarters, and cannot be read until they have caught up.
     """
-    ids = submissions.select("submission_id").distinct()
-    batch_id = ids.selectExpr("coalesce(bit_xor(shiftrightunsigned(xxhash64(submission_id), 1)), 0)").first()[0]
-    GOLD_TABLE.append(output, with_quarter(current_rows(submissions)), batch_id)
+    lagging = lagging_quarters(output)
+    if lagging or output.is_complete(WAREHOUSE):
+        if quarters := sorted({*lagging, *quarters_in(with_quarter(submissions))}):
+            output.record(WAREHOUSE, " ".join([BEHIND, *quarters]))
+    _outdate_clustered(output)
+    GOLD_TABLE.append(output, with_quarter(current_rows(submissions)), content_id(submissions.select("submission_id")))
+
+
+def lagging_quarters(output: OutputFolder) -> list[str]:
+    """The quarters in which the warehouse's other outputs have yet to follow gold."""
+    state, *quarters = (output.state(WAREHOUSE) or "").split(" ")
+    return quarters if state == BEHIND else []
+
+
+def content_id(rows: DataFrame) -> int:
+    """A number that names a batch by its distinct rows, whatever their order."""
+    return rows.distinct().selectExpr("coalesce(bit_xor(shiftrightunsigned(xxhash64(*), 1)), 0)").first()[0]
+
+
+def _clustering(output: OutputFolder) -> tuple[int, str]:
+    """The buckets that gold was last clustered in, or 0, and the name of that copy unless gold has changed since."""
+    buckets, _, version = (output.state(CLUSTERED) or "0").partition(" ")
+    return int(buckets), version
+
+
+def _outdate_clustered(output: OutputFolder) -> None:
+    buckets, version = _clustering(output)
+    if version:
+        output.record(CLUSTERED, str(buckets))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import one_of
-from ledgerloom.jobs.gold import GOLD
+from ledgerloom.jobs.forecasts import refresh_forecasts
+from ledgerloom.jobs.gold import GOLD, WAREHOUSE
 from ledgerloom.jobs.publishing import write_reports
-from ledgerloom.jobs.warehouse import WAREHOUSE, build_warehouse, inventory
+from ledgerloom.jobs.warehouse import build_warehouse, inventory
 from ledgerloom.narration.reports import REPORT_KINDS
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table
@@ -16,12 +17,14 @@ REFRESH = "refresh"
 def full_refresh(output: OutputFolder, data_dir: str) -> DataFrame:
     """Rebuild the warehouse, write all reports from its stored gold table, and list the outputs as read back.
 
-    A restart rebuilds everything, so it never builds on what a stopped run left half-written.
+    A restart rebuilds everything, so it never builds on what a stopped run left half-written. Only the complete
+    versions of the forecast store are kept, which spares fitting the entities whose history is unchanged.
     """
     with output.step(REFRESH):
         tables = build_warehouse(output, data_dir)
         output.require(WAREHOUSE)
-        reports = write_reports(output, tables[GOLD], read_table(output.spark, data_dir, "entity_assumptions"))
+        entities = read_table(output.spark, data_dir, "entity_assumptions")
+        reports = write_reports(output, tables[GOLD], entities, forecasts=refresh_forecasts(output, tables[GOLD]))
     return inventory(tables | {kind: reports.where(f"kind = '{kind}'") for kind in REPORT_KINDS}).selectExpr(
         "table_name AS output_name",
         f"if({one_of('table_name', REPORT_KINDS)}, 'reports', 'warehouse') AS stage",

@@ -1,21 +1,21 @@
 """Loading the warehouse: the gold table, its CSV copy, the star schema and the quarantine of rejected rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import quoted, summarize
-from ledgerloom.jobs.gold import GOLD, GOLD_CSV, export_csv, write_gold
+from ledgerloom.jobs.gold import GOLD, GOLD_CSV, GOLD_TABLE, WAREHOUSE, lagging_quarters, read_gold, write_gold
 from ledgerloom.operators import star
 from ledgerloom.operators.monthly import fill_with_projection
 from ledgerloom.plans.projection import Assumptions, three_statement_plan
 from ledgerloom.plans.scenarios import with_base_plan
 from ledgerloom.session import run_together
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
+from ledgerloom.sources.schemas import ddl
 from ledgerloom.sources.tables import literal_table, read_tables
 
-WAREHOUSE = "warehouse"
 REJECTED_MONTHS = "quarantine/months"
 REJECTED_AMOUNTS = "quarantine/amounts"
 
@@ -37,17 +37,10 @@ def load_dimensions(output: OutputFolder, code_lists: DataFrame, scenario_librar
     return output.write_all(star.split_dimensions(star.code_dimensions(code_lists, scenario_library)))
 
 
-def load_facts(
-    output: OutputFolder,
-    facts: Sequence[str],
-    monthly: DataFrame,
-    dimensions: star.Dimensions,
-    function_assumptions: DataFrame | None = None,
+def fact_tables(
+    facts: Collection[str], monthly: DataFrame, dimensions: star.Dimensions, function_assumptions: DataFrame | None
 ) -> dict[str, DataFrame]:
-    """Write the named facts and quarantine what they leave out; return the facts as read back.
-
-    Only ``fact_headcount`` needs ``function_assumptions``.
-    """
+    """The named facts, and the quarantines of what they leave out. Only ``fact_headcount`` needs the assumptions."""
     builders = {
         "fact_pl": star.fact_pl,
         "fact_revenue": star.fact_revenue,
@@ -59,40 +52,90 @@ def load_facts(
         tables[REJECTED_AMOUNTS] = star.rejected_amounts(monthly, dimensions)
     if any(fact != "fact_pl" for fact in facts):
         tables[REJECTED_MONTHS] = star.rejected_months(monthly, dimensions)
-    written = output.write_all(tables)
+    return tables
+
+
+def load_facts(
+    output: OutputFolder,
+    facts: Sequence[str],
+    monthly: DataFrame,
+    dimensions: star.Dimensions,
+    function_assumptions: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Write the ``fact_tables``, and return the facts as read back."""
+    written = output.write_all(fact_tables(facts, monthly, dimensions, function_assumptions))
     return {fact: written[fact] for fact in facts}
 
 
-def build_warehouse(output: OutputFolder, data_dir: str) -> dict[str, DataFrame]:
-    """Rebuild all fourteen outputs from the input tables in ``data_dir``, and return them as read back.
+def quarterly_outputs(
+    gold: DataFrame, dimensions: star.Dimensions, function_assumptions: DataFrame
+) -> dict[str, DataFrame]:
+    """The outputs that follow gold month by month, and are stored by its ``quarter``."""
+    return {GOLD_CSV: gold, **fact_tables(star.FACT_SCHEMAS, gold, dimensions, function_assumptions)}
+
+
+def format_of(name: str) -> str:
+    """The file format of a warehouse output."""
+    return "csv" if name == GOLD_CSV else "parquet"
+
+
+def build_warehouse(output: OutputFolder, data_dir: str, submissions: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Rebuild all fourteen outputs from the tables in ``data_dir``, or other ``submissions``, and read them back.
 
     The plan is projected once, into gold. Everything else is then loaded from the stored gold, side by side, each
     table reading only its own columns. The step ``WAREHOUSE`` is complete only when all of them are.
     """
     spark = output.spark
     assumptions = Assumptions.read(spark, data_dir)
-    submissions, library, codes = read_tables(spark, data_dir, "monthly_financials", "scenario_library", "code_lists")
+    submitted, library, codes = read_tables(spark, data_dir, "monthly_financials", "scenario_library", "code_lists")
     projected = three_statement_plan(assumptions, with_base_plan(library))
-    monthly = fill_with_projection(submissions, projected)
+    monthly = fill_with_projection(submitted if submissions is None else submissions, projected)
 
     with output.step(WAREHOUSE):
         gold, dimensions = run_together(
             spark, lambda: write_gold(output, monthly), lambda: load_dimensions(output, codes, library)
         )
-        copy, dates, facts = run_together(
-            spark,
-            lambda: export_csv(output, gold),
-            lambda: output.write("dim_date", star.dim_date(gold)),
-            lambda: load_facts(output, list(star.FACT_SCHEMAS), gold, dimensions, assumptions.function_assumptions),
-        )
-    return {GOLD: gold, GOLD_CSV: copy, "dim_date": dates, **dimensions, **facts}
+        tables = quarterly_outputs(gold, dimensions, assumptions.function_assumptions)
+        writes = (partial(output.write, name, rows, ["quarter"], format_of(name)) for name, rows in tables.items())
+        dates, *written = run_together(spark, lambda: output.write("dim_date", star.dim_date(gold)), *writes)
+    loaded = {name: rows for name, rows in zip(tables, written) if name in CONTROL_COLUMNS}
+    return {GOLD: gold, "dim_date": dates, **dimensions, **loaded}
 
 
-def register_views(output: OutputFolder) -> None:
-    """Make the gold table and the star of a complete warehouse available to ``spark.sql`` under their names."""
+def read_dimensions(output: OutputFolder) -> dict[str, DataFrame]:
+    """The five stored code dimensions."""
+    names = [f"dim_{name}" for name in star.DIMENSION_ATTRIBUTES]
+    return dict(zip(names, run_together(output.spark, *(partial(output.read, name) for name in names))))
+
+
+def read_warehouse(output: OutputFolder) -> dict[str, DataFrame]:
+    """The fourteen outputs, facts with their ``quarter``. A warehouse that is incomplete or behind gold is an error."""
+    if lag := _lag_notice(output):
+        raise IncompleteOutputError(lag)
     output.require(WAREHOUSE)
-    for name in (GOLD, "dim_date", *(f"dim_{name}" for name in star.DIMENSION_ATTRIBUTES), *star.FACT_SCHEMAS):
-        output.read(name).createOrReplaceTempView(name)
+    schemas = {fact: ddl({**columns, "quarter": "string"}) for fact, columns in star.FACT_SCHEMAS.items()}
+    schemas = {GOLD_CSV: ddl(GOLD_TABLE.columns), "dim_date": None, **schemas}
+    reads = (partial(output.read, name, schema, format_of(name)) for name, schema in schemas.items())
+    tables = dict(zip(schemas, run_together(output.spark, *reads)))
+    return {GOLD: GOLD_TABLE.read(output), **read_dimensions(output), **tables}
+
+
+def register_views(output: OutputFolder) -> None:
+    """Make gold, with all merges so far, and the star available to ``spark.sql`` under their names.
+
+    While the dates and facts are behind gold, their views fail with the reason when they are read.
+    """
+    if lag := _lag_notice(output):
+        tables = {GOLD: read_gold(output), **read_dimensions(output)}
+        for name, columns in {"dim_date": dict(star.dim_date(tables[GOLD]).dtypes), **star.FACT_SCHEMAS}.items():
+            failing = f"inline(cast(raise_error({quoted(lag)}) AS array<struct<{ddl(columns)}>>))"
+            tables[name] = output.spark.range(1).selectExpr(failing)
+    else:
+        tables = read_warehouse(output) | {GOLD: read_gold(output)}
+        tables |= {fact: tables[fact].select(*columns) for fact, columns in star.FACT_SCHEMAS.items()}
+        del tables[GOLD_CSV]
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
 
 
 def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -127,3 +170,8 @@ def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
             "if(has_control, coalesce(control, 0), NULL) AS control_total",
         )
     )
+
+
+def _lag_notice(output: OutputFolder) -> str | None:
+    quarters = ", ".join(lagging_quarters(output))
+    return f"The star in {output.root} is behind gold in {quarters}; run an incremental load" if quarters else None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import array_of, derive, quoted, record, summarize
 from ledgerloom.functions.periods import quarter_label, quarter_start, shift_quarter
+from ledgerloom.sources.bucketed import is_bucketed_by
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER, TRACK, TRACK_LABELS, TRACK_MONTH
 
 DISTINCT_NOTES = "sort_array(collect_set(nullif(event_notes, '')))"
@@ -27,10 +28,12 @@ def current_rows(submissions: DataFrame, keys: Sequence[str] = TRACK_MONTH) -> D
 def in_month_order(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the months of each series together, earliest first.
 
-    This one shuffle serves every later grouping and window that includes ``keys``. The order makes sums of doubles
-    the same in every run, which matters where a tiny difference is rounded or used as a divisor.
+    This one shuffle, which a bucketed table has behind it, serves every later grouping and window that includes
+    ``keys``. The order makes sums of doubles the same in every run, which matters where a tiny difference is rounded
+    or used as a divisor.
     """
-    return monthly.repartition(*keys).sortWithinPartitions(*keys, "month_start")
+    together = monthly if is_bucketed_by(monthly, keys) else monthly.repartition(*keys)
+    return together.sortWithinPartitions(*keys, "month_start")
 
 
 def with_quarter(monthly: DataFrame) -> DataFrame:

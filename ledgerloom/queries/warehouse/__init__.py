@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.jobs import gold, refresh, warehouse
-from ledgerloom.operators import audit, monthly, star
-from ledgerloom.queries.inputs import current_months, projected_months, submitted_months
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.jobs import gold, incremental, refresh, warehouse
+from ledgerloom.operators import audit, constraints, monthly, rollups, star
+from ledgerloom.queries.inputs import arrived_before, current_months, projected_months, submitted_months
+from ledgerloom.sources.outputs import WRITING, OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.vocabulary import ACTUAL, BASE_PLAN, TRACK, TRACK_MONTH
 
@@ -21,6 +20,30 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.inventory(tables).select("table_name", "row_count", "control_total")
 
 
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2025-01-01 00:00:00Z"
+) -> DataFrame:
+    """Carry the submissions since ``cutoff`` into the stored warehouse, and count what changed in each output.
+
+    A folder without a warehouse first gets one as it stood at ``cutoff``. Afterwards the tables' names are views.
+    """
+    output, submissions = OutputFolder(spark, output_dir), read_table(spark, data_dir, "monthly_financials")
+    if output.state(gold.WAREHOUSE) in (None, WRITING):
+        warehouse.build_warehouse(output, data_dir, submissions.where(arrived_before(cutoff)))
+    rates = read_table(spark, data_dir, "function_assumptions")
+    changes = incremental.load_submissions(output, submissions.where(~arrived_before(cutoff)), rates)
+    warehouse.register_views(output)
+    return changes
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the violations of every key, not-null and foreign-key rule in the stored star, building it if need be."""
+    output = OutputFolder(spark, output_dir)
+    if not output.was_started(gold.WAREHOUSE):
+        warehouse.build_warehouse(output, data_dir)
+    return constraints.constraint_audit(warehouse.read_warehouse(output), star.STAR_RULES)
+
+
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse, then write every report from it; list each output's rows and entities."""
     return refresh.full_refresh(OutputFolder(spark, output_dir), data_dir)
@@ -31,6 +54,19 @@ def gold_publish(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return gold.write_gold(OutputFolder(spark, output_dir), submitted_months(spark, data_dir))
 
 
+def clustered_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scenarios: Sequence[str] = (ACTUAL, BASE_PLAN)
+) -> DataFrame:
+    """Cluster gold by scenario and entity, then roll up the chosen scenarios from just their folders, unshuffled.
+
+    A folder without gold first gets the current submitted months.
+    """
+    output = OutputFolder(spark, output_dir)
+    if not output.was_started(gold.GOLD):
+        gold.write_gold(output, submitted_months(spark, data_dir))
+    return rollups.quarterly_rollup(monthly.track_slice(gold.cluster_gold(output), scenarios))
+
+
 def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the current submitted months as CSV for spreadsheets, and return them as read back."""
     return gold.export_csv(OutputFolder(spark, output_dir), submitted_months(spark, data_dir))
@@ -42,10 +78,9 @@ def gold_restatement_merge(
     """Store gold as it stood at ``cutoff``, merge all later arrivals into it, and tell what became of each month."""
     output = OutputFolder(spark, output_dir)
     submissions = read_table(spark, data_dir, "monthly_financials")
-    arrived_before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp")
-    starting = monthly.current_rows(submissions.where(arrived_before))
+    starting = monthly.current_rows(submissions.where(arrived_before(cutoff)))
     gold.write_gold(output, starting)
-    gold.merge_submissions(output, submissions.where(~arrived_before))
+    gold.merge_submissions(output, submissions.where(~arrived_before(cutoff)))
 
     before = starting.selectExpr(*TRACK_MONTH, "submission_id AS starting_id")
     outcome = "if(starting_id IS NULL, 'inserted', if(starting_id = submission_id, 'unchanged', 'updated'))"

@@ -33,6 +33,7 @@ def test_a_stopped_refresh_starts_no_reports_and_a_restart_completes_it(spark, a
         warehouse.register_views(output)
 
     assert_same_rows(full_refresh(output, awkward_dir), run_sql(awkward_dir, defining_sql()["full_refresh"]))
+    assert {row.violations for row in queries.warehouse_audit(spark, "unused", tmp_path).collect()} == {0}
     warehouse.register_views(output)
     for fact, declared in star.FACT_SCHEMAS.items():
         assert dict(spark.table(fact).dtypes) == declared
