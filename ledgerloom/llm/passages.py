@@ -1,275 +1,80 @@
-"""Removing every passage that the corpus has already shown, wherever in a line or sentence it starts and ends.
+"""Finding the passages that the corpus has already shown, wherever in a line they start and end.
 
 A passage repeats if its windows of a fixed number of words do. Comparing all windows would shuffle a digest per word,
 so they are first winnowed (Schleimer, Wilkerson and Aiken, 2003): a window's anchor is the least hash of the short
-phrases in it. Neighbours mostly share their anchor and equal windows always do, so comparing only the windows whose
-anchor occurs again loses nothing.
+phrases in it. Neighbours mostly share their anchor and equal windows always do, so leaving out the stretches of windows
+whose anchor occurs only once loses nothing.
 """
 
-import unicodedata
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.llm.repeats import CLEANED, SPAN, UNIT_ENDS, WORD
-from ledgerloom.llm.storage import file_count
-from ledgerloom.llm.text import TextBlock, decoded, hash_bucket, limit_batch_bytes, row_slices, runs, span_hashes
-from ledgerloom.session import task_count
+from ledgerloom.llm.text import span_hashes
+from ledgerloom.llm.words import OCCURRENCES, Words, first_occurrences, mixed, with_marks, words_of
 
 ANCHOR_WORDS = 8
-# Anchors only select what is compared, so a short hash of them costs a few comparisons and no accuracy.
-ANCHOR_MASK = np.uint64((1 << 40) - 1)
-WINDOW, SENTENCE, LINE, DOCUMENT = range(4)
-# Stands for a character that can be normalised only together with the rest of its word.
-IRREGULAR = 0x110000
-PLACE = np.dtype([("word", "<i4"), ("words", "<i4"), ("kind", "u1")])
-OCCURRENCE = np.dtype([("digest", "<u8"), ("tail", "<u4"), ("doc_id", "<i8"), ("matched", "?"), *PLACE.descr])
-PACKS = pa.schema({"bucket": pa.int32(), "count": pa.int32(), "pack": pa.binary()})
-PLACES = pa.schema({"doc_id": pa.int64(), "places": pa.binary()})
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 20, min_line_words: int = 4) -> DataFrame:
-    """Cut out of each document what occurred earlier in the corpus, sparing only short chance matches.
+@dataclass(frozen=True)
+class PassageSearch:
+    """A search for repeats of ``window_words`` words or more.
 
-    That is every passage of ``min_words`` words or more, every whole line of ``min_line_words`` or more that equals an
-    earlier line, and every copy of a whole document, however short. A shorter repeated sentence goes if it makes up
-    ``min_words`` with the repeats next to it. Texts are equal if their words are, ignoring case, punctuation, spacing
-    and Unicode compatibility forms. Earlier means a lower ``doc_id``, then position, also within one document.
-
-    Returns one row per input row: ``doc_id``, the remaining ``text``, the ``removed`` spans as character offsets into
-    the original text (from 0, stop excluded) and ``removed_words``. Other columns are ignored.
-
-    Null, empty and wordless texts, and rows with a null id, come back unchanged. Texts of any length are read whole.
-    Rows that share an id must be copies: they count as one document and get the same result. No rows give no rows.
+    ``known_repeats`` gives, for every word, how many words from it on are known to repeat as one piece. Windows that
+    lie within such a piece need no comparing.
     """
-    if min_words < 1:
-        raise ValueError(f"min_words must be at least 1, not {min_words}")
-    limit_batch_bytes(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    buckets = max(task_count(docs.sparkSession), file_count(docs))
-    shared = _matched_places(docs, partial(_anchors, min_words), buckets, with_earliest=True)
-    units = partial(_units, min_words, min_line_words)
-    repeats = _matched_places(docs.join(shared, "doc_id", "left"), units, buckets, with_earliest=False)
-    return docs.join(repeats, "doc_id", "left").mapInArrow(partial(_cut, min_words), from_arrow_schema(CLEANED))
-
-
-class Words:
-    """The words of a few documents, numbered through. Those of document ``n`` begin at ``firsts[n]``."""
-
-    def __init__(self, docs: pa.RecordBatch):
-        self.docs, self.texts = docs, decoded(docs["text"])
-        self.block = TextBlock(self.texts)
-        self.characters = self.block.map(_folded_character, np.uint32)
-        self.starts, self.stops = runs(self.characters > 0)
-        self.firsts = self.block.split(self.starts)
-
-    def hashes(self) -> np.ndarray:
-        """A hash of each normalised word."""
-        hashes = span_hashes(self.characters, self.starts, self.stops)
-        irregular = np.unique(np.searchsorted(self.stops, np.flatnonzero(self.characters == IRREGULAR), "right"))
-        if len(irregular):
-            text = "\n".join(["", *self.texts])
-            block = TextBlock([_normalised(text[self.starts[word] : self.stops[word]]) for word in irregular])
-            hashes[irregular] = span_hashes(block.codes.astype(np.uint32), block.bounds[:-1], block.bounds[1:] - 1)
-        return _mixed(hashes)
-
-    def rows(self, words: np.ndarray) -> np.ndarray:
-        """The document that each of the words lies in."""
-        return np.searchsorted(self.firsts, words, "right") - 1
-
-    def places(self) -> np.ndarray:
-        """What the documents' column ``places`` holds, with the words numbered through."""
-        packed = [part or b"" for part in self.docs["places"].to_pylist()]
-        places = np.frombuffer(b"".join(packed), PLACE).copy()
-        places["word"] += np.repeat(self.firsts[:-1], [len(part) // PLACE.itemsize for part in packed])
-        return places
-
-    def occurrences(self, starts: np.ndarray, stops: np.ndarray, **fields: np.ndarray) -> np.ndarray:
-        """A record of each span of words, with the given ``fields`` and its place in its own document."""
-        rows, found = self.rows(starts), np.zeros(len(starts), OCCURRENCE)
-        found["doc_id"] = self.docs["doc_id"].to_numpy()[rows]
-        for name, values in {"word": starts - self.firsts[rows], "words": stops - starts, **fields}.items():
-            found[name] = values
-        return found
-
-    def edge(self, row: int, word: int) -> int:
-        """Where to cut a text before a word. What opens the word, or its line, stays with it."""
-        text, offset = self.texts[row], self.block.bounds[row]
-        if word == self.firsts[row + 1]:
-            return len(text)
-        if word == self.firsts[row]:
-            return 0
-        start = int(self.stops[word - 1] - offset)
-        gap = text[start : self.starts[word] - offset]
-        return start + (gap.rfind("\n") + 1 or gap.rfind(" ") + 1 or len(gap))
-
-
-def _normalised(text: str) -> str:
-    return unicodedata.normalize("NFKC", text).casefold()
-
-
-def _folded_character(character: str) -> int:
-    """The normalised code point of a word's character, or ``IRREGULAR``; 0 for one that lies between words."""
-    if unicodedata.category(character)[0] == "M":
-        return 0 if "VARIATION SELECTOR" in unicodedata.name(character, "") else IRREGULAR
-    if not WORD.match(character):
-        return 0
-    folded = _normalised(character)
-    is_jamo = "ᄀ" <= folded <= "ᇿ"
-    return ord(folded) if len(folded) == 1 and not is_jamo and not unicodedata.combining(folded) else IRREGULAR
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    return hash_bucket(hashes, 64).view(np.uint64)
-
-
-def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
-    """Whether each of ``size`` words lies in any of the spans."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(starts + lengths, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
-
-
-def _anchors(min_words: int, words: Words) -> np.ndarray:
-    """An occurrence for each stretch of words whose windows, starting there, have the same anchor."""
-    hashes, length = words.hashes(), min(ANCHOR_WORDS, min_words)
-    every = np.arange(len(hashes))
-    fits = every + min_words <= np.repeat(words.firsts[1:], np.diff(words.firsts))
-    if not fits.any():
-        return np.zeros(0, OCCURRENCE)
-    phrases = _mixed(span_hashes(hashes, every, (every + length).clip(max=len(hashes))))
-    count, windows = len(hashes) - min_words + 1, every[fits]
-    anchors = reduce(np.minimum, (phrases[at : at + count] for at in range(min_words - length + 1)))[windows]
-    # A stretch also ends where its anchor enters or leaves, so the equal windows of a periodic text are not all in one.
-    opens = np.isin(windows, words.firsts) | (anchors == phrases[windows + min_words - length])
-    opens[1:] |= (anchors[1:] != anchors[:-1]) | (anchors[:-1] == phrases[windows[:-1]])
-    firsts = np.flatnonzero(opens)
-    stops = windows[firsts] + np.diff(firsts, append=len(windows))
-    return words.occurrences(windows[firsts], stops, digest=anchors[firsts] & ANCHOR_MASK)
-
-
-def _units(min_words: int, min_line_words: int, words: Words) -> np.ndarray:
-    """An occurrence for each window with a shared anchor, and each sentence, line and text shorter than a window."""
-    hashes, shared = words.hashes(), words.places()
-    windows = np.flatnonzero(_covered(shared["word"], shared["words"], len(hashes)))
-    spans = [(windows, windows + min_words, np.full(len(windows), WINDOW))]
-    texts = zip(words.block.bounds.tolist(), words.texts)
-    sentence_ends = [offset + end.end() for offset, text in texts for end in UNIT_ENDS["sentence"].finditer(text)]
-    line_ends = np.flatnonzero(words.block.codes == ord("\n"))
-    for kind, ends, fewest in ((SENTENCE, sentence_ends, 1), (LINE, line_ends, min_line_words), (DOCUMENT, [], 1)):
-        edges = np.union1d(words.firsts, np.searchsorted(words.starts, ends))
-        short = np.flatnonzero((np.diff(edges) >= fewest) & (np.diff(edges) < min_words))
-        spans.append((edges[short], edges[short + 1], np.full(len(short), kind)))
-    starts, stops, kinds = map(np.concatenate, zip(*spans))
-    tails = hash_bucket(span_hashes(_mixed(hashes), starts, stops), 30) << 2 | kinds
-    return words.occurrences(starts, stops, kind=kinds, digest=span_hashes(hashes, starts, stops), tail=tails)
-
-
-def _matched_places(
-    docs: DataFrame, find: Callable[[Words], np.ndarray], buckets: int, with_earliest: bool
-) -> DataFrame:
-    """By ``doc_id``, the ``places`` of the occurrences with an earlier equal, or any equal if ``with_earliest``."""
-    return (
-        docs.mapInArrow(partial(_deal, find, buckets, with_earliest), from_arrow_schema(PACKS))
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_match_bucket, buckets, with_earliest), from_arrow_schema(PACKS))
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_places_by_document, from_arrow_schema(PLACES))
-    )
-
-
-def _matched(found: np.ndarray, with_earliest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences in order with their matches marked, and which of them come first among their equals."""
-    found = found.take(np.lexsort([found[name] for name in ("word", "doc_id", "tail", "digest")]))
-    leads = np.ones(len(found), bool)
-    leads[1:] = (np.diff(found["digest"]) != 0) | (np.diff(found["tail"]) != 0)
-    earliest = np.flatnonzero(leads)[np.cumsum(leads) - 1]
-    later = (found["doc_id"] != found["doc_id"][earliest]) | (found["word"] != found["word"][earliest])
-    found["matched"] |= later
-    if with_earliest:
-        found["matched"][earliest[later]] = True
-    return found, leads
-
-
-def _grouped(records: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys, kind="stable")
-    records, (distinct, firsts) = records.take(order), np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), (records[start:stop] for start, stop in pairwise([*firsts.tolist(), len(keys)])))
-
-
-def _deal(
-    find: Callable[[Words], np.ndarray], buckets: int, with_earliest: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each batch's occurrences, in a compressed pack per bucket.
-
-    Only the first of its equals in a batch goes to the bucket of its digest. The others are already matched and go by
-    their document, so no bucket holds all copies of a common passage.
-    """
-    for batch in batches:
-        docs = batch.filter(batch["doc_id"].is_valid())
-        blocks = [find(Words(docs[rows])) for rows in row_slices(docs["text"])]
-        found, leads = _matched(np.concatenate([np.zeros(0, OCCURRENCE), *blocks]), with_earliest)
-        yield _packed(found, np.where(leads, found["digest"], found["doc_id"].astype(np.uint64)), buckets)
-
-
-def _match_bucket(buckets: int, with_earliest: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found, _ = _matched(_unpacked(batches), with_earliest)
-    found = found[found["matched"]]
-    # The digests have served, and zeros take no room in a pack.
-    found["digest"] = found["tail"] = 0
-    yield _packed(found, found["doc_id"].astype(np.uint64), buckets)
-
-
-def _places_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = _unpacked(batches)
-    by_document = _grouped(found[list(PLACE.names)].astype(PLACE), found["doc_id"])
-    yield pa.RecordBatch.from_pylist([{"doc_id": key, "places": own.tobytes()} for key, own in by_document], PLACES)
-
-
-def _packed(found: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A pack per bucket of ``keys``. It compresses well in the order of the documents, with like bytes side by side."""
-    order, packs = np.argsort(found["doc_id"]), []
-    for bucket, own in _grouped(found.take(order), hash_bucket(keys[order], 32) % buckets):
-        planes = own.view(np.uint8).reshape(len(own), -1).T.tobytes()
-        packs.append({"bucket": bucket, "count": len(own), "pack": pa.compress(planes, "zstd", asbytes=True)})
-    return pa.RecordBatch.from_pylist(packs, PACKS)
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    records = bytearray()
-    for batch in batches:
-        for count, pack in zip(batch["count"].to_pylist(), batch["pack"].to_pylist()):
-            planes = np.frombuffer(pa.decompress(pack, count * OCCURRENCE.itemsize, "zstd"), np.uint8)
-            records += planes.reshape(-1, count).T.tobytes()
-    return np.frombuffer(records, OCCURRENCE)
-
-
-def _cut(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
-        words = Words(docs)
-        places = words.places()
-        whole = places[places["kind"] >= LINE]
-        repeated, gone = (_covered(own["word"], own["words"], len(words.starts)) for own in (places, whole))
-        for _, start, stop in _runs_in_documents(words, repeated):
-            gone[start:stop] |= stop - start >= min_words
-        texts, removed, counts = [], [[] for _ in words.texts], [0] * len(docs)
-        for row, start, stop in _runs_in_documents(words, gone):
-            removed[row].append((words.edge(row, start), words.edge(row, stop)))
-            counts[row] += stop - start
-        for text, spans in zip(words.texts, removed):
-            edges = [0, *(edge for span in spans for edge in span), len(text)]
-            texts.append("".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
-        texts = pa.array(texts, pa.string(), mask=docs["text"].is_null().to_numpy(zero_copy_only=False))
-        yield pa.record_batch([docs["doc_id"], texts, pa.array(removed, pa.list_(SPAN)), counts], schema=CLEANED)
-
 
-def _runs_in_documents(words: Words, marked: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """The document, start and stop of each run of marked words."""
-    owners = np.repeat(np.arange(1, len(words.firsts)), np.diff(words.firsts))
-    starts, stops = (edges - 1 for edges in runs(np.pad(owners * marked, 1)))
-    return zip(words.rows(starts).tolist(), starts.tolist(), stops.tolist())
+    window_words: int
+    known_repeats: Callable[[Words], np.ndarray]
+
+    def mark(self, docs: DataFrame, marked: DataFrame) -> DataFrame:
+        """Add what ``repeated`` needs to ``marked``, which is ``docs`` with what ``known_repeats`` needs."""
+        anchors = docs.mapInArrow(self._anchors, "anchor long, doc_id long, word int").groupBy("anchor")
+        counted = anchors.agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in ("doc_id", "word")))
+        marked = with_marks(marked, counted.where("count = 1"), "lone_stretches")
+        return with_marks(marked, first_occurrences(marked.mapInArrow(self._windows, OCCURRENCES)), "first_windows")
+
+    def repeated(self, words: Words) -> np.ndarray:
+        """Whether each word lies in a compared window that has an earlier equal."""
+        windows = self._compared(words, words.hashes())
+        later, steps = windows[~words.marked("first_windows")[windows]], np.zeros(len(words) + 1, int)
+        steps[later] += 1
+        steps[later + self.window_words] -= 1
+        return np.cumsum(steps[:-1]) > 0
+
+    def _stretches(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word of every window, its anchor, and whether it opens a stretch of windows with that anchor."""
+        every, length = np.arange(len(words)), min(ANCHOR_WORDS, self.window_words)
+        windows = every[every + self.window_words <= words.firsts[1:].repeat(np.diff(words.firsts))]
+        if not len(windows):
+            return windows, hashes[:0], np.zeros(0, bool)
+        phrases = mixed(span_hashes(hashes, every, (every + length).clip(max=len(words))))
+        count, last = len(words) - self.window_words + 1, self.window_words - length
+        anchors = reduce(np.minimum, (phrases[at : at + count] for at in range(last + 1)))[windows]
+        # A stretch also ends where its anchor enters or leaves, or it could hold equal windows of a periodic text.
+        opens = np.isin(windows, words.firsts) | (anchors == phrases[windows + last])
+        opens[1:] |= (anchors[1:] != anchors[:-1]) | (anchors[:-1] == phrases[windows[:-1]])
+        return windows, anchors, opens
+
+    def _compared(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """The first words of the windows that may have an equal and are not yet known to repeat."""
+        windows, _, opens = self._stretches(words, hashes)
+        lone = words.marked("lone_stretches")[windows[opens]][np.cumsum(opens) - 1]
+        return windows[~lone & (self.known_repeats(words)[windows] < self.window_words)]
+
+    def _anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in words_of(batches):
+            windows, anchors, opens = self._stretches(words, words.hashes())
+            yield pa.record_batch({"anchor": anchors[opens].view(np.int64), **words.located(windows[opens])})
+
+    def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in words_of(batches):
+            starts = self._compared(words, hashes := words.hashes())
+            head, tail = (span_hashes(own, starts, starts + self.window_words) for own in (hashes, mixed(hashes)))
+            digests = {"digest": head.view(np.int64), "digest_tail": (tail >> np.uint64(32)).astype(np.int32)}
+            yield pa.record_batch({**digests, **words.located(starts, "rank")})

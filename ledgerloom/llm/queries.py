@@ -18,9 +18,9 @@ from ledgerloom.llm import (
     language,
     mixing,
     neighbours,
-    passages,
     quality,
     quantisation,
+    repeats,
     sharding,
     simhash,
     tokenising,
@@ -76,8 +76,8 @@ def corpus_shards(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its repeats (passages of 20 words, lines of 4, whole texts), and where they stood."""
-    return passages.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=20)
+    """Every document without the lines, and the passages of 20 words, that came earlier, and where they stood."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), unit="line", passage_words=20)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,25 @@
-"""Substring deduplication: removing the paragraphs, lines or sentences that the corpus has already shown."""
+"""Substring deduplication: removing the paragraphs, lines or sentences that the corpus has already shown.
+
+Every unit is normalised and hashed, and the digests are grouped over the whole corpus. Each document then learns which
+of its units are the earliest of their kind, and loses the others.
+"""
 
 import re
-import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.llm.grouping import salt
-from ledgerloom.llm.text import decoded, limit_batch_bytes, row_slices
+from ledgerloom.llm.passages import PassageSearch
+from ledgerloom.llm.text import limit_batch_bytes
+from ledgerloom.llm.words import OCCURRENCES, Words, first_occurrences, with_marks, words_of
 
 # What ends a unit. A sentence of under 20 characters, such as an abbreviation, stays with the one after it.
 UNIT_ENDS = {
@@ -22,96 +27,89 @@ UNIT_ENDS = {
     "line": re.compile(r"\n"),
     "sentence": re.compile(r"\n|[.!?](?<=[^.!?\n]{20}.) +|[。！？]"),
 }
-WORD = re.compile(r"\w+")
-UNITS = "digest long, digest_tail int, rank double, doc_id long, start int, stop int, words int"
-SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
+SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("step", pa.string())])
 CLEANED = pa.schema(
     [("doc_id", pa.int64()), ("text", pa.string()), ("removed", pa.list_(SPAN)), ("removed_words", pa.int64())]
 )
 
 
-def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, rank: Column | None = None) -> DataFrame:
-    """Keep the earliest occurrence of every unit of text in the corpus, and cut out the later ones.
+def remove_repeats(
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 1,
+    rank: Column | None = None,
+    passage_words: int | None = None,
+) -> DataFrame:
+    """Keep the earliest occurrence of every unit of text in the corpus, and cut out all later ones.
 
     A ``unit`` is a "paragraph", a "line" or a "sentence" (a line, cut again where sentences end). Units are equal if
-    their words are, ignoring case, punctuation, spacing and Unicode compatibility forms. Earliest means the lowest
-    numeric ``rank`` (nulls last), then ``doc_id``, then position, so repeats within a document count too. Adjacent
-    repeats form one span, and a span of fewer than ``min_words`` words stays, which spares stock phrases.
+    their words are, ignoring case, punctuation, spacing and Unicode compatibility forms; one without words goes with
+    its neighbour. Earliest means the lowest numeric ``rank`` (nulls last), then ``doc_id``, then position, so repeats
+    within a document count too. Raise ``min_words`` to spare stock phrases: adjacent repeats with fewer words stay.
+
+    With ``passage_words``, a second step also cuts out every passage of that many words or more that occurred earlier,
+    although the units around it differ.
 
-    Returns one row per input row: ``doc_id``, the remaining ``text``, the ``removed`` spans as character offsets into
-    the original text (from 0, stop excluded) and ``removed_words``. Other columns are ignored.
+    Returns one row per input row: ``doc_id``, the remaining ``text``, the ``removed`` spans and ``removed_words``. A
+    span has character offsets into the original text (from 0, stop excluded), and its ``step`` is the unit or
+    "passage". Other columns are ignored.
 
     Null, empty and wordless texts, and rows with a null id, come back unchanged. Texts of any length are read whole.
     Rows that share an id must be copies: they count as one document and get the same result. No rows give no rows.
     """
-    if unit not in UNIT_ENDS:
-        raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}, not {unit!r}")
+    if unit not in UNIT_ENDS or passage_words is not None and passage_words < 1:
+        raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}, and passage_words positive if given")
     limit_batch_bytes(docs.sparkSession)
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), rank.alias("rank"))
-    units = docs.where("doc_id IS NOT NULL").mapInArrow(partial(_hash_units, UNIT_ENDS[unit]), UNITS)
-    repeats = _later_occurrences(units).groupBy("doc_id").agg(F.expr("collect_set((start, stop, words)) AS repeats"))
-    marked = docs.select("doc_id", "text").join(repeats, "doc_id", "left")
-    return marked.mapInArrow(partial(_cut_repeats, min_words), from_arrow_schema(CLEANED))
-
-
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The units that have an earlier equal, found in two heats so that no window holds all copies of a common unit.
-
-    The first heat is among the copies that share a salt. Only its winners, one per salt, meet in the second.
-    """
-    heat = Window.partitionBy("digest", "digest_tail", "heat").orderBy("rank", "doc_id", "start")
-    beaten = F.rank().over(heat) > 1
-    return (
-        units.withColumn("heat", salt(units, "doc_id", "start"))
-        .withColumn("heat", F.when(beaten, F.col("heat")))
-        .withColumn("repeat", F.col("heat").isNotNull() | beaten)
-        .where("repeat")
-    )
-
-
-def _split(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, list[str]]]:
-    """The start and the normalised words of each unit. A unit without words counts as the tail of the one before."""
-    for start, stop in pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)]):
-        if words := WORD.findall(unicodedata.normalize("NFKC", text[start:stop]).casefold()):
-            yield start, words
-
-
-def _hash_units(unit_end: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
-        digests, places = [], []
-        for row, text in enumerate(decoded(docs["text"])):
-            starts, lengths = [], []
-            for start, words in _split(text, unit_end):
-                digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
-                starts.append(start)
-                lengths.append(len(words))
-            places += zip([row] * len(starts), starts, [*starts[1:], len(text)], lengths)
-        digest = np.frombuffer(b"".join(digests), [("head", "<i8"), ("tail", "<i4"), ("unused", "<i4")])
-        rows, start, stop, words = np.array(places, np.int32).reshape(-1, 4).T
-        owners = {"rank": docs["rank"].take(rows), "doc_id": docs["doc_id"].take(rows)}
-        spans = {"start": start, "stop": stop, "words": words}
-        yield pa.record_batch({"digest": digest["head"], "digest_tail": digest["tail"], **owners, **spans})
-
-
-def _cut_repeats(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
-        texts, removed, words = [], [], []
-        for text, repeats in zip(decoded(docs["text"]), docs["repeats"].to_pylist()):
-            spans = [span for span in _join_adjacent(repeats or []) if span["words"] >= min_words]
-            edges = [0, *(span[edge] for span in spans for edge in ("start", "stop")), len(text)]
+    units = Units(unit, min_words)
+    marked = with_marks(docs, first_occurrences(docs.mapInArrow(units.occurrences, OCCURRENCES)), "first_units")
+    passages = PassageSearch(passage_words, units.words_to_end) if passage_words else None
+    if passages:
+        marked = passages.mark(docs, marked)
+    return marked.mapInArrow(partial(_cut, units, passages), from_arrow_schema(CLEANED))
+
+
+@dataclass(frozen=True)
+class Units:
+    """The units of one of the kinds in ``UNIT_ENDS``."""
+
+    kind: str
+    min_words: int
+
+    def occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The digest and place of every unit."""
+        for words in words_of(batches):
+            hashes, bounds = words.hashes(), words.bounds_at(UNIT_ENDS[self.kind])
+            raw = b"".join(xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in pairwise(bounds.tolist()))
+            parts = np.frombuffer(raw, [("head", "<i8"), ("tail", "<i4"), ("unused", "<i4")])
+            digests = {"digest": parts["head"], "digest_tail": parts["tail"]}
+            yield pa.record_batch({**digests, **words.located(bounds[:-1], "rank")})
+
+    def words_to_end(self, words: Words) -> np.ndarray:
+        """For each word in a unit that is not the first of its kind, the words from it to the unit's end; else 0."""
+        bounds = words.bounds_at(UNIT_ENDS[self.kind])
+        repeats = ~words.marked("first_units")[bounds[:-1]]
+        return ((bounds[1:] * repeats).repeat(np.diff(bounds)) - np.arange(len(words))).clip(min=0)
+
+    def repeated(self, words: Words) -> np.ndarray:
+        """Whether each word goes with its unit."""
+        gone = self.words_to_end(words) > 0
+        for _, start, stop in words.runs(gone):
+            gone[start:stop] = stop - start >= self.min_words
+        return gone
+
+
+def _cut(units: Units, passages: PassageSearch | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = (None, units.kind, "passage")
+    for words in words_of(batches):
+        steps = np.where(units.repeated(words), 1, 2 * passages.repeated(words) if passages else 0)
+        texts, removed, counts = [], [[] for _ in words.texts], [0] * len(words.texts)
+        for row, start, stop in words.runs(steps):
+            removed[row].append((words.edge(row, start), words.edge(row, stop), names[steps[start]]))
+            counts[row] += stop - start
+        for text, spans in zip(words.texts, removed):
+            edges = [0, *(edge for span in spans for edge in span[:2]), len(text)]
             texts.append("".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
-            removed.append(spans)
-            words.append(sum(span["words"] for span in spans))
-        texts = pa.array(texts, pa.string(), mask=docs["text"].is_null().to_numpy(zero_copy_only=False))
-        yield pa.record_batch([docs["doc_id"], texts, pa.array(removed, pa.list_(SPAN)), words], schema=CLEANED)
-
-
-def _join_adjacent(units: list[dict]) -> list[dict]:
-    spans = []
-    for unit in sorted(units, key=lambda unit: unit["start"]):
-        if spans and spans[-1]["stop"] == unit["start"]:
-            spans[-1].update(stop=unit["stop"], words=spans[-1]["words"] + unit["words"])
-        else:
-            spans.append(unit)
-    return spans
+        texts = pa.array(texts, pa.string(), mask=words.docs["text"].is_null().to_numpy(zero_copy_only=False))
+        yield pa.record_batch([words.docs["doc_id"], texts, pa.array(removed, pa.list_(SPAN)), counts], schema=CLEANED)

@@ -3,7 +3,7 @@
 import random
 import re
 from collections.abc import Iterable, Mapping
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import duckdb
@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.queries import defining_sql
-from ledgerloom.llm.repeats import UNIT_ENDS
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -27,7 +26,7 @@ SYLLABLES = {
 }
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = """score kept rank size lot item salt _salt node root rule host shard slot offset fingerprint terms
-    copies row spans votes weight origin vector family code error alignment links floor cell place""".split()
+    copies row spans votes weight origin vector family code error alignment links floor cell place a``b""".split()
 
 
 def prose(seed: int, words: int = 120, lang: str = "aa") -> str:
@@ -81,23 +80,17 @@ def words_of(text: str) -> list[str]:
     return re.findall(r"\w+", text.casefold())
 
 
-def surviving_words(texts: Mapping[int, str], min_words: int, min_line_words: int = 4) -> dict[int, list[str]]:
-    """The words that each text keeps when repeated passages are removed, by brute force."""
+def surviving_words(texts: Mapping[int, str], min_words: int) -> dict[int, list[str]]:
+    """The words that each text keeps when repeated lines and passages are removed, by brute force."""
     seen, surviving = set(), {}
     for doc_id, text in sorted(texts.items()):
-        words, repeated, gone = words_of(text), set(), set()
-        spans = [("text", 0, len(words)), *(("window", at, at + min_words) for at in range(len(words) - min_words + 1))]
-        for unit in ("line", "sentence"):
-            edges = accumulate((len(words_of(part)) for part in UNIT_ENDS[unit].split(text)), initial=0)
-            spans += [(unit, *span) for span in pairwise(edges)]
-        for unit, start, stop in spans:
-            if (key := (unit, " ".join(words[start:stop]))) in seen:
-                repeated.update(range(start, stop))
-                if unit == "text" or unit == "line" and stop - start >= min_line_words:
+        words, gone = words_of(text), set()
+        lines = pairwise(accumulate((len(words_of(line)) for line in text.split("\n")), initial=0))
+        windows = ((at, at + min_words) for at in range(len(words) - min_words + 1))
+        for kind, spans in (("line", lines), ("window", windows)):
+            for start, stop in spans:
+                if (key := (kind, " ".join(words[start:stop]))) in seen:
                     gone.update(range(start, stop))
-            seen.add(key)
-        for is_repeat, run in groupby(range(len(words)), key=repeated.__contains__):
-            if is_repeat and len(run := list(run)) >= min_words:
-                gone.update(run)
+                seen.add(key)
         surviving[doc_id] = [word for at, word in enumerate(words) if at not in gone]
     return surviving

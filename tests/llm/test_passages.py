@@ -6,15 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.passages import remove_repeated_passages
+from ledgerloom.llm.repeats import remove_repeats
 from tests.llm.corpus import DOCUMENTS, documents, prose, surviving_words, table, words_of
 
 
+def remove_repeated_passages(docs, min_words: int = 20):
+    return remove_repeats(docs, passage_words=min_words)
+
+
 def texts_of(cleaned) -> dict:
     return dict(cleaned.select("doc_id", "text").collect())
 
 
-def test_the_query_spares_only_short_chance_matches(spark, tmp_path):
+def test_the_query_removes_every_later_line_and_every_later_passage(spark, tmp_path):
     words = [f"word{number}" for number in range(60)]
     passage = f"{' '.join(words[:27])}. {' '.join(words[27:33])}. {' '.join(words[33:])}"
     line = "- Released under a free licence.\n"
@@ -23,13 +27,17 @@ def test_the_query_spares_only_short_chance_matches(spark, tmp_path):
         2: (f"Second {passage} two.", "Second two."),
         3: (f"Third {' '.join(words[3:23])} three.", "Third three."),
         4: (f"Fourth {' '.join(words[3:22])} four.", None),
-        5: (f"Fifth.\n{line}Five.\nThank you.", "Fifth.\nFive.\nThank you."),
+        5: (f"Fifth.\n{line}Five.\nThank you.", "Fifth.\nFive.\n"),
         6: ("Tiny text", None),
         7: ("Tiny text", ""),
+        8: ("甲\n版权所有，未经许可不得转载", None),
+        9: (f"版权所有，未经许可不得转载\n{passage} 乙", "乙"),
     }
     pq.write_table(table(DOCUMENTS, [(key, text) for key, (text, _) in cases.items()]), tmp_path / "documents.parquet")
     expected = {key: text if left is None else left for key, (text, left) in cases.items()}
-    assert texts_of(queries.repeated_passages(spark, str(tmp_path))) == expected
+    cleaned = {row.doc_id: row for row in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {doc_id: row.text for doc_id, row in cleaned.items()} == expected
+    assert cleaned[9].removed == [(0, 14, "line"), (14, 15 + len(passage), "passage")]
 
 
 @pytest.mark.parametrize("min_words", [3, 9, 20])
@@ -56,7 +64,7 @@ def test_odd_rows(spark):
         (2, "", [], 0),
         (3, "---\n---", [], 0),
         *[(4, text, [], 0)] * 2,
-        (5, "again\n", [(6, len(long_text))], 199_999),
+        (5, "again\n", [(6, len(long_text), "line")], 199_999),
     ]
     assert remove_repeated_passages(documents(spark, [])).count() == 0
     assert texts_of(remove_repeated_passages(documents(spark, {1: None}))) == {1: None}

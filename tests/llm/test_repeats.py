@@ -73,6 +73,13 @@ def test_units_are_normalised_and_the_lowest_rank_keeps_them(spark):
     assert texts_of(ranked) == {1: "own\n\n", 2: "the first  straße", 3: "the first\n\nend"}
 
 
+def test_a_line_in_every_document_is_settled_within_each_task_before_the_shuffle(spark, capsys):
+    cleaned = remove_repeats(documents(spark, {n: f"own {n}\nAll rights reserved." for n in range(300)}))
+    cleaned.explain()
+    assert re.search(r"Exchange hashpartitioning\(digest.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+    assert [doc_id for doc_id, text in texts_of(cleaned).items() if "rights" in text] == [0]
+
+
 def test_odd_rows(spark):
     long_text = "again\n" * 200_000
     rows = [(1, None), (2, ""), (3, "---\n---"), (4, "a\nb\na"), (4, "a\nb\na"), (None, "a\na"), (5, long_text)]
@@ -82,8 +89,8 @@ def test_odd_rows(spark):
         (1, None, [], 0),
         (2, "", [], 0),
         (3, "---\n---", [], 0),
-        *[(4, "a\nb\n", [(4, 5)], 1)] * 2,
-        (5, "again\n", [(6, len(long_text))], 199_999),
+        *[(4, "a\nb\n", [(4, 5, "line")], 1)] * 2,
+        (5, "again\n", [(6, len(long_text), "line")], 199_999),
     ]
     assert remove_repeats(documents(spark, [])).count() == 0
     assert texts_of(remove_repeats(documents(spark, {1: None}))) == {1: None}
