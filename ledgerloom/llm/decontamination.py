@@ -12,8 +12,8 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,9 @@ MATCHES = pa.schema(
 )
 COSINES_AT_ONCE = 1 << 20
 OPENING_BITS = 23
+# These bound the vocabulary and the latent space for any benchmark. Words are known by a hash of so many bits, and are
+# dealt over so many terms; inverse frequencies are those of the terms, so words that share one count for less.
+WORD_BITS, TERMS = 24, 1 << 16
 # The share of an item's words that stand in for a missing answer.
 CLOSING_SHARE = 0.25
 # How the Unicode names begin in scripts that put no spaces between words.
@@ -62,10 +65,9 @@ class Search:
     paraphrase if it holds ``paraphrase_overlap`` in order, and ``answer_overlap`` of the answer in any order. A
     whole item or ``quote_words`` of it, unbroken, need not be a candidate to match.
 
-    An item of fewer than ``min_item_words`` words matches only whole and unbroken, and only if that is no chance: its
-    words' inverse frequencies must add up to more than that of a word that occurs nowhere. An item of more than
-    ``section_words`` is cut into even sections, any of which is enough to match. A benchmark of more than
-    ``part_bytes`` is searched in parts of about that size, since each task holds one part.
+    Whatever an item's length, what matches must be no chance: its words' inverse frequencies must add up to more than
+    that of a word that occurs nowhere. An item of more than ``section_words`` is cut into even sections, any of which
+    is enough to match. A task holds about ``part_bytes`` of the benchmark at a time, which changes no result.
     """
 
     rank: int = 128
@@ -75,7 +77,6 @@ class Search:
     quote_words: int = 20
     paraphrase_overlap: float = 0.5
     answer_overlap: float = 0.5
-    min_item_words: int = 8
     section_words: int = 256
     part_bytes: int = 4 << 20
     seed: int = 0
@@ -85,15 +86,25 @@ class Search:
 class Item:
     """A benchmark item or a section of one, with its text and its answer as term numbers.
 
-    ``onward`` is the text from the section's start to the item's end, since a quotation may run into the next section.
-    A ``short`` item can be recognised only verbatim.
+    ``onward`` also has the opening words of the next section, since a quotation may run into that.
+    ``earlier`` counts the sections before it.
     """
 
     item_id: int | None
     terms: np.ndarray
     answer: np.ndarray
     onward: np.ndarray
-    short: bool
+    earlier: int
+
+
+class Match(NamedTuple):
+    """Where a text holds the ``section`` of that number, and how well."""
+
+    section: int
+    near_word: int
+    cosine: float
+    overlap: float
+    answer_overlap: float
 
 
 def benchmark_matches(
@@ -103,9 +114,10 @@ def benchmark_matches(
 
     Words are runs of letters and digits, in any case, or single characters in scripts that are written without spaces,
     such as Chinese, Japanese and Thai. ``answer`` is a column of the benchmark; an item without one is
-    read as a completion task whose closing quarter is the answer. Returns the best match of each document and item:
-    ``doc_id``, ``item_id``, the ``near_word`` where it was found, its ``cosine``, ``overlap`` and ``answer_overlap``.
-    Of equally good matches the first counts. Other columns are ignored.
+    read as a completion task whose closing quarter is the answer. Returns a row per document and item:
+    ``doc_id``, ``item_id``, the ``overlap``, which is the share of the whole item that was found, and of the best match
+    the ``near_word`` where it lies, its ``cosine`` and its ``answer_overlap``. Of equally good matches the first
+    counts. Other columns are ignored.
 
     Null and empty texts match nothing, and so do documents with a null id. Texts of any length are searched whole.
     Repeated items count once, and repeated documents match once each. If either table is empty, so is the result.
@@ -116,9 +128,25 @@ def benchmark_matches(
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 1
     parts = math.ceil(size / search.part_bytes)
-    part_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
-    found = (_search_part(docs, items.where(part_of_item == part).toArrow(), search) for part in range(parts))
-    return reduce(DataFrame.unionByName, found)
+    items = stored(items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(parts))).coalesce(parts))
+    # The benchmark's words are the vocabulary, since no other word can add to a match.
+    words = items.mapInArrow(_distinct_words, "word long").distinct().toArrow()["word"]
+    vocabulary, schema = pd.Index(np.sort(words.to_numpy())), from_arrow_schema(MATCHES)
+    found = docs.sparkSession.createDataFrame(MATCHES.empty_table(), schema)
+    if vocabulary.empty:
+        return found
+
+    def term_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([terms.tobytes() for terms in _term_numbers(vocabulary, texts)], pa.binary())
+
+    encode, terms = F.arrow_udf(term_bytes, "binary"), min(len(vocabulary), TERMS) + 1
+    corpus = checkpointed(docs.select("doc_id", encode("text").alias("terms")))
+    items = items.select("item_id", encode("text").alias("terms"), encode("answer").alias("answer"), "part")
+    space = fit_latent_space(corpus, items, terms, search.rank, search.power_iterations, search.seed)
+    for part in range(parts):
+        if sections := _sections_of(items.where(F.col("part") == part).toArrow(), space, search):
+            found = found.union(stored(corpus.mapInArrow(Matcher(sections, space, search).match_batches, schema)))
+    return found
 
 
 def flag_contaminated(
@@ -152,42 +180,24 @@ def heaviest_common_subsequence(terms: np.ndarray, weights: np.ndarray, others:
     return float(best.max())
 
 
-def _search_part(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFrame:
-    """Search for one part of the benchmark. Its words are the vocabulary, since no other word can add to a match."""
-    texts, answers = (benchmark[name].combine_chunks() for name in ("text", "answer"))
-    hashes = [words for column in (texts, answers) for words, _ in _word_hashes(column)]
-    vocabulary = pd.Index(np.unique(np.concatenate([np.empty(0, np.uint64), *hashes])))
-    encode = partial(_term_numbers, vocabulary)
-    items = [
-        section
-        for item_id, terms, answer in zip(benchmark["item_id"].to_pylist(), encode(texts), encode(answers))
-        if len(terms)
-        for section in _sections(item_id, terms, answer, search)
-    ]
-    schema = from_arrow_schema(MATCHES)
-    nothing = docs.sparkSession.createDataFrame(MATCHES.empty_table(), schema)
-    if not items:
-        return nothing
-
-    def term_bytes(column: pa.Array) -> pa.Array:
-        return pa.array([terms.tobytes() for terms in encode(column)], pa.binary())
-
-    corpus = checkpointed(docs.select("doc_id", F.arrow_udf(term_bytes, "binary")("text").alias("terms")))
-    queries, terms = Passages([item.terms for item in items]), len(vocabulary) + 1
-    space = fit_latent_space(corpus, queries, terms, search.rank, search.power_iterations, search.seed)
-    items = [item for item in items if not item.short or space.idf[item.terms].sum() > space.unseen_idf]
-    if not items:
-        return nothing
-    matcher = Matcher(items, Passages([item.terms for item in items]), space, search)
-    return stored(corpus.mapInArrow(matcher.match_batches, schema))
-
-
-def _sections(item_id: int | None, terms: np.ndarray, answer: np.ndarray, search: Search) -> Iterator[Item]:
-    sections = np.array_split(terms, math.ceil(len(terms) / search.section_words))
-    short = len(terms) < search.min_item_words
-    for section, start in zip(sections, accumulate(map(len, sections), initial=0)):
-        closing = section[-math.ceil(len(section) * CLOSING_SHARE) :]
-        yield Item(item_id, section, answer if len(answer) else closing, terms[start:], short)
+def _sections_of(items: pa.Table, space: LatentSpace, search: Search) -> list[Item]:
+    """The sections of encoded items, item after item. An item that would be chance even if found whole has none."""
+    found = []
+    for item in items.to_pylist():
+        terms, answer = (np.frombuffer(item[name], TERM) for name in ("terms", "answer"))
+        if space.idf[terms].sum() > space.unseen_idf:
+            sections = np.array_split(terms, math.ceil(len(terms) / search.section_words))
+            for earlier, (section, start) in enumerate(zip(sections, accumulate(map(len, sections), initial=0))):
+                closing = section[-math.ceil(len(section) * CLOSING_SHARE) :]
+                onward = terms[start : start + len(section) + search.quote_words - 1]
+                found.append(Item(item["item_id"], section, answer if len(answer) else closing, onward, earlier))
+    return found
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (batch[name] for batch in batches for name in ("text", "answer")):
+        for hashes, _ in _word_hashes(texts):
+            yield pa.record_batch({"word": np.unique(hashes)})
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -195,7 +205,7 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for _, block in text_blocks(texts):
         characters = block.map(folded_word_character, np.uint32)
         starts, stops = _word_spans(block, characters)
-        yield span_hashes(characters, starts, stops), block.split(starts)
+        yield hash_bucket(span_hashes(characters, starts, stops), WORD_BITS), block.split(starts)
 
 
 def _word_spans(block: TextBlock, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -215,14 +225,15 @@ def _is_unspaced(character: str) -> bool:
 
 def _term_numbers(vocabulary: pd.Index, texts: pa.Array) -> Iterator[np.ndarray]:
     for hashes, per_text in _word_hashes(texts):
-        yield from np.split((vocabulary.get_indexer(hashes) + 1).astype(TERM), per_text[1:-1])
+        places = vocabulary.get_indexer(hashes)
+        yield from np.split(np.where(places < 0, 0, places % TERMS + 1).astype(TERM), per_text[1:-1])
 
 
 class Quotations:
     """The hashes of every run of ``quote_words`` words in the items, and of each shorter item as a whole."""
 
     def __init__(self, items: Sequence[Item], quote_words: int):
-        texts = [item.onward[: len(item.terms) + quote_words - 1] for item in items]
+        texts = [item.onward for item in items]
         sizes = np.array([len(text) for text in texts])
         lengths = sizes.clip(max=quote_words)
         item, word = _ragged_range(sizes - lengths + 1)
@@ -261,13 +272,16 @@ class Quotations:
 class Matcher:
     """Holds the passages of a partition against those of the benchmark."""
 
-    def __init__(self, items: Sequence[Item], queries: Passages, space: LatentSpace, search: Search):
+    def __init__(self, items: Sequence[Item], space: LatentSpace, search: Search):
         self.items, self.space, self.search = items, space, search
+        self.first_sections = np.array([number - item.earlier for number, item in enumerate(items)])
+        weights = np.array([space.idf[item.terms].sum() for item in items])
+        self.shares_of_item = weights / np.bincount(self.first_sections, weights)[self.first_sections]
+        queries = Passages([item.terms for item in items])
         self.query_item, self.query_word = queries.text, queries.first_word
         self.query_vectors, query_lengths = space.embed(queries)
         lengths = np.array([len(item.terms) for item in items])[queries.text]
         self.min_cosines = (search.min_cosine * np.sqrt((lengths / PASSAGE_WORDS).clip(max=1))).astype(np.float32)
-        self.min_cosines[np.array([item.short for item in items])[queries.text]] = np.inf
         self.quotations = Quotations(items, search.quote_words)
         # A single rare word can turn a passage towards a query, so the passage must also reach some way along it:
         # first in the latent space, then by the terms that the two really share.
@@ -279,17 +293,23 @@ class Matcher:
         self.cell_shares = np.append((energies / energies.sum(axis=1, keepdims=True))[terms > 0], 0)
 
     def match_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best match of each document and item."""
+        """A row of ``MATCHES`` for each document and item."""
         for batch in batches:
-            best = {}
+            found = {}
             for rows, passages in passage_slices(batch["terms"]):
                 for text, match in self._matches(passages):
-                    key = rows.start + text, match["item_id"]
-                    if key not in best or match["overlap"] > best[key]["overlap"]:
-                        best[key] = {"doc_id": batch["doc_id"][key[0]].as_py(), **match}
-            yield pa.RecordBatch.from_pylist(list(best.values()), MATCHES)
-
-    def _matches(self, passages: Passages) -> Iterator[tuple[int, dict]]:
+                    found.setdefault((rows.start + text, self.first_sections[match.section]), []).append(match)
+            rows = [{"doc_id": batch["doc_id"][row].as_py(), **self._summed(own)} for (row, _), own in found.items()]
+            yield pa.RecordBatch.from_pylist(rows, MATCHES)
+
+    def _summed(self, matches: Sequence[Match]) -> dict:
+        """The best of one document's matches with one item, but with the overlap of all its sections together."""
+        *_, best = ordered = sorted(matches, key=lambda match: (match.overlap, -match.near_word))
+        by_section = {match.section: match.overlap for match in ordered}
+        overlap = round(sum(self.shares_of_item[section] * share for section, share in by_section.items()), 9)
+        return best._asdict() | {"item_id": self.items[best.section].item_id, "overlap": overlap}
+
+    def _matches(self, passages: Passages) -> Iterator[tuple[int, Match]]:
         """Each candidate that passes and each quotation, with its text. Hits that align alike are checked once."""
         present, checked, whole = np.zeros(len(self.space.idf), bool), set(), set()
         for text, word, number, start, cosine in self._candidates(passages):
@@ -299,19 +319,20 @@ class Matcher:
                 if overlaps := self._check(item, passages.texts[text], start, present):
                     if overlaps[0] == 1:
                         whole.add((text, number))
-                    yield text, dict(zip(MATCHES.names[1:], (item.item_id, word, cosine, *overlaps)))
+                    yield text, Match(number, word, cosine, *overlaps)
         for text, word, number, start in self.quotations.find(passages.texts):
             if (text, number) not in whole:
                 item, terms = self.items[number], passages.texts[text]
                 quotation = item.onward[word - start :][: self.search.quote_words]
-                if np.array_equal(terms[word : word + len(quotation)], quotation):
+                telling = self.space.idf[quotation].sum() > self.space.unseen_idf
+                if telling and np.array_equal(terms[word : word + len(quotation)], quotation):
                     overlaps = self._check(item, terms, start, present, quoted=True)
                     if overlaps[0] == 1:
                         whole.add((text, number))
                     vectors, _ = self.space.embed(Passages([terms[word : word + PASSAGE_WORDS]]))
                     own = slice(*np.searchsorted(self.query_item, [number, number + 1]))
                     cosine = float((self.query_vectors[own] @ vectors[0]).max())
-                    yield text, dict(zip(MATCHES.names[1:], (item.item_id, word, cosine, *overlaps)))
+                    yield text, Match(number, word, cosine, *overlaps)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
         """Per hit: the text, its passage's first word, the item, the word where that would start, and the cosine."""
@@ -350,8 +371,7 @@ class Matcher:
         weights, answer_weights = self.space.idf[item.terms], self.space.idf[item.answer]
         answered = round(answer_weights @ answer_found / answer_weights.sum(), 9)
         needed = self.search.paraphrase_overlap if answered >= self.search.answer_overlap else self.search.copy_overlap
-        if quoted:
-            needed = 0
+        needed = 0 if quoted else max(needed, self.space.unseen_idf / weights.sum())
         if round(weights @ found / weights.sum(), 9) < needed:
             return None
         length = len(item.terms)

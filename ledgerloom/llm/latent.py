@@ -94,34 +94,32 @@ def passage_slices(terms: pa.Array) -> Iterator[tuple[slice, Passages]]:
 
 
 def fit_latent_space(
-    corpus: DataFrame, queries: Passages, terms: int, rank: int, power_iterations: int, seed: int
+    corpus: DataFrame, queries: DataFrame, terms: int, rank: int, power_iterations: int, seed: int
 ) -> LatentSpace:
     """Decompose the TF-IDF matrix of all passages in column ``terms`` of ``corpus``, stacked on those of ``queries``.
 
     The two parts weigh the same, so the space has room for the queries however large the corpus is. This takes one
     pass over the corpus for frequencies, one to find the range, one per power iteration and one to rotate within it.
     """
-    corpus = corpus.select("terms")
 
-    def over_corpus(shape: tuple[int, ...], add: Callable[[np.ndarray, Passages], None]) -> np.ndarray:
+    def over(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Passages], None]) -> np.ndarray:
         def add_task(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
             for batch in batches:
                 for _, passages in passage_slices(batch["terms"]):
                     add(total, passages)
 
-        return array_total(corpus, shape, add_task)
+        return array_total(texts.select("terms"), shape, add_task)
 
     def add_frequencies(total: np.ndarray, passages: Passages) -> None:
         total += passages.frequencies(terms)
 
-    in_corpus, in_queries = over_corpus((terms,), add_frequencies), queries.frequencies(terms)
+    in_corpus, in_queries = (over(texts, (terms,), add_frequencies) for texts in (corpus, queries))
     frequencies = in_corpus + in_queries
     idf = np.log((1 + frequencies[0]) / (1 + frequencies)) + 1
     idf[0] = 0
 
     def over_both(shape: tuple[int, ...], add: Callable[[np.ndarray, Passages], None]) -> np.ndarray:
-        add(of_queries := np.zeros(shape), queries)
-        return over_corpus(shape, add) / max(in_corpus[0], 1) + of_queries / max(in_queries[0], 1)
+        return over(corpus, shape, add) / max(in_corpus[0], 1) + over(queries, shape, add) / max(in_queries[0], 1)
 
     def weighted(basis: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(basis * idf[:, None], np.float32)

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import decontamination, queries
 from ledgerloom.llm.decontamination import Search, benchmark_matches, flag_contaminated, heaviest_common_subsequence
 from ledgerloom.llm.latent import STRIDE, TERM, Passages, fit_latent_space
 from tests.compare import keyed, records
-from tests.llm.corpus import documents, frame, prose, sample_rows
+from tests.llm.corpus import documents, frame, prose, sample_rows, words_of
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string(), "solution": pa.string()})
 
@@ -27,6 +27,24 @@ def dense(texts: list[np.ndarray], terms: int) -> np.ndarray:
     return np.array(rows) * (np.arange(terms) > 0)
 
 
+def plain_overlap(item: list[str], text: list[str]) -> float:
+    """The share of an item's words in its longest common subsequence with a text, by bit vectors."""
+    places = {}
+    for place, word in enumerate(item):
+        places[word] = places.get(word, 0) | 1 << place
+    open_places = everywhere = (1 << len(item)) - 1
+    for word in text:
+        met = open_places & places.get(word, 0)
+        open_places = (open_places + met | open_places - met) & everywhere
+    return 1 - open_places.bit_count() / len(item)
+
+
+def holds_copy(item: list[str], text: list[str]) -> bool:
+    """Whether any stretch of twice the item's length holds 70% of it in order."""
+    stretches = (text[at : at + 2 * len(item)] for at in range(len(text)))
+    return plain_overlap(item, text) >= 0.7 and any(plain_overlap(item, stretch) >= 0.7 for stretch in stretches)
+
+
 def test_sparse_products_match_dense_ones():
     rng = np.random.default_rng(0)
     texts = [(rng.zipf(1.5, length) % 50).astype(TERM) for length in (0, 1, 16, 17, 33, 3000)]
@@ -43,7 +61,7 @@ def test_the_randomised_decomposition_finds_the_leading_singular_vectors(spark):
     rng = np.random.default_rng(0)
     texts = [(1 + 30 * (number % 4) + rng.integers(0, 30, 64)).astype(TERM) for number in range(200)]
     corpus = spark.createDataFrame(pa.table({"terms": [text.tobytes() for text in texts]})).repartition(5)
-    space = fit_latent_space(corpus, Passages(texts), 121, rank=4, power_iterations=2, seed=0)
+    space = fit_latent_space(corpus, corpus, 121, rank=4, power_iterations=2, seed=0)
     exact = np.linalg.svd(dense(texts, 121) * space.idf, full_matrices=False).U[:, :4]
     exact /= np.linalg.norm(exact, axis=1, keepdims=True)
     found, _ = space.embed(Passages(texts))
@@ -77,16 +95,22 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_dir)
     assert sum(row["contaminated"] for row in flags) == sum(map(bool, quoted.values())) > 10
 
 
-def test_reworded_items_are_found_also_when_the_benchmark_is_searched_in_parts(spark):
+def test_reworded_items_are_found_as_by_comparing_all_pairs_however_the_benchmark_is_split(spark):
     rng = random.Random(0)
     items = {number: prose(1000 + number, rng.choice([12, 30, 60, 200])) for number in range(40)}
     texts = {number: prose(number, 300) for number in range(200)}
     for number, item in items.items():
         words = [word if place % 6 != 2 else "rather, something" for place, word in enumerate(item.upper().split())]
         texts[number] = f"{prose(number, rng.randint(1, 200))} {' '.join(words)}\n{prose(500 + number, 30)}"
-    search = Search(part_bytes=8000)
-    matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, items.items()), search=search)
-    assert keyed(matches, "doc_id", "item_id").keys() == {(number, number) for number in items}
+    docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, items.items())
+    whole, split = (
+        keyed(benchmark_matches(docs, benchmark, search=search).drop("cosine"), "doc_id", "item_id")
+        for search in (Search(), Search(part_bytes=8000))
+    )
+    assert whole == split
+    assert whole.keys() == {(number, number) for number in items}
+    texts, items = ({key: words_of(text) for key, text in side.items()} for side in (texts, items))
+    assert whole.keys() == {(n, key) for n in texts for key in items if holds_copy(items[key], texts[n])}
 
 
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
@@ -120,7 +144,8 @@ def test_a_very_long_item_is_found_whole_and_by_any_large_part(spark):
     item = prose(1, 30_000)
     texts = {1: item, 2: f"{prose(2)} {item[-5000:]}", 3: prose(3, 3000)}
     matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, [(7, item)]))
-    assert sorted(matches.select("doc_id", "item_id", "overlap").collect()) == [(1, 7, 1), (2, 7, 1)]
+    share = pytest.approx(5000 / len(item), rel=0.05)
+    assert sorted(matches.select("doc_id", "item_id", "overlap").collect()) == [(1, 7, 1), (2, 7, share)]
 
 
 def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
@@ -138,7 +163,16 @@ def test_short_items_and_unspaced_scripts_are_found_but_not_by_chance(spark):
     texts |= {1: f"{prose(1)} {items[1].upper()} {prose(2)}", 2: "Who painted Zorvath's other violet harbour?"}
     texts |= {3: f"老师问{items[3]}请回答", 4: f"問題{items[4]}と聞いた", 5: "今天天气很好，他在公园散步。"}
     matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, items.items()))
-    assert sorted(matches.select("doc_id", "item_id", "overlap").collect()) == [(1, 1, 1), (3, 3, 1), (4, 4, 1)]
+    found = sorted(matches.select("doc_id", "item_id", "overlap").collect())
+    assert found == [(1, 1, 1), (2, 1, 1), (3, 3, 1), (4, 4, 1)]
+
+
+def test_of_equal_matches_the_first_counts_also_when_words_share_terms(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "TERMS", 512)
+    items = {number: prose(1000 + number, 40) for number in range(60)}
+    texts = {n: prose(n, 200) for n in range(50)} | {99: f"{prose(1, 100)} {items[7]} {prose(2, 300)} {items[7]}"}
+    (match,) = records(benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, items.items())))
+    assert (match["doc_id"], match["item_id"], match["overlap"]) == (99, 7, 1) and 68 < match["near_word"] < 140
 
 
 def test_odd_rows(spark):
