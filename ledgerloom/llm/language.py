@@ -8,18 +8,17 @@ import bisect
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ledgerloom.llm.grouping import array_total
 from ledgerloom.llm.text import (
+    BLOCK_BYTES,
     TextBlock,
-    document_blocks,
     folded_word_character,
     hash_bucket,
     limit_batch_bytes,
@@ -79,22 +78,30 @@ SCRIPTS = ("None", *dict.fromkeys(SCRIPT_RANGES.values()))
 RANGE_STARTS = tuple(SCRIPT_RANGES)
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
+# A language's counts are numbered: its n-grams by bucket, then its words by script, and lastly its texts.
+TEXTS_CELL = BUCKETS + len(SCRIPTS)
 # The weight of all languages' pooled n-grams in each language's own, so that no n-gram is impossible.
 SMOOTHING = 0.01
 RULED_OUT = -1e4
 VITERBI_WINDOW = 1024
+# Every word has a score per language, so texts are taken in smaller blocks for each this many languages.
+LANGUAGES_PER_BLOCK = 256
 SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lang", pa.string())])
 IDENTITY = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(SPAN))])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row per language: its log prior, the log probability of each n-gram bucket, and the scripts it uses."""
+    """For each language: its log prior, the scripts it uses, and the n-gram buckets it has shown with their ``gains``.
+
+    A gain is the log probability of a bucket above what smoothing gives it in every language. So a language takes room
+    only for the buckets that it has shown, 400 KB at most.
+    """
 
     languages: Sequence[str]
     log_prior: np.ndarray
-    log_probability: np.ndarray
     uses_script: np.ndarray
+    gains: Sequence[tuple[np.ndarray, np.ndarray]]
 
 
 class Words:
@@ -114,36 +121,27 @@ class Words:
         self.ngrams = [hash_bucket(codes, BUCKET_BITS) for codes in (single, pair, triple)]
 
 
-def train_language_model(docs: DataFrame, min_script_share: float = 0.01, max_languages: int = 256) -> LanguageModel:
-    """Learn from the whole ``text`` of every row with a ``lang``. Rows where either is null teach nothing.
+def train_language_model(docs: DataFrame, min_script_share: float = 0.01) -> LanguageModel:
+    """Learn every ``lang`` there is from the whole ``text`` of its rows. Rows without a label teach nothing.
 
-    A language is a candidate for the scripts that make up ``min_script_share`` of its words. The model takes 256 KB a
-    language, so more than ``max_languages`` distinct labels are refused as a mistake.
+    A language is a candidate for the scripts that make up ``min_script_share`` of its words.
     """
     limit_batch_bytes(docs.sparkSession)
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang IS NOT NULL")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"Column lang holds more than {max_languages} languages")
-
-    def add_counts(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        cells = total.reshape(-1)
-        for rows, block in document_blocks(batches):
-            labels = pc.index_in(rows["lang"], pa.array(languages, rows["lang"].type)).to_numpy()
-            words, of_text = Words(block), labels.astype(np.int64) * total.shape[1]
-            of_word = np.repeat(of_text, np.diff(words.per_text))
-            of_letter = np.repeat(of_word, words.lengths)
-            for buckets in words.ngrams:
-                np.add.at(cells, of_letter + buckets, 1.0)
-            np.add.at(cells, of_word + BUCKETS + words.scripts, 1.0)
-            np.add.at(cells, of_text + BUCKETS + len(SCRIPTS), 1.0)
-
-    counts = array_total(labelled.dropna(), (len(languages), BUCKETS + len(SCRIPTS) + 1), add_counts)
-    ngrams, scripts, texts = _row_shares(counts[:, :BUCKETS]), _row_shares(counts[:, BUCKETS:-1]), counts[:, -1] + 1
-    pooled = (ngrams.sum(axis=0) + 1 / BUCKETS) / (len(languages) + 1)
-    log_probability = np.log((1 - SMOOTHING) * ngrams + SMOOTHING * pooled).astype(np.float32)
-    uses_script = (scripts > 0) & (scripts >= min_script_share)
-    return LanguageModel(languages, np.log(texts / texts.sum()), log_probability, uses_script)
+    counts = labelled.mapInArrow(_count_cells, "lang string, cell long, count long").groupBy("lang", "cell")
+    totals = dict(_by_language(counts.agg(F.sum("count").alias("count")).toArrow()))
+    ngrams, others, pooled = [], np.zeros((len(totals), len(SCRIPTS) + 1)), np.full(BUCKETS, 1 / BUCKETS)
+    for number, own in enumerate(totals.values()):
+        cells, counts = own["cell"].to_numpy(), own["count"].to_numpy()
+        shown = cells < BUCKETS
+        ngrams.append((cells[shown].astype(np.uint16), counts[shown] / counts[shown].sum()))
+        pooled[cells[shown]] += ngrams[-1][1]
+        others[number, cells[~shown] - BUCKETS] = counts[~shown]
+    floor = SMOOTHING / (1 - SMOOTHING) * pooled / (len(totals) + 1)
+    gains = [(buckets, np.log1p(shares / floor[buckets]).astype(np.float32)) for buckets, shares in ngrams]
+    scripts, texts = others[:, :-1], others[:, -1] + 1
+    uses_script = (scripts > 0) & (scripts >= min_script_share * scripts.sum(axis=1, keepdims=True))
+    return LanguageModel(list(totals), np.log(texts / texts.sum()), uses_script, gains)
 
 
 def language_of(text: Column, model: LanguageModel, switch_penalty: float = 12.0) -> Column:
@@ -152,8 +150,9 @@ def language_of(text: Column, model: LanguageModel, switch_penalty: float = 12.0
         raise ValueError("switch_penalty must be positive")
 
     def identities(texts: pa.Array) -> pa.Array:
-        blocks = (pa.array(_identify(block, model, switch_penalty), IDENTITY) for _, block in text_blocks(texts))
-        return pa.concat_arrays([pa.array([], IDENTITY), *blocks])
+        blocks = text_blocks(texts, BLOCK_BYTES // (1 + len(model.languages) // LANGUAGES_PER_BLOCK))
+        found = (pa.array(_identify(block, model, switch_penalty), IDENTITY) for _, block in blocks)
+        return pa.concat_arrays([pa.array([], IDENTITY), *found])
 
     # Marked so that the optimiser does not run it once for a filter and again for the columns.
     return F.arrow_udf(identities, from_arrow_type(IDENTITY)).asNondeterministic()(text.cast("string"))
@@ -208,15 +207,33 @@ def _script(character: str) -> int:
     return SCRIPTS.index(SCRIPT_RANGES[RANGE_STARTS[bisect.bisect(RANGE_STARTS, ord(character)) - 1]])
 
 
-def _row_shares(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=1, keepdims=True).clip(min=1)
+def _by_language(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    """The rows of each ``lang``, in the order of the names."""
+    rows = rows.sort_by("lang")
+    firsts = np.flatnonzero(np.diff(rows["lang"].combine_chunks().dictionary_encode().indices, prepend=-1)).tolist()
+    return ((rows["lang"][start].as_py(), rows[start:stop]) for start, stop in pairwise([*firsts, len(rows)]))
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch and language, the counts that are not 0."""
+    for language, rows in (group for batch in batches for group in _by_language(pa.table(batch))):
+        counts = np.zeros(TEXTS_CELL + 1, np.int64)
+        counts[TEXTS_CELL] = len(rows)
+        for _, block in text_blocks(rows["text"].combine_chunks()):
+            words = Words(block)
+            for cells in (*words.ngrams, BUCKETS + words.scripts.astype(int)):
+                np.add.at(counts, cells, 1)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"lang": pa.repeat(language, len(cells)), "cell": cells, "count": counts[cells]})
 
 
 def _word_scores(words: Words, model: LanguageModel, readable: np.ndarray) -> np.ndarray:
-    """Log likelihoods by language and word. The n-gram orders overlap, so they are averaged instead of added."""
+    """The gains by language and word. The n-gram orders overlap, so they are averaged instead of added."""
     firsts = np.cumsum(words.lengths) - words.lengths
     scores = np.empty((len(model.languages), len(firsts)), np.float32)
-    for language, table in enumerate(model.log_probability):
+    for language, (shown, gains) in enumerate(model.gains):
+        table = np.zeros(BUCKETS, np.float32)
+        table[shown] = gains
         letters = sum(table.take(buckets) for buckets in words.ngrams)
         scores[language] = np.add.reduceat(letters, firsts) / len(words.ngrams)
     return np.where(model.uses_script.take(words.scripts, axis=1), scores, np.float32(RULED_OUT)) * readable

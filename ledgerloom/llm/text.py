@@ -56,9 +56,9 @@ class TextBlock:
         return np.searchsorted(positions, self.bounds)
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[slice, TextBlock]]:
+def text_blocks(texts: pa.Array, budget: int = BLOCK_BYTES) -> Iterator[tuple[slice, TextBlock]]:
     """The texts in blocks small enough for the processor's cache, each with the rows that it holds."""
-    for rows in row_slices(texts):
+    for rows in row_slices(texts, budget):
         yield rows, TextBlock(decoded(texts[rows]))
 
 

@@ -1,7 +1,9 @@
 """Language identification: decoding, spans, scripts and held-out accuracy."""
 
+import random
 import zlib
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -72,6 +74,16 @@ def test_odd_rows(spark, model):
     assert identities(spark, train_language_model(documents(spark, [])), "words")[0]["lang_pred"] == "und"
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        train_language_model(documents(spark, TRAINING), max_languages=2)
+def test_hundreds_of_languages_are_all_learned(spark):
+    def text(number: int, seed: int) -> str:
+        letters = random.Random(number).sample(ascii_lowercase, 12)
+        return " ".join(random.Random(seed).choices(["".join(letters[at : at + 4]) for at in range(9)], k=40))
+
+    learned = train_language_model(documents(spark, [(n, text(n, 0), f"l{n}") for n in range(300)]))
+    found = identities(spark, learned, *(text(number, 1) for number in range(300)))
+    assert [row["lang_pred"] for row in found] == [f"l{number}" for number in range(300)]
+
+
+def test_of_languages_with_equally_many_letters_the_first_by_name_wins(spark, model):
+    found = identities(spark, model, "бавегидо kamitoyo", "kamitoyo бавегидо")
+    assert [(row["lang_pred"], round(row["score"], 3)) for row in found] == [("aa", 0.5)] * 2
