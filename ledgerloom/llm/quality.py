@@ -1,22 +1,25 @@
 """A quality classifier that needs no hand-made labels.
 
 Overlapping heuristics vote on every document. A label model weighs their votes into a probability of good quality,
-and those probabilities train a linear scorer on hashed words and word shapes, which also rates the documents that
-the heuristics pass over.
+and those probabilities train a linear scorer on hashed words, word shapes and word traits, which also rates the
+documents that the heuristics pass over. Both look at the kinds of characters, at repeated phrases, at the length of
+words, and at how likely their spelling is by the corpus's own pairs of characters.
 """
 
 import math
 import unicodedata
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.grouping import array_total
-from ledgerloom.llm.storage import checkpointed
+from ledgerloom.llm.storage import checkpointed, stored
 from ledgerloom.llm.text import (
     HASH_BASE,
     TextBlock,
@@ -31,10 +34,15 @@ from ledgerloom.llm.text import (
 from ledgerloom.llm.weak_labels import fit_label_model
 
 # Each labeller is SQL over the columns of ``text_signals``: 1 votes good, -1 votes bad, and 0 or null abstains.
+LOOPING, GIBBERISH, UNBROKEN = "looped_words > 0.5", "spelling < 0", "overlong_words > 0.3"
+READABLE = f"NOT ({LOOPING} OR {GIBBERISH} OR {UNBROKEN})"
 LABELLERS = {
-    "plain_prose": "int(plain_words >= 0.8)",
-    "varied_prose": "int(fresh_words >= 0.6 AND lower_case >= 0.8)",
-    "full_sentences": "int(sentence_ends BETWEEN 0.02 AND 0.3 AND plain_words >= 0.6)",
+    "plain_prose": f"int(plain_words >= 0.8 AND {READABLE})",
+    "varied_prose": f"int(fresh_words >= 0.6 AND lower_case >= 0.8 AND {READABLE})",
+    "full_sentences": f"int(sentence_ends BETWEEN 0.02 AND 0.3 AND plain_words >= 0.6 AND {READABLE})",
+    "looping": f"-int({LOOPING})",
+    "gibberish": f"-int({GIBBERISH})",
+    "unbroken": f"-int({UNBROKEN})",
     "little_prose": "-int(plain_words < 0.4)",
     "many_symbols": "-int(symbols > 0.05)",
     "many_non_words": "-int(non_words > 0.3)",
@@ -44,16 +52,27 @@ LABELLERS = {
     "monotony": "-int(fresh_words < 0.4)",
     "run_on": "-int(words >= 200 AND sentence_ends < 0.005)",
 }
-# The number of words, then shares of the visible characters, then shares of the words.
+# The number of words, then shares of the visible characters, then shares of the words, and their mean spelling.
 SIGNALS = (
     "words",
     *("lower_case", "upper_case", "digits", "symbols"),
-    *("plain_words", "non_words", "echoed_words", "fresh_words", "sentence_ends"),
+    *("plain_words", "non_words", "echoed_words", "fresh_words", "sentence_ends", "looped_words", "overlong_words"),
+    "spelling",
 )
+# Ways to spoil a text: loop its opening, shift its letters along the alphabet, or run all its words together.
+SPOILERS = (
+    "repeat(substring_index(left(text, 100), ' ', 5) || ' ', 30)",
+    f"translate(text, '{ascii_lowercase}', '{ascii_lowercase[1:]}a')",
+    r"regexp_replace(text, r'\P{L}', '')",
+)
+TEXTS_PER_SPOILT_COPY = 16
 SPACE, LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL = range(7)
 STOPS, PAUSES = ".!?。！？…", ",;:'\"()-–—‘’“”«»¿¡、，"
 # A word is fresh if it is the first of its kind in its stretch of this many words.
 FRESH_STRETCH = 64
+# A word is overlong beyond this many letters of the scripts that have case, all of which put spaces between words.
+LONGEST_WORD = 40
+SPELLING_GRADES = (-1.0, 0.0, 0.5)
 BUCKET_BITS = 16
 TRAINING_ROWS_PER_TASK = 2500
 GRADIENT_STEPS = 200
@@ -61,26 +80,37 @@ GRADIENT_STEPS = 200
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear scorer with one weight per hash bucket, and the estimated accuracy of each labeller that taught it."""
+    """A scorer with a weight per hash bucket, the corpus's ``pair_affinities``, and each labeller's accuracy."""
 
     weights: np.ndarray
     intercept: float
+    affinities: np.ndarray
     accuracies: Mapping[str, float]
 
 
 class Tokens:
     """The white-space separated words of a block of texts, with the kind of every character."""
 
-    def __init__(self, block: TextBlock):
+    def __init__(self, block: TextBlock, affinities: np.ndarray):
         self.block = block
         self.kinds = block.map(_kind, np.uint8)
         self.starts, self.stops = runs(self.kinds != SPACE)
         self.per_text = block.split(self.starts)
         self.counts = np.diff(self.per_text)
         self.text = np.repeat(np.arange(len(self.counts)), self.counts)
-        folded = block.map(lambda character: ord(character.lower()[0]), np.uint64)
+        folded = block.map(_folded, np.uint64)
         self.hashes = span_hashes(folded, self.starts, self.stops)
         self.echoed = self.hashes == self.previous(self.hashes)
+        self.overlong = span_sums(block.map(_has_case, bool), self.starts, self.stops, np.int32) > LONGEST_WORD
+        # A word's pairs include those with the spaces on either side of it.
+        by_pair = affinities.take(_pair_buckets(folded))
+        self.spelling = span_sums(by_pair, self.starts - 1, self.stops) / (self.stops - self.starts + 1) / 1000
+
+        # A word is looped if it ends a phrase of three that the text has had before.
+        phrases, base = self.hashes, np.uint64(HASH_BASE)
+        for _ in range(2):
+            phrases = hash_bucket(self.previous(phrases), 64).view(np.uint64) + self.hashes
+        self.looped = pd.Index(phrases + self.text.view(np.uint64) * base).duplicated()
 
     def previous(self, values: np.ndarray) -> np.ndarray:
         """For each word, the value of the word before it; 0 for the first word of a text."""
@@ -93,22 +123,40 @@ class Tokens:
         return np.bincount(self.text, values, len(self.counts)) / self.counts.clip(min=1)
 
     def features(self) -> np.ndarray:
-        """Three hash buckets per word: of the word, of its shape, and of its shape after the previous word's.
+        """Four hash buckets per word: of the word, its shape, its shape after the previous word's, and its traits.
 
         A shape is the kinds of the word's characters with runs of letters or digits collapsed, and whether the word
-        echoes the one before.
+        echoes the one before. Its traits are the grade of its spelling, and whether it is looped or overlong.
         """
         kinds = self.kinds[(self.kinds != np.roll(self.kinds, 1)) | (self.kinds > DIGIT) | (self.kinds == SPACE)]
         shapes = span_hashes(kinds, *runs(kinds != SPACE)) + self.echoed
         pairs = (self.previous(shapes) + np.uint64(1)) * np.uint64(HASH_BASE) ^ shapes
-        return hash_bucket(np.stack([self.hashes, shapes, pairs]), BUCKET_BITS)
+        grades = np.digitize(self.spelling, SPELLING_GRADES) + 2
+        traits = ~np.select([self.looped, self.overlong], [0, 1], grades).astype(np.uint64)
+        return hash_bucket(np.stack([self.hashes, shapes, pairs, traits]), BUCKET_BITS)
+
 
+def pair_affinities(docs: DataFrame) -> np.ndarray:
+    """For each bucket of two adjacent characters, their pointwise mutual information in all texts, in thousandths.
+
+    Its mean over a word is the word's *spelling*. In any script, that is positive for the words of the corpus's
+    languages and negative for random letters.
+    """
 
-def text_signals(text: Column) -> Column:
+    def add_pairs(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        for _, block in document_blocks(batches):
+            total.ravel()[:] += np.bincount(_pair_buckets(block.map(_folded, np.uint64)), minlength=total.size)
+
+    counts = array_total(docs.select(F.col("text").cast("string")), (256, 256), add_pairs)
+    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
+    return np.rint(1000 * np.log((counts + 1) / (expected + 1))).astype(np.int32).ravel()
+
+
+def text_signals(text: Column, affinities: np.ndarray) -> Column:
     """A struct of the ``SIGNALS`` that labellers vote on. All are 0 for a null or blank text."""
 
     def signals(texts: pa.Array) -> pa.Array:
-        columns = np.hstack([_signals(Tokens(block)) for _, block in text_blocks(texts)])
+        columns = np.hstack([_signals(Tokens(block, affinities)) for _, block in text_blocks(texts)])
         return pa.StructArray.from_arrays(list(columns), SIGNALS)
 
     # Marked so that the optimiser does not run it once for each signal.
@@ -127,27 +175,37 @@ def train_quality_model(
 
     The label model is fitted on the votes for all documents. The scorer is a logistic regression on its probabilities
     for at most ``max_training_rows`` distinct texts, chosen by a seeded hash, so a flood of copies counts once there.
-    Each task fits a random share of those, and the tasks' weights are averaged.
+    A corpus may lack some kinds of junk, so a sixteenth of those texts are also copied through each of the
+    ``SPOILERS`` and voted on like the others. Each task fits a random share, and the tasks' weights are averaged.
+
     Null and blank texts teach nothing. With no other text, the scorer gives every text with words 0.5.
     """
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"), F.xxhash64(F.lit(seed), "text").alias("lot"))
     votes = F.array(*(F.coalesce(F.signum(F.expr(vote)).cast("byte"), F.lit(0)) for vote in labellers.values()))
-    measured = texts.select("lot", text_signals(F.col("text")).alias("signals")).select("lot", "signals.*")
-    voted = checkpointed(measured.where("words > 0").select("lot", votes.alias("votes")))
+    affinities = pair_affinities(texts)
+
+    def with_votes(rows: DataFrame) -> DataFrame:
+        measured = rows.withColumn("signals", text_signals(F.col("text"), affinities)).select("*", "signals.*")
+        return measured.where("words > 0").select(*rows.columns, votes.alias("votes"))
+
+    voted = checkpointed(with_votes(texts).drop("text"))
     label_model = fit_label_model(voted, len(labellers))
     chosen = checkpointed(voted.distinct().orderBy("lot").limit(max_training_rows))
-    labels = chosen.select("lot", label_model.posterior(F.col("votes")).alias("posterior"))
-    sample, rows = texts.join(F.broadcast(labels), "lot").dropDuplicates(["lot"]), max(chosen.count(), 1)
+    sample, rows = stored(texts.join(F.broadcast(chosen), "lot").dropDuplicates(["lot"])), max(chosen.count(), 1)
+    spoiling = " ".join(f"WHEN {turn} THEN {spoiler}" for turn, spoiler in enumerate(SPOILERS))
+    spoilt = sample.selectExpr("lot", f"CASE pmod(lot, {TEXTS_PER_SPOILT_COPY}) {spoiling} END AS text").dropna()
+    sample = sample.unionByName(with_votes(spoilt)).withColumn("posterior", label_model.posterior(F.col("votes")))
 
     def add_weights(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        if examples := list(_examples(batches)):
+        if examples := list(_examples(batches, affinities)):
             posteriors, *features = map(np.concatenate, zip(*examples))
-            total += len(posteriors) / rows * _fit_scorer(posteriors, *features, regularisation)
+            total += len(posteriors) * np.append(_fit_scorer(posteriors, *features, regularisation), 1)
 
     shares = sample.repartition(math.ceil(rows / TRAINING_ROWS_PER_TASK))
-    weights = array_total(shares, ((1 << BUCKET_BITS) + 1,), add_weights)
-    return QualityModel(weights[:-1], float(weights[-1]), dict(zip(labellers, label_model.accuracies)))
+    total = array_total(shares, ((1 << BUCKET_BITS) + 2,), add_weights)
+    weights = total[:-1] / max(total[-1], 1)
+    return QualityModel(weights[:-1], float(weights[-1]), affinities, dict(zip(labellers, label_model.accuracies)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -160,7 +218,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     def scores(texts: pa.Array) -> pa.Array:
         found = np.zeros(len(texts))
         for rows, block in text_blocks(texts):
-            tokens = Tokens(block)
+            tokens = Tokens(block, model.affinities)
             margins = tokens.mean(model.weights.take(tokens.features()).sum(axis=0)) + model.intercept
             found[rows] = _sigmoid(margins) * (tokens.counts > 0)
         return pa.array(found)
@@ -171,6 +229,20 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     return docs.withColumn("score", score).withColumn("kept", F.col("score") >= threshold)
 
 
+def _folded(character: str) -> int:
+    return ord(" " if character.isspace() else character.lower()[0])
+
+
+def _has_case(character: str) -> bool:
+    return character.lower() != character.upper()
+
+
+def _pair_buckets(folded: np.ndarray) -> np.ndarray:
+    """The bucket of each character with the next. A character takes a byte, in which ASCII is kept apart."""
+    codes = np.where(folded < 128, folded, folded | np.uint64(128)).astype(np.uint8)
+    return codes[:-1].astype(np.intp) << 8 | codes[1:]
+
+
 def _kind(character: str) -> int:
     if character.isspace():
         return SPACE
@@ -185,8 +257,8 @@ def _signals(tokens: Tokens) -> np.ndarray:
     lower, upper, digits, symbols = (
         span_sums(tokens.kinds == kind, tokens.starts, tokens.stops, np.int32) for kind in (LOWER, UPPER, DIGIT, SYMBOL)
     )
-    non_word = (symbols > 0) | (lower + upper == 0)
-    plain = ~non_word & ~tokens.echoed & (digits == 0) & (upper <= 1)
+    non_word = (symbols > 0) | (lower + upper == 0) | tokens.overlong | (tokens.spelling < SPELLING_GRADES[0])
+    plain = ~non_word & ~tokens.echoed & ~tokens.looped & (digits == 0) & (upper <= 1)
     place = np.arange(len(lengths))
     stretch = place - (place - tokens.per_text[tokens.text]) % FRESH_STRETCH
     # Sorting by stretch and hash moves words only within their own stretch, and so within their own text.
@@ -195,14 +267,14 @@ def _signals(tokens: Tokens) -> np.ndarray:
     sentence_end = plain & (tokens.kinds[tokens.stops - 1] == STOP)
     word_length = tokens.mean(lengths).clip(min=1)
     of_characters = [tokens.mean(count) / word_length for count in (lower, upper, digits, symbols)]
-    of_words = [tokens.mean(flag) for flag in (plain, non_word, tokens.echoed, fresh, sentence_end)]
-    return np.array([tokens.counts, *of_characters, *of_words], float)
+    of_words = (plain, non_word, tokens.echoed, fresh, sentence_end, tokens.looped, tokens.overlong, tokens.spelling)
+    return np.array([tokens.counts, *of_characters, *map(tokens.mean, of_words)], float)
 
 
-def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+def _examples(batches: Iterable[pa.RecordBatch], affinities: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For a few texts at a time: their posteriors, their numbers of features, and the features' buckets and values."""
     for rows, block in document_blocks(batches):
-        tokens = Tokens(block)
+        tokens = Tokens(block, affinities)
         cells, counts = np.unique(tokens.text << BUCKET_BITS | tokens.features(), return_counts=True)
         text, bucket = np.divmod(cells, 1 << BUCKET_BITS)
         yield rows["posterior"].to_numpy().copy(), np.bincount(text), bucket, counts / tokens.counts[text]
@@ -213,8 +285,8 @@ def _fit_scorer(
 ) -> np.ndarray:
     """The bucket weights, and lastly the intercept, of a logistic regression on soft labels, by Nesterov's method.
 
-    A text's features are shares of its words, so their squares and the intercept's sum to four at most. That bounds
-    the curvature of the loss by one, and a fixed step is safe.
+    A text's features are shares of its words, so their squares and the intercept's sum to five at most. That bounds
+    the curvature of the loss by 1.25, and a fixed step is safe.
     """
     firsts = np.cumsum(lengths) - lengths
     weights = ahead = np.zeros((1 << BUCKET_BITS) + 1)
@@ -222,7 +294,7 @@ def _fit_scorer(
         margins = np.add.reduceat(ahead.take(bucket) * share, firsts) + ahead[-1]
         errors = (_sigmoid(margins) - posteriors) / len(posteriors)
         slopes = np.bincount(bucket, errors.repeat(lengths) * share, 1 << BUCKET_BITS) + regularisation * ahead[:-1]
-        previous, weights = weights, ahead - np.append(slopes, errors.sum()) / (1 + regularisation)
+        previous, weights = weights, ahead - np.append(slopes, errors.sum()) / (1.25 + regularisation)
         ahead = weights + step / (step + 3) * (weights - previous)
     return weights
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # There are three to the power of the number of labellers vote patterns, which bounds what is fetched to fit the model.
-MAX_LABELLERS = 12
+MAX_LABELLERS = 14
 # Every labeller starts from this many imagined votes of this accuracy, which keeps a rare voter's estimate sane.
 PRIOR_VOTES, PRIOR_ACCURACY = 10, 0.8
 MAX_ITERATIONS, TOLERANCE = 200, 1e-8

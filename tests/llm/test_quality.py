@@ -1,16 +1,25 @@
 """The label model, and the scorer that it teaches."""
 
+import math
+import random
+from bisect import bisect
+from collections import Counter
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import quality, queries
 from ledgerloom.llm.quality import score_quality, text_signals, train_quality_model
+from ledgerloom.llm.text import HASH_BASE
 from ledgerloom.llm.weak_labels import fit_label_model
 from tests.compare import keyed, records
 from tests.llm.corpus import documents, prose, sample_rows
 
+NEUTRAL = np.zeros(1 << 16, np.int32)
+
 
 def junk(number: int) -> str:
     """Prose deliberately corrupted for the test, in one of three ways."""
@@ -24,6 +33,66 @@ def model(spark):
     return train_quality_model(documents(spark, texts | {400: None, 401: ""}), max_training_rows=250)
 
 
+@pytest.fixture(scope="module")
+def sample_model(spark, sample_dir):
+    return train_quality_model(queries.read_corpus_table(spark, sample_dir, "documents"))
+
+
+def plain_score(text: str, model) -> float:
+    """A text's score, worked out word by word."""
+
+    def polynomial(values) -> int:
+        return sum(value * HASH_BASE**power for power, value in enumerate(values, 1)) % 2**64
+
+    def weight(feature: int) -> float:
+        return model.weights[(feature ^ feature >> 29) * HASH_BASE % 2**64 >> 48]
+
+    words, phrases, margins, last_shape = text.lower().split(), set(), [], 0
+    for place, (written, word) in enumerate(zip(text.split(), words)):
+        runs = [(kind, len(list(run))) for kind, run in groupby(map(quality._kind, written))]
+        kinds = [kind for kind, length in runs for _ in range(length if kind > quality.DIGIT else 1)]
+        shape = polynomial(kinds) + (place > 0 and word == words[place - 1])
+        codes = [code if code < 128 else code % 128 + 128 for code in map(ord, f" {word} ")]
+        spelling = np.mean([model.affinities[256 * one + other] for one, other in pairwise(codes)]) / 1000
+        phrase, grade = tuple(words[max(place - 2, 0) : place + 1]), bisect(quality.SPELLING_GRADES, spelling)
+        trait = 0 if phrase in phrases else 1 if sum(map(str.islower, word)) > 40 else 2 + grade
+        features = polynomial(map(ord, word)), shape, (last_shape + 1) * HASH_BASE % 2**64 ^ shape, 2**64 - 1 - trait
+        margins.append(sum(map(weight, features)))
+        phrases.add(phrase)
+        last_shape = shape
+    return 1 / (1 + math.exp(-np.mean(margins) - model.intercept))
+
+
+def test_the_label_model_matches_expectation_maximisation_row_by_row(spark):
+    rng = random.Random(0)
+    rows = [[rng.choice([truth] * 3 + [-truth, 0]) for _ in range(4)] for truth in rng.choices([1, 1, -1], k=200)]
+    prior, accuracies = 0.5, [0.8] * 4
+    for _ in range(200):
+        right, cast, positives = Counter(), Counter(), 0
+        for votes in rows:
+            odds = prior / (1 - prior) * math.prod((a / (1 - a)) ** vote for a, vote in zip(accuracies, votes))
+            positives += odds / (1 + odds)
+            right.update({n: (odds if vote > 0 else 1) / (1 + odds) for n, vote in enumerate(votes) if vote})
+            cast.update(n for n, vote in enumerate(votes) if vote)
+        prior, accuracies = (positives + 1) / 202, [max((right[n] + 8) / (cast[n] + 10), 0.5) for n in range(4)]
+    label_model = fit_label_model(spark.createDataFrame(pa.table({"votes": rows})), 4)
+    assert [label_model.prior, *label_model.accuracies] == pytest.approx([prior, *accuracies], abs=1e-6)
+
+
+def test_the_query_matches_scoring_word_by_word(spark, sample_dir, sample_model):
+    scores = keyed(queries.quality_scores(spark, sample_dir), "doc_id")
+    for doc in sample_rows(sample_dir, "documents")[:150]:
+        assert scores[doc["doc_id"]]["score"] == pytest.approx(plain_score(doc["text"], sample_model))
+
+
+def test_spam_gibberish_and_unbroken_letters_are_dropped(spark, sample_model):
+    # All three are junk made up for the test.
+    rng = random.Random(0)
+    consonants = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) + "." * (n % 9 == 8) for n in range(200))
+    texts = ["buy cheap pills now. " * 100, consonants, "a" * 5000]
+    assert max(row["score"] for row in records(score_quality(documents(spark, enumerate(texts)), sample_model))) < 0.3
+
+
 def test_accuracies_are_recovered_from_agreement_alone(spark):
     rng, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65, 0.55])
     truth = np.where(rng.random((30_000, 1)) < 0.7, 1, -1)
@@ -37,9 +106,11 @@ def test_accuracies_are_recovered_from_agreement_alone(spark):
 
 
 def test_signals_of_a_worked_example(spark):
-    (signals,) = spark.range(1).select(text_signals(F.lit("The cat cat SAT | 42 down."))).first()
+    (signals,) = spark.range(1).select(text_signals(F.lit("The cat cat SAT | 42 down."), NEUTRAL + 250)).first()
     shares = [12 / 20, 4 / 20, 2 / 20, 1 / 20, 3 / 7, 2 / 7, 1 / 7, 6 / 7, 1 / 7]
-    assert list(signals) == pytest.approx([7, *shares])
+    assert list(signals) == pytest.approx([7, *shares, 0, 0, 0.25])
+    (signals,) = spark.range(1).select(text_signals(F.lit(f"a b c A b c {'d' * 41} {'字' * 41}"), NEUTRAL)).first()
+    assert (signals["looped_words"], signals["overlong_words"]) == (1 / 8, 1 / 8)
 
 
 def test_scores_agree_with_hand_made_labels_that_were_never_seen(spark, sample_dir):
