@@ -22,17 +22,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the documents that are mainly in one of the corpus's languages, judged by their text alone.
 
     Null and letterless texts go, and so do those in an unknown script or in no one language for the most part. A score
-    of exactly one half stays. Repeated rows fare alike. If no document has a ``lang`` to learn from, all go.
+    of exactly one half stays. Texts of any length are judged whole, and repeated rows fare alike. If there is no
+    ``lang`` to learn from, no text can be rejected, and all rows stay.
     """
-    identity = language.language_of(F.col("text"), queries.corpus_language_model(docs))
-    return docs.where(identity["score"] >= MIN_LANGUAGE_SCORE)
+    model = queries.corpus_language_model(docs)
+    if not model.languages:
+        return docs
+    return docs.where(language.language_of(F.col("text"), model)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of documents with near-equal SimHash fingerprints, keep the one with the smallest id.
 
     Null and wordless texts are one group. Rows that share an id count as copies, and one of them stays. Rows with a
-    null id go, since later stages could not refer to them.
+    null id go, since later stages could not refer to them. Texts of any length are fingerprinted whole.
     """
     groups = simhash.simhash_groups(docs, shingle_words=4, max_distance=4)
     verdicts = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
@@ -48,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop the documents that hold a copied or reworded item of the data folder's benchmark.
 
     Null and empty texts and rows with a null id stay, as does everything if the benchmark is empty. Repeated rows fare
-    alike.
+    alike. Texts of any length are searched whole. Any one match is enough, so ties between matches decide nothing.
     """
     matches = decontamination.benchmark_matches(docs, queries.read_corpus_table(spark, data_dir, "benchmark"))
     return docs.join(matches, docs["doc_id"] == matches["doc_id"], "left_anti")
@@ -58,7 +61,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Return each document as often as the mix takes it: not at all, once or twice, always whole and under its own id.
 
     Null and wordless texts add nothing to a mix, so they go. Null is a source like any other. Rows that share an id,
-    or have none, are taken equally often. A seed settles ties, so reruns agree.
+    or have none, are taken equally often. A seed settles ties, so reruns agree. Texts of any length are counted
+    whole, and the one that a source's target cuts is taken if half of it fits.
     """
     # There is a row here for nearly every document, so it is never broadcast. A hash join spares sorting the texts.
     taken = mixing.whole_copies(queries.corpus_mix(docs)).hint("shuffle_hash")
@@ -70,7 +74,8 @@ def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Give every row a shard and a slot, so that shards have near-equal bytes and equal texts share a shard.
 
     The manifest's columns come first and replace any of the same name. Null texts, null ids and repeated rows are
-    placed like any other row, each in a slot of its own.
+    placed like any other row, each in a slot of its own. A very long text is never split, and fills a shard alone if it
+    is more than a fair share. Ties are settled by hashes, so reruns agree.
     """
     return sharding.with_placement(docs, queries.corpus_shards(docs))
 
