@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.formulas import identifier
 from ledgerloom.llm.grouping import SaltedGroups, with_offsets
 from ledgerloom.llm.storage import checkpointed, file_count
 
@@ -61,7 +62,7 @@ def with_placement(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     carried = [name for name in docs.columns if name.lower() not in manifest.columns]
     identity = F.concat_ws(":", "doc_id", F.crc32(_content())).alias("identity")
-    document = F.struct(*(F.col(f"`{name}`") for name in carried)).alias("document")
+    document = F.struct(*(F.col(identifier(name)) for name in carried)).alias("document")
     # Dropping repeats and joining share one shuffle of the texts.
     documents = docs.select(identity, document).dropDuplicates(["identity"])
     placed = manifest.withColumn("identity", F.concat_ws(":", "doc_id", "text_crc32")).join(documents, "identity")

@@ -56,6 +56,32 @@ def test_quotas_are_those_of_awarding_block_after_block_to_the_highest_quotient(
     assert {(row["source"], row["shard"]): row["blocks"] for row in records(mix.quotas) if row["blocks"]} == expected
 
 
+def test_the_query_takes_what_reading_each_shuffled_source_up_to_its_quota_takes(spark, sample_dir):
+    docs = queries.read_corpus_table(spark, sample_dir, "documents")
+    found, streams = keyed(queries.source_mix(spark, sample_dir), "doc_id"), defaultdict(list)
+    for doc in records(docs.select("doc_id", "source", F.xxhash64(F.lit(0), "doc_id").alias("lot")), "source", "lot"):
+        streams[doc["source"]].append(found[doc["doc_id"]])
+    bids = [
+        (-stream[0]["target"] / (2 * held + 1), source)
+        for source, stream in streams.items()
+        for held in range(math.ceil(2 * stream[0]["source_size"] / 16))
+    ]
+    seats = round(sum(stream[0]["target"] for stream in streams.values()) / 16)
+    blocks, taken = Counter(source for _, source in sorted(bids)[:seats]), Counter()
+    for source, stream in streams.items():
+        left = 16 * blocks[source]
+        for doc in stream * 2:
+            taken[doc["doc_id"]] += min(doc["size"], left)
+            left -= min(doc["size"], left)
+    assert {doc_id: row["taken"] for doc_id, row in found.items()} == dict(taken)
+
+
+def test_equal_quotients_go_to_the_first_source(spark):
+    docs = documents(spark, [(number, "w " * 32, None, source) for number, source in enumerate([None, "b", "a"])])
+    mix = mix_sources(docs, docs.selectExpr("source", "1 AS weight"), scale=2 / 3, shards=1)
+    assert dict(mix.quotas.select("source", "blocks").collect()) == {"a": 2, "b": 1, None: 1}
+
+
 def test_pieces_fill_the_quotas_and_add_up_to_what_is_taken(mix):
     by_document, by_quota, by_pass = Counter(), Counter(), defaultdict(list)
     for piece in records(mix.pieces, "first_token"):

@@ -57,6 +57,14 @@ def test_no_rows_give_no_rows(spark, data_dir):
     assert outputs(spark, data_dir, []) == [[]] * 5
 
 
+def test_a_text_that_is_just_half_in_a_language_stays_and_so_does_a_corpus_without_labels(spark, data_dir):
+    half, less = ((900 + extra, f"{'kamitoyo ' * 50}{'λ' * (400 + extra)}") for extra in (0, 1))
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [*CLEAN[:8], half, less]), data_dir)
+    assert ids(kept.collect()) == ids([*CLEAN[:8], half])
+    unlabelled = corpus_pipeline.keep_known_languages(spark, documents(spark, NO_LANGUAGE + COPIES[:1]), data_dir)
+    assert ids(unlabelled.collect()) == ids(NO_LANGUAGE + COPIES[:1])
+
+
 def test_later_stages_take_odd_rows_too(spark, data_dir):
     docs = documents(spark, [(1, None), (2, ""), (3, prose(3, 640)), (3, prose(3, 640)), (None, prose(4, 640))])
     kept = {name: ids(stage(spark, docs, data_dir).collect()) for name, stage in corpus_pipeline.STAGES[1:]}

@@ -12,13 +12,22 @@ from hypothesis import strategies as st
 from ledgerloom.llm import queries
 from ledgerloom.llm.sharding import assign_shards, karmarkar_karp, with_placement, write_shards
 from tests.compare import keyed, records
-from tests.llm.corpus import documents, sample_rows
+from tests.llm.corpus import DOCUMENTS, documents, sample_rows, table
 
 
 def totals(sizes, parts: int) -> list[int]:
     return sorted(np.bincount(karmarkar_karp(sizes, parts), sizes, parts))
 
 
+def plain_totals(sizes, parts: int) -> list[int]:
+    """Differencing in its plain form, on full tuples."""
+    partitions = [[size] + [0] * (parts - 1) for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda sums: max(sums) - min(sums))
+        partitions.append([heavy + light for heavy, light in zip(sorted(first, reverse=True), sorted(second))])
+    return sorted(partitions[0])
+
+
 def shard_bytes(manifest: list[dict], texts: dict) -> list[int]:
     """The bytes of each shard, once it is clear that slots have no gaps and equal texts share a shard."""
     slots, homes = defaultdict(list), {}
@@ -41,11 +50,7 @@ def test_the_textbook_examples():
 @given(st.integers(), st.integers(1, 40), st.integers(1, 6))
 def test_differencing_matches_the_plain_form_on_full_tuples(seed, count, parts):
     sizes = random.Random(seed).sample(range(10**12), count)
-    partitions = [[size] + [0] * (parts - 1) for size in sizes]
-    while len(partitions) > 1:
-        *partitions, second, first = sorted(partitions, key=lambda sums: max(sums) - min(sums))
-        partitions.append([heavy + light for heavy, light in zip(sorted(first, reverse=True), sorted(second))])
-    assert totals(sizes, parts) == sorted(partitions[0])
+    assert totals(sizes, parts) == plain_totals(sizes, parts)
 
 
 def test_the_query_balances_bytes(spark, sample_dir):
@@ -57,6 +62,14 @@ def test_the_query_balances_bytes(spark, sample_dir):
     assert {(row["law"], row["grown_shard"]) for row in manifest} == {("bytes", None)}
 
 
+def test_the_query_gives_the_shards_of_plain_differencing(spark, tmp_path):
+    texts = ["x" * length for length in random.Random(0).sample(range(100_000), 90)]
+    texts = dict(enumerate(texts + texts[:10]))
+    pq.write_table(table(DOCUMENTS, texts.items()), tmp_path / "documents.parquet")
+    groups = [(len(text) + 8) * copies for text, copies in Counter(texts.values()).items()]
+    assert shard_bytes(records(queries.balanced_shards(spark, str(tmp_path))), texts) == plain_totals(groups, 24)
+
+
 def test_a_tree_of_several_levels_evens_out_outsized_groups_in_any_partitioning(spark):
     rng = random.Random(0)
     texts = {number: f"{number} " + "x" * rng.randint(50, 300) for number in range(3000)}

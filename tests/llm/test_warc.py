@@ -1,6 +1,8 @@
 """Web archives: round trips, revisits, and making a whole-file gzip archive splittable."""
 
+import base64
 import gzip
+import hashlib
 import zlib
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.errors import PythonException
 
 from ledgerloom.llm import queries, warc
 from tests.compare import assert_same_rows, records
-from tests.llm.corpus import PAGES, by_sql, frame, table
+from tests.llm.corpus import PAGES, by_sql, frame, sample_rows, table
 
 # Made-up records as another tool might write them: an old version, odd case, a folded field, and a misleading payload.
 FOREIGN = [
@@ -32,8 +34,15 @@ def normalised(spark, tmp_path, content: bytes, **options) -> warc.Normalised:
     return warc.normalise_archives(names, **options)
 
 
-def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_same_rows(queries.archived_pages(spark, sample_dir), by_sql(sample_dir, "archived_pages"))
+def test_the_query_matches_its_sql_and_digesting_each_page_in_turn(spark, sample_dir):
+    archived, responses, expected = queries.archived_pages(spark, sample_dir).toArrow(), {}, []
+    assert_same_rows(archived, by_sql(sample_dir, "archived_pages"))
+    for page in sorted(sample_rows(sample_dir, "pages"), key=lambda page: page["page_id"]):
+        payload = (page["html"] or "").encode()
+        digest, earlier = base64.b32encode(hashlib.sha1(payload).digest()).decode(), responses.get(payload)
+        expected.append((page["page_id"], len(payload), digest, "response" if earlier is None else "revisit", earlier))
+        responses.setdefault(payload, page["page_id"])
+    assert [tuple(row.values()) for row in records(archived, "page_id")] == expected
 
 
 @pytest.mark.parametrize("pages", [ODD_PAGES + [(number, "u", "copy") for number in range(10, 400)], []])
