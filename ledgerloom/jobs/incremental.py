@@ -101,13 +101,13 @@ def _replace_quarters(output: OutputFolder, name: str, rows: DataFrame, quarters
     It is not if a quarter has lost its last row, because Spark replaces only the folders that it writes to, or if an
     earlier attempt to write the whole output was stopped.
     """
-    chosen, file_format = F.col("quarter").isin(list(quarters)), warehouse.format_of(name)
+    chosen = F.col("quarter").isin(list(quarters))
     if output.state(name) in (COMPLETE, SWAPPING):
         stored = {quarter for quarter in quarters if output.has_partition(name, "quarter", quarter)}
         if stored <= set(quarters_in(rows.where(chosen))):
-            output.write_over(name, rows.where(chosen), ["quarter"], file_format, SWAPPING)
+            output.write_over(name, rows.where(chosen), ["quarter"], warehouse.format_of(name), SWAPPING)
             return
-    output.write(name, rows, ["quarter"], file_format)
+    warehouse.write_by_quarter(output, name, rows)
 
 
 def _keys_of(tables: Mapping[str, DataFrame], newer: DataFrame, quarters: Sequence[str]) -> DataFrame:

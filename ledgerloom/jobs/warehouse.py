@@ -79,6 +79,11 @@ def format_of(name: str) -> str:
     return "csv" if name == GOLD_CSV else "parquet"
 
 
+def write_by_quarter(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one of the ``quarterly_outputs``. Only the join with pay rates can have mixed up gold's quarters."""
+    return output.write(name, rows, ["quarter"], format_of(name), rebalance=name == "fact_headcount")
+
+
 def build_warehouse(output: OutputFolder, data_dir: str, submissions: DataFrame | None = None) -> dict[str, DataFrame]:
     """Rebuild all fourteen outputs from the tables in ``data_dir``, or other ``submissions``, and read them back.
 
@@ -96,7 +101,7 @@ def build_warehouse(output: OutputFolder, data_dir: str, submissions: DataFrame
             spark, lambda: write_gold(output, monthly), lambda: load_dimensions(output, codes, library)
         )
         tables = quarterly_outputs(gold, dimensions, assumptions.function_assumptions)
-        writes = (partial(output.write, name, rows, ["quarter"], format_of(name)) for name, rows in tables.items())
+        writes = (partial(write_by_quarter, output, name, rows) for name, rows in tables.items())
         dates, *written = run_together(spark, lambda: output.write("dim_date", star.dim_date(gold)), *writes)
     loaded = {name: rows for name, rows in zip(tables, written) if name in CONTROL_COLUMNS}
     return {GOLD: gold, "dim_date": dates, **dimensions, **loaded}

@@ -78,10 +78,18 @@ class OutputFolder:
         return self.spark.read.load(self.path(name), stored_as.source, schema, **stored_as.read_options())
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        rebalance: bool = True,
     ) -> DataFrame:
-        """Write ``rows`` in place of an earlier run's output of that name, and return them as read back."""
-        self._save(name, rows, partition_by, file_format, whole=True)
+        """Write ``rows`` in place of an earlier run's output of that name, and return them as read back.
+
+        Rows that come unshuffled from a table with the same partitions need no ``rebalance``.
+        """
+        self._save(name, rows, partition_by, file_format, whole=True, rebalance=rebalance)
         return self.read(name, rows.schema, file_format).selectExpr(*map(identifier, rows.columns))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -129,11 +137,12 @@ class OutputFolder:
         file_format: str = "parquet",
         whole: bool = False,
         state: str = WRITING,
+        rebalance: bool = True,
     ) -> None:
         if not self.was_started(name) and files.exists(self.spark, self.path(name)):
             raise FileExistsError(f"{self.path(name)} was not written by this library, so it is left alone")
         # Rebalancing splits a large partition value over many tasks and packs small ones into few files.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
         stored_as = FORMATS[file_format]
         options = {**stored_as.write_options(rows), "partitionOverwriteMode": "STATIC" if whole else "DYNAMIC"}
         with self.step(name, state):
