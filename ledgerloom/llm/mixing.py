@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.grouping import SaltedGroups, with_offsets
-from ledgerloom.llm.storage import checkpointed
+from ledgerloom.llm.storage import checkpointed, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -64,9 +64,7 @@ def mix_sources(
     if min(scale, max_epochs) < 0 or min(block_tokens, shards) < 1:
         raise ValueError("scale and max_epochs must not be negative, and block_tokens and shards must be positive")
     size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    # Inside a struct, the null source joins like any other.
-    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    lot = F.xxhash64(F.lit(seed), "doc_id").alias("lot")
+    origin, lot = _origin_and_lot(seed)
     sized = checkpointed(docs.select("doc_id", origin, size.alias("size"), lot))
     weights = weights.groupBy(origin).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = SaltedGroups(sized, ["origin"], "lot").agg(F.sum("size").alias("source_size"))
@@ -89,13 +87,26 @@ def mix_sources(
     )
 
 
-def whole_copies(mix: Mix) -> DataFrame:
-    """How many ``copies`` of each row of a ``doc_id`` make up the mix if documents may not be cut.
+def take_whole(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
+    """Each row of ``docs`` as often as their ``mix``, planned with that ``seed``, takes it if rows may not be cut.
 
-    At most one document of a source is taken in part. It counts if at least half of it is.
+    At most one document of a source is taken in part. It counts if at least half of it is. So a source's documents are
+    taken equally often up to some lot, and once less after it. Only that lot has to meet the texts, which therefore
+    stay where they are unless Spark finds the sources too many to broadcast. Rows without words are left out.
     """
-    copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    return mix.documents.groupBy("doc_id").agg(copies.alias("copies")).where("copies > 0")
+    origin, lot = _origin_and_lot(seed)
+    copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
+    planned = SaltedGroups(mix.documents.where("size > 0").select(origin, lot, copies), ["origin"], "lot")
+    cuts = planned.agg(F.min("copies").alias("fewest"), F.max(F.struct("copies", "lot")).alias("cut"))
+    worded = docs.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("row"), origin, lot)
+    placed = SaltedGroups(worded, ["origin"], "lot").attach(stored(cuts))
+    return placed.selectExpr("inline(array_repeat(row, if(lot <= cut.lot, cut.copies, fewest)))")
+
+
+def _origin_and_lot(seed: int) -> tuple[Column, Column]:
+    """A document's source, inside a struct so that null joins like any other, and its place in the seed's shuffle."""
+    origin = F.struct(F.col("source").cast("string").alias("source"))
+    return origin.alias("origin"), F.xxhash64(F.lit(seed), "doc_id").alias("lot")
 
 
 def _with_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:

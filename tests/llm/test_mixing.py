@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.mixing import mix_sources, whole_copies
+from ledgerloom.llm.mixing import mix_sources, take_whole
 from tests.compare import assert_same_rows, keyed, records
 from tests.llm.corpus import by_sql, documents, sample_rows
 
@@ -16,12 +16,15 @@ WEIGHTS = {"big": 1.0, "mid": 2.3, "other": 0.7, "small": 9.0}
 SETTINGS = {"scale": 1.2, "max_epochs": 2.5, "block_tokens": 16, "shards": 5}
 
 
-def planned(spark, **changes):
+def corpus(spark):
     rng = random.Random(0)
     sources = ["big"] * 150 + ["mid"] * 60 + ["other"] * 30 + ["small"] * 4 + ["unweighted"] * 3
-    rows = [(doc_id, "w " * rng.randint(0, 90), None, source) for doc_id, source in enumerate(sources)]
+    return documents(spark, [(doc_id, "w " * rng.randint(0, 90), None, name) for doc_id, name in enumerate(sources)])
+
+
+def planned(spark, **changes):
     weights = spark.createDataFrame(list(WEIGHTS.items()), "source string, weight double")
-    return mix_sources(documents(spark, rows), weights, **{**SETTINGS, **changes})
+    return mix_sources(corpus(spark), weights, **{**SETTINGS, **changes})
 
 
 @pytest.fixture(scope="module")
@@ -93,11 +96,12 @@ def test_pieces_fill_the_quotas_and_add_up_to_what_is_taken(mix):
     assert all(tokens == list(range(len(tokens))) for tokens in by_pass.values())
 
 
-def test_one_document_per_source_is_cut_and_whole_copies_round_it(mix):
+def test_one_document_per_source_is_cut_and_whole_copies_round_it(spark, mix):
     docs = [row for row in records(mix.documents) if row["size"]]
     assert max(Counter(row["source"] for row in docs if row["taken"] % row["size"]).values()) == 1
     copies = {row["doc_id"]: math.floor(row["taken"] / row["size"] + 0.5) for row in docs}
-    assert dict(whole_copies(mix).collect()) == {doc_id: count for doc_id, count in copies.items() if count}
+    taken = Counter(row["doc_id"] for row in records(take_whole(corpus(spark), mix)))
+    assert taken == {doc_id: count for doc_id, count in copies.items() if count}
 
 
 def test_only_the_seed_changes_the_selection(spark, mix):
