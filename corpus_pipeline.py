@@ -60,14 +60,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: not at all, once or twice, always whole and under its own id.
 
-    Null and wordless texts add nothing to a mix, so they go. Null is a source like any other. Rows that share an id,
-    or have none, are taken equally often. A seed settles ties, so reruns agree. Texts of any length are counted
-    whole, and the one that a source's target cuts is taken if half of it fits.
+    Null and wordless texts add nothing to a mix, so they go. Null is a source like any other. A source's rows that
+    share an id, or have none, are taken equally often. A seed settles ties, so reruns agree. Texts of any length are
+    counted whole, and the one that a source's target cuts is taken if half of it fits.
     """
-    # There is a row here for nearly every document, so it is never broadcast. A hash join spares sorting the texts.
-    taken = mixing.whole_copies(queries.corpus_mix(docs)).hint("shuffle_hash")
-    matched = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id").eqNullSafe(taken["doc_id"]))
-    return matched.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    return mixing.take_whole(docs, queries.corpus_mix(docs))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
