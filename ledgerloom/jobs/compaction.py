@@ -1,6 +1,6 @@
 """Folding the batches that merges and streams have appended into their tables."""
 
-from ledgerloom.jobs.gold import GOLD_TABLE, recluster_gold
+from ledgerloom.jobs.gold import gold_table, recluster_gold
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.streaming.kpis import QUARTER_KPIS
 from ledgerloom.streaming.ledger import LEDGER_TOTALS, PLAN_TRACKING
@@ -12,7 +12,7 @@ def compact_tables(output: OutputFolder) -> dict[str, list[str]]:
     Reads are then cheap again, and other tools see the current rows in the tables' own folders. Run it while no merge
     or stream is writing to the folder.
     """
-    tables = (GOLD_TABLE, QUARTER_KPIS, LEDGER_TOTALS, PLAN_TRACKING)
+    tables = (gold_table(output), QUARTER_KPIS, LEDGER_TOTALS, PLAN_TRACKING)
     rewritten = {table.name: table.compact(output) for table in tables if output.was_started(table.name)}
     recluster_gold(output)
     return rewritten

@@ -5,18 +5,19 @@ scenarios of all quarters and group them by entity. For them gold can also be *c
 scenario, in buckets of entities. Readers get that copy for as long as it is current.
 """
 
+from dataclasses import replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.monthly import current_rows, with_quarter
+from ledgerloom.operators.monthly import current_rows, with_measures, with_quarter
 from ledgerloom.session import task_count
 from ledgerloom.sources.bucketed import BucketedLayout
 from ledgerloom.sources.outputs import WRITING, OutputFolder
 from ledgerloom.sources.quarterly import QuarterlyTable, quarters_in
-from ledgerloom.sources.schemas import INPUT_SCHEMAS
-from ledgerloom.vocabulary import ENTITY_MONTH, TRACK_MONTH
+from ledgerloom.sources.schemas import INPUT_SCHEMAS, doubles
+from ledgerloom.vocabulary import ENTITY_MONTH, MEMBER_COLUMN, TRACK_MONTH
 
 GOLD = "gold_monthly"
 GOLD_CSV = "staging_csv"
@@ -26,29 +27,36 @@ GOLD_TABLE = QuarterlyTable(
     {**INPUT_SCHEMAS["monthly_financials"], "quarter": "string"},
     partial(current_rows, keys=(*TRACK_MONTH, "quarter")),
 )
+FURTHER_COLUMNS = "gold_further_columns"
 CLUSTERED = "gold_clustered"
-CLUSTERED_LAYOUT = BucketedLayout(GOLD_TABLE.columns, "scenario", ENTITY_MONTH)
 
 # The step that is complete while gold and all that is made from it agree, and how its state begins after a merge.
 WAREHOUSE = "warehouse"
 BEHIND = "behind"
 
 
+def gold_table(output: OutputFolder) -> QuarterlyTable:
+    """The folder's gold table, with the columns of all further geos and functions that it was ever given."""
+    further = (output.state(FURTHER_COLUMNS) or "").split()
+    return replace(GOLD_TABLE, columns={**GOLD_TABLE.columns, **doubles(*further)})
+
+
 def write_gold(output: OutputFolder, monthly: DataFrame) -> DataFrame:
     """Replace the gold table, and return it as read back. Whatever was made from the old one must be made again."""
     if output.was_started(WAREHOUSE):
         output.record(WAREHOUSE, WRITING)
     _outdate_clustered(output)
-    return GOLD_TABLE.write(output, with_quarter(monthly).select(*GOLD_TABLE.columns))
+    months = _as_gold_rows(output, monthly)
+    return gold_table(output).write(output, months)
 
 
 def read_gold(output: OutputFolder) -> DataFrame:
     """The stored gold table with all merges applied; an absent or half-written one is an error."""
     buckets, version = _clustering(output)
     if not version:
-        return GOLD_TABLE.read(output)
+        return gold_table(output).read(output)
     # The folder of an empty code reads back as null.
-    return CLUSTERED_LAYOUT.read(output.spark, output.path(f"{CLUSTERED}/{version}"), buckets).fillna({"scenario": ""})
+    return _layout(output).read(output.spark, output.path(f"{CLUSTERED}/{version}"), buckets).fillna({"scenario": ""})
 
 
 def cluster_gold(output: OutputFolder, buckets: int | None = None) -> DataFrame:
@@ -58,7 +66,7 @@ def cluster_gold(output: OutputFolder, buckets: int | None = None) -> DataFrame:
     its own and counts only once it is whole; earlier ones may then be expired.
     """
     buckets, version = buckets or task_count(output.spark), uuid4().hex
-    CLUSTERED_LAYOUT.write(GOLD_TABLE.read(output), output.path(f"{CLUSTERED}/{version}"), buckets)
+    _layout(output).write(gold_table(output).read(output), output.path(f"{CLUSTERED}/{version}"), buckets)
     output.record(CLUSTERED, f"{buckets} {version}")
     return read_gold(output)
 
@@ -87,7 +95,8 @@ def merge_submissions(output: OutputFolder, submissions: DataFrame) -> None:
         if quarters := sorted({*lagging, *quarters_in(with_quarter(submissions))}):
             output.record(WAREHOUSE, " ".join([BEHIND, *quarters]))
     _outdate_clustered(output)
-    GOLD_TABLE.append(output, with_quarter(current_rows(submissions)), content_id(submissions.select("submission_id")))
+    months = _as_gold_rows(output, current_rows(submissions))
+    gold_table(output).append(output, months, content_id(submissions.select("submission_id")))
 
 
 def lagging_quarters(output: OutputFolder) -> list[str]:
@@ -101,6 +110,18 @@ def content_id(rows: DataFrame) -> int:
     return rows.distinct().selectExpr("coalesce(bit_xor(shiftrightunsigned(xxhash64(*), 1)), 0)").first()[0]
 
 
+def _as_gold_rows(output: OutputFolder, monthly: DataFrame) -> DataFrame:
+    """``monthly`` with just gold's columns, once gold has gained those of any new member. Older files read as null."""
+    known = gold_table(output).columns
+    if new := [name for name in monthly.columns if MEMBER_COLUMN.fullmatch(name) and name not in known]:
+        output.record(FURTHER_COLUMNS, " ".join(name for name in (*known, *new) if name not in GOLD_TABLE.columns))
+    return with_measures(with_quarter(monthly), filter(MEMBER_COLUMN.fullmatch, known)).select(*known, *new)
+
+
+def _layout(output: OutputFolder) -> BucketedLayout:
+    return BucketedLayout(gold_table(output).columns, "scenario", ENTITY_MONTH)
+
+
 def _clustering(output: OutputFolder) -> tuple[int, str]:
     """The buckets that gold was last clustered in, or 0, and the name of that copy unless gold has changed since."""
     buckets, _, version = (output.state(CLUSTERED) or "0").partition(" ")

@@ -69,8 +69,8 @@ def catch_up(output: OutputFolder, function_assumptions: DataFrame) -> list[str]
     """
     quarters = gold.lagging_quarters(output)
     if quarters:
-        gold.GOLD_TABLE.compact(output)
-        months = gold.GOLD_TABLE.read(output)
+        gold.gold_table(output).compact(output)
+        months = gold.gold_table(output).read(output)
         tables = warehouse.quarterly_outputs(months, warehouse.read_dimensions(output), function_assumptions)
         run_together(
             output.spark,

@@ -6,7 +6,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import quoted, summarize
-from ledgerloom.jobs.gold import GOLD, GOLD_CSV, GOLD_TABLE, WAREHOUSE, lagging_quarters, read_gold, write_gold
+from ledgerloom.jobs.gold import (
+    GOLD,
+    GOLD_CSV,
+    WAREHOUSE,
+    gold_table,
+    lagging_quarters,
+    read_gold,
+    recluster_gold,
+    write_gold,
+)
 from ledgerloom.operators import star
 from ledgerloom.operators.monthly import fill_with_projection
 from ledgerloom.plans.projection import Assumptions, three_statement_plan
@@ -103,6 +112,7 @@ def build_warehouse(output: OutputFolder, data_dir: str, submissions: DataFrame
         tables = quarterly_outputs(gold, dimensions, assumptions.function_assumptions)
         writes = (partial(write_by_quarter, output, name, rows) for name, rows in tables.items())
         dates, *written = run_together(spark, lambda: output.write("dim_date", star.dim_date(gold)), *writes)
+        recluster_gold(output)
     loaded = {name: rows for name, rows in zip(tables, written) if name in CONTROL_COLUMNS}
     return {GOLD: gold, "dim_date": dates, **dimensions, **loaded}
 
@@ -119,10 +129,10 @@ def read_warehouse(output: OutputFolder) -> dict[str, DataFrame]:
         raise IncompleteOutputError(lag)
     output.require(WAREHOUSE)
     schemas = {fact: ddl({**columns, "quarter": "string"}) for fact, columns in star.FACT_SCHEMAS.items()}
-    schemas = {GOLD_CSV: ddl(GOLD_TABLE.columns), "dim_date": None, **schemas}
+    schemas = {GOLD_CSV: ddl(gold_table(output).columns), "dim_date": None, **schemas}
     reads = (partial(output.read, name, schema, format_of(name)) for name, schema in schemas.items())
     tables = dict(zip(schemas, run_together(output.spark, *reads)))
-    return {GOLD: GOLD_TABLE.read(output), **read_dimensions(output), **tables}
+    return {GOLD: gold_table(output).read(output), **read_dimensions(output), **tables}
 
 
 def register_views(output: OutputFolder) -> None:

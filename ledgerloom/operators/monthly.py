@@ -1,6 +1,6 @@
 """The wide monthly table: choosing current rows, slicing, stacking and describing tracks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.formulas import array_of, derive, quoted, record, summarize
 from ledgerloom.functions.periods import quarter_label, quarter_start, shift_quarter
 from ledgerloom.sources.bucketed import is_bucketed_by
-from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER, TRACK, TRACK_LABELS, TRACK_MONTH
+from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER, MEMBER_COLUMN, TRACK, TRACK_LABELS, TRACK_MONTH
 
 DISTINCT_NOTES = "sort_array(collect_set(nullif(event_notes, '')))"
 
@@ -52,6 +52,19 @@ def track_slice(monthly: DataFrame, scenarios: Sequence[str], quarter: str | Non
     return chosen.where(f"month_start >= DATE '{first}' AND month_start < DATE '{following}'")
 
 
+def members_of(wide: DataFrame, prefixes: Sequence[str]) -> list[str]:
+    """The geos or functions that have a column with any of the ``prefixes``, in the order of the columns."""
+    found = map(MEMBER_COLUMN.fullmatch, wide.columns)
+    return list(dict.fromkeys(column["member"] for column in found if column and column["prefix"] in prefixes))
+
+
+def with_measures(wide: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Add, as nulls, those of the ``measures`` that the table lacks."""
+    present = {column.lower() for column in wide.columns}
+    absent = [measure for measure in measures if measure.lower() not in present]
+    return derive(wide, **dict.fromkeys(absent, "double(NULL)")) if absent else wide
+
+
 def unpivot_members(
     wide: DataFrame, keys: Sequence[str], member_column: str, members: Sequence[str], /, **values: str
 ) -> DataFrame:

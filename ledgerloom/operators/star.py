@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.formulas import array_of, derive, one_of, quoted, record, summarize
 from ledgerloom.functions.periods import date_key, period_columns
 from ledgerloom.operators.constraints import ForeignKey, NotNull, Rule, Unique
-from ledgerloom.operators.monthly import unpivot_members
+from ledgerloom.operators.monthly import members_of, unpivot_members, with_measures
 from ledgerloom.operators.statements import BALANCE_CHECK
 from ledgerloom.sources.schemas import doubles
 from ledgerloom.sources.tables import literal_table
@@ -24,8 +24,6 @@ from ledgerloom.vocabulary import (
     CASH_FLOW_MEASURES,
     DRIVER_MEASURES,
     ENTITY,
-    FUNCTIONS,
-    GEOS,
     PL_MEASURES,
     REVENUE_STREAMS,
     TRACK_LABELS,
@@ -160,22 +158,21 @@ def account_cells(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
     segment_of = " ".join(f"WHEN '{account}' THEN '{segment}'" for account, segment in SEGMENT_ACCOUNTS.items())
     amounts = attach_keys(monthly, dimensions).unpivot(_kept(monthly), list(ACCOUNTS), "account_code", "amount")
     amounts = derive(amounts, segment_code=f"CASE account_code {segment_of} END")
-    return _declared(_with_key(_with_key(amounts, dimensions, "account"), dimensions, "segment"), "fact_pl")
+    accounts = _with_key(amounts, dimensions, "account", ACCOUNTS)
+    return _declared(_with_key(accounts, dimensions, "segment", SEGMENT_ACCOUNTS.values()), "fact_pl")
 
 
 def fact_revenue(monthly: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Users, price, currency and ads revenue for each month and geo that has any of them."""
-    values = {"mau_millions": "mau_{}", "arpu": "arpu_{}", "fx_rate": "fx_{}", "ads_revenue": "adsrev_{}"}
-    geos = unpivot_members(attach_keys(monthly, dimensions), _kept(monthly), "geo_code", GEOS, **values)
-    return _declared(_with_key(geos.dropna("all", subset=list(values)), dimensions, "geo"), "fact_revenue")
+    geos = _by_member(monthly, dimensions, "geo", mau_millions="mau", arpu="arpu", fx_rate="fx", ads_revenue="adsrev")
+    return _declared(geos, "fact_revenue")
 
 
 def fact_headcount(monthly: DataFrame, dimensions: Dimensions, function_assumptions: DataFrame) -> DataFrame:
     """Heads and cash pay for each month and function that has either, with stock pay where the entity has a rate."""
-    values = {"headcount": "hc_{}", "cash_comp": "comp_{}"}
-    functions = unpivot_members(attach_keys(monthly, dimensions), _kept(monthly), "function_code", FUNCTIONS, **values)
-    rated = functions.dropna("all", subset=list(values)).join(function_assumptions, [*ENTITY, "function_code"], "left")
-    return _declared(_with_key(derive(rated, sbc="cash_comp * sbc_rate"), dimensions, "function"), "fact_headcount")
+    functions = _by_member(monthly, dimensions, "function", headcount="hc", cash_comp="comp")
+    rated = functions.join(function_assumptions, [*ENTITY, "function_code"], "left")
+    return _declared(derive(rated, sbc="cash_comp * sbc_rate"), "fact_headcount")
 
 
 def fact_statement(monthly: DataFrame, dimensions: Dimensions, fact: str) -> DataFrame:
@@ -243,10 +240,18 @@ def _scenario_keys(dimensions: Dimensions) -> DataFrame:
     return dimensions["dim_scenario"].selectExpr("scenario_code AS scenario", "scenario_key")
 
 
-def _with_key(rows: DataFrame, dimensions: Dimensions, dimension: str) -> DataFrame:
+def _by_member(monthly: DataFrame, dimensions: Dimensions, dimension: str, /, **prefixes: str) -> DataFrame:
+    """A keyed row per month and member that has any of the measures, each named with its prefix in the wide table."""
+    members = members_of(monthly, list(prefixes.values()))
+    wide = with_measures(monthly, (f"{prefix}_{member}" for prefix in prefixes.values() for member in members))
+    values = {measure: f"{prefix}_{{}}" for measure, prefix in prefixes.items()}
+    rows = unpivot_members(attach_keys(wide, dimensions), _kept(monthly), f"{dimension}_code", members, **values)
+    return _with_key(rows.dropna("all", subset=list(values)), dimensions, dimension, members)
+
+
+def _with_key(rows: DataFrame, dimensions: Dimensions, dimension: str, members: Iterable[str]) -> DataFrame:
     """Add a member's key. These codes come from column names, so one that is not listed is a setup error."""
     code, key = f"{dimension}_code", f"{dimension}_key"
-    members = {"geo": GEOS, "function": FUNCTIONS, "account": ACCOUNTS, "segment": SEGMENT_ACCOUNTS.values()}[dimension]
     listed = dimensions[f"dim_{dimension}"].where(one_of(code, members)).selectExpr(code, f"{key} AS listed_key")
     joined = rows.join(F.broadcast(listed), code, "left")
     unlisted = f"raise_error(concat('The {dimension} code list lacks ', {code}))"

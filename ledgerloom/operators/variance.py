@@ -11,17 +11,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import array_of, array_total, derive, quoted, record, summarize
-from ledgerloom.operators.monthly import in_month_order, track_slice, unpivot_members, with_quarter
+from ledgerloom.operators.monthly import (
+    in_month_order,
+    members_of,
+    track_slice,
+    unpivot_members,
+    with_measures,
+    with_quarter,
+)
 from ledgerloom.vocabulary import (
     ACTUAL,
     BASE_PLAN,
     ENTITY,
     ENTITY_MONTH,
     ENTITY_QUARTER,
-    GEO_MEASURES,
     GEO_PREFIXES,
-    GEOS,
-    MEMBER_COLUMN,
     TRACK_MONTH,
     TRACK_QUARTER,
 )
@@ -66,8 +70,7 @@ class Bridge:
 
     def members(self, monthly: DataFrame) -> list[str]:
         """The members that a wide table has an amount for, in the order of its columns."""
-        found = map(MEMBER_COLUMN.fullmatch, monthly.columns)
-        return [column["member"] for column in found if column and column["prefix"] == self.amount]
+        return members_of(monthly, [self.amount])
 
     def aggregates(self, suffix: str = "") -> dict[str, str]:
         """What the bridge needs from a member's months: the sum of the amount and means of the other columns."""
@@ -145,9 +148,11 @@ def side_by_side(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
 def align_tracks(monthly: DataFrame, actual: str = ACTUAL, plan: str = BASE_PLAN) -> DataFrame:
     """Users, price, currency and ads revenue of both tracks for each month and geo that either track reports."""
     figures = {f"{prefix}_{side}": f"{side}.{prefix}_{{}}" for prefix in GEO_PREFIXES for side in ("actual", "plan")}
-    paired = side_by_side(monthly, ENTITY_MONTH, GEO_MEASURES, actual, plan)
+    geos = members_of(monthly, GEO_PREFIXES)
+    measures = [f"{prefix}_{geo}" for geo in geos for prefix in GEO_PREFIXES]
+    paired = side_by_side(with_measures(monthly, measures), ENTITY_MONTH, measures, actual, plan)
     aligned = derive(
-        unpivot_members(paired, ENTITY_MONTH, "geo", GEOS, **figures),
+        unpivot_members(paired, ENTITY_MONTH, "geo", geos, **figures),
         in_actual="coalesce(mau_actual, arpu_actual, fx_actual, adsrev_actual) IS NOT NULL",
         in_plan="coalesce(mau_plan, arpu_plan, fx_plan, adsrev_plan) IS NOT NULL",
         presence="CASE WHEN in_actual AND in_plan THEN 'both' WHEN in_actual THEN 'actual_only' ELSE 'plan_only' END",
@@ -285,9 +290,7 @@ def _paired_quarters(
 def _with_all_inputs(monthly: DataFrame, bridges: Sequence[Bridge]) -> DataFrame:
     """A member that has an amount column but lacks another has nulls there, which leaves its variance unexplained."""
     needed = (f"{name}_{member}" for bridge in bridges for member in bridge.members(monthly) for name in bridge.inputs)
-    present = {column.lower() for column in monthly.columns}
-    absent = [column for column in needed if column.lower() not in present]
-    return derive(monthly, **dict.fromkeys(absent, "double(NULL)")) if absent else monthly
+    return with_measures(monthly, needed)
 
 
 def _bridge_rows(monthly: DataFrame, bridge: Bridge, actual: str, plan: str) -> DataFrame:

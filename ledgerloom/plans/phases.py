@@ -94,7 +94,7 @@ def steered_drivers(assumptions: Assumptions, changes: DataFrame, months: int =
         pair_with_entities(members, resolve_knobs(changes, "plan_month")),
         yearly_rate=f"if(driver = 'arpu', {drivers.price_rate('own_rate')}, {hiring})",
     )
-    openings = rates.select(*DRIVER, "opening", "own_rate").distinct()
+    openings = pair_with_entities(members, changes.select("scenario").distinct())
     unsteered = openings.selectExpr(*DRIVER, "own_rate AS yearly_rate")
     return compound_growth(openings, rates.unionByName(unsteered, allowMissingColumns=True), DRIVER, months)
 

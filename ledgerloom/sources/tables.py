@@ -20,9 +20,8 @@ class InputError(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. Monthly submissions may also have further geos and functions."""
-    path, undeclared = _checked_path(spark, data_dir, name)
-    further = filter(MEMBER_COLUMN.fullmatch, undeclared) if name == "monthly_financials" else ()
-    return spark.read.schema(ddl(INPUT_SCHEMAS[name] | doubles(*further))).parquet(path)
+    path, schema = _checked_source(spark, data_dir, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -32,11 +31,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read an input table as a stream of arriving files, with its declared schema."""
-    path, _ = _checked_path(spark, data_dir, name, may_be_empty=True)
+    path, schema = _checked_source(spark, data_dir, name, may_be_empty=True)
     if not files.is_folder(spark, path):
         # A file stream starts from a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(INPUT_SCHEMAS[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Mapping]) -> DataFrame:
@@ -45,16 +44,17 @@ def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequenc
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def _checked_path(spark: SparkSession, data_dir: str, name: str, may_be_empty: bool = False) -> tuple[str, list[str]]:
-    """The table's path and its undeclared columns. It must hold the declared ones, which Spark would read as nulls."""
-    path = f"{data_dir}/{name}.parquet"
+def _checked_source(spark: SparkSession, data_dir: str, name: str, may_be_empty: bool = False) -> tuple[str, str]:
+    """The table's path and schema, once it proves to have every declared column: Spark reads an absent one as null."""
+    path, declared = f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name]
     try:
         stored = {column.lower(): column for column in spark.read.parquet(path).columns}
     except AnalysisException as error:
         if may_be_empty and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return path, []
+            return path, ddl(declared)
         raise InputError(f"Table {name} cannot be read from {path}") from error
-    missing = [column for column in INPUT_SCHEMAS[name] if column not in stored]
+    missing = [column for column in declared if column not in stored]
     if missing:
         raise InputError(f"Table {name} at {path} lacks the columns {', '.join(missing)}")
-    return path, [column for folded, column in stored.items() if folded not in INPUT_SCHEMAS[name]]
+    undeclared = (stored[column] for column in stored if column not in declared and name == "monthly_financials")
+    return path, ddl(declared | doubles(*filter(MEMBER_COLUMN.fullmatch, undeclared)))

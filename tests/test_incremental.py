@@ -11,7 +11,7 @@ from ledgerloom.session import run_together
 from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
 from ledgerloom.sources.tables import read_table
 from tests import rows
-from tests.compare import assert_same_rows, keyed
+from tests.compare import assert_same_rows, column, keyed
 from tests.faults import Stopped, stop_during_swap
 
 LATE_OLD_VERSION = rows.submission(0, revenue=-1)
@@ -19,7 +19,11 @@ STORED = [rows.submission(0, revenue=1), rows.submission(3, revenue=2, tax=5, ma
 RESTATED = rows.submission(3, revenue=20, hc_research=1, comp_research=8)
 # Month 24 of the base plan has so far only been projected.
 BATCH = [LATE_OLD_VERSION, RESTATED, RESTATED, rows.submission(24, "base_plan", revenue=9), rows.submission(9, "draft")]
-ASSUMPTIONS = {"entity_assumptions": [rows.entity()], "function_assumptions": [rows.function("research", sbc_rate=0.5)]}
+TABLES = {
+    "entity_assumptions": [rows.entity()],
+    "function_assumptions": [rows.function("research", sbc_rate=0.5)],
+    "code_lists": [*rows.code_lists(), {"code": "mena", "list_name": "geo", "sort_order": 9}],
+}
 
 
 def contents(output: OutputFolder) -> dict:
@@ -31,7 +35,7 @@ def contents(output: OutputFolder) -> dict:
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("warehouses")
-    data_dir = rows.data_folder(folder / "in", monthly_financials=STORED + BATCH, **ASSUMPTIONS)
+    data_dir = rows.data_folder(folder / "in", monthly_financials=STORED + BATCH, **TABLES)
     earlier = rows.frame(spark, "monthly_financials", STORED)
     run_together(
         spark,
@@ -105,6 +109,16 @@ def test_sql_sees_a_merge_at_once_and_the_facts_only_when_they_have_caught_up(sp
     assert "20.0|" in capsys.readouterr().out
 
 
+def test_a_geo_that_first_appears_in_a_batch_reaches_gold_its_copy_and_the_star(spark, built, output):
+    batch = rows.frame(spark, "monthly_financials", [rows.submission(6, mau_eu=1)]).selectExpr("*", "4D AS adsrev_mena")
+    incremental.load_submissions(output, batch, read_table(spark, str(built / "in"), "function_assumptions"))
+    tables = warehouse.read_warehouse(output)
+    for name in (gold.GOLD, gold.GOLD_CSV):
+        assert column(tables[name].where("scenario = 'actual'"), "adsrev_mena") == [None, None, None, 4]
+    revenue = tables["fact_revenue"].join(tables["dim_geo"], "geo_key").where("date_key = 20240701")
+    assert sorted(revenue.select("geo_code", "ads_revenue").collect()) == [("eu", None), ("mena", 4)]
+
+
 def test_the_audit_command_fails_on_a_planted_orphan(spark, output, capsys):
     orphan = "SELECT 1L AS entity_id, 20240101 AS date_key, 77 AS scenario_key"
     spark.sql(orphan).write.parquet(output.path("fact_drivers/quarter=2024-Q1"), mode="append")
