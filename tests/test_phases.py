@@ -70,6 +70,18 @@ def test_levels_reached_in_a_phase_carry_on_after_it(spark, tmp_path):
     assert figures("venture", "new_geo_revenue", 5, 6, 16, 26, 35) == [0, 0, 9.5e6, 19e6, 19e6]
 
 
+def test_given_phases_take_the_place_of_the_default_one(spark, tmp_path):
+    data_dir = rows.data_folder(
+        tmp_path,
+        entity_assumptions=[rows.entity()],
+        function_assumptions=[rows.function("research", heads=100, growth=0.21)],
+        scenario_library=[rows.what_if(code, headcount_freeze=True) for code in ("early", "never")],
+    )
+    grown = planning.compound_growth(spark, data_dir, holds=[{"scenario": "early", "last_month": 29}])
+    levels = dict(grown.where("plan_month = 35").select("scenario", "level").collect())
+    assert levels == pytest.approx({"early": 110, "never": 100 * 1.21**3})
+
+
 def test_a_knob_may_take_another_value_in_any_month(spark, tmp_path):
     data_dir = rows.data_folder(tmp_path, entity_assumptions=[rows.entity()], geo_assumptions=[rows.geo("eu", 1, 1)])
     factors = {1: 2, 2: 3, 3: 0.5}
