@@ -2,13 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators import allocation, ledger
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.operators import allocated_books, allocation, ledger
+from ledgerloom.sources.outputs import WRITING, OutputFolder
+from ledgerloom.vocabulary import BALANCE_MEASURES, CASH_FLOW_MEASURES, ENTITY_MONTH
 
 FUNCTION_TOTALS = "function_totals"
 JOURNAL = "allocation_journal"
 LINE_TOTALS = "cost_line_totals"
 UNBALANCED_POOLS = "unbalanced_pools"
+STATEMENTS = "allocated_statements"
+STATEMENT_COLUMNS = (
+    *ENTITY_MONTH,
+    *("revenue", "cogs", "gross_profit", "rnd_expense", "snm_expense", "gna_expense", "opex", "operating_income"),
+    *("platform_revenue", "frontier_revenue", "platform_operating_income", "frontier_operating_income"),
+    *("interest_income", "tax", "net_income", *CASH_FLOW_MEASURES),
+    *(*BALANCE_MEASURES, "balance_check", "unallocated"),
+)
 
 
 def booked_pools(output: OutputFolder, entries: DataFrame, entity_assumptions: DataFrame) -> DataFrame:
@@ -17,8 +26,37 @@ def booked_pools(output: OutputFolder, entries: DataFrame, entity_assumptions: D
 
 
 def write_allocation(output: OutputFolder, pools: DataFrame, weights: DataFrame) -> dict[str, DataFrame]:
-    """Store the journal, then the line totals and unbalanced pools made from it, and return all three as read back."""
+    """Store the journal, then the line totals and unbalanced pools made from it, and return all three as read back.
+
+    Statements that were made from an earlier journal can no longer be read until they are made again.
+    """
+    if output.was_started(STATEMENTS):
+        output.record(STATEMENTS, WRITING)
     with output.step("allocation"):
         journal = output.write(JOURNAL, allocation.allocate(pools, weights))
         reports = {LINE_TOTALS: allocation.line_totals(journal), UNBALANCED_POOLS: allocation.unbalanced_pools(journal)}
         return {JOURNAL: journal, **output.write_all(reports)}
+
+
+def close_by_allocation(
+    output: OutputFolder,
+    entries: DataFrame,
+    entity_assumptions: DataFrame,
+    weights: DataFrame,
+    further_pools: DataFrame | None = None,
+    line_groups: DataFrame | None = None,
+) -> DataFrame:
+    """Store the allocation and the statements that follow from its journal, and return those as read back.
+
+    An entity's books run from its first to its last month with an entry or a further pool. The raw lines are read once.
+    """
+    totals = output.write(FUNCTION_TOTALS, ledger.function_totals(entries))
+    if further_pools is None:
+        pools = allocation.ledger_pools(totals, entity_assumptions)
+    else:
+        further_pools = allocated_books.dated_pools(further_pools)
+        totals = allocated_books.covering(totals, further_pools)
+        pools = allocation.ledger_pools(totals, entity_assumptions).union(further_pools)
+    journal = write_allocation(output, pools, weights)[JOURNAL]
+    months = allocated_books.allocated_statements(totals, entity_assumptions, journal, line_groups)
+    return output.write(STATEMENTS, months.select(*STATEMENT_COLUMNS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import close
-from ledgerloom.jobs.allocation import JOURNAL, booked_pools, write_allocation
+from ledgerloom.jobs.allocation import JOURNAL, booked_pools, close_by_allocation, write_allocation
 from ledgerloom.operators import allocation, ledger, retention, statements
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
@@ -40,17 +40,32 @@ def allocation_journal(
 
     The two paths may name Parquet tables of further pools, and of weights that take the place of the policies'.
     """
-    tables = ("ledger_entries", "entity_assumptions", "function_assumptions")
-    entries, entities, functions = read_tables(spark, data_dir, *tables)
+    entries, entities, weights = _allocation_inputs(spark, data_dir, weights_path)
     output = OutputFolder(spark, output_dir)
-    pools, weights = booked_pools(output, entries, entities), allocation.policy_weights(entities, functions)
+    pools = booked_pools(output, entries, entities)
     if pools_path:
         pools = pools.union(spark.read.parquet(pools_path).select(*allocation.POOL_COLUMNS))
-    if weights_path:
-        weights = allocation.override_weights(weights, spark.read.parquet(weights_path))
     return write_allocation(output, pools, weights)[JOURNAL]
 
 
+def allocated_statements(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pools_path: str | None = None,
+    weights_path: str | None = None,
+    lines_path: str | None = None,
+) -> DataFrame:
+    """The three monthly statements with every cost taken from the allocation journal, which is stored beside them.
+
+    The paths may name Parquet tables of further pools, of weights that take the place of the policies', and of the
+    ``statement_line`` that each further ``pl_line`` is reported under.
+    """
+    inputs = _allocation_inputs(spark, data_dir, weights_path)
+    pools, line_groups = (spark.read.parquet(path) if path else None for path in (pools_path, lines_path))
+    return close_by_allocation(OutputFolder(spark, output_dir), *inputs, pools, line_groups)
+
+
 def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's monthly income statement, down to operating income."""
     lines = ("revenue", "cogs", "gross_profit", "rnd_expense", "snm_expense", "gna_expense", "opex", "operating_income")
@@ -95,6 +110,15 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.customer_retention(read_table(spark, data_dir, "ledger_entries"))
 
 
+def _allocation_inputs(spark: SparkSession, data_dir: str, weights_path: str | None) -> tuple[DataFrame, ...]:
+    tables = ("ledger_entries", "entity_assumptions", "function_assumptions")
+    entries, entities, functions = read_tables(spark, data_dir, *tables)
+    weights = allocation.policy_weights(entities, functions)
+    if weights_path:
+        weights = allocation.override_weights(weights, spark.read.parquet(weights_path))
+    return entries, entities, weights
+
+
 def _entries_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     entries, *assumptions = read_tables(spark, data_dir, "ledger_entries", "entity_assumptions", "function_assumptions")
     return entries, statements.entity_terms(*assumptions)
