@@ -1,5 +1,7 @@
 """Dated events that bend an entity's drivers, turned into a multiplier for every planning month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEOS, PLAN_MONTHS
 # The members that each kind of event can name. A subscription event always concerns the whole entity.
 KIND_MEMBERS = {"demand_miss": GEOS, "fx_shock": GEOS, "hiring_overrun": FUNCTIONS, "cloud_upside": ("all",)}
 LASTING_KINDS = ("demand_miss", "hiring_overrun")
+# Stands for the member that a row is about, where members are rows.
+OWN_MEMBER = "own"
 ADJUSTED_DRIVER = (*ENTITY, "kind", "member_code")
 PLANNED_MONTH = "add_months(make_date(start_year, 1, 1), plan_month)"
 
@@ -18,7 +22,7 @@ def adjustment_factors(adjustments: DataFrame, months: int = PLAN_MONTHS) -> Dat
 
     Price and headcount events stay in force from their month on; currency and subscription events last one month.
     """
-    return _schedules(adjustments, months).selectExpr(*ADJUSTED_DRIVER, "inline_outer(schedule)")
+    return _schedules(_usable(adjustments), months).selectExpr(*ADJUSTED_DRIVER, "inline_outer(schedule)")
 
 
 def adjustment_notes(adjustments: DataFrame, entities: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
@@ -48,7 +52,20 @@ def apply_adjustments(entities: DataFrame, adjustments: DataFrame, months: int =
         for kind, members in KIND_MEMBERS.items()
         for member in members
     }
-    return entities.join(summarize(_schedules(adjustments, months), ENTITY, **factors), list(ENTITY), "left")
+    return entities.join(summarize(_schedules(_usable(adjustments), months), ENTITY, **factors), list(ENTITY), "left")
+
+
+def apply_member_adjustments(
+    members: DataFrame, code: str, adjustments: DataFrame, kinds: Sequence[str], months: int = PLAN_MONTHS
+) -> DataFrame:
+    """Give each member's row the monthly factors of those ``kinds``, for ``factor_of(kind, OWN_MEMBER)`` to read.
+
+    An event applies if it names the member in column ``code``, whether or not that is a declared one.
+    """
+    events = adjustments.where(f"magnitude IS NOT NULL AND {one_of('kind', kinds)}")
+    factors = {f"{kind}_{OWN_MEMBER}": f"first(schedule.factor) FILTER (WHERE kind = '{kind}')" for kind in kinds}
+    by_member = summarize(_schedules(events, months), (*ENTITY, "member_code"), **factors)
+    return members.join(by_member.withColumnRenamed("member_code", code), [*ENTITY, code], "left")
 
 
 def factor_of(kind: str, member: str = "all") -> str:
@@ -62,14 +79,14 @@ def _applicable() -> str:
     return f"(magnitude IS NOT NULL AND (kind = 'cloud_upside' OR {fits}))"
 
 
-def _usable(adjustments: DataFrame, months: int) -> DataFrame:
-    usable = adjustments.where(f"plan_month BETWEEN 0 AND {months - 1} AND {_applicable()}")
-    return derive(usable, member_code="if(kind = 'cloud_upside', 'all', member_code)")
+def _usable(adjustments: DataFrame) -> DataFrame:
+    return derive(adjustments.where(_applicable()), member_code="if(kind = 'cloud_upside', 'all', member_code)")
 
 
 def _schedules(adjustments: DataFrame, months: int) -> DataFrame:
     """One row per adjusted driver. Events are multiplied per month first, so a row holds at most ``months`` of them."""
-    events = _usable(adjustments, months).select("adjustment_id", *ADJUSTED_DRIVER, "plan_month", "magnitude")
+    planned = adjustments.where(f"plan_month BETWEEN 0 AND {months - 1}")
+    events = planned.select("adjustment_id", *ADJUSTED_DRIVER, "plan_month", "magnitude")
     by_month = events.distinct().groupBy(*ADJUSTED_DRIVER, "plan_month").agg(
         F.product(F.expr("1 + magnitude")).alias("factor"), F.expr("int(count(*)) AS events")
     )

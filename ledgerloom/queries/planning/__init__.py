@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.formulas import derive
 from ledgerloom.functions.periods import period_columns
-from ledgerloom.operators.monthly import unpivot_members
 from ledgerloom.operators.scenarios import scenario_compare
-from ledgerloom.operators.statements import with_functions
-from ledgerloom.plans import adjustments, calibration, drivers, phases, projection, risk, scenarios, sensitivity
+from ledgerloom.plans import (
+    adjustments,
+    calibration,
+    drivers,
+    members,
+    phases,
+    projection,
+    risk,
+    scenarios,
+    sensitivity,
+)
 from ledgerloom.queries.inputs import current_months, projected_months
 from ledgerloom.sources.tables import literal_table, read_table, read_tables
-from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEO_PREFIXES, GEOS, PLAN_MONTHS, TRACK
+from ledgerloom.vocabulary import ENTITY, PLAN_MONTHS, TRACK
 
 TRACK_PLAN_MONTH = (*TRACK, "plan_month")
 # The first and last month in which a what-if holds if no phases are given: for a year, from half a year in.
@@ -21,7 +29,6 @@ DEFAULT_PHASE = (6, 17)
 # How each optional input table is attached to the entities' rows.
 ATTACHMENTS = {
     "geo_assumptions": drivers.with_geos,
-    "function_assumptions": with_functions,
     "plan_adjustments": adjustments.apply_adjustments,
 }
 
@@ -50,9 +57,8 @@ def adjustment_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected users, price, currency and ads revenue by geo."""
-    months = derive(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"), **drivers.USAGE_REVENUE)
-    figures = {prefix: f"{prefix}_{{}}" for prefix in GEO_PREFIXES}
-    return unpivot_members(months, TRACK_PLAN_MONTH, "geo", GEOS, **figures).where("mau IS NOT NULL")
+    geos = members.geo_plan(*_member_inputs(spark, data_dir, "geo_assumptions"))
+    return geos.select(*TRACK_PLAN_MONTH, "geo", *members.GEO_DRIVERS)
 
 
 def marketing_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +92,8 @@ def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headcount_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected heads, cash pay and stock pay by function."""
-    months = _planning_months(spark, data_dir, "function_assumptions", "plan_adjustments")
-    staffed = derive(months, **drivers.HEADCOUNT_PLAN)
-    figures = {"headcount": "hc_{}", "cash_comp": "comp_{}", "sbc": "sbc_{}"}
-    functions = unpivot_members(staffed, TRACK_PLAN_MONTH, "function_code", FUNCTIONS, **figures)
-    return functions.where("headcount IS NOT NULL")
+    functions = members.function_plan(*_member_inputs(spark, data_dir, "function_assumptions"))
+    return functions.select(*TRACK_PLAN_MONTH, "function_code", *members.FUNCTION_DRIVERS)
 
 
 def variable_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +108,12 @@ def three_statement_plan(spark: SparkSession, data_dir: str, months: int = PLAN_
     return projected_months(spark, data_dir, months)
 
 
+def member_plan(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -> DataFrame:
+    """The projected drivers and statements from every geo and function that the assumptions name, declared or not."""
+    library = scenarios.with_base_plan(read_table(spark, data_dir, "scenario_library"))
+    return members.member_plan(projection.Assumptions.read(spark, data_dir), library, months)
+
+
 def phased_scenario_plan(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None = None) -> DataFrame:
     """What-ifs that start and end, through all three statements, and what is left of them against the base plan.
 
@@ -180,6 +189,12 @@ def _planning_months(spark: SparkSession, data_dir: str, *attached: str) -> Data
     return projection.planning_months(entities, scenarios.with_base_plan(library), **drivers.CUSTOMER_ROLLFORWARD)
 
 
+def _member_inputs(spark: SparkSession, data_dir: str, member_table: str) -> list[DataFrame]:
+    names = ("entity_assumptions", member_table, "plan_adjustments", "scenario_library")
+    *tables, library = read_tables(spark, data_dir, *names)
+    return [*tables, scenarios.with_base_plan(library)]
+
+
 def _phased_library(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None) -> tuple[DataFrame, DataFrame]:
     library = read_table(spark, data_dir, "scenario_library")
     if holds is None:
