@@ -1,8 +1,10 @@
 """Language identification: decoding, spans, scripts and held-out accuracy."""
 
 import random
+import unicodedata
 import zlib
-from itertools import product
+from collections import Counter
+from itertools import groupby, product
 from string import ascii_lowercase
 
 import numpy as np
@@ -10,6 +12,7 @@ import pytest
 
 from ledgerloom.llm import language, queries
 from ledgerloom.llm.language import identify_languages, train_language_model, viterbi
+from ledgerloom.llm.text import folded_word_character, hash_bucket
 from tests.compare import keyed, records
 from tests.llm.corpus import documents, prose, sample_rows
 
@@ -25,6 +28,69 @@ def identities(spark, model, *texts) -> list[dict]:
     return records(identify_languages(documents(spark, enumerate(texts)), model), "doc_id")
 
 
+def plain_words(text: str) -> list[tuple[str, np.ndarray]]:
+    """Each word's script, and the buckets of the three n-grams around each of its letters."""
+    names = [unicodedata.name(each).split()[0] if unicodedata.category(each)[0] in "LM" else "" for each in text]
+    letters, words = [*(folded_word_character(each) if name else 0 for each, name in zip(text, names)), 0], []
+    for script, places in groupby(range(len(text)), names.__getitem__):
+        pairs = {at: letters[at] << 21 | letters[at - 1] for at in places}
+        codes = [code for at, pair in pairs.items() for code in (letters[at], pair, pair << 21 | letters[at + 1])]
+        words += [(script, hash_bucket(np.array(codes, np.uint64), language.BUCKET_BITS))] if script else []
+    return words
+
+
+def plain_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
+    """The textbook Viterbi algorithm on scores by word and language."""
+    switches, worth, pointers = penalty * (1 - np.eye(scores.shape[1])), scores[0], []
+    for word in scores[1:]:
+        pointers.append((worth - switches).argmax(axis=1))
+        worth = (worth - switches).max(axis=1) + word
+    labels = [worth.argmax()]
+    for before in reversed(pointers):
+        labels.append(before[labels[-1]])
+    return np.array(labels[::-1])
+
+
+def plain_identities(training: list[tuple[str, str]], texts: list[str]) -> list[tuple[str, float]]:
+    """Each text's language and score under a dense, smoothed n-gram model that is counted word by word."""
+    labelled = Counter(lang for _, lang in training)
+    langs, counts = sorted(labelled), np.zeros((len(labelled), language.BUCKETS))
+    scripts = [Counter() for _ in langs]
+    for text, lang in training:
+        for script, buckets in plain_words(text):
+            np.add.at(counts[langs.index(lang)], buckets, 1)
+            scripts[langs.index(lang)][script] += 1
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    logs = np.log(0.99 * shares + 0.01 * (shares.sum(axis=0) + 1 / language.BUCKETS) / (len(langs) + 1))
+
+    def identity(text: str) -> tuple[str, float]:
+        if not (words := plain_words(text)):
+            return "und", 0.0
+        allowed = [[own[script] >= 0.01 * own.total() for own in scripts] for script, _ in words]
+        scores = np.where(allowed, [logs[:, buckets].sum(axis=1) / 3 for _, buckets in words], language.RULED_OUT)
+        scores[0] += np.log([labelled[lang] + 1 for lang in langs])
+        labels = plain_labels(scores, 12.0)
+        letters = np.bincount(labels, [len(buckets) for _, buckets in words])
+        main = letters.argmax()
+        evidence = scores[labels == main].sum(axis=0)
+        return langs[main], letters[main] / letters.sum() / np.exp(evidence - evidence[main]).sum()
+
+    return list(map(identity, texts))
+
+
+def test_the_query_agrees_with_counting_and_decoding_word_by_word(spark, tmp_path):
+    mixed = [f"{prose(n, n % 7 + 1)} {prose(n, n % 5 + 1, 'bb')} {prose(n, n % 3 + 1, 'cc')}" for n in range(60)]
+    unlabelled = [*mixed, *mixed[:2], None, "", "12 + 3", prose(7, 3000, "bb").upper()]
+    rows = [*TRAINING, *((number, text, None) for number, text in enumerate(unlabelled, 100))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    training = [(text, lang) for number, text, lang in TRAINING if zlib.crc32(b"%d" % number) % 5]
+    langs, scores = zip(*plain_identities(training, [text or "" for _, text, _ in rows]))
+    found = records(queries.document_languages(spark, str(tmp_path)), "doc_id")
+    assert tuple(row["lang_pred"] for row in found) == langs
+    assert [row["score"] for row in found] == pytest.approx(scores, abs=1e-4)
+    assert sum(0.3 < score < 0.9 for score in scores) > 30
+
+
 @pytest.mark.parametrize("window", [1, 3, 1024])
 def test_decoding_finds_the_best_of_all_labellings(monkeypatch, window):
     monkeypatch.setattr(language, "VITERBI_WINDOW", window)
