@@ -3,7 +3,7 @@
 No radius suits all data, so each query finds its own. Whatever could still beat its k-th best so far has a smaller
 angle to it, and the radius is the number of bits in which the code of such a vector is unlikely to differ. Queries
 first search the few rows whose codes begin like their own. Where true neighbours are near, that leaves a small radius
-for the search of all shards, and a shard then costs a query a few look-ups. Where vectors have no near neighbours,
+for the search of the whole index, in which a query then visits a few buckets. Where vectors have no near neighbours,
 the radius stays wide and the cost nears that of comparing all codes.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.binary_codes import CODE_BITS, FLIP_CHANCES, Hasher, MultiIndex, learn_hasher, radii_by_chance
+from ledgerloom.llm.code_routing import TILE, tiles
 from ledgerloom.llm.grouping import SaltedGroups
 from ledgerloom.llm.storage import stored
 from ledgerloom.llm.vectors import as_matrix, common_length, is_finite
@@ -77,9 +78,8 @@ def nearest_neighbours(
     nearby = stored(search.within(_cells(index, asked.withColumn("floor", F.lit(-math.inf))), "cell", "piece"))
     floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
     floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
-    asked = asked.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
-    shards, blocks = (max(math.ceil(count / block_rows), 1) for count in (index.size, asked.count()))
-    anywhere = search.within(_tiles(_contenders(index.rows, k), shards, asked, blocks), "shard", "block")
+    asked = stored(search.with_radii(asked.join(floors, "vec_id", "left").fillna({"floor": -math.inf})))
+    anywhere = search.within(tiles(_contenders(index.rows, k), index.size, asked, block_rows), *TILE)
 
     rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return nearby.union(anywhere).selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()
@@ -122,15 +122,30 @@ class Search:
     k: int
     radii: np.ndarray
 
+    def with_radii(self, asked: DataFrame) -> DataFrame:
+        """Add the ``radius`` in which each query expects the codes of the rows that reach its ``floor``."""
+
+        def radii(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            spreads = self._spreads(Directions(vectors, len(self.hasher.centre)))
+            return pa.array(self._radii(spreads, floors.to_numpy()))
+
+        return asked.withColumn("radius", F.arrow_udf(radii, "long")("vector", "floor"))
+
     def within(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The best hits in each group. Its queries are the rows with a ``floor``, the score that a hit must reach."""
         groups = spread_evenly(rows, keys).groupBy(*keys)
         return groups.applyInArrow(lambda group: self._search_group(group), from_arrow_schema(HITS))
 
+    def _spreads(self, asked: Directions) -> np.ndarray:
+        return np.linalg.norm(asked.units() - self.hasher.centre, axis=1)
+
+    def _radii(self, spreads: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        return self.radii[FLIP_CHANCES.searchsorted(self.hasher.flip_chances(spreads, floors))]
+
     def _search_group(self, group: pa.Table) -> pa.Table:
         is_query, length = group["floor"].is_valid(), len(self.hasher.centre)
         asked, rows = CodedRows(group.filter(is_query), length), CodedRows(group.filter(pc.invert(is_query)), length)
-        tables, spreads = MultiIndex(rows.codes), np.linalg.norm(asked.units() - self.hasher.centre, axis=1)
+        tables, spreads = MultiIndex(rows.codes), self._spreads(asked)
         turns = np.array_split(np.arange(len(asked.ids)), len(asked.ids) // QUERIES_AT_ONCE + 1)
         return pa.Table.from_batches([self._hits(asked, active, spreads, rows, tables) for active in turns], HITS)
 
@@ -140,8 +155,7 @@ class Search:
         """Probe outwards for the ``active`` queries until each has covered its radius, which every hit may shrink."""
         query, row, score = np.empty(0, int), np.empty(0, int), np.empty(0)
         for step in range(CODE_BITS + 1):
-            chances = self.hasher.flip_chances(spreads[active], asked.floors[active])
-            radii = self.radii[FLIP_CHANCES.searchsorted(chances)]
+            radii = self._radii(spreads[active], asked.floors[active])
             active, radii = active[radii >= step], radii[radii >= step]
             if not len(active):
                 break
@@ -187,14 +201,3 @@ def _contenders(rows: DataFrame, k: int) -> DataFrame:
     """
     place = "dense_rank() OVER (PARTITION BY xxhash64(vector), xxhash64(1, vector) ORDER BY vec_id)"
     return rows.withColumn("place", F.expr(place)).where(F.col("place") <= k + 1).drop("place")
-
-
-def _tiles(rows: DataFrame, shards: int, asked: DataFrame, blocks: int) -> DataFrame:
-    """Each ``shard`` of the rows together with each ``block`` of the queries. Both are dealt by id, and so are even."""
-
-    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        place, partners = f"int(pmod(xxhash64(vec_id), {own_count}))", f"explode(sequence(0, {other_count - 1}))"
-        return side.selectExpr("*", f"{place} AS {own}", f"{partners} AS {other}")
-
-    by_shard, by_block = dealt(rows, "shard", shards, "block", blocks), dealt(asked, "block", blocks, "shard", shards)
-    return by_shard.unionByName(by_block, allowMissingColumns=True)
