@@ -18,7 +18,8 @@ from ledgerloom.jobs.gold import (
 )
 from ledgerloom.operators import star
 from ledgerloom.operators.monthly import fill_with_projection
-from ledgerloom.plans.projection import Assumptions, three_statement_plan
+from ledgerloom.plans.members import complete_plan
+from ledgerloom.plans.projection import Assumptions
 from ledgerloom.plans.scenarios import with_base_plan
 from ledgerloom.session import run_together
 from ledgerloom.sources.outputs import IncompleteOutputError, OutputFolder
@@ -102,7 +103,7 @@ def build_warehouse(output: OutputFolder, data_dir: str, submissions: DataFrame
     spark = output.spark
     assumptions = Assumptions.read(spark, data_dir)
     submitted, library, codes = read_tables(spark, data_dir, "monthly_financials", "scenario_library", "code_lists")
-    projected = three_statement_plan(assumptions, with_base_plan(library))
+    projected = complete_plan(assumptions, with_base_plan(library))
     monthly = fill_with_projection(submitted if submissions is None else submissions, projected)
 
     with output.step(WAREHOUSE):

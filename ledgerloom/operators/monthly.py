@@ -88,13 +88,15 @@ def stack_tracks(tracks_by_origin: Mapping[str, DataFrame], scenario_library: Da
 def fill_with_projection(submissions: DataFrame, projected: DataFrame) -> DataFrame:
     """The current submissions, plus the projected months that nobody has submitted, with the submissions' columns.
 
-    Submitted months meet the projection as one short list per track, so its wide rows stay where they were made.
+    The columns of geos and functions that are only planned are kept too. Submitted months meet the projection as one
+    short list per track, so its wide rows stay where they were made.
     """
     covered = summarize(submissions, TRACK, submitted_months="collect_set(month_start)")
     open_months = projected.join(covered, list(TRACK), "left").where(
         "submitted_months IS NULL OR NOT array_contains(submitted_months, month_start)"
     )
-    return current_rows(submissions).unionByName(open_months, allowMissingColumns=True).selectExpr(*submissions.columns)
+    submitted = with_measures(current_rows(submissions), filter(MEMBER_COLUMN.fullmatch, projected.columns))
+    return submitted.unionByName(open_months, allowMissingColumns=True).selectExpr(*submitted.columns)
 
 
 def gold_catalog(monthly: DataFrame) -> DataFrame:

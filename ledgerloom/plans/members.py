@@ -1,47 +1,43 @@
 """Projections in which geos and functions are rows, so an entity plans for any that its assumptions name.
 
-The wide plan has columns for the declared members only. Here a further member is one more row of assumptions, which
-dated events and hiring multipliers can name like any other, and Spark's plan is the same however many there are.
+``plans.projection`` has columns for the declared members only. Here a further member is one more row of assumptions,
+which dated events and hiring multipliers can name like any other, and Spark's plan is the same however many there are.
 
 Members meet their events and scenarios, and are partitioned by track, before any month is made. Their months are then
 added up where they lie, so no month crosses the network.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.formulas import derive, summarize, with_defaults
+from ledgerloom.functions.formulas import derive, one_of, quoted, summarize, with_defaults
+from ledgerloom.functions.scan import Balance, scan_packed
 from ledgerloom.operators.statements import with_policies
 from ledgerloom.plans import drivers
 from ledgerloom.plans.adjustments import OWN_MEMBER, apply_adjustments, apply_member_adjustments, factor_of
-from ledgerloom.plans.growth import steady_growth
-from ledgerloom.plans.projection import PLAN_MEASURES, Assumptions, project_statements
-from ledgerloom.plans.scenarios import expand_scenarios, pair_with_entities, resolve_knobs
+from ledgerloom.plans.growth import running_growth, steady_growth
+from ledgerloom.plans.projection import PLAN_MEASURES, Assumptions, project_statements, three_statement_plan
+from ledgerloom.plans.scenarios import pair_with_entities, resolve_knobs
 from ledgerloom.session import spread_evenly
-from ledgerloom.vocabulary import COST_LINES, ENTITY, FUNCTION_MEASURES, GEO_MEASURES, PLAN_MONTHS, TRACK
+from ledgerloom.vocabulary import COST_LINES, ENTITY, FUNCTIONS, GEO_PREFIXES, GEOS, MEMBER_COLUMN, PLAN_MONTHS, TRACK
 
-TOTAL_MEASURES = tuple(measure for measure in PLAN_MEASURES if measure not in GEO_MEASURES + FUNCTION_MEASURES)
+TOTAL_MEASURES = tuple(measure for measure in PLAN_MEASURES if not MEMBER_COLUMN.fullmatch(measure))
+MAX_FURTHER_COLUMNS = 1000
 
 GEO_DRIVERS = {
     "mau": steady_growth("start_mau", "mau_growth", 12),
-    "arpu": (
-        f"{steady_growth('start_arpu', drivers.price_rate('arpu_growth'), 12)}"
-        f" * {factor_of('demand_miss', OWN_MEMBER)} * season * macro_index"
-    ),
+    "arpu": f"start_arpu * price_index * {factor_of('demand_miss', OWN_MEMBER)} * season * macro_index",
     "fx": f"fx_base * {factor_of('fx_shock', OWN_MEMBER)}",
     "adsrev": "mau * arpu * fx * (1e6 / 12)",
 }
 GEO_TOTALS = {"total_mau_m": "sum(mau)", "ads_revenue": "sum(adsrev)"}
 
-# What holds for a function under a scenario in every month.
-FUNCTION_TERMS = {
-    "multiplier": "get(filter(headcount_growth_mult, listed -> listed.function_code = function_code), 0).factor",
-    "hiring_rate": drivers.hiring_rate("headcount_growth", "coalesce(multiplier, 1)"),
-    **{f"{line}_share": f"coalesce(map_from_entries(allocation)['{line}'], 0)" for line in COST_LINES},
-}
+MULTIPLIERS = "headcount_growth_mult"
+PAY_SHARES = {f"{line}_share": f"coalesce(map_from_entries(allocation)['{line}'], 0)" for line in COST_LINES}
 FUNCTION_DRIVERS = {
-    "headcount": f"{steady_growth('start_headcount', 'hiring_rate', 12)} * {factor_of('hiring_overrun', OWN_MEMBER)}",
+    "headcount": f"start_headcount * staff_index * {factor_of('hiring_overrun', OWN_MEMBER)}",
     "cash_comp": "headcount * (annual_pay / 12)",
     "sbc": "cash_comp * sbc_rate",
 }
@@ -51,6 +47,10 @@ FUNCTION_TOTALS = {
     **{f"{line}_pay": f"sum(cash_comp * {line}_share)" for line in COST_LINES},
 }
 
+# The driver that a member's column of the wide table holds, by its prefix.
+GEO_COLUMNS = {prefix: prefix for prefix in GEO_PREFIXES}
+FUNCTION_COLUMNS = {"hc": "headcount", "comp": "cash_comp"}
+
 # The drivers that an entity has once, which build on its members' totals.
 ENTITY_DRIVERS = {
     **drivers.MARKET_RAMP,
@@ -61,49 +61,144 @@ ENTITY_DRIVERS = {
 }
 
 
-def geo_plan(
-    entities: DataFrame, geos: DataFrame, adjustments: DataFrame, scenarios: DataFrame, months: int = PLAN_MONTHS
-) -> DataFrame:
+@dataclass(frozen=True)
+class Knobs:
+    """One of the ``rows`` per scenario, with resolved knobs that hold for all of that many ``months``."""
+
+    rows: DataFrame
+    months: int
+
+    def tracks(self, rows: DataFrame) -> DataFrame:
+        """Each row about an entity under each scenario, partitioned by track."""
+        return spread_evenly(pair_with_entities(rows, self.rows), TRACK)
+
+    def spine(self, tracks: DataFrame, /, **figures: Balance | str) -> DataFrame:
+        """The planning months of ``tracks``, each with the knobs in force and the ``figures`` of a scan."""
+        return drivers.month_spine(tracks, self.months, **figures)
+
+    def grow(self, months: DataFrame, keys: Sequence[str], /, **yearly_rates: str) -> DataFrame:
+        """Add, under each name, what 1 has grown to in the series that the ``keys`` identify."""
+        return derive(months, **{name: steady_growth("1", rate, 12) for name, rate in yearly_rates.items()})
+
+
+class DatedKnobs(Knobs):
+    """Knobs that change: each scenario's row has them month by month, in the array ``schedule``."""
+
+    def spine(self, tracks: DataFrame, /, **figures: Balance | str) -> DataFrame:
+        return drivers.with_calendar(scan_packed(tracks, "schedule", **figures))
+
+    def grow(self, months: DataFrame, keys: Sequence[str], /, **yearly_rates: str) -> DataFrame:
+        return running_growth(months, keys, **yearly_rates)
+
+
+def steady_knobs(scenarios: DataFrame, months: int = PLAN_MONTHS) -> Knobs:
+    """The knobs of a scenario library."""
+    return Knobs(resolve_knobs(scenarios, MULTIPLIERS), months)
+
+
+def multiplier_of(function_code: str) -> str:
+    """The factor that the row's knobs put on the growth rate of the function which that column names."""
+    place = f"int(array_position({MULTIPLIERS}.function_code, {function_code})) - 1"
+    return f"coalesce(get({MULTIPLIERS}, {place}).factor, 1)"
+
+
+def geo_plan(entities: DataFrame, geos: DataFrame, adjustments: DataFrame, knobs: Knobs) -> DataFrame:
     """The ``GEO_DRIVERS`` of every geo of the ``entities``, for each scenario and planning month."""
-    adjusted = apply_member_adjustments(geos, "geo", adjustments, ("demand_miss", "fx_shock"), months)
-    return derive(drivers.month_spine(_member_tracks(entities, adjusted, scenarios), months), **GEO_DRIVERS)
+    adjusted = apply_member_adjustments(geos, "geo", adjustments, ("demand_miss", "fx_shock"), knobs.months)
+    months, rate = _member_months(entities, adjusted, knobs), drivers.price_rate("arpu_growth")
+    return derive(knobs.grow(months, (*TRACK, "geo"), price_index=rate), **GEO_DRIVERS)
 
 
-def function_plan(
-    entities: DataFrame, functions: DataFrame, adjustments: DataFrame, scenarios: DataFrame, months: int = PLAN_MONTHS
-) -> DataFrame:
+def function_plan(entities: DataFrame, functions: DataFrame, adjustments: DataFrame, knobs: Knobs) -> DataFrame:
     """The ``FUNCTION_DRIVERS`` of every function of the ``entities``, for each scenario and planning month."""
-    adjusted = apply_member_adjustments(functions, "function_code", adjustments, ("hiring_overrun",), months)
-    tracks = derive(_member_tracks(entities, adjusted, scenarios), **FUNCTION_TERMS)
-    return derive(drivers.month_spine(tracks, months), **FUNCTION_DRIVERS)
+    shared = derive(functions, **PAY_SHARES)
+    adjusted = apply_member_adjustments(shared, "function_code", adjustments, ("hiring_overrun",), knobs.months)
+    months = _member_months(entities, adjusted, knobs)
+    rate = drivers.hiring_rate("headcount_growth", multiplier_of("function_code"))
+    return derive(knobs.grow(months, (*TRACK, "function_code"), staff_index=rate), **FUNCTION_DRIVERS)
+
+
+def monthly_totals(member_months: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+    """One row per track, with the ``sums`` over its members in the array ``totals``, which planning months index."""
+    monthly = summarize(member_months, (*TRACK, "plan_month"), **sums)
+    return summarize(monthly, TRACK, totals=f"sort_array(collect_list(struct(plan_month, {', '.join(sums)})))")
 
 
-def member_plan(assumptions: Assumptions, scenarios: DataFrame, months: int = PLAN_MONTHS) -> DataFrame:
-    """The ``TOTAL_MEASURES`` of every entity, scenario and month, from all its geos and functions, declared or not.
+def entity_months(entities: DataFrame, adjustments: DataFrame, knobs: Knobs, /, **totals: DataFrame) -> DataFrame:
+    """Every track's planning months with their customers, and a column for each sum of the ``monthly_totals``.
 
-    An entity without geos has no users or ads revenue, and one without functions no heads or pay.
+    Without such members, a total is 0 and a member's own column is null.
+    """
+    tracks = knobs.tracks(apply_adjustments(entities, adjustments.where("kind = 'cloud_upside'"), knobs.months))
+    sums = {}
+    for series, rows in totals.items():
+        tracks = tracks.join(rows.withColumnRenamed("totals", series), list(TRACK), "left")
+        for name in rows.schema["totals"].dataType.elementType.names[1:]:
+            sums[name] = f"coalesce({series}[plan_month].{name}, {'NULL' if MEMBER_COLUMN.fullmatch(name) else 0})"
+    return derive(knobs.spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), **drivers.CUSTOMER_ROLLFORWARD), **sums)
+
+
+def member_plan(assumptions: Assumptions, knobs: Knobs, measures: Sequence[str] = TOTAL_MEASURES) -> DataFrame:
+    """The ``measures`` of every entity, scenario and ``plan_month``, from all its geos and functions, declared or not.
+
+    They may include any member's columns of the wide table, like ``adsrev_mena``.
     """
     entities, events = assumptions.entity_assumptions, assumptions.plan_adjustments
-    geos = geo_plan(entities, assumptions.geo_assumptions, events, scenarios, months)
-    functions = function_plan(entities, assumptions.function_assumptions, events, scenarios, months)
-    terms = apply_adjustments(with_policies(entities), events.where("kind = 'cloud_upside'"), months)
+    geos = geo_plan(entities, assumptions.geo_assumptions, events, knobs)
+    functions = function_plan(entities, assumptions.function_assumptions, events, knobs)
+    totals = {
+        "geos": monthly_totals(geos, GEO_TOTALS | _pivoted(measures, "geo", GEO_COLUMNS)),
+        "functions": monthly_totals(functions, FUNCTION_TOTALS | _pivoted(measures, "function_code", FUNCTION_COLUMNS)),
+    }
+    months = entity_months(with_policies(entities), events, knobs, **totals)
+    return project_statements(derive(months, **ENTITY_DRIVERS), measures)
 
-    tracks, totals = spread_evenly(expand_scenarios(terms, scenarios), TRACK), {}
-    for series, rows, sums in (("geo_months", geos, GEO_TOTALS), ("function_months", functions, FUNCTION_TOTALS)):
-        tracks = tracks.join(_monthly_totals(rows, series, sums), list(TRACK), "left")
-        totals |= {name: f"coalesce({series}[plan_month].{name}, 0)" for name in sums}
-    tracks = with_defaults(tracks, drivers.VENTURE_DEFAULTS)
-    planned = derive(drivers.month_spine(tracks, months, **drivers.CUSTOMER_ROLLFORWARD), **totals)
-    return project_statements(derive(planned, **ENTITY_DRIVERS), TOTAL_MEASURES).drop("plan_month")
 
+def further_members(assumptions: Assumptions) -> DataFrame:
+    """For each row of assumptions about a member that is not declared: its ``code``, and its columns' ``prefixes``."""
 
-def _member_tracks(entities: DataFrame, members: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Each member under each scenario, with its entity's calendar and the knobs, partitioned by track."""
-    dated = members.join(entities.select(*ENTITY, "start_year", "seasonality"), list(ENTITY))
-    return spread_evenly(pair_with_entities(dated, resolve_knobs(scenarios, "headcount_growth_mult")), TRACK)
+    def undeclared(rows: DataFrame, code: str, declared: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+        prefixes = f"array({', '.join(map(quoted, columns))}) AS prefixes"
+        return rows.where(f"NOT {one_of(code, declared)}").selectExpr(f"{code} AS code", prefixes)
 
+    geos = undeclared(assumptions.geo_assumptions, "geo", GEOS, GEO_COLUMNS)
+    return geos.union(undeclared(assumptions.function_assumptions, "function_code", FUNCTIONS, FUNCTION_COLUMNS))
 
-def _monthly_totals(member_months: DataFrame, series: str, sums: Mapping[str, str]) -> DataFrame:
-    """One row per track, with the ``sums`` over its members in an array named ``series`` that planning months index."""
-    monthly = summarize(member_months, (*TRACK, "plan_month"), **sums)
-    return summarize(monthly, TRACK, **{series: f"sort_array(collect_list(struct(plan_month, {', '.join(sums)})))"})
+
+def complete_plan(
+    assumptions: Assumptions, scenarios: DataFrame, months: int = PLAN_MONTHS, measures: Sequence[str] | None = None
+) -> DataFrame:
+    """``three_statement_plan`` for whatever geos and functions the assumptions name.
+
+    Every member counts in the totals. Unless ``measures`` are named, a further member also gets its columns of the wide
+    table, if its code is made of lower-case letters, digits and underscores. More than ``MAX_FURTHER_COLUMNS`` of those
+    are an error. Without further members, the plan is made in columns, which needs fewer joins.
+    """
+    further = further_members(assumptions)
+    if further.isEmpty():
+        return three_statement_plan(assumptions, scenarios, months, measures=measures or PLAN_MEASURES)
+    measures = measures or (*PLAN_MEASURES, *_columns_of(further))
+    return member_plan(assumptions, steady_knobs(scenarios, months), measures).drop("plan_month")
+
+
+def _columns_of(further: DataFrame) -> list[str]:
+    named = further.where("code != '' AND code NOT RLIKE '[^a-z0-9_]'")
+    columns = named.selectExpr("explode(transform(prefixes, prefix -> prefix || '_' || code))").distinct()
+    names = sorted(name for (name,) in columns.take(MAX_FURTHER_COLUMNS + 1))
+    if len(names) > MAX_FURTHER_COLUMNS:
+        raise ValueError("Too many geos and functions for a wide table; member_plan takes any number")
+    return names
+
+
+def _member_months(entities: DataFrame, members: DataFrame, knobs: Knobs) -> DataFrame:
+    """Each member's planning months under each scenario, in its entity's calendar."""
+    return knobs.spine(knobs.tracks(members.join(entities.select(*ENTITY, "start_year", "seasonality"), list(ENTITY))))
+
+
+def _pivoted(measures: Sequence[str], code: str, columns: Mapping[str, str]) -> dict[str, str]:
+    """The aggregate that picks each of those ``measures`` that is one member's column."""
+    return {
+        found[0]: f"max({columns[found['prefix']]}) FILTER (WHERE {code} = {quoted(found['member'])})"
+        for found in map(MEMBER_COLUMN.fullmatch, measures)
+        if found and found["prefix"] in columns
+    }

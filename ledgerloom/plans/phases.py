@@ -10,14 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import derive, quoted, summarize, with_defaults
-from ledgerloom.functions.scan import scan_packed
 from ledgerloom.functions.timeline import Timeline
 from ledgerloom.plans import drivers
-from ledgerloom.plans.growth import compound_growth, in_force, running_growth
+from ledgerloom.plans.growth import compound_growth, in_force
+from ledgerloom.plans.members import MULTIPLIERS, DatedKnobs, further_members, member_plan, multiplier_of
 from ledgerloom.plans.projection import PLAN_MEASURES, Assumptions, project_statements
 from ledgerloom.plans.scenarios import NEUTRAL_KNOBS, pair_with_entities, resolve_knobs, with_base_plan
-from ledgerloom.session import spread_evenly
-from ledgerloom.vocabulary import BASE_PLAN, ENTITY, FUNCTIONS, PLAN_MONTHS, TRACK
+from ledgerloom.vocabulary import BASE_PLAN, ENTITY, PLAN_MONTHS, TRACK
 
 PHASE_COLUMNS = {"scenario": "string", "first_month": "int", "last_month": "int"}
 # A launch or a new market is not undone when the phase that began it ends.
@@ -50,15 +49,15 @@ def knob_changes(library: DataFrame, phases: DataFrame) -> DataFrame:
 def dated_plan(
     assumptions: Assumptions, changes: DataFrame, months: int = PLAN_MONTHS, measures: Sequence[str] = PLAN_MEASURES
 ) -> DataFrame:
-    """``three_statement_plan`` with its ``plan_month``, for every scenario of a table of knob changes.
+    """``complete_plan`` with its ``plan_month``, for every scenario of a table of knob changes.
 
     A launch or a new market ramps up from the first month in which it is switched on.
     """
-    knobs = resolve_knobs(in_force(_with_venture_starts(changes), ["scenario"], months), "plan_month", *drivers.STARTS)
-    schedules = summarize(knobs, ["scenario"], schedule=f"collect_list(struct({', '.join(knobs.columns[1:])}))")
-    tracks = spread_evenly(pair_with_entities(assumptions.entities(months), schedules), TRACK)
-    spine = scan_packed(with_defaults(tracks, drivers.VENTURE_DEFAULTS), "schedule", **drivers.CUSTOMER_ROLLFORWARD)
-    grown = running_growth(drivers.with_calendar(spine), TRACK, **drivers.STEERED_RATES)
+    if not further_members(assumptions).isEmpty():
+        return member_plan(assumptions, _dated_knobs(changes, months, MULTIPLIERS), measures)
+    knobs = _dated_knobs(changes, months)
+    tracks = with_defaults(knobs.tracks(assumptions.entities(months)), drivers.VENTURE_DEFAULTS)
+    grown = knobs.grow(knobs.spine(tracks, **drivers.CUSTOMER_ROLLFORWARD), TRACK, **drivers.STEERED_RATES)
     return project_statements(drivers.project_drivers(grown), measures)
 
 
@@ -88,10 +87,9 @@ def steered_drivers(assumptions: Assumptions, changes: DataFrame, months: int =
     )
     members = prices.union(heads).toDF(*ENTITY, "driver", "member_code", "opening", "own_rate")
     members = members.join(assumptions.entity_assumptions, list(ENTITY), "left_semi")
-    multipliers = " ".join(f"WHEN {quoted(code)} THEN mult_{code}" for code in FUNCTIONS)
-    hiring = drivers.hiring_rate("own_rate", f"CASE member_code {multipliers} ELSE 1 END")
+    hiring = drivers.hiring_rate("own_rate", multiplier_of("member_code"))
     rates = derive(
-        pair_with_entities(members, resolve_knobs(changes, "plan_month")),
+        pair_with_entities(members, resolve_knobs(changes, "plan_month", MULTIPLIERS)),
         yearly_rate=f"if(driver = 'arpu', {drivers.price_rate('own_rate')}, {hiring})",
     )
     openings = pair_with_entities(members, changes.select("scenario").distinct())
@@ -99,6 +97,13 @@ def steered_drivers(assumptions: Assumptions, changes: DataFrame, months: int =
     return compound_growth(openings, rates.unionByName(unsteered, allowMissingColumns=True), DRIVER, months)
 
 
+def _dated_knobs(changes: DataFrame, months: int, *kept: str) -> DatedKnobs:
+    monthly = in_force(_with_venture_starts(changes), ["scenario"], months)
+    knobs = resolve_knobs(monthly, "plan_month", *drivers.STARTS, *kept)
+    schedule = f"collect_list(struct({', '.join(knobs.columns[1:])}))"
+    return DatedKnobs(summarize(knobs, ["scenario"], schedule=schedule), months)
+
+
 def _with_venture_starts(changes: DataFrame) -> DataFrame:
     first_on = "min(if({}, coalesce(plan_month, 0), NULL)) OVER (PARTITION BY scenario)"
     return derive(changes, **{start: first_on.format(knob) for start, knob in drivers.STARTS.items()})

@@ -22,6 +22,7 @@ from ledgerloom.vocabulary import (
     FUNCTION_MEASURES,
     GEO_MEASURES,
     MEASURES,
+    MEMBER_COLUMN,
     PLAN_MONTHS,
     TRACK,
     TRACK_MONTH,
@@ -86,7 +87,7 @@ def three_statement_plan(
 
 def project_statements(months: DataFrame, measures: Sequence[str] = PLAN_MEASURES) -> DataFrame:
     """From the months of ``project_drivers`` to rows of the wide monthly table with the given ``measures``."""
-    wanted = [measure for measure in DETAIL_MEASURES if measure in measures]
+    wanted = [measure for measure in measures if measure in DETAIL_MEASURES or MEMBER_COLUMN.fullmatch(measure)]
     detail = f"struct({', '.join(['plan_month', *wanted])}) AS detail"
     inputs = months.selectExpr(*TRACK_MONTH, *STATEMENT_INPUTS, detail)
     return three_statements(inputs, TRACK, with_equity=any(measure in EQUITY for measure in measures)).selectExpr(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import derive, quoted, summarize
 from ledgerloom.operators.rollups import yearly_rollup
-from ledgerloom.plans.projection import Assumptions, three_statement_plan
+from ledgerloom.plans.members import complete_plan
+from ledgerloom.plans.projection import Assumptions
 from ledgerloom.plans.scenarios import what_ifs
 from ledgerloom.vocabulary import BASE_PLAN, ENTITY, TRACK
 
@@ -97,6 +98,6 @@ def breakeven_demand(assumptions: Assumptions, low: float = 0.25, high: float =
 def _final_year(assumptions: Assumptions, scenarios: Sequence[dict]) -> DataFrame:
     flows = ("revenue", "operating_income", "net_income")
     library = what_ifs(assumptions.entity_assumptions.sparkSession, scenarios)
-    plan = three_statement_plan(assumptions, library, measures=(*flows, "cash"))
+    plan = complete_plan(assumptions, library, measures=(*flows, "cash"))
     latest = {metric: f"max_by({metric}, year)" for metric in (*flows, "cash")}
     return summarize(yearly_rollup(plan, flows, ["cash"]), TRACK, **latest)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs.forecasts import current_forecasts
 from ledgerloom.jobs.gold import read_gold
 from ledgerloom.operators.monthly import current_rows
-from ledgerloom.plans.projection import Assumptions, three_statement_plan
+from ledgerloom.plans.members import complete_plan
+from ledgerloom.plans.projection import Assumptions
 from ledgerloom.plans.scenarios import with_base_plan
 from ledgerloom.session import run_together
 from ledgerloom.sources.outputs import OutputFolder
@@ -53,4 +54,4 @@ def projected_months(spark: SparkSession, data_dir: str, months: int = PLAN_MONT
     assumptions, library = run_together(
         spark, lambda: Assumptions.read(spark, data_dir), lambda: read_table(spark, data_dir, "scenario_library")
     )
-    return three_statement_plan(assumptions, with_base_plan(library), months)
+    return complete_plan(assumptions, with_base_plan(library), months)

@@ -26,12 +26,6 @@ TRACK_PLAN_MONTH = (*TRACK, "plan_month")
 # The first and last month in which a what-if holds if no phases are given: for a year, from half a year in.
 DEFAULT_PHASE = (6, 17)
 
-# How each optional input table is attached to the entities' rows.
-ATTACHMENTS = {
-    "geo_assumptions": drivers.with_geos,
-    "plan_adjustments": adjustments.apply_adjustments,
-}
-
 
 def expand_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity paired with the base plan and each what-if, with unset knobs at their neutral values."""
@@ -74,7 +68,7 @@ def customer_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected subscription revenue from customers, their growing value, demand, a launch and dated events."""
-    months = derive(_planning_months(spark, data_dir, "plan_adjustments"), **drivers.SUBSCRIPTION_REVENUE)
+    months = derive(_planning_months(spark, data_dir, with_events=True), **drivers.SUBSCRIPTION_REVENUE)
     return months.select(*TRACK_PLAN_MONTH, "cloud_customers", *drivers.SUBSCRIPTION_REVENUE)
 
 
@@ -98,7 +92,9 @@ def headcount_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variable_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected compute use, infrastructure cost and content cost."""
-    usage = derive(_planning_months(spark, data_dir, "geo_assumptions", "plan_adjustments"), **drivers.USAGE_REVENUE)
+    entities, geos, events, knobs = _member_inputs(spark, data_dir, "geo_assumptions")
+    totals = members.monthly_totals(members.geo_plan(entities, geos, events, knobs), members.GEO_TOTALS)
+    usage = members.entity_months(entities, events, knobs, geos=totals)
     months = derive(usage, **drivers.SUBSCRIPTION_REVENUE, **drivers.VARIABLE_COSTS)
     return months.select(*TRACK_PLAN_MONTH, "total_mau_m", "ads_revenue", *drivers.VARIABLE_COSTS)
 
@@ -109,9 +105,9 @@ def three_statement_plan(spark: SparkSession, data_dir: str, months: int = PLAN_
 
 
 def member_plan(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -> DataFrame:
-    """The projected drivers and statements from every geo and function that the assumptions name, declared or not."""
-    library = scenarios.with_base_plan(read_table(spark, data_dir, "scenario_library"))
-    return members.member_plan(projection.Assumptions.read(spark, data_dir), library, months)
+    """The projected drivers and statements for any number of geos and functions, without a column for any of them."""
+    knobs = members.steady_knobs(scenarios.with_base_plan(read_table(spark, data_dir, "scenario_library")), months)
+    return members.member_plan(projection.Assumptions.read(spark, data_dir), knobs).drop("plan_month")
 
 
 def phased_scenario_plan(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None = None) -> DataFrame:
@@ -137,7 +133,7 @@ def compound_growth(spark: SparkSession, data_dir: str, holds: Sequence[Mapping]
 def standard_scenario_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight standard what-ifs, from a recession to a launch, against the base plan in the last projected year."""
     library = scenarios.with_base_plan(scenarios.standard_library(spark))
-    return scenario_compare(projection.three_statement_plan(projection.Assumptions.read(spark, data_dir), library))
+    return scenario_compare(members.complete_plan(projection.Assumptions.read(spark, data_dir), library))
 
 
 def scenario_impact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,17 +178,17 @@ def marketing_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.marketing_response_fit(current_months(spark, data_dir), entities)
 
 
-def _planning_months(spark: SparkSession, data_dir: str, *attached: str) -> DataFrame:
-    entities, library, *tables = read_tables(spark, data_dir, "entity_assumptions", "scenario_library", *attached)
-    for name, table in zip(attached, tables):
-        entities = ATTACHMENTS[name](entities, table)
+def _planning_months(spark: SparkSession, data_dir: str, with_events: bool = False) -> DataFrame:
+    entities, library = read_tables(spark, data_dir, "entity_assumptions", "scenario_library")
+    if with_events:
+        entities = adjustments.apply_adjustments(entities, read_table(spark, data_dir, "plan_adjustments"))
     return projection.planning_months(entities, scenarios.with_base_plan(library), **drivers.CUSTOMER_ROLLFORWARD)
 
 
-def _member_inputs(spark: SparkSession, data_dir: str, member_table: str) -> list[DataFrame]:
+def _member_inputs(spark: SparkSession, data_dir: str, member_table: str) -> tuple:
     names = ("entity_assumptions", member_table, "plan_adjustments", "scenario_library")
     *tables, library = read_tables(spark, data_dir, *names)
-    return [*tables, scenarios.with_base_plan(library)]
+    return *tables, members.steady_knobs(scenarios.with_base_plan(library))
 
 
 def _phased_library(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None) -> tuple[DataFrame, DataFrame]:

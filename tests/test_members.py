@@ -2,9 +2,13 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
+from ledgerloom.jobs.warehouse import build_warehouse
+from ledgerloom.plans import members
 from ledgerloom.queries import planning
+from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.vocabulary import TRACK_MONTH
 from tests import rows
 from tests.compare import assert_same_rows, keyed
@@ -34,6 +38,11 @@ def business(folder, geo: str, function: str, shops: int = 0) -> str:
             rows.adjustment(2, "demand_miss", geo.upper(), 9.0),
         ],
         scenario_library=[rows.what_if("push", headcount_growth_mult=[{"function_code": function, "factor": 2.0}])],
+        code_lists=[
+            *rows.code_lists(),
+            {"code": "mena", "list_name": "geo", "sort_order": 9},
+            {"code": "legal", "list_name": "function", "sort_order": 9},
+        ],
     )
 
 
@@ -60,11 +69,34 @@ def test_every_member_reaches_the_statements_which_balance(further):
     assert max(abs(month["balance_check"]) for month in months.values()) < 1e-3
 
 
-def test_a_further_member_is_projected_like_a_declared_one(spark, further, tmp_path):
-    plan = further["member_plan"]
-    wide = planning.three_statement_plan(spark, business(tmp_path, "eu", "operations"))
-    first_entity = plan.filter([entity_id == 1 for entity_id in plan["entity_id"].to_pylist()])
-    assert_same_rows(first_entity, wide.where("entity_id = 1").select(*plan.column_names))
+def test_a_further_member_is_projected_like_a_declared_one(spark, tmp_path):
+    names = ("three_statement_plan", "phased_scenario_plan", "variable_costs", "scenario_sweep", "compound_growth")
+    declared = results_of(spark, business(tmp_path / "declared", "eu", "operations"), *names)
+    further = results_of(spark, business(tmp_path / "further", "mena", "legal"), *names)
+    for name in ("phased_scenario_plan", "variable_costs", "scenario_sweep"):
+        assert_same_rows(further[name], declared[name])
+
+    growth = further["compound_growth"].to_pandas().replace({"member_code": {"mena": "eu", "legal": "operations"}})
+    assert_same_rows(pa.table(growth), declared["compound_growth"])
+    wide, columns = further["three_statement_plan"], declared["three_statement_plan"].column_names
+    renamed = [re.sub("_eu$", "_mena", name).replace("_operations", "_legal") for name in columns]
+    assert_same_rows(wide.select(renamed).rename_columns(columns), declared["three_statement_plan"])
+    assert wide["adsrev_eu"].null_count == wide.num_rows
+
+
+def test_a_member_that_is_only_planned_reaches_the_star_which_foots_to_gold(spark, tmp_path):
+    tables = build_warehouse(OutputFolder(spark, tmp_path / "out"), business(tmp_path / "in", "mena", "legal"))
+    for fact, measure in (("fact_revenue", "ads_revenue"), ("fact_headcount", "sbc")):
+        parts, whole = (tables[name].groupBy().sum(measure).first()[0] for name in (fact, "gold_monthly"))
+        assert parts == pytest.approx(whole) and whole > 0
+    geos = tables["fact_revenue"].join(tables["dim_geo"], "geo_key").groupBy("geo_code").count()
+    assert sorted(geos.collect()) == [("mena", 72), ("na", 72)]
+
+
+def test_too_many_members_for_columns_are_refused_not_dropped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(members, "MAX_FURTHER_COLUMNS", 5)
+    with pytest.raises(ValueError, match="member_plan takes any number"):
+        planning.three_statement_plan(spark, business(tmp_path, "mena", "legal"))
 
 
 def test_no_month_is_shuffled(spark, sample_dir, capsys):
