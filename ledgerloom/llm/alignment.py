@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerloom.llm.storage import stored
 from ledgerloom.llm.text import limit_batch_bytes, row_slices
-from ledgerloom.llm.tokenising import IDS, Tokenizer, laid_out, offsets_of, tokenise
+from ledgerloom.llm.tokenising import IDS, MEMORY_BYTES, Tokenizer, WordMemory, laid_out, offsets_of, tokenise
 
 ALIGNMENT = pa.struct(dict.fromkeys(("a_ids", "b_ids", "a_groups", "b_groups"), IDS))
 SUMMARY = pa.struct(
@@ -37,7 +37,7 @@ TOKENS_AT_ONCE = 1 << 17
 _WRITTEN_IDS: dict[int, pa.Array] = {}
 
 
-def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
+def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
     """Add the struct ``alignment``: the ids that each tokenizer makes of a space and the whole ``text``, in groups.
 
     Beside ``a_ids`` and ``b_ids``, ``a_groups`` and ``b_groups`` give each token's group, counted from 0. Both sides of
@@ -45,11 +45,13 @@ def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
 
     All four are empty for a null or empty text, and for one that either tokenizer does not spell byte for byte. Texts
     of any length are aligned whole. Rows are aligned one by one, so repeated rows stay and no rows give no rows. A
-    column of the same name is replaced.
+    column of the same name is replaced. Each worker remembers up to ``memory_bytes`` of words and their ids.
     """
+    # Sent empty. A worker fills its own copy, and keeps it from one task to the next.
+    memory = docs.sparkSession.sparkContext.broadcast(WordMemory(2, memory_bytes))
 
     def alignments(texts: pa.Array) -> pa.Array:
-        a_ids, b_ids = tokenise(texts, (a, b))
+        a_ids, b_ids = tokenise(texts, (a, b), memory.value)
         slices = (_aligned(a_ids[rows], b_ids[rows], a, b) for rows in row_slices(texts))
         return pa.concat_arrays([pa.array([], ALIGNMENT), *slices])
 

@@ -1,7 +1,7 @@
 """Tokenizers as tasks use them: texts in, ids out, with the bytes that every id stands for.
 
-Running a tokenizer costs far more than anything done with its tokens, and most words of a batch recur in it. Where no
-token reaches across the start of a word, each distinct word is therefore encoded once and its ids are copied.
+Running a tokenizer costs far more than anything done with its tokens, and most words recur. Where no token reaches
+across the start of a word, each distinct word is therefore encoded once, and its ids are copied and remembered.
 """
 
 import os
@@ -22,6 +22,7 @@ from ledgerloom.llm.text import decoded
 IDS = pa.list_(pa.int32())
 SPACE = ord(" ")
 WORDS_PER_CALL = 16
+MEMORY_BYTES = 24 << 20
 # Whether a byte can be the first of a white-space character in UTF-8. The last such character is U+3000.
 MAY_OPEN_SPACE = np.isin(np.arange(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
 
@@ -50,6 +51,47 @@ class Tokenizer:
         return pc.if_else(pc.equal(cut_at(data, bounds[ids.offsets.to_numpy()]), texts), ids, pa.scalar([], IDS))
 
 
+class WordMemory:
+    """The ids that a number of tokenizers gave the words of earlier batches, in at most ``capacity`` bytes.
+
+    When it is full, the words that recurred most stay and fill half of it. It saves time and changes no result.
+    """
+
+    def __init__(self, tokenizer_count: int, capacity: int = MEMORY_BYTES):
+        self.capacity, self.uses = capacity, np.zeros(0, np.int32)
+        self.words, self.ids = pa.array([], pa.binary()), [pa.array([], IDS)] * tokenizer_count
+
+    @property
+    def size(self) -> int:
+        """The bytes that the remembered words and ids take."""
+        return sum(column.nbytes for column in (self.words, *self.ids))
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], list[pa.ListArray]]) -> list[pa.ListArray]:
+        """Each tokenizer's ids of the distinct ``words``. Only those not remembered are given to ``encode``."""
+        # The batch is the smaller side, so it is the one that is hashed.
+        places = pc.index_in(self.words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(fresh := words.filter(rows < 0)):
+            rows[rows < 0] = len(self.words) + np.arange(len(fresh))
+            self.ids = [pa.concat_arrays(both) for both in zip(self.ids, encode(fresh), strict=True)]
+            self.words, self.uses = pa.concat_arrays([self.words, fresh]), np.pad(self.uses, (0, len(fresh)))
+        self.uses[rows] += 1
+        found = [ids.take(rows) for ids in self.ids]
+        if self.size > self.capacity:
+            self._forget()
+        return found
+
+    def _forget(self) -> None:
+        """Keep the most used words. Their counts are halved, so that words of texts long past give way in time."""
+        numbers = 1 + sum(1 + np.diff(ids.offsets) for ids in self.ids)
+        sizes = pc.binary_length(self.words).to_numpy() + numbers * IDS.value_type.byte_width
+        order = np.argsort(-self.uses, kind="stable")
+        kept = np.sort(order[np.cumsum(sizes[order]) <= self.capacity // 2])
+        self.words, self.ids = self.words.take(kept), [ids.take(kept) for ids in self.ids]
+        self.uses = self.uses[kept] // 2
+
+
 def byte_level_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """A byte-level BPE from a JSON file of the ``tokenizers`` library. Special tokens' strings are plain text to it."""
     model = tokenizers.Tokenizer.from_file(str(path))
@@ -74,11 +116,16 @@ def piece_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     return _shared(spark, model, spellings, _run_pieces)
 
 
-def tokenise(texts: pa.Array, by: Sequence[Tokenizer]) -> list[pa.ListArray]:
+def tokenise(texts: pa.Array, by: Sequence[Tokenizer], memory: WordMemory | None = None) -> list[pa.ListArray]:
     """For each tokenizer, the ids of a space followed by each text.
 
     A text has no ids from any of them if it is null or empty, or if one of them would not spell it byte for byte.
+    A ``memory`` must always be used with the same tokenizers.
     """
+
+    def encode(distinct: pa.Array) -> list[pa.ListArray]:
+        return [_encode_words(tokenizer, distinct, WORDS_PER_CALL if by_words else 1) for tokenizer in by]
+
     filled = pc.if_else(pc.equal(texts, ""), None, texts).cast(pa.binary())
     data, bounds = laid_out(pc.binary_join_element_wise(b"", filled, b" ").fill_null(b""))
     by_words = all(tokenizer.keeps_words_apart for tokenizer in by)
@@ -86,7 +133,7 @@ def tokenise(texts: pa.Array, by: Sequence[Tokenizer]) -> list[pa.ListArray]:
     opens[bounds] = True
     cuts = np.flatnonzero(opens)
     words, firsts = cut_at(data, cuts).dictionary_encode(), cuts.searchsorted(bounds)
-    encoded = [_encode_words(tokenizer, words.dictionary, WORDS_PER_CALL if by_words else 1) for tokenizer in by]
+    encoded = memory.recall(words.dictionary, encode) if memory else encode(words.dictionary)
 
     unspelt = np.any([np.diff(ids.offsets) == 0 for ids in encoded], axis=0)[words.indices.to_numpy()]
     spelt = np.diff(np.flatnonzero(unspelt).searchsorted(firsts)) == 0

@@ -14,7 +14,7 @@ import tokenizers
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.alignment import align_tokens, count_links, label_groups, summarise_alignments, summary_of
-from ledgerloom.llm.tokenising import Tokenizer, byte_level_tokenizer, piece_tokenizer, tokenise
+from ledgerloom.llm.tokenising import Tokenizer, WordMemory, byte_level_tokenizer, piece_tokenizer, tokenise
 from tests.compare import records
 from tests.llm.corpus import documents, prose, sample_rows
 
@@ -88,6 +88,29 @@ def test_encoding_distinct_words_gives_the_ids_of_encoding_whole_texts(pair, pla
         assert ids.to_pylist() == [[number for group in plain_groups(text) for number in group[side]] for text in texts]
 
 
+@pytest.mark.parametrize("capacity", [0, 20_000, 1 << 20])
+def test_remembering_words_changes_no_ids_and_keeps_to_its_capacity(pair, capacity):
+    rng, memory = random.Random(1), WordMemory(len(pair), capacity)
+    for size in (0, 300, 1, 0, 300, 300, 300):
+        texts = ["".join(rng.choices([*SCRAPS, "▁"], k=rng.randrange(30))) for _ in range(size)]
+        batch = pa.array([None, *texts], pa.string())
+        assert tokenise(batch, pair, memory) == tokenise(batch, pair)
+        assert memory.size <= capacity
+
+
+def test_a_word_that_keeps_recurring_is_encoded_once_among_a_flood_of_others():
+    memory, encoded = WordMemory(1, capacity=4000), Counter()
+
+    def encode(words: pa.Array) -> list[pa.Array]:
+        encoded.update(words.to_pylist())
+        return [pa.array(map(list, words.to_pylist()), pa.list_(pa.int32()))]
+
+    for batch in range(50):
+        words = [*(b"%d-%d" % (batch, number) for number in range(20)), b"the"]
+        assert memory.recall(pa.array(words), encode)[0].to_pylist() == list(map(list, words))
+    assert encoded[b"the"] == 1 and len(memory.words) < 200
+
+
 def test_both_sides_of_each_group_spell_the_same_bytes_and_together_the_text(spark, pair):
     texts = {1: "Unbelievably, 12345 naïve cafés\n\n  中文 😀<|endoftext|>", 2: " ", 3: prose(3, lang="cc")}
     for row in records(align_tokens(documents(spark, texts), *pair)):
