@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.forecasting.driver_series import forecast_drivers
+from ledgerloom.forecasting.driver_series import Business, forecast_drivers
 from ledgerloom.forecasting.ensemble import ensemble_forecast, inverse_error, wape
 from ledgerloom.forecasting.members import MODELS
 from ledgerloom.forecasting.series import HORIZON, history_of
@@ -18,7 +18,14 @@ from ledgerloom.functions.timeline import Timeline
 from ledgerloom.operators import statements
 from ledgerloom.operators.monthly import track_slice
 from ledgerloom.plans import drivers
-from ledgerloom.vocabulary import ACTUAL, BALANCE_MEASURES, ENTITY, ENTITY_MONTH, FUNCTIONS, GEOS, REVENUE_STREAMS
+from ledgerloom.vocabulary import ACTUAL, BALANCE_MEASURES, ENTITY, ENTITY_MONTH, REVENUE_STREAMS
+
+
+def driver_terms(monthly: DataFrame, entities: DataFrame, geos: DataFrame, functions: DataFrame) -> DataFrame:
+    """The three tables of assumptions as one row per entity, for every geo and function that ``monthly`` reports on."""
+    business = Business.reported_in(monthly)
+    staffed = statements.with_functions(statements.with_policies(entities), functions, business.functions)
+    return drivers.with_geos(staffed, geos, business.geos)
 
 
 def driver_statements(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -30,7 +37,7 @@ def driver_statements(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZ
     """
     predicted = forecast_drivers(history_of(monthly), horizon).join(terms, list(ENTITY))
     scored = derive(
-        _operating_months(predicted),
+        _operating_months(predicted, Business.reported_in(monthly)),
         driver_wape=wape("actual", f"({' + '.join(REVENUE_STREAMS)})", over="OVER (PARTITION BY entity_id)"),
     )
     coming = scored.where("phase = 'future'").join(_reported_books(monthly), list(ENTITY))
@@ -54,9 +61,9 @@ def driver_statements(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZ
 def driver_based_forecast(monthly: DataFrame, terms: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The driver-based statements beside the direct revenue forecast, their gap, and the blend of the two.
 
-    ``terms`` has one row per entity, from ``entity_terms`` and ``with_geos``. Every entity with revenue history has
-    rows. Their ``status`` is "ok", "no_assumptions", which leaves only the direct forecast, or "short_history" if
-    there are too few months to backtest either.
+    ``terms`` are the ``driver_terms`` of the same months. Every entity with revenue history has rows. Their ``status``
+    is "ok", "no_assumptions", which leaves only the direct forecast, or "short_history" if there are too few months to
+    backtest either.
     """
     direct = ensemble_forecast(history_of(monthly), horizon=horizon).selectExpr(
         *ENTITY_MONTH,
@@ -96,31 +103,32 @@ def driver_based_forecast(monthly: DataFrame, terms: DataFrame, horizon: int = H
     )
 
 
-def _operating_months(predicted: DataFrame) -> DataFrame:
+def _operating_months(predicted: DataFrame, business: Business) -> DataFrame:
     """Revenue, costs and capital spending from forecast drivers, by the planning model's formulas.
 
     A line that has closed counts nothing, and one without drivers stays at its last reported amount. A function
     without assumptions is paid as it last reported.
     """
+    geos, functions = business.geos, business.functions
+    formulas = drivers.ads_revenue(geos) | drivers.DEVICE_SALES | drivers.payroll(functions)
     modelled = {
-        **{f"adsrev_{geo}": drivers.ADS_REVENUE[f"adsrev_{geo}"] for geo in GEOS},
+        **{f"adsrev_{geo}": formulas[f"adsrev_{geo}"] for geo in geos},
         "cloud_revenue": "cloud_customers * cloud_arpu_annual / 12",
         "device_revenue": drivers.DEVICE_SALES["device_revenue"],
-        **{f"comp_{code}": f"hc_{code} * coalesce(function_{code}.monthly_pay, held.pay_{code})" for code in FUNCTIONS},
+        **{f"comp_{code}": f"hc_{code} * coalesce(function_{code}.monthly_pay, held.pay_{code})" for code in functions},
     }
     lines = {name: f"if(ended.{name}, 0, coalesce({formula}, held.{name}, 0))" for name, formula in modelled.items()}
-    lines |= {f"sbc_{code}": f"comp_{code} * coalesce(function_{code}.sbc_rate, held.sbc_rate)" for code in FUNCTIONS}
+    lines |= {f"sbc_{code}": f"comp_{code} * coalesce(function_{code}.sbc_rate, held.sbc_rate)" for code in functions}
     lines["device_cost"] = f"if(ended.device_revenue, 0, coalesce({drivers.DEVICE_SALES['device_cost']}, 0))"
     inputs = derive(
         predicted,
-        **{f"fx_{geo}": f"coalesce(fx_{geo}, geo_{geo}.fx_base, 1)" for geo in GEOS},
+        **{f"fx_{geo}": f"coalesce(fx_{geo}, geo_{geo}.fx_base, 1)" for geo in geos},
         new_geo_revenue="if(ended.new_geo_revenue, 0, coalesce(new_geo_revenue, 0))",
         marketing_spend="coalesce(marketing_spend, 0)",
         plan_month=f"{month_number('month_start')} - 12 * start_year",
         capex_mult="1",
     )
-    formulas = drivers.ADS_REVENUE | drivers.DEVICE_SALES | drivers.PAYROLL | lines
-    return derive(inputs, **formulas, **drivers.VARIABLE_COSTS, **drivers.CAPITAL_SPENDING)
+    return derive(inputs, **formulas | lines, **drivers.VARIABLE_COSTS, **drivers.CAPITAL_SPENDING)
 
 
 def _reported_books(monthly: DataFrame) -> DataFrame:

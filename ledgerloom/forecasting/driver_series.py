@@ -1,6 +1,7 @@
 """Forecasts of each entity's operating drivers, one series at a time."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from ledgerloom.forecasting.series import HORIZON, fit_windows
 from ledgerloom.functions.formulas import add_known, array_of, derive, record, summarize
 from ledgerloom.functions.periods import month_from_number
 from ledgerloom.functions.timeline import Timeline
+from ledgerloom.operators.monthly import members_of, with_measures
 from ledgerloom.session import spread_evenly
-from ledgerloom.vocabulary import ENTITY, ENTITY_MONTH, FUNCTIONS, GEOS
+from ledgerloom.vocabulary import ENTITY, ENTITY_MONTH, FUNCTION_PREFIXES, FUNCTIONS, GEO_PREFIXES, GEOS
 
 
 class Line(NamedTuple):
@@ -27,43 +29,72 @@ def _stream(amount: str, drivers: Sequence[str], implied: str = "NULL") -> Line:
     return Line(amount, drivers, f"coalesce({amount}, {implied})", "revenue")
 
 
-LINES = (
-    *(
-        _stream(f"adsrev_{geo}", (f"mau_{geo}", f"arpu_{geo}"), f"mau_{geo} * arpu_{geo} * nvl(fx_{geo}, 1) * 1e6 / 12")
-        for geo in GEOS
-    ),
+def _ads_stream(geo: str) -> Line:
+    implied = f"mau_{geo} * arpu_{geo} * nvl(fx_{geo}, 1) * 1e6 / 12"
+    return _stream(f"adsrev_{geo}", (f"mau_{geo}", f"arpu_{geo}"), implied)
+
+
+OTHER_STREAMS = (
     _stream("cloud_revenue", ("cloud_customers", "cloud_arpu_annual"), "cloud_customers * cloud_arpu_annual / 12"),
     _stream("device_revenue", ("device_units",)),
     # New-market revenue has no reported driver, so it stands in for its own.
     _stream("new_geo_revenue", ("new_geo_revenue",)),
-    *(Line(f"comp_{code}", (f"hc_{code}",), f"hc_{code}", "headcount_total") for code in FUNCTIONS),
 )
-LINE_DRIVERS = tuple(driver for line in LINES for driver in line.drivers)
-ALL_DRIVERS = (*LINE_DRIVERS, *(f"fx_{geo}" for geo in GEOS), "marketing_spend")
-# Reported figures that are not forecast but held at their latest value, for use where a driver or a term is missing.
-HELD = {
-    **{line.amount: line.amount for line in LINES},
-    **{f"pay_{code}": f"try_divide(comp_{code}, hc_{code})" for code in FUNCTIONS},
-    "sbc_rate": f"try_divide(sbc, {add_known(f'comp_{code}' for code in FUNCTIONS)})",
-}
+
+
+@dataclass(frozen=True)
+class Business:
+    """The ``geos`` and ``functions`` that entities report on, and the lines and drivers that follow from them."""
+
+    geos: tuple[str, ...]
+    functions: tuple[str, ...]
+
+    @classmethod
+    def reported_in(cls, monthly: DataFrame) -> "Business":
+        """The declared members, and every further one that has a column in the wide table."""
+        geos, functions = members_of(monthly, GEO_PREFIXES), members_of(monthly, FUNCTION_PREFIXES)
+        return cls(tuple(dict.fromkeys([*GEOS, *geos])), tuple(dict.fromkeys([*FUNCTIONS, *functions])))
+
+    @property
+    def lines(self) -> list[Line]:
+        """Each geo's ads, the other revenue streams, and each function's pay."""
+        pay = (Line(f"comp_{code}", (f"hc_{code}",), f"hc_{code}", "headcount_total") for code in self.functions)
+        return [*map(_ads_stream, self.geos), *OTHER_STREAMS, *pay]
+
+    @property
+    def drivers(self) -> list[str]:
+        """The columns that are forecast."""
+        of_lines = (driver for line in self.lines for driver in line.drivers)
+        return [*of_lines, *(f"fx_{geo}" for geo in self.geos), "marketing_spend"]
+
+    @property
+    def held(self) -> dict[str, str]:
+        """Figures that are not forecast but held at their latest value, for use where a driver or a term is missing."""
+        return {
+            **{line.amount: line.amount for line in self.lines},
+            **{f"pay_{code}": f"try_divide(comp_{code}, hc_{code})" for code in self.functions},
+            "sbc_rate": f"try_divide(sbc, {add_known(f'comp_{code}' for code in self.functions)})",
+        }
 
 
 def forecast_drivers(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast every reported driver with the seasonal model; one wide row per entity, ``phase`` and ``step``.
 
     A driver is forecast from all its known months, however long ago the last of them was, and held level if there is
-    just one. Struct ``held`` has the latest value of each ``HELD`` figure that the phase knows, and struct ``ended``
-    tells for each line's amount whether that line has closed.
+    just one. Struct ``held`` has the latest value of each held figure that the phase knows, and struct ``ended`` tells
+    for each line's amount whether that line has closed. A further geo or function need not have all its columns.
     """
-    timeline = Timeline(ENTITY)
-    latest = {name: timeline.so_far(f"last({formula}, true)") for name, formula in HELD.items()}
-    ended = {line.amount: _has_ended(line, timeline) for line in LINES}
+    timeline, business = Timeline(ENTITY), Business.reported_in(history)
+    lines, drivers = business.lines, business.drivers
+    history = with_measures(history, [*drivers, *(line.amount for line in lines)])
+    latest = {name: timeline.so_far(f"last({formula}, true)") for name, formula in business.held.items()}
+    ended = {line.amount: _has_ended(line, lines, timeline) for line in lines}
     months = derive(spread_evenly(history, ENTITY), standing=record(held=record(**latest), ended=record(**ended)))
-    windows = fit_windows(months, ENTITY, "revenue", horizon, drivers=array_of(ALL_DRIVERS), standing="standing")
+    windows = fit_windows(months, ENTITY, "revenue", horizon, drivers=array_of(drivers), standing="standing")
 
     point = record(month="m.month", value="m.drivers[driver]")
     known_points = f"filter(transform(known, m -> {point}), m -> m.value IS NOT NULL)"
-    series = f"transform(sequence(0, {len(ALL_DRIVERS) - 1}), driver -> {known_points})"
+    series = f"transform(sequence(0, {len(drivers) - 1}), driver -> {known_points})"
     packed = windows.where("known IS NOT NULL").selectExpr(
         *ENTITY, "phase", "wanted", "element_at(known, -1).standing AS standing", f"{series} AS series"
     )
@@ -77,18 +108,18 @@ def forecast_drivers(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
         month_start=month_from_number("w.month"),
         value="if(path[place] < 0, 0, coalesce(path[place], level))",
     )
-    wide = {name: f"max(value) FILTER (WHERE driver = {driver})" for driver, name in enumerate(ALL_DRIVERS)}
+    wide = {name: f"max(value) FILTER (WHERE driver = {driver})" for driver, name in enumerate(drivers)}
     standing = {"held": "first(standing.held)", "ended": "first(standing.ended)"}
     return summarize(steps, (*ENTITY_MONTH, "phase", "step"), actual="max(w.actual)", **standing, **wide)
 
 
-def _has_ended(line: Line, timeline: Timeline) -> str:
+def _has_ended(line: Line, lines: Sequence[Line], timeline: Timeline) -> str:
     """Whether a line has closed by the row's month: its drivers are silent, and its own amount is nothing.
 
     If that amount is missing too, the total decides. The line has closed if what the other lines leave of the total
     is nearer to nothing than to the line's last known share.
     """
     silent = " OR ".join(f"{driver} IS NULL" for driver in line.drivers)
-    remainder = f"{line.total} - {add_known(other.share for other in LINES if other.total == line.total)}"
+    remainder = f"{line.total} - {add_known(other.share for other in lines if other.total == line.total)}"
     gone_from_total = f"{remainder} < {timeline.so_far(f'last({line.share}, true)')} / 2"
     return f"({silent}) AND coalesce({line.amount} = 0, {gone_from_total}, false)"

@@ -39,16 +39,20 @@ SHARE_DEFAULTS = {
     "frontier_gna_share": 0.12,
 }
 
-# Each cost line's cash pay, from ``comp_<function>`` and ``comp_unassigned``. Pay without an allocation is overhead.
-ALLOCATED_PAY = {
-    **{
-        f"{line}_pay": add_known(f"comp_{code} * function_{code}.{line}" for code in FUNCTIONS)
-        for line in ("cogs", "rnd_expense", "snm_expense")
-    },
-    "gna_expense_pay": add_known(
-        ["comp_unassigned", *(f"comp_{code} * coalesce(function_{code}.gna_expense, 1)" for code in FUNCTIONS)]
-    ),
-}
+
+def allocated_pay(functions: Sequence[str]) -> dict[str, str]:
+    """Each cost line's cash pay, from ``comp_<function>`` and ``comp_unassigned``. Unallocated pay is overhead."""
+    overhead = {code: f"comp_{code} * coalesce(function_{code}.gna_expense, 1)" for code in functions}
+    return {
+        **{
+            f"{line}_pay": add_known(f"comp_{code} * function_{code}.{line}" for code in functions)
+            for line in ("cogs", "rnd_expense", "snm_expense")
+        },
+        "gna_expense_pay": add_known({"unassigned": "comp_unassigned", **overhead}.values()),
+    }
+
+
+ALLOCATED_PAY = allocated_pay(FUNCTIONS)
 
 # All costs except depreciation and stock pay.
 CASH_COSTS = ("infra_cost", "content_cost", "device_cost", *ALLOCATED_PAY, "marketing_spend")
@@ -137,14 +141,14 @@ EQUITY = {
 }
 
 
-def with_functions(entities: DataFrame, function_assumptions: DataFrame) -> DataFrame:
+def with_functions(entities: DataFrame, function_assumptions: DataFrame, codes: Sequence[str] = FUNCTIONS) -> DataFrame:
     """Add a struct ``function_<code>`` for each function: its staffing terms and its share of pay per cost line."""
     terms = record(
         **{term: term for term in ("start_headcount", "headcount_growth", "sbc_rate")},
         monthly_pay="annual_pay / 12",
         **{line: f"coalesce(map_from_entries(allocation)['{line}'], 0)" for line in COST_LINES},
     )
-    functions = {f"function_{code}": f"first({terms}) FILTER (WHERE function_code = '{code}')" for code in FUNCTIONS}
+    functions = {f"function_{code}": f"first({terms}) FILTER (WHERE function_code = '{code}')" for code in codes}
     return entities.join(summarize(function_assumptions, ENTITY, **functions), list(ENTITY), "left")
 
 

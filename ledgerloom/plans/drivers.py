@@ -6,13 +6,13 @@ Steady growth is written in closed form, and customers are rolled forward while
 needs nothing from other months.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import add_known, derive, record, summarize
 from ledgerloom.functions.scan import Balance, scan_packed
-from ledgerloom.operators.statements import ALLOCATED_PAY
+from ledgerloom.operators.statements import allocated_pay
 from ledgerloom.plans.adjustments import PLANNED_MONTH, factor_of
 from ledgerloom.plans.growth import steady_growth
 from ledgerloom.vocabulary import ENTITY, FUNCTIONS, GEOS, PLAN_MONTHS, REVENUE_STREAMS
@@ -39,6 +39,27 @@ def hiring_rate(own_rate: str, multiplier: str) -> str:
     return f"if(headcount_freeze, 0, {own_rate} * {multiplier})"
 
 
+def ads_revenue(geos: Sequence[str]) -> dict[str, str]:
+    """The revenue that users, price and currency give in each of the ``geos``, and the totals over them."""
+    return {
+        **{f"adsrev_{geo}": f"mau_{geo} * arpu_{geo} * fx_{geo} * (1e6 / 12)" for geo in geos},
+        "total_mau_m": add_known(f"mau_{geo}" for geo in geos),
+        "ads_revenue": add_known(f"adsrev_{geo}" for geo in geos),
+    }
+
+
+def payroll(functions: Sequence[str]) -> dict[str, str]:
+    """The cash and stock pay of the heads in each of the ``functions``, and the totals over them."""
+    return {
+        **{f"comp_{code}": f"hc_{code} * function_{code}.monthly_pay" for code in functions},
+        **{f"sbc_{code}": f"comp_{code} * function_{code}.sbc_rate" for code in functions},
+        "comp_unassigned": "0D",
+        "headcount_total": add_known(f"hc_{code}" for code in functions),
+        "sbc": add_known(f"sbc_{code}" for code in functions),
+        **allocated_pay(functions),
+    }
+
+
 def _usage(geo: str) -> dict[str, str]:
     """Users, price and currency of one geo. The price includes season and demand."""
     list_price = f"geo_{geo}.start_arpu * price_index_{geo}"
@@ -65,22 +86,9 @@ STAFF_RATES = {
 STEERED_RATES = PRICE_RATES | STAFF_RATES
 
 USAGE = {name: formula for geo in GEOS for name, formula in _usage(geo).items()}
-ADS_REVENUE = {
-    **{f"adsrev_{geo}": f"mau_{geo} * arpu_{geo} * fx_{geo} * (1e6 / 12)" for geo in GEOS},
-    "total_mau_m": add_known(f"mau_{geo}" for geo in GEOS),
-    "ads_revenue": add_known(f"adsrev_{geo}" for geo in GEOS),
-}
-USAGE_REVENUE = _steady_indexes(PRICE_RATES) | USAGE | ADS_REVENUE
-
-PAYROLL = {
-    **{f"comp_{code}": f"hc_{code} * function_{code}.monthly_pay" for code in FUNCTIONS},
-    **{f"sbc_{code}": f"comp_{code} * function_{code}.sbc_rate" for code in FUNCTIONS},
-    "comp_unassigned": "0D",
-    "headcount_total": add_known(f"hc_{code}" for code in FUNCTIONS),
-    "sbc": add_known(f"sbc_{code}" for code in FUNCTIONS),
-    **ALLOCATED_PAY,
-}
-HEADCOUNT_PLAN = _steady_indexes(STAFF_RATES) | {f"hc_{code}": _headcount(code) for code in FUNCTIONS} | PAYROLL
+HEADCOUNTS = {f"hc_{code}": _headcount(code) for code in FUNCTIONS}
+USAGE_REVENUE = _steady_indexes(PRICE_RATES) | USAGE | ads_revenue(GEOS)
+HEADCOUNT_PLAN = _steady_indexes(STAFF_RATES) | HEADCOUNTS | payroll(FUNCTIONS)
 
 # Unlike the other drivers, spend has not yet grown in month 0. It wins customers at diminishing returns.
 MARKETING_RESPONSE = {
@@ -135,10 +143,10 @@ VARIABLE_COSTS = {
 CAPITAL_SPENDING = {"capex": f"({' + '.join(REVENUE_STREAMS)}) * capex_pct * capex_mult"}
 
 
-def with_geos(entities: DataFrame, geo_assumptions: DataFrame) -> DataFrame:
+def with_geos(entities: DataFrame, geo_assumptions: DataFrame, codes: Sequence[str] = GEOS) -> DataFrame:
     """Add a struct ``geo_<geo>`` for each geo: its opening users and price, their growth and its currency index."""
     terms = "first(struct(start_mau, start_arpu, mau_growth, arpu_growth, fx_base))"
-    geos = {f"geo_{geo}": f"{terms} FILTER (WHERE geo = '{geo}')" for geo in GEOS}
+    geos = {f"geo_{geo}": f"{terms} FILTER (WHERE geo = '{geo}')" for geo in codes}
     return entities.join(summarize(geo_assumptions, ENTITY, **geos), list(ENTITY), "left")
 
 
@@ -163,6 +171,12 @@ def shocked(formulas: Mapping[str, Balance | str], factors: Mapping[str, str]) -
     return {name: f"({old}) * ({factors[name]})" if name in factors else old for name, old in formulas.items()}
 
 
+def derive_shocked(months: DataFrame, formulas: Mapping[str, str], shocks: Mapping[str, str]) -> DataFrame:
+    """Add the ``shocked`` formulas. Their factors are worked out first, so those may look across months."""
+    factors = {name: f"{name}_factor" for name in shocks if name in formulas}
+    return derive(derive(months, **{factors[name]: shocks[name] for name in factors}), **shocked(formulas, factors))
+
+
 def project_drivers(months: DataFrame, shocks: Mapping[str, str] | None = None) -> DataFrame:
     """To months with their customers, add every other driver and all the amounts that the statements start from.
 
@@ -172,5 +186,4 @@ def project_drivers(months: DataFrame, shocks: Mapping[str, str] | None = None)
     revenue = USAGE_REVENUE | MARKET_RAMP | UNIT_ECONOMICS | SUBSCRIPTION_REVENUE
     formulas = revenue | HEADCOUNT_PLAN | VARIABLE_COSTS | CAPITAL_SPENDING
     formulas = {name: formula for name, formula in formulas.items() if name not in months.columns}
-    factors = {name: f"{name}_factor" for name in shocks or () if name in formulas}
-    return derive(derive(months, **{factors[name]: shocks[name] for name in factors}), **shocked(formulas, factors))
+    return derive_shocked(months, formulas, shocks or {})

@@ -8,8 +8,6 @@ from ledgerloom.forecasting import driver_based, ensemble, on_request, reforecas
 from ledgerloom.forecasting.members import MODELS, RULES, predict
 from ledgerloom.jobs.forecasts import refresh_forecasts, store_versions
 from ledgerloom.operators.monthly import current_rows
-from ledgerloom.operators.statements import entity_terms
-from ledgerloom.plans.drivers import with_geos
 from ledgerloom.queries.inputs import arrived_before, current_months, month_versions
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table, read_tables
@@ -105,10 +103,9 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_based_forecast(spark: SparkSession, data_dir: str, horizon: int = series.HORIZON) -> DataFrame:
     """Forecast drivers run through the three statements, and reconciled with the direct revenue forecast."""
-    tables = ("entity_assumptions", "function_assumptions", "geo_assumptions")
-    entities, functions, geos = read_tables(spark, data_dir, *tables)
-    terms = with_geos(entity_terms(entities, functions), geos)
-    return driver_based.driver_based_forecast(current_months(spark, data_dir), terms, horizon)
+    monthly = current_months(spark, data_dir)
+    assumptions = read_tables(spark, data_dir, "entity_assumptions", "geo_assumptions", "function_assumptions")
+    return driver_based.driver_based_forecast(monthly, driver_based.driver_terms(monthly, *assumptions), horizon)
 
 
 def _revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:

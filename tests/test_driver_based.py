@@ -6,10 +6,11 @@ from statistics import median
 import pytest
 from pytest import approx
 
+from ledgerloom.forecasting.driver_based import driver_statements, driver_terms
 from ledgerloom.queries import forecasts
 from ledgerloom.vocabulary import REVENUE_STREAMS
 from tests import rows
-from tests.compare import keyed, records
+from tests.compare import column, keyed, records
 from tests.results import results_of
 
 CASES = ("steady", "silent_driver", "closed_geo", "gap", "null_revenue", "late_capex", "unplanned_pay", "books")
@@ -100,6 +101,33 @@ def test_every_entity_with_history_has_rows_and_a_status(forecast):
     assert forecast("unknown", "reconciled_revenue") == approx([1e6] * 6)
 
 
+def test_further_geos_and_functions_are_forecast_from_whatever_columns_they_have(spark):
+    # One geo gains a million users a month, another reports only its revenue, and one function has no assumptions.
+    monthly = rows.frame(spark, "monthly_financials", steady_months("steady")).selectExpr(
+        "*",
+        "months_between(month_start, DATE '2023-12-01') AS mau_mena",
+        "6D AS arpu_mena",
+        "7e4 AS adsrev_nordics",
+        "10D AS hc_legal",
+        "3e3 AS comp_unassigned",
+    )
+    terms = driver_terms(
+        monthly,
+        rows.frame(spark, "entity_assumptions", [rows.entity()]),
+        rows.frame(spark, "geo_assumptions", [rows.geo("mena", 0, 0, fx=0.5)]),
+        rows.frame(spark, "function_assumptions", [rows.function("legal", pay=24_000, sbc_rate=0.1, cogs=1)]),
+    )
+    expected = {
+        "revenue": [1e6 + 7e4 + 250_000 * users for users in range(31, 37)],
+        "cogs": [20_000] * 6,
+        "gna_expense": [3000 + 0.3 * 2000] * 6,
+        "balance_check": [0] * 6,
+    }
+    months = driver_statements(monthly, terms).select("month_start", *expected).toArrow()
+    for name, values in expected.items():
+        assert column(months, name) == approx(values, rel=1e-3, abs=1e-3), name
+
+
 def test_the_forecast_is_accurate_linked_and_reconciled(spark, sample_dir):
     coming, baselines = results_of(spark, sample_dir, "driver_based_forecast", "baseline_weights").values()
     months = {key: row for key, row in keyed(coming, "entity_id", "step").items() if row["status"] == "ok"}
