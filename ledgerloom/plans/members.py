@@ -8,7 +8,7 @@ added up where they lie, so no month crosses the network.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -63,10 +63,14 @@ ENTITY_DRIVERS = {
 
 @dataclass(frozen=True)
 class Knobs:
-    """One of the ``rows`` per scenario, with resolved knobs that hold for all of that many ``months``."""
+    """One of the ``rows`` per scenario, with resolved knobs that hold for all of that many ``months``.
+
+    ``shocks`` gives, for any driver of a member or an entity, the formula of a factor on it.
+    """
 
     rows: DataFrame
     months: int
+    shocks: Mapping[str, str] = field(default_factory=dict)
 
     def tracks(self, rows: DataFrame) -> DataFrame:
         """Each row about an entity under each scenario, partitioned by track."""
@@ -80,6 +84,10 @@ class Knobs:
         """Add, under each name, what 1 has grown to in the series that the ``keys`` identify."""
         return derive(months, **{name: steady_growth("1", rate, 12) for name, rate in yearly_rates.items()})
 
+    def project(self, months: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+        """Add the drivers that the ``formulas`` give, each times its shock."""
+        return drivers.derive_shocked(months, formulas, self.shocks)
+
 
 class DatedKnobs(Knobs):
     """Knobs that change: each scenario's row has them month by month, in the array ``schedule``."""
@@ -106,7 +114,7 @@ def geo_plan(entities: DataFrame, geos: DataFrame, adjustments: DataFrame, knobs
     """The ``GEO_DRIVERS`` of every geo of the ``entities``, for each scenario and planning month."""
     adjusted = apply_member_adjustments(geos, "geo", adjustments, ("demand_miss", "fx_shock"), knobs.months)
     months, rate = _member_months(entities, adjusted, knobs), drivers.price_rate("arpu_growth")
-    return derive(knobs.grow(months, (*TRACK, "geo"), price_index=rate), **GEO_DRIVERS)
+    return knobs.project(knobs.grow(months, (*TRACK, "geo"), price_index=rate), GEO_DRIVERS)
 
 
 def function_plan(entities: DataFrame, functions: DataFrame, adjustments: DataFrame, knobs: Knobs) -> DataFrame:
@@ -115,7 +123,7 @@ def function_plan(entities: DataFrame, functions: DataFrame, adjustments: DataFr
     adjusted = apply_member_adjustments(shared, "function_code", adjustments, ("hiring_overrun",), knobs.months)
     months = _member_months(entities, adjusted, knobs)
     rate = drivers.hiring_rate("headcount_growth", multiplier_of("function_code"))
-    return derive(knobs.grow(months, (*TRACK, "function_code"), staff_index=rate), **FUNCTION_DRIVERS)
+    return knobs.project(knobs.grow(months, (*TRACK, "function_code"), staff_index=rate), FUNCTION_DRIVERS)
 
 
 def monthly_totals(member_months: DataFrame, sums: Mapping[str, str]) -> DataFrame:
@@ -135,7 +143,8 @@ def entity_months(entities: DataFrame, adjustments: DataFrame, knobs: Knobs, /,
         tracks = tracks.join(rows.withColumnRenamed("totals", series), list(TRACK), "left")
         for name in rows.schema["totals"].dataType.elementType.names[1:]:
             sums[name] = f"coalesce({series}[plan_month].{name}, {'NULL' if MEMBER_COLUMN.fullmatch(name) else 0})"
-    return derive(knobs.spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), **drivers.CUSTOMER_ROLLFORWARD), **sums)
+    customers = drivers.shocked(drivers.CUSTOMER_ROLLFORWARD, knobs.shocks)
+    return derive(knobs.spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), **customers), **sums)
 
 
 def member_plan(assumptions: Assumptions, knobs: Knobs, measures: Sequence[str] = TOTAL_MEASURES) -> DataFrame:
@@ -151,7 +160,7 @@ def member_plan(assumptions: Assumptions, knobs: Knobs, measures: Sequence[str]
         "functions": monthly_totals(functions, FUNCTION_TOTALS | _pivoted(measures, "function_code", FUNCTION_COLUMNS)),
     }
     months = entity_months(with_policies(entities), events, knobs, **totals)
-    return project_statements(derive(months, **ENTITY_DRIVERS), measures)
+    return project_statements(knobs.project(months, ENTITY_DRIVERS), measures)
 
 
 def further_members(assumptions: Assumptions) -> DataFrame:
