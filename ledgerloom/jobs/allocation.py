@@ -11,8 +11,7 @@ JOURNAL = "allocation_journal"
 LINE_TOTALS = "cost_line_totals"
 UNBALANCED_POOLS = "unbalanced_pools"
 STATEMENTS = "allocated_statements"
-STATEMENT_COLUMNS = (
-    *ENTITY_MONTH,
+STATEMENT_MEASURES = (
     *("revenue", "cogs", "gross_profit", "rnd_expense", "snm_expense", "gna_expense", "opex", "operating_income"),
     *("platform_revenue", "frontier_revenue", "platform_operating_income", "frontier_operating_income"),
     *("interest_income", "tax", "net_income", *CASH_FLOW_MEASURES),
@@ -59,4 +58,4 @@ def close_by_allocation(
         pools = allocation.ledger_pools(totals, entity_assumptions).union(further_pools)
     journal = write_allocation(output, pools, weights)[JOURNAL]
     months = allocated_books.allocated_statements(totals, entity_assumptions, journal, line_groups)
-    return output.write(STATEMENTS, months.select(*STATEMENT_COLUMNS))
+    return output.write(STATEMENTS, months.select(*ENTITY_MONTH, *STATEMENT_MEASURES))

@@ -7,6 +7,8 @@ The journal may have cost lines of its own, like "facilities". A table of *line
 that each such ``pl_line`` is reported under.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.formulas import derive, one_of, quoted, summarize
@@ -21,13 +23,15 @@ OVERHEAD = "gna_expense"
 # Every other pool is paid in cash, on the entity's payment terms.
 NON_CASH_POOLS = ("depreciation", "sbc")
 
-INCOME = {
+TOTALS = {
     "revenue": statements.MONTHLY_TOTALS["revenue"],
     "monthly_interest": statements.MONTHLY_TOTALS["monthly_interest"],
+    "income_before_depreciation": "revenue - (cash_costs + sbc)",
+}
+PROFITS = {
     "gross_profit": "revenue - cogs",
     "opex": "rnd_expense + snm_expense + gna_expense",
     "operating_income": "gross_profit - opex",
-    "income_before_depreciation": "revenue - (cash_costs + sbc)",
 }
 # The journal already holds the depreciation, so fixed assets need no schedule of their own.
 BALANCES = {
@@ -38,8 +42,8 @@ BALANCES = {
 }
 
 
-def dated_pools(pools: DataFrame) -> DataFrame:
-    """Further pools, each in the month that holds its date.
+def dated_pools(pools: DataFrame, *kept: str) -> DataFrame:
+    """Further pools, each in the month that holds its date, with any other columns that are ``kept``.
 
     An amount without an entity or a date is an error. So is further depreciation, which would write assets off twice.
     """
@@ -49,7 +53,7 @@ def dated_pools(pools: DataFrame) -> DataFrame:
         WHEN pool = 'depreciation' THEN raise_error('Depreciation follows from capital spending, and cannot be added')
         ELSE trunc(month_start, 'month')
     END"""
-    return derive(pools.select(*POOL_COLUMNS).where("pool_amount IS NOT NULL"), month_start=month)
+    return derive(pools.select(*POOL_COLUMNS, *kept).where("pool_amount IS NOT NULL"), month_start=month)
 
 
 def covering(totals: DataFrame, pools: DataFrame) -> DataFrame:
@@ -74,7 +78,9 @@ def with_statement_lines(journal: DataFrame, line_groups: DataFrame | None = Non
     return derive(journal.join(groups, "pl_line", "left"), statement_line=f"coalesce(statement_line, {own})")
 
 
-def monthly_costs(journal: DataFrame, line_groups: DataFrame | None = None) -> DataFrame:
+def monthly_costs(
+    journal: DataFrame, line_groups: DataFrame | None = None, keys: Sequence[str] = ENTITY_MONTH
+) -> DataFrame:
     """Each entity's months with their costs by statement line, and by how they are paid. A null is no such cost."""
     taken = {
         **{line: f"statement_line = {quoted(line)}" for line in COST_LINES},
@@ -84,7 +90,7 @@ def monthly_costs(journal: DataFrame, line_groups: DataFrame | None = None) -> D
     }
     return summarize(
         with_statement_lines(journal, line_groups),
-        ENTITY_MONTH,
+        keys,
         **{name: f"sum(amount) FILTER (WHERE {rows})" for name, rows in taken.items()},
         dep_cogs_share="sum(weight) FILTER (WHERE pool = 'depreciation' AND statement_line = 'cogs')",
     )
@@ -103,4 +109,4 @@ def allocated_statements(
     booked = booked_months(totals, terms).select(*terms.columns, "month_start", *REVENUE_STREAMS, "capex")
     costs = monthly_costs(journal, line_groups)
     months = booked.join(costs, list(ENTITY_MONTH), "left").fillna(0, costs.columns[len(ENTITY_MONTH) :])
-    return statements.segment_income(scan(derive(months, **INCOME), Timeline(ENTITY), **BALANCES))
+    return statements.segment_income(scan(derive(months, **TOTALS, **PROFITS), Timeline(ENTITY), **BALANCES))

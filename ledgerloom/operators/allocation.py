@@ -16,18 +16,20 @@ from ledgerloom.vocabulary import ENTITY, ENTITY_MONTH
 POOL_COLUMNS = (*ENTITY_MONTH, "pool", "pool_amount")
 WEIGHT_COLUMNS = (*ENTITY, "pool", "pl_line", "weight")
 ENTITY_POOL = (*ENTITY, "pool")
+PAY_POOL = "'pay:' || function_code"
 UNALLOCATED = "unallocated"
 WEIGHT_TOLERANCE = 1e-9
 
 
-def allocate(pools: DataFrame, weights: DataFrame) -> DataFrame:
+def allocate(pools: DataFrame, weights: DataFrame, keys: Sequence[str] = ENTITY_MONTH) -> DataFrame:
     """The journal: for each entity, month, pool and line with a weight other than 0, the ``amount`` the line bears.
 
     Weights are never rescaled. What a pool's ``weight_total`` lacks of 1, or has too much, goes to the line
     "unallocated", so a pool's amounts always add up to the pool. Repeated pools and repeated weights add up. A null
-    amount is no pool, and a null weight or line is no weight.
+    amount is no pool, and a null weight or line is no weight. Other ``keys``, which must include the entity, give the
+    journal another grain than the month.
     """
-    amounts = summarize(pools.where("pool_amount IS NOT NULL"), (*ENTITY_MONTH, "pool"), pool_amount="sum(pool_amount)")
+    amounts = summarize(pools.where("pool_amount IS NOT NULL"), (*keys, "pool"), pool_amount="sum(pool_amount)")
     usable = weights.where(f"weight IS NOT NULL AND pl_line != {quoted(UNALLOCATED)}")
     lines = summarize(usable, (*ENTITY_POOL, "pl_line"), weight="double(sum(weight))")
     # A pool's weights travel as one short list, so the join is one to one and lines are made after the last shuffle.
@@ -40,9 +42,9 @@ def allocate(pools: DataFrame, weights: DataFrame) -> DataFrame:
         rest=f"if(abs(1 - weight_total) > {WEIGHT_TOLERANCE}, 1 - weight_total, 0)",
     )
     shares = f"array_append(shares, {record(pl_line=quoted(UNALLOCATED), weight='rest')})"
-    journal = weighted.selectExpr(*POOL_COLUMNS, "weight_total", f"inline({shares})").where("weight != 0")
-    return journal.selectExpr(
-        *ENTITY_MONTH,
+    journal = weighted.selectExpr(*keys, "pool", "pool_amount", "weight_total", f"inline({shares})")
+    return journal.where("weight != 0").selectExpr(
+        *keys,
         "pool",
         "pl_line",
         "double(pool_amount) AS pool_amount",
@@ -93,7 +95,7 @@ def policy_weights(entity_assumptions: DataFrame, function_assumptions: DataFram
         for pool, by_line in POOL_SHARES.items()
         for line, share in by_line.items()
     )
-    pay = function_assumptions.selectExpr(*ENTITY, "'pay:' || function_code", "inline(allocation)")
+    pay = function_assumptions.selectExpr(*ENTITY, PAY_POOL, "inline(allocation)")
     return with_policies(entity_assumptions).selectExpr(*ENTITY, f"inline({shares})").union(pay)
 
 

@@ -147,20 +147,30 @@ def entity_months(entities: DataFrame, adjustments: DataFrame, knobs: Knobs, /,
     return derive(knobs.spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), **customers), **sums)
 
 
+def operating_months(
+    assumptions: Assumptions,
+    knobs: Knobs,
+    geo_sums: Mapping[str, str] = GEO_TOTALS,
+    function_sums: Mapping[str, str] = FUNCTION_TOTALS,
+    /,
+    **totals: DataFrame,
+) -> DataFrame:
+    """``entity_months`` with the sums over all geos and functions, any other ``totals``, and every driver."""
+    entities, events = assumptions.entity_assumptions, assumptions.plan_adjustments
+    geos = monthly_totals(geo_plan(entities, assumptions.geo_assumptions, events, knobs), geo_sums)
+    functions = monthly_totals(function_plan(entities, assumptions.function_assumptions, events, knobs), function_sums)
+    months = entity_months(with_policies(entities), events, knobs, geos=geos, functions=functions, **totals)
+    return knobs.project(months, ENTITY_DRIVERS)
+
+
 def member_plan(assumptions: Assumptions, knobs: Knobs, measures: Sequence[str] = TOTAL_MEASURES) -> DataFrame:
     """The ``measures`` of every entity, scenario and ``plan_month``, from all its geos and functions, declared or not.
 
     They may include any member's columns of the wide table, like ``adsrev_mena``.
     """
-    entities, events = assumptions.entity_assumptions, assumptions.plan_adjustments
-    geos = geo_plan(entities, assumptions.geo_assumptions, events, knobs)
-    functions = function_plan(entities, assumptions.function_assumptions, events, knobs)
-    totals = {
-        "geos": monthly_totals(geos, GEO_TOTALS | _pivoted(measures, "geo", GEO_COLUMNS)),
-        "functions": monthly_totals(functions, FUNCTION_TOTALS | _pivoted(measures, "function_code", FUNCTION_COLUMNS)),
-    }
-    months = entity_months(with_policies(entities), events, knobs, **totals)
-    return project_statements(knobs.project(months, ENTITY_DRIVERS), measures)
+    geo_sums = GEO_TOTALS | _pivoted(measures, "geo", GEO_COLUMNS)
+    function_sums = FUNCTION_TOTALS | _pivoted(measures, "function_code", FUNCTION_COLUMNS)
+    return project_statements(operating_months(assumptions, knobs, geo_sums, function_sums), measures)
 
 
 def further_members(assumptions: Assumptions) -> DataFrame:

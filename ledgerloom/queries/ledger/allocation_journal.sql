@@ -1,4 +1,4 @@
--- uses: usable_entries, policies, depreciation_schedule
+-- uses: usable_entries, policies, depreciation_schedule, policy_weights
 WITH pools AS (
     SELECT entity_id, month_start, if(account = 'cash_comp', 'pay:' || coalesce(function_code, ''), account) AS pool,
            sum(amount)::DOUBLE AS pool_amount
@@ -8,18 +8,7 @@ WITH pools AS (
     UNION ALL
     SELECT entity_id, month_start, 'depreciation', depreciation FROM depreciation_schedule
 ),
-weights AS (
-    SELECT entity_id, unnest([
-        {pool: 'depreciation', pl_line: 'cogs', weight: dep_cogs_share},
-        ('depreciation', 'rnd_expense', (1 - dep_cogs_share) / 2),
-        ('depreciation', 'gna_expense', (1 - dep_cogs_share) / 2),
-        ('sbc', 'rnd_expense', 0.45), ('sbc', 'snm_expense', 0.25), ('sbc', 'gna_expense', 0.30),
-        ('marketing_spend', 'snm_expense', 1),
-        ('infra_cost', 'cogs', 1), ('content_cost', 'cogs', 1), ('device_cost', 'cogs', 1)], recursive := true)
-    FROM policies
-    UNION ALL
-    SELECT entity_id, 'pay:' || function_code, unnest(allocation, recursive := true) FROM function_assumptions
-),
+weights AS (SELECT * FROM policy_weights),
 totalled AS (
     SELECT *, coalesce((SELECT sum(weight) FROM weights w WHERE w.entity_id = p.entity_id AND w.pool = p.pool), 0)
         AS weight_total

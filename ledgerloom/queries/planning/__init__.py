@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.formulas import derive
 from ledgerloom.functions.periods import period_columns
+from ledgerloom.jobs.allocation import STATEMENT_MEASURES
+from ledgerloom.operators.allocation import override_weights, policy_weights
 from ledgerloom.operators.scenarios import scenario_compare
 from ledgerloom.plans import (
     adjustments,
+    allocated,
     calibration,
     drivers,
     members,
@@ -20,7 +23,7 @@ from ledgerloom.plans import (
 )
 from ledgerloom.queries.inputs import current_months, projected_months
 from ledgerloom.sources.tables import literal_table, read_table, read_tables
-from ledgerloom.vocabulary import ENTITY, PLAN_MONTHS, TRACK
+from ledgerloom.vocabulary import ENTITY, PLAN_MONTHS, TRACK, TRACK_MONTH
 
 TRACK_PLAN_MONTH = (*TRACK, "plan_month")
 # The first and last month in which a what-if holds if no phases are given: for a year, from half a year in.
@@ -110,6 +113,29 @@ def member_plan(spark: SparkSession, data_dir: str, months: int = PLAN_MONTHS) -
     return members.member_plan(projection.Assumptions.read(spark, data_dir), knobs).drop("plan_month")
 
 
+def allocated_plan(
+    spark: SparkSession,
+    data_dir: str,
+    pools_path: str | None = None,
+    weights_path: str | None = None,
+    lines_path: str | None = None,
+) -> DataFrame:
+    """The three projected statements, with every cost shared out by the same tables of weights as the books.
+
+    The paths may name Parquet tables of further pools, of weights that take the place of the policies', and of the
+    ``statement_line`` that each further ``pl_line`` is reported under.
+    """
+    months = allocated.allocated_plan(*_costed_inputs(spark, data_dir, pools_path, weights_path, lines_path))
+    return months.select(*TRACK_MONTH, *STATEMENT_MEASURES)
+
+
+def plan_journal(
+    spark: SparkSession, data_dir: str, pools_path: str | None = None, weights_path: str | None = None
+) -> DataFrame:
+    """The budget of every cost line: each scenario's pools, quarter by quarter, traced to the lines that bear them."""
+    return allocated.plan_journal(*_costed_inputs(spark, data_dir, pools_path, weights_path, None))
+
+
 def phased_scenario_plan(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None = None) -> DataFrame:
     """What-ifs that start and end, through all three statements, and what is left of them against the base plan.
 
@@ -191,6 +217,18 @@ def _member_inputs(spark: SparkSession, data_dir: str, member_table: str) -> tup
     return *tables, members.steady_knobs(scenarios.with_base_plan(library))
 
 
+def _costed_inputs(
+    spark: SparkSession, data_dir: str, *paths: str | None
+) -> tuple[projection.Assumptions, members.Knobs, allocated.Costing]:
+    assumptions = projection.Assumptions.read(spark, data_dir)
+    knobs = members.steady_knobs(scenarios.with_base_plan(read_table(spark, data_dir, "scenario_library")))
+    pools, overrides, line_groups = (spark.read.parquet(path) if path else None for path in paths)
+    weights = policy_weights(assumptions.entity_assumptions, assumptions.function_assumptions)
+    if overrides is not None:
+        weights = override_weights(weights, overrides)
+    return assumptions, knobs, allocated.Costing(weights, pools, line_groups)
+
+
 def _phased_library(spark: SparkSession, data_dir: str, holds: Sequence[Mapping] | None) -> tuple[DataFrame, DataFrame]:
     library = read_table(spark, data_dir, "scenario_library")
     if holds is None:
