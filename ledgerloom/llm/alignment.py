@@ -22,6 +22,7 @@ from ledgerloom.llm.text import limit_batch_bytes, row_slices
 from ledgerloom.llm.tokenising import IDS, MEMORY_BYTES, Tokenizer, WordMemory, laid_out, offsets_of, tokenise
 
 ALIGNMENT = pa.struct(dict.fromkeys(("a_ids", "b_ids", "a_groups", "b_groups"), IDS))
+GROUP = pa.struct({"start": pa.int32(), "stop": pa.int32(), "a_ids": IDS, "b_ids": IDS})
 SUMMARY = pa.struct(
     {
         **dict.fromkeys(("n_a", "n_b", "n_groups"), pa.int64()),
@@ -75,6 +76,27 @@ def label_groups(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarr
     return groups[: len(a_tokens)], groups[len(a_tokens) :]
 
 
+def group_spans(aligned: DataFrame, a: Tokenizer) -> DataFrame:
+    """One row for each group of ``align_tokens``, whose first tokenizer was ``a``: where it lies, and its tokens.
+
+    Returns ``doc_id``, the ``group`` from 0, its ``start`` and ``stop`` in the text's UTF-8 bytes (stop excluded), and
+    its ``a_ids`` and ``b_ids``. The space that was put before the text takes no room. Other columns are ignored. A row
+    without tokens has no groups, and repeated rows each have theirs.
+    """
+
+    def spans(alignments: pa.Array) -> pa.Array:
+        ids = [alignments.field(name) for name in ("a_ids", "b_ids")]
+        (firsts, a_bounds), (_, b_bounds) = (_bounds(alignments.field(name)) for name in ("a_groups", "b_groups"))
+        first_groups, places = a_bounds.searchsorted(firsts), offsets_of(a.lengths(ids[0]))
+        origins = (places[firsts[:-1]] + 1).repeat(np.diff(first_groups))
+        starts, stops = (places[a_bounds[:-1]] - origins).clip(min=0), places[a_bounds[1:]] - origins
+        sides = (pa.ListArray.from_arrays(bounds, side.flatten()) for bounds, side in zip((a_bounds, b_bounds), ids))
+        return pa.ListArray.from_arrays(first_groups, pa.StructArray.from_arrays([starts, stops, *sides], type=GROUP))
+
+    groups = F.arrow_udf(spans, from_arrow_type(pa.list_(GROUP))).asNondeterministic()("alignment")
+    return aligned.select("doc_id", F.posexplode(groups).alias("group", "span")).select("doc_id", "group", "span.*")
+
+
 def summary_of(alignment: Column) -> Column:
     """An ``alignment`` boiled down to a struct: ``n_a``, ``n_b``, ``n_groups``, ``groups_sha256`` and its ``links``.
 

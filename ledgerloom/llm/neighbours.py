@@ -8,18 +8,19 @@ the radius stays wide and the cost nears that of comparing all codes.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.binary_codes import CODE_BITS, FLIP_CHANCES, Hasher, MultiIndex, learn_hasher, radii_by_chance
 from ledgerloom.llm.code_routing import TILE, tiles
 from ledgerloom.llm.grouping import SaltedGroups
+from ledgerloom.llm.model_files import read_arrays, write_arrays
 from ledgerloom.llm.storage import stored
 from ledgerloom.llm.vectors import as_matrix, common_length, is_finite
 from ledgerloom.session import spread_evenly
@@ -56,6 +57,33 @@ def build_index(vectors: DataFrame, sample_rows: int = 5000, seed: int = 0) -> V
     return VectorIndex(hasher, stored(_with_codes(usable, hasher)), size)
 
 
+def update_index(index: VectorIndex, vectors: DataFrame) -> VectorIndex:
+    """The index with a batch of new and changed ``vectors``. Only those are coded, by the rotation it already has.
+
+    A row takes the place of the indexed one with its ``vec_id``. If its vector can take no part, a null for instance,
+    it withdraws that id. An empty index has learned nothing yet, so it is built from the batch.
+    """
+    if not index.size:
+        return build_index(vectors)
+    kept = index.rows.join(vectors.select(F.col("vec_id").cast("long")), "vec_id", "left_anti")
+    usable = _usable(vectors).where(F.size("vector") == len(index.hasher.centre))
+    rows = stored(kept.unionByName(_with_codes(usable, index.hasher)))
+    return VectorIndex(index.hasher, rows, rows.count())
+
+
+def save_index(index: VectorIndex, folder: str) -> None:
+    """Store the index in a ``folder`` that holds none. The rotation goes last, so half an index cannot be opened."""
+    index.rows.write.parquet(f"{folder}/rows")
+    write_arrays(index.rows.sparkSession, f"{folder}/hasher", **asdict(index.hasher))
+
+
+def open_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that ``save_index`` stored."""
+    hasher = Hasher(*read_arrays(spark, f"{folder}/hasher", "centre", "rotation"))
+    rows = spark.read.parquet(f"{folder}/rows")
+    return VectorIndex(hasher, rows, rows.count())
+
+
 def nearest_neighbours(
     index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0.95, block_rows: int = 16_384
 ) -> DataFrame:
@@ -85,6 +113,17 @@ def nearest_neighbours(
     return nearby.union(anywhere).selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
+def measured_recall(index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
+    """Per ``query_id``: the number of its true ``neighbours``, and how many a search at that ``recall`` has ``found``.
+
+    The true ones come from a search at the full radius, which can cost as much as comparing with every row, so give a
+    sample of the queries. A share that falls after updates shows that the codes should be learned anew.
+    """
+    exact, found = (nearest_neighbours(index, queries, k, level) for level in (1, recall))
+    both = exact.join(found.selectExpr("query_id", "vec_id", "true AS hit"), ["query_id", "vec_id"], "left")
+    return both.groupBy("query_id").agg(F.count("*").alias("neighbours"), F.count("hit").alias("found"))
+
+
 class Directions:
     """Vectors and their norms, scaled by powers of two so that no square overflows and no cosine changes."""
 

@@ -14,9 +14,10 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.model_files import read_arrays, write_arrays
 from ledgerloom.llm.vectors import as_matrix, common_length
 
 MAX_ENTRIES = 256
@@ -128,6 +129,17 @@ def train_codebooks(
     return codebooks
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, folder: str) -> None:
+    """Store the codebooks, without which codes cannot be decoded, in a new ``folder``."""
+    write_arrays(spark, folder, entries=codebooks.entries, scale=codebooks.scale)
+
+
+def open_codebooks(spark: SparkSession, folder: str) -> Codebooks:
+    """The codebooks that ``save_codebooks`` stored."""
+    entries, scale = read_arrays(spark, folder, "entries", "scale")
+    return Codebooks(entries, int(scale))
+
+
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add each ``embedding``'s ``code``, a byte per part, and its ``error``, the squared distances summed over parts.
 

@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import alignment, queries
 from ledgerloom.llm.alignment import align_tokens, count_links, label_groups, summarise_alignments, summary_of
 from ledgerloom.llm.tokenising import Tokenizer, WordMemory, byte_level_tokenizer, piece_tokenizer, tokenise
 from tests.compare import records
@@ -143,3 +143,16 @@ def test_odd_rows(spark, pair, plain_groups):
     for chosen in (rows, rows[:1], rows[:3], []):
         found = summarise_alignments(align_tokens(documents(spark, chosen), *pair)).collect()
         assert Counter(map(tuple, found)) == plain_summaries(chosen, plain_groups)
+
+
+def test_the_spans_of_the_groups_tile_each_text_and_both_sides_spell_them(spark, pair, plain_groups):
+    rng = random.Random(2)
+    texts = dict(enumerate([None, "", "▁", " ", *("".join(rng.choices(SCRAPS, k=20)) for _ in range(100))]))
+    found = records(alignment.group_spans(align_tokens(documents(spark, texts), *pair), pair[0]), "doc_id", "group")
+    for doc_id, text in texts.items():
+        own = [row for row in found if row["doc_id"] == doc_id]
+        assert [(row["a_ids"], row["b_ids"]) for row in own] == plain_groups(text)
+        for row, start in zip(own, [0, *(row["stop"] for row in own)]):
+            piece = b" " * (row["group"] == 0) + text.encode()[start : row["stop"]]
+            sides = (each.spellings.take(row[side]).to_pylist() for each, side in zip(pair, ("a_ids", "b_ids")))
+            assert (row["start"], *map(b"".join, sides)) == (start, piece, piece)

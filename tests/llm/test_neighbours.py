@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import neighbours, queries
 from ledgerloom.llm.binary_codes import CODE_BITS, FLIP_CHANCES, MultiIndex, learn_hasher, radii_by_chance
 from ledgerloom.llm.neighbours import build_index, nearest_neighbours
 from tests.compare import records
@@ -81,6 +82,24 @@ def test_full_recall_is_exact_also_among_a_flood_of_copies(spark):
     assert recall_of(found, vectors, 7, k=3) == 1
 
 
+def test_a_stored_index_takes_new_changed_and_withdrawn_vectors(spark, tmp_path):
+    vectors = clustered(400, 16, noise=1)
+    outdated = np.vstack([vectors[:250], -vectors[250:300]]).tolist()
+    index = build_index(frame(spark, VECTORS, [*enumerate(outdated), (999, outdated[0])]))
+    neighbours.save_index(index, tmp_path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        neighbours.save_index(index, tmp_path)
+    opened = neighbours.open_index(spark, tmp_path)
+    assert opened.size == 301 and np.array_equal(opened.hasher.rotation, index.hasher.rotation)
+
+    rows = frame(spark, VECTORS, [*enumerate(vectors.tolist()), (999, None)])
+    updated, asked = neighbours.update_index(opened, rows.where("vec_id >= 250")), rows.where("vec_id % 10 = 0")
+    assert updated.size == 400
+    share = recall_of(nearest_neighbours(updated, asked, recall=0.02), vectors, 10)
+    measured = neighbours.measured_recall(updated, asked, recall=0.02).groupBy().sum("found", "neighbours").first()
+    assert tuple(measured) == (round(200 * share), 200) and 0.3 < share < 1
+
+
 def test_odd_rows(spark):
     good = [(1, [1e-200, 0.0]), (2, [3e200, 4e200]), (2, [3e200, 4e200]), (3, [-1.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 100_000]

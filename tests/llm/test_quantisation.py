@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import quantisation, queries
+from ledgerloom.llm.model_files import read_arrays
 from ledgerloom.llm.quantisation import SliceIndex, decode_vectors, encode_vectors, train_codebooks
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import VECTORS, by_sql, frame, table
@@ -92,3 +93,13 @@ def test_odd_rows(spark):
 def test_no_rows_give_no_rows(spark, tmp_path):
     pq.write_table(table(VECTORS, []), tmp_path / "embeddings.parquet")
     assert queries.compressed_vectors(spark, str(tmp_path)).collect() == []
+
+
+def test_stored_codebooks_encode_and_decode_as_before(spark, tmp_path):
+    entries = np.array([[[0], [10]], [[-20], [30]]])
+    quantisation.save_codebooks(spark, quantisation.Codebooks(entries, scale=10), tmp_path / "books")
+    opened = quantisation.open_codebooks(spark, tmp_path / "books")
+    (row,) = records(decode_vectors(encode_vectors(frame(spark, VECTORS, [(1, [0.8, -1.0])]), opened), opened))
+    assert (row["code"], row["error"], row["embedding"]) == (bytes([1, 0]), 2**2 + 10**2, [1.05, -1.95])
+    with pytest.raises(ValueError, match="lacks centre, rotation"):
+        read_arrays(spark, tmp_path / "books", "centre", "rotation")
