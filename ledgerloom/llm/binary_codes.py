@@ -63,7 +63,7 @@ class SubstringTable:
         self.shift, self.mask = np.uint64(start), np.uint64((1 << stop) - (1 << start))
         keys, values = self.keys(codes), np.arange(1 << (stop - start))
         self.rows, self.sizes = np.argsort(keys), np.bincount(keys, minlength=len(values))
-        self.ends = np.cumsum(self.sizes)
+        self.codes, self.ends = codes[self.rows], np.cumsum(self.sizes)
         self.flips = [values[np.bitwise_count(values) == count] for count in range(stop - start + 2)]
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
@@ -71,11 +71,11 @@ class SubstringTable:
         return ((codes & self.mask) >> self.shift).view(np.int64)
 
     def lookup(self, codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of one of ``codes`` and an indexed row whose substrings differ in just ``distance`` bits."""
+        """The places of the rows whose substring is just ``distance`` bits from each code's, and how many each has."""
         buckets = self.keys(codes)[:, None] ^ self.flips[distance]
         sizes = self.sizes[buckets]
         places = np.arange(sizes.sum()) + (self.ends[buckets].ravel() - np.cumsum(sizes)).repeat(sizes.ravel())
-        return np.arange(len(codes)).repeat(sizes.sum(axis=1)), self.rows[places]
+        return places, sizes.sum(axis=1)
 
 
 class MultiIndex:
@@ -87,18 +87,22 @@ class MultiIndex:
         self.codes, self.tables = codes, [SubstringTable(codes, *bits) for bits in pairwise(edges)]
 
     def probe(self, codes: np.ndarray, radii: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of one of ``codes`` and a row within its radius that this ``step`` is the first to find.
+        """In order, the pairs of one of ``codes`` and a row in its radius that this ``step`` is the first to find.
 
         Steps go round the tables, allowing one more differing bit each time round. A row that steps 0 to ``r`` all
         miss differs in more bits in every substring than they allowed there, and so in more than ``r`` bits in all.
         """
         distance, turn = divmod(step, len(self.tables))
-        asker, row = self.tables[turn].lookup(codes, distance)
-        differing = codes[asker] ^ self.codes[row]
-        wanted = np.bitwise_count(differing) <= radii[asker]
+        places, counts = self.tables[turn].lookup(codes, distance)
+        askers, differing = np.arange(len(codes)), codes.repeat(counts) ^ self.tables[turn].codes.take(places)
+        near = np.flatnonzero(np.bitwise_count(differing) <= radii[askers].astype(np.uint8).repeat(counts))
+        differing, is_new = differing.take(near), np.ones(len(near), bool)
         for number, table in enumerate(self.tables):
-            wanted &= np.bitwise_count(differing & table.mask) >= distance + (number < turn)
-        return asker[wanted], row[wanted]
+            if number != turn:
+                is_new &= np.bitwise_count(differing & table.mask) >= distance + (number < turn)
+        wanted = near.compress(is_new)
+        askers = askers.repeat(np.diff(wanted.searchsorted(np.cumsum(counts)), prepend=0))
+        return askers, self.tables[turn].rows.take(places.take(wanted))
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ the radius stays wide and the cost nears that of comparing all codes.
 
 import math
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +152,17 @@ class CodedRows(Directions):
         self.ids, places = np.unique(rows["vec_id"].to_numpy(), return_index=True)
         self.codes, self.floors = rows["code"].to_numpy()[places].view(np.uint64), rows["floor"].to_numpy()[places]
         super().__init__(rows["vector"].take(places), length)
+        self.rough = self.units().astype(np.float32)
+
+    def may_reach_floor(self, own: np.ndarray, others: "CodedRows", theirs: np.ndarray) -> np.ndarray:
+        """Which pairs of an ``own`` row, in ascending order, and one of ``others`` are worth an exact cosine.
+
+        Single precision is off by less than one rounding per component, so no pair that reaches its floor is lost.
+        """
+        cosines, bounds = np.empty(len(own), np.float32), np.flatnonzero(np.diff(own, prepend=-1, append=-1))
+        for start, stop in pairwise(bounds.tolist()):
+            np.dot(others.rough.take(theirs[start:stop], 0), self.rough[own[start]], out=cosines[start:stop])
+        return cosines >= self.floors.take(own) - (self.rough.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
 
 @dataclass(frozen=True)
@@ -199,7 +211,8 @@ class Search:
             if not len(active):
                 break
             askers, found = tables.probe(asked.codes[active], radii, step)
-            askers = active[askers]
+            hopeful = asked.may_reach_floor(askers := active.take(askers), rows, found)
+            askers, found = askers[hopeful], found[hopeful]
             cosines = asked.cosines(askers, rows, found)
             good = (cosines >= asked.floors[askers]) & (asked.ids[askers] != rows.ids[found])
             query, row = np.append(query, askers[good]), np.append(row, found[good])
