@@ -23,7 +23,7 @@ from ledgerloom.llm.code_routing import TILE, tiles
 from ledgerloom.llm.grouping import SaltedGroups
 from ledgerloom.llm.model_files import read_arrays, write_arrays
 from ledgerloom.llm.storage import stored
-from ledgerloom.llm.vectors import as_matrix, common_length, is_finite
+from ledgerloom.llm.vectors import as_matrix, common_length, is_finite, peak
 from ledgerloom.session import spread_evenly
 
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -227,7 +227,7 @@ class Search:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    return rows.where(F.col("vec_id").isNotNull() & is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
+    return rows.where(F.col("vec_id").isNotNull() & is_finite(F.col("vector")) & (peak(F.col("vector")) > 0))
 
 
 def _with_codes(rows: DataFrame, hasher: Hasher) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.model_files import read_arrays, write_arrays
-from ledgerloom.llm.vectors import as_matrix, common_length
+from ledgerloom.llm.vectors import as_matrix, common_length, is_finite, peak
 
 MAX_ENTRIES = 256
 MASK_BITS = 64
@@ -179,7 +179,10 @@ def decode_vectors(coded: DataFrame, codebooks: Codebooks) -> DataFrame:
 def _is_measurable(vector: Column, parts: int, scale: int) -> Column:
     """Whether a vector falls into equal parts and has a finite norm that integer arithmetic can take."""
     energy = F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    return (F.size(vector) > 0) & (F.size(vector) % parts == 0) & (energy <= MAX_ENERGY / parts / scale**2)
+    size, limit = F.size(vector), MAX_ENERGY / parts / scale**2
+    # The sum is interpreted, so it is left to the few vectors that are anywhere near the limit.
+    is_small = is_finite(vector) & (F.pow(peak(vector), 2) * size <= limit / 2)
+    return (size > 0) & (size % parts == 0) & (is_small | (energy <= limit))
 
 
 def _cut(vectors: pa.Array, length: int, parts: int, scale: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """What the operators on embeddings share: telling usable vectors, and reading a column of them as a matrix."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,8 +10,17 @@ from pyspark.sql import functions as F
 
 
 def is_finite(vector: Column) -> Column:
-    """Whether a vector is there, and so is each of its components, as a finite number."""
-    return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    """Whether a vector is there, and so is each of its components, as a finite number.
+
+    Searches are compiled, while a lambda would be interpreted. One that finds nothing is null if it met a null.
+    """
+    nan, high, low = (F.array_contains(vector, F.lit(x).cast("float")) for x in (math.nan, math.inf, -math.inf))
+    return (nan | high | low).eqNullSafe(False)
+
+
+def peak(vector: Column) -> Column:
+    """The greatest magnitude among a vector's components; null if it has none."""
+    return F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
 
 
 def common_length(rows: DataFrame, vector: Column) -> tuple[int, int]:

@@ -103,3 +103,9 @@ def test_stored_codebooks_encode_and_decode_as_before(spark, tmp_path):
     assert (row["code"], row["error"], row["embedding"]) == (bytes([1, 0]), 2**2 + 10**2, [1.05, -1.95])
     with pytest.raises(ValueError, match="lacks centre, rotation"):
         read_arrays(spark, tmp_path / "books", "centre", "rotation")
+
+
+def test_a_vector_has_a_code_up_to_the_very_limit_of_its_norm(spark):
+    limit, codebooks = 2.0**30, quantisation.Codebooks(np.zeros((1, 1, 2), np.int64), scale=1)
+    rows = frame(spark, VECTORS, enumerate([[-3.0, 4.0], [0.0, -limit], [limit, 1000.0], [-limit, -limit]]))
+    assert [row["error"] for row in records(encode_vectors(rows, codebooks), "vec_id")] == [25, 2**60, None, None]
