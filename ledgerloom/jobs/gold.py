@@ -41,13 +41,19 @@ def gold_table(output: OutputFolder) -> QuarterlyTable:
     return replace(GOLD_TABLE, columns={**GOLD_TABLE.columns, **doubles(*further)})
 
 
-def write_gold(output: OutputFolder, monthly: DataFrame) -> DataFrame:
-    """Replace the gold table, and return it as read back. Whatever was made from the old one must be made again."""
+def write_gold(output: OutputFolder, monthly: DataFrame, rebalance: bool = True) -> DataFrame:
+    """Replace the gold table, and return it as read back. Whatever was made from the old one must be made again.
+
+    Without ``rebalance``, each task writes the months that it has, to a file per quarter. It puts a month's scenarios
+    next to each other: they share many figures, so gold and all that is made from it compress far better.
+    """
     if output.was_started(WAREHOUSE):
         output.record(WAREHOUSE, WRITING)
     _outdate_clustered(output)
     months = _as_gold_rows(output, monthly)
-    return gold_table(output).write(output, months)
+    if not rebalance:
+        months = months.sortWithinPartitions("quarter", *ENTITY_MONTH, "scenario")
+    return gold_table(output).write(output, months, rebalance)
 
 
 def read_gold(output: OutputFolder) -> DataFrame:

@@ -86,7 +86,7 @@ def quarterly_outputs(
 
 def format_of(name: str) -> str:
     """The file format of a warehouse output."""
-    return "csv" if name == GOLD_CSV else "parquet"
+    return "csv.gz" if name == GOLD_CSV else "parquet"
 
 
 def write_by_quarter(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
@@ -103,12 +103,12 @@ def build_warehouse(output: OutputFolder, data_dir: str, submissions: DataFrame
     spark = output.spark
     assumptions = Assumptions.read(spark, data_dir)
     submitted, library, codes = read_tables(spark, data_dir, "monthly_financials", "scenario_library", "code_lists")
-    projected = complete_plan(assumptions, with_base_plan(library))
+    projected = complete_plan(assumptions, with_base_plan(library), by_entity=True)
     monthly = fill_with_projection(submitted if submissions is None else submissions, projected)
 
     with output.step(WAREHOUSE):
         gold, dimensions = run_together(
-            spark, lambda: write_gold(output, monthly), lambda: load_dimensions(output, codes, library)
+            spark, lambda: write_gold(output, monthly, rebalance=False), lambda: load_dimensions(output, codes, library)
         )
         tables = quarterly_outputs(gold, dimensions, assumptions.function_assumptions)
         writes = (partial(write_by_quarter, output, name, rows) for name, rows in tables.items())

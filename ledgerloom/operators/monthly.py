@@ -89,11 +89,13 @@ def fill_with_projection(submissions: DataFrame, projected: DataFrame) -> DataFr
     """The current submissions, plus the projected months that nobody has submitted, with the submissions' columns.
 
     The columns of geos and functions that are only planned are kept too. Submitted months meet the projection as one
-    short list per track, so its wide rows stay where they were made.
+    row per entity, so the wide rows of a projection by entity stay where they were made.
     """
-    covered = summarize(submissions, TRACK, submitted_months="collect_set(month_start)")
-    open_months = projected.join(covered, list(TRACK), "left").where(
-        "submitted_months IS NULL OR NOT array_contains(submitted_months, month_start)"
+    tracks = summarize(submissions.where("scenario IS NOT NULL"), TRACK, months="collect_set(month_start)")
+    covered = summarize(tracks, ENTITY, submitted_months="map_from_entries(collect_list(struct(scenario, months)))")
+    # Once rebalanced, this side has no partitioning to offer the join, so it is the one that moves.
+    open_months = projected.join(covered.hint("rebalance").hint("shuffle_hash"), list(ENTITY), "left").where(
+        "submitted_months[scenario] IS NULL OR NOT array_contains(submitted_months[scenario], month_start)"
     )
     submitted = with_measures(current_rows(submissions), filter(MEMBER_COLUMN.fullmatch, projected.columns))
     return submitted.unionByName(open_months, allowMissingColumns=True).selectExpr(*submitted.columns)

@@ -185,17 +185,22 @@ def further_members(assumptions: Assumptions) -> DataFrame:
 
 
 def complete_plan(
-    assumptions: Assumptions, scenarios: DataFrame, months: int = PLAN_MONTHS, measures: Sequence[str] | None = None
+    assumptions: Assumptions,
+    scenarios: DataFrame,
+    months: int = PLAN_MONTHS,
+    measures: Sequence[str] | None = None,
+    by_entity: bool = False,
 ) -> DataFrame:
     """``three_statement_plan`` for whatever geos and functions the assumptions name.
 
     Every member counts in the totals. Unless ``measures`` are named, a further member also gets its columns of the wide
     table, if its code is made of lower-case letters, digits and underscores. More than ``MAX_FURTHER_COLUMNS`` of those
-    are an error. Without further members, the plan is made in columns, which needs fewer joins.
+    are an error. Without further members, the plan is made in columns, which needs fewer joins and can be done
+    ``by_entity``.
     """
     further = further_members(assumptions)
     if further.isEmpty():
-        return three_statement_plan(assumptions, scenarios, months, measures=measures or PLAN_MEASURES)
+        return three_statement_plan(assumptions, scenarios, months, None, measures or PLAN_MEASURES, by_entity)
     measures = measures or (*PLAN_MEASURES, *_columns_of(further))
     return member_plan(assumptions, steady_knobs(scenarios, months), measures).drop("plan_month")
 

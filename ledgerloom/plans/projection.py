@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import with_defaults
 from ledgerloom.functions.scan import Balance
@@ -15,10 +16,11 @@ from ledgerloom.operators.statements import EQUITY, STATEMENT_INPUTS, entity_ter
 from ledgerloom.plans import drivers
 from ledgerloom.plans.adjustments import apply_adjustments
 from ledgerloom.plans.scenarios import expand_scenarios
-from ledgerloom.session import spread_evenly
+from ledgerloom.session import spread_evenly, tasks_for
 from ledgerloom.sources.tables import read_tables
 from ledgerloom.vocabulary import (
     DRIVER_MEASURES,
+    ENTITY,
     FUNCTION_MEASURES,
     GEO_MEASURES,
     MEASURES,
@@ -35,6 +37,8 @@ DETAIL_MEASURES = tuple(
     for measure in (*DRIVER_MEASURES, "headcount_total", *FUNCTION_MEASURES, *GEO_MEASURES)
     if measure not in STATEMENT_INPUTS
 )
+# A task sorts the months that it makes, and this many fit in a few hundred megabytes.
+MONTHS_PER_TASK = 150_000
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,11 @@ class Assumptions:
             .transform(apply_adjustments, self.plan_adjustments, months)
         )
 
+    def tasks(self, scenarios: DataFrame, months: int = PLAN_MONTHS) -> int:
+        """How many tasks it takes to project that many months of every entity and scenario in memory."""
+        projected = self.entity_assumptions.count() * scenarios.count() * months
+        return tasks_for(scenarios.sparkSession, projected, MONTHS_PER_TASK)
+
 
 def planning_months(
     entities: DataFrame, scenarios: DataFrame, months: int = PLAN_MONTHS, /, **figures: Balance | str
@@ -74,14 +83,22 @@ def three_statement_plan(
     months: int = PLAN_MONTHS,
     shocks: Mapping[str, str] | None = None,
     measures: Sequence[str] = PLAN_MEASURES,
+    by_entity: bool = False,
 ) -> DataFrame:
     """Project every entity under each of ``scenarios``, as rows of the wide monthly table plus ``balance_check``.
 
     ``shocks`` gives, for any driver, the formula of a factor on it. Spark cannot prune what a scan carries along, so
-    name the ``measures`` if only a few are needed.
+    name the ``measures`` if only a few are needed. The result is partitioned by track, or else ``by_entity``: the
+    scenarios are then broadcast, and all those of an entity are projected side by side.
     """
     customers = drivers.shocked(drivers.CUSTOMER_ROLLFORWARD, shocks or {})
-    planned = planning_months(assumptions.entities(months), scenarios, months, **customers)
+    entities = assumptions.entities(months)
+    if by_entity:
+        tasks = assumptions.tasks(scenarios, months)
+        tracks = expand_scenarios(entities.repartition(tasks, *ENTITY), F.broadcast(scenarios))
+    else:
+        tracks = spread_evenly(expand_scenarios(entities, scenarios), TRACK)
+    planned = drivers.month_spine(with_defaults(tracks, drivers.VENTURE_DEFAULTS), months, **customers)
     return project_statements(drivers.project_drivers(planned, shocks), measures).drop("plan_month")
 
 

@@ -1,5 +1,6 @@
 """Session defaults, and what the library reads from the session it is given."""
 
+import math
 import re
 import tempfile
 from collections.abc import Callable, Mapping, Sequence
@@ -50,6 +51,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """As many tasks as give each about ``rows_per_task`` of that many ``rows``, but at least one per core."""
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def spread_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition ``rows`` over ``task_count`` tasks, ahead of work that costs far more than the rows' size suggests.
 

@@ -1,7 +1,7 @@
 """The file formats of outputs, each with the options that make a write and a read an exact round trip."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -32,25 +32,29 @@ class FileFormat:
         return {**self.options, DICTIONARY: "false", **encoded}
 
 
+# Quoting as in RFC 4180, so that commas, quotes, line breaks and outer spaces in text survive.
+CSV = FileFormat(
+    "csv",
+    {
+        "header": "true",
+        "escape": '"',
+        "lineSep": "\n",
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    },
+    # Unless null has a spelling that no text has, the reader takes a quoted empty text for null too.
+    read_only_options={"nullValue": uuid4().hex},
+)
+
 FORMATS = {
-    "parquet": FileFormat("parquet"),
+    "parquet": FileFormat("parquet", {"compression": "zstd"}),
     "json": FileFormat("json", {"ignoreNullFields": "false"}),
     "lines": FileFormat("text"),
     # Documents of many lines, one after another.
     "pages": FileFormat("text", {"lineSep": PAGE_BREAK}),
-    # Quoting as in RFC 4180, so that commas, quotes, line breaks and outer spaces in text survive.
-    "csv": FileFormat(
-        "csv",
-        {
-            "header": "true",
-            "escape": '"',
-            "lineSep": "\n",
-            "multiLine": "true",
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        },
-        # Unless null has a spelling that no text has, the reader takes a quoted empty text for null too.
-        read_only_options={"nullValue": uuid4().hex},
-    ),
+    "csv": CSV,
+    # On columns of digits, higher levels cost much time and save little.
+    "csv.gz": replace(CSV, options={**CSV.options, "compression": "gzip", "zlib.compress.level": "FIVE"}),
 }

@@ -30,13 +30,13 @@ class QuarterlyTable:
     columns: Mapping[str, str]
     resolve: Callable[[DataFrame], DataFrame]
 
-    def write(self, output: OutputFolder, rows: DataFrame) -> DataFrame:
+    def write(self, output: OutputFolder, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Replace the whole table, setting any changes aside, and return it as read back."""
         if output.was_started(self._changes(output)):
             # The table is marked as half-written first, so that it is never read without its changes.
             output.record(self.name, WRITING)
             self._close_changes(output)
-        return output.write(self.name, rows, ["quarter"])
+        return output.write(self.name, rows, ["quarter"], rebalance=rebalance)
 
     def append(self, output: OutputFolder, changes: DataFrame, batch_id: int) -> None:
         """Add a batch, in place of any earlier attempt with that id. The very first batch becomes the table itself."""
