@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.jobs import gold, warehouse
+from ledgerloom.plans import projection
+from ledgerloom.queries import planning
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.vocabulary import PLAN_MONTHS
 from tests import rows
-from tests.costs import Stage, stages_of
+from tests.costs import Stage, stages_of, without_broadcasts
 
 ENTITIES, WHAT_IFS, SUBMITTED_MONTHS = range(1, 11), "abcd", 24
 PROJECTED = len(ENTITIES) * (len(WHAT_IFS) + 1) * PLAN_MONTHS
@@ -60,3 +62,17 @@ def test_gold_and_its_copy_are_compressed_in_formats_that_other_tools_read(built
     assert sum(copy.count(b"\n") - 1 for copy in copies) == PROJECTED + len(ENTITIES) * SUBMITTED_MONTHS
     stored = map(pq.read_metadata, Path(output.path(gold.GOLD)).glob("*/part-*"))
     assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def test_random_paths_are_never_shuffled(spark, group_dir):
+    bands = planning.plan_risk_bands(without_broadcasts(spark), group_dir, paths=20)
+    assert 0 < sum(stage.shuffled_rows for stage in stages_of(spark, bands.collect)) < len(ENTITIES) * 20
+
+
+@pytest.mark.parametrize("geo", ["na", "mena"])
+def test_more_paths_get_more_tasks(spark, tmp_path, capsys, geo):
+    entities = [rows.entity(entity) for entity in range(1, 501)]
+    data_dir = rows.data_folder(tmp_path, entity_assumptions=entities, geo_assumptions=[rows.geo(geo, 1, 12)])
+    planning.plan_risk_bands(spark, data_dir, paths=999).explain()
+    tasks = len(entities) * 1000 * PLAN_MONTHS // projection.SHOCKED_MONTHS_PER_TASK
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
