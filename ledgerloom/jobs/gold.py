@@ -26,6 +26,7 @@ GOLD_TABLE = QuarterlyTable(
     GOLD,
     {**INPUT_SCHEMAS["monthly_financials"], "quarter": "string"},
     partial(current_rows, keys=(*TRACK_MONTH, "quarter")),
+    TRACK_MONTH,
 )
 FURTHER_COLUMNS = "gold_further_columns"
 CLUSTERED = "gold_clustered"

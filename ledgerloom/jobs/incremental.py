@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.formulas import derive, quoted, summarize
 from ledgerloom.jobs import gold, warehouse
 from ledgerloom.operators import star
+from ledgerloom.operators.joins import split_by_keys
 from ledgerloom.operators.monthly import current_rows, with_quarter
 from ledgerloom.session import run_together
 from ledgerloom.sources.outputs import COMPLETE, SWAPPING, WRITING, OutputFolder
@@ -101,11 +102,11 @@ def _replace_quarters(output: OutputFolder, name: str, rows: DataFrame, quarters
     It is not if a quarter has lost its last row, because Spark replaces only the folders that it writes to, or if an
     earlier attempt to write the whole output was stopped.
     """
-    chosen = F.col("quarter").isin(list(quarters))
+    chosen = rows.where(F.col("quarter").isin(list(quarters)))
     if output.state(name) in (COMPLETE, SWAPPING):
         stored = {quarter for quarter in quarters if output.has_partition(name, "quarter", quarter)}
-        if stored <= set(quarters_in(rows.where(chosen))):
-            output.write_over(name, rows.where(chosen), ["quarter"], warehouse.format_of(name), SWAPPING)
+        if stored <= set(quarters_in(chosen)):
+            output.write_over(name, chosen, ["quarter"], warehouse.format_of(name), SWAPPING, rebalance=False)
             return
     warehouse.write_by_quarter(output, name, rows)
 
@@ -113,16 +114,17 @@ def _replace_quarters(output: OutputFolder, name: str, rows: DataFrame, quarters
 def _keys_of(tables: Mapping[str, DataFrame], newer: DataFrame, quarters: Sequence[str]) -> DataFrame:
     """All dates, and the outputs' rows in the ``newer`` months, each as its month's submission and its ``member``."""
 
-    def stacked(names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    def matched(names: Sequence[str], sought: DataFrame, keys: Sequence[str]) -> DataFrame:
         slices = (
             tables[name]
             .where(F.col("quarter").isin(list(quarters)))
             .selectExpr(f"{quoted(name)} AS table_name", *keys, f"{star.FACT_MEMBERS.get(name, 0)} AS member")
             for name in names
         )
-        return reduce(DataFrame.union, slices)
+        candidates, _ = split_by_keys(reduce(DataFrame.union, slices), sought, keys)
+        return candidates.join(sought, list(keys))
 
-    months = stacked((gold.GOLD, gold.GOLD_CSV), TRACK_MONTH).join(newer, list(TRACK_MONTH))
-    facts = stacked(star.FACT_SCHEMAS, star.FACT_KEYS).join(star.attach_keys(newer, tables), list(star.FACT_KEYS))
+    months = matched((gold.GOLD, gold.GOLD_CSV), newer, TRACK_MONTH)
+    facts = matched(star.FACT_SCHEMAS, star.attach_keys(newer, tables), star.FACT_KEYS)
     keys = (rows.select("table_name", "submission_id", "member") for rows in (months, facts))
     return reduce(DataFrame.union, keys).union(tables["dim_date"].selectExpr("'dim_date'", "0L", "date_key"))

@@ -1,12 +1,14 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows, and cheap when few rows have a match."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import derive, summarize
 
 ROWS_PER_TASK = 250_000
+FILTER_BITS = 2**24
 
 
 def salted_lookup(
@@ -24,3 +26,20 @@ def salted_lookup(
     rows = derive(rows.join(hot, "key_hash", "left"), salt=f"pmod(xxhash64({row_id}), coalesce(salts, 1))")
     lookup = derive(lookup.join(hot, "key_hash", "left"), salt="explode(sequence(0, coalesce(salts, 1) - 1))")
     return rows.drop("key_hash", "salts").join(lookup.drop("key_hash", "salts"), [*keys, "salt"], "left").drop("salt")
+
+
+def split_by_keys(
+    rows: DataFrame, sought: DataFrame, keys: Sequence[str], bits: int = FILTER_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, unshuffled, into those that may share their ``keys`` with a ``sought`` row and those that do not.
+
+    The sought keys are hashed into a bitmap of that many ``bits``, so what is broadcast is bounded however many they
+    are. The fuller it gets, the more rows are in the first part needlessly. Rows with equal keys stay together.
+    """
+    kinds = dict(rows.dtypes)
+    place = f"pmod(xxhash64({', '.join(f'cast({key} AS {kinds[key]})' for key in keys)}), {bits})"
+    word, bit = f"{place} div 64", f"shiftleft(1L, int({place} % 64))"
+    bitmap = summarize(derive(sought, _word=word), ["_word"], _bits=f"bit_or({bit})")
+    marked = derive(rows, _word=word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.expr(f"(coalesce(_bits, 0) & {bit}) != 0")
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)

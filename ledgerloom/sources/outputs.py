@@ -101,18 +101,26 @@ class OutputFolder:
         """Add a stream's batch as partition ``batch_id``. A replayed batch takes the place of its first attempt."""
         self._save(name, rows.selectExpr("*", f"{batch_id}L AS batch_id"), ["batch_id"])
 
-    def write_over(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str, state: str) -> None:
+    def write_over(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        file_format: str,
+        state: str,
+        rebalance: bool = True,
+    ) -> None:
         """Write ``rows`` over the partitions they fall in, recording ``state`` until that is done."""
-        self._save(name, rows, partition_by, file_format, state=state)
+        self._save(name, rows, partition_by, file_format, state=state, rebalance=rebalance)
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of the partitions they fall in; other partitions are not touched.
 
         ``rows`` may be computed from the table itself. They are staged in full before the table changes, so
         ``resume`` can finish a swap that was stopped halfway.
         """
         if self.resume(name, column):
-            self._save(name, self.write(f"_staged/{name}", rows), [column], state=SWAPPING)
+            self._save(name, self.write(f"_staged/{name}", rows), [column], state=SWAPPING, rebalance=rebalance)
         else:
             self._save(name, rows, [column], whole=True, state=CREATING)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import derive
+from ledgerloom.operators.joins import split_by_keys
 from ledgerloom.sources.outputs import COMPLETE, WRITING, OutputFolder
 from ledgerloom.sources.schemas import ddl
 
@@ -24,11 +25,15 @@ class QuarterlyTable:
     An update only appends its batch. ``resolve`` reduces the table's rows and the batches' to one row per key when
     they are read. It sees each row's ``batch_id`` and whether it is ``compacted``, and must give the same result if a
     batch that is already part of the table is seen again.
+
+    If ``resolve`` leaves a row as it is when no other has the same ``keys``, name them. Compaction then copies such
+    rows in their stored order, without a shuffle.
     """
 
     name: str
     columns: Mapping[str, str]
     resolve: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...] = ()
 
     def write(self, output: OutputFolder, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Replace the whole table, setting any changes aside, and return it as read back."""
@@ -57,14 +62,19 @@ class QuarterlyTable:
         changes = self._read_changes(output) if output.resume(self.name, "quarter") else None
         quarters = [] if changes is None else quarters_in(changes)
         if quarters:
-            touched = self._resolved(output, changes).where(F.col("quarter").isin(quarters))
-            output.replace_partitions(self.name, touched, "quarter")
+            touched = self._resolved(output, changes, self.keys).where(F.col("quarter").isin(quarters))
+            output.replace_partitions(self.name, touched, "quarter", rebalance=not self.keys)
             self._close_changes(output)
         return quarters
 
-    def _resolved(self, output: OutputFolder, changes: DataFrame) -> DataFrame:
+    def _resolved(self, output: OutputFolder, changes: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         table = derive(output.read(self.name, self._schema()), compacted="true")
-        resolved = self.resolve(table.unionByName(derive(changes, compacted="false")))
+        changes = derive(changes, compacted="false")
+        if keys:
+            contested, settled = split_by_keys(table, changes, keys)
+            resolved = settled.unionByName(self.resolve(contested.unionByName(changes)))
+        else:
+            resolved = self.resolve(table.unionByName(changes))
         return resolved.selectExpr(*(f"cast({name} AS {kind})" for name, kind in self.columns.items()), "batch_id")
 
     def _read_changes(self, output: OutputFolder) -> DataFrame | None:

@@ -1,15 +1,18 @@
 """How much the large jobs shuffle, hold and store. All companies and figures are made up for the tests."""
 
 import gzip
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.jobs import gold, warehouse
+from ledgerloom.jobs import gold, incremental, warehouse
+from ledgerloom.operators.joins import split_by_keys
 from ledgerloom.plans import projection
 from ledgerloom.queries import planning
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.tables import read_table
 from ledgerloom.vocabulary import PLAN_MONTHS
 from tests import rows
 from tests.costs import Stage, stages_of, without_broadcasts
@@ -76,3 +79,28 @@ def test_more_paths_get_more_tasks(spark, tmp_path, capsys, geo):
     planning.plan_risk_bands(spark, data_dir, paths=999).explain()
     tasks = len(entities) * 1000 * PLAN_MONTHS // projection.SHOCKED_MONTHS_PER_TASK
     assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("bits", [1, 100, 2**24])
+def test_a_split_misses_no_sought_key_however_full_its_bitmap(spark, bits):
+    table = spark.range(600).selectExpr("id", "nullif(id % 300, 7) AS key")
+    sought = spark.range(20).selectExpr("int(nullif(id, 7)) AS key")
+    candidates, others = ([row.id for row in part.collect()] for part in split_by_keys(table, sought, ["key"], bits))
+    assert sorted(candidates + others) == list(range(600))
+    assert {*range(20), *range(300, 320)} <= set(candidates)
+    assert len(candidates) <= 40 + 2 * 560 * 20 / bits
+
+
+def test_catching_up_does_not_shuffle_the_months_that_stay_as_they_are(spark, group_dir, built, tmp_path):
+    output = OutputFolder(spark, shutil.copytree(built[0].root, tmp_path / "warehouse"))
+    batch = rows.frame(spark, "monthly_financials", [rows.submission(24, "base_plan", revenue=9)])
+    gold.merge_submissions(output, batch)
+    rates = read_table(spark, group_dir, "function_assumptions")
+    compaction = stages_of(spark, lambda: gold.gold_table(output).compact(output))
+    rewrites = stages_of(spark, lambda: incremental.catch_up(output, rates))
+
+    tables = warehouse.read_warehouse(output)
+    months, amounts = (tables[name].where("quarter = '2026-Q1'") for name in (gold.GOLD, "fact_pl"))
+    assert months.where("revenue = 9").count() == 1
+    assert sum(stage.shuffled_rows for stage in compaction) < months.count() / 10
+    assert sum(stage.shuffled_rows for stage in rewrites) < amounts.count() / 2
