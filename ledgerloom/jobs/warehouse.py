@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import quoted, summarize
 from ledgerloom.jobs.gold import (
@@ -28,6 +29,8 @@ from ledgerloom.sources.tables import literal_table, read_tables
 
 REJECTED_MONTHS = "quarantine/months"
 REJECTED_AMOUNTS = "quarantine/amounts"
+# This many pay rates take under 100 MB to broadcast, and each spares hundreds of facts two shuffles.
+BROADCAST_RATES = 1_000_000
 
 # The column of each output whose absolute values are summed to check a load. Dimensions have none.
 CONTROL_COLUMNS = {
@@ -80,8 +83,16 @@ def load_facts(
 def quarterly_outputs(
     gold: DataFrame, dimensions: star.Dimensions, function_assumptions: DataFrame
 ) -> dict[str, DataFrame]:
-    """The outputs that follow gold month by month, and are stored by its ``quarter``."""
-    return {GOLD_CSV: gold, **fact_tables(star.FACT_SCHEMAS, gold, dimensions, function_assumptions)}
+    """The outputs that follow gold month by month, and are stored by its ``quarter``.
+
+    They keep gold's layout. Only pay rates that are too many to broadcast cost a shuffle, and one more to restore it.
+    """
+    if function_assumptions.count() <= BROADCAST_RATES:
+        tables = fact_tables(star.FACT_SCHEMAS, gold, dimensions, F.broadcast(function_assumptions))
+    else:
+        tables = fact_tables(star.FACT_SCHEMAS, gold, dimensions, function_assumptions)
+        tables["fact_headcount"] = tables["fact_headcount"].hint("rebalance", "quarter")
+    return {GOLD_CSV: gold, **tables}
 
 
 def format_of(name: str) -> str:
@@ -90,8 +101,8 @@ def format_of(name: str) -> str:
 
 
 def write_by_quarter(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
-    """Replace one of the ``quarterly_outputs``. Only the join with pay rates can have mixed up gold's quarters."""
-    return output.write(name, rows, ["quarter"], format_of(name), rebalance=name == "fact_headcount")
+    """Replace one of the ``quarterly_outputs``."""
+    return output.write(name, rows, ["quarter"], format_of(name), rebalance=False)
 
 
 def build_warehouse(output: OutputFolder, data_dir: str, submissions: DataFrame | None = None) -> dict[str, DataFrame]:

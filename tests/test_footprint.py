@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import gold, incremental, warehouse
 from ledgerloom.operators.joins import split_by_keys
@@ -15,6 +16,7 @@ from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table
 from ledgerloom.vocabulary import PLAN_MONTHS
 from tests import rows
+from tests.compare import assert_same_rows
 from tests.costs import Stage, stages_of, without_broadcasts
 
 ENTITIES, WHAT_IFS, SUBMITTED_MONTHS = range(1, 11), "abcd", 24
@@ -33,6 +35,7 @@ def group_dir(tmp_path_factory) -> str:
         monthly_financials=months,
         entity_assumptions=[rows.entity(entity) for entity in ENTITIES],
         geo_assumptions=[rows.geo("na", 1, 12, entity_id=entity) for entity in ENTITIES],
+        function_assumptions=[rows.function("research", 10, 0.1, 1200, 0.5, entity) for entity in ENTITIES],
         scenario_library=[rows.what_if(code) for code in WHAT_IFS],
     )
 
@@ -104,3 +107,20 @@ def test_catching_up_does_not_shuffle_the_months_that_stay_as_they_are(spark, gr
     assert months.where("revenue = 9").count() == 1
     assert sum(stage.shuffled_rows for stage in compaction) < months.count() / 10
     assert sum(stage.shuffled_rows for stage in rewrites) < amounts.count() / 2
+
+
+def test_people_facts_are_shuffled_only_if_the_pay_rates_are_too_many(spark, group_dir, built, tmp_path, monkeypatch):
+    session = without_broadcasts(spark)
+    stored, output = OutputFolder(session, built[0].root), OutputFolder(session, tmp_path)
+    dimensions = {name: F.broadcast(members) for name, members in warehouse.read_dimensions(stored).items()}
+    inputs = gold.read_gold(stored), dimensions, read_table(session, group_dir, "function_assumptions")
+
+    def shuffled(name: str) -> int:
+        facts = warehouse.quarterly_outputs(*inputs)["fact_headcount"]
+        stages = stages_of(spark, lambda: warehouse.write_by_quarter(output, name, facts))
+        return sum(stage.shuffled_rows for stage in stages)
+
+    assert shuffled("few") == 0
+    monkeypatch.setattr(warehouse, "BROADCAST_RATES", len(ENTITIES) - 1)
+    assert shuffled("many") > PROJECTED
+    assert_same_rows(output.read("few"), output.read("many"))
