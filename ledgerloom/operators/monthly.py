@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import array_of, derive, quoted, record, summarize
 from ledgerloom.functions.periods import quarter_label, quarter_start, shift_quarter
+from ledgerloom.operators.joins import split_by_keys
 from ledgerloom.sources.bucketed import is_bucketed_by
 from ledgerloom.vocabulary import ACTUAL, ENTITY, ENTITY_QUARTER, MEMBER_COLUMN, TRACK, TRACK_LABELS, TRACK_MONTH
 
@@ -89,7 +90,8 @@ def fill_with_projection(submissions: DataFrame, projected: DataFrame) -> DataFr
     """The current submissions, plus the projected months that nobody has submitted, with the submissions' columns.
 
     The columns of geos and functions that are only planned are kept too. Submitted months meet the projection as one
-    row per entity, so the wide rows of a projection by entity stay where they were made.
+    row per entity, so the wide rows of a projection by entity stay where they were made. So do nearly all months that
+    were submitted only once.
     """
     tracks = summarize(submissions.where("scenario IS NOT NULL"), TRACK, months="collect_set(month_start)")
     covered = summarize(tracks, ENTITY, submitted_months="map_from_entries(collect_list(struct(scenario, months)))")
@@ -97,7 +99,10 @@ def fill_with_projection(submissions: DataFrame, projected: DataFrame) -> DataFr
     open_months = projected.join(covered.hint("rebalance").hint("shuffle_hash"), list(ENTITY), "left").where(
         "submitted_months[scenario] IS NULL OR NOT array_contains(submitted_months[scenario], month_start)"
     )
-    submitted = with_measures(current_rows(submissions), filter(MEMBER_COLUMN.fullmatch, projected.columns))
+    repeated = summarize(submissions, TRACK_MONTH, versions="count(*)").where("versions > 1")
+    contested, settled = split_by_keys(submissions, repeated, TRACK_MONTH)
+    current = settled.union(current_rows(contested))
+    submitted = with_measures(current, filter(MEMBER_COLUMN.fullmatch, projected.columns))
     return submitted.unionByName(open_months, allowMissingColumns=True).selectExpr(*submitted.columns)
 
 

@@ -1,6 +1,7 @@
 """How much the large jobs shuffle, hold and store. All companies and figures are made up for the tests."""
 
 import gzip
+import random
 import shutil
 from pathlib import Path
 
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import gold, incremental, warehouse
 from ledgerloom.operators.joins import split_by_keys
+from ledgerloom.operators.monthly import current_rows, fill_with_projection
 from ledgerloom.plans import projection
 from ledgerloom.queries import planning
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table
-from ledgerloom.vocabulary import PLAN_MONTHS
+from ledgerloom.vocabulary import MEASURES, PLAN_MONTHS
 from tests import rows
 from tests.compare import assert_same_rows
 from tests.costs import Stage, stages_of, without_broadcasts
@@ -124,3 +126,15 @@ def test_people_facts_are_shuffled_only_if_the_pay_rates_are_too_many(spark, gro
     monkeypatch.setattr(warehouse, "BROADCAST_RATES", len(ENTITIES) - 1)
     assert shuffled("many") > PROJECTED
     assert_same_rows(output.read("few"), output.read("many"))
+
+
+def test_only_restated_months_are_shuffled_whole(spark, tmp_path):
+    draw = random.Random(1).random
+    months = [rows.submission(month, **{measure: draw() for measure in MEASURES}) for month in range(600)]
+    restated = rows.submission(5, revenue=1)
+    data_dir = rows.data_folder(tmp_path, monthly_financials=[restated, *months, restated, months[9]])
+    submissions = read_table(spark, data_dir, "monthly_financials")
+    current = fill_with_projection(submissions, submissions.limit(0))
+    figures_bytes = len(months) * len(MEASURES) * 8
+    assert sum(stage.shuffled_bytes for stage in stages_of(spark, current.collect)) < figures_bytes / 5
+    assert_same_rows(current, current_rows(submissions))
