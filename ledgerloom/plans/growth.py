@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import derive, summarize
+from ledgerloom.session import tasks_for
 from ledgerloom.vocabulary import PLAN_MONTHS
 
+# A task sorts the months of its series, and this many fit in about a hundred megabytes.
+LEVELS_PER_TASK = 500_000
+
 
 def steady_growth(opening: str, rate: str, months_per_period: int = 1) -> str:
     """``opening`` grown at ``rate`` per period to the end of the row's month; month 0 already holds a month of it."""
@@ -45,8 +49,13 @@ def compound_growth(openings: DataFrame, rates: DataFrame, keys: Sequence[str],
 
     ``openings`` has each series' ``opening`` level. ``rates`` has a ``yearly_rate`` from each ``plan_month`` in which
     it changes, as described at ``in_force``. Without a rate a series stands still.
+
+    Series are dealt out before their months are made, to as many tasks as those need. No month is shuffled.
     """
     undated = openings.selectExpr(*keys, "int(NULL) AS plan_month", "double(NULL) AS yearly_rate")
-    dated = in_force(rates.select(undated.columns).union(undated), keys, months).fillna({"yearly_rate": 0.0})
-    grown = running_growth(dated.join(openings, list(keys)), keys, growth="yearly_rate")
+    tasks = tasks_for(openings.sparkSession, openings.count() * months, LEVELS_PER_TASK)
+    changes = rates.select(undated.columns).union(undated).repartition(tasks, *keys)
+    dated = in_force(changes, keys, months).fillna({"yearly_rate": 0.0})
+    opened = dated.join(openings.repartition(tasks, *keys).hint("shuffle_hash"), list(keys))
+    grown = running_growth(opened, keys, growth="yearly_rate")
     return grown.selectExpr(*keys, "plan_month", "yearly_rate", "opening * growth AS level")

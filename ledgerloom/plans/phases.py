@@ -16,12 +16,14 @@ from ledgerloom.plans.growth import compound_growth, in_force
 from ledgerloom.plans.members import MULTIPLIERS, DatedKnobs, further_members, member_plan, multiplier_of
 from ledgerloom.plans.projection import PLAN_MEASURES, Assumptions, project_statements
 from ledgerloom.plans.scenarios import NEUTRAL_KNOBS, pair_with_entities, resolve_knobs, with_base_plan
+from ledgerloom.session import spread_evenly
 from ledgerloom.vocabulary import BASE_PLAN, ENTITY, PLAN_MONTHS, TRACK
 
 PHASE_COLUMNS = {"scenario": "string", "first_month": "int", "last_month": "int"}
 # A launch or a new market is not undone when the phase that began it ends.
 LASTING_KNOBS = ("product_launch", "new_geo", "new_geo_ramp_months")
 DELTA_MEASURES = ("revenue", "operating_income", "cash")
+MEMBER = (*ENTITY, "driver", "member_code")
 DRIVER = (*TRACK, "driver", "member_code")
 
 
@@ -86,7 +88,7 @@ def steered_drivers(assumptions: Assumptions, changes: DataFrame, months: int =
         *ENTITY, "'headcount'", "function_code", "start_headcount", "headcount_growth"
     )
     members = prices.union(heads).toDF(*ENTITY, "driver", "member_code", "opening", "own_rate")
-    members = members.join(assumptions.entity_assumptions, list(ENTITY), "left_semi")
+    members = spread_evenly(members.join(assumptions.entity_assumptions, list(ENTITY), "left_semi"), MEMBER)
     hiring = drivers.hiring_rate("own_rate", multiplier_of("member_code"))
     rates = derive(
         pair_with_entities(members, resolve_knobs(changes, "plan_month", MULTIPLIERS)),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs import gold, incremental, warehouse
 from ledgerloom.operators.joins import split_by_keys
 from ledgerloom.operators.monthly import current_rows, fill_with_projection
-from ledgerloom.plans import projection
+from ledgerloom.plans import growth, projection
 from ledgerloom.queries import planning
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.tables import read_table
@@ -138,3 +138,13 @@ def test_only_restated_months_are_shuffled_whole(spark, tmp_path):
     figures_bytes = len(months) * len(MEASURES) * 8
     assert sum(stage.shuffled_bytes for stage in stages_of(spark, current.collect)) < figures_bytes / 5
     assert_same_rows(current, current_rows(submissions))
+
+
+def test_growing_series_get_tasks_by_their_number_and_their_months_are_not_shuffled(spark, group_dir, monkeypatch):
+    levels = len(ENTITIES) * 2 * len(WHAT_IFS) * PLAN_MONTHS
+    monkeypatch.setattr(growth, "LEVELS_PER_TASK", PLAN_MONTHS)
+    grown, found = planning.compound_growth(without_broadcasts(spark), group_dir), []
+    stages = stages_of(spark, lambda: found.extend(grown.collect()))
+    assert len(found) == levels
+    assert stages[-1].tasks >= levels / PLAN_MONTHS
+    assert sum(stage.shuffled_rows for stage in stages) < levels / 2
