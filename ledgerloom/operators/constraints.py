@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from ledgerloom.functions.formulas import array_of, derive, quoted, record, summarize
 from ledgerloom.sources.tables import literal_table
@@ -66,7 +67,7 @@ def constraint_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         counted = derive(counted.join(offered, "sought", "left"), violations="if(found, 0, violations)")
 
     repeats = (
-        offending_values(tables, rule).selectExpr(quoted(rule.table), quoted(rule.name), "0L", "violations")
+        _repeats(tables, rule).selectExpr(quoted(rule.table), quoted(rule.name), "0L", "violations")
         for rule in rules
         if isinstance(rule, Unique)
     )
@@ -116,6 +117,20 @@ def _suspects(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return profile.selectExpr("rows_checked", f"inline({array_of(verdicts)})")
 
 
+def _repeats(tables: Tables, rule: Unique) -> DataFrame:
+    """Rows whose ``violations`` add up to those of a unique key.
+
+    Nearly every row has a key of its own, so grouping by the key would hold and shuffle them all. If its last column
+    is an integer, 64 neighbouring values share a group instead, in which one bit each tells whether they occur.
+    """
+    rows, (*leading, last) = tables[rule.table], rule.columns
+    if not isinstance(rows.schema[last].dataType, IntegralType):
+        return offending_values(tables, rule)
+    words = derive(rows.where(rule.filled), _word=f"shiftright(bigint({last}), 6)")
+    distinct = f"bit_count(bit_or(shiftleft(1L, int({last} & 63))))"
+    return summarize(words, (*leading, "_word"), violations=f"count(*) - {distinct}").where("violations > 0")
+
+
 def _parent_keys(tables: Tables, references: Sequence[ForeignKey]) -> DataFrame:
     """Every key that the rules may seek, once, even if a parent repeats it."""
     keys = {_key(rule, rule.parent_columns): tables[rule.parent] for rule in references}

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerloom.operators.constraints import ForeignKey, NotNull, Unique, constraint_audit, offending_values
+from tests.costs import stages_of
 
 RULES = [
     NotNull("shops", "null_key", ("shop",)),
@@ -58,3 +59,18 @@ def test_rules_that_do_not_fit_the_tables_are_refused(tables):
         constraint_audit(tables, [ForeignKey("sales", "orphan_till", ("till",), "tills", ("id",))])
     with pytest.raises(ValueError, match="two of one name"):
         constraint_audit(tables, RULES * 2)
+
+
+def test_a_unique_key_is_checked_without_a_group_per_row(spark):
+    cells = spark.range(17_000, numPartitions=2).selectExpr("id div 17 AS month", "int(id % 17) AS account")
+    audit = constraint_audit({"cells": cells}, [Unique("cells", "repeated_key", ("month", "account"))])
+    assert sum(stage.shuffled_rows for stage in stages_of(spark, audit.collect)) < 1100
+    assert audit.collect() == [("cells", "repeated_key", 17_000, 0)]
+
+
+def test_repeats_are_counted_exactly_for_any_integers_and_for_text(spark):
+    keys = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**32, 2**63 - 1]
+    table = spark.createDataFrame([(key,) for key in (*keys, *keys[::3], 63, 63, None, None)], "number bigint")
+    table = table.selectExpr("number", "string(number) AS text")
+    audit = constraint_audit({"keys": table}, [Unique("keys", name, (name,)) for name in table.columns])
+    assert {row.rule: row.violations for row in audit.collect()} == {"number": 6, "text": 6}
